@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +19,7 @@ WHITE_SPACE = (
 )
 
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
-# Java looks behind by whole code points only if the pattern holds one beyond U+FFFF.
-_WORD_START = "(?<![\\p{L}\\p{N}_\U00010400])"
+_SEPARATOR = r"[^\p{L}\p{N}_]"
 _WORD_END = f"(?!{_WORD_CHARACTER})"
 
 
@@ -45,54 +45,61 @@ def mentioned_assets(text: Column | str, assets: Sequence[Asset]) -> Column:
     A symbol is mentioned, in any case, as a whole word or right after $ or #. Whatever follows a
     signed symbol is ignored, so '#garden' mentions GAR.
     """
-    symbols = [asset.symbol.lower() for asset in assets]
-    meanings: dict[str, set[int]] = {}
-    for place, symbol in enumerate(symbols):
-        prefixes = {index for index, other in enumerate(symbols) if symbol.startswith(other)}
-        meanings |= {symbol: {place}, f"${symbol}": prefixes, f"#{symbol}": prefixes}
-    any_symbol = _longest_of(symbols)
-    pattern = f"([$#]{any_symbol}|{_WORD_START}{any_symbol}{_WORD_END})"
-    return _assets_meant(text, pattern, meanings, assets)
+    places = {asset.symbol.lower(): place for place, asset in enumerate(assets)}
+    meanings: dict[str, list[int]] = {}
+    for symbol, place in places.items():
+        meanings[f" {symbol}"] = [place]
+        meanings[f"${symbol}"] = [places[start] for start in _starts(symbol) if start in places]
+
+    def phrase(hit: Column) -> Column:
+        sign = F.when(hit.startswith("$") | hit.startswith("#"), "$").otherwise(" ")
+        return F.overlay(hit, sign, 1)
+
+    symbol = _longest_of(places)
+    hits = _scan(text, f"({_SEPARATOR}(?:(?<=[$#]){symbol}|{symbol}{_WORD_END}))")
+    return _assets_meant(F.transform(hits, phrase), meanings, assets)
 
 
 def matched_assets(
     text: Column | str, assets: Sequence[Asset], max_keywords: int | None = None
 ) -> Column:
     """The symbols, in the order of `assets`, with a keyword that stands alone in the text."""
-    owners = [
-        (keyword.lower(), place)
-        for place, asset in enumerate(assets)
-        for keyword in asset.keywords[:max_keywords]
-    ]
+    owners = defaultdict(list)
+    for place, asset in enumerate(assets):
+        for keyword in asset.keywords[:max_keywords]:
+            owners[keyword.lower()].append(place)
     # The longest keyword at a position is captured. It stands for the shorter ones it begins with.
     meanings = {
-        phrase: {place for keyword, place in owners if _begins_with_word(phrase, keyword)}
-        for phrase, _ in owners
+        keyword: [
+            place
+            for start in _starts(keyword)
+            if not re.match(r"\w", keyword[len(start) :])
+            for place in owners.get(start, [])
+        ]
+        for keyword in owners
     }
-    pattern = f"{_WORD_START}(?=({_longest_of(list(meanings))}){_WORD_END})"
-    return _assets_meant(text, pattern, meanings, assets)
+    hits = _scan(text, f"{_SEPARATOR}(?=({_longest_of(owners)}){_WORD_END})")
+    return _assets_meant(hits, meanings, assets)
 
 
-def _begins_with_word(phrase: str, word: str) -> bool:
-    return phrase.startswith(word) and not re.match(r"\w", phrase[len(word) :])
+def _starts(phrase: str) -> list[str]:
+    return [phrase[:end] for end in range(1, len(phrase) + 1)]
 
 
-def _longest_of(phrases: Sequence[str]) -> str:
+def _longest_of(phrases: Collection[str]) -> str:
     return "(?:" + "|".join(map(re.escape, sorted(phrases, key=len, reverse=True))) + ")"
 
 
+def _scan(text: Column | str, pattern: str) -> Column:
+    """One pass over the text for all assets. A space in front gives the first word a separator."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f"(?iu){pattern}"), 1)
+
+
 def _assets_meant(
-    text: Column | str, pattern: str, meanings: Mapping[str, set[int]], assets: Sequence[Asset]
+    phrases: Column, meanings: dict[str, list[int]], assets: Sequence[Asset]
 ) -> Column:
-    """Scan the text once, whatever the number of assets, and look up the phrases found."""
-    nothing = F.array().cast("array<string>")
-    if not meanings:
-        return nothing
-    places_of = constant(
-        {phrase: sorted(places) for phrase, places in meanings.items()}, "map<string,array<int>>"
-    )
+    places_of = constant(meanings, "map<string,array<int>>")
     symbols = constant([asset.symbol for asset in assets], "array<string>")
-    phrases = F.regexp_extract_all(text, F.lit(f"(?iu){pattern}"), 1)
     found = F.transform(phrases, lambda hit: F.try_element_at(places_of, F.lower(F.upper(hit))))
     places = F.sort_array(F.array_distinct(F.flatten(F.array_compact(found))))
-    return F.coalesce(F.transform(places, lambda place: symbols[place]), nothing)
+    return F.coalesce(F.transform(places, lambda place: symbols[place]), F.array())

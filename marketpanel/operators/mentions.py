@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.text import mentioned_assets, tags
 from marketpanel.functions.times import bar_start
+from marketpanel.operators.spreading import on_all_cores
 from marketpanel.session import checkpoint
 from marketpanel.settings import BAR_SECONDS, Asset
 from marketpanel.sources.schemas import POST_KEY
@@ -30,7 +31,7 @@ def changed_tags(
     # As a generator's output the tag is computed once; a filter on an alias would scan twice.
     new_asset = F.explode_outer(F.slice(mentioned_assets("text_body", assets), 1, 1))
     return (
-        posts.filter(F.col("platform") == "reddit")
+        on_all_cores(posts.filter(F.col("platform") == "reddit"), *POST_KEY)
         .select(
             *POST_KEY,
             F.col("asset").alias("old_asset"),
@@ -46,7 +47,8 @@ def comentions(posts: DataFrame, assets: Sequence[Asset]) -> DataFrame:
 
     Posts are first counted per distinct set of mentions, and pairs come from those sets alone.
     """
-    mention_sets = posts.groupBy(mentioned_assets("text_body", assets).alias("assets")).count()
+    texts = on_all_cores(posts, *POST_KEY)
+    mention_sets = texts.groupBy(mentioned_assets("text_body", assets).alias("assets")).count()
     sets = checkpoint(mention_sets).filter(F.size("assets") > 0)
     members = sets.select("count", "assets", F.posexplode("assets").alias("place", "asset_a"))
     later = F.slice("assets", F.col("place") + 2, F.size("assets"))

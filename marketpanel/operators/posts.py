@@ -12,7 +12,7 @@ from marketpanel.functions.text import WHITE_SPACE, mentioned_assets
 from marketpanel.operators.keyed import conform, first_per_key, stack
 from marketpanel.settings import MIN_TEXT_CHARS, Asset
 from marketpanel.sources import schemas
-from marketpanel.sources.schemas import POST_KEY, POSTS, Shape
+from marketpanel.sources.schemas import BY_POST, POSTS, Shape
 
 # Of several sightings of a post, the one that comes first in this order is kept.
 SIGHTING_ORDER = ("ingested_at", "source_rank", "seq")
@@ -133,32 +133,44 @@ def rejected_payloads(payloads: Mapping[PostSource, DataFrame]) -> DataFrame:
     return stack(rejected).distinct()
 
 
-def sightings(source: PostSource, payloads: DataFrame, assets: Sequence[Asset] = ()) -> DataFrame:
-    """Every valid payload as a post, with ingested_at = fetched_at, `source_rank` and `seq`."""
-    text = F.expr(source.text)
-    columns = {
-        "platform": F.lit(source.platform),
-        "text_body": F.substring(text, 1, source.max_chars),
-        "ingested_at": F.col("fetched_at"),
-        "source_rank": F.lit(POST_SOURCES.index(source)),
-        "seq": F.col("seq"),
-        **{name: F.expr(value) for name, value in source.fields.items()},
-    }
-    if "asset" not in columns:
-        columns["asset"] = F.get(mentioned_assets(text, assets), 0)
-    valid = payloads.filter(reject_reason(source).isNull())
-    return conform(valid.select(*(value.alias(name) for name, value in columns.items())), POSTS)
-
-
 def first_arrivals(
     source: PostSource, payloads: DataFrame, assets: Sequence[Asset] = ()
 ) -> DataFrame:
-    """One post per id of a single source, from its first valid payload to arrive."""
-    posts = first_per_key(sightings(source, payloads, assets), POST_KEY, ["seq"])
-    return posts.select(*POSTS.columns)
+    """One post per id of a single source, from its first valid payload to arrive.
+
+    `ingested_at` is that payload's fetch time; its `source_rank` and `seq` come along.
+    """
+    return _first_posts({source: payloads}, assets, ["seq"])
 
 
 def first_sightings(payloads: Mapping[PostSource, DataFrame], assets: Sequence[Asset]) -> DataFrame:
-    """One post per platform and id across sources, as first fetched, with its sighting order."""
-    seen = stack(sightings(source, rows, assets) for source, rows in payloads.items())
-    return first_per_key(seen, POST_KEY, SIGHTING_ORDER).select(*POSTS.file_columns)
+    """The same across sources: one post per platform and id, as it was first fetched."""
+    return _first_posts(payloads, assets, SIGHTING_ORDER)
+
+
+def _first_posts(
+    payloads: Mapping[PostSource, DataFrame], assets: Sequence[Asset], order: Sequence[str]
+) -> DataFrame:
+    """Repeats are dropped first, so each text is searched for assets only once."""
+    seen = stack(_sightings(source, rows) for source, rows in payloads.items())
+    posts = first_per_key(seen, BY_POST, order)
+    untagged = [POST_SOURCES.index(source) for source in payloads if "asset" not in source.fields]
+    if untagged:
+        tag = F.get(mentioned_assets("text_body", assets), 0)
+        needs_tag = F.col("source_rank").isin(untagged)
+        posts = posts.withColumn("asset", F.when(needs_tag, tag).otherwise(F.col("asset")))
+    max_chars = F.get(F.lit([source.max_chars for source in POST_SOURCES]), "source_rank")
+    return posts.withColumn("text_body", F.left("text_body", max_chars)).select(*POSTS.file_columns)
+
+
+def _sightings(source: PostSource, payloads: DataFrame) -> DataFrame:
+    fields = {
+        "platform": f"'{source.platform}'",
+        "text_body": source.text,
+        "ingested_at": "fetched_at",
+        "source_rank": POST_SOURCES.index(source),
+        "seq": "seq",
+        **source.fields,
+    }
+    valid = payloads.filter(reject_reason(source).isNull())
+    return conform(valid.selectExpr(*(f"{sql} AS {name}" for name, sql in fields.items())), POSTS)

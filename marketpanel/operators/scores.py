@@ -10,7 +10,7 @@ from marketpanel.functions.numeric import polarity
 from marketpanel.functions.text import long_enough
 from marketpanel.operators.keyed import last_per_key
 from marketpanel.settings import SCORING_MODEL
-from marketpanel.sources.schemas import POST_KEY
+from marketpanel.sources.schemas import BY_POST, POST_KEY
 
 RUN_DETAILS = ("model_name", "model_version", "started_at", "completed_at")
 
@@ -27,15 +27,15 @@ def current_scores(scores: DataFrame, runs: DataFrame, model: str | None = None)
     """Each post's latest successful score per model; of two in one second, the greater run_id."""
     succeeded = attempts(scores, runs, model).filter(F.col("compound").isNotNull())
     # A post has one row per run at most, and the joins to posts reuse this partitioning.
-    by_post = succeeded.repartition(*POST_KEY)
-    return last_per_key(by_post, [*POST_KEY, "model_name"], ["scored_at", "run_id"])
+    by_post = succeeded.repartition(*BY_POST)
+    return last_per_key(by_post, [*BY_POST, "model_name"], ["scored_at", "run_id"])
 
 
 def scored_posts(
     posts: DataFrame, scores: DataFrame, runs: DataFrame, model: str | None = None
 ) -> DataFrame:
     """The posts that have a current score, once per model."""
-    return posts.join(current_scores(scores, runs, model), list(POST_KEY))
+    return posts.join(current_scores(scores, runs, model), list(BY_POST))
 
 
 def backlog(
@@ -44,7 +44,7 @@ def backlog(
     """The scorable posts that the model has not scored yet, with its failed attempts."""
     history = (
         attempts(scores, runs, model)
-        .groupBy(*POST_KEY)
+        .groupBy(*BY_POST)
         .agg(
             F.count("compound").alias("successes"),
             F.count("*").alias("failed_attempts"),
@@ -53,7 +53,7 @@ def backlog(
     )
     return (
         posts.filter(long_enough("text_body"))
-        .join(history, list(POST_KEY), "left")
+        .join(history, list(BY_POST), "left")
         .fillna(0, ["successes", "failed_attempts"])
         .filter(F.col("successes") == 0)
         .select(*POST_KEY, "asset", "post_ts", "failed_attempts", "last_attempt_at")
@@ -70,7 +70,7 @@ def run_audit(runs: DataFrame, scores: DataFrame, posts: DataFrame) -> DataFrame
     """Every run that is registered or has scores, with its successes, errors and unknown posts."""
     stored = posts.select(*POST_KEY, F.lit(True).alias("stored"))
     counts = (
-        scores.join(stored, list(POST_KEY), "left")
+        scores.join(stored, list(BY_POST), "left")
         .groupBy("run_id")
         .agg(*outcome_counts(), F.count_if(F.col("stored").isNull()).alias("unknown_posts"))
     )
@@ -89,7 +89,7 @@ def model_agreement(scored: DataFrame) -> DataFrame:
 
     A post's verdicts are gathered in one row, which holds one value per model.
     """
-    verdicts = scored.groupBy(*POST_KEY).agg(
+    verdicts = scored.groupBy(*BY_POST).agg(
         F.sort_array(F.collect_list(F.struct("model_name", "compound"))).alias("verdicts")
     )
     later = F.slice("verdicts", F.col("place") + 2, F.size("verdicts"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.text import long_enough, tokens
 from marketpanel.models.inference import ModelLoader, batch_scorer
-from marketpanel.sources.schemas import POST_KEY, SCORES, ddl, typed
+from marketpanel.operators.spreading import on_all_cores
+from marketpanel.sources.schemas import BY_POST, POST_KEY, SCORES, ddl, typed
 
 # Maps a sum of valences into (-1, 1); the constant of Hutto and Gilbert (2014).
 VALENCE_ALPHA = 15.0
@@ -15,7 +16,8 @@ VALENCE_ALPHA = 15.0
 
 def scorable(posts: DataFrame) -> DataFrame:
     """The keys and texts of the posts that are long enough to score."""
-    return posts.filter(long_enough("text_body")).select(*POST_KEY, "text_body")
+    texts = posts.filter(long_enough("text_body")).select(*POST_KEY, "text_body")
+    return on_all_cores(texts, *BY_POST)
 
 
 def lexicon_scores(texts: DataFrame, lexicon: DataFrame, alpha: float = VALENCE_ALPHA) -> DataFrame:

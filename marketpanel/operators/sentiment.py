@@ -21,6 +21,7 @@ from marketpanel.settings import BAR_SECONDS, DAY, RELIABLE_POSTS
 from marketpanel.sources.schemas import PANEL_KEY, SENTIMENT_BARS, VELOCITIES
 
 ALL_PLATFORMS = "all"
+ENGAGEMENT = ("upvotes", "comments", "shares")
 SENTIMENT_SERIES = ("asset", "platform", "model_name")
 
 # After this many half-lives a weight is below the smallest double, that is, exactly 0.
@@ -43,9 +44,7 @@ def per_platform_and_all(posts: DataFrame) -> DataFrame:
 def level_measures() -> list[Column]:
     """The aggregates of a bar that need no more than running sums."""
     score, posts = F.col("compound"), F.count("*")
-    upvotes, comments, shares = (
-        F.greatest(name, F.lit(0)).cast("double") for name in ("upvotes", "comments", "shares")
-    )
+    upvotes, comments, shares = (F.greatest(name, F.lit(0.0)) for name in ENGAGEMENT)
     bull, bear = (F.count_if(polarity(score) == side) / posts for side in (1, -1))
     return [
         posts.alias("post_count"),
@@ -61,11 +60,13 @@ def level_measures() -> list[Column]:
 
 def levels(scored: DataFrame, bar_seconds: int = BAR_SECONDS, median: bool = False) -> DataFrame:
     """Volume, level and polarity per asset, bar, platform and model; on request the median too."""
-    posts = per_platform_and_all(in_bars(scored, bar_seconds))
+    posts = in_bars(scored, bar_seconds).select(*SENTIMENT_BARS.key, "compound", *ENGAGEMENT)
     if not median:
-        return posts.groupBy(*SENTIMENT_BARS.key).agg(*level_measures())
+        return per_platform_and_all(posts).groupBy(*SENTIMENT_BARS.key).agg(*level_measures())
+    # Very busy bars take a second pass, which should not repeat the join of posts and scores.
+    members = per_platform_and_all(checkpoint(posts))
     return aggregate_with_median(
-        posts, SENTIMENT_BARS.key, "compound", "sentiment_median", *level_measures()
+        members, SENTIMENT_BARS.key, "compound", "sentiment_median", *level_measures()
     )
 
 

@@ -13,6 +13,7 @@ from marketpanel.operators.assets import universe_table
 from marketpanel.operators.keyed import latest_sightings
 from marketpanel.operators.posts import ARCHIVE_TWEETS, LIVE_TWEETS
 from marketpanel.operators.ranking import top_per_group
+from marketpanel.operators.spreading import on_all_cores
 from marketpanel.session import checkpoint
 from marketpanel.settings import DAY, MIN_LIKES, Asset
 
@@ -110,7 +111,8 @@ def _archive_matches(
 
 def _matches(tweets: DataFrame, wanted: Column, assets: Column, *extra: Column) -> DataFrame:
     """One row per asset and wanted tweet, as last seen. Texts are searched before the shuffle."""
-    latest = latest_sightings(tweets, F.when(wanted, assets).alias("assets"), "created_at", *extra)
+    matched = F.when(wanted, assets).alias("assets")
+    latest = latest_sightings(on_all_cores(tweets), matched, "created_at", *extra)
     return latest.withColumn("asset", F.explode("assets")).drop("assets")
 
 

@@ -14,7 +14,7 @@ from marketpanel.operators.scores import current_scores
 from marketpanel.research import direction, language
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import SCORING_MODEL
-from marketpanel.sources.schemas import PANEL_KEY, POST_KEY, TableShape, typed
+from marketpanel.sources.schemas import BY_POST, PANEL_KEY, POST_KEY, TableShape, typed
 from marketpanel.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def train_classifier(store: Store, teacher: str = SCORING_MODEL) -> Training:
     posts = (
         store.posts.read()
         .filter(long_enough("text_body"))
-        .join(scores, list(POST_KEY), "left")
+        .join(scores, list(BY_POST), "left")
         .withColumn("label", language.label_of(F.col("compound")))
     )
     trains = F.col("label").isNotNull() & (F.col("post_ts") % HOLD_OUT_EVERY != 0)

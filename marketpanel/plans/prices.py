@@ -112,10 +112,14 @@ def sync_panel(
 
 
 def apply_corrections(
-    store: Store, landing: DataFolder, as_of: int, market: Market = STUDY_MARKET
+    store: Store,
+    landing: DataFolder,
+    as_of: int,
+    symbols: Sequence[str] | None = None,
+    market: Market = STUDY_MARKET,
 ) -> DataFrame:
     """Apply all landed candles, and update and return just the panel rows that they change."""
-    pages = receive(store, landing, CANDLE_PAGES)
+    pages = among(receive(store, landing, CANDLE_PAGES), "asset", symbols)
     landed = checkpoint(candles.to_bars(candles.accepted_candles(pages), as_of))
     arrived = of_market(landed, market)
     stored = of_market(store.bars.read(notes=True), market)

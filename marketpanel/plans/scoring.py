@@ -18,7 +18,7 @@ from marketpanel.operators import scores
 from marketpanel.operators.scoring import VALENCE_ALPHA, lexicon_scores, model_scores, scorable
 from marketpanel.session import checkpoint
 from marketpanel.settings import MIN_TEXT_CHARS, SCORING_MODEL
-from marketpanel.sources.schemas import POST_KEY
+from marketpanel.sources.schemas import BY_POST
 from marketpanel.sources.store import Store
 
 
@@ -84,14 +84,14 @@ def score_posts(
     def written() -> DataFrame:
         return store.scores.read().filter(F.col("run_id") == run_id)
 
-    done = written().select(*POST_KEY)
+    done = written().select(*BY_POST)
     if backlog_only:
         earlier = scores.attempts(store.scores.read(), store.runs.read(), scorer.model_name)
-        done = done.union(earlier.filter(F.col("compound").isNotNull()).select(*POST_KEY))
+        done = done.union(earlier.filter(F.col("compound").isNotNull()).select(*BY_POST))
     texts = scorable(store.posts.read())
     for share in range(commits):
-        in_share = F.pmod(F.xxhash64(*POST_KEY), F.lit(commits)) == share
-        pending = texts.filter(in_share).join(done.filter(in_share), list(POST_KEY), "left_anti")
+        in_share = F.pmod(F.xxhash64(*BY_POST), F.lit(commits)) == share
+        pending = texts.filter(in_share).join(done.filter(in_share), list(BY_POST), "left_anti")
         stamps = {"run_id": F.lit(run_id), "scored_at": epoch(as_of)}
         store.scores.append(scorer.score(pending).withColumns(stamps))
 

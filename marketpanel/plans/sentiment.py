@@ -12,7 +12,7 @@ from marketpanel.operators.keyed import stack
 from marketpanel.operators.scores import attempts, scored_posts
 from marketpanel.session import checkpoint
 from marketpanel.settings import BAR_SECONDS, SCORING_MODEL
-from marketpanel.sources.schemas import PANEL_KEY, POST_KEY, SENTIMENT_BARS, SENTIMENT_CHANGES
+from marketpanel.sources.schemas import BY_POST, PANEL_KEY, SENTIMENT_BARS, SENTIMENT_CHANGES
 from marketpanel.sources.store import Store
 
 
@@ -45,7 +45,7 @@ def refresh_bars(
 
     rescored = attempts(store.scores.read(since=built_at + 1), runs, model)
     late = posts.filter(F.col("ingested_at") > built_at)
-    news = stack([late, having_keys(posts, rescored, POST_KEY)])
+    news = stack([late, having_keys(posts, rescored, BY_POST)])
     suspects = sentiment.in_bars(news, bar_seconds).select(*PANEL_KEY).distinct()
     members = join_lookup(sentiment.in_bars(posts, bar_seconds), suspects, PANEL_KEY, "left_semi")
     scored = checkpoint(scored_posts(members.drop("text_body"), scores, runs, model))

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.operators import audience, mentions, posts, reddit, threads, tweets
+from marketpanel.operators.spreading import on_all_cores
 from marketpanel.plans import intake
 from marketpanel.plans import posts as jobs
 from marketpanel.queries.snapshot import AS_OF, Snapshot, scratch_store
@@ -138,7 +139,8 @@ def tweet_search_recent(spark: SparkSession, data_dir: str, as_of: int = AS_OF)
 def asset_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked assets that each landed comment mentions, and the one it is filed under."""
     snapshot = Snapshot(spark, data_dir)
-    tagged = mentions.tag_assets(snapshot.read(REDDIT_COMMENTS), "body", snapshot.assets())
+    comments = on_all_cores(snapshot.read(REDDIT_COMMENTS).select("seq", "body"))
+    tagged = mentions.tag_assets(comments, "body", snapshot.assets())
     return tagged.select("seq", "asset", "all_assets").distinct()
 
 
@@ -171,4 +173,5 @@ def post_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _normalized(snapshot: Snapshot, source: posts.PostSource) -> DataFrame:
-    return posts.first_arrivals(source, snapshot.read(source.shape), snapshot.assets())
+    first = posts.first_arrivals(source, snapshot.read(source.shape), snapshot.assets())
+    return first.select(*POSTS.columns)

@@ -11,7 +11,7 @@ from marketpanel.session import scratch_folder
 from marketpanel.settings import Asset
 from marketpanel.sources import schemas
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import TableShape
+from marketpanel.sources.schemas import Shape, TableShape
 from marketpanel.sources.store import Store
 
 # The time at which a query runs unless it is given another: 2024-07-01 10:00 UTC.
@@ -19,7 +19,18 @@ AS_OF = 1_719_828_000
 
 
 class Snapshot(DataFolder):
-    """A data folder that holds exported tables as well as landed payloads."""
+    """A data folder that holds exported tables as well as landed payloads.
+
+    It may also be the root of a store, whose current tables then stand in for the exports.
+    """
+
+    def read(self, shape: Shape) -> DataFrame:
+        stored = schemas.PANEL if shape is schemas.PRIOR_PANEL else shape
+        if isinstance(stored, TableShape) and not self.holds(shape):
+            table = Store(self.spark, self.root).table(stored)
+            if table.exists():
+                return table.read()
+        return super().read(shape)
 
     def assets(self) -> list[Asset]:
         return tracked_assets(self.read(schemas.ASSET_UNIVERSE))

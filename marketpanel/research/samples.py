@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.operators.panel import clean_rows
+from marketpanel.operators.spreading import on_all_cores
 from marketpanel.sources.schemas import PANEL_KEY, RETURNS
 
 
@@ -22,7 +23,7 @@ def melt(rows: DataFrame, columns: Iterable[str], name: str, value: str) -> Data
 
 def signal_pairs(panel: DataFrame, signals: Sequence[str]) -> DataFrame:
     """Each clean row's value `x` of each `signal` beside its return `y` over each `horizon`."""
-    clean = clean_rows(panel).select(*PANEL_KEY, *signals, *RETURNS)
+    clean = on_all_cores(clean_rows(panel).select(*PANEL_KEY, *signals, *RETURNS), *PANEL_KEY)
     return melt(melt(clean, signals, "signal", "x"), RETURNS, "horizon", "y")
 
 

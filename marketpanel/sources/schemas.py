@@ -51,6 +51,8 @@ SERIES_KEY = ("asset", "exchange", "bar_interval")
 BAR_KEY = (*SERIES_KEY, "ts_open")
 POST_KEY = ("platform", "post_id")
 PANEL_KEY = ("asset", "ts_open")
+# The post key for joins and grouping. Sorts are much faster when the first column tells rows apart.
+BY_POST = ("post_id", "platform")
 
 OHLCV = ("open", "high", "low", "close", "volume")
 PRICES = (*OHLCV, "volume_usd")
@@ -178,7 +180,7 @@ POSTS = TableShape(
         "ingested_at": "bigint",
     },
     required=(*POST_KEY, "post_ts", "text_body", "ingested_at"),
-    key=POST_KEY,
+    key=BY_POST,
     time_column="post_ts",
     defaults={"upvotes": "0", "comments": "0", "shares": "0", "is_original": "true"},
     notes={"source_rank": "int", "seq": "bigint"},
@@ -203,7 +205,7 @@ POST_SCORES = TableShape(
         "scored_at": "bigint",
     },
     required=(*POST_KEY, "run_id", "scored_at"),
-    key=(*POST_KEY, "run_id"),
+    key=(*BY_POST, "run_id"),
     time_column="scored_at",
 )
 
@@ -309,3 +311,5 @@ REJECTED_ROWS = TableShape(
     required=("source_table", "reject_reason", "payload"),
     key=("source_table", "payload"),
 )
+
+QUARANTINE_TABLES = (REJECTED_CANDLES, REJECTED_POSTS, REJECTED_ROWS)

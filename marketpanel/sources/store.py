@@ -24,6 +24,9 @@ from marketpanel.sources.schemas import TableShape
 from marketpanel.sources.versions import Folders, Progress, Version, VersionLog
 
 _PART = "part"
+# A task writes a file for each partition that it has rows of. Below this span those would be many
+# and tiny, which makes it worth shuffling the rows by partition first.
+_FINE_PARTITION_SECONDS = 14 * DAY
 
 
 class Store:
@@ -83,6 +86,9 @@ class Table:
         """The current version; number -1 if the table does not exist."""
         return self._log.latest() or Version(-1, self._store.partition_seconds)
 
+    def exists(self) -> bool:
+        return self.version().number >= 0
+
     def is_blank(self) -> bool:
         """Whether the table has no data files at all."""
         version = self.version()
@@ -245,16 +251,11 @@ class Table:
         return adopted.unionByName(self._open(folders)) if folders else adopted
 
     def _write(self, rows: DataFrame, version: Version) -> Folders:
-        """Write rows to a new folder. Rebalancing splits large partitions over many tasks."""
         folder = f"data/{uuid.uuid4().hex}"
         placed = conform(rows, self.shape).withColumn(_PART, self._partition(version))
-        spread_by = [_PART] if self.shape.time_column else []
-        (
-            placed.hint("rebalance", *spread_by)
-            .sortWithinPartitions(_PART, *self.shape.key)
-            .write.partitionBy(_PART)
-            .parquet(f"{self.path}/{folder}")
-        )
+        if self.shape.time_column and version.partition_seconds < _FINE_PARTITION_SECONDS:
+            placed = placed.hint("rebalance", _PART)
+        placed.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         return self._partitions_in(folder)
 
     def _partitions_in(self, folder: str) -> Folders:

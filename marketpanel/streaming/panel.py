@@ -10,8 +10,8 @@ from marketpanel.functions.numeric import sentiment_quality
 from marketpanel.functions.text import long_enough
 from marketpanel.operators.bars import of_market
 from marketpanel.operators.candles import ARRIVAL_ORDER, accepted_candles
-from marketpanel.operators.keyed import first_per_key, stack
-from marketpanel.operators.posts import LIVE_TWEETS, sightings
+from marketpanel.operators.keyed import stack
+from marketpanel.operators.posts import LIVE_TWEETS, first_arrivals
 from marketpanel.operators.scoring import lexicon_scores
 from marketpanel.operators.sentiment import in_bars
 from marketpanel.operators.tweets import english_originals
@@ -19,38 +19,11 @@ from marketpanel.plans.intake import quarantine_candles, quarantine_posts
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import STUDY_MARKET, Market
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import CANDLE_PAGES, PANEL_KEY, TWEETS_API, TableShape, typed
+from marketpanel.sources.schemas import BY_POST, CANDLE_PAGES, PANEL_KEY, TWEETS_API
 from marketpanel.sources.store import Store
 from marketpanel.streaming.runner import UNTIL_CAUGHT_UP, Batch, Pace, follow
 from marketpanel.streaming.state import earlier_than_stored, stored_rows
-
-LIVE_PANEL = TableShape(
-    name="live_panel",
-    columns={
-        "asset": "string",
-        "ts_open": "bigint",
-        "close": "double",
-        "post_count": "bigint",
-        "sentiment_mean": "double",
-        "sentiment_quality": "string",
-    },
-    required=PANEL_KEY,
-    key=PANEL_KEY,
-    time_column="ts_open",
-    notes={"score_sum": "double", **typed("bigint", *ARRIVAL_ORDER)},
-)
-
-COUNTED_TWEETS = TableShape(
-    name="live_panel_tweets",
-    columns={
-        **typed("string", "post_id", "asset"),
-        **typed("bigint", "ts_open", "seq"),
-        "compound": "double",
-    },
-    required=("post_id", *PANEL_KEY),
-    key=("post_id",),
-    time_column="ts_open",
-)
+from marketpanel.streaming.tables import COUNTED_TWEETS, LIVE_PANEL
 
 
 def follow_panel(
@@ -93,10 +66,9 @@ def follow_panel(
 
 def _scored_tweets(payloads: DataFrame, lexicon: DataFrame, bar_seconds: int) -> DataFrame:
     usable = payloads.filter(english_originals() & long_enough("tweet_text"))
-    posts = in_bars(sightings(LIVE_TWEETS, usable), bar_seconds)
-    texts = posts.select("post_id", *PANEL_KEY, "seq", "text_body")
-    scored = lexicon_scores(first_per_key(texts, ["post_id"], ["seq"]), lexicon)
-    return scored.select(*COUNTED_TWEETS.columns)
+    posts = in_bars(first_arrivals(LIVE_TWEETS, usable), bar_seconds)
+    texts = posts.select(*BY_POST, *PANEL_KEY, "seq", "text_body")
+    return lexicon_scores(texts, lexicon).select(*COUNTED_TWEETS.columns)
 
 
 def _votes(tweets: DataFrame, sign: int) -> DataFrame:

@@ -14,18 +14,11 @@ from marketpanel.plans.intake import quarantine_posts
 from marketpanel.session import together
 from marketpanel.settings import Asset
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import POSTS, TableShape, typed
+from marketpanel.sources.schemas import POSTS
 from marketpanel.sources.store import Store
 from marketpanel.streaming.runner import UNTIL_CAUGHT_UP, Batch, Pace, follow
 from marketpanel.streaming.state import add_totals, earlier_than_stored
-
-POST_VOLUME = TableShape(
-    name="post_volume",
-    columns={"asset": "string", **typed("bigint", "window_start", *VOLUME_TOTALS)},
-    required=("asset", "window_start"),
-    key=("asset", "window_start"),
-    time_column="window_start",
-)
+from marketpanel.streaming.tables import POST_VOLUME
 
 
 def follow_posts(

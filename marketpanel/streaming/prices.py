@@ -17,52 +17,10 @@ from marketpanel.plans import prices
 from marketpanel.session import checkpoint
 from marketpanel.settings import STUDY_MARKET, Market
 from marketpanel.sources.folder import DataFolder, readable
-from marketpanel.sources.schemas import (
-    BARS,
-    CANDLE_PAGES,
-    OHLCV,
-    PANEL_KEY,
-    SERIES_KEY,
-    TableShape,
-    typed,
-)
+from marketpanel.sources.schemas import BARS, CANDLE_PAGES, PANEL_KEY, SERIES_KEY
 from marketpanel.sources.store import Store
 from marketpanel.streaming.runner import UNTIL_CAUGHT_UP, Batch, Pace, follow, start
-
-PRICE_BOARD = TableShape(
-    name="price_board",
-    columns={
-        **typed("string", *SERIES_KEY),
-        "ts_open": "bigint",
-        **typed("double", *OHLCV),
-        "seq": "bigint",
-        "finished": "boolean",
-    },
-    required=SERIES_KEY,
-    key=SERIES_KEY,
-)
-
-WATCHED_CLOSES = TableShape(
-    name="watched_closes",
-    columns={"asset": "string", "ts_open": "bigint", "close": "double"},
-    required=PANEL_KEY,
-    key=PANEL_KEY,
-    time_column="ts_open",
-)
-
-GAP_ALERTS = TableShape(
-    name="gap_alerts",
-    columns={
-        "asset": "string",
-        "ts_open": "bigint",
-        "check_name": "string",
-        "previous_ts": "bigint",
-        "observed": "double",
-    },
-    required=(*PANEL_KEY, "check_name"),
-    key=(*PANEL_KEY, "check_name"),
-    time_column="ts_open",
-)
+from marketpanel.streaming.tables import GAP_ALERTS, PRICE_BOARD, WATCHED_CLOSES
 
 
 def follow_candles(

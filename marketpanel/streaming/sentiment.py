@@ -10,41 +10,13 @@ from marketpanel.functions.numeric import polarity
 from marketpanel.operators.joins import having_keys
 from marketpanel.operators.scores import attempts, scored_posts
 from marketpanel.operators.sentiment import in_bars, per_platform_and_all
-from marketpanel.session import checkpoint
 from marketpanel.settings import SCORING_MODEL
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import PANEL_KEY, POST_KEY, POST_SCORES, POSTS, TableShape, typed
+from marketpanel.sources.schemas import BY_POST, POST_SCORES, POSTS
 from marketpanel.sources.store import Store
 from marketpanel.streaming.runner import UNTIL_CAUGHT_UP, Batch, Pace, follow
 from marketpanel.streaming.state import add_totals, stored_rows
-
-LIVE_SENTIMENT = TableShape(
-    name="live_sentiment_bars",
-    columns={
-        "asset": "string",
-        "ts_open": "bigint",
-        "platform": "string",
-        "post_count": "bigint",
-        **typed("double", "sentiment_mean", "sentiment_std", "bull_ratio", "bear_ratio"),
-    },
-    required=(*PANEL_KEY, "platform"),
-    key=(*PANEL_KEY, "platform"),
-    time_column="ts_open",
-    notes={"scatter": "double", **typed("bigint", "bulls", "bears")},
-)
-
-CURRENT_SCORES = TableShape(
-    name="current_scores",
-    columns={
-        **typed("string", *POST_KEY, "model_name", "run_id"),
-        "compound": "double",
-        **typed("bigint", "scored_at", "attempts", "failures"),
-    },
-    required=(*POST_KEY, "model_name"),
-    key=(*POST_KEY, "model_name"),
-    time_column="last_attempt_at",
-    notes={"last_attempt_at": "bigint"},
-)
+from marketpanel.streaming.tables import CURRENT_SCORES, LIVE_SENTIMENT
 
 
 def follow_sentiment(
@@ -65,7 +37,7 @@ def follow_sentiment(
 
     def apply(batch: Batch) -> None:
         posts = in_bars(batch.rows[POSTS])
-        scores = having_keys(store.scores.read(), posts, POST_KEY)
+        scores = having_keys(store.scores.read(), posts, BY_POST)
         scored = per_platform_and_all(scored_posts(posts, scores, store.runs.read(), model))
         bars = scored.groupBy(*LIVE_SENTIMENT.key).agg(*of_posts)
         add_totals(store.table(LIVE_SENTIMENT), batch, bars, _merged_bar())

@@ -7,6 +7,7 @@ import pytest
 
 from marketpanel import Store, build_session
 from tests.helpers import Landing
+from tests.odd_tables import SHAPES, OddTables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # On inputs this small the optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -29,8 +32,28 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    folder = Landing(spark, str(tmp_path_factory.mktemp("odd tables")))
+    OddTables(seed=1).deliver_to(folder)
+    return folder.root
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    folder = Landing(spark, str(tmp_path_factory.mktemp("empty")))
+    for shape in SHAPES:
+        folder.deliver(shape, [])
+    return folder.root
 
 
 @pytest.fixture

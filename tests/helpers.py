@@ -44,7 +44,7 @@ class Landing(DataFolder):
 
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for entry in Path(data_dir).glob("*.parquet"):
         files = entry / "*.parquet" if entry.is_dir() else entry
         connection.sql(f"CREATE VIEW {entry.stem} AS SELECT * FROM '{files}'")
@@ -69,12 +69,13 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_definition(result: DataFrame, query: str, data_dir: str | Path) -> None:
-    """The result has the columns, types and rows of the query's plain SQL."""
+def assert_matches_definition(result: DataFrame, query: str, data_dir: str | Path) -> int:
+    """The result has the columns, types and rows of the query's plain SQL. Returns its size."""
     expected, actual = database(data_dir).sql(definition(query)).to_arrow_table(), result.toArrow()
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [f.type.id for f in expected.schema]
     assert_same_rows(_with_plain_details(actual), _with_plain_details(expected))
+    return actual.num_rows
 
 
 def _with_plain_details(table: pa.Table) -> pa.Table:

@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns what its SQL does."""
+"""Every query that SQL can state returns what its SQL does, on ordinary, odd and no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,7 +9,25 @@ from marketpanel.queries.definitions import defined_queries
 from tests.helpers import assert_matches_definition
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The comparisons for one data folder, several running at a time to save waiting."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(query):
+        rows = assert_matches_definition(QUERIES[query](spark, data_dir), query, data_dir)
+        assert rows or request.param == "empty_dir", "an empty result proves nothing"
+
+    selected = [
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["comparisons"] == request.param
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", defined_queries())
-def test_query_matches_its_sql(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_definition(QUERIES[query](spark, data_dir), query, data_dir)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
