@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from marketpanel import Store, build_session
-from tests.helpers import Landing
+from marketpanel.operators import joins, ranking, series
+from marketpanel.sources.versions import VersionLog
+from tests.helpers import Landing, Stopped, frame
 from tests.odd_tables import SHAPES, OddTables
 
 
@@ -64,3 +66,36 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def landing(spark, tmp_path) -> Landing:
     return Landing(spark, str(tmp_path / "landing"))
+
+
+@pytest.fixture
+def rows_of(spark):
+    """Builds a DataFrame of a shape from dicts."""
+    return lambda shape, *rows: frame(spark, shape, rows)
+
+
+@pytest.fixture
+def tiny_limits(monkeypatch):
+    """Makes a handful of rows count as a hot group or as too large to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 7)
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 3)
+    monkeypatch.setattr(ranking, "SKETCH_ACCURACY", 12)
+    monkeypatch.setattr(ranking, "SKETCH_EXACT_ROWS", 3)
+    monkeypatch.setattr(series, "STRETCH_SECONDS", 50_000)
+
+
+@pytest.fixture
+def stop_before_write(monkeypatch):
+    """Arms a failure between writing a table's files and publishing them, as a crash would."""
+    publish, armed = VersionLog.publish, {}
+
+    def failing(log, version):
+        for name in list(armed):
+            if f"/{name}/" in log.folder and version.folders:
+                del armed[name]
+                raise Stopped(name)
+        publish(log, version)
+
+    monkeypatch.setattr(VersionLog, "publish", failing)
+    return lambda shape: armed.update({shape.name: True})

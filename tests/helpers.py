@@ -6,6 +6,8 @@ import math
 import os
 import re
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -20,6 +22,10 @@ from marketpanel.queries.definitions import definition
 from marketpanel.sources.schemas import Shape, ddl
 
 
+class Stopped(Exception):
+    """The failure with which a test stops a job halfway."""
+
+
 def arrow_table(shape: Shape, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a shape; a column that a row leaves out is null."""
     schema = to_arrow_schema(StructType.fromDDL(ddl(shape.columns)))
@@ -38,8 +44,11 @@ class Landing(DataFolder):
         folder = Path(self.root, f"{shape.name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         number = len(list(folder.iterdir()))
-        pq.write_table(table, folder / f"{number}.parquet")
-        os.utime(folder / f"{number}.parquet", (1_700_000_000 + number,) * 2)
+        # Under a hidden name until complete, as a collector must write for a running stream.
+        draft = folder / f".{number}"
+        pq.write_table(table, draft)
+        os.utime(draft, (1_700_000_000 + number,) * 2)
+        draft.rename(folder / f"{number}.parquet")
 
 
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -51,6 +60,12 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def values(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
