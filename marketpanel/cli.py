@@ -82,7 +82,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
         options.as_of,
         options.assets,
         options.skip,
-        options.feeds_only,
+        options.heads_only,
         _market(options),
     )
     _present(report.coverage.orderBy("asset"), options)
@@ -249,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--mode", choices=ingest.MODES, default="backfill")
     option("--assets", nargs="+", help="only these symbols, highest priority first")
     option("--skip", nargs="+", choices=ingest.SOURCES, default=[])
-    option("--feeds-only", action="store_true", help="only the head of each community's feed")
+    option("--heads-only", action="store_true", help="only the head of each feed and search")
 
     option = add(_prices, landing=True)
     option("--mode", choices=[*ingest.MODES, "corrections"], default="backfill")

@@ -19,15 +19,10 @@ _FIELD_BYTES = 8
 _ELEMENT_BYTES = 48
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute rows once and mark them for broadcast if their measured size allows it."""
-    rows = checkpoint(rows)
-    return F.broadcast(rows) if _size_in_bytes(rows) <= BROADCAST_BYTES else rows
-
-
 def having_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `wanted`. With few keys, `rows` are filtered unshuffled."""
-    return rows.join(broadcast_if_small(wanted.select(*key)), list(key), "left_semi")
+    """The rows whose unique key occurs in `wanted`. With few keys, `rows` are not shuffled."""
+    keys, size = _measured(wanted.select(*key))
+    return rows.join(F.broadcast(keys) if size <= BROADCAST_BYTES else keys, list(key), "left_semi")
 
 
 def join_lookup(
@@ -38,8 +33,8 @@ def join_lookup(
     The lookup is measured and broadcast if it is small. Otherwise the rows of each hot key are
     spread over as many tasks as they need, and only those keys' lookup rows are copied.
     """
-    lookup = checkpoint(lookup)
-    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
+    lookup, size = _measured(lookup)
+    if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(key), how)
     return _salted_join(rows, lookup, list(key), how)
 
@@ -58,7 +53,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -
     return spread.join(copied.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, computed once, and about how many bytes they take in memory."""
     fields = rows.schema.fields
     sizes = [f"{_FIELD_BYTES * (len(fields) + 1)}L"]
     for field in fields:
@@ -66,4 +62,5 @@ def _size_in_bytes(rows: DataFrame) -> int:
             sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, ArrayType):
             sizes.append(f"{_ELEMENT_BYTES}L * coalesce(array_size(`{field.name}`), 0)")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    computed = checkpoint(rows)
+    return computed, computed.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from marketpanel.functions.numeric import polarity
 from marketpanel.functions.times import bar_start, epoch, utc_date
 from marketpanel.operators import series
+from marketpanel.operators.joins import join_lookup
+from marketpanel.operators.keyed import stack
 from marketpanel.operators.ranking import aggregate_with_median
 from marketpanel.operators.series import STRETCH, at_offset, over_time, stretch_of
 from marketpanel.session import checkpoint
 from marketpanel.settings import BAR_SECONDS, DAY, RELIABLE_POSTS
-from marketpanel.sources.schemas import PANEL_KEY, SENTIMENT_BARS, VELOCITIES
+from marketpanel.sources.schemas import PANEL_KEY, SENTIMENT_BARS, SENTIMENT_CHANGES, VELOCITIES
 
 ALL_PLATFORMS = "all"
 ENGAGEMENT = ("upvotes", "comments", "shares")
@@ -58,15 +60,25 @@ def level_measures() -> list[Column]:
     ]
 
 
-def levels(scored: DataFrame, bar_seconds: int = BAR_SECONDS, median: bool = False) -> DataFrame:
-    """Volume, level and polarity per asset, bar, platform and model; on request the median too."""
-    posts = in_bars(scored, bar_seconds).select(*SENTIMENT_BARS.key, "compound", *ENGAGEMENT)
-    if not median:
-        return per_platform_and_all(posts).groupBy(*SENTIMENT_BARS.key).agg(*level_measures())
+def levels(scored: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:
+    """Volume, level and polarity per asset, bar, platform and model."""
+    posts = per_platform_and_all(in_bars(scored, bar_seconds))
+    return posts.groupBy(*SENTIMENT_BARS.key).agg(*level_measures())
+
+
+def levels_with_median(scored: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:
+    """`levels` with the exact median, and with `changed_at`, the bar's last arrival or scoring."""
+    changed_at = F.greatest("ingested_at", "scored_at").alias("changed_at")
+    needed = [*SENTIMENT_BARS.key, "compound", *ENGAGEMENT, changed_at]
     # Very busy bars take a second pass, which should not repeat the join of posts and scores.
-    members = per_platform_and_all(checkpoint(posts))
+    posts = checkpoint(in_bars(scored, bar_seconds).select(*needed))
     return aggregate_with_median(
-        members, SENTIMENT_BARS.key, "compound", "sentiment_median", *level_measures()
+        per_platform_and_all(posts),
+        SENTIMENT_BARS.key,
+        "compound",
+        "sentiment_median",
+        *level_measures(),
+        F.max("changed_at").alias("changed_at"),
     )
 
 
@@ -89,10 +101,27 @@ def with_changes(
 
 def sentiment_bars(scored: DataFrame, as_of: int, bar_seconds: int = BAR_SECONDS) -> DataFrame:
     """Complete rows of the sentiment bar table."""
-    bars = with_changes(levels(scored, bar_seconds, median=True), bar_seconds)
+    bars = with_changes(levels_with_median(scored, bar_seconds), bar_seconds)
     return bars.withColumn("computed_at", epoch(as_of)).select(*SENTIMENT_BARS.columns)
 
 
+def repaired_bars(stored: DataFrame, fresh: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:
+    """Fresh levels with their changes, and the stored bars whose changes they alter."""
+    reach = max(VELOCITIES.values()) * bar_seconds
+    spans = fresh.groupBy("asset").agg(
+        (F.min("ts_open") - reach).alias("_first"), (F.max("ts_open") + reach).alias("_last")
+    )
+    changes = F.array(*SENTIMENT_CHANGES)
+    neighbours = (
+        join_lookup(stored, spans, ["asset"])
+        .filter(F.col("ts_open").between(F.col("_first"), F.col("_last")))
+        .join(fresh, list(SENTIMENT_BARS.key), "left_anti")
+        .withColumn("_stored_changes", changes)
+    )
+    recomputed = with_changes(stack([fresh, neighbours]), bar_seconds)
+    return recomputed.filter(~changes.eqNullSafe(F.col("_stored_changes"))).select(*stored.columns)
+
+
 def overall_signals(scored: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:
     """One model's bars over all platforms, which is all the sentiment that the panel takes."""
     bars = in_bars(scored, bar_seconds).groupBy(*PANEL_KEY).agg(*level_measures())

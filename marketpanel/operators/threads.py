@@ -58,7 +58,8 @@ def find_roots(nodes: DataFrame) -> DataFrame:
             return stack(settled).select("id", F.col("ancestor").alias("root_id"), "steps")
         unsettled = pointers.filter(~F.col("settled"))
         above = stack([*settled, unsettled]).toDF("ancestor", "further", "more_steps", "settled")
-        pointers = join_lookup(unsettled.drop("settled"), above, ["ancestor"]).select(
+        needed = above.join(unsettled.select("ancestor").distinct(), "ancestor", "left_semi")
+        pointers = join_lookup(unsettled.drop("settled"), needed, ["ancestor"]).select(
             "id",
             F.col("further").alias("ancestor"),
             (F.col("steps") + F.col("more_steps")).alias("steps"),

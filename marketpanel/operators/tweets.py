@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.text import long_enough, matched_assets
 from marketpanel.functions.times import epoch
 from marketpanel.operators.assets import universe_table
+from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import latest_sightings
 from marketpanel.operators.posts import ARCHIVE_TWEETS, LIVE_TWEETS
 from marketpanel.operators.ranking import top_per_group
@@ -19,6 +20,9 @@ from marketpanel.settings import DAY, MIN_LIKES, Asset
 
 # The live search takes only so many keywords per asset.
 LIVE_KEYWORDS = 5
+# The newest matches per asset that a backfill and a live search return.
+BACKFILL_TWEETS = 2000
+LIVE_RESULTS = 500
 
 
 def english_originals() -> Column:
@@ -56,7 +60,7 @@ def search_archive(
 
 
 def search_live(
-    tweets: DataFrame, assets: Sequence[Asset], since: int, max_tweets: int = 500
+    tweets: DataFrame, assets: Sequence[Asset], since: int, max_tweets: int = LIVE_RESULTS
 ) -> DataFrame:
     """Each asset's newest `max_tweets` matches among the live search's tweets."""
     matches = _matches(
@@ -68,12 +72,20 @@ def search_live(
     return _results(_newest(matches, max_tweets))
 
 
+def found_payloads(tweets: DataFrame, found: DataFrame, assets: Sequence[Asset]) -> DataFrame:
+    """The payloads of a search's tweets, each filed under the first asset that found it."""
+    priorities = universe_table(tweets.sparkSession, assets)
+    finders = found.join(priorities, "asset").groupBy("id")
+    filed = finders.agg(F.min_by("asset", "priority").alias("query_asset"))
+    return join_lookup(tweets.drop("query_asset"), filed, ["id"])
+
+
 def backfill_counts(
     tweets: DataFrame,
     assets: Sequence[Asset],
     since: int,
     until: int,
-    max_tweets: int = 2000,
+    max_tweets: int = BACKFILL_TWEETS,
     min_likes: int = MIN_LIKES,
 ) -> DataFrame:
     """Per asset, the archived tweets that a search matches, offers for storage and is credited.

@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 MODES = ("backfill", "incremental")
 SOURCES = ("prices", "reddit", "twitter")
 
-# With `feeds_only`: the feed that each mode reads, and how far down per kind of community.
+# With `heads_only`: the feed that each mode reads, and how far down per kind of community.
 MODE_FEEDS = {"backfill": "top_day", "incremental": "hot"}
 GENERAL_FEED_LIMIT = 200
 ASSET_FEED_LIMIT = 100
@@ -52,16 +52,16 @@ def ingest(
     as_of: int,
     symbols: Sequence[str] | None = None,
     skip: Collection[str] = (),
-    feeds_only: bool = False,
+    heads_only: bool = False,
     market: Market = STUDY_MARKET,
 ) -> IngestReport:
     """Load what has landed, check the bars and summarize the store.
 
     'backfill' loads a year of prices and a month of archived tweets. 'incremental' resumes each
     price series and adds the last hours of live tweets, or yesterday's archive where no live search
-    is collected. Both load every landed submission, or with `feeds_only` just the head of the
-    general and the assets' own communities. `symbols` limits the run to those assets, and `skip`
-    names sources to leave out.
+    is collected. Both take everything that qualifies, or with `heads_only` just the head of each
+    community's feed and of each asset's keyword search. `symbols` limits the run to those assets,
+    and `skip` names sources to leave out.
 
     Sources load side by side, and one that fails does not stop the others. Every write is atomic
     and keyed, so running again after a stop loses and repeats nothing.
@@ -73,11 +73,11 @@ def ingest(
     setup.create_tables(store)
 
     load_prices = prices.backfill if mode == "backfill" else prices.resume
-    feed = MODE_FEEDS[mode] if feeds_only else None
+    feed = MODE_FEEDS[mode] if heads_only else None
     loaders: dict[str, Callable[[], object]] = {
         "prices": partial(load_prices, store, landing, as_of, symbols=symbols, market=market),
         "reddit": partial(_load_reddit, store, landing, as_of, symbols, feed),
-        "twitter": partial(_load_twitter, store, landing, as_of, symbols, mode),
+        "twitter": partial(_load_twitter, store, landing, as_of, symbols, mode, heads_only),
     }
     failures: dict[str, Exception] = {}
 
@@ -115,11 +115,20 @@ def _load_reddit(
 
 
 def _load_twitter(
-    store: Store, landing: DataFolder, as_of: int, symbols: Sequence[str] | None, mode: str
+    store: Store,
+    landing: DataFolder,
+    as_of: int,
+    symbols: Sequence[str] | None,
+    mode: str,
+    by_keywords: bool,
 ) -> None:
     if mode == "backfill":
-        posts.load_archive_tweets(store, landing, as_of, symbols=symbols)
+        load = posts.load_archive_tweets
     elif landing.holds(TWEETS_API):
-        posts.load_live_tweets(store, landing, as_of, symbols=symbols)
+        load = posts.load_live_tweets
+    else:
+        load = partial(posts.load_archive_tweets, lookback_days=1)
+    if by_keywords:
+        load(store, landing, as_of, search_for=choose_assets(listed_assets(landing), symbols))
     else:
-        posts.load_archive_tweets(store, landing, as_of, lookback_days=1, symbols=symbols)
+        load(store, landing, as_of, symbols=symbols)

@@ -10,8 +10,8 @@ from marketpanel.functions.times import epoch
 from marketpanel.operators import panel
 from marketpanel.operators.bars import of_market
 from marketpanel.operators.scores import scored_posts
-from marketpanel.operators.sentiment import overall_bars, overall_signals
-from marketpanel.plans import posts, prices, scoring, sentiment, setup
+from marketpanel.operators.sentiment import overall_bars, overall_signals, sentiment_bars
+from marketpanel.plans import posts, prices, scoring, setup
 from marketpanel.plans.intake import receive
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import BACKFILL_DAYS, DAY, SCORING_MODEL, STUDY_MARKET, Asset, Market
@@ -24,10 +24,15 @@ def rebuild(
     store: Store, as_of: int, model: str = SCORING_MODEL, market: Market = STUDY_MARKET
 ) -> DataFrame:
     """Rebuild the sentiment bars and the whole panel from stored bars, posts and scores."""
-    sentiment_bars = sentiment.build_bars(store, as_of, bar_seconds=market.bar_seconds)
-    bars = of_market(store.bars.read(), market)
-    rows = panel.build_panel(bars, overall_bars(sentiment_bars, model), as_of, market.bar_seconds)
-    written = store.panel.rebuild(rows)
+    scored = scored_posts(store.posts.read(), store.scores.read(), store.runs.read())
+    moods = sentiment_bars(scored, as_of, market.bar_seconds)
+
+    def write_panel() -> DataFrame:
+        bars = of_market(store.bars.read(), market)
+        signals = overall_bars(moods, model)
+        return store.panel.rebuild(panel.build_panel(bars, signals, as_of, market.bar_seconds))
+
+    written, _ = together(store.spark, write_panel, lambda: store.sentiment_bars.rebuild(moods))
     setup.register_views(store)
     return written
 

@@ -69,11 +69,21 @@ def load_archive_tweets(
     lookback_days: int = ARCHIVE_DAYS,
     min_likes: int = MIN_LIKES,
     symbols: Sequence[str] | None = None,
+    search_for: Sequence[Asset] | None = None,
+    limit: int = tweets.BACKFILL_TWEETS,
 ) -> DataFrame:
-    """Store the English, original and liked tweets of the last whole UTC days."""
+    """Store the English, original and liked tweets of the last whole UTC days.
+
+    Tweets are filed under the asset that they were collected for. With `search_for`, they are
+    matched by keyword instead, and only each of those assets' newest `limit` matches count.
+    """
     landed = among(receive(store, landing, ARCHIVE_TWEETS.shape), "query_asset", symbols)
-    wanted = tweets.in_archive_search(as_of - lookback_days * DAY, as_of) & tweets.liked(min_likes)
-    return _load_source(store, ARCHIVE_TWEETS, landed, landed.filter(wanted), as_of)
+    since = as_of - lookback_days * DAY
+    chosen = landed.filter(tweets.in_archive_search(since, as_of) & tweets.liked(min_likes))
+    if search_for is not None:
+        found = tweets.search_archive(landed, search_for, since, as_of, limit, min_likes)
+        chosen = tweets.found_payloads(chosen, found, search_for)
+    return _load_source(store, ARCHIVE_TWEETS, landed, chosen, as_of)
 
 
 def load_live_tweets(
@@ -82,11 +92,20 @@ def load_live_tweets(
     as_of: int,
     hours: int = RECENT_HOURS,
     symbols: Sequence[str] | None = None,
+    search_for: Sequence[Asset] | None = None,
+    limit: int = tweets.LIVE_RESULTS,
 ) -> DataFrame:
-    """Store the English, original tweets of the last hours, however short or unnoticed."""
+    """Store the English, original tweets of the last hours, however short or unnoticed.
+
+    `search_for` and `limit` work as for the archive.
+    """
     landed = among(receive(store, landing, LIVE_TWEETS.shape), "query_asset", symbols)
-    wanted = tweets.in_live_search(since=as_of - hours * HOUR)
-    return _load_source(store, LIVE_TWEETS, landed, landed.filter(wanted), as_of)
+    since = as_of - hours * HOUR
+    chosen = landed.filter(tweets.in_live_search(since))
+    if search_for is not None:
+        found = tweets.search_live(landed, search_for, since, limit)
+        chosen = tweets.found_payloads(chosen, found, search_for)
+    return _load_source(store, LIVE_TWEETS, landed, chosen, as_of)
 
 
 def load_everything(store: Store, landing: DataFolder, assets: Sequence[Asset]) -> DataFrame:

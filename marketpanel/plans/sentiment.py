@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.times import epoch
 from marketpanel.operators import sentiment
-from marketpanel.operators.joins import having_keys, join_lookup
+from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import stack
 from marketpanel.operators.scores import attempts, scored_posts
-from marketpanel.session import checkpoint
 from marketpanel.settings import BAR_SECONDS, SCORING_MODEL
-from marketpanel.sources.schemas import BY_POST, PANEL_KEY, SENTIMENT_BARS, SENTIMENT_CHANGES
+from marketpanel.sources.schemas import BY_POST, PANEL_KEY
 from marketpanel.sources.store import Store
 
 
@@ -40,24 +39,20 @@ def refresh_bars(
     The bars that measure their velocity from those are updated too, so the table ends up as a full
     rebuild would leave it. Returns the old and new count and mean of each recomputed bar.
     """
-    posts, scores, runs = store.posts.read(), store.scores.read(), store.runs.read()
+    runs = store.runs.read()
+    posts = sentiment.in_bars(store.posts.read(), bar_seconds)
     stored = store.sentiment_bars.read().filter(F.col("model_name") == model)
 
-    rescored = attempts(store.scores.read(since=built_at + 1), runs, model)
     late = posts.filter(F.col("ingested_at") > built_at)
-    news = stack([late, having_keys(posts, rescored, BY_POST)])
-    suspects = sentiment.in_bars(news, bar_seconds).select(*PANEL_KEY).distinct()
-    members = join_lookup(sentiment.in_bars(posts, bar_seconds), suspects, PANEL_KEY, "left_semi")
-    scored = checkpoint(scored_posts(members.drop("text_body"), scores, runs, model))
-
+    new_scores = attempts(store.scores.read(since=built_at + 1), runs, model)
+    suspects = stack([late, posts.join(new_scores, list(BY_POST), "left_semi")])
+    members = join_lookup(posts, suspects.select(*PANEL_KEY).distinct(), PANEL_KEY, "left_semi")
+    scored = scored_posts(members, store.scores.read(), runs, model)
     # A late post without a score, or a failed attempt, leaves its bar as it was.
-    is_news = F.greatest("ingested_at", "scored_at") > built_at
-    affected = scored.filter(is_news).select(*PANEL_KEY).distinct()
-    fresh = sentiment.levels(
-        join_lookup(scored, affected, PANEL_KEY, "left_semi"), bar_seconds, median=True
-    )
-    repaired = _with_dependents(stored, fresh, bar_seconds).withColumn("computed_at", epoch(as_of))
-    store.sentiment_bars.upsert(repaired.select(*SENTIMENT_BARS.columns))
+    fresh = sentiment.levels_with_median(scored, bar_seconds).filter(F.col("changed_at") > built_at)
+
+    repaired = sentiment.repaired_bars(stored, fresh, bar_seconds)
+    store.sentiment_bars.upsert(repaired.withColumn("computed_at", epoch(as_of)))
 
     before = sentiment.overall_bars(stored, model).selectExpr(
         *PANEL_KEY, "post_count AS old_post_count", "sentiment_mean AS old_sentiment_mean"
@@ -68,13 +63,3 @@ def refresh_bars(
         .fillna({"old_post_count": 0})
         .select(*PANEL_KEY, "old_post_count", "post_count", "old_sentiment_mean", "sentiment_mean")
     )
-
-
-def _with_dependents(stored: DataFrame, fresh: DataFrame, bar_seconds: int) -> DataFrame:
-    """The fresh bars, and the stored bars whose velocities or acceleration they change."""
-    changes = F.array(*SENTIMENT_CHANGES)
-    others = stored.join(fresh, list(SENTIMENT_BARS.key), "left_anti")
-    bars = stack([fresh, others.withColumn("old_changes", changes)])
-    return sentiment.with_changes(bars, bar_seconds).filter(
-        ~changes.eqNullSafe(F.col("old_changes"))
-    )

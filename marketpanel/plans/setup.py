@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -58,9 +58,7 @@ def load_history(store: Store, shape: TableShape, history: DataFrame) -> None:
     # `interval` is a keyword in Spark SQL, so the store calls that column `bar_interval`.
     renamed = history.withColumnRenamed("interval", "bar_interval")
     offered = conform(renamed, shape).select(*shape.columns)
-    complete = offered.filter(is_complete(shape))
-    by_content = complete.withColumn("_content", F.xxhash64(*shape.columns))
-    added = table.insert_new(first_per_key(by_content, shape.key, ["_content"]))
+    added = table.insert_new(_one_row_per_key(offered.filter(is_complete(shape)), shape.key))
     if added.count() == offered.count():
         return
 
@@ -89,3 +87,11 @@ def describe(store: Store) -> DataFrame:
         )
         for name, kind, rows in objects
     )
+
+
+def _one_row_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Only the keys are shuffled to look for repeats, so a clean export is simply copied."""
+    if rows.groupBy(*key).count().filter(F.col("count") > 1).isEmpty():
+        return rows
+    by_content = rows.withColumn("_content", F.xxhash64(*rows.columns))
+    return first_per_key(by_content, key, ["_content"]).drop("_content")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.operators.panel import clean_rows
+from marketpanel.operators.ranking import running_totals
 from marketpanel.sources.schemas import PANEL_KEY, PRICE_FEATURES, SIGNALS
 
 FEATURES = (*PRICE_FEATURES, "post_count", *SIGNALS)
@@ -25,10 +26,9 @@ def split_by_time(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
     examples = clean_rows(panel, "ret_1bar", "sentiment_mean").select(
         *PANEL_KEY, *FEATURES, (F.col("ret_1bar") > 0).alias("went_up")
     )
-    # Distinct bar times are bounded by the calendar, however many assets there are.
-    times = examples.select("ts_open").distinct()
-    earliest = times.orderBy("ts_open").limit(times.count() * 4 // 5)
-    (last_trained,) = earliest.agg(F.max("ts_open")).first()
+    times = examples.select("ts_open").distinct().withColumn("panel", F.lit(0))
+    numbered = running_totals(times, ["panel"], ["ts_open"], F.lit(1))
+    (last_trained,) = numbered.filter("5 * running <= 4 * total").agg(F.max("ts_open")).first()
     trains = F.lit(False) if last_trained is None else F.col("ts_open") <= last_trained
     return examples.filter(trains), examples.filter(~trains)
 

@@ -19,6 +19,7 @@ REGIME_FEATURES = ("price_momentum_6", "realized_vol_6", "sentiment_mean", "cont
 Centres = list[list[float]]
 
 _ROWS_PER_TASK = 100_000
+_MIN_TASKS = 8
 _MAX_TASKS = 20_000
 _MAX_PASSES = 200
 
@@ -70,7 +71,7 @@ def _standardized(clean: DataFrame, features: Sequence[str]) -> tuple[DataFrame,
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(features, statistics)
     ]
-    tasks = min(rows // _ROWS_PER_TASK + 1, _MAX_TASKS)
+    tasks = min(max(rows // _ROWS_PER_TASK, _MIN_TASKS), _MAX_TASKS)
     points = clean.select(*PANEL_KEY, F.array(*scores).alias("point"))
     return checkpoint(points.repartition(tasks, *PANEL_KEY).sortWithinPartitions(*PANEL_KEY)), rows
 

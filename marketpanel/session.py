@@ -24,6 +24,7 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Enough for a stream to reuse all the code that it generated for its previous batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression triples the time to build a wide plan.

@@ -21,7 +21,7 @@ from marketpanel.settings import DAY
 from marketpanel.sources import schemas
 from marketpanel.sources.files import Files
 from marketpanel.sources.schemas import TableShape
-from marketpanel.sources.versions import Folders, Progress, Version, VersionLog
+from marketpanel.sources.versions import EARLIEST, LATEST, Folders, Progress, Version, VersionLog
 
 _PART = "part"
 # A task writes a file for each partition that it has rows of. Below this span those would be many
@@ -76,7 +76,7 @@ class Table:
         if since is None:
             rows = self._scan(version)
         else:
-            first = since // version.partition_seconds
+            first = version.partition_of(since)
             recent = {part: paths for part, paths in version.folders.items() if part >= first}
             rows = self._scan(replace(version, folders=recent))
             rows = rows.filter(F.col(self.shape.time_column) >= since)
@@ -153,9 +153,11 @@ class Table:
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet. Stored rows never change."""
+        key = list(self.shape.key)
         with self._writing() as version:
-            unseen = rows.join(self._scan(version), [*self.shape.key], "left_anti")
-            written = self._write(unseen, version)
+            # An anti join alone would shuffle every stored key, however few rows are offered.
+            known = self._scan(version).join(rows, key, "left_semi")
+            written = self._write(rows.join(known, key, "left_anti"), version)
             self._publish(version, written, written)
         return self._open(written)
 
@@ -201,7 +203,8 @@ class Table:
         with self._writing() as version:
             parts = {part for part, paths in version.folders.items() if len(paths) > max_folders}
             if parts:
-                self._publish(version, {}, self._write(self._scan(version, parts), version), parts)
+                merged = self._write(self._scan(version, parts), version, rebalance=True)
+                self._publish(version, {}, merged, parts)
         return len(parts)
 
     def unused_folders(self) -> list[str]:
@@ -222,7 +225,8 @@ class Table:
     def _partition(self, version: Version) -> Column:
         if self.shape.time_column is None:
             return F.lit(0)
-        return F.floor(F.col(self.shape.time_column) / version.partition_seconds)
+        time = f"least(greatest({self.shape.time_column}, {EARLIEST}), {LATEST})"
+        return F.expr(f"{time} div {version.partition_seconds}")
 
     def _absolute(self, groups: Iterable[list[str]]) -> list[str]:
         return [f"{self.path}/{path}" for paths in groups for path in paths]
@@ -245,15 +249,14 @@ class Table:
             adopted = adopted.filter(~self._partition(version).isin(version.rewritten))
         if parts is not None and self.shape.time_column:
             # The plain range is what lets Parquet skip row groups.
-            start, end = (part * version.partition_seconds for part in (min(parts), max(parts) + 1))
-            within = F.col(self.shape.time_column).between(start, end - 1)
+            within = F.col(self.shape.time_column).between(*version.time_range(parts))
             adopted = adopted.filter(within & self._partition(version).isin(list(parts)))
         return adopted.unionByName(self._open(folders)) if folders else adopted
 
-    def _write(self, rows: DataFrame, version: Version) -> Folders:
+    def _write(self, rows: DataFrame, version: Version, rebalance: bool = False) -> Folders:
         folder = f"data/{uuid.uuid4().hex}"
         placed = conform(rows, self.shape).withColumn(_PART, self._partition(version))
-        if self.shape.time_column and version.partition_seconds < _FINE_PARTITION_SECONDS:
+        if rebalance or version.partition_seconds < _FINE_PARTITION_SECONDS:
             placed = placed.hint("rebalance", _PART)
         placed.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         return self._partitions_in(folder)
