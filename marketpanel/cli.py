@@ -151,9 +151,9 @@ def _panel(spark: SparkSession, options: Namespace) -> DataFrame:
     elif options.part == "prices":
         price_jobs.sync_panel(store, as_of, market=market)
     elif options.part == "sentiment":
-        panel.merge_sentiment(store, as_of, options.model, market)
+        panel.merge_sentiment(store, as_of, options.model, market, options.since)
     else:
-        panel.fill_returns(store, as_of, market)
+        panel.fill_returns(store, as_of, market, options.since)
     return coverage.panel_coverage(store.panel.read()).orderBy("asset")
 
 
@@ -279,6 +279,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(_panel)
     option("part", choices=["all", "prices", "sentiment", "returns"])
     option("--model", default=SCORING_MODEL)
+    option("--since", type=int, help="sentiment and returns: only bars from this time on")
 
     add(_check)
     add(_train)("kind", choices=["text", "direction"])

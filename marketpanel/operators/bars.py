@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.times import bar_start, epoch, interval_seconds
 from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import first_per_key, stack
-from marketpanel.operators.ranking import aggregate_with_median, top_per_group
+from marketpanel.operators.ranking import aggregate_with_medians, top_per_group
 from marketpanel.operators.series import over_rows
 from marketpanel.session import checkpoint
 from marketpanel.settings import (
@@ -136,11 +136,10 @@ def venue_divergence(bars: DataFrame, exchange: str = STUDY_MARKET.exchange) ->
         .withColumn("spread", F.col("close") / F.col("home_close") - 1)
         .withColumn("distance", F.abs("spread"))
     )
-    summary = aggregate_with_median(
+    summary = aggregate_with_medians(
         spreads,
         SERIES_KEY,
-        "distance",
-        "median_abs_spread",
+        {"median_abs_spread": "distance"},
         F.count("*").alias("bars"),
         F.avg("spread").alias("mean_spread"),
         F.max("distance").alias("max_abs_spread"),

@@ -45,8 +45,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -
     needed = F.ceil(F.col("count") / ROWS_PER_TASK).alias("_tasks")
     hot = F.broadcast(checkpoint(busiest.select(*key, needed)))
     tasks = F.coalesce("_tasks", F.lit(1))
-    # The salt is a hash of the row, so a task that runs again sends every row the same way.
-    salt = F.pmod(F.xxhash64(*rows.columns), tasks)
+    # Unlike a random number, this salt sends every row the same way when a task runs again.
+    # Unlike a hash of the row, it also spreads exact copies.
+    salt = F.pmod(F.spark_partition_id(), tasks)
     every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))
     spread = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_tasks")
     copied = lookup.join(hot, key, "left").withColumn("_salt", every_salt).drop("_tasks")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ WINDOW_ROWS = 1_000_000
 SKETCH_ACCURACY = 20_000
 SKETCH_EXACT_ROWS = 5_000
 
-_TOP_SPLITS = 256
+_TOP_SLICES = 1024
 
 
 def top_per_group(
@@ -29,7 +29,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1. Ties go to the least `identity`.
 
-    A group is first ranked in slices, and only each slice's leaders meet in one task.
+    A group is first ranked in slices, and only each slice's leaders meet in one task. A slice is
+    made of whole input partitions, which lets Spark drop the losers before the shuffle.
     """
     if limit < 0:
         raise ValueError("limit must not be negative")
@@ -38,7 +39,7 @@ def top_per_group(
         place = F.row_number().over(Window.partitionBy(*within).orderBy(*order, identity))
         return candidates.withColumn(rank, place).filter(F.col(rank) <= limit)
 
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(identity), F.lit(_TOP_SPLITS)))
+    sliced = rows.withColumn("_slice", F.spark_partition_id() % _TOP_SLICES)
     finalists = leaders(sliced, *group, "_slice").drop("_slice", rank)
     return leaders(finalists, *group).withColumn(rank, F.col(rank).cast("bigint"))
 
@@ -105,35 +106,38 @@ def average_ranks(rows: DataFrame, group: Sequence[str], values: Sequence[str])
     return ranked
 
 
-def aggregate_with_median(
-    rows: DataFrame, group: Sequence[str], value: str, median: str, *aggregates: Column
+def aggregate_with_medians(
+    rows: DataFrame, group: Sequence[str], medians: Mapping[str, str], *aggregates: Column
 ) -> DataFrame:
-    """Group rows into `aggregates` and the exact median of `value`, in bounded memory.
+    """Group rows into `aggregates` and exact `medians`, named after the keys, in bounded memory.
 
     One pass settles all groups that are small enough for the quantile sketch to be exact. Larger
     groups, if there are any, are then ranked across tasks. Group keys must not be null.
     """
-    middle_pair = F.percentile_approx(value, [0.5, 0.500001], SKETCH_ACCURACY)
-    summary = checkpoint(
-        rows.groupBy(*group).agg(
-            *aggregates,
-            ((middle_pair[0] + middle_pair[1]) / 2).alias(median),
-            (F.count(value) > SKETCH_EXACT_ROWS).alias("_large"),
-        )
-    )
-    large = summary.filter("_large").select(*group)
+    values = {name: F.col(column).cast("double") for name, column in medians.items()}
+
+    def sketched(name: str) -> Column:
+        middle_pair = F.percentile_approx(values[name], [0.5, 0.500001], SKETCH_ACCURACY)
+        return ((middle_pair[0] + middle_pair[1]) / 2).alias(name)
+
+    is_large = (F.count("*") > SKETCH_EXACT_ROWS).alias("_large")
+    summary = checkpoint(rows.groupBy(*group).agg(*aggregates, *map(sketched, medians), is_large))
+    small, large = (summary.filter(side).drop("_large") for side in ("NOT _large", "_large"))
     if large.isEmpty():
-        return summary.drop("_large")
+        return small
 
-    members = join_lookup(rows.select(*group, value).dropna(subset=[value]), large, group)
+    measured = rows.select(*group, *medians.values())
+    members = join_lookup(measured, large.select(*group), group).unpivot(
+        list(group), [value.alias(name) for name, value in values.items()], "_median", "_value"
+    )
     last, first = F.col("running"), F.col("running") - F.col("count") + 1
-    at_middle = (2 * last >= F.col("total")) & (2 * first <= F.col("total") + 2)
-    exact = _tie_counts(members, group, value).filter(at_middle).groupBy(*group)
-    return (
-        summary.join(exact.agg(F.avg(value).alias("_exact")), list(group), "left")
-        .withColumn(median, F.coalesce("_exact", median))
-        .drop("_exact", "_large")
+    ranked = (
+        _tie_counts(members.dropna(), [*group, "_median"], "_value")
+        .filter((2 * last >= F.col("total")) & (2 * first <= F.col("total") + 2))
+        .groupBy(*group)
+        .agg(*(F.avg(F.when(F.col("_median") == n, F.col("_value"))).alias(n) for n in medians))
     )
+    return small.unionByName(large.drop(*medians).join(ranked, list(group), "left"))
 
 
 def _tie_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -33,9 +33,11 @@ def price_reactions(posts: DataFrame, bars: DataFrame, max_age: int = 2 * BAR_SE
         return F.array_max(known)["close"]
 
     closes = (
-        bars.withColumn("bucket", F.explode(F.array_union(buckets_served(0), buckets_served(DAY))))
+        bars.groupBy("asset", "ts_close")
+        .agg(F.max_by("close", "ts_open").alias("close"))
+        .withColumn("bucket", F.explode(F.array_union(buckets_served(0), buckets_served(DAY))))
         .groupBy("asset", "bucket")
-        .agg(F.collect_list(F.struct("ts_close", "ts_open", "close")).alias("closes"))
+        .agg(F.collect_list(F.struct("ts_close", "close")).alias("closes"))
     )
     posted = F.col("post_ts")
     tagged = posts.filter(F.col("asset").isNotNull()).select(*POST_KEY, "asset", "post_ts")

@@ -27,16 +27,23 @@ def lexicon_scores(texts: DataFrame, lexicon: DataFrame, alpha: float = VALENCE_
     tokens are summed in the task that reads it, so the shuffle carries one short row per text.
     """
     identity = [name for name in texts.columns if name != "text_body"]
-    words = texts.select(*identity, F.explode_outer(tokens("text_body")).alias("token"))
-    valence = F.coalesce("valence", F.lit(0.0))
+    split = texts.select(*identity, tokens("text_body").alias("tokens"))
+    words = split.select(
+        *identity,
+        F.greatest(F.size("tokens"), F.lit(1)).alias("size"),
+        F.posexplode_outer("tokens").alias("place", "token"),
+    )
+    valence, size = F.coalesce("valence", F.lit(0.0)), F.max("size")
     total = F.sum(valence)
     return (
         words.join(lexicon, "token", "left")
+        # Of the tokens without a valence only the first is kept, so that no text goes missing.
+        .filter((valence != 0) | (F.coalesce("place", F.lit(0)) == 0))
         .groupBy(*identity)
         .agg(
-            (F.count_if(valence > 0) / F.count("*")).alias("score_positive"),
-            (F.count_if(valence < 0) / F.count("*")).alias("score_negative"),
-            (F.count_if(valence == 0) / F.count("*")).alias("score_neutral"),
+            (F.count_if(valence > 0) / size).alias("score_positive"),
+            (F.count_if(valence < 0) / size).alias("score_negative"),
+            ((size - F.count_if(valence != 0)) / size).alias("score_neutral"),
             (total / F.sqrt(total * total + alpha)).alias("compound"),
         )
     )

@@ -16,7 +16,7 @@ from marketpanel.functions.times import bar_start, epoch, utc_date
 from marketpanel.operators import series
 from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import stack
-from marketpanel.operators.ranking import aggregate_with_median
+from marketpanel.operators.ranking import aggregate_with_medians
 from marketpanel.operators.series import STRETCH, at_offset, over_time, stretch_of
 from marketpanel.session import checkpoint
 from marketpanel.settings import BAR_SECONDS, DAY, RELIABLE_POSTS
@@ -72,11 +72,10 @@ def levels_with_median(scored: DataFrame, bar_seconds: int = BAR_SECONDS) -> Dat
     needed = [*SENTIMENT_BARS.key, "compound", *ENGAGEMENT, changed_at]
     # Very busy bars take a second pass, which should not repeat the join of posts and scores.
     posts = checkpoint(in_bars(scored, bar_seconds).select(*needed))
-    return aggregate_with_median(
+    return aggregate_with_medians(
         per_platform_and_all(posts),
         SENTIMENT_BARS.key,
-        "compound",
-        "sentiment_median",
+        {"sentiment_median": "compound"},
         *level_measures(),
         F.max("changed_at").alias("changed_at"),
     )

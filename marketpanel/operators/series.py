@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketpanel.operators.spreading import on_all_cores
 from marketpanel.settings import BAR_SECONDS, DAY
 
 STRETCH_SECONDS = 180 * DAY
@@ -107,4 +108,5 @@ def _rows_before_stretches(
 
 def _evaluate(stretches: DataFrame, series: Sequence[str], features: Features) -> DataFrame:
     window = Window.partitionBy(*series, STRETCH).orderBy("ts_open")
-    return features(stretches, window).filter(F.col(STRETCH) == stretch_of()).drop(STRETCH)
+    placed = on_all_cores(stretches, *series, STRETCH)
+    return features(placed, window).filter(F.col(STRETCH) == stretch_of()).drop(STRETCH)

@@ -11,7 +11,7 @@ _WORTH_SPREADING_BYTES = 256 * 1024
 
 
 def on_all_cores(rows: DataFrame, *by: str) -> DataFrame:
-    """Spread rows from a few small files over all cores, evenly or `by` a unique key.
+    """Spread rows from a few small files over all cores, evenly or `by` a key with small groups.
 
     Parquet is read a row group at a time, so a small file is a single task. Inputs with enough
     files or bytes to keep the cores busy are returned as they are, unshuffled.

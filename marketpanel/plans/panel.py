@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketpanel.functions.times import epoch
 from marketpanel.operators import panel
@@ -16,7 +17,7 @@ from marketpanel.plans.intake import receive
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import BACKFILL_DAYS, DAY, SCORING_MODEL, STUDY_MARKET, Asset, Market
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import CANDLE_PAGES
+from marketpanel.sources.schemas import CANDLE_PAGES, VELOCITIES
 from marketpanel.sources.store import Store
 
 
@@ -61,18 +62,34 @@ def build_from_landing(
 
 
 def merge_sentiment(
-    store: Store, as_of: int, model: str = SCORING_MODEL, market: Market = STUDY_MARKET
+    store: Store,
+    as_of: int,
+    model: str = SCORING_MODEL,
+    market: Market = STUDY_MARKET,
+    since: int | None = None,
 ) -> None:
-    """Merge the model's current sentiment into the panel, leaving its price columns alone."""
-    scored = scored_posts(store.posts.read(), store.scores.read(), store.runs.read(), model)
+    """Merge the model's current sentiment into the panel, leaving its price columns alone.
+
+    With `since`, only bars opening from then on are merged, and older posts are not read.
+    """
+    reach = max(VELOCITIES.values()) * market.bar_seconds
+    recent = store.posts.read(since=None if since is None else since - reach)
+    scored = scored_posts(recent, store.scores.read(), store.runs.read(), model)
     fresh = panel.sentiment_side(overall_signals(scored, market.bar_seconds))
+    if since is not None:
+        fresh = fresh.filter(F.col("ts_open") >= since)
     store.panel.upsert(fresh.withColumn("updated_at", epoch(as_of)))
 
 
-def fill_returns(store: Store, as_of: int, market: Market = STUDY_MARKET) -> DataFrame:
-    """Fill the forward returns whose later bars have closed, and return the rows changed."""
-    bars = of_market(store.bars.read(), market)
-    filled = checkpoint(panel.filled_returns(store.panel.read(), bars, market.bar_seconds))
+def fill_returns(
+    store: Store, as_of: int, market: Market = STUDY_MARKET, since: int | None = None
+) -> DataFrame:
+    """Fill the forward returns whose later bars have closed, and return the rows changed.
+
+    With `since`, only rows from that time on are looked at.
+    """
+    rows, bars = store.panel.read(since=since), of_market(store.bars.read(since=since), market)
+    filled = checkpoint(panel.filled_returns(rows, bars, market.bar_seconds))
     stamped = filled.withColumn("updated_at", epoch(as_of))
     store.panel.upsert(stamped.drop("filled"))
     return stamped

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.moments import correlation, pair_moments
 from marketpanel.operators.panel import clean_rows
-from marketpanel.operators.ranking import aggregate_with_median
-from marketpanel.sources.schemas import PRICE_FEATURES, RETURNS, SIGNALS
+from marketpanel.operators.ranking import aggregate_with_medians
+from marketpanel.operators.spreading import on_all_cores
+from marketpanel.sources.schemas import PANEL_KEY, PRICE_FEATURES, RETURNS, SIGNALS
 
 PROFILED = (
     *RETURNS,
@@ -28,27 +29,28 @@ CORRELATED = (*PRICE_FEATURES, "post_count", *SIGNALS)
 
 def profile(panel: DataFrame, features: Sequence[str] = PROFILED) -> DataFrame:
     """Per asset and feature: missing values, level, spread, range and the exact median."""
-    doubles = [F.col(name).cast("double").alias(name) for name in features]
-    summary = aggregate_with_median(
-        panel.unpivot("asset", doubles, "feature", "value"),
-        ["asset", "feature"],
-        "value",
-        "median_value",
-        F.count("value").alias("n"),
-        F.count_if(F.col("value").isNull()).alias("missing"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+    measures = [
+        F.expr(
+            f"struct('{name}' AS feature, count({name}) AS n, count_if({name} IS NULL) AS missing,"
+            f" avg({name}) AS mean_value, stddev_samp({name}) AS std_value,"
+            f" double(min({name})) AS min_value, double(max({name})) AS max_value)"
+        ).alias(f"of_{name}")
+        for name in features
+    ]
+    medians = {f"median_{name}": name for name in features}
+    summary = aggregate_with_medians(panel, ["asset"], medians, *measures)
+    described = (F.col(f"of_{n}").withField("median_value", F.col(f"median_{n}")) for n in features)
     statistics = [f"{name}_value" for name in ("mean", "std", "min", "median", "max")]
-    return summary.select("asset", "feature", "n", "missing", *statistics)
+    return summary.select("asset", F.inline(F.array(*described))).select(
+        "asset", "feature", "n", "missing", *statistics
+    )
 
 
 def correlations(panel: DataFrame, features: Sequence[str] = CORRELATED) -> DataFrame:
     """The correlation of every two features, each over the clean rows that have both."""
     names = sorted(features)
-    values = clean_rows(panel).select(F.array(*names).cast("array<double>").alias("values"))
+    clean = on_all_cores(clean_rows(panel), *PANEL_KEY)
+    values = clean.select(F.array(*names).cast("array<double>").alias("values"))
     # A row of nulls counts for nothing but gives every pair its row, even in an empty panel.
     nulls = F.array_repeat(F.lit(None).cast("double"), len(names))
     padded = values.union(panel.sparkSession.range(1, numPartitions=1).select(nulls))

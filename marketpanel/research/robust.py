@@ -11,7 +11,8 @@ from marketpanel.models.solvers import minimize_huber
 from marketpanel.models.tasks import robust_line
 from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.panel import clean_rows
-from marketpanel.operators.ranking import aggregate_with_median
+from marketpanel.operators.ranking import aggregate_with_medians
+from marketpanel.operators.spreading import on_all_cores
 from marketpanel.session import checkpoint
 
 # An asset with more points than this is not gathered in one task.
@@ -38,7 +39,7 @@ def robust_lines(
     )
     short, long = fitted.filter(F.col("n") <= TASK_POINTS), fitted.filter(F.col("n") > TASK_POINTS)
     gathered = join_lookup(points, short.select("asset"), ["asset"], "left_semi")
-    lines = gathered.groupBy("asset").applyInPandas(robust_line, _SCHEMA)
+    lines = on_all_cores(gathered, "asset").groupBy("asset").applyInPandas(robust_line, _SCHEMA)
     return lines if long.isEmpty() else lines.unionByName(_fit_across_tasks(points, long))
 
 
@@ -59,7 +60,7 @@ def _fit_across_tasks(points: DataFrame, fitted: DataFrame) -> DataFrame:
     )
     sizes = reduced.select("asset", (2 * F.abs("y")).alias("size"))
     # One row for each asset above TASK_POINTS, so a millionth of the panel at the very most.
-    assets = starts.join(aggregate_with_median(sizes, ["asset"], "size", "delta"), "asset")
+    assets = starts.join(aggregate_with_medians(sizes, ["asset"], {"delta": "size"}), "asset")
     fits = assets.toPandas()
 
     def sums_at(lines: np.ndarray) -> np.ndarray:

@@ -18,6 +18,11 @@ class Shape:
     columns: Mapping[str, str]
     required: tuple[str, ...]
 
+    def only(self, *names: str) -> Shape:
+        """The same files, read for just these columns."""
+        required = tuple(name for name in self.required if name in names)
+        return Shape(self.name, {name: self.columns[name] for name in names}, required)
+
 
 @dataclass(frozen=True, eq=False)
 class TableShape(Shape):

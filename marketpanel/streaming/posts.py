@@ -49,9 +49,10 @@ def follow_volume(
     store: Store, landing: DataFolder, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep each asset's posts and engagement per 24 hours, with a window starting every bar."""
+    counted = POSTS.only("asset", "post_ts", "is_original", "upvotes", "shares")
     sums = [F.sum(total).alias(total) for total in VOLUME_TOTALS]
 
     def apply(batch: Batch) -> None:
-        add_totals(store.table(POST_VOLUME), batch, sliding_volume(batch.rows[POSTS]), sums)
+        add_totals(store.table(POST_VOLUME), batch, sliding_volume(batch.rows[counted]), sums)
 
-    return follow(store, landing, "volume", [POSTS], apply, pace)
+    return follow(store, landing, "volume", [counted], apply, pace)

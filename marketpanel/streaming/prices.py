@@ -17,7 +17,7 @@ from marketpanel.plans import prices
 from marketpanel.session import checkpoint
 from marketpanel.settings import STUDY_MARKET, Market
 from marketpanel.sources.folder import DataFolder, readable
-from marketpanel.sources.schemas import BARS, CANDLE_PAGES, PANEL_KEY, SERIES_KEY
+from marketpanel.sources.schemas import BAR_KEY, BARS, CANDLE_PAGES, PANEL_KEY, SERIES_KEY
 from marketpanel.sources.store import Store
 from marketpanel.streaming.runner import UNTIL_CAUGHT_UP, Batch, Pace, follow, start
 from marketpanel.streaming.tables import GAP_ALERTS, PRICE_BOARD, WATCHED_CLOSES
@@ -59,13 +59,14 @@ def follow_gaps(
 ) -> StreamingQuery:
     """Raise price and time gap alerts as bars arrive, and withdraw those a late bar disproves."""
     closes, alerts = store.table(WATCHED_CLOSES), store.table(GAP_ALERTS)
+    watched = BARS.only(*BAR_KEY, "close")
 
     def found_in(bars: DataFrame) -> DataFrame:
         return quality.gaps(bars).select(*GAP_ALERTS.columns)
 
     def apply(batch: Batch) -> None:
         first_bars = closes.is_blank()
-        arrived = closes.upsert(of_market(batch.rows[BARS], market).select(*PANEL_KEY, "close"))
+        arrived = closes.upsert(of_market(batch.rows[watched], market))
         if first_bars:
             alerts.rebuild(found_in(arrived))
             return
@@ -75,4 +76,4 @@ def follow_gaps(
         standing = checkpoint(alerts.read().join(rechecked, list(PANEL_KEY), "left_semi"))
         alerts.append(found.subtract(standing), replacing=standing.subtract(found))
 
-    return follow(store, landing, "gaps", [BARS], apply, pace)
+    return follow(store, landing, "gaps", [watched], apply, pace)

@@ -72,7 +72,13 @@ def follow(
         def of(shape: Shape) -> DataFrame:
             return rows.filter(F.col(shape.name).isNotNull()).select(f"{shape.name}.*")
 
-        apply(Batch(name, number, {shape: screen(store, shape, of(shape)) for shape in shapes}))
+        # Uncached, every look at one shape would read the files of all the others too.
+        if len(shapes) > 1:
+            rows.persist()
+        try:
+            apply(Batch(name, number, {shape: screen(store, shape, of(shape)) for shape in shapes}))
+        finally:
+            rows.unpersist()
 
     return start(store, name, arrivals, split_and_apply, pace)
 

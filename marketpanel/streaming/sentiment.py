@@ -26,6 +26,7 @@ def follow_sentiment(
 
     A bar keeps its sum of squared deviations, so a late post is folded in without rereading others.
     """
+    placed = POSTS.only(*BY_POST, "asset", "post_ts")
     score = F.col("compound")
     of_posts = _bar_columns(
         posts=F.count("*"),
@@ -36,13 +37,13 @@ def follow_sentiment(
     )
 
     def apply(batch: Batch) -> None:
-        posts = in_bars(batch.rows[POSTS])
+        posts = in_bars(batch.rows[placed])
         scores = having_keys(store.scores.read(), posts, BY_POST)
         scored = per_platform_and_all(scored_posts(posts, scores, store.runs.read(), model))
         bars = scored.groupBy(*LIVE_SENTIMENT.key).agg(*of_posts)
         add_totals(store.table(LIVE_SENTIMENT), batch, bars, _merged_bar())
 
-    return follow(store, landing, "sentiment", [POSTS], apply, pace)
+    return follow(store, landing, "sentiment", [placed], apply, pace)
 
 
 def follow_scores(

@@ -89,6 +89,15 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_bars_alone(spark, odd_dir):
     assert_same_rows(refreshed.drop("computed_at"), rebuilt.drop("computed_at"))
 
 
+def test_merging_since_a_time_gives_those_rows_of_a_full_merge(spark, odd_dir):
+    panels, since = [], at(20.5)
+    for start in (None, since):
+        store, _ = scratch_store(spark, odd_dir, *SCORE_TABLES)
+        panel_jobs.merge_sentiment(store, NOW, since=start)
+        panels.append(store.panel.read())
+    assert_same_rows(panels[1], panels[0].filter(f"ts_open >= {since}"))
+
+
 def test_returns_are_filled_once_and_nothing_else_changes(store, rows_of):
     store.bars.append(rows_of(BARS, bar(at(0)), bar(at(1)), bar(at(3))))
     store.panel.append(rows_of(PANEL, panel_row(at(0), ret_1bar=0.5, close=7.0), panel_row(at(3))))

@@ -57,7 +57,7 @@ def test_a_small_lookup_is_broadcast(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_large_lookup_spreads_the_hot_key(spark, tiny_limits, many_partitions, how):
-    rows = spark.range(300).selectExpr("id", "IF(id < 200, 0, nullif(id % 9, 8)) AS key")
+    rows = spark.range(300, numPartitions=30).selectExpr("IF(id < 200, 0, nullif(id % 9, 8)) key")
     lookup = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
     joined = joins.join_lookup(rows, lookup, ["key"], how)
     assert_same_rows(joined, rows.join(lookup, "key", how))
@@ -71,7 +71,7 @@ def test_medians_are_exact_on_both_sides_of_the_sketch_limit(spark):
     groups = {size: [chance.gauss(0, 1) for _ in range(size)] for size in sizes}
     pairs = [(size, value) for size, members in groups.items() for value in members]
     rows = spark.createDataFrame([*pairs, (0, None)], "size int, value double").repartition(5)
-    medians = ranking.aggregate_with_median(rows, ["size"], "value", "median")
+    medians = ranking.aggregate_with_medians(rows, ["size"], {"median": "value"})
     expected = [(size, statistics.median(members)) for size, members in groups.items()]
     assert values(medians) == [(0, None), *expected]
 
