@@ -54,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("marketpanel").setLevel(logging.INFO)
     try:
-        result = options.command(build_session(), options)
+        result = options.command(SparkSession.getActiveSession() or build_session(), options)
     except SourcesFailed as failure:
         logging.getLogger(__name__).error("%s", failure)
         return 1
@@ -84,6 +84,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
         options.skip,
         options.heads_only,
         _market(options),
+        options.check_since,
     )
     _present(report.coverage.orderBy("asset"), options)
     if report.failures:
@@ -250,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--assets", nargs="+", help="only these symbols, highest priority first")
     option("--skip", nargs="+", choices=ingest.SOURCES, default=[])
     option("--heads-only", action="store_true", help="only the head of each feed and search")
+    option("--check-since", type=int, help="check only the bars from this time on")
 
     option = add(_prices, landing=True)
     option("--mode", choices=[*ingest.MODES, "corrections"], default="backfill")

@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from marketpanel.functions.times import bar_start, epoch, interval_seconds
-from marketpanel.operators.joins import join_lookup
-from marketpanel.operators.keyed import first_per_key, stack
-from marketpanel.operators.ranking import aggregate_with_medians, top_per_group
+from marketpanel.operators.keyed import first_per_key
+from marketpanel.operators.ranking import aggregate_with_medians
 from marketpanel.operators.series import over_rows
-from marketpanel.session import checkpoint
 from marketpanel.settings import (
     BAR_SECONDS,
     CANDLES_PER_REQUEST,
@@ -18,7 +16,7 @@ from marketpanel.settings import (
     STUDY_MARKET,
     Market,
 )
-from marketpanel.sources.schemas import PANEL_KEY, SERIES_KEY
+from marketpanel.sources.schemas import SERIES_KEY
 
 
 def in_market(market: Market = STUDY_MARKET) -> Column:
@@ -48,26 +46,6 @@ def latest_per_asset(bars: DataFrame) -> DataFrame:
     return newest.select(*bars.columns)
 
 
-def from_first_change(bars: DataFrame, changed: DataFrame, rows_back: int) -> DataFrame:
-    """The part of one market's bars that must be looked at again after `changed` bars arrived.
-
-    That is each changed asset's bars from its earliest change on, and as `context` the `rows_back`
-    bars before them, however long ago those were. The column `changed` marks the bars that arrived.
-    """
-    starts = changed.groupBy("asset").agg(F.min("ts_open").alias("_start"))
-    marked = (
-        join_lookup(bars, starts, ["asset"])
-        .withColumn("context", F.col("ts_open") < F.col("_start"))
-        .drop("_start")
-    )
-    arrived = changed.select(*PANEL_KEY, F.lit(True).alias("changed"))
-    recent = marked.filter(~F.col("context")).join(arrived, list(PANEL_KEY), "left")
-    context = top_per_group(
-        marked.filter("context"), ["asset"], [F.desc("ts_open")], "ts_open", rows_back, "_back"
-    )
-    return checkpoint(stack([recent, context.drop("_back")]).fillna({"changed": False}))
-
-
 def resample(bars: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:
     """Roll each finer series up to bars of `bar_seconds`. Intervals never mix."""
     finer = [

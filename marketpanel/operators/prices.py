@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import log_ratio, log_return
-from marketpanel.operators.bars import from_first_change
 from marketpanel.operators.series import Features, at_offset, over_rows, over_time
 from marketpanel.settings import BAR_SECONDS
 from marketpanel.sources.schemas import MOMENTA, PANEL_KEY, PRICE_FEATURES, PRICES, RETURNS
@@ -36,15 +35,14 @@ def price_panel(bars: DataFrame) -> DataFrame:
     return with_bar_features(lagged).select(*PANEL_KEY, *SYNCED_COLUMNS)
 
 
-def price_panel_near(bars: DataFrame, changed: DataFrame) -> DataFrame:
-    """The rows of `price_panel` that depend on the `changed` bars: they and the six after each."""
+def price_panel_near_changes(bars: DataFrame) -> DataFrame:
+    """The rows of `price_panel` for the bars marked `changed` and the six bars after each."""
 
     def features(rows: DataFrame, window: WindowSpec) -> DataFrame:
         reached = F.bool_or("changed").over(window.rowsBetween(-LOOKBACK_ROWS, 0))
         return _momenta(rows, window).withColumn("reached", reached)
 
-    recent = from_first_change(bars.select(*PANEL_KEY, *PRICES), changed, LOOKBACK_ROWS)
-    lagged = over_rows(recent, ["asset"], features, LOOKBACK_ROWS, carry=["close", "changed"])
+    lagged = over_rows(bars, ["asset"], features, LOOKBACK_ROWS, carry=["close", "changed"])
     return with_bar_features(lagged.filter("reached")).select(*PANEL_KEY, *SYNCED_COLUMNS)
 
 

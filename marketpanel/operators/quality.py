@@ -21,9 +21,14 @@ TIME_GAP_SECONDS = 28_980
 OUTLIER_CHECKS = {"price_outlier": "price_momentum_1", "sentiment_outlier": "sentiment_mean"}
 
 
-def check_bars(bars: DataFrame, market: Market = STUDY_MARKET) -> DataFrame:
-    """The findings of all five checks. The two gap checks look at `market` only."""
-    market_gaps = gaps(of_market(bars, market)).drop("previous_ts")
+def check_bars(
+    bars: DataFrame, market: Market = STUDY_MARKET, series: DataFrame | None = None
+) -> DataFrame:
+    """The findings of all five checks. The two gap checks look at `market` only.
+
+    If `bars` are only the recent ones, `series` gives the gap checks each asset's bar before them.
+    """
+    market_gaps = gaps(of_market(bars if series is None else series, market)).drop("previous_ts")
     return stack([zero_volume(bars), invalid_prices(bars), duplicate_times(bars), market_gaps])
 
 

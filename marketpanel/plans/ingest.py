@@ -54,6 +54,7 @@ def ingest(
     skip: Collection[str] = (),
     heads_only: bool = False,
     market: Market = STUDY_MARKET,
+    check_since: int | None = None,
 ) -> IngestReport:
     """Load what has landed, check the bars and summarize the store.
 
@@ -61,7 +62,7 @@ def ingest(
     price series and adds the last hours of live tweets, or yesterday's archive where no live search
     is collected. Both take everything that qualifies, or with `heads_only` just the head of each
     community's feed and of each asset's keyword search. `symbols` limits the run to those assets,
-    and `skip` names sources to leave out.
+    and `skip` names sources to leave out. The checks cover all bars, or those from `check_since`.
 
     Sources load side by side, and one that fails does not stop the others. Every write is atomic
     and keyed, so running again after a stop loses and repeats nothing.
@@ -92,7 +93,7 @@ def ingest(
 
     def load_and_check_prices() -> int:
         load("prices")
-        return quality.check_bars(store, as_of, market)
+        return quality.check_bars(store, as_of, market, check_since)
 
     findings, *_ = together(
         store.spark, load_and_check_prices, partial(load, "reddit"), partial(load, "twitter")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.times import epoch
-from marketpanel.operators import candles
+from marketpanel.operators import candles, prices
 from marketpanel.operators.bars import of_market
 from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import overwrite_columns
-from marketpanel.operators.prices import changed_prices, price_panel, price_panel_near
+from marketpanel.plans.changes import bars_from_first_change
 from marketpanel.plans.intake import among, quarantine_candles, receive
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import BACKFILL_DAYS, DAY, NEW_SERIES_DAYS, STUDY_MARKET, Market
@@ -102,13 +102,17 @@ def sync_panel(
     synced, current = store.panel.progress(producer), store.bars.version().number
     if synced == current:
         return
-    bars = among(of_market(store.bars.read(), market), "asset", symbols)
+
+    def chosen(bars: DataFrame) -> DataFrame:
+        return among(of_market(bars, market), "asset", symbols)
+
     changed = store.bars.keys_written_after(synced)
     if changed is None:
-        prices = price_panel(bars)
+        rows = prices.price_panel(chosen(store.bars.read()))
     else:
-        prices = price_panel_near(bars, of_market(changed, market))
-    _merge_prices(store, prices, as_of, {producer: current} if symbols is None else None)
+        recent = bars_from_first_change(store.bars, chosen(changed), prices.LOOKBACK_ROWS, chosen)
+        rows = prices.price_panel_near_changes(recent)
+    _merge_prices(store, rows, as_of, {producer: current} if symbols is None else None)
 
 
 def apply_corrections(
@@ -125,7 +129,7 @@ def apply_corrections(
     stored = of_market(store.bars.read(notes=True), market)
     old = join_lookup(stored, arrived.select("asset").distinct(), ["asset"], "left_semi")
     new = overwrite_columns(old, arrived, BAR_KEY, old.columns, newest_by=candles.ARRIVAL_ORDER)
-    changes = checkpoint(changed_prices(old, checkpoint(new)))
+    changes = checkpoint(prices.changed_prices(old, checkpoint(new)))
 
     # The panel goes first: until the bars follow, a rerun finds the same differences.
     together(
@@ -144,7 +148,7 @@ def _market_pages(
 
 
 def _merge_prices(
-    store: Store, prices: DataFrame, as_of: int, progress: Progress | None = None
+    store: Store, rows: DataFrame, as_of: int, progress: Progress | None = None
 ) -> None:
     flags = {"has_price": F.lit(True), "has_sentiment": F.lit(False), "updated_at": epoch(as_of)}
-    store.panel.upsert(prices.withColumns(flags), fill=["has_sentiment"], progress=progress)
+    store.panel.upsert(rows.withColumns(flags), fill=["has_sentiment"], progress=progress)

@@ -7,21 +7,34 @@ on record with the time it was last seen.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.times import epoch
 from marketpanel.operators import quality
+from marketpanel.operators.bars import of_market
+from marketpanel.plans.changes import bars_from_first_change
 from marketpanel.settings import OUTLIER_DEVIATIONS, STUDY_MARKET, Market
 from marketpanel.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def check_bars(store: Store, as_of: int, market: Market = STUDY_MARKET) -> int:
-    """Log the five checks over all stored bars and return this run's number of findings."""
-    return _log_findings(store, quality.check_bars(store.bars.read(), market), as_of)
+def check_bars(
+    store: Store, as_of: int, market: Market = STUDY_MARKET, since: int | None = None
+) -> int:
+    """Log the five checks and return this run's number of findings.
+
+    They cover all stored bars, or with `since` those that open from then on.
+    """
+    bars = store.bars.read(since=since)
+    if since is None:
+        return _log_findings(store, quality.check_bars(bars, market), as_of)
+    in_market = partial(of_market, market=market)
+    with_previous = bars_from_first_change(store.bars, in_market(bars), 1, in_market)
+    return _log_findings(store, quality.check_bars(bars, market, with_previous), as_of)
 
 
 def check_outliers(store: Store, as_of: int, deviations: float = OUTLIER_DEVIATIONS) -> int:

@@ -89,8 +89,9 @@ def score_posts(
         earlier = scores.attempts(store.scores.read(), store.runs.read(), scorer.model_name)
         done = done.union(earlier.filter(F.col("compound").isNotNull()).select(*BY_POST))
     texts = scorable(store.posts.read())
+    share_of = F.pmod(F.xxhash64(*BY_POST), F.lit(commits)) if commits > 1 else F.lit(0)
     for share in range(commits):
-        in_share = F.pmod(F.xxhash64(*BY_POST), F.lit(commits)) == share
+        in_share = share_of == share
         pending = texts.filter(in_share).join(done.filter(in_share), list(BY_POST), "left_anti")
         stamps = {"run_id": F.lit(run_id), "scored_at": epoch(as_of)}
         store.scores.append(scorer.score(pending).withColumns(stamps))

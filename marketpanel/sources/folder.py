@@ -45,7 +45,7 @@ class DataFolder:
         path = self.path(shape)
         if path.endswith(".jsonl"):
             return _parse_lines(self.spark.read.text(path), shape)
-        return self.spark.read.schema(ddl(shape.columns)).parquet(path)
+        return self.spark.read.schema(ddl(shape.columns)).parquet(path).select(*shape.columns)
 
     def stream(self, shape: Shape, files_per_batch: int | None = None) -> DataFrame:
         """The same rows as `deliveries`, as a stream of the files that arrive."""
@@ -57,7 +57,7 @@ class DataFolder:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if entry.endswith(".jsonl"):
             return _parse_lines(reader.text(pattern), shape)
-        return reader.schema(ddl(shape.columns)).parquet(pattern)
+        return reader.schema(ddl(shape.columns)).parquet(pattern).select(*shape.columns)
 
     def _entry(self, shape: Shape) -> str | None:
         entries = (f"{shape.name}.{suffix}" for suffix in _FORMATS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketpanel.operators.audience import VOLUME_TOTALS, sliding_volume
-from marketpanel.operators.posts import POST_SOURCES, SIGHTING_ORDER, first_sightings
+from marketpanel.operators.posts import POST_SOURCES, SIGHTING_ORDER, PostSource, first_sightings
 from marketpanel.plans.intake import quarantine_posts
 from marketpanel.session import together
 from marketpanel.settings import Asset
@@ -22,12 +22,16 @@ from marketpanel.streaming.tables import POST_VOLUME
 
 
 def follow_posts(
-    store: Store, landing: DataFolder, assets: Sequence[Asset], pace: Pace = UNTIL_CAUGHT_UP
+    store: Store,
+    landing: DataFolder,
+    assets: Sequence[Asset],
+    pace: Pace = UNTIL_CAUGHT_UP,
+    sources: Sequence[PostSource] = POST_SOURCES,
 ) -> StreamingQuery:
-    """Store each post of all four sources once, as it was first fetched, however late it lands.
+    """Store each post once, as it was first fetched, however late it lands.
 
     A sighting that lands out of order replaces a later one that this stream stored. Posts that
-    other jobs stored never change.
+    other jobs stored never change. The list of `sources` must stay the same across restarts.
     """
 
     def store_posts(posts: DataFrame) -> None:
@@ -35,14 +39,14 @@ def follow_posts(
         store.posts.append(winners, replacing=displaced)
 
     def apply(batch: Batch) -> None:
-        payloads = {source: batch.rows[source.shape] for source in POST_SOURCES}
+        payloads = {source: batch.rows[source.shape] for source in sources}
         together(
             store.spark,
             lambda: store_posts(first_sightings(payloads, assets)),
             lambda: quarantine_posts(store, payloads),
         )
 
-    return follow(store, landing, "posts", [source.shape for source in POST_SOURCES], apply, pace)
+    return follow(store, landing, "posts", [source.shape for source in sources], apply, pace)
 
 
 def follow_volume(

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketpanel.functions.times import interval_seconds
 from marketpanel.operators import candles, quality
-from marketpanel.operators.bars import from_first_change, of_market
+from marketpanel.operators.bars import of_market
 from marketpanel.operators.keyed import last_per_key
 from marketpanel.plans import prices
+from marketpanel.plans.changes import bars_from_first_change
 from marketpanel.session import checkpoint
 from marketpanel.settings import STUDY_MARKET, Market
 from marketpanel.sources.folder import DataFolder, readable
@@ -70,7 +71,7 @@ def follow_gaps(
         if first_bars:
             alerts.rebuild(found_in(arrived))
             return
-        recent = from_first_change(closes.read(), arrived, rows_back=1)
+        recent = bars_from_first_change(closes, arrived, rows_back=1)
         rechecked = recent.filter(~F.col("context"))
         found = checkpoint(found_in(recent))
         standing = checkpoint(alerts.read().join(rechecked, list(PANEL_KEY), "left_semi"))

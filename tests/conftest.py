@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from marketpanel import Store, build_session
-from marketpanel.operators import joins, ranking, series
 from marketpanel.sources.versions import VersionLog
 from tests.helpers import Landing, Stopped, frame
 from tests.odd_tables import SHAPES, OddTables
@@ -16,7 +15,8 @@ from tests.odd_tables import SHAPES, OddTables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
@@ -74,28 +74,18 @@ def rows_of(spark):
     return lambda shape, *rows: frame(spark, shape, rows)
 
 
-@pytest.fixture
-def tiny_limits(monkeypatch):
-    """Makes a handful of rows count as a hot group or as too large to broadcast."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 7)
-    monkeypatch.setattr(ranking, "WINDOW_ROWS", 3)
-    monkeypatch.setattr(ranking, "SKETCH_ACCURACY", 12)
-    monkeypatch.setattr(ranking, "SKETCH_EXACT_ROWS", 3)
-    monkeypatch.setattr(series, "STRETCH_SECONDS", 50_000)
-
-
-@pytest.fixture
-def stop_before_write(monkeypatch):
-    """Arms a failure between writing a table's files and publishing them, as a crash would."""
-    publish, armed = VersionLog.publish, {}
+@pytest.fixture(scope="session")
+def stop_before_write():
+    """Arms one failure between writing a table's files and publishing them, as a crash would."""
+    publish, armed = VersionLog.publish, set()
 
     def failing(log, version):
-        for name in list(armed):
-            if f"/{name}/" in log.folder and version.folders:
-                del armed[name]
-                raise Stopped(name)
+        table_path = log.folder.rpartition("/")[0]
+        if table_path in armed and version.folders:
+            armed.remove(table_path)
+            raise Stopped(table_path)
         publish(log, version)
 
-    monkeypatch.setattr(VersionLog, "publish", failing)
-    return lambda shape: armed.update({shape.name: True})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionLog, "publish", failing)
+        yield lambda table: armed.add(table.path)

@@ -1,12 +1,10 @@
 """Every query that SQL can state returns what its SQL does, on ordinary, odd and no rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from marketpanel.queries.catalog import QUERIES
 from marketpanel.queries.definitions import defined_queries
-from tests.helpers import assert_matches_definition
+from tests.helpers import assert_matches_definition, side_by_side
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
@@ -23,9 +21,7 @@ def comparisons(request, spark):
         for item in request.session.items
         if item.module is request.module and item.callspec.params["comparisons"] == request.param
     ]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {query: pool.submit(compare, query) for query in selected}
-    pool.shutdown(cancel_futures=True)
+    return side_by_side(compare, selected)
 
 
 @pytest.mark.parametrize("query", defined_queries())

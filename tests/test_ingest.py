@@ -79,9 +79,9 @@ def test_stopping_at_any_table_and_rerunning_gives_the_same_store(
     stopped = Store(store.spark, f"{store.root}-stopped")
     for tables in ([schemas.BARS, schemas.POSTS], [schemas.PANEL]):
         for table in tables:
-            stop_before_write(table)
+            stop_before_write(stopped.table(table))
         assert len(ingest(stopped, landed, mode, NOW).failures) == len(tables)
-    stop_before_write(schemas.QUALITY_LOG)
+    stop_before_write(stopped.quality_log)
     with pytest.raises(Stopped):
         ingest(stopped, landed, mode, NOW)
     assert not ingest(stopped, landed, mode, NOW).failures
@@ -139,7 +139,7 @@ def test_landing_to_panel_resumes_after_a_stop(store, landed, rows_of, stop_befo
     panel.build_from_landing(store, landed, DEFAULT_ASSETS, scorer, "run", NOW)
     stopped = Store(store.spark, f"{store.root}-stopped")
     for table in (schemas.POST_SCORES, schemas.PANEL):
-        stop_before_write(table)
+        stop_before_write(stopped.table(table))
         with pytest.raises(Stopped):
             panel.build_from_landing(stopped, landed, DEFAULT_ASSETS, scorer, "run", NOW)
     panel.build_from_landing(stopped, landed, DEFAULT_ASSETS, scorer, "run", NOW)

@@ -1,9 +1,11 @@
 from math import log
+from pathlib import Path
 
 import pytest
 
 from marketpanel.operators import bars, candles, prices, quality
 from marketpanel.plans import prices as jobs
+from marketpanel.plans.quality import check_bars
 from marketpanel.queries.snapshot import scratch_store
 from marketpanel.settings import DAY, Market
 from marketpanel.sources.schemas import BARS, CANDLE_PAGES, PANEL, PANEL_KEY, REJECTED_CANDLES
@@ -87,6 +89,28 @@ def test_a_later_sync_touches_only_the_rows_that_a_change_reaches(store, rows_of
     assert_panel_reflects_bars(store)
 
 
+def test_a_sync_of_recent_bars_does_not_open_old_partitions(store, rows_of):
+    old = store.bars.append(rows_of(BARS, bar(START - 900 * DAY)))
+    store.bars.append(rows_of(BARS, *(bar(at(n)) for n in range(8))))
+    jobs.sync_panel(store, as_of=1)
+    for path in old.inputFiles():
+        # Made-up damage, which any read of the old partition would stumble on.
+        Path(path.removeprefix("file:")).write_text("not parquet")
+    store.bars.append(rows_of(BARS, bar(at(8), 4.0)))
+    jobs.sync_panel(store, as_of=2)
+    synced = store.panel.read().filter("updated_at = 2")
+    assert_same_rows(synced.select("ts_open", "price_momentum_6"), [(at(8), log(2))])
+
+
+def test_checking_since_a_time_finds_what_a_full_check_finds_there(spark, odd_dir):
+    store, snapshot = scratch_store(spark, odd_dir, BARS)
+    since = NOW - 200 * DAY
+    expected = quality.check_bars(snapshot.bars()).filter(f"ts_open >= {since}")
+    assert check_bars(store, NOW, since=since) == expected.count()
+    assert_same_rows(store.quality_log.read(notes=True).select(*expected.columns), expected)
+    assert check_bars(store, NOW, since=NOW + 99 * DAY) == 0
+
+
 def test_a_price_sync_keeps_the_stored_sentiment(store, rows_of):
     stored = [panel_row(at(0), sentiment_mean=0.5), panel_row(at(1), has_sentiment=None)]
     store.panel.append(rows_of(PANEL, *stored))
@@ -102,7 +126,7 @@ def test_a_price_sync_keeps_the_stored_sentiment(store, rows_of):
 def test_corrections_leave_the_panel_as_a_rebuild_would(spark, odd_dir, stop_before_write):
     store, snapshot = scratch_store(spark, odd_dir, BARS)
     jobs.sync_panel(store, NOW)
-    stop_before_write(BARS)
+    stop_before_write(store.bars)
     with pytest.raises(Stopped):
         jobs.apply_corrections(store, snapshot, NOW)
     assert not jobs.apply_corrections(store, snapshot, NOW).isEmpty()

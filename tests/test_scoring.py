@@ -3,6 +3,7 @@ from math import sqrt
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from marketpanel.models.inference import predict
 from marketpanel.models.pretrained import HostedModel
@@ -48,12 +49,15 @@ def test_impossible_probabilities_count_as_failures():
     assert np.isnan(scores).all(axis=1).tolist() == [False, True]
 
 
-def test_an_outage_fails_the_task_instead_of_the_posts():
-    def unreachable(texts):
-        raise ConnectionError
+def test_a_task_that_fails_in_an_outage_runs_again_and_loses_nothing(store, rows_of):
+    def flaky(texts):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return [[0.5, 0.25, 0.25]] * len(texts)
 
-    with pytest.raises(ConnectionError):
-        predict(unreachable, ["a", "b"])
+    store.posts.append(rows_of(POSTS, *(post(number) for number in range(40))))
+    scores = scoring.score_posts(store, scoring.model_scorer("flaky", lambda: flaky), "run", NOW)
+    assert_same_rows(scores.select("post_id", "compound"), [(str(n), 0.25) for n in range(40)])
 
 
 def test_large_valence_sums_do_not_overflow():

@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import defaultdict
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators import joins, ranking, series
 from marketpanel.queries.catalog import QUERIES
-from tests.helpers import assert_matches_definition, assert_same_rows, plan_of, values
+from tests.helpers import assert_matches_definition, assert_same_rows, plan_of, side_by_side, values
 
 SPLIT_WHEN_LARGE = [
     "author_track_record",
@@ -36,18 +37,37 @@ SPLIT_WHEN_LARGE = [
 ]
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keeps tiny shuffles in eight partitions, so that groups really span several tasks."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+@contextmanager
+def tiny_limits(spark):
+    """Makes a handful of rows count as a hot group or as too large to broadcast."""
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "BROADCAST_BYTES", 0)
+        patch.setattr(joins, "ROWS_PER_TASK", 7)
+        patch.setattr(ranking, "WINDOW_ROWS", 3)
+        patch.setattr(ranking, "SKETCH_ACCURACY", 12)
+        patch.setattr(ranking, "SKETCH_EXACT_ROWS", 3)
+        patch.setattr(series, "STRETCH_SECONDS", 50_000)
+        # Tiny shuffles stay in eight partitions, so that groups really span several tasks.
+        spark.conf.set(coalescing, "false")
+        try:
+            yield
+        finally:
+            spark.conf.unset(coalescing)
+
+
+@pytest.fixture(scope="module")
+def split_comparisons(spark, odd_dir):
+    def compare(query):
+        assert assert_matches_definition(QUERIES[query](spark, odd_dir), query, odd_dir)
+
+    with tiny_limits(spark):
+        return side_by_side(compare, SPLIT_WHEN_LARGE)
 
 
 @pytest.mark.parametrize("query", SPLIT_WHEN_LARGE)
-def test_split_groups_give_the_same_result(spark, odd_dir, tiny_limits, many_partitions, query):
-    assert assert_matches_definition(QUERIES[query](spark, odd_dir), query, odd_dir)
+def test_split_groups_give_the_same_result(split_comparisons, query):
+    split_comparisons[query].result()
 
 
 def test_a_small_lookup_is_broadcast(spark):
@@ -56,12 +76,13 @@ def test_a_small_lookup_is_broadcast(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_large_lookup_spreads_the_hot_key(spark, tiny_limits, many_partitions, how):
+def test_a_large_lookup_spreads_the_hot_key(spark, how):
     rows = spark.range(300, numPartitions=30).selectExpr("IF(id < 200, 0, nullif(id % 9, 8)) key")
     lookup = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
-    joined = joins.join_lookup(rows, lookup, ["key"], how)
-    assert_same_rows(joined, rows.join(lookup, "key", how))
-    placed = values(joined.select("key", F.spark_partition_id()))
+    with tiny_limits(spark):
+        joined = joins.join_lookup(rows, lookup, ["key"], how)
+        assert_same_rows(joined, rows.join(lookup, "key", how))
+        placed = values(joined.select("key", F.spark_partition_id()))
     assert len({task for key, task in placed if key == 0}) > 4
 
 

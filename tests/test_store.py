@@ -59,7 +59,7 @@ def test_append_can_move_a_row_to_another_partition(store, rows_of):
 
 def test_a_stopped_write_loses_and_adds_nothing(store, rows_of, stop_before_write):
     store.bars.upsert(rows_of(BARS, bar(START, 1.0)))
-    stop_before_write(BARS)
+    stop_before_write(store.bars)
     with pytest.raises(Stopped):
         store.bars.upsert(rows_of(BARS, bar(START, 2.0), bar(OLD, 3.0)))
     with pytest.raises(Exception, match="lost executor"):

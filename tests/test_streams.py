@@ -15,7 +15,7 @@ from marketpanel.queries.snapshot import scratch_store
 from marketpanel.sources import schemas
 from marketpanel.streaming import panel, posts, prices, sentiment, tables
 from marketpanel.streaming.runner import Pace
-from tests.helpers import assert_matches_definition, values
+from tests.helpers import Landing, assert_matches_definition, side_by_side, values
 from tests.rows import NOW, at, bar, post, tweet
 
 POST_PAYLOADS = (
@@ -87,11 +87,9 @@ def forget_last_commit(store: Store) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("query", CASES)
-def test_shuffled_deliveries_with_stops_give_the_batch_result(
-    spark, odd_dir, landing, stop_before_write, query
-):
-    case = CASES[query]
+def stream_with_stops(query: str, odd_dir: str, landing: Landing, stop_before_write) -> None:
+    """Deliver the input shuffled in three parts, with a stop in each, and compare with the SQL."""
+    case, spark = CASES[query], landing.spark
     store, snapshot = scratch_store(spark, odd_dir, *case.stored)
     deliveries = {}
     for shape in case.streamed:
@@ -109,7 +107,7 @@ def test_shuffled_deliveries_with_stops_give_the_batch_result(
 
     for part, table in enumerate([case.written[-1], case.written[0]]):
         deliver(part)
-        stop_before_write(table)
+        stop_before_write(store.table(table))
         with pytest.raises(StreamingQueryException, match="Stopped"):
             catch_up()
         catch_up()
@@ -119,6 +117,19 @@ def test_shuffled_deliveries_with_stops_give_the_batch_result(
     assert_matches_definition(case.view(store.table(case.written[-1])), query, odd_dir)
 
 
+@pytest.fixture(scope="module")
+def streamed(spark, odd_dir, tmp_path_factory, stop_before_write):
+    landings = {query: Landing(spark, tmp_path_factory.mktemp(query)) for query in CASES}
+    return side_by_side(
+        lambda query: stream_with_stops(query, odd_dir, landings[query], stop_before_write), CASES
+    )
+
+
+@pytest.mark.parametrize("query", CASES)
+def test_shuffled_deliveries_with_stops_give_the_batch_result(streamed, query):
+    streamed[query].result()
+
+
 def test_a_late_bar_withdraws_the_alerts_that_it_disproves(store, landing):
     def alerts_after(*bars):
         landing.deliver(schemas.BARS, bars)
