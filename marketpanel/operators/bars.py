@@ -9,6 +9,7 @@ from marketpanel.functions.times import bar_start, epoch, interval_seconds
 from marketpanel.operators.keyed import first_per_key
 from marketpanel.operators.ranking import aggregate_with_medians
 from marketpanel.operators.series import over_rows
+from marketpanel.session import checkpoint
 from marketpanel.settings import (
     BAR_SECONDS,
     CANDLES_PER_REQUEST,
@@ -16,7 +17,7 @@ from marketpanel.settings import (
     STUDY_MARKET,
     Market,
 )
-from marketpanel.sources.schemas import SERIES_KEY
+from marketpanel.sources.schemas import BAR_KEY, SERIES_KEY
 
 
 def in_market(market: Market = STUDY_MARKET) -> Column:
@@ -108,10 +109,10 @@ def venue_divergence(bars: DataFrame, exchange: str = STUDY_MARKET.exchange) ->
     same_bar = ["asset", "bar_interval", "ts_open"]
     priced = bars.filter(F.col("close") > 0)
     home = priced.filter(F.col("exchange") == exchange)
-    spreads = (
+    spreads = checkpoint(
         priced.filter(F.col("exchange") != exchange)
         .join(home.select(*same_bar, F.col("close").alias("home_close")), same_bar)
-        .withColumn("spread", F.col("close") / F.col("home_close") - 1)
+        .select(*BAR_KEY, (F.col("close") / F.col("home_close") - 1).alias("spread"))
         .withColumn("distance", F.abs("spread"))
     )
     summary = aggregate_with_medians(

@@ -22,7 +22,8 @@ _ELEMENT_BYTES = 48
 def having_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose unique key occurs in `wanted`. With few keys, `rows` are not shuffled."""
     keys, size = _measured(wanted.select(*key))
-    return rows.join(F.broadcast(keys) if size <= BROADCAST_BYTES else keys, list(key), "left_semi")
+    strategy = "broadcast" if size <= BROADCAST_BYTES else "merge"
+    return rows.join(keys.hint(strategy), list(key), "left_semi")
 
 
 def join_lookup(

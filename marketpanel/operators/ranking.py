@@ -12,9 +12,8 @@ from marketpanel.session import checkpoint
 
 # The largest group that a single task sorts.
 WINDOW_ROWS = 1_000_000
-# A quantile sketch keeps every value, and so is exact, until it has seen half its accuracy.
-SKETCH_ACCURACY = 20_000
-SKETCH_EXACT_ROWS = 5_000
+# The largest group whose values an aggregate holds in memory to find their median.
+MEDIAN_ROWS = 50_000
 
 _TOP_SLICES = 1024
 
@@ -111,33 +110,42 @@ def aggregate_with_medians(
 ) -> DataFrame:
     """Group rows into `aggregates` and exact `medians`, named after the keys, in bounded memory.
 
-    One pass settles all groups that are small enough for the quantile sketch to be exact. Larger
-    groups, if there are any, are then ranked across tasks. Group keys must not be null.
+    Spark's own median takes the groups up to `MEDIAN_ROWS`. Larger groups, if there are any, are
+    ranked across tasks. The rows are read more than once, and group keys must not be null.
     """
-    values = {name: F.col(column).cast("double") for name, column in medians.items()}
 
-    def sketched(name: str) -> Column:
-        middle_pair = F.percentile_approx(values[name], [0.5, 0.500001], SKETCH_ACCURACY)
-        return ((middle_pair[0] + middle_pair[1]) / 2).alias(name)
+    def summary(members: DataFrame, is_small: Column) -> DataFrame:
+        middles = (F.median(F.when(is_small, F.col(v))).alias(name) for name, v in medians.items())
+        return members.groupBy(*group).agg(*aggregates, *middles)
 
-    is_large = (F.count("*") > SKETCH_EXACT_ROWS).alias("_large")
-    summary = checkpoint(rows.groupBy(*group).agg(*aggregates, *map(sketched, medians), is_large))
-    small, large = (summary.filter(side).drop("_large") for side in ("NOT _large", "_large"))
+    large = checkpoint(_groups_above(rows, group, MEDIAN_ROWS))
     if large.isEmpty():
-        return small
+        return summary(rows, F.lit(True))
 
-    measured = rows.select(*group, *medians.values())
-    members = join_lookup(measured, large.select(*group), group).unpivot(
-        list(group), [value.alias(name) for name, value in values.items()], "_median", "_value"
+    marked = join_lookup(rows, large.withColumnRenamed("count", "_size"), group, "left")
+    is_small = F.col("_size").isNull()
+    ranked = _ranked_medians(marked.filter(~is_small), group, medians)
+    return (
+        summary(marked, is_small)
+        .join(ranked, list(group), "left")
+        .withColumns({name: F.coalesce(name, F.col("_ranked")[name]) for name in medians})
+        .drop("_ranked")
     )
+
+
+def _ranked_medians(rows: DataFrame, group: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
+    """Per group, a struct `_ranked` with each median: the mean of the middle values."""
+    values = [F.col(column).cast("double").alias(name) for name, column in medians.items()]
+    cells = rows.unpivot(list(group), values, "_name", "_value").dropna()
     last, first = F.col("running"), F.col("running") - F.col("count") + 1
-    ranked = (
-        _tie_counts(members.dropna(), [*group, "_median"], "_value")
+    return (
+        _tie_counts(cells, [*group, "_name"], "_value")
         .filter((2 * last >= F.col("total")) & (2 * first <= F.col("total") + 2))
         .groupBy(*group)
-        .agg(*(F.avg(F.when(F.col("_median") == n, F.col("_value"))).alias(n) for n in medians))
+        .pivot("_name", list(medians))
+        .avg("_value")
+        .select(*group, F.struct(*medians).alias("_ranked"))
     )
-    return small.unionByName(large.drop(*medians).join(ranked, list(group), "left"))
 
 
 def _tie_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -145,5 +153,9 @@ def _tie_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     return running_totals(ties, group, [value], F.col("count"))
 
 
+def _groups_above(rows: DataFrame, group: Sequence[str], size: int) -> DataFrame:
+    return rows.groupBy(*group).count().filter(F.col("count") > size)
+
+
 def _has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    return not rows.groupBy(*group).count().filter(F.col("count") > WINDOW_ROWS).isEmpty()
+    return not _groups_above(rows, group, WINDOW_ROWS).isEmpty()

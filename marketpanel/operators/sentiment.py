@@ -70,7 +70,7 @@ def levels_with_median(scored: DataFrame, bar_seconds: int = BAR_SECONDS) -> Dat
     """`levels` with the exact median, and with `changed_at`, the bar's last arrival or scoring."""
     changed_at = F.greatest("ingested_at", "scored_at").alias("changed_at")
     needed = [*SENTIMENT_BARS.key, "compound", *ENGAGEMENT, changed_at]
-    # Very busy bars take a second pass, which should not repeat the join of posts and scores.
+    # Medians take several passes, which should not each repeat the join of posts and scores.
     posts = checkpoint(in_bars(scored, bar_seconds).select(*needed))
     return aggregate_with_medians(
         per_platform_and_all(posts),

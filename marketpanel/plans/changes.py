@@ -35,10 +35,10 @@ def bars_from_first_change(
     (earliest,) = starts.agg(F.min("start")).first()
     if earliest is None:
         unmarked = {"changed": F.lit(False), "context": F.lit(False)}
-        return select(table.read()).limit(0).withColumns(unmarked)
+        return select(table.read(notes=True)).limit(0).withColumns(unmarked)
 
     horizon = earliest - _USUAL_REACH
-    near = join_lookup(select(table.read(since=horizon)), starts, ["asset"])
+    near = join_lookup(select(table.read(notes=True, since=horizon)), starts, ["asset"])
     is_earlier = F.col("ts_open") < F.col("start")
     arrived = changed.select(*PANEL_KEY, F.lit(True).alias("changed"))
     later = near.filter(~is_earlier).join(arrived, list(PANEL_KEY), "left")
@@ -47,7 +47,8 @@ def bars_from_first_change(
     lacking = bars.groupBy("asset").agg((rows_back - F.count("back")).alias("lacks"))
     short = lacking.filter(F.col("lacks") > 0)
     if not short.isEmpty():
-        old = join_lookup(select(table.read()).filter(F.col("ts_open") < horizon), short, ["asset"])
+        history = select(table.read(notes=True)).filter(F.col("ts_open") < horizon)
+        old = join_lookup(history, short, ["asset"])
         bars = checkpoint(stack([bars, _last_bars(old, rows_back).filter("back <= lacks")]))
     marks = {"changed": F.col("changed").isNotNull(), "context": F.col("back").isNotNull()}
     return bars.withColumns(marks).drop("start", "back", "lacks")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from marketpanel.functions.times import epoch
 from marketpanel.operators import candles, prices
 from marketpanel.operators.bars import of_market
-from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import overwrite_columns
 from marketpanel.plans.changes import bars_from_first_change
 from marketpanel.plans.intake import among, quarantine_candles, receive
@@ -98,7 +98,8 @@ def sync_panel(
     history, and later ones only the rows that bars written since then can affect. A job that
     stopped between the two tables is therefore completed by the next one.
     """
-    producer = f"bars of {market.exchange} {market.interval}"
+    scope = "all" if symbols is None else sorted(symbols)
+    producer = f"bars of {market.exchange} {market.interval} for {scope}"
     synced, current = store.panel.progress(producer), store.bars.version().number
     if synced == current:
         return
@@ -112,7 +113,7 @@ def sync_panel(
     else:
         recent = bars_from_first_change(store.bars, chosen(changed), prices.LOOKBACK_ROWS, chosen)
         rows = prices.price_panel_near_changes(recent)
-    _merge_prices(store, rows, as_of, {producer: current} if symbols is None else None)
+    _merge_prices(store, rows, as_of, {producer: current})
 
 
 def apply_corrections(
@@ -126,8 +127,9 @@ def apply_corrections(
     pages = among(receive(store, landing, CANDLE_PAGES), "asset", symbols)
     landed = checkpoint(candles.to_bars(candles.accepted_candles(pages), as_of))
     arrived = of_market(landed, market)
-    stored = of_market(store.bars.read(notes=True), market)
-    old = join_lookup(stored, arrived.select("asset").distinct(), ["asset"], "left_semi")
+    in_market = partial(of_market, market=market)
+    recent = bars_from_first_change(store.bars, arrived, prices.LOOKBACK_ROWS, in_market)
+    old = recent.select(*arrived.columns)
     new = overwrite_columns(old, arrived, BAR_KEY, old.columns, newest_by=candles.ARRIVAL_ORDER)
     changes = checkpoint(prices.changed_prices(old, checkpoint(new)))
 

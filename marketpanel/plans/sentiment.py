@@ -10,6 +10,7 @@ from marketpanel.operators import sentiment
 from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import stack
 from marketpanel.operators.scores import attempts, scored_posts
+from marketpanel.session import checkpoint
 from marketpanel.settings import BAR_SECONDS, SCORING_MODEL
 from marketpanel.sources.schemas import BY_POST, PANEL_KEY
 from marketpanel.sources.store import Store
@@ -48,8 +49,9 @@ def refresh_bars(
     suspects = stack([late, posts.join(new_scores, list(BY_POST), "left_semi")])
     members = join_lookup(posts, suspects.select(*PANEL_KEY).distinct(), PANEL_KEY, "left_semi")
     scored = scored_posts(members, store.scores.read(), runs, model)
+    recomputed = sentiment.levels_with_median(scored, bar_seconds)
     # A late post without a score, or a failed attempt, leaves its bar as it was.
-    fresh = sentiment.levels_with_median(scored, bar_seconds).filter(F.col("changed_at") > built_at)
+    fresh = checkpoint(recomputed.filter(F.col("changed_at") > built_at))
 
     repaired = sentiment.repaired_bars(stored, fresh, bar_seconds)
     store.sentiment_bars.upsert(repaired.withColumn("computed_at", epoch(as_of)))

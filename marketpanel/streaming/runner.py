@@ -51,7 +51,10 @@ class Batch:
 
     def is_in(self, table: Table) -> bool:
         """Whether the table already includes this batch."""
-        return table.progress(self.stream) >= self.number
+        included = table.progress(self.stream)
+        if included > self.number:
+            raise RuntimeError(f"{table.path} is ahead of the checkpoint of {self.stream!r}")
+        return included == self.number
 
 
 def follow(

@@ -45,8 +45,7 @@ def tiny_limits(spark):
         patch.setattr(joins, "BROADCAST_BYTES", 0)
         patch.setattr(joins, "ROWS_PER_TASK", 7)
         patch.setattr(ranking, "WINDOW_ROWS", 3)
-        patch.setattr(ranking, "SKETCH_ACCURACY", 12)
-        patch.setattr(ranking, "SKETCH_EXACT_ROWS", 3)
+        patch.setattr(ranking, "MEDIAN_ROWS", 3)
         patch.setattr(series, "STRETCH_SECONDS", 50_000)
         # Tiny shuffles stay in eight partitions, so that groups really span several tasks.
         spark.conf.set(coalescing, "false")
@@ -86,9 +85,9 @@ def test_a_large_lookup_spreads_the_hot_key(spark, how):
     assert len({task for key, task in placed if key == 0}) > 4
 
 
-def test_medians_are_exact_on_both_sides_of_the_sketch_limit(spark):
-    limit, chance = ranking.SKETCH_EXACT_ROWS, random.Random(3)
-    sizes = [1, 2, 3, 4, limit - 1, limit, limit + 1, 12 * limit, 12 * limit + 1]
+def test_medians_are_exact_on_both_sides_of_the_memory_limit(spark):
+    limit, chance = ranking.MEDIAN_ROWS, random.Random(3)
+    sizes = [1, 2, 3, 4, limit, limit + 1, limit + 2]
     groups = {size: [chance.gauss(0, 1) for _ in range(size)] for size in sizes}
     pairs = [(size, value) for size, members in groups.items() for value in members]
     rows = spark.createDataFrame([*pairs, (0, None)], "size int, value double").repartition(5)

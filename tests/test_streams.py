@@ -1,8 +1,10 @@
 """Batch boundaries, arrival order, stops and repeated batches never change a stream's result."""
 
+import json
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketpanel import Store
+from marketpanel.operators.posts import LIVE_TWEETS
 from marketpanel.operators.prices import SYNCED_COLUMNS
 from marketpanel.queries.snapshot import scratch_store
 from marketpanel.sources import schemas
@@ -159,3 +162,21 @@ def test_a_running_stream_picks_up_new_files(store, landing):
     finally:
         query.stop()
     assert values(store.table(tables.POST_VOLUME).read(), "posts") == [(2,)] * 6
+
+
+def test_a_stream_that_lost_its_checkpoint_refuses_to_guess(store, landing):
+    volume = store.table(tables.POST_VOLUME)
+    volume.append(volume.read(), progress={"volume": 5})
+    landing.deliver(schemas.POSTS, [post(1)])
+    with pytest.raises(StreamingQueryException, match="ahead of the checkpoint"):
+        posts.follow_volume(store, landing).awaitTermination()
+
+
+def test_json_lines_stream_with_bad_lines_set_aside(store, landing):
+    folder = Path(landing.root, "tweets_api.jsonl")
+    folder.mkdir(parents=True)
+    # The second line is made-up damage.
+    (folder / "poll").write_text(json.dumps(tweet(1), default=datetime.isoformat) + "\n{oops")
+    posts.follow_posts(store, landing, [], sources=[LIVE_TWEETS]).awaitTermination()
+    assert values(store.posts.read(), "post_id", "post_ts") == [("1", NOW)]
+    assert values(store.table(schemas.REJECTED_ROWS).read(), "payload") == [("{oops",)]
