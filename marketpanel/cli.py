@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import time
 from argparse import Namespace
@@ -206,7 +207,10 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query over a data folder or a store, changing neither."""
-    return QUERIES[options.name](spark, options.data)
+    query = QUERIES[options.name]
+    if "as_of" in inspect.signature(query).parameters:
+        return query(spark, options.data, as_of=options.as_of)
+    return query(spark, options.data)
 
 
 def _store(spark: SparkSession, options: Namespace) -> Store:
@@ -236,9 +240,9 @@ def _parser() -> argparse.ArgumentParser:
         if store:
             sub.add_argument("--store", required=True, help="root folder of the store")
             sub.add_argument("--partition-days", type=int, default=30, help="span in new tables")
-            sub.add_argument("--as-of", type=int, default=int(time.time()), help="epoch seconds")
             sub.add_argument("--exchange", default=STUDY_MARKET.exchange)
             sub.add_argument("--interval", default=STUDY_MARKET.interval)
+        sub.add_argument("--as-of", type=int, default=int(time.time()), help="the run's time")
         sub.add_argument("--rows", type=int, default=100, help="result rows to print")
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")
         return sub.add_argument

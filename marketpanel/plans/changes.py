@@ -31,13 +31,13 @@ def bars_from_first_change(
     narrows the table to one series per asset. Old partitions are read only if some asset has too
     few recent bars, because it is new or comes back from a long gap.
     """
-    starts = checkpoint(changed.groupBy("asset").agg(F.min("ts_open").alias("start")))
-    (earliest,) = starts.agg(F.min("start")).first()
+    (earliest,) = changed.agg(F.min("ts_open")).first()
     if earliest is None:
         unmarked = {"changed": F.lit(False), "context": F.lit(False)}
         return select(table.read(notes=True)).limit(0).withColumns(unmarked)
 
     horizon = earliest - _USUAL_REACH
+    starts = changed.groupBy("asset").agg(F.min("ts_open").alias("start"))
     near = join_lookup(select(table.read(notes=True, since=horizon)), starts, ["asset"])
     is_earlier = F.col("ts_open") < F.col("start")
     arrived = changed.select(*PANEL_KEY, F.lit(True).alias("changed"))
@@ -49,7 +49,7 @@ def bars_from_first_change(
     if not short.isEmpty():
         history = select(table.read(notes=True)).filter(F.col("ts_open") < horizon)
         old = join_lookup(history, short, ["asset"])
-        bars = checkpoint(stack([bars, _last_bars(old, rows_back).filter("back <= lacks")]))
+        bars = stack([bars, checkpoint(_last_bars(old, rows_back).filter("back <= lacks"))])
     marks = {"changed": F.col("changed").isNotNull(), "context": F.col("back").isNotNull()}
     return bars.withColumns(marks).drop("start", "back", "lacks")
 

@@ -73,30 +73,33 @@ def ingest(
         raise ValueError(f"cannot skip {unknown}; the sources are {list(SOURCES)}")
     setup.create_tables(store)
 
-    load_prices = prices.backfill if mode == "backfill" else prices.resume
-    feed = MODE_FEEDS[mode] if heads_only else None
-    loaders: dict[str, Callable[[], object]] = {
-        "prices": partial(load_prices, store, landing, as_of, symbols=symbols, market=market),
-        "reddit": partial(_load_reddit, store, landing, as_of, symbols, feed),
-        "twitter": partial(_load_twitter, store, landing, as_of, symbols, mode, heads_only),
-    }
     failures: dict[str, Exception] = {}
 
-    def load(source: str) -> None:
+    def attempt(source: str, step: Callable[..., object], *arguments: object) -> None:
         if source in skip:
             return
         try:
-            loaders[source]()
+            step(store, *arguments)
         except Exception as failure:
             log.exception("%s did not load; the other sources continue", source)
             failures[source] = failure
 
-    def load_and_check_prices() -> int:
-        load("prices")
-        return quality.check_bars(store, as_of, market, check_since)
+    def update_prices() -> int:
+        load_bars = prices.backfill_bars if mode == "backfill" else prices.resume_bars
+        attempt("prices", load_bars, landing, as_of, symbols, market)
+        found, _ = together(
+            store.spark,
+            lambda: quality.check_bars(store, as_of, market, check_since),
+            lambda: attempt("prices", prices.sync_panel, as_of, symbols, market),
+        )
+        return found
 
+    feed = MODE_FEEDS[mode] if heads_only else None
     findings, *_ = together(
-        store.spark, load_and_check_prices, partial(load, "reddit"), partial(load, "twitter")
+        store.spark,
+        update_prices,
+        lambda: attempt("reddit", _load_reddit, landing, as_of, symbols, feed),
+        lambda: attempt("twitter", _load_twitter, landing, as_of, symbols, mode, heads_only),
     )
     setup.register_views(store)
     tables = (store.bars, store.panel, store.posts, store.quality_log)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,10 @@ from marketpanel.operators.bars import of_market
 from marketpanel.operators.scores import scored_posts
 from marketpanel.operators.sentiment import overall_bars, overall_signals, sentiment_bars
 from marketpanel.plans import posts, prices, scoring, setup
-from marketpanel.plans.intake import receive
 from marketpanel.session import checkpoint, together
-from marketpanel.settings import BACKFILL_DAYS, DAY, SCORING_MODEL, STUDY_MARKET, Asset, Market
+from marketpanel.settings import SCORING_MODEL, STUDY_MARKET, Asset, Market
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import CANDLE_PAGES, VELOCITIES
+from marketpanel.sources.schemas import VELOCITIES
 from marketpanel.sources.store import Store
 
 
@@ -49,14 +49,11 @@ def build_from_landing(
 ) -> DataFrame:
     """Go from landed candles and posts to a scored panel. A restart picks up where it stopped."""
 
-    def load_prices() -> None:
-        pages = of_market(receive(store, landing, CANDLE_PAGES), market)
-        prices.upsert_pages(store, pages, as_of, since=as_of - BACKFILL_DAYS * DAY)
-
     def load_and_score_posts() -> None:
         posts.load_everything(store, landing, assets)
         scoring.score_posts(store, scorer, run_id, as_of)
 
+    load_prices = partial(prices.backfill_bars, store, landing, as_of, market=market)
     together(store.spark, load_prices, load_and_score_posts)
     return rebuild(store, as_of, scorer.model_name, market)
 

@@ -50,28 +50,27 @@ def upsert_pages(store: Store, pages: DataFrame, as_of: int, since: int | None =
     return applied
 
 
-def backfill(
+def backfill_bars(
     store: Store,
     landing: DataFolder,
     as_of: int,
-    lookback_days: int = BACKFILL_DAYS,
     symbols: Sequence[str] | None = None,
     market: Market = STUDY_MARKET,
+    lookback_days: int = BACKFILL_DAYS,
 ) -> None:
-    """Load the market's recent history, replacing stored bars, and sync the panel."""
+    """Load the market's recent history into the bar table, replacing stored bars."""
     pages = _market_pages(store, landing, market, symbols)
     upsert_pages(store, pages, as_of, since=as_of - lookback_days * DAY)
-    sync_panel(store, as_of, symbols, market)
 
 
-def resume(
+def resume_bars(
     store: Store,
     landing: DataFolder,
     as_of: int,
     symbols: Sequence[str] | None = None,
     market: Market = STUDY_MARKET,
 ) -> None:
-    """Append the bars after each series' last stored one, and sync the panel.
+    """Append the bars after each series' last stored one.
 
     Stored bars never change. A series with no history starts 30 days back.
     """
@@ -86,6 +85,30 @@ def resume(
         store.bars.append(candles.to_bars(following, as_of))
 
     together(store.spark, append_bars, lambda: quarantine_candles(store, pages))
+
+
+def backfill(
+    store: Store,
+    landing: DataFolder,
+    as_of: int,
+    lookback_days: int = BACKFILL_DAYS,
+    symbols: Sequence[str] | None = None,
+    market: Market = STUDY_MARKET,
+) -> None:
+    """Backfill the bar table and sync the panel."""
+    backfill_bars(store, landing, as_of, symbols, market, lookback_days)
+    sync_panel(store, as_of, symbols, market)
+
+
+def resume(
+    store: Store,
+    landing: DataFolder,
+    as_of: int,
+    symbols: Sequence[str] | None = None,
+    market: Market = STUDY_MARKET,
+) -> None:
+    """Resume every series of the bar table and sync the panel."""
+    resume_bars(store, landing, as_of, symbols, market)
     sync_panel(store, as_of, symbols, market)
 
 

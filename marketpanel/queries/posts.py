@@ -48,6 +48,24 @@ def tweet_recent_ingest(spark: SparkSession, data_dir: str, as_of: int = AS_OF)
     return jobs.load_live_tweets(store, snapshot, as_of)
 
 
+def reddit_feed_ingest(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Add each community's 100 hottest submissions to the stored posts, and return the new ones."""
+    store, snapshot = scratch_store(spark, data_dir, POSTS)
+    return jobs.load_submissions(store, snapshot, snapshot.assets(), as_of, feed="hot")
+
+
+def reddit_top_comments_ingest(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Add the first comments of the hottest threads to the stored posts; return the new ones."""
+    store, snapshot = scratch_store(spark, data_dir, POSTS)
+    return jobs.load_comments(store, snapshot, snapshot.assets(), as_of, hot_threads_only=True)
+
+
+def tweet_search_ingest(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Store what a keyword backfill finds, under the first asset to find it; return what is new."""
+    store, snapshot = scratch_store(spark, data_dir, POSTS)
+    return jobs.load_archive_tweets(store, snapshot, as_of, search_for=snapshot.assets())
+
+
 def posts_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all four landed shapes to one post table, each post as first seen, and return it."""
     store, snapshot = scratch_store(spark, data_dir)

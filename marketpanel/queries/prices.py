@@ -83,6 +83,16 @@ def panel_price_sync(spark: SparkSession, data_dir: str, as_of: int = AS_OF) ->
     return store.panel.read()
 
 
+def panel_incremental_sync(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Apply landed candles to a synced store, and return the panel rows that one sync rewrites."""
+    store, snapshot = scratch_store(spark, data_dir, BARS)
+    jobs.sync_panel(store, as_of - DAY)
+    jobs.upsert_pages(store, receive(store, snapshot, CANDLE_PAGES), as_of)
+    jobs.sync_panel(store, as_of)
+    rewritten = store.panel.read().filter(F.col("updated_at") == as_of)
+    return rewritten.select(*PANEL_KEY, *prices.SYNCED_COLUMNS)
+
+
 def panel_price_refresh(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """Apply corrected and late candles to a synced panel, and return the rows that changed."""
     store, snapshot = scratch_store(spark, data_dir, BARS)

@@ -27,11 +27,11 @@ def dq_suite(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFram
 
 
 def dq_log_upsert(
-    spark: SparkSession, data_dir: str, as_of: int = AS_OF, first_run_at: int = AS_OF - 3 * DAY
+    spark: SparkSession, data_dir: str, as_of: int = AS_OF, days_between: int = 3
 ) -> DataFrame:
     """Check the bars before and after the landed candles are applied, and return the one log."""
     store, snapshot = scratch_store(spark, data_dir, BARS)
-    jobs.check_bars(store, first_run_at)
+    jobs.check_bars(store, as_of - days_between * DAY)
     prices.upsert_pages(store, receive(store, snapshot, CANDLE_PAGES), as_of)
     jobs.check_bars(store, as_of)
     log.info("the quality log holds %d issues", store.quality_log.read().count())

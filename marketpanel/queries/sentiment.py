@@ -88,10 +88,11 @@ def sentiment_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_bars_refresh(
-    spark: SparkSession, data_dir: str, as_of: int = AS_OF, built_at: int = AS_OF - 4 * DAY
+    spark: SparkSession, data_dir: str, as_of: int = AS_OF, days_between: int = 4
 ) -> DataFrame:
     """Build the bars as of an earlier time, repair them, and return those that were affected."""
     store, _ = scratch_store(spark, data_dir, *SCORE_TABLES)
+    built_at = as_of - days_between * DAY
     jobs.build_bars(store, built_at, known_at=built_at)
     return jobs.refresh_bars(store, built_at, as_of)
 

@@ -77,13 +77,14 @@ def test_stopping_at_any_table_and_rerunning_gives_the_same_store(
 ):
     ingest(store, landed, mode, NOW)
     stopped = Store(store.spark, f"{store.root}-stopped")
-    for tables in ([schemas.BARS, schemas.POSTS], [schemas.PANEL]):
-        for table in tables:
-            stop_before_write(stopped.table(table))
-        assert len(ingest(stopped, landed, mode, NOW).failures) == len(tables)
+    stop_before_write(stopped.bars)
+    stop_before_write(stopped.posts)
+    assert len(ingest(stopped, landed, mode, NOW).failures) == 2
+    stop_before_write(stopped.panel)
     stop_before_write(stopped.quality_log)
     with pytest.raises(Stopped):
         ingest(stopped, landed, mode, NOW)
+    assert stopped.panel.is_blank() and not stopped.bars.is_blank()
     assert not ingest(stopped, landed, mode, NOW).failures
     assert contents(stopped) == contents(store)
 
