@@ -28,11 +28,8 @@ def lexicon_scores(texts: DataFrame, lexicon: DataFrame, alpha: float = VALENCE_
     """
     identity = [name for name in texts.columns if name != "text_body"]
     split = texts.select(*identity, tokens("text_body").alias("tokens"))
-    words = split.select(
-        *identity,
-        F.greatest(F.size("tokens"), F.lit(1)).alias("size"),
-        F.posexplode_outer("tokens").alias("place", "token"),
-    )
+    sized = split.withColumn("size", F.greatest(F.size("tokens"), F.lit(1)))
+    words = sized.select(*identity, "size", F.posexplode_outer("tokens").alias("place", "token"))
     valence, size = F.coalesce("valence", F.lit(0.0)), F.max("size")
     total = F.sum(valence)
     return (

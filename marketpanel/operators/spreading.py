@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from marketpanel.sources.files import Files
@@ -20,7 +22,7 @@ def on_all_cores(rows: DataFrame, *by: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if not 0 < len(paths) < cores:
         return rows
-    size = sum(Files(spark, path).size(path) for path in paths)
+    size = sum(Files(spark, path).size(path) for path in map(unquote, paths))
     if not _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, *by)

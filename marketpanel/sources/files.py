@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -18,9 +17,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, uri: str) -> int:
-        """The bytes in a file that is named as `DataFrame.inputFiles` names it."""
-        return self._system.getFileStatus(self._path(unquote(uri))).getLen()
+    def size(self, path: str) -> int:
+        """The bytes in a file or folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names inside a folder; none if it is absent."""

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,22 @@ from marketpanel.settings import DAY
 from marketpanel.sources import schemas
 from marketpanel.sources.files import Files
 from marketpanel.sources.schemas import TableShape
-from marketpanel.sources.versions import EARLIEST, LATEST, Folders, Progress, Version, VersionLog
+from marketpanel.sources.versions import (
+    EARLIEST,
+    LATEST,
+    Folders,
+    Progress,
+    Version,
+    VersionLog,
+    paths_in,
+)
 
 _PART = "part"
 # A task writes a file for each partition that it has rows of. Below this span those would be many
 # and tiny, which makes it worth shuffling the rows by partition first.
 _FINE_PARTITION_SECONDS = 14 * DAY
+_SMALL_FOLDER_BYTES = 256 * 1024 * 1024
+_SMALL_FOLDERS = 8
 
 
 class Store:
@@ -105,7 +116,7 @@ class Table:
         later = [self._log.read(n).changes for n in range(number + 1, self.version().number + 1)]
         if None in later:
             return None
-        paths = self._absolute(later)
+        paths = self._absolute(chain.from_iterable(later))
         if not all(map(self._store.files.exists, paths)):
             return None
         return self._parquet(*paths).select(*self.shape.key).distinct()
@@ -137,19 +148,20 @@ class Table:
     def append(
         self, rows: DataFrame, replacing: DataFrame | None = None, progress: Progress | None = None
     ) -> DataFrame:
-        """Add rows, and in the same step take out the stored rows given as `replacing`."""
+        """Add rows, and in the same step take out `replacing`, rows that an earlier write added.
+
+        Only the folders that hold such rows are rewritten, not their whole partitions.
+        """
         with self._writing() as version:
             written = self._write(rows, version)
-            added, vacated = dict(written), set()
-            if replacing is not None and not self.is_blank():
-                parts = replacing.select(self._partition(version)).distinct()
-                vacated = {part for (part,) in parts.collect()}
-            if vacated:
-                kept = self._scan(version, vacated).join(replacing, [*self.shape.key], "left_anti")
+            added, holders = dict(written), self._holders(version, replacing)
+            if holders:
+                held = self._parquet(*self._absolute(holders))
+                kept = held.join(replacing, list(self.shape.key), "left_anti")
                 for part, paths in self._write(kept, version).items():
                     added[part] = paths + added.get(part, [])
-            self._publish(version, written, added, vacated, progress)
-        return self._open(written)
+            self._publish(version, version.followed_by(written, added, holders, progress=progress))
+        return self._appended(written)
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet. Stored rows never change."""
@@ -158,8 +170,8 @@ class Table:
             # An anti join alone would shuffle every stored key, however few rows are offered.
             known = self._scan(version).join(rows, key, "left_semi")
             written = self._write(rows.join(known, key, "left_anti"), version)
-            self._publish(version, written, written)
-        return self._open(written)
+            self._publish(version, version.followed_by(written, written))
+        return self._appended(written)
 
     def upsert(
         self,
@@ -195,41 +207,65 @@ class Table:
             if overlap:
                 changes = self._open({part: written[part] for part in overlap})
                 added |= self._write(combine(self._scan(version, overlap), changes), version)
-            self._publish(version, written, added, overlap, progress)
+            dropped = paths_in(version.folders_of(overlap))
+            self._publish(version, version.followed_by(written, added, dropped, overlap, progress))
         return self._open(written)
 
-    def compact(self, max_folders: int = 8) -> int:
-        """Rewrite the partitions that appends have scattered, and return how many there were."""
+    def compact(self, max_small_folders: int = _SMALL_FOLDERS) -> int:
+        """Merge the small folders of partitions that have many, and return how many partitions."""
+
+        def is_small(path: str) -> bool:
+            return self._store.files.size(f"{self.path}/{path}") < _SMALL_FOLDER_BYTES
+
         with self._writing() as version:
-            parts = {part for part, paths in version.folders.items() if len(paths) > max_folders}
-            if parts:
-                merged = self._write(self._scan(version, parts), version, rebalance=True)
-                self._publish(version, {}, merged, parts)
-        return len(parts)
+            crowded = (item for item in version.folders.items() if len(item[1]) > max_small_folders)
+            small = {part: list(filter(is_small, paths)) for part, paths in crowded}
+            scattered = {p: paths for p, paths in small.items() if len(paths) > max_small_folders}
+            if scattered:
+                merged = self._write(self._open(scattered), version, rebalance=True)
+                self._publish(version, version.followed_by({}, merged, paths_in(scattered)))
+        return len(scattered)
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped writes, which may be removed while no job runs."""
-        used = set(self._absolute(self.version().folders.values()))
-        return [
-            path
-            for name in self._store.files.names(f"{self.path}/data")
-            for path in self._absolute(self._partitions_in(f"data/{name}").values())
-            if path not in used
-        ]
+        used, unused = set(paths_in(self.version().folders)), []
+        for name in self._store.files.names(f"{self.path}/data"):
+            partitions = set(paths_in(self._partitions_in(f"data/{name}")))
+            unused += sorted(partitions - used) if partitions & used else [f"data/{name}"]
+        return self._absolute(unused)
 
     @contextmanager
     def _writing(self) -> Iterator[Version]:
         with self._writer:
             yield self.version()
 
+    def _appended(self, written: Folders) -> DataFrame:
+        """Every append adds a folder, so a table that a stream feeds is compacted now and then."""
+        folders = self.version().folders
+        if any(len(folders[part]) % (2 * _SMALL_FOLDERS) == 0 for part in written):
+            self.compact()
+        return self._open(written)
+
     def _partition(self, version: Version) -> Column:
         if self.shape.time_column is None:
             return F.lit(0)
         time = f"least(greatest({self.shape.time_column}, {EARLIEST}), {LATEST})"
         return F.expr(f"{time} div {version.partition_seconds}")
 
-    def _absolute(self, groups: Iterable[list[str]]) -> list[str]:
-        return [f"{self.path}/{path}" for paths in groups for path in paths]
+    def _holders(self, version: Version, rows: DataFrame | None) -> list[str]:
+        """The folders in which these stored rows lie."""
+        if rows is None or not version.folders:
+            return []
+        parts = {part for (part,) in rows.select(self._partition(version)).distinct().collect()}
+        if not parts:
+            return []
+        folder = F.regexp_extract("_metadata.file_path", rf"(data/\w+/{_PART}=\d+)/[^/]+$", 1)
+        located = self._open(version.folders_of(parts)).withColumn("_folder", folder)
+        holding = located.join(rows, list(self.shape.key), "left_semi").select("_folder")
+        return [path for (path,) in holding.distinct().collect()]
+
+    def _absolute(self, paths: Iterable[str]) -> list[str]:
+        return [f"{self.path}/{path}" for path in paths]
 
     def _parquet(self, *paths: str) -> DataFrame:
         rows = self._store.spark.read.schema(schemas.ddl(self.shape.file_columns)).parquet(*paths)
@@ -237,11 +273,11 @@ class Table:
         return rows if paths else rows.limit(0)
 
     def _open(self, folders: Folders) -> DataFrame:
-        return self._parquet(*self._absolute(folders.values()))
+        return self._parquet(*self._absolute(paths_in(folders)))
 
     def _scan(self, version: Version, parts: Collection[int] | None = None) -> DataFrame:
         """The rows of a version: all of them, or those of the given partitions."""
-        folders = {p: paths for p, paths in version.folders.items() if parts is None or p in parts}
+        folders = version.folders if parts is None else version.folders_of(parts)
         if version.adopted is None:
             return self._open(folders)
         adopted = self._parquet(version.adopted)
@@ -268,13 +304,6 @@ class Table:
             if name.startswith(f"{_PART}=")
         }
 
-    def _publish(
-        self,
-        version: Version,
-        changes: Folders,
-        added: Folders,
-        superseded: Collection[int] = (),
-        progress: Progress | None = None,
-    ) -> None:
-        if added or superseded or progress:
-            self._log.publish(version.followed_by(changes, added, superseded, progress or {}))
+    def _publish(self, current: Version, following: Version) -> None:
+        if (following.folders, following.progress) != (current.folders, current.progress):
+            self._log.publish(following)

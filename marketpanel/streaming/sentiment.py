@@ -52,7 +52,7 @@ def follow_scores(
     """Keep each post's current score per model as runs deliver. A failure never erases a score.
 
     Rows lie in the partition of their last attempt. First scores are thus plain appends, and a
-    new attempt rewrites only the partition that it takes the post from.
+    new attempt rewrites only the folder that it takes the post from.
     """
     table = store.table(CURRENT_SCORES)
 

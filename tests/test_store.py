@@ -1,4 +1,5 @@
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,9 +53,11 @@ def test_upsert_overwrites_just_the_columns_that_it_brings(store, rows_of):
 
 def test_append_can_move_a_row_to_another_partition(store, rows_of):
     store.posts.append(rows_of(POSTS, post("a", OLD), post("b", OLD), post("c")))
+    untouched = store.posts.append(rows_of(POSTS, post("d", OLD))).inputFiles()
     store.posts.append(rows_of(POSTS, post("a")), replacing=rows_of(POSTS, post("a", OLD)))
     stored = values(store.posts.read(), "post_id", "post_ts")
-    assert stored == [("a", START), ("b", OLD), ("c", START)]
+    assert stored == [("a", START), ("b", OLD), ("c", START), ("d", OLD)]
+    assert set(untouched) <= set(store.posts.read().inputFiles())
 
 
 def test_a_stopped_write_loses_and_adds_nothing(store, rows_of, stop_before_write):
@@ -65,7 +68,15 @@ def test_a_stopped_write_loses_and_adds_nothing(store, rows_of, stop_before_writ
     with pytest.raises(Exception, match="lost executor"):
         store.bars.rebuild(store.bars.read().withColumn("close", F.raise_error("lost executor")))
     assert closes(Store(store.spark, store.root).bars) == [(START, 1.0)]
-    assert len(store.bars.unused_folders()) == 3
+
+
+def test_the_unused_folders_are_exactly_those_a_table_can_do_without(store, rows_of):
+    store.bars.upsert(rows_of(BARS, bar(OLD, 1.0), bar(START, 2.0)))
+    store.bars.upsert(rows_of(BARS, bar(START, 3.0)))
+    unused = tuple(f"{folder}/" for folder in store.bars.unused_folders())
+    files = Path(store.bars.path).rglob("*.parquet")
+    needed = {file.as_uri() for file in files if not str(file).startswith(unused)}
+    assert set(map(unquote, needed)) == set(store.bars.read().inputFiles())
 
 
 def test_a_reader_keeps_its_version_while_others_write(store, rows_of):
@@ -121,11 +132,21 @@ def test_changed_keys_are_known_until_a_rebuild(store, rows_of):
 def test_compaction_keeps_the_rows_in_fewer_folders(store, rows_of):
     for number in range(3):
         store.posts.append(rows_of(POSTS, post(number)))
-    assert store.posts.compact(max_folders=2) == 1
+    assert store.posts.compact(max_small_folders=2) == 1
     assert len(store.posts.read().inputFiles()) == 1
     assert values(store.posts.read(), "post_id") == [("0",), ("1",), ("2",)]
 
 
+def test_many_small_appends_compact_themselves(store, landing, rows_of):
+    landing.deliver(POSTS, [post("adopted")])
+    store.posts.adopt(landing.path(POSTS))
+    for number in range(17):
+        assert store.posts.append(rows_of(POSTS, post(number))).count() == 1
+    assert [len(paths) for paths in store.posts.version().folders.values()] == [2]
+    assert store.posts.read().count() == 18
+    assert store.posts.keys_written_after(0).count() == 17
+
+
 def test_a_table_keeps_the_partition_span_that_it_was_created_with(store, rows_of):
     daily = Store(store.spark, store.root, partition_days=1)
     daily.bars.upsert(rows_of(BARS, bar(START, 1.0), bar(START + DAY, 2.0)))

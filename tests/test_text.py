@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketpanel.functions import text
+from marketpanel.operators.assets import MAX_TRACKED_ASSETS
 from marketpanel.settings import DEFAULT_ASSETS, Asset
 
 
@@ -63,6 +64,14 @@ def test_an_empty_asset_list_matches_nothing(spark, find):
     assert evaluate(spark, find("body", []), ["$ btc  #", None]) == [[], []]
 
 
+def test_the_longest_allowed_asset_list_still_works(spark):
+    assets = [Asset(f"C{number}", (f"coin {number}",)) for number in range(MAX_TRACKED_ASSETS)]
+    assert evaluate(spark, text.mentioned_assets("body", assets), ["c77 $c12"]) == [
+        ["C1", "C12", "C77"]
+    ]
+    assert evaluate(spark, text.matched_assets("body", assets), ["Coin 19!"]) == [["C19"]]
+
+
 def test_only_the_first_keywords_count_when_limited(spark):
     assets = [Asset("A", ("one", "two"))]
     assert evaluate(spark, text.matched_assets("body", assets, 1), ["one", "two"]) == [["A"], []]
