@@ -8,6 +8,7 @@ import logging
 import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,18 +32,7 @@ from marketpanel.streaming.tables import STREAM_TABLES
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
-STREAMS = {
-    "candles": follow_candles,
-    "board": follow_board,
-    "gaps": follow_gaps,
-    "posts": lambda store, landing, pace: follow_posts(
-        store, landing, ingest.listed_assets(landing), pace
-    ),
-    "volume": follow_volume,
-    "sentiment": follow_sentiment,
-    "scores": follow_scores,
-    "panel": lambda store, landing, pace: follow_panel(store, landing, landing.read(LEXICON), pace),
-}
+STREAMS = ("candles", "board", "gaps", "posts", "volume", "sentiment", "scores", "panel")
 
 
 class SourcesFailed(RuntimeError):
@@ -186,8 +176,22 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
     store, landing = _store(spark, options), DataFolder(spark, options.landing)
-    pace = Pace(options.every, options.files_per_batch)
-    STREAMS[options.job](store, landing, pace).awaitTermination()
+    market = _market(options)
+    start = {
+        "candles": partial(follow_candles, market=market),
+        "board": follow_board,
+        "gaps": partial(follow_gaps, market=market),
+        "posts": follow_posts,
+        "volume": follow_volume,
+        "sentiment": partial(follow_sentiment, model=options.model),
+        "scores": follow_scores,
+        "panel": partial(follow_panel, market=market),
+    }[options.job]
+    if options.job == "posts":
+        start = partial(start, assets=ingest.listed_assets(landing))
+    elif options.job == "panel":
+        start = partial(start, lexicon=landing.read(LEXICON))
+    start(store, landing, pace=Pace(options.every, options.files_per_batch)).awaitTermination()
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -292,7 +296,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_report)("--rejects", action="store_true")
 
     option = add(_stream, landing=True)
-    option("job", choices=list(STREAMS))
+    option("job", choices=STREAMS)
+    option("--model", default=SCORING_MODEL, help="sentiment: whose scores")
     option("--every", help='time between batches, such as "1 minute"')
     option("--files-per-batch", type=int)
 

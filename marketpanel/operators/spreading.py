@@ -18,7 +18,8 @@ def on_all_cores(rows: DataFrame, *by: str) -> DataFrame:
     Parquet is read a row group at a time, so a small file is a single task. Inputs with enough
     files or bytes to keep the cores busy are returned as they are, unshuffled.
     """
-    spark, paths = rows.sparkSession, rows.inputFiles()
+    # The list stays in the JVM, since a large table has too many files to copy over.
+    spark, paths = rows.sparkSession, rows._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if not 0 < len(paths) < cores:
         return rows

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import latest_sightings, stack
-from marketpanel.session import checkpoint
+from marketpanel.session import checkpoint, checkpoint_as_table
+
+# So few unsettled comments are sent to their ancestors, which spares the rest a shuffle.
+BROADCAST_POINTERS = 200_000
 
 
 def thread_rollup(comments: DataFrame) -> DataFrame:
@@ -51,17 +54,21 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     )
     settled: list[DataFrame] = []
     while True:
-        pointers = checkpoint(pointers)
+        pointers = checkpoint_as_table(pointers)
         newly_settled, total = pointers.agg(F.count_if("settled"), F.count("*")).first()
         settled.append(pointers.filter("settled"))
         if newly_settled in (0, total):
             return stack(settled).select("id", F.col("ancestor").alias("root_id"), "steps")
         unsettled = pointers.filter(~F.col("settled"))
-        above = stack([*settled, unsettled]).toDF("ancestor", "further", "more_steps", "settled")
-        needed = above.join(unsettled.select("ancestor").distinct(), "ancestor", "left_semi")
-        pointers = join_lookup(unsettled.drop("settled"), needed, ["ancestor"]).select(
-            "id",
-            F.col("further").alias("ancestor"),
-            (F.col("steps") + F.col("more_steps")).alias("steps"),
-            "settled",
-        )
+        pointers = _jump(unsettled, stack([*settled, unsettled]), total - newly_settled)
+
+
+def _jump(unsettled: DataFrame, everyone: DataFrame, count: int) -> DataFrame:
+    """Move each of the `count` unsettled pointers on to where its ancestor points."""
+    movers, above = unsettled.drop("settled"), everyone.toDF("ancestor", "next", "more", "settled")
+    if count <= BROADCAST_POINTERS:
+        joined = above.join(F.broadcast(movers), "ancestor").hint("rebalance")
+    else:
+        needed = above.join(movers.select("ancestor").distinct(), "ancestor", "left_semi")
+        joined = join_lookup(movers, needed, ["ancestor"])
+    return joined.selectExpr("id", "next AS ancestor", "steps + more AS steps", "settled")

@@ -71,6 +71,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """`checkpoint` for loops, through Parquet.
+
+    A plain checkpoint keeps its plan's size estimate, which every join in a loop squares until
+    planning itself stalls. A table is estimated by its files.
+    """
+    path = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -122,11 +122,11 @@ def test_chosen_assets_keep_the_order_given():
 
 
 def test_threads_of_any_depth_roll_up_and_cycles_are_left_out(rows_of):
-    chain = [comment(n, parent_id=f"r{n - 1}", author=f"a{n % 3}") for n in range(1, 131)]
-    cycle = {200: "r201", 201: "r200", 202: "r200", 203: "r203"}
+    chain = [comment(n, parent_id=f"r{n - 1}", author=f"a{n % 3}") for n in range(1, 20_001)]
+    cycle = {-1: "r-2", -2: "r-1", -3: "r-1", -4: "r-4"}
     looped = [comment(seq, parent_id=parent) for seq, parent in cycle.items()]
-    rolled = threads.thread_rollup(rows_of(REDDIT_COMMENTS, *chain, *looped, comment(300)))
+    rolled = threads.thread_rollup(rows_of(REDDIT_COMMENTS, *chain, *looped, comment(-9)))
     assert values(rolled) == [
-        ("r1", "s1", True, 129, 129, 130, 3),
-        ("r300", "s1", False, 0, 0, 1, 0),
+        ("r-9", "s1", False, 0, 0, 1, 0),
+        ("r1", "s1", True, 19_999, 19_999, 20_000, 3),
     ]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketpanel.operators import joins, ranking, series
+from marketpanel.operators import joins, ranking, series, threads
 from marketpanel.queries.catalog import QUERIES
 from tests.helpers import assert_matches_definition, assert_same_rows, plan_of, side_by_side, values
 
@@ -46,6 +46,7 @@ def tiny_limits(spark):
         patch.setattr(joins, "ROWS_PER_TASK", 7)
         patch.setattr(ranking, "WINDOW_ROWS", 3)
         patch.setattr(ranking, "MEDIAN_ROWS", 3)
+        patch.setattr(threads, "BROADCAST_POINTERS", 0)
         patch.setattr(series, "STRETCH_SECONDS", 50_000)
         # Tiny shuffles stay in eight partitions, so that groups really span several tasks.
         spark.conf.set(coalescing, "false")
