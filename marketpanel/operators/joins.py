@@ -48,7 +48,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -
     tasks = F.coalesce("_tasks", F.lit(1))
     # Unlike a random number, this salt sends every row the same way when a task runs again.
     # Unlike a hash of the row, it also spreads exact copies.
-    salt = F.pmod(F.spark_partition_id(), tasks)
+    origin = F.spark_partition_id()
+    # Rows without a key match nothing, so they can go anywhere.
+    keyless = F.expr(" OR ".join(f"`{name}` IS NULL" for name in key))
+    salt = F.when(keyless, origin).otherwise(origin % tasks)
     every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))
     spread = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_tasks")
     copied = lookup.join(hot, key, "left").withColumn("_salt", every_salt).drop("_tasks")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ MEDIAN_ROWS = 50_000
 
 _TOP_SLICES = 1024
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def top_per_group(
     rows: DataFrame,
@@ -76,86 +78,78 @@ def running_totals(
 
 def row_numbers(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's `place` in its group, from 1, and the group's `total` number of rows."""
-    if _has_large_group(rows, group):
-        return running_totals(rows, group, order, F.lit(1)).withColumnRenamed("running", "place")
-    whole = Window.partitionBy(*group)
-    return rows.withColumns(
-        {
-            "place": F.row_number().over(whole.orderBy(*order)).cast("bigint"),
-            "total": F.count("*").over(whole),
-        }
-    )
+
+    def in_one_task(small: DataFrame) -> DataFrame:
+        whole = Window.partitionBy(*group)
+        place = F.row_number().over(whole.orderBy(*order)).cast("bigint")
+        return small.withColumns({"place": place, "total": F.count("*").over(whole)})
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        return running_totals(large, group, order, F.lit(1)).withColumnRenamed("running", "place")
+
+    return _by_group_size(rows, group, WINDOW_ROWS, in_one_task, across_tasks)
 
 
 def average_ranks(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Replace each of the non-null `values` by its rank in the group; ties share their mean."""
-    large = _has_large_group(rows, group)
-    ranked = rows
-    for value in values:
-        if large:
-            ties = _tie_counts(rows, group, value)
-            mean_rank = F.col("running") - (F.col("count") - 1) / 2
-            lookup = ties.select(*group, value, mean_rank.alias("_rank"))
+
+    def in_one_task(small: DataFrame) -> DataFrame:
+        windows = {value: Window.partitionBy(*group).orderBy(value) for value in values}
+        return small.withColumns(
+            {value: (F.rank().over(w) + F.count("*").over(w)) / 2 for value, w in windows.items()}
+        )
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        ranked = large
+        for value in values:
+            mean_rank = (F.col("running") - (F.col("count") - 1) / 2).alias("_rank")
+            lookup = _tie_counts(large, group, value).select(*group, value, mean_rank)
             ranked = join_lookup(ranked, lookup, [*group, value])
             ranked = ranked.drop(value).withColumnRenamed("_rank", value)
-        else:
-            ordered = Window.partitionBy(*group).orderBy(value)
-            first, last = F.rank().over(ordered), F.count("*").over(ordered)
-            ranked = ranked.withColumn(value, (first + last) / 2)
-    return ranked
+        return ranked
+
+    return _by_group_size(rows, group, WINDOW_ROWS, in_one_task, across_tasks)
 
 
 def aggregate_with_medians(
     rows: DataFrame, group: Sequence[str], medians: Mapping[str, str], *aggregates: Column
 ) -> DataFrame:
-    """Group rows into `aggregates` and exact `medians`, named after the keys, in bounded memory.
+    """Group rows into `aggregates` and exact `medians`, which map new names to columns."""
+
+    def in_memory(small: DataFrame) -> DataFrame:
+        middles = (F.median(column).alias(name) for name, column in medians.items())
+        return small.groupBy(*group).agg(*aggregates, *middles)
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        values = [F.col(column).cast("double").alias(name) for name, column in medians.items()]
+        cells = large.unpivot(list(group), values, "_name", "_value").dropna()
+        last, first = F.col("running"), F.col("running") - F.col("count") + 1
+        middles = (
+            _tie_counts(cells, [*group, "_name"], "_value")
+            .filter((2 * last >= F.col("total")) & (2 * first <= F.col("total") + 2))
+            .groupBy(*group)
+            .pivot("_name", list(medians))
+            .avg("_value")
+        )
+        summary = large.groupBy(*group).agg(F.count("*").alias("_rows"), *aggregates).drop("_rows")
+        return summary.join(middles, list(group), "left")
 
-    Spark's own median takes the groups up to `MEDIAN_ROWS`. Larger groups, if there are any, are
-    ranked across tasks. The rows are read more than once, and group keys must not be null.
-    """
+    return _by_group_size(rows, group, MEDIAN_ROWS, in_memory, across_tasks)
 
-    def summary(members: DataFrame, is_small: Column) -> DataFrame:
-        middles = (F.median(F.when(is_small, F.col(v))).alias(name) for name, v in medians.items())
-        return members.groupBy(*group).agg(*aggregates, *middles)
 
-    large = checkpoint(_groups_above(rows, group, MEDIAN_ROWS))
+def _by_group_size(
+    rows: DataFrame, group: Sequence[str], limit: int, if_small: Step, if_large: Step
+) -> DataFrame:
+    """Count the groups, and treat those above `limit` apart. Group keys must not be null."""
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
+    large = checkpoint(sizes.filter(F.col("_size") > limit))
     if large.isEmpty():
-        return summary(rows, F.lit(True))
-
-    marked = join_lookup(rows, large.withColumnRenamed("count", "_size"), group, "left")
-    is_small = F.col("_size").isNull()
-    ranked = _ranked_medians(marked.filter(~is_small), group, medians)
-    return (
-        summary(marked, is_small)
-        .join(ranked, list(group), "left")
-        .withColumns({name: F.coalesce(name, F.col("_ranked")[name]) for name in medians})
-        .drop("_ranked")
-    )
-
-
-def _ranked_medians(rows: DataFrame, group: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
-    """Per group, a struct `_ranked` with each median: the mean of the middle values."""
-    values = [F.col(column).cast("double").alias(name) for name, column in medians.items()]
-    cells = rows.unpivot(list(group), values, "_name", "_value").dropna()
-    last, first = F.col("running"), F.col("running") - F.col("count") + 1
-    return (
-        _tie_counts(cells, [*group, "_name"], "_value")
-        .filter((2 * last >= F.col("total")) & (2 * first <= F.col("total") + 2))
-        .groupBy(*group)
-        .pivot("_name", list(medians))
-        .avg("_value")
-        .select(*group, F.struct(*medians).alias("_ranked"))
-    )
+        return if_small(rows)
+    marked, is_large = join_lookup(rows, large, group, "left"), F.col("_size").isNotNull()
+    small_rows, large_rows = (marked.filter(side).drop("_size") for side in (~is_large, is_large))
+    return if_small(small_rows).unionByName(if_large(large_rows))
 
 
 def _tie_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     ties = rows.groupBy(*group, value).count()
     return running_totals(ties, group, [value], F.col("count"))
-
-
-def _groups_above(rows: DataFrame, group: Sequence[str], size: int) -> DataFrame:
-    return rows.groupBy(*group).count().filter(F.col("count") > size)
-
-
-def _has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    return not _groups_above(rows, group, WINDOW_ROWS).isEmpty()

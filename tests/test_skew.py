@@ -44,7 +44,7 @@ def tiny_limits(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "BROADCAST_BYTES", 0)
         patch.setattr(joins, "ROWS_PER_TASK", 7)
-        patch.setattr(ranking, "WINDOW_ROWS", 3)
+        patch.setattr(ranking, "WINDOW_ROWS", 5)
         patch.setattr(ranking, "MEDIAN_ROWS", 3)
         patch.setattr(threads, "BROADCAST_POINTERS", 0)
         patch.setattr(series, "STRETCH_SECONDS", 50_000)
@@ -77,13 +77,15 @@ def test_a_small_lookup_is_broadcast(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_large_lookup_spreads_the_hot_key(spark, how):
-    rows = spark.range(300, numPartitions=30).selectExpr("IF(id < 200, 0, nullif(id % 9, 8)) key")
+    rows = spark.range(400, numPartitions=40).selectExpr("IF(id < 200, 0, nullif(id % 7, 6)) key")
     lookup = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
     with tiny_limits(spark):
         joined = joins.join_lookup(rows, lookup, ["key"], how)
         assert_same_rows(joined, rows.join(lookup, "key", how))
         placed = values(joined.select("key", F.spark_partition_id()))
     assert len({task for key, task in placed if key == 0}) > 4
+    if how == "left":
+        assert len({task for key, task in placed if key is None}) > 4
 
 
 def test_medians_are_exact_on_both_sides_of_the_memory_limit(spark):
