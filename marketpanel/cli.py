@@ -9,6 +9,7 @@ import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,6 +116,8 @@ def _score(spark: SparkSession, options: Namespace) -> DataFrame:
     store = _store(spark, options)
     if options.onnx:
         scorer = scoring.pretrained_scorer(options.onnx, options.model or SCORING_MODEL)
+    elif options.loader:
+        scorer = scoring.model_scorer(options.model or options.loader, resolve_name(options.loader))
     else:
         lexicon = DataFolder(spark, options.lexicon).read(LEXICON)
         scorer = scoring.lexicon_scorer(lexicon, options.model or "lexicon")
@@ -278,6 +281,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--run-id", required=True, help="give the same id again to resume a run")
     option("--lexicon", default=".", help="folder with sentiment_lexicon.parquet")
     option("--onnx", help="folder with an exported language model, used instead of the lexicon")
+    option("--loader", help="module:function that returns a text model, used likewise")
     option("--model", help="model name for the run log")
     option("--backlog-only", action="store_true", help="skip posts that the model has scored")
     option("--commits", type=int, default=1, help="store the scores in this many steps")

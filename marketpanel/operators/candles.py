@@ -79,9 +79,21 @@ def after_stored_bars(candles: DataFrame, bars: DataFrame, new_series_since: int
     )
 
 
-def upsert_outcomes(before: DataFrame, applied: DataFrame, after: DataFrame) -> DataFrame:
-    """The bars after an upsert, each marked 'inserted', 'replaced' or 'kept'."""
-    key = list(BAR_KEY)
-    existing = before.select(*key, F.lit("replaced").alias("outcome"))
-    touched = applied.select(*key).join(existing, key, "left").fillna({"outcome": "inserted"})
-    return after.join(touched, key, "left").fillna({"outcome": "kept"})
+def upsert_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The bars after an upsert, each marked 'inserted', 'replaced' or 'kept'.
+
+    Both sides come with their arrival order. A bar that has none never came from a candle.
+    """
+    arrival = F.struct(*ARRIVAL_ORDER)
+    outcome = (
+        F.when(F.col("earlier").isNull(), "inserted")
+        .when(F.col("earlier") != arrival, "replaced")
+        .otherwise("kept")
+    )
+    from_candles = (
+        after.filter(F.col("seq").isNotNull())
+        .join(before.select(*BAR_KEY, arrival.alias("earlier")), list(BAR_KEY), "left")
+        .select(*BARS.columns, outcome.alias("outcome"))
+    )
+    others = after.filter(F.col("seq").isNull()).select(*BARS.columns)
+    return from_candles.unionByName(others.withColumn("outcome", F.lit("kept")))

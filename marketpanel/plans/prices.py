@@ -33,8 +33,8 @@ def split_candles(store: Store, landing: DataFolder) -> None:
     )
 
 
-def upsert_pages(store: Store, pages: DataFrame, as_of: int, since: int | None = None) -> DataFrame:
-    """Let candles add or replace bars, optionally from `since` on, and return them as bars.
+def upsert_pages(store: Store, pages: DataFrame, as_of: int, since: int | None = None) -> None:
+    """Let candles add or replace bars, optionally only from `since` on.
 
     A bar remembers which page it came from, so replaying an older page never undoes a correction.
     """
@@ -42,12 +42,11 @@ def upsert_pages(store: Store, pages: DataFrame, as_of: int, since: int | None =
     if since is not None:
         accepted = accepted.filter(F.col("ts_open") >= since)
     bars = candles.to_bars(accepted, as_of)
-    applied, _ = together(
+    together(
         store.spark,
         lambda: store.bars.upsert(bars, newest_by=candles.ARRIVAL_ORDER),
         lambda: quarantine_candles(store, pages),
     )
-    return applied
 
 
 def backfill_bars(

@@ -56,9 +56,9 @@ def bars_incremental(spark: SparkSession, data_dir: str, as_of: int = AS_OF) ->
 def bars_upsert(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """Apply all landed candles to the bar table, and return it with what happened to each bar."""
     store, snapshot = scratch_store(spark, data_dir, BARS)
-    before = store.bars.read()
-    applied = jobs.upsert_pages(store, receive(store, snapshot, CANDLE_PAGES), as_of)
-    return candles.upsert_outcomes(before, applied, store.bars.read())
+    before = store.bars.read(notes=True)
+    jobs.upsert_pages(store, receive(store, snapshot, CANDLE_PAGES), as_of)
+    return candles.upsert_outcomes(before, store.bars.read(notes=True))
 
 
 def price_backfill(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:

@@ -202,7 +202,7 @@ class Table:
             raise ValueError(f"the key of {self.shape.name} does not fix a row's partition")
         with self._writing() as version:
             written = self._write(rows, version)
-            overlap = {part for part in written if version.may_hold(part)}
+            overlap = self._occupied(version, set(written))
             added = {part: paths for part, paths in written.items() if part not in overlap}
             if overlap:
                 changes = self._open({part: written[part] for part in overlap})
@@ -252,11 +252,22 @@ class Table:
         time = f"least(greatest({self.shape.time_column}, {EARLIEST}), {LATEST})"
         return F.expr(f"{time} div {version.partition_seconds}")
 
+    def _partitions_of(self, rows: DataFrame, version: Version) -> set[int]:
+        return {part for (part,) in rows.select(self._partition(version)).distinct().collect()}
+
+    def _occupied(self, version: Version, parts: set[int]) -> set[int]:
+        """Those of the partitions that hold rows."""
+        occupied = parts & version.folders.keys()
+        unknown = parts - occupied
+        if unknown and version.adopted is not None:
+            occupied |= self._partitions_of(self._scan(version, unknown), version)
+        return occupied
+
     def _holders(self, version: Version, rows: DataFrame | None) -> list[str]:
         """The folders in which these stored rows lie."""
         if rows is None or not version.folders:
             return []
-        parts = {part for (part,) in rows.select(self._partition(version)).distinct().collect()}
+        parts = self._partitions_of(rows, version)
         if not parts:
             return []
         folder = F.regexp_extract("_metadata.file_path", rf"(data/\w+/{_PART}=\d+)/[^/]+$", 1)

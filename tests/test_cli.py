@@ -5,6 +5,10 @@ from tests.helpers import values
 from tests.rows import NOW
 
 
+def undecided():
+    return lambda texts: [(0.0, 0.0, 1.0)] * len(texts)
+
+
 @pytest.fixture
 def run(spark, store, capsys):
     """Runs a command line against the test's store and returns what it printed."""
@@ -42,6 +46,7 @@ def test_history_loads_and_each_side_of_the_panel_updates_alone(store, run, odd_
     assert "finbert" in run("sentiment")
     assert "old_post_count" in run("sentiment", "--built-at", "0")
     assert "bull" in run("train", "text")
+    assert "undecided" in run("score", "--run-id", "own", "--loader", f"{__name__}:undecided")
 
 
 def test_a_failed_source_shows_in_the_exit_status(run, tmp_path):
