@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.panel import clean_rows
 from marketpanel.operators.ranking import running_totals
+from marketpanel.research.samples import finite_only
 from marketpanel.sources.schemas import PANEL_KEY, PRICE_FEATURES, SIGNALS
 
 FEATURES = (*PRICE_FEATURES, "post_count", *SIGNALS)
@@ -23,7 +24,7 @@ _CLIP_DEVIATIONS = 3
 
 def split_by_time(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean rows labelled `went_up`: those of the earliest four fifths of bars, and the rest."""
-    examples = clean_rows(panel, "ret_1bar", "sentiment_mean").select(
+    examples = clean_rows(finite_only(panel, FEATURES), "ret_1bar", "sentiment_mean").select(
         *PANEL_KEY, *FEATURES, (F.col("ret_1bar") > 0).alias("went_up")
     )
     times = examples.select("ts_open").distinct().withColumn("panel", F.lit(0))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.literals import constant
 from marketpanel.operators.panel import clean_rows
+from marketpanel.research.samples import finite_only
 from marketpanel.session import checkpoint
 from marketpanel.sources.schemas import PANEL_KEY
 
@@ -36,7 +37,7 @@ def find_regimes(
     MLlib's k-means proposes the centres. They are then settled: every regime has members, a centre
     is the mean of its members, and at most `misplaced_share` of the rows lie nearer to another.
     """
-    points, rows = _standardized(clean_rows(panel, *features), features)
+    points, rows = _standardized(clean_rows(finite_only(panel, features), *features), features)
     centres = [[0.0] * len(features)]
     if rows > 1:
         vectors = points.select(array_to_vector("point").alias("features"))

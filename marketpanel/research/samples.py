@@ -12,6 +12,13 @@ from marketpanel.operators.spreading import on_all_cores
 from marketpanel.sources.schemas import PANEL_KEY, RETURNS
 
 
+def finite_only(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Make NaN and infinite values null. A single one would otherwise ruin a fit for all assets."""
+    return rows.withColumns(
+        {name: F.expr(f"IF(abs({name}) < double('inf'), {name}, NULL)") for name in columns}
+    )
+
+
 def melt(rows: DataFrame, columns: Iterable[str], name: str, value: str) -> DataFrame:
     """One row per non-null value of `columns`, with the column's name. Other columns stay."""
     melted = list(columns)

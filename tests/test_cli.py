@@ -1,6 +1,10 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from marketpanel.cli import STREAMS, main
+from marketpanel.queries.catalog import QUERIES
 from tests.helpers import values
 from tests.rows import NOW
 
@@ -56,3 +60,8 @@ def test_a_failed_source_shows_in_the_exit_status(run, tmp_path):
 @pytest.mark.parametrize("job", STREAMS)
 def test_every_stream_starts_and_catches_up(run, empty_dir, job):
     run("stream", job, "--landing", empty_dir)
+
+
+def test_the_documentation_lists_every_named_query():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", documented, re.MULTILINE) == list(QUERIES)

@@ -233,3 +233,16 @@ def test_the_direction_model_copes_with_one_sided_history(store, rows_of, bars,
     rows = (panel_row(at(n), ret_1bar=change, sentiment_mean=n / 9) for n in range(bars))
     store.panel.append(rows_of(PANEL, *rows))
     assert values(learning.train_direction_model(store).predictions, "prob_up") == [(prob_up,)]
+
+
+def test_learned_models_take_nan_and_infinity_as_missing(store, rows_of):
+    volatilities = [math.nan, math.inf, -math.inf, *range(17)]
+    steady = dict.fromkeys(regimes.REGIME_FEATURES, 0.1)
+    rows = [
+        panel_row(at(n), ret_1bar=(-1.0) ** n, **steady | {"realized_vol_6": volatility})
+        for n, volatility in enumerate(volatilities)
+    ]
+    store.panel.append(rows_of(PANEL, *rows))
+    assert regimes.find_regimes(store.panel.read()).count() == 17
+    predictions = learning.train_direction_model(store).predictions
+    assert predictions.filter("prob_up BETWEEN 0 AND 1").count() == 4
