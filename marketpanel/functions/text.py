@@ -100,6 +100,11 @@ def _assets_meant(
 ) -> Column:
     places_of = constant(meanings, "map<string,array<int>>")
     symbols = constant([asset.symbol for asset in assets], "array<string>")
-    found = F.transform(phrases, lambda hit: F.try_element_at(places_of, F.lower(F.upper(hit))))
-    places = F.sort_array(F.array_distinct(F.flatten(F.array_compact(found))))
+
+    def meaning(hit: Column) -> Column:
+        # These three letters match s and i when case is ignored, but do not lower-case to them.
+        spellings = (F.lower(hit), F.lower(F.translate(hit, "ſıİ", "sii")))
+        return F.coalesce(*(F.try_element_at(places_of, key) for key in spellings), F.array())
+
+    places = F.sort_array(F.array_distinct(F.flatten(F.transform(phrases, meaning))))
     return F.coalesce(F.transform(places, lambda place: symbols[place]), F.array())

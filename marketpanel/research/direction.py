@@ -8,7 +8,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +63,12 @@ def predict_direction(rows: DataFrame, model: PipelineModel | None) -> DataFrame
     """Add `prob_up`. Without a model both directions are equally likely."""
     if model is None:
         return rows.withColumn("prob_up", F.lit(0.5))
-    prob_up = vector_to_array("probability")[1].alias("prob_up")
-    return model.transform(rows).select(*rows.columns, prob_up)
+    # As a plain expression the model stays in generated code. Sending the fitted object to tasks
+    # fails in Spark 4.1 once the session has used an Observation.
+    scaler, assembler, regression = model.stages
+    terms = zip(assembler.getInputCols(), regression.coefficients.toArray().tolist())
+    logit = sum((F.col(name) * weight for name, weight in terms), F.lit(regression.intercept))
+    return scaler.transform(rows).select(*rows.columns, (1 / (1 + F.exp(-logit))).alias("prob_up"))
 
 
 def area_under_curve(rows: DataFrame, score: str) -> float:

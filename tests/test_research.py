@@ -6,6 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from marketpanel.models import solvers
 from marketpanel.plans import learning
@@ -223,7 +226,8 @@ def test_the_direction_model_keeps_up_with_sentiment_and_is_saved(spark, large_s
     assert training.quality == pytest.approx(reported, abs=1e-3)
 
     _, test = direction.split_by_time(snapshot.panel())
-    again = direction.predict_direction(test, PipelineModel.load(training.model_path))
+    saved = PipelineModel.load(training.model_path).transform(test)
+    again = saved.withColumn("prob_up", vector_to_array("probability")[1])
     assert_same_rows(again.select(*training.predictions.columns), training.predictions)
     assert not set(direction.FEATURES) & set(RETURNS)
 
@@ -246,3 +250,9 @@ def test_learned_models_take_nan_and_infinity_as_missing(store, rows_of):
     assert regimes.find_regimes(store.panel.read()).count() == 17
     predictions = learning.train_direction_model(store).predictions
     assert predictions.filter("prob_up BETWEEN 0 AND 1").count() == 4
+
+
+@pytest.mark.parametrize("query", ["panel_regimes", "return_direction_model"])
+def test_learned_models_work_in_a_session_that_observes_metrics(spark, odd_dir, query):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert not QUERIES[query](spark, odd_dir).isEmpty()

@@ -77,6 +77,12 @@ def test_only_the_first_keywords_count_when_limited(spark):
     assert evaluate(spark, text.matched_assets("body", assets, 1), ["one", "two"]) == [["A"], []]
 
 
+def test_case_is_ignored_beyond_ascii(spark):
+    assets = [Asset("A", ("Straße",)), Asset("B", ("рынок", "sol"))]
+    found = evaluate(spark, text.matched_assets("body", assets), ["STRAßE", "РЫНОК", "ſol"])
+    assert found == [["A"], ["B"], ["B"]]
+
+
 def test_tokens_and_tags(spark):
     body = "Élite_42 $BTC,$btc #a_1 #1a 市場"
     assert evaluate(spark, text.tokens("body"), [body]) == [
