@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute `value` once, however often `body` and the loops inside it use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def whole_text(text_col: str) -> Column:
     """The text, with null as the empty string."""
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))

@@ -37,9 +37,14 @@ def labelled_texts(
     return join_lookup(texts.toDF("id", "text", "stratum"), agreed, ["id"]).drop("id")
 
 
-def lottery(*columns: Column | str) -> Column:
-    """A number in [0, 1) drawn by content, so that a sample is the same in every run."""
-    return hash_bucket(_DRAWS, F.lit("lottery"), *columns) / _DRAWS
+def distinct_examples(examples: DataFrame) -> DataFrame:
+    """Each `text` with a `label` of 0 or 1 once, so that a much-copied one cannot sway a model.
+
+    Its `ticket` in [0, 1) is drawn by content, so samples are the same in every run.
+    """
+    text = F.make_valid_utf8(whole_text("text")).alias("text")
+    once = examples.select(text, "label").filter("label IN (0, 1)").distinct()
+    return once.withColumn("ticket", hash_bucket(_DRAWS, "text") / _DRAWS)
 
 
 def bounded_sample(examples: DataFrame, cost: Column, budget: int) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketpanel.llm.frames import let
 from marketpanel.llm.texts import SPACE
 
 SYMBOLS = "#*$%&|<>"
@@ -32,14 +31,14 @@ def text_counts(text: Column) -> Column:
             F.size(words).cast("long").alias("n_words"),
             F.length(joined).cast("long").alias("word_chars"),
             _occurrences(text, f"[{SYMBOLS}]").alias("n_symbols"),
-            _let(_lines_with_words(text), _repeats).cast("long").alias("n_dup_lines"),
+            let(_lines_with_words(text), _repeats).cast("long").alias("n_dup_lines"),
             _repeat_words(words).cast("long").alias("n_repeat_words"),
             F.size(F.array_distinct(words)).cast("long").alias("n_distinct_words"),
             _occurrences(text, r"\p{Lu}").alias("n_capitals"),
             _occurrences(text, "!").alias("n_exclamations"),
         )
 
-    return _let(F.array_remove(F.split(text, f"[{SPACE}]"), ""), of_words)
+    return let(F.array_remove(F.split(text, f"[{SPACE}]"), ""), of_words)
 
 
 def base_failed() -> Column:
@@ -63,11 +62,6 @@ def junk_signals() -> dict[str, Column]:
     return {name: F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0)) for name, x in signals.items()}
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute `value` once, however often `body` and the loops inside it use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _occurrences(text: Column, character: str) -> Column:
     return F.regexp_count(text, F.lit(character)).cast("long")
 
@@ -103,5 +97,5 @@ def _repeat_words(words: Column) -> Column:
 
     width = F.lit(REPEAT_WINDOW)
     hashed = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    exact = _let(_let(F.sort_array(F.transform(starts, spelled)), repeated_starts), words_covered)
-    return F.when(F.size(words) <= width, 0).when(_let(hashed, _repeats) == 0, 0).otherwise(exact)
+    exact = let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), words_covered)
+    return F.when(F.size(words) <= width, 0).when(let(hashed, _repeats) == 0, 0).otherwise(exact)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketpanel.llm.arrays import offsets_of, run_offsets
+from marketpanel.llm.arrays import mix, offsets_of, run_offsets
 
 # What separates words: the space, and the control characters from tab to carriage return.
 SPACE = r"\x20\x09-\x0D"
@@ -75,6 +75,15 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def elements_of(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The reverse of `lists_of`. Null counts as empty."""
+    return pc.list_flatten(lists), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
@@ -82,24 +91,40 @@ def is_space(data: np.ndarray) -> np.ndarray:
 class Words:
     """The words of some texts, in order.
 
-    Word i is `data[starts[i]:ends[i]]` and equals `vocabulary[codes[i]]`. Text t owns the bytes
-    from `byte_offsets[t]` and the words from `offsets[t]`.
+    Word i is `data[starts[i]:ends[i]]`. Text t owns the bytes from `byte_offsets[t]` and the
+    words from `offsets[t]`.
     """
 
     def __init__(self, texts: pa.Array) -> None:
         self.data, self.byte_offsets = bytes_of(texts)
-        inside = ~is_space(self.data)
+        self.inside = inside = ~is_space(self.data)
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.byte_offsets] = False
         self.starts = np.flatnonzero(inside & ~joined[:-1])
         self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
         self.offsets = np.searchsorted(self.starts, self.byte_offsets)
-        spelled = binaries(self.data[inside], offsets_of(self.ends - self.starts))
-        self.codes, self.vocabulary = distinct(spelled)
 
     def __len__(self) -> int:
         return len(self.starts)
 
+    def distinct(self) -> tuple[np.ndarray, pa.Array]:
+        return distinct(binaries(self.data[self.inside], offsets_of(self.ends - self.starts)))
+
     def hashes(self) -> np.ndarray:
-        return hashes(self.vocabulary)[self.codes]
+        codes, vocabulary = self.distinct()
+        return hashes(vocabulary)[codes]
+
+
+class Fingerprints:
+    """A 64-bit hash of any range of words in constant time, from polynomial prefix sums."""
+
+    def __init__(self, word_hashes: np.ndarray, seed: int = 0) -> None:
+        base = xxhash.xxh3_64_intdigest(b"base", seed) | 1
+        powers = np.full(len(word_hashes), base, np.uint64).cumprod()
+        self.inverses = np.full(len(word_hashes), pow(base, -1, 2**64), np.uint64).cumprod()
+        self.sums = np.zeros(len(word_hashes) + 1, np.uint64)
+        np.cumsum(word_hashes * powers, out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverses[starts])

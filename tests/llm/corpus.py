@@ -57,3 +57,13 @@ def documents(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns named like an operator's own, holding something else."""
     return rows.withColumns({name: F.lit("mine") for name in names})
+
+
+def smallest_reachable(ids, links) -> dict:
+    """Each id's component, by merging sets."""
+    group = {each: {each} for each in ids}
+    for a, b in links:
+        if group[a] is not group[b]:
+            group[a] |= group[b]
+            group.update(dict.fromkeys(group[b], group[a]))
+    return {each: min(members) for each, members in group.items()}
