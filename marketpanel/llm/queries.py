@@ -5,23 +5,45 @@ Bulky outputs, such as token ids and texts, are reported by their sizes and dige
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.llm import bpe, packing, quality_rules, warc_reader, warc_writer
-from marketpanel.llm.labels import labelled_texts
+from marketpanel.llm import (
+    bpe,
+    language_model,
+    packing,
+    quality_classifier,
+    quality_rules,
+    toxicity,
+    warc_reader,
+    warc_writer,
+)
+from marketpanel.llm.embedding_dedup import embedding_duplicates
+from marketpanel.llm.labels import fold, labelled_texts
+from marketpanel.llm.minhash import Similarity
+from marketpanel.llm.near_dedup import near_duplicates
+from marketpanel.llm.substring_dedup import remove_repeats
+from marketpanel.llm.texts import SPACE
 from marketpanel.operators.spreading import on_all_cores
 from marketpanel.session import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+MIN_COSINE = 0.93
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.7
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and component among the near duplicates with its label."""
+    return embedding_duplicates(read_table(spark, folder, "embeddings"), MIN_COSINE, "label")
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
     coded = bpe.round_trip(_texts(spark, folder), bpe.tokenizer_file(TOKENIZER))
@@ -33,6 +55,29 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that each document loses to earlier 20-word windows, and a digest of the rest."""
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), f"[{SPACE}]"), "")
+    digest = F.sha2(F.concat_ws(" ", words), 256).alias("kept_sha256")
+    return remove_repeats(_texts(spark, folder)).select("doc_id", "n_words", "n_removed", digest)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of a third of them."""
+    docs, held_out = _texts(spark, folder), _held_out(folds=3, remainder=1)
+    labels = read_table(spark, folder, "labels").filter(~held_out)
+    model = toxicity.train(labelled_texts(docs, labels, "toxic"))
+    return _predictions(model.score(docs), held_out, MIN_TOXICITY)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, by a model that never saw the labels of a fifth of them."""
+    docs, held_out = _texts(spark, folder), _held_out(folds=5, remainder=0)
+    labels = read_table(spark, folder, "labels").filter(~held_out)
+    model = quality_classifier.train(labelled_texts(docs, labels, "quality"))
+    return _predictions(model.score(docs), held_out, MIN_QUALITY)
+
+
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The index of the WARC archives written from `pages`, as read back from their bytes."""
     pages = on_all_cores(read_table(spark, folder, "pages"))
@@ -45,6 +90,17 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_plan(_texts(spark, folder))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component among those that share 85% of their three-word shingles."""
+    return near_duplicates(_texts(spark, folder), Similarity(shingle_words=3, percent=85))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a language model of four fifths of them."""
+    docs = _texts(spark, folder).withColumn("held_out", _held_out(folds=5, remainder=1))
+    return language_model.score(docs, language_model.train(docs.filter("NOT held_out")))
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and its verdict under rules calibrated for its language."""
     docs = on_all_cores(read_table(spark, folder, "documents"))
@@ -69,3 +125,13 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return on_all_cores(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def _held_out(folds: int, remainder: int) -> Column:
+    """Whether a document is in the fold that models do not learn from. A null id is not."""
+    return fold("doc_id", folds).eqNullSafe(remainder)
+
+
+def _predictions(scored: DataFrame, held_out: Column, cutoff: float) -> DataFrame:
+    predicted = (F.col("score") >= cutoff).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
