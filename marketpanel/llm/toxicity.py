@@ -1,6 +1,6 @@
 """A toxicity classifier that is penalized for reacting to which group a sentence names.
 
-It is a logistic regression on the presence of words and their stems. Weights are sparse and never
+It is a logistic regression on the presence of telling words and stems. Weights are never
 negative, so an insult is neither diluted nor cancelled by a long harmless text around it.
 
 Labelled data often mentions some groups mostly in abuse, and a plain model then flags any mention
@@ -50,12 +50,13 @@ IDENTITY_TERMS = (
     ("citizens", "immigrants", "refugees"),
     ("young", "elderly", "disabled", "deaf", "blind"),
 )
-STEM_LETTERS = 5
+STEM_LETTERS, STEM_FORMS = 5, 3
 
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 _SLICE_BYTES = 4 * 1024 * 1024
-# A term is a feature if it is in this many toxic texts, and so many times likelier in them.
-_MIN_TEXTS, _MIN_LIFT = 2, 3
+# A term is a feature if it is so many times likelier in toxic texts, with a log likelihood ratio
+# that one unrelated term in ten thousand reaches.
+_MIN_LIFT, _MIN_EVIDENCE = 3, 7
 
 
 @dataclass(frozen=True)
@@ -64,12 +65,14 @@ class Training:
 
     Features are chosen on all examples. Weights are fitted in the application's own process, on
     a sample of about `sample_entries`: one for each example and one for each feature in it.
-    `fairness` weighs the counterfactual penalty and `sparsity` the sum of the weights.
+    `fairness` weighs the counterfactual penalty. `ridge` pulls each weight towards `trust` times
+    the feature's own log lift, so an insult counts even if it never was a text's only one.
     """
 
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     fairness: float = 1.0
-    sparsity: float = 0.05
+    ridge: float = 1.0
+    trust: float = 1.2
     max_features: int = 50_000
     sample_entries: int = 1_000_000
     epochs: int = 150
@@ -121,9 +124,9 @@ def train(examples: DataFrame, training: Training = Training()) -> ToxicityModel
         # Swaps change only the features of identity terms, so few differences are distinct.
         pairs = counterfactuals(examples, training.identity_terms)
         before, after = featured("sentence"), featured("swapped")
-        changes = pairs.select(F.array_except(before, after), F.array_except(after, before), "share")
-        changes = changes.toDF("lost", "gained", "share").groupBy("lost", "gained")
-        return changes.agg(F.sum("share").alias("weight")).toArrow()
+        lost, gained = F.array_except(before, after), F.array_except(after, before)
+        changes = pairs.select(lost.alias("lost"), gained.alias("gained"), "share")
+        return changes.groupBy("lost", "gained").agg(F.sum("share").alias("weight")).toArrow()
 
     return _fit(features, *together(examples.sparkSession, sample, swaps), training)
 
@@ -150,11 +153,12 @@ def counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]]
 
 
 def _terms(
-    texts: pa.Array, features: np.ndarray | None = None
+    texts: pa.Array, features: np.ndarray | None = None, most: int = STEM_FORMS
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The indices of the distinct features in each text, their offsets, and the features.
+    """The indices of the features in each text, their offsets, and the features.
 
-    Without given features, they are the hashes of all terms and stems of the texts.
+    A term is listed once, and a stem once for each of up to `most` different terms that extend
+    it. Without given features, they are the hashes of all terms and stems of the texts.
     """
     words = Words(texts)
     codes, spellings = words.distinct()
@@ -163,21 +167,31 @@ def _terms(
     term_codes, terms = distinct(terms)
     stems = pc.utf8_slice_codeunits(terms, 0, STEM_LETTERS)
     hashed = np.stack([hashes(terms.cast(pa.binary())), ~hashes(stems.cast(pa.binary()))], axis=1)
-    counts = pc.utf8_length(terms).to_numpy()[:, None] >= [1, STEM_LETTERS]
+    exists = pc.utf8_length(terms).to_numpy()[:, None] > [0, STEM_LETTERS]
     if features is None:
-        features = np.sort(pc.unique(pa.array(hashed[counts])).to_numpy())
+        features = np.sort(pc.unique(pa.array(hashed[exists])).to_numpy())
     index = pc.index_in(hashed.ravel(), pa.array(features)).fill_null(-1).to_numpy()
-    index = np.where(counts, index.reshape(-1, 2), -1)[term_codes].ravel()
-    found, bounds = take_segments(index[index >= 0], offsets_of(index >= 0)[2 * bounds], codes)
-    pairs = np.sort(owners(bounds[words.offsets]) << 32 | found)
-    pairs = pairs[run_offsets(pairs)[:-1]]
-    return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)), features
+    index = np.where(exists, index.reshape(-1, 2), -1)
+
+    counts = (index.max(axis=1) >= 0)[term_codes]
+    found, bounds = take_segments(term_codes[counts], offsets_of(counts)[bounds], codes)
+    text, term = _at_most(1, owners(bounds[words.offsets]), found)
+    row, kind = np.nonzero(index[term] >= 0)
+    text, present = _at_most(most, text[row], index[term[row], kind])
+    return present, np.searchsorted(text, np.arange(len(texts) + 1)), features
+
+
+def _at_most(times: int, texts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of text and value in order, each no more than so many times."""
+    pairs = np.sort(texts << 32 | values)
+    pairs = np.delete(pairs, np.flatnonzero(pairs[times:] == pairs[:-times]))
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, batch["text"], _SLICE_BYTES):
-            present, offsets, features = _terms(part["text"])
+            present, offsets, features = _terms(part["text"], most=1)
             label = part["label"].to_numpy().astype(np.int64)[owners(offsets)]
             counts = np.bincount(present + label * len(features), minlength=2 * len(features))
             columns = [features.view(np.int64), *np.split(counts, 2)]
@@ -189,10 +203,16 @@ def _choose_features(examples: DataFrame, training: Training) -> np.ndarray:
     texts = dict(examples.groupBy("label").count().collect())
     counts = examples.mapInArrow(_count_terms, "feature long, clean long, toxic long")
     counts = counts.groupBy("feature").sum("clean", "toxic").toDF("feature", "clean", "toxic")
-    toxic = F.col("toxic")
-    lift = toxic / (F.col("clean") + 1) * (texts.get(0, 0) + 1) / texts.get(1, 1)
-    telling = counts.filter((toxic >= _MIN_TEXTS) & (lift >= _MIN_LIFT))
-    best = telling.orderBy(-toxic * F.log(lift), "feature").limit(training.max_features)
+    clean, toxic = F.col("clean"), F.col("toxic")
+    n_clean, n_toxic = texts.get(0, 0) + 1, texts.get(1, 0) + 1
+    overall = (clean + toxic) / (n_clean + n_toxic)
+    evidence = sum(
+        F.coalesce(found * F.log(found / among / overall), F.lit(0.0))
+        for found, among in ((clean, n_clean), (toxic, n_toxic))
+    )
+    likelier = toxic / n_toxic >= _MIN_LIFT * (clean + 1) / n_clean
+    telling = counts.filter(likelier & (evidence >= _MIN_EVIDENCE))
+    best = telling.orderBy(-evidence, "feature").limit(training.max_features)
     named = " ".join(term for kind in training.identity_terms for term in kind)
     chosen = best.toArrow()["feature"].to_numpy().view(np.uint64)
     return np.union1d(chosen, _terms(pa.array([named]))[2])
@@ -212,6 +232,19 @@ class _Presence:
         return np.bincount(self.columns, values[self.rows], self.features).astype(np.float64)
 
 
+def _log_lifts(present: _Presence, label: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """What each feature tells by itself.
+
+    The features of a toxic text share one vote. Those that collect under half a vote in all are
+    discounted, like the harmless rare words of a toxic text with many near copies.
+    """
+    toxic, clean = weight * label, weight * (1 - label)
+    lift = present.column_sums(toxic) / (present.column_sums(clean) + 1)
+    lift *= (clean.sum() + 1) / (toxic.sum() + 1)
+    votes = present.column_sums(toxic / np.maximum(np.diff(present.offsets), 1))
+    return np.log(np.maximum(lift, 1)) * np.minimum(2 * votes, 1)
+
+
 def _fit(features: np.ndarray, sample: pa.Table, swaps: pa.Table, how: Training) -> ToxicityModel:
     """Weights are fitted as squares, which keeps them from going negative and the loss smooth."""
     sample = sample.sort_by("ticket")
@@ -219,6 +252,7 @@ def _fit(features: np.ndarray, sample: pa.Table, swaps: pa.Table, how: Training)
     columns = (sample["present"], swaps["lost"], swaps["gained"])
     present, lost, gained = (_Presence(column, len(features)) for column in columns)
     pairing = how.fairness * swaps["weight"].to_numpy()
+    prior = how.trust * _log_lifts(present, label, weight)
     # Common features move in smaller steps, which evens out the curvature.
     usage = present.column_sums(weight) + lost.column_sums(pairing) + gained.column_sums(pairing)
     pace = np.append(usage + 1, weight.sum() + 1) ** -0.25
@@ -229,12 +263,12 @@ def _fit(features: np.ndarray, sample: pa.Table, swaps: pa.Table, how: Training)
         logits = bias + present.row_sums(weights)
         shifts = gained.row_sums(weights) - lost.row_sums(weights)
         loss = weight @ (np.logaddexp(0, logits) - label * logits)
-        loss += pairing @ shifts**2 + how.sparsity * (weights.sum() + bias**2 / 100)
+        loss += pairing @ shifts**2 + how.ridge * (((weights - prior) ** 2).sum() + bias**2)
         errors, pulls = weight * (sigmoid(logits) - label), 2 * pairing * shifts
         slopes = present.column_sums(errors) + gained.column_sums(pulls) - lost.column_sums(pulls)
-        by_bias = errors.sum() + how.sparsity * bias / 50
-        return loss, pace * np.append(2 * roots * (slopes + how.sparsity), by_bias)
+        slopes += 2 * how.ridge * (weights - prior)
+        return loss, pace * np.append(2 * roots * slopes, errors.sum() + 2 * how.ridge * bias)
 
-    start = np.append(np.full(len(features), 0.05), 0) / pace
+    start = np.append(np.sqrt(prior + 0.01 * (usage > 0)), 0) / pace
     fitted = minimize(objective, start, how.epochs) * pace
-    return ToxicityModel(features, fitted[:-1] ** 2 if len(label) else 0 * fitted[:-1], fitted[-1])
+    return ToxicityModel(features, fitted[:-1] ** 2, fitted[-1])
