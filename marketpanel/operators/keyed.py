@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +13,36 @@ from marketpanel.sources.schemas import Shape, TableShape
 
 def conform(rows: DataFrame, shape: TableShape) -> DataFrame:
     """Give rows a table's columns and types. Defaults fill absent columns, never nulls."""
+    return rows.selectExpr(*_typed_columns(rows, shape, "CAST"))
+
+
+def conform_input(rows: DataFrame, shape: TableShape) -> DataFrame:
+    """`conform` for rows from outside, whose values may not convert.
+
+    Such a value becomes null, and the added column `malformed` holds its whole row as JSON.
+    """
+    lost = [
+        f"`{name}` IS NOT NULL AND TRY_CAST(`{name}` AS {kind}) IS NULL"
+        for name, kind in shape.columns.items()
+        if name in rows.columns
+    ]
+    malformed = f"IF({' OR '.join(['false', *lost])}, to_json(struct(*)), NULL) AS malformed"
+    return rows.selectExpr(*_typed_columns(rows, shape, "TRY_CAST"), malformed).drop(*shape.notes)
+
+
+def is_storable(shape: Shape) -> Column:
+    """Whether a row of `conform_input` converted whole and has every required value."""
+    return F.col("malformed").isNull() & is_complete(shape)
+
+
+def _typed_columns(rows: DataFrame, shape: TableShape, cast: str) -> list[str]:
     present = set(rows.columns)
 
     def value(name: str) -> str:
         return f"`{name}`" if name in present else shape.defaults.get(name, "NULL")
 
-    return rows.selectExpr(
-        *(f"CAST({value(name)} AS {kind}) AS `{name}`" for name, kind in shape.file_columns.items())
-    )
+    columns = shape.file_columns.items()
+    return [f"{cast}({value(name)} AS {kind}) AS `{name}`" for name, kind in columns]
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -61,35 +83,39 @@ def _pick(
     return rows.groupBy(*key).agg(chosen.alias("_row")).select(*key, "_row.*")
 
 
-def overwrite_columns(
+def changed_rows(
     stored: DataFrame,
     changes: DataFrame,
     key: Sequence[str],
-    columns: Collection[str],
+    columns: Collection[str] | Mapping[str, str],
     fill: Collection[str] = (),
     newest_by: Sequence[str] = (),
+    stamp: str | None = None,
 ) -> DataFrame:
-    """Merge two sets of rows that have the same columns and distinct keys.
+    """The rows that changes add or alter. Both sides have the same columns and distinct keys.
 
     A change with a new key is added whole. Otherwise its `columns` replace the stored values, even
-    with null, except that those in `fill` replace only nulls. With `newest_by`, a change loses to
-    a stored row that has greater values in those columns.
+    with null, except that those in `fill` replace only nulls. If `columns` maps names to SQL over
+    `old` and `new`, each is replaced only where that holds. With `newest_by`, a change needs
+    greater values in those columns than the stored row. A new `stamp` alone alters nothing.
     """
-    applies = "new._present"
+    conditions = dict(columns) if isinstance(columns, Mapping) else dict.fromkeys(columns, "true")
+    conditions |= {name: f"old.`{name}` IS NULL" for name in fill}
+    merged = {
+        name: f"IF(_stored IS NULL OR {conditions.get(name, 'false')}, new.`{name}`, old.`{name}`)"
+        for name in stored.columns
+        if name not in key
+    }
+    compared = [name for name in merged if name in conditions and name != stamp]
+    same = [f"{merged[name]} <=> old.`{name}`" for name in compared]
+    same += [f"old.`{stamp}` IS NOT NULL"] if stamp else []
+    alters = f"NOT ({' AND '.join(['true', *same])})"
     if newest_by:
         new, old = (", ".join(f"{side}.`{name}`" for name in newest_by) for side in ("new", "old"))
-        applies += f" AND struct({new}) >= struct({old})"
-
-    def merged(name: str) -> str:
-        if name in key:
-            return f"`{name}`"
-        takes_change = "old._present IS NULL"
-        if name in fill:
-            takes_change += f" OR ({applies} AND old.`{name}` IS NULL)"
-        elif name in columns:
-            takes_change += f" OR ({applies})"
-        return f"IF({takes_change}, new.`{name}`, old.`{name}`) AS `{name}`"
-
-    old_rows = stored.withColumn("_present", F.lit(True)).alias("old")
-    new_rows = changes.withColumn("_present", F.lit(True)).alias("new")
-    return old_rows.join(new_rows, list(key), "full").selectExpr(*map(merged, stored.columns))
+        alters += f" AND struct({new}) > struct({old})"
+
+    # An outer join alone would shuffle every stored row, however few the changes are.
+    rivals = stored.join(changes, list(key), "left_semi").withColumn("_stored", F.lit(True))
+    paired = changes.alias("new").join(rivals.alias("old"), list(key), "left")
+    values = (f"{value} AS `{name}`" for name, value in merged.items())
+    return paired.filter(f"_stored IS NULL OR {alters}").selectExpr(*key, *values)

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 HOUR = 3600
 DAY = 24 * HOUR
 
-# Bar intervals that can be stored, with their length in seconds.
+# Bar intervals that can be stored, with their length in seconds. Their order numbers the
+# partitions of the bar table, so a new one goes at the end.
 INTERVAL_SECONDS = {"1m": 60, "5m": 300, "15m": 900, "1h": 3600, "4h": 14400, "1d": 86400}
 
 
@@ -40,6 +41,8 @@ STUDY_MARKET = Market("binance", "4h")
 BAR_SECONDS = STUDY_MARKET.bar_seconds
 QUOTE_CURRENCY = "USDT"
 
+PARTITION_DAYS = 1
+
 BACKFILL_DAYS = 365
 NEW_SERIES_DAYS = 30
 CANDLES_PER_REQUEST = 1000

@@ -47,14 +47,21 @@ class DataFolder:
             return _parse_lines(self.spark.read.text(path), shape)
         return self.spark.read.schema(ddl(shape.columns)).parquet(path).select(*shape.columns)
 
-    def stream(self, shape: Shape, files_per_batch: int | None = None) -> DataFrame:
-        """The same rows as `deliveries`, as a stream of the files that arrive."""
+    def stream(
+        self, shape: Shape, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+    ) -> DataFrame:
+        """The same rows as `deliveries`, as a stream of the files that arrive.
+
+        A batch is bounded by files if that is given, else by bytes. The rest waits for the next.
+        """
         entry = self.path(shape).rpartition("/")[2]
         # A stream needs a folder or a pattern; a pattern of one name fits a single file too.
         pattern = f"{self.root}/{{{entry}}}"
         reader = self.spark.readStream.option("maxFileAge", _ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        elif bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         if entry.endswith(".jsonl"):
             return _parse_lines(reader.text(pattern), shape)
         return reader.schema(ddl(shape.columns)).parquet(pattern).select(*shape.columns)
@@ -64,6 +71,20 @@ class DataFolder:
         return next((name for name in entries if self._files.exists(f"{self.root}/{name}")), None)
 
 
+class LandedBy(DataFolder):
+    """A landing folder as a batch job would have found it at an earlier time."""
+
+    def __init__(self, folder: DataFolder, time: int) -> None:
+        super().__init__(folder.spark, folder.root)
+        self.time = time
+
+    def deliveries(self, shape: Shape) -> DataFrame:
+        rows = super().deliveries(shape)
+        if "fetched_at" not in shape.columns:
+            return rows
+        return rows.filter(F.col("fetched_at").isNull() | (F.col("fetched_at") <= self.time))
+
+
 def readable(deliveries: DataFrame) -> DataFrame:
     """The deliveries that are payloads."""
     if UNREADABLE not in deliveries.columns:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from marketpanel.settings import INTERVAL_SECONDS
+
 
 @dataclass(frozen=True, eq=False)
 class Shape:
@@ -30,17 +32,26 @@ class TableShape(Shape):
 
     `defaults` are SQL literals for columns that incoming rows lack. `notes` are columns that jobs
     keep in the files for their own use, such as the arrival number of a bar; plain reads hide them.
+    Each of the `lanes`, which are values of the key's `lane_column`, has partitions of its own.
     """
 
     key: tuple[str, ...]
     time_column: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, str] = field(default_factory=dict)
+    lane_column: str | None = None
+    lanes: tuple[str, ...] = ()
 
     @property
     def file_columns(self) -> dict[str, str]:
         return {**self.columns, **self.notes}
 
+    @property
+    def file_order(self) -> tuple[str, ...]:
+        """How files are sorted, so that a filter on an asset or a key can skip most of each."""
+        by_asset = self.time_column is not None and "asset" in self.columns
+        return ("asset", self.time_column) if by_asset else self.key
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns as the schema text that Spark's readers take."""
@@ -52,6 +63,13 @@ def typed(data_type: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, data_type)
 
 
+def series_ends_of(bars: TableShape) -> TableShape:
+    """The small table with the first and last ts_open of each series in a table of bars."""
+    series = tuple(name for name in bars.key if name != "ts_open")
+    columns = {**typed("string", *series), **typed("bigint", "first_ts", "last_ts")}
+    return TableShape(f"{bars.name}_ends", columns, series, series)
+
+
 SERIES_KEY = ("asset", "exchange", "bar_interval")
 BAR_KEY = (*SERIES_KEY, "ts_open")
 POST_KEY = ("platform", "post_id")
@@ -172,6 +190,8 @@ BARS = TableShape(
     key=BAR_KEY,
     time_column="ts_open",
     notes=typed("bigint", "seq", "candle_index"),
+    lane_column="bar_interval",
+    lanes=tuple(INTERVAL_SECONDS),
 )
 
 POSTS = TableShape(

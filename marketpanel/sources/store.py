@@ -1,8 +1,9 @@
 """Keyed Parquet tables, partitioned by time, with atomic appends and upserts.
 
-An append writes only the new rows. An upsert rewrites only the partitions that its rows fall in.
-No write overwrites or deletes a file, so a DataFrame stays readable after later writes. Each
-table takes one writing application at a time.
+An append writes only the new rows. An upsert drops the rows that change nothing, appends the rest,
+and rewrites only the folders that held their earlier versions. No write overwrites or deletes a
+file, so a DataFrame stays readable after later writes. Each table takes one writing application
+at a time.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from itertools import chain
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.operators.keyed import conform, overwrite_columns
-from marketpanel.settings import DAY
+from marketpanel.operators.keyed import changed_rows, conform, stack
+from marketpanel.settings import DAY, PARTITION_DAYS
 from marketpanel.sources import schemas
 from marketpanel.sources.files import Files
 from marketpanel.sources.schemas import TableShape
@@ -39,15 +41,22 @@ _FINE_PARTITION_SECONDS = 14 * DAY
 _SMALL_FOLDER_BYTES = 256 * 1024 * 1024
 _SMALL_FOLDERS = 8
 
+_watchers: WeakKeyDictionary[SparkSession, tuple[str, Callable[[Table], None]]] = (
+    WeakKeyDictionary()
+)
+
 
 class Store:
     """The tables under one root folder.
 
     `partition_days` is the span of a partition in tables created through this object; existing
-    tables keep theirs. It is the unit that an upsert rewrites, so large stores want it small.
+    tables keep theirs. It bounds what a correction rewrites. A small store may raise it to get
+    fewer files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_days: int = 30) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, partition_days: int = PARTITION_DAYS
+    ) -> None:
         if partition_days < 1:
             raise ValueError("partition_days must be at least 1")
         self.spark = spark
@@ -67,6 +76,10 @@ class Store:
     def table(self, shape: TableShape) -> Table:
         return self._tables.setdefault(shape.name, Table(self, shape))
 
+    def watch(self, on_write: Callable[[Table], None]) -> None:
+        """Hear of each write that this session makes under this root. It replaces any watcher."""
+        _watchers[self.spark] = (self.root, on_write)
+
 
 class Table:
     """One table of a store. A table that was never written reads as empty.
@@ -77,7 +90,7 @@ class Table:
     def __init__(self, store: Store, shape: TableShape) -> None:
         self.shape = shape
         self.path = f"{store.root}/{shape.name}"
-        self._store = store
+        self.store = store
         self._log = VersionLog(store.files, self.path)
         self._writer = threading.Lock()
 
@@ -87,15 +100,38 @@ class Table:
         if since is None:
             rows = self._scan(version)
         else:
-            first = version.partition_of(since)
+            first = version.period_of(since) * version.lanes
             recent = {part: paths for part, paths in version.folders.items() if part >= first}
             rows = self._scan(replace(version, folders=recent))
             rows = rows.filter(F.col(self.shape.time_column) >= since)
         return rows if notes or not self.shape.notes else rows.drop(*self.shape.notes)
 
+    def read_spans(
+        self, spans: DataFrame, first: str = "first", last: str = "last", lane: str | None = None
+    ) -> DataFrame:
+        """All rows, with notes, of the partitions that reach into any of the spans of time.
+
+        `first` and `last` are SQL expressions over `spans`. With `lane`, others are not opened.
+        """
+        version = self.version()
+        if self.is_blank():
+            return self._parquet()
+        by_start = spans.groupBy(self._period(version, first))
+        periods = by_start.agg(F.max(self._period(version, last)))
+        lanes = range(version.lanes)
+        if lane in self.shape.lanes:
+            lanes = [(self.shape.lanes.index(lane) + 1) % version.lanes]
+        wanted = set(chain.from_iterable(range(start, end + 1) for start, end in periods.collect()))
+        return self._scan(version, {period * version.lanes + n for period in wanted for n in lanes})
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """All rows, with notes, of the periods in which the given rows fall."""
+        return self.read_spans(rows, self.shape.time_column, self.shape.time_column)
+
     def version(self) -> Version:
         """The current version; number -1 if the table does not exist."""
-        return self._log.latest() or Version(-1, self._store.partition_seconds)
+        lanes = len(self.shape.lanes) + 1
+        return self._log.latest() or Version(-1, self.store.partition_seconds, lanes=lanes)
 
     def exists(self) -> bool:
         return self.version().number >= 0
@@ -109,23 +145,25 @@ class Table:
         """The last step that `producer` recorded with a write, or -1."""
         return self.version().progress.get(producer, -1)
 
+    def has_writes_after(self, number: int) -> bool:
+        """Whether any row may have been written after a version."""
+        return self._changes_after(number) != []
+
+    def rows_written_after(self, number: int) -> DataFrame | None:
+        """The rows as they were written after a version, or None if any may have changed."""
+        paths = self._changes_after(number)
+        return None if paths is None else self._parquet(*paths)
+
     def keys_written_after(self, number: int) -> DataFrame | None:
-        """The keys of the rows written after a version, or None if any row may have changed."""
-        if number < 0:
-            return None
-        later = [self._log.read(n).changes for n in range(number + 1, self.version().number + 1)]
-        if None in later:
-            return None
-        paths = self._absolute(chain.from_iterable(later))
-        if not all(map(self._store.files.exists, paths)):
-            return None
-        return self._parquet(*paths).select(*self.shape.key).distinct()
+        """The distinct keys of `rows_written_after`."""
+        rows = self.rows_written_after(number)
+        return None if rows is None else rows.select(*self.shape.key).distinct()
 
     def create(self) -> None:
         """Publish the empty table unless it exists."""
         with self._writing() as version:
             if version.number < 0:
-                self._log.publish(replace(version, number=0))
+                self._commit(version.emptied())
 
     def adopt(self, parquet_path: str) -> None:
         """Start a blank table from valid Parquet data without copying or ever changing it."""
@@ -134,43 +172,43 @@ class Table:
                 return
             if not self.is_blank():
                 raise ValueError(f"{self.path} already holds data")
-            self._log.publish(
-                Version(version.number + 1, version.partition_seconds, adopted=parquet_path)
-            )
+            self._commit(replace(version.emptied(), adopted=parquet_path))
 
-    def rebuild(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table."""
+    def rebuild(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
+        """Make `rows` the whole table, and forget all earlier progress."""
         with self._writing() as version:
             written = self._write(rows, version)
-            self._log.publish(Version(version.number + 1, version.partition_seconds, written))
+            self._commit(replace(version.emptied(), folders=written, progress=dict(progress or {})))
         return self._open(written)
 
     def append(
         self, rows: DataFrame, replacing: DataFrame | None = None, progress: Progress | None = None
     ) -> DataFrame:
-        """Add rows, and in the same step take out `replacing`, rows that an earlier write added.
+        """Add rows, and in the same step take out the stored rows `replacing`.
 
         Only the folders that hold such rows are rewritten, not their whole partitions.
         """
         with self._writing() as version:
             written = self._write(rows, version)
-            added, holders = dict(written), self._holders(version, replacing)
-            if holders:
-                held = self._parquet(*self._absolute(holders))
-                kept = held.join(replacing, list(self.shape.key), "left_anti")
-                for part, paths in self._write(kept, version).items():
-                    added[part] = paths + added.get(part, [])
-            self._publish(version, version.followed_by(written, added, holders, progress=progress))
+            takes_out = replacing is not None and not self.is_blank()
+            parts = self._partitions_of(replacing, version) if takes_out else set()
+            self._swap(version, written, replacing, parts, progress)
         return self._appended(written)
 
-    def insert_new(self, rows: DataFrame) -> DataFrame:
-        """Add the rows whose key is not stored yet. Stored rows never change."""
+    def insert_new(
+        self, rows: DataFrame, progress: Progress | None = None, same_time: bool = False
+    ) -> DataFrame:
+        """Add the rows whose key is not stored yet. Stored rows never change.
+
+        If a key always comes with the `same_time`, only the rows' own partitions are searched.
+        """
         key = list(self.shape.key)
         with self._writing() as version:
+            stored = self.read_beside(rows) if same_time else self._scan(version)
             # An anti join alone would shuffle every stored key, however few rows are offered.
-            known = self._scan(version).join(rows, key, "left_semi")
+            known = stored.join(rows, key, "left_semi")
             written = self._write(rows.join(known, key, "left_anti"), version)
-            self._publish(version, version.followed_by(written, written))
+            self._publish(version, version.followed_by(written, written, progress=progress))
         return self._appended(written)
 
     def upsert(
@@ -178,12 +216,13 @@ class Table:
         rows: DataFrame,
         fill: Sequence[str] = (),
         newest_by: Sequence[str] = (),
+        stamp: str | None = None,
         progress: Progress | None = None,
     ) -> DataFrame:
-        """Insert rows, or overwrite just the columns that they bring; see `overwrite_columns`."""
+        """Insert rows, or overwrite just the columns that they bring; see `changed_rows`."""
 
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return overwrite_columns(stored, changes, self.shape.key, rows.columns, fill, newest_by)
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return changed_rows(stored, new, self.shape.key, rows.columns, fill, newest_by, stamp)
 
         return self.merge(rows, combine, progress)
 
@@ -193,7 +232,7 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Progress | None = None,
     ) -> DataFrame:
-        """Replace each partition that `rows` fall in by `combine(stored rows, new rows)`.
+        """Store `combine(stored rows, new rows)`, which gives the rows to add or to replace.
 
         The new rows are written first, which computes them once and shows which partitions they
         touch. Where nothing is stored yet, those files become the partition as they are.
@@ -201,21 +240,22 @@ class Table:
         if self.shape.time_column not in (None, *self.shape.key):
             raise ValueError(f"the key of {self.shape.name} does not fix a row's partition")
         with self._writing() as version:
-            written = self._write(rows, version)
-            overlap = self._occupied(version, set(written))
-            added = {part: paths for part, paths in written.items() if part not in overlap}
+            offered = self._write(rows, version)
+            overlap, combined = self._occupied(version, set(offered)), {}
             if overlap:
-                changes = self._open({part: written[part] for part in overlap})
-                added |= self._write(combine(self._scan(version, overlap), changes), version)
-            dropped = paths_in(version.folders_of(overlap))
-            self._publish(version, version.followed_by(written, added, dropped, overlap, progress))
-        return self._open(written)
+                changes = self._open({part: offered[part] for part in overlap})
+                combined = self._write(combine(self._scan(version, overlap), changes), version)
+            written = {p: paths for p, paths in offered.items() if p not in overlap} | combined
+            replacing = self._open(combined) if combined else None
+            self._swap(version, written, replacing, set(combined), progress)
+        self._tidy(written)
+        return self._open(offered)
 
     def compact(self, max_small_folders: int = _SMALL_FOLDERS) -> int:
         """Merge the small folders of partitions that have many, and return how many partitions."""
 
         def is_small(path: str) -> bool:
-            return self._store.files.size(f"{self.path}/{path}") < _SMALL_FOLDER_BYTES
+            return self.store.files.size(f"{self.path}/{path}") < _SMALL_FOLDER_BYTES
 
         with self._writing() as version:
             crowded = (item for item in version.folders.items() if len(item[1]) > max_small_folders)
@@ -229,7 +269,7 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped writes, which may be removed while no job runs."""
         used, unused = set(paths_in(self.version().folders)), []
-        for name in self._store.files.names(f"{self.path}/data"):
+        for name in self.store.files.names(f"{self.path}/data"):
             partitions = set(paths_in(self._partitions_in(f"data/{name}")))
             unused += sorted(partitions - used) if partitions & used else [f"data/{name}"]
         return self._absolute(unused)
@@ -239,18 +279,40 @@ class Table:
         with self._writer:
             yield self.version()
 
+    def _changes_after(self, number: int) -> list[str] | None:
+        """The folders with the rows written after a version, or None if they are not all known."""
+        current = self.version().number
+        if number < 0:
+            return [] if self.is_blank() else None
+        later = [self._log.read(n).changes for n in range(number + 1, current + 1)]
+        if None in later:
+            return None
+        paths = self._absolute(chain.from_iterable(later))
+        return paths if all(map(self.store.files.exists, paths)) else None
+
     def _appended(self, written: Folders) -> DataFrame:
-        """Every append adds a folder, so a table that a stream feeds is compacted now and then."""
+        self._tidy(written)
+        return self._open(written)
+
+    def _tidy(self, written: Folders) -> None:
+        """Every write adds a folder, so a table that a stream feeds is compacted now and then."""
         folders = self.version().folders
         if any(len(folders[part]) % (2 * _SMALL_FOLDERS) == 0 for part in written):
             self.compact()
-        return self._open(written)
+
+    @staticmethod
+    def _period(version: Version, time: str) -> Column:
+        clamped = f"least(greatest({time}, {EARLIEST}), {LATEST})"
+        return F.expr(f"{clamped} div {version.partition_seconds}")
 
     def _partition(self, version: Version) -> Column:
         if self.shape.time_column is None:
             return F.lit(0)
-        time = f"least(greatest({self.shape.time_column}, {EARLIEST}), {LATEST})"
-        return F.expr(f"{time} div {version.partition_seconds}")
+        period = self._period(version, self.shape.time_column)
+        if version.lanes == 1:
+            return period
+        lane = F.find_in_set(self.shape.lane_column, F.lit(",".join(self.shape.lanes)))
+        return period * version.lanes + F.coalesce(lane, F.lit(0)) % version.lanes
 
     def _partitions_of(self, rows: DataFrame, version: Version) -> set[int]:
         return {part for (part,) in rows.select(self._partition(version)).distinct().collect()}
@@ -263,23 +325,41 @@ class Table:
             occupied |= self._partitions_of(self._scan(version, unknown), version)
         return occupied
 
-    def _holders(self, version: Version, rows: DataFrame | None) -> list[str]:
-        """The folders in which these stored rows lie."""
-        if rows is None or not version.folders:
-            return []
-        parts = self._partitions_of(rows, version)
-        if not parts:
-            return []
+    def _swap(
+        self,
+        version: Version,
+        written: Folders,
+        replacing: DataFrame | None,
+        parts: set[int],
+        progress: Progress | None,
+    ) -> None:
+        """Publish the written folders, without the rows of `parts` that have a replaced key."""
+        added = dict(written)
+        folders, adopted = self._holders(version, replacing, parts) if parts else ([], set())
+        if folders or adopted:
+            held = [self._parquet(*self._absolute(folders)), self._adopted(version, adopted)]
+            kept = stack(held).join(replacing, list(self.shape.key), "left_anti")
+            for part, paths in self._write(kept, version).items():
+                added[part] = paths + added.get(part, [])
+        self._publish(version, version.followed_by(written, added, folders, adopted, progress))
+
+    def _holders(
+        self, version: Version, rows: DataFrame, parts: set[int]
+    ) -> tuple[list[str], set[int]]:
+        """The folders, and the partitions of adopted data, that hold keys of these rows."""
         folder = F.regexp_extract("_metadata.file_path", rf"(data/\w+/{_PART}=\d+)/[^/]+$", 1)
-        located = self._open(version.folders_of(parts)).withColumn("_folder", folder)
-        holding = located.join(rows, list(self.shape.key), "left_semi").select("_folder")
-        return [path for (path,) in holding.distinct().collect()]
+        located = [self._adopted(version, parts).withColumn("_folder", F.lit(None).cast("string"))]
+        if own := version.folders_of(parts):
+            located.append(self._open(own).withColumn("_folder", folder))
+        holding = stack(located).join(rows, list(self.shape.key), "left_semi")
+        found = holding.select("_folder", self._partition(version)).distinct().collect()
+        return [path for path, _ in found if path], {part for path, part in found if not path}
 
     def _absolute(self, paths: Iterable[str]) -> list[str]:
         return [f"{self.path}/{path}" for path in paths]
 
     def _parquet(self, *paths: str) -> DataFrame:
-        rows = self._store.spark.read.schema(schemas.ddl(self.shape.file_columns)).parquet(*paths)
+        rows = self.store.spark.read.schema(schemas.ddl(self.shape.file_columns)).parquet(*paths)
         # With a limit of 0 the optimizer drops the joins and unions that involve an empty table.
         return rows if paths else rows.limit(0)
 
@@ -291,30 +371,47 @@ class Table:
         folders = version.folders if parts is None else version.folders_of(parts)
         if version.adopted is None:
             return self._open(folders)
+        adopted = self._adopted(version, parts)
+        return adopted.unionByName(self._open(folders)) if folders else adopted
+
+    def _adopted(self, version: Version, parts: Collection[int] | None) -> DataFrame:
+        """The adopted rows that still count: all of them, or those of the given partitions."""
+        if version.adopted is None or parts is not None and not parts:
+            return self._parquet()
         adopted = self._parquet(version.adopted)
         if version.rewritten:
-            adopted = adopted.filter(~self._partition(version).isin(version.rewritten))
+            adopted = adopted.filter(~self._is_in(version, version.rewritten))
         if parts is not None and self.shape.time_column:
             # The plain range is what lets Parquet skip row groups.
             within = F.col(self.shape.time_column).between(*version.time_range(parts))
-            adopted = adopted.filter(within & self._partition(version).isin(list(parts)))
-        return adopted.unionByName(self._open(folders)) if folders else adopted
+            adopted = adopted.filter(within & self._is_in(version, parts))
+        return adopted
+
+    def _is_in(self, version: Version, parts: Collection[int]) -> Column:
+        return self._partition(version).isin(list(parts))
 
     def _write(self, rows: DataFrame, version: Version, rebalance: bool = False) -> Folders:
         folder = f"data/{uuid.uuid4().hex}"
         placed = conform(rows, self.shape).withColumn(_PART, self._partition(version))
         if rebalance or version.partition_seconds < _FINE_PARTITION_SECONDS:
             placed = placed.hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        ordered = placed.sortWithinPartitions(_PART, *self.shape.file_order)
+        ordered.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         return self._partitions_in(folder)
 
     def _partitions_in(self, folder: str) -> Folders:
         return {
             int(name.removeprefix(f"{_PART}=")): [f"{folder}/{name}"]
-            for name in self._store.files.names(f"{self.path}/{folder}")
+            for name in self.store.files.names(f"{self.path}/{folder}")
             if name.startswith(f"{_PART}=")
         }
 
     def _publish(self, current: Version, following: Version) -> None:
         if (following.folders, following.progress) != (current.folders, current.progress):
-            self._log.publish(following)
+            self._commit(following)
+
+    def _commit(self, version: Version) -> None:
+        self._log.publish(version)
+        root, on_write = _watchers.get(self.store.spark, (None, None))
+        if root == self.store.root:
+            on_write(self)

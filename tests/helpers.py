@@ -10,6 +10,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -52,6 +53,14 @@ class Landing(DataFolder):
         draft.rename(folder / f"{number}.parquet")
 
 
+def spoil(rows: DataFrame) -> None:
+    """Put made-up damage in the files behind some rows, which any later read stumbles on."""
+    paths = rows.inputFiles()
+    assert paths
+    for path in paths:
+        Path(unquote(urlparse(path).path)).write_text("not parquet")
+
+
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect(config={"threads": 2})

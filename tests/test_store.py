@@ -37,7 +37,32 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(store, rows_of):
     store.bars.upsert(rows_of(BARS, bar(START, 4.0), bar(START + 1, 5.0)))
     after = store.bars.version().folders
     assert closes(store.bars) == [(-5, 3.0), (OLD, 1.0), (START, 4.0), (START + 1, 5.0)]
-    assert [part for part in after if after[part] != before[part]] == [START // (30 * DAY)]
+    changed = [part for part in after if after[part] != before[part]]
+    assert [part // store.bars.version().lanes for part in changed] == [START // DAY]
+
+
+def test_an_upsert_costs_what_it_changes(store, rows_of):
+    def files_dropped_by(*bars):
+        before = set(store.bars.read().inputFiles())
+        store.bars.upsert(rows_of(BARS, *bars))
+        return before - set(store.bars.read().inputFiles())
+
+    others = [bar(START + DAY), bar(START, bar_interval="1h"), bar(START, bar_interval="odd")]
+    store.bars.upsert(rows_of(BARS, bar(START), bar(START, asset="ETH"), *others))
+    assert files_dropped_by(bar(START + 1), bar(START, asset="NEW")) == set()
+    version = store.bars.version()
+    assert files_dropped_by(bar(START), *others) == set() and store.bars.version() == version
+    rewritten = store.spark.read.parquet(*files_dropped_by(bar(START, 9.0), *others))
+    assert values(rewritten, "asset", "bar_interval", "ts_open") == [
+        ("BTC", "4h", START),
+        ("ETH", "4h", START),
+    ]
+
+
+def test_files_are_sorted_by_asset_and_time(store, rows_of):
+    keys = [(asset, START + second) for second in (2, 0, 1) for asset in "CAB"]
+    (path,) = store.bars.append(rows_of(BARS, *(bar(t, asset=a) for a, t in keys))).inputFiles()
+    assert store.spark.read.parquet(path).select("asset", "ts_open").collect() == sorted(keys)
 
 
 def test_upsert_overwrites_just_the_columns_that_it_brings(store, rows_of):
@@ -116,14 +141,15 @@ def test_reading_since_skips_older_folders(store, rows_of):
     store.bars.append(rows_of(BARS, bar(OLD), bar(START), bar(START + 1)))
     recent = store.bars.read(since=START + 1)
     assert values(recent, "ts_open") == [(START + 1,)]
-    assert all(f"={START // (30 * DAY)}/" in path for path in recent.inputFiles())
+    opened = store.spark.read.parquet(*recent.inputFiles())
+    assert values(opened, "ts_open") == [(START,), (START + 1,)]
 
 
 def test_changed_keys_are_known_until_a_rebuild(store, rows_of):
     store.bars.append(rows_of(BARS, bar(OLD), bar(START)))
     seen = store.bars.version().number
     store.bars.upsert(rows_of(BARS, bar(START + 1)))
-    store.bars.upsert(rows_of(BARS, bar(START + 1), bar(OLD)))
+    store.bars.upsert(rows_of(BARS, bar(START + 1), bar(OLD, 9.0), bar(START)))
     assert values(store.bars.keys_written_after(seen), "ts_open") == [(OLD,), (START + 1,)]
     store.bars.rebuild(rows_of(BARS, bar(START)))
     assert store.bars.keys_written_after(seen) is None
@@ -148,11 +174,12 @@ def test_many_small_appends_compact_themselves(store, landing, rows_of):
 
 
 def test_a_table_keeps_the_partition_span_that_it_was_created_with(store, rows_of):
-    daily = Store(store.spark, store.root, partition_days=1)
-    daily.bars.upsert(rows_of(BARS, bar(START, 1.0), bar(START + DAY, 2.0)))
+    weekly = Store(store.spark, store.root, partition_days=7)
+    weekly.bars.upsert(rows_of(BARS, bar(START, 1.0), bar(START + 7 * DAY, 2.0)))
     store.bars.upsert(rows_of(BARS, bar(START, 3.0)))
-    assert sorted(store.bars.version().folders) == [START // DAY, START // DAY + 1]
-    assert closes(daily.bars) == [(START, 3.0), (START + DAY, 2.0)]
+    version, week = store.bars.version(), START // (7 * DAY)
+    assert [part // version.lanes for part in sorted(version.folders)] == [week, week + 1]
+    assert closes(weekly.bars) == [(START, 3.0), (START + 7 * DAY, 2.0)]
 
 
 def test_upsert_needs_a_key_that_fixes_the_partition(store, rows_of):
