@@ -10,7 +10,12 @@ import numpy as np
 # A variable with less than this share of its variance left unexplained counts as determined.
 DEPENDENCE_TOLERANCE = 1e-11
 
-_MAX_STEPS = 500
+_MAX_STEPS = 5000
+_MAX_DEPTH = 2**22
+
+
+class NotConverged(ArithmeticError):
+    """An iteration did not reach its tolerance, so it has no result to give."""
 
 
 def nested_f_test(scatter: np.ndarray, n: int, added: int) -> tuple[float, float]:
@@ -29,6 +34,22 @@ def nested_f_test(scatter: np.ndarray, n: int, added: int) -> tuple[float, float
     return gained / added / (residual / freedom), p_value
 
 
+def pooled_scatter(sizes: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """The centred cross products of several samples taken together.
+
+    For each sample and variable, `lines` has the least and greatest value, the mean, and the cross
+    products with this and the following variables, wrapping around. A constant variable gets 0.
+    """
+    least, greatest, means, band = lines[..., 0], lines[..., 1], lines[..., 2], lines[..., 3:]
+    width = means.shape[1]
+    row, step = np.indices(band.shape[1:])
+    scatter = np.zeros((width, width))
+    scatter[row, (row + step) % width] = scatter[(row + step) % width, row] = band.sum(axis=0)
+    apart = means - np.average(means, axis=0, weights=sizes)
+    varies = least.min(axis=0) < greatest.max(axis=0)
+    return (scatter + (sizes * apart.T) @ apart) * np.outer(varies, varies)
+
+
 def unit_cholesky(scatter: np.ndarray) -> np.ndarray | None:
     """The Cholesky factor of the correlation matrix, or None if the variables are dependent."""
     scale = np.sqrt(np.diag(scatter))
@@ -49,10 +70,16 @@ def incomplete_beta(x: float, a: float, b: float) -> float:
         return 1 - incomplete_beta(1 - x, b, a)
     log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
     front = math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / a
-    return front / _beta_fraction(x, a, b)
+    depth, value = 16, _beta_fraction(x, a, b, 8)
+    while depth <= _MAX_DEPTH:
+        previous, value = value, _beta_fraction(x, a, b, depth)
+        if math.isclose(value, previous, rel_tol=1e-13):
+            return front / value
+        depth *= 2
+    raise NotConverged(f"the incomplete beta function at {x}, {a}, {b}")
 
 
-def _beta_fraction(x: float, a: float, b: float, depth: int = 200) -> float:
+def _beta_fraction(x: float, a: float, b: float, depth: int) -> float:
     tail = 1.0
     for m in range(depth, -1, -1):
         even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
@@ -89,13 +116,13 @@ def minimize_huber(sums_at: Callable[[np.ndarray], np.ndarray], lines: np.ndarra
         step = (np.linalg.pinv(curvature, hermitian=True) @ sums[:, 1:3, None])[:, :, 0]
         expected_gain = (step * sums[:, 1:3]).sum(axis=1)
         if (expected_gain <= 1e-22 * sums[:, 0]).all():
-            break
+            return lines
         tried = sums_at(lines + step)
         better = (tried[:, 0] <= sums[:, 0] * (1 + 1e-13)) | (damping == 1)
         lines = np.where(better[:, None], lines + step, lines)
         sums = np.where(better[:, None], tried, sums)
         damping = np.clip(np.where(better, damping / 10, damping * 4), 1e-9, 1)
-    return lines
+    raise NotConverged(f"a Huber line is still moving after {_MAX_STEPS} steps")
 
 
 def huber_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:

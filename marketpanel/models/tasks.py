@@ -1,20 +1,42 @@
 """The solvers in the form that Spark's pandas functions take."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 
-from marketpanel.models.solvers import huber_line, nested_f_test
+from marketpanel.models.solvers import huber_line, nested_f_test, pooled_scatter
 
 
-def f_tests(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace each row's `scatter` by the F test of its last `lags` regressors."""
+def f_tests(
+    frames: Iterator[pd.DataFrame], lags: Sequence[int], effects: Mapping[str, int]
+) -> Iterator[pd.DataFrame]:
+    """Each asset's tests from its `samples` of two variables, interleaved from now to the past.
+
+    `effects` tells which of the two each direction explains.
+    """
+    columns = ["asset", "direction", "lags", "n", "f_stat", "p_value"]
     for frame in frames:
-        samples = zip(frame.pop("scatter"), frame["n"], frame["lags"])
-        tests = [nested_f_test(np.stack(scatter), n, lags) for scatter, n, lags in samples]
-        f_stat, p_value = np.reshape(tests, (-1, 2)).T
-        yield frame.assign(f_stat=f_stat, p_value=p_value)
+        tests = [
+            (asset, direction, depth, *test)
+            for asset, samples in zip(frame["asset"], frame["samples"])
+            for direction, effect in effects.items()
+            for depth in lags
+            if (test := _f_test(samples, effect, depth))
+        ]
+        if tests:
+            yield pd.DataFrame(tests, columns=columns)
+
+
+def _f_test(samples: Sequence[dict], effect: int, lags: int) -> tuple[int, float, float] | None:
+    usable = [each for each in samples if each["depth"] >= lags and each["present"][effect]]
+    sizes = np.array([each["n"] for each in usable], np.int64)
+    if (n := int(sizes.sum())) <= 2 * lags + 1:
+        return None
+    scatter = pooled_scatter(sizes, np.array([np.stack(each["lines"]) for each in usable]))
+    past = 2 * np.arange(1, lags + 1)
+    chosen = [*past + effect, *past + 1 - effect, effect]
+    return n, *nested_f_test(scatter[np.ix_(chosen, chosen)], n, lags)
 
 
 def robust_line(points: pd.DataFrame) -> pd.DataFrame:

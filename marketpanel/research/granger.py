@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.models.tasks import f_tests
 from marketpanel.operators.series import with_neighbours
-from marketpanel.research.samples import scatter_matrices
+from marketpanel.research.samples import sample_moments
 from marketpanel.settings import BAR_SECONDS
 from marketpanel.sources.schemas import PANEL_KEY
 
@@ -25,31 +26,34 @@ def granger_tests(
 ) -> DataFrame:
     """Per asset, direction and number of lags: the F test for adding the cause's past values.
 
-    An observation needs both variables at every one of the earlier bars. Spark reduces each sample
-    to its cross products, and only that small matrix is handed to Python.
+    An observation needs both variables at every one of the earlier bars. Each row joins one sample,
+    by how far back it is complete and which variables it has. Spark reduces a sample to its cross
+    products once, and every test pools the samples that qualify for it.
     """
     variables = ("sentiment_mean", "price_momentum_1")
     deepest = max(lags)
     history = with_neighbours(
         panel.select(*PANEL_KEY, *variables), ["asset"], variables, deepest, -1, bar_seconds
     ).withColumn("past", F.reverse("neighbours"))
-    unbroken = F.expr(f"get(past.ts_open, lags - 1) = ts_open - lags * {bar_seconds}")
-    designs = ", ".join(
-        f"'{direction}', concat(past.{effect}, past.{cause}, array({effect}))"
-        for direction, (cause, effect) in DIRECTIONS.items()
-    )
-    observations = (
-        history.withColumn("lags", F.explode(F.lit(list(lags))))
-        .filter(unbroken)
-        .withColumn("past", F.slice("past", 1, F.col("lags")))
-        .selectExpr("asset", "lags", f"stack({len(DIRECTIONS)}, {designs}) AS (direction, values)")
-        .filter(F.element_at("values", -1).isNotNull())
+    depths = (
+        F.when(F.get("past", n - 1)["ts_open"] == F.col("ts_open") - n * bar_seconds, n)
+        for n in sorted(lags, reverse=True)
     )
+    past = (F.get("past", back)[name] for back in range(deepest) for name in variables)
+    observations = history.select(
+        "asset",
+        F.coalesce(*depths).alias("depth"),
+        F.array(*map(F.isnotnull, variables)).alias("present"),
+        F.array(*(F.coalesce(value, F.lit(0.0)) for value in (*variables, *past))).alias("values"),
+    ).dropna(subset=["depth"])
+    moments = sample_moments(observations, ["asset", "depth", "present"], 2 * deepest + 2)
+    samples = F.collect_list(F.struct("depth", "present", "n", "lines")).alias("samples")
+    effects = {name: variables.index(effect) for name, (_, effect) in DIRECTIONS.items()}
     return (
-        scatter_matrices(observations, ["asset", "direction", "lags"], 2 * deepest + 1)
-        .filter(F.col("n") > 2 * F.col("lags") + 1)
+        moments.groupBy("asset")
+        .agg(samples)
         .mapInPandas(
-            f_tests,
+            partial(f_tests, lags=lags, effects=effects),
             "asset string, direction string, lags bigint, n bigint, f_stat double, p_value double",
         )
     )

@@ -53,3 +53,20 @@ def scatter_matrices(rows: DataFrame, group: Sequence[str], width: int) -> DataF
     square = F.transform("scatter", lambda cells: F.slice(cells, 1, F.size("scatter")))
     matrices = lines.groupBy(*group).agg(F.max("n").alias("n"), in_order.alias("scatter"))
     return matrices.withColumn("scatter", square)
+
+
+def sample_moments(rows: DataFrame, group: Sequence[str], width: int) -> DataFrame:
+    """Per group, `n` and the `lines` of the array column `values` that `pooled_scatter` takes.
+
+    Each variable is multiplied with half of the others, which covers every pair once.
+    """
+    partners = (f"values[(place + {step}) % {width}]" for step in range(width // 2 + 1))
+    products = ", ".join(f"covar_pop(value, {partner}) * count(*)" for partner in partners)
+    line = F.expr(f"array(min(value), max(value), avg(value), {products})")
+    lines = (
+        rows.select(*group, "values", F.posexplode("values").alias("place", "value"))
+        .groupBy(*group, "place")
+        .agg(F.count("*").alias("n"), line.alias("line"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    return lines.groupBy(*group).agg(F.max("n").alias("n"), in_order.alias("lines"))

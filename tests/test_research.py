@@ -256,3 +256,13 @@ def test_learned_models_take_nan_and_infinity_as_missing(store, rows_of):
 def test_learned_models_work_in_a_session_that_observes_metrics(spark, odd_dir, query):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     assert not QUERIES[query](spark, odd_dir).isEmpty()
+
+
+def test_solvers_fail_rather_than_stop_short(monkeypatch):
+    assert solvers.incomplete_beta(0.5, 1e8, 1e8) == pytest.approx(0.5, rel=1e-5)
+    monkeypatch.setattr(solvers, "_MAX_DEPTH", 200)
+    monkeypatch.setattr(solvers, "_MAX_STEPS", 1)
+    with pytest.raises(solvers.NotConverged):
+        solvers.incomplete_beta(0.5, 1e8, 1e8)
+    with pytest.raises(solvers.NotConverged):
+        solvers.huber_line(*np.random.default_rng(1).standard_cauchy((2, 100)))
