@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -96,5 +97,30 @@ def asset_summary(
     return summary.fillna(0, counts)
 
 
+def counts_per_asset(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each asset in any of the tables, its rows in each, in a column of the table's name."""
+    named = stack(rows.select("asset", F.lit(name).alias("table")) for name, rows in tables.items())
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
+    return named.filter(F.col("asset").isNotNull()).groupBy("asset").agg(*counts)
+
+
+def head_coverage(posts: DataFrame, feed_heads: DataFrame, search_heads: DataFrame) -> DataFrame:
+    """Per asset, the posts that head their community's feed or that asset's search, by `id`."""
+    post_id = F.col("id").cast("string").alias("post_id")
+    on_reddit, on_twitter = (F.col("platform") == name for name in ("reddit", "twitter"))
+    heads = [
+        posts.filter(on_reddit).join(feed_heads.select(post_id), "post_id", "semi"),
+        posts.filter(on_twitter).join(
+            search_heads.select(post_id, "asset"), ["post_id", "asset"], "semi"
+        ),
+    ]
+    per_asset = stack(heads).groupBy("asset")
+    return per_asset.agg(
+        F.count_if(on_reddit).alias("reddit_heads"),
+        F.count_if(on_twitter).alias("twitter_heads"),
+        F.sum("upvotes").alias("head_upvotes"),
+    )
+
+
 def _date_span(time: str) -> list[Column]:
     return [F.min(utc_date(time)).alias("earliest"), F.max(utc_date(time)).alias("latest")]

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import sentiment_quality
 from marketpanel.functions.times import epoch
+from marketpanel.operators.keyed import changed_rows
 from marketpanel.operators.prices import all_price_columns, forward_returns
 from marketpanel.settings import BAR_SECONDS
-from marketpanel.sources.schemas import PANEL, PANEL_KEY, RETURNS, SIGNALS
+from marketpanel.sources.schemas import PANEL, PANEL_KEY, PRICE_FEATURES, PRICES, RETURNS, SIGNALS
 
 
 def is_clean() -> Column:
@@ -47,6 +48,17 @@ def build_panel(
     )
 
 
+def over_history(stored: DataFrame, built: DataFrame) -> DataFrame:
+    """The rows that a built panel adds or alters. A side that a built row lacks stays as stored."""
+    sides = {
+        "new.has_price": (*PRICES, *RETURNS, *PRICE_FEATURES, "has_price"),
+        "new.has_sentiment": ("post_count", *SIGNALS, "has_sentiment", "sentiment_quality"),
+        "true": ("updated_at",),
+    }
+    columns = {name: present for present, names in sides.items() for name in names}
+    return changed_rows(stored, built, PANEL_KEY, columns, stamp="updated_at")
+
+
 def filled_returns(panel: DataFrame, bars: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:
     """The panel rows with a missing return that the bars now supply. Stored returns stay."""
     waiting = panel.select(*PANEL_KEY, *RETURNS).filter(

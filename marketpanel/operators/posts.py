@@ -133,6 +133,11 @@ def rejected_payloads(payloads: Mapping[PostSource, DataFrame]) -> DataFrame:
     return stack(rejected).distinct()
 
 
+def sightings(payloads: Mapping[PostSource, DataFrame]) -> DataFrame:
+    """Every valid payload as a post, repeats included, before tagging and cutting its text."""
+    return stack(_sightings(source, rows) for source, rows in payloads.items())
+
+
 def first_arrivals(
     source: PostSource, payloads: DataFrame, assets: Sequence[Asset] = ()
 ) -> DataFrame:
@@ -152,8 +157,7 @@ def _first_posts(
     payloads: Mapping[PostSource, DataFrame], assets: Sequence[Asset], order: Sequence[str]
 ) -> DataFrame:
     """Repeats are dropped first, so each text is searched for assets only once."""
-    seen = stack(_sightings(source, rows) for source, rows in payloads.items())
-    posts = first_per_key(seen, BY_POST, order)
+    posts = first_per_key(sightings(payloads), BY_POST, order)
     untagged = [POST_SOURCES.index(source) for source in payloads if "asset" not in source.fields]
     if untagged:
         tag = F.get(mentioned_assets("text_body", assets), 0)

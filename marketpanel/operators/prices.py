@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import log_ratio, log_return
-from marketpanel.operators.series import Features, at_offset, over_rows, over_time
+from marketpanel.operators.series import at_offset, over_market
 from marketpanel.settings import BAR_SECONDS
 from marketpanel.sources.schemas import MOMENTA, PANEL_KEY, PRICE_FEATURES, PRICES, RETURNS
 
@@ -31,24 +31,19 @@ def with_bar_features(bars: DataFrame) -> DataFrame:
 
 def price_panel(bars: DataFrame) -> DataFrame:
     """Each bar's prices with the features that ingestion keeps current."""
-    lagged = _along_closes(bars.select(*PANEL_KEY, *PRICES), _momenta)
+    lagged = over_market(bars.select(*PANEL_KEY, *PRICES), _momenta)
     return with_bar_features(lagged).select(*PANEL_KEY, *SYNCED_COLUMNS)
 
 
-def price_panel_near_changes(bars: DataFrame) -> DataFrame:
-    """The rows of `price_panel` for the bars marked `changed` and the six bars after each."""
-
-    def features(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        reached = F.bool_or("changed").over(window.rowsBetween(-LOOKBACK_ROWS, 0))
-        return _momenta(rows, window).withColumn("reached", reached)
-
-    lagged = over_rows(bars, ["asset"], features, LOOKBACK_ROWS, carry=["close", "changed"])
-    return with_bar_features(lagged.filter("reached")).select(*PANEL_KEY, *SYNCED_COLUMNS)
+def reached_prices(bars: DataFrame) -> DataFrame:
+    """The prices and backward features of the bars marked `reached`. The others lend closes."""
+    derived = over_market(bars.select(*PANEL_KEY, *PRICES, "reached"), _volatility)
+    return with_bar_features(derived.filter("reached")).select(*PANEL_KEY, *PRICES, *PRICE_FEATURES)
 
 
 def realized_volatility(bars: DataFrame) -> DataFrame:
     """Each bar's return and the sample deviation of the last six, null unless all six exist."""
-    derived = _along_closes(bars.select(*PANEL_KEY, "close"), _volatility)
+    derived = over_market(bars.select(*PANEL_KEY, "close"), _volatility)
     return derived.select(*PANEL_KEY, "price_momentum_1", "realized_vol_6")
 
 
@@ -59,8 +54,7 @@ def forward_returns(bars: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFram
         return _returns(rows, window, bar_seconds)
 
     closes = bars.select(*PANEL_KEY, "close", _final_close())
-    ahead = max(RETURNS.values()) * bar_seconds
-    return over_time(closes, ["asset"], features, ahead=ahead).select(*PANEL_KEY, "close", *RETURNS)
+    return over_market(closes, features).select(*PANEL_KEY, "close", *RETURNS)
 
 
 def all_price_columns(bars: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:
@@ -70,7 +64,7 @@ def all_price_columns(bars: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFr
         return _volatility(_returns(rows, window, bar_seconds), window)
 
     prices = bars.select(*PANEL_KEY, *PRICES, _final_close())
-    derived = _along_closes(prices, features, ahead=max(RETURNS.values()) * bar_seconds)
+    derived = over_market(prices, features)
     return with_bar_features(derived).select(*PANEL_KEY, *PRICES, *RETURNS, *PRICE_FEATURES)
 
 
@@ -85,8 +79,8 @@ def changed_prices(old_bars: DataFrame, new_bars: DataFrame) -> DataFrame:
         bases = F.array(*(F.lag("close", back).over(window) for back in MOMENTA.values()))
         return _momenta(rows, window).withColumns({"prices": F.array(*PRICES), "bases": bases})
 
-    old = _along_closes(old_bars.select(*PANEL_KEY, *PRICES), fingerprints)
-    new = _along_closes(new_bars.select(*PANEL_KEY, *PRICES), fingerprints)
+    old = over_market(old_bars.select(*PANEL_KEY, *PRICES), fingerprints)
+    new = over_market(new_bars.select(*PANEL_KEY, *PRICES), fingerprints)
     before = old.selectExpr(*PANEL_KEY, "prices AS old_prices", "bases AS old_bases")
     kind = (
         F.when(F.col("old_prices").isNull(), "added")
@@ -100,10 +94,6 @@ def changed_prices(old_bars: DataFrame, new_bars: DataFrame) -> DataFrame:
     )
 
 
-def _along_closes(bars: DataFrame, features: Features, ahead: int = 0) -> DataFrame:
-    return over_rows(bars, ["asset"], features, LOOKBACK_ROWS, carry=["close"], ahead=ahead)
-
-
 def _final_close() -> Column:
     """The close, unless the bar was stored while still open."""
     return F.when(F.col("ingested_at") > F.col("ts_close"), F.col("close")).alias("final_close")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.bars import of_market
 from marketpanel.operators.joins import join_lookup
-from marketpanel.operators.keyed import first_per_key, stack
-from marketpanel.operators.series import over_rows
+from marketpanel.operators.keyed import stack
+from marketpanel.operators.prices import LOOKBACK_ROWS
+from marketpanel.operators.series import at_offset, over_market
 from marketpanel.settings import HOUR, OUTLIER_DEVIATIONS, STUDY_MARKET, Market
-from marketpanel.sources.schemas import PANEL_KEY
+from marketpanel.sources.schemas import PANEL_KEY, RETURNS
 
 # A close outside these multiples of the previous one is more likely a glitch than a move.
 MIN_CLOSE_RATIO = 0.33
@@ -18,25 +19,39 @@ MAX_CLOSE_RATIO = 3.0
 # The shortest step between bars that shows as more than 8.0 hours with one decimal.
 TIME_GAP_SECONDS = 28_980
 
+BAR_CHECKS = ("zero_volume", "ohlc_invalid", "duplicate_bar", "price_gap", "time_gap")
 OUTLIER_CHECKS = {"price_outlier": "price_momentum_1", "sentiment_outlier": "sentiment_mean"}
 
 
-def check_bars(
-    bars: DataFrame, market: Market = STUDY_MARKET, series: DataFrame | None = None
-) -> DataFrame:
-    """The findings of all five checks. The two gap checks look at `market` only.
+def check_bars(bars: DataFrame, market: Market = STUDY_MARKET) -> DataFrame:
+    """The findings of all five checks, from two scans. The gap checks look at `market` only."""
+    return stack([point_checks(bars), gaps(of_market(bars, market)).drop("previous_ts")])
 
-    If `bars` are only the recent ones, `series` gives the gap checks each asset's bar before them.
-    """
-    market_gaps = gaps(of_market(bars if series is None else series, market)).drop("previous_ts")
-    return stack([zero_volume(bars), invalid_prices(bars), duplicate_times(bars), market_gaps])
+
+def point_checks(bars: DataFrame) -> DataFrame:
+    """The three checks on an asset's bars at one time, from one aggregate."""
+    shape = F.struct((F.col("high") - F.col("low")).alias("height"), "high", "low")
+    per_time = bars.groupBy(*PANEL_KEY).agg(
+        F.bool_or(_is_idle()).alias("idle"),
+        F.min(F.when(_is_invalid(), shape)).alias("worst"),
+        F.count("*").alias("count"),
+    )
+    extremes = F.concat(F.lit("h="), "worst.high", F.lit(" l="), "worst.low")
+    idle = _finding("zero_volume", "warn", F.lit(0.0), F.lit("volume=0.0"))
+    invalid = _finding("ohlc_invalid", "error", F.col("worst.height"), extremes)
+    twice = _finding("duplicate_bar", "error", F.col("count"), F.concat(F.lit("count="), "count"))
+    found = F.array(
+        F.when(F.col("idle"), idle),
+        F.when(F.col("worst").isNotNull(), invalid),
+        F.when(F.col("count") > 1, twice),
+    )
+    failing = per_time.filter("idle OR worst IS NOT NULL OR count > 1")
+    return failing.select(*PANEL_KEY, F.inline(found)).filter(F.col("check_name").isNotNull())
 
 
 def zero_volume(bars: DataFrame) -> DataFrame:
     """Times at which some series of the asset has a bar without trades."""
-    idle = bars.filter((F.col("volume") == 0) | F.col("volume").isNull())
-    finding = _finding("zero_volume", "warn", F.lit(0.0), F.lit("volume=0.0"))
-    return idle.select(*PANEL_KEY).distinct().select(*PANEL_KEY, *finding)
+    return point_checks(bars.filter(_is_idle())).filter("check_name = 'zero_volume'")
 
 
 def invalid_prices(bars: DataFrame) -> DataFrame:
@@ -44,24 +59,19 @@ def invalid_prices(bars: DataFrame) -> DataFrame:
 
     Where several series fail at one time, the bar with the least high - low is reported.
     """
-    invalid = bars.filter(
-        (F.col("high") < F.col("low")) | (F.col("open") <= 0) | (F.col("close") <= 0)
-    ).select(*PANEL_KEY, "high", "low", (F.col("high") - F.col("low")).alias("height"))
-    detail = F.concat(F.lit("h="), "high", F.lit(" l="), "low")
-    return first_per_key(invalid, PANEL_KEY, ["height", "high"]).select(
-        *PANEL_KEY, *_finding("ohlc_invalid", "error", F.col("height"), detail)
-    )
+    return point_checks(bars.filter(_is_invalid())).filter("check_name = 'ohlc_invalid'")
 
 
 def duplicate_times(bars: DataFrame) -> DataFrame:
     """Times at which an asset has several bars, whichever exchanges and intervals they are of."""
-    repeated = bars.groupBy(*PANEL_KEY).count().filter(F.col("count") > 1)
-    detail = F.concat(F.lit("count="), "count")
-    return repeated.select(*PANEL_KEY, *_finding("duplicate_bar", "error", F.col("count"), detail))
+    return point_checks(bars).filter("check_name = 'duplicate_bar'")
 
 
-def gaps(bars: DataFrame) -> DataFrame:
-    """Jumps in price or time from an asset's previous bar, whose ts_open is `previous_ts`."""
+def gaps(bars: DataFrame, where: str = "true") -> DataFrame:
+    """Jumps in price or time from an asset's previous bar, whose ts_open is `previous_ts`.
+
+    Only the bars for which `where` holds are judged.
+    """
 
     def steps(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumns(
@@ -76,11 +86,12 @@ def gaps(bars: DataFrame) -> DataFrame:
     price_gap = _finding("price_gap", "warn", ratio, F.format_string("ratio=%.2f", ratio))
     time_gap = _finding("time_gap", "warn", hours, F.format_string("gap_hours=%.1f", hours))
     found = F.array(
-        F.when(~ratio.between(MIN_CLOSE_RATIO, MAX_CLOSE_RATIO), F.struct(*price_gap)),
-        F.when(elapsed >= TIME_GAP_SECONDS, F.struct(*time_gap)),
+        F.when(~ratio.between(MIN_CLOSE_RATIO, MAX_CLOSE_RATIO), price_gap),
+        F.when(elapsed >= TIME_GAP_SECONDS, time_gap),
     )
     return (
-        over_rows(bars.select(*PANEL_KEY, "close"), ["asset"], steps, rows_back=1, carry=["close"])
+        over_market(bars, steps)
+        .filter(where)
         .select(*PANEL_KEY, F.inline(found), "previous_ts")
         .filter(F.col("check_name").isNotNull())
     )
@@ -110,10 +121,61 @@ def outliers(panel: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFr
     )
 
 
-def _finding(check: str, severity: str, observed: Column, detail: Column) -> list[Column]:
-    return [
+def log_report(quality_log: DataFrame, last_run: int) -> DataFrame:
+    """Per bar check and for 'all' the log: rows, those found at `last_run` or not, and assets."""
+    names = quality_log.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit([*BAR_CHECKS, "all"])).alias("check_name")
+    )
+    counted = quality_log.withColumn("check_name", F.explode(F.array("check_name", F.lit("all"))))
+    counts = counted.groupBy("check_name").agg(
+        F.count("*").alias("log_rows"),
+        F.count_if(F.col("logged_at") >= last_run).alias("standing"),
+        F.count_if(F.col("logged_at") < last_run).alias("mended"),
+        F.count_distinct("asset").alias("assets"),
+    )
+    return names.join(counts, "check_name", "full").fillna(0)
+
+
+def panel_flags(bars: DataFrame, findings: DataFrame, market: Market = STUDY_MARKET) -> DataFrame:
+    """Each of the market's bars with its failed `checks`, and what they put in doubt.
+
+    A bar with invalid prices or a price gap is suspect. That taints the backward features of the
+    rows that look back to it and the forward returns that start or end at it. `spans_gap` marks
+    features that are measured across missing bars.
+    """
+
+    def flags(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        later = (at_offset("suspect", window, n * market.bar_seconds) for n in RETURNS.values())
+        end_suspect = F.greatest(*later)
+        time_gap = F.array_contains("checks", "time_gap")
+        return rows.select(
+            *PANEL_KEY,
+            "checks",
+            F.bool_or("suspect").over(window.rowsBetween(-LOOKBACK_ROWS, 0)),
+            F.bool_or(time_gap).over(window.rowsBetween(1 - LOOKBACK_ROWS, 0)),
+            end_suspect.isNotNull() & (end_suspect | F.col("suspect")),
+        ).toDF(*PANEL_KEY, "checks", "features_suspect", "spans_gap", "returns_suspect")
+
+    names = F.sort_array(F.collect_set("check_name")).alias("checks")
+    failed = findings.groupBy(*PANEL_KEY).agg(names)
+    checked = of_market(bars, market).select(*PANEL_KEY).join(failed, list(PANEL_KEY), "left")
+    checked = checked.withColumn("checks", F.coalesce("checks", F.array()))
+    suspect = F.arrays_overlap("checks", F.lit(["ohlc_invalid", "price_gap"]))
+    return over_market(checked.withColumn("suspect", suspect), flags)
+
+
+def _is_idle() -> Column:
+    return (F.col("volume") == 0) | F.col("volume").isNull()
+
+
+def _is_invalid() -> Column:
+    return (F.col("high") < F.col("low")) | (F.col("open") <= 0) | (F.col("close") <= 0)
+
+
+def _finding(check: str, severity: str, observed: Column, detail: Column) -> Column:
+    return F.struct(
         F.lit(check).alias("check_name"),
         F.lit(severity).alias("severity"),
         observed.cast("double").alias("observed"),
         detail.alias("detail"),
-    ]
+    )

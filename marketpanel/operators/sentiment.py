@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from marketpanel.functions.numeric import polarity
 from marketpanel.functions.times import bar_start, epoch, utc_date
 from marketpanel.operators import series
-from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import stack
 from marketpanel.operators.ranking import aggregate_with_medians
 from marketpanel.operators.series import STRETCH, at_offset, over_time, stretch_of
@@ -106,19 +105,19 @@ def sentiment_bars(scored: DataFrame, as_of: int, bar_seconds: int = BAR_SECONDS
 
 def repaired_bars(stored: DataFrame, fresh: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:
     """Fresh levels with their changes, and the stored bars whose changes they alter."""
-    reach = max(VELOCITIES.values()) * bar_seconds
-    spans = fresh.groupBy("asset").agg(
-        (F.min("ts_open") - reach).alias("_first"), (F.max("ts_open") + reach).alias("_last")
+    key, reach = list(SENTIMENT_BARS.key), max(VELOCITIES.values())
+    nearby = (
+        fresh.select(*key, F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("_step"))
+        .withColumn("ts_open", F.col("ts_open") + F.col("_step") * bar_seconds)
+        .groupBy(*key)
+        .agg(F.max("_step").alias("_latest"), F.bool_or(F.col("_step") == 0).alias("_fresh"))
     )
     changes = F.array(*SENTIMENT_CHANGES)
-    neighbours = (
-        join_lookup(stored, spans, ["asset"])
-        .filter(F.col("ts_open").between(F.col("_first"), F.col("_last")))
-        .join(fresh, list(SENTIMENT_BARS.key), "left_anti")
-        .withColumn("_stored_changes", changes)
-    )
+    neighbours = stored.join(nearby.filter("NOT _fresh"), key).withColumn("_stored", changes)
     recomputed = with_changes(stack([fresh, neighbours]), bar_seconds)
-    return recomputed.filter(~changes.eqNullSafe(F.col("_stored_changes"))).select(*stored.columns)
+    # A bar that only precedes fresh ones lends its mean, but lacks its own predecessors here.
+    altered = (F.col("_latest") > 0) & ~changes.eqNullSafe(F.col("_stored"))
+    return recomputed.filter(F.col("_stored").isNull() | altered).select(*stored.columns)
 
 
 def overall_signals(scored: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:

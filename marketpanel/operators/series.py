@@ -31,6 +31,14 @@ def at_offset(value: Column | str, window: WindowSpec, seconds: int) -> Column:
     return F.max(value).over(window.rangeBetween(seconds, seconds))
 
 
+def over_market(bars: DataFrame, features: Features) -> DataFrame:
+    """Add window features along each asset's bars in one market, with one scan and one shuffle.
+
+    The calendar bounds such a series, at 2,190 rows a year for 4-hour bars, so it is not cut.
+    """
+    return features(on_all_cores(bars, "asset"), Window.partitionBy("asset").orderBy("ts_open"))
+
+
 def over_time(
     rows: DataFrame, series: Sequence[str], features: Features, back: int = 0, ahead: int = 0
 ) -> DataFrame:
@@ -42,20 +50,14 @@ def over_time(
 
 
 def over_rows(
-    rows: DataFrame,
-    series: Sequence[str],
-    features: Features,
-    rows_back: int,
-    carry: Sequence[str] = (),
-    ahead: int = 0,
+    rows: DataFrame, series: Sequence[str], features: Features, rows_back: int
 ) -> DataFrame:
-    """Add window features that look `rows_back` rows back, across gaps of any length.
+    """Add window features that look at ts_open `rows_back` rows back, across gaps of any length.
 
-    Of those earlier rows the features may use ts_open and the `carry` columns. They may also
-    look `ahead` seconds forward. A series has at most one row per ts_open.
+    A series has at most one row per ts_open.
     """
-    earlier = _rows_before_stretches(rows, series, rows_back, carry)
-    stretches = _with_margins(rows, 0, ahead).unionByName(earlier, allowMissingColumns=True)
+    earlier = _rows_before_stretches(rows, series, rows_back)
+    stretches = _with_margins(rows, 0, 0).unionByName(earlier, allowMissingColumns=True)
     return _evaluate(stretches, series, features)
 
 
@@ -89,18 +91,16 @@ def _with_margins(rows: DataFrame, back: int, ahead: int) -> DataFrame:
     return rows.withColumn(STRETCH, F.explode(F.sequence(stretch_of(-ahead), stretch_of(back))))
 
 
-def _rows_before_stretches(
-    rows: DataFrame, series: Sequence[str], count: int, carry: Sequence[str]
-) -> DataFrame:
+def _rows_before_stretches(rows: DataFrame, series: Sequence[str], count: int) -> DataFrame:
     """For each stretch, the `count` rows before it. Only the tails of stretches are shuffled."""
     from_end = Window.partitionBy(*series, STRETCH).orderBy(F.desc("ts_open"))
     tails = (
-        rows.select(*series, "ts_open", *carry, stretch_of().alias(STRETCH))
+        rows.select(*series, "ts_open", stretch_of().alias(STRETCH))
         .withColumn("_place", F.row_number().over(from_end))
         .filter(F.col("_place") <= count)
     )
     in_order = Window.partitionBy(*series).orderBy("ts_open")
-    before = F.collect_list(F.struct("ts_open", *carry)).over(in_order.rowsBetween(-count, -1))
+    before = F.collect_list(F.struct("ts_open")).over(in_order.rowsBetween(-count, -1))
     opens_stretch = F.lag(STRETCH).over(in_order) != F.col(STRETCH)
     handed_on = tails.withColumn("_before", F.when(opens_stretch, before))
     return handed_on.select(*series, STRETCH, F.inline("_before"))

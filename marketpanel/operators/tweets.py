@@ -51,7 +51,7 @@ def search_archive(
     assets: Sequence[Asset],
     since: int,
     until: int,
-    max_tweets: int = 1000,
+    max_tweets: int | None = 1000,
     min_likes: int = MIN_LIKES,
 ) -> DataFrame:
     """The liked ones among each asset's newest `max_tweets` matches. Ranks keep their gaps."""
@@ -60,7 +60,7 @@ def search_archive(
 
 
 def search_live(
-    tweets: DataFrame, assets: Sequence[Asset], since: int, max_tweets: int = LIVE_RESULTS
+    tweets: DataFrame, assets: Sequence[Asset], since: int, max_tweets: int | None = LIVE_RESULTS
 ) -> DataFrame:
     """Each asset's newest `max_tweets` matches among the live search's tweets."""
     matches = _matches(
@@ -128,7 +128,10 @@ def _matches(tweets: DataFrame, wanted: Column, assets: Column, *extra: Column)
     return latest.withColumn("asset", F.explode("assets")).drop("assets")
 
 
-def _newest(matches: DataFrame, limit: int) -> DataFrame:
+def _newest(matches: DataFrame, limit: int | None) -> DataFrame:
+    """Without a limit all matches stay, unranked."""
+    if limit is None:
+        return matches.withColumn("result_rank", F.lit(None).cast("bigint"))
     return top_per_group(matches, ["asset"], [F.desc("created_at")], "id", limit, "result_rank")
 
 

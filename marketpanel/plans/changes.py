@@ -2,57 +2,99 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpanel.operators.bars import of_market
 from marketpanel.operators.joins import join_lookup
-from marketpanel.operators.keyed import stack
-from marketpanel.operators.ranking import top_per_group
 from marketpanel.session import checkpoint
-from marketpanel.settings import DAY
-from marketpanel.sources.schemas import PANEL_KEY
+from marketpanel.settings import DAY, Market
+from marketpanel.sources.schemas import PANEL_KEY, series_ends_of
 from marketpanel.sources.store import Table
 
-# How far before a change the earlier bars are looked for at first.
-_USUAL_REACH = 14 * DAY
+# How far from a change its neighbouring bars are looked for at first.
+_USUAL_REACH = 7 * DAY
+
+
+def series_ends(table: Table) -> DataFrame:
+    """The `first_ts` and `last_ts` of each series in a table of bars.
+
+    They are kept in a small table, which catches up from the bars written since it was last used.
+    """
+    ends = table.store.table(series_ends_of(table.shape))
+    known, current = ends.progress(table.shape.name), table.version().number
+    if table.has_writes_after(known):
+        written = table.rows_written_after(known)
+        bars = table.read() if written is None else written
+        spans = bars.selectExpr(*ends.shape.key, "ts_open AS first_ts", "ts_open AS last_ts")
+        spans = spans if written is None else spans.union(ends.read())
+        widest = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+        ends.rebuild(spans.groupBy(*ends.shape.key).agg(*widest), {table.shape.name: current})
+    return ends.read()
 
 
-def bars_from_first_change(
-    table: Table,
-    changed: DataFrame,
-    rows_back: int,
-    select: Callable[[DataFrame], DataFrame] = lambda bars: bars,
+def bars_near_changes(
+    table: Table, changed: DataFrame, rows: int, market: Market | None = None
 ) -> DataFrame:
-    """Each changed asset's bars from its earliest change on, and the `rows_back` bars before them.
+    """The stored bars at the `changed` assets and times, and the `rows` bars on either side.
 
-    The column `changed` marks the bars that arrived, and `context` those earlier ones. `select`
-    narrows the table to one series per asset. Old partitions are read only if some asset has too
-    few recent bars, because it is new or comes back from a long gap.
+    `reached` marks a changed bar and the `rows` bars after it. `market` narrows the table to one
+    series per asset. Only the partitions within a week of some change are opened, unless a series
+    goes on beyond a longer gap.
     """
-    (earliest,) = changed.agg(F.min("ts_open")).first()
-    if earliest is None:
-        unmarked = {"changed": F.lit(False), "context": F.lit(False)}
-        return select(table.read(notes=True)).limit(0).withColumns(unmarked)
-
-    horizon = earliest - _USUAL_REACH
-    starts = changed.groupBy("asset").agg(F.min("ts_open").alias("start"))
-    near = join_lookup(select(table.read(notes=True, since=horizon)), starts, ["asset"])
-    is_earlier = F.col("ts_open") < F.col("start")
+
+    def in_market(series: DataFrame) -> DataFrame:
+        return series if market is None else of_market(series, market)
+
+    def around(episodes: DataFrame) -> DataFrame:
+        stored = in_market(table.read_spans(episodes, lane=market and market.interval))
+        return checkpoint(_nearest(join_lookup(stored, episodes, ["asset"]), rows))
+
+    episodes = checkpoint(_episodes(changed))
+    bars = around(episodes)
+    widened = checkpoint(_widened(episodes, bars, in_market(series_ends(table)), rows))
+    if not widened.isEmpty():
+        bars = bars.union(around(widened))
+
     arrived = changed.select(*PANEL_KEY, F.lit(True).alias("changed"))
-    later = near.filter(~is_earlier).join(arrived, list(PANEL_KEY), "left")
-    bars = checkpoint(stack([later, _last_bars(near.filter(is_earlier), rows_back)]))
+    marked = bars.join(arrived, list(PANEL_KEY), "left").repartition("asset")
+    recent = Window.partitionBy("asset").orderBy("ts_open").rowsBetween(-rows, 0)
+    reached = (F.count("changed").over(recent) > 0).alias("reached")
+    return marked.dropDuplicates(list(PANEL_KEY)).select(*table.shape.file_columns, reached)
+
+
+def _episodes(changed: DataFrame) -> DataFrame:
+    """Each asset's runs of nearby changes from `start` to `end`, and the span to read for each."""
+    in_order = Window.partitionBy("asset").orderBy("ts_open")
+    pause = F.col("ts_open") - F.lag("ts_open").over(in_order) > 2 * _USUAL_REACH
+    numbered = changed.withColumn("pause", pause).select(
+        *PANEL_KEY, F.count_if("pause").over(in_order).alias("episode")
+    )
+    start, end = F.min("ts_open"), F.max("ts_open")
+    return numbered.groupBy("asset", "episode").agg(
+        start.alias("start"),
+        end.alias("end"),
+        (start - _USUAL_REACH).alias("first"),
+        (end + _USUAL_REACH).alias("last"),
+    )
+
 
-    lacking = bars.groupBy("asset").agg((rows_back - F.count("back")).alias("lacks"))
-    short = lacking.filter(F.col("lacks") > 0)
-    if not short.isEmpty():
-        history = select(table.read(notes=True)).filter(F.col("ts_open") < horizon)
-        old = join_lookup(history, short, ["asset"])
-        bars = stack([bars, checkpoint(_last_bars(old, rows_back).filter("back <= lacks"))])
-    marks = {"changed": F.col("changed").isNotNull(), "context": F.col("back").isNotNull()}
-    return bars.withColumns(marks).drop("start", "back", "lacks")
+def _nearest(bars: DataFrame, rows: int) -> DataFrame:
+    """The bars inside each episode, and the nearest `rows` on each `side` of it."""
+    time = F.col("ts_open")
+    side = F.when(time < F.col("start"), -1).when(time > F.col("end"), 1).otherwise(0)
+    outwards = Window.partitionBy("asset", "episode", "side").orderBy(F.col("side") * time)
+    spanned = bars.filter(time.between(F.col("first"), F.col("last"))).withColumn("side", side)
+    ranked = spanned.withColumn("place", F.row_number().over(outwards))
+    return ranked.filter((F.col("side") == 0) | (F.col("place") <= rows))
 
 
-def _last_bars(bars: DataFrame, count: int) -> DataFrame:
-    return top_per_group(bars, ["asset"], [F.desc("ts_open")], "ts_open", count, "back")
+def _widened(episodes: DataFrame, bars: DataFrame, ends: DataFrame, rows: int) -> DataFrame:
+    """The episodes that lack bars on a side where the series goes on, spanning to its end."""
+    before, after = (F.count_if(F.col("side") == side) >= rows for side in (-1, 1))
+    found = bars.groupBy("asset", "episode").agg(before.alias("before"), after.alias("after"))
+    first = F.when(F.col("before"), F.col("first")).otherwise(F.least("first", "first_ts"))
+    last = F.when(F.col("after"), F.col("last")).otherwise(F.greatest("last", "last_ts"))
+    judged = episodes.join(found, ["asset", "episode"], "left").join(ends, "asset")
+    wider = judged.filter((first < F.col("first")) | (last > F.col("last")))
+    return wider.withColumns({"first": first, "last": last}).select(*episodes.columns)

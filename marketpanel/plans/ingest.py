@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from marketpanel.operators.assets import choose_assets, tracked_assets
-from marketpanel.operators.coverage import asset_summary
+from marketpanel.operators.coverage import asset_summary, counts_per_asset
 from marketpanel.plans import posts, prices, quality, setup
+from marketpanel.plans.posts import Feeds, TweetSearch
 from marketpanel.session import together
-from marketpanel.settings import DEFAULT_ASSETS, GENERAL_COMMUNITIES, STUDY_MARKET, Asset, Market
+from marketpanel.settings import ARCHIVE_DAYS, DEFAULT_ASSETS, STUDY_MARKET, Asset, Market
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import ASSET_UNIVERSE, TWEETS_API
+from marketpanel.sources.schemas import ASSET_UNIVERSE, TWEETS_API, TWEETS_ARCHIVE
 from marketpanel.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -23,20 +24,39 @@ log = logging.getLogger(__name__)
 MODES = ("backfill", "incremental")
 SOURCES = ("prices", "reddit", "twitter")
 
-# With `heads_only`: the feed that each mode reads, and how far down per kind of community.
+# What each mode reads unless told otherwise: its feed, its days of archive, its sources of tweets.
 MODE_FEEDS = {"backfill": "top_day", "incremental": "hot"}
-GENERAL_FEED_LIMIT = 200
-ASSET_FEED_LIMIT = 100
+MODE_ARCHIVE_DAYS = {"backfill": ARCHIVE_DAYS, "incremental": 1}
+MODE_TWEET_SOURCES = {"backfill": ("archive", "live"), "incremental": ("live", "archive")}
+TWEET_SOURCES = {"archive": TWEETS_ARCHIVE, "live": TWEETS_API}
+
+
+class SourcesFailed(RuntimeError):
+    """An ingestion run finished, but without some of its sources."""
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What a run left in the store, and the error of each source that did not load."""
+    """What a run did and left in the store, and the error of each source that did not load.
+
+    `coverage` sums up the store per asset. `activity` has each asset's bars loaded, posts added
+    and findings in this run, beside its bars and log rows afterwards.
+    """
 
     coverage: DataFrame
+    activity: DataFrame
+    bars_loaded: int
     findings: int
+    log_rows: int
     failures: dict[str, Exception]
 
+    def complete(self) -> IngestReport:
+        """This report if every source loaded. Raises `SourcesFailed` otherwise."""
+        if self.failures:
+            names, cause = ", ".join(sorted(self.failures)), next(iter(self.failures.values()))
+            raise SourcesFailed(f"these sources did not load: {names}") from cause
+        return self
+
 
 def listed_assets(landing: DataFolder) -> list[Asset]:
     """The assets of the folder's universe table, or the default list if it has none."""
@@ -52,17 +72,18 @@ def ingest(
     as_of: int,
     symbols: Sequence[str] | None = None,
     skip: Collection[str] = (),
-    heads_only: bool = False,
+    feeds: Feeds | None = None,
     market: Market = STUDY_MARKET,
     check_since: int | None = None,
+    search: TweetSearch = TweetSearch(),
 ) -> IngestReport:
     """Load what has landed, check the bars and summarize the store.
 
     'backfill' loads a year of prices and a month of archived tweets. 'incremental' resumes each
-    price series and adds the last hours of live tweets, or yesterday's archive where no live search
-    is collected. Both take everything that qualifies, or with `heads_only` just the head of each
-    community's feed and of each asset's keyword search. `symbols` limits the run to those assets,
-    and `skip` names sources to leave out. The checks cover all bars, or those from `check_since`.
+    price series and adds the last hours of live tweets. Where only the other source of tweets has
+    landed, that one is used, and `search` can choose both source and range. With `feeds`, posts
+    come through community feeds and keyword search. `symbols` limits the run to those assets, and
+    `skip` names sources to leave out. The checks cover all bars, or those new since `check_since`.
 
     Sources load side by side, and one that fails does not stop the others. Every write is atomic
     and keyed, so running again after a stop loses and repeats nothing.
@@ -71,68 +92,79 @@ def ingest(
         raise ValueError(f"mode {mode!r} is not one of {list(MODES)}")
     if unknown := sorted(set(skip) - set(SOURCES)):
         raise ValueError(f"cannot skip {unknown}; the sources are {list(SOURCES)}")
+    if search.source not in (None, *TWEET_SOURCES):
+        raise ValueError(f"tweet source {search.source!r} is not one of {list(TWEET_SOURCES)}")
+    # A fault in the settings is no source's failure, so it stops the run before anything loads.
+    assets = choose_assets(listed_assets(landing), symbols)
+    setup.claim_panel(store, market)
     setup.create_tables(store)
 
     failures: dict[str, Exception] = {}
+    nothing = store.spark.range(0).selectExpr("'' AS asset")
 
-    def attempt(source: str, step: Callable[..., object], *arguments: object) -> None:
-        if source in skip:
-            return
+    def attempt(source: str, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
         try:
-            step(store, *arguments)
+            return nothing if source in skip else step(store, *arguments)
         except Exception as failure:
             log.exception("%s did not load; the other sources continue", source)
             failures[source] = failure
+            return nothing
+
+    def check_bars() -> tuple[DataFrame, int, int]:
+        found = quality.log_bar_findings(store, as_of, market, check_since)
+        return found, *quality.report_sizes(store, found)
 
-    def update_prices() -> int:
+    def update_prices() -> tuple[DataFrame, int, DataFrame, int, int]:
         load_bars = prices.backfill_bars if mode == "backfill" else prices.resume_bars
-        attempt("prices", load_bars, landing, as_of, symbols, market)
-        found, _ = together(
-            store.spark,
-            lambda: quality.check_bars(store, as_of, market, check_since),
-            lambda: attempt("prices", prices.sync_panel, as_of, symbols, market),
-        )
-        return found
+        loaded = attempt("prices", load_bars, landing, as_of, symbols, market)
+        sync = partial(attempt, "prices", prices.sync_panel, as_of, symbols, market)
+        count, checked, _ = together(store.spark, loaded.count, check_bars, sync)
+        log.info("loaded %d bars", count)
+        return loaded, count, *checked
 
-    feed = MODE_FEEDS[mode] if heads_only else None
-    findings, *_ = together(
+    (loaded, bars_loaded, found, findings, log_rows), reddit, twitter = together(
         store.spark,
         update_prices,
-        lambda: attempt("reddit", _load_reddit, landing, as_of, symbols, feed),
-        lambda: attempt("twitter", _load_twitter, landing, as_of, symbols, mode, heads_only),
+        lambda: attempt("reddit", _reddit_job(mode, feeds), landing, assets, as_of),
+        lambda: attempt(
+            "twitter", _twitter_job(landing, mode, assets, symbols, feeds, search), landing, as_of
+        ),
     )
     setup.register_views(store)
-    tables = (store.bars, store.panel, store.posts, store.quality_log)
-    return IngestReport(asset_summary(*(t.read() for t in tables), market), findings, failures)
+    bars, panel, stored_posts, logged = (
+        table.read() for table in (store.bars, store.panel, store.posts, store.quality_log)
+    )
+    done = {"bars_loaded": loaded, "reddit_added": reddit, "twitter_added": twitter}
+    activity = counts_per_asset({**done, "findings": found, "bars": bars, "log_rows": logged})
+    coverage = asset_summary(bars, panel, stored_posts, logged, market)
+    return IngestReport(coverage, activity, bars_loaded, findings, log_rows, failures)
 
 
-def _load_reddit(
-    store: Store, landing: DataFolder, as_of: int, symbols: Sequence[str] | None, feed: str | None
-) -> None:
-    assets = choose_assets(listed_assets(landing), symbols)
-    load = partial(posts.load_submissions, store, landing, assets, as_of)
-    if feed is None:
-        load()
-    else:
-        load(feed, GENERAL_FEED_LIMIT, GENERAL_COMMUNITIES)
-        load(feed, ASSET_FEED_LIMIT, [name for asset in assets for name in asset.subreddits])
+def _reddit_job(mode: str, feeds: Feeds | None) -> Callable[..., DataFrame]:
+    if feeds is None:
+        return posts.load_submissions
+    return partial(posts.load_feeds, feed=MODE_FEEDS[mode], feeds=feeds)
 
 
-def _load_twitter(
-    store: Store,
+def _twitter_job(
     landing: DataFolder,
-    as_of: int,
-    symbols: Sequence[str] | None,
     mode: str,
-    by_keywords: bool,
-) -> None:
-    if mode == "backfill":
-        load = posts.load_archive_tweets
-    elif landing.holds(TWEETS_API):
-        load = posts.load_live_tweets
-    else:
-        load = partial(posts.load_archive_tweets, lookback_days=1)
-    if by_keywords:
-        load(store, landing, as_of, search_for=choose_assets(listed_assets(landing), symbols))
+    assets: Sequence[Asset],
+    symbols: Sequence[str] | None,
+    feeds: Feeds | None,
+    search: TweetSearch,
+) -> Callable[..., DataFrame]:
+    preferred = MODE_TWEET_SOURCES[mode]
+    landed = (name for name in preferred if landing.holds(TWEET_SOURCES[name]))
+    live = (search.source or next(landed, preferred[0])) == "live"
+    if live:
+        load = partial(posts.load_live_tweets, hours=search.hours)
     else:
-        load(store, landing, as_of, symbols=symbols)
+        days = {"lookback_days": MODE_ARCHIVE_DAYS[mode], "since": search.since}
+        load = partial(
+            posts.load_archive_tweets, min_likes=search.min_likes, until=search.until, **days
+        )
+    if feeds is None:
+        return partial(load, symbols=symbols)
+    limit = feeds.live_limit if live else feeds.archive_limit
+    return partial(load, search_for=assets, limit=limit, as_last_seen=True)

@@ -11,31 +11,97 @@ from pyspark.sql import functions as F
 from marketpanel.functions.times import epoch
 from marketpanel.operators import panel
 from marketpanel.operators.bars import of_market
+from marketpanel.operators.joins import having_keys
+from marketpanel.operators.prices import LOOKBACK_ROWS, forward_returns, reached_prices
 from marketpanel.operators.scores import scored_posts
-from marketpanel.operators.sentiment import overall_bars, overall_signals, sentiment_bars
-from marketpanel.plans import posts, prices, scoring, setup
+from marketpanel.operators.sentiment import overall_bars, overall_signals
+from marketpanel.plans import posts, prices, scoring, sentiment, setup
+from marketpanel.plans.changes import bars_near_changes
+from marketpanel.plans.intake import receive
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import SCORING_MODEL, STUDY_MARKET, Asset, Market
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import VELOCITIES
-from marketpanel.sources.store import Store
+from marketpanel.sources.schemas import BY_POST, CANDLE_PAGES, PANEL_KEY, RETURNS, VELOCITIES
+from marketpanel.sources.store import Store, Table
+from marketpanel.sources.versions import Progress
 
 
 def rebuild(
-    store: Store, as_of: int, model: str = SCORING_MODEL, market: Market = STUDY_MARKET
+    store: Store,
+    as_of: int,
+    model: str = SCORING_MODEL,
+    market: Market = STUDY_MARKET,
+    replace: bool = False,
 ) -> DataFrame:
-    """Rebuild the sentiment bars and the whole panel from stored bars, posts and scores."""
-    scored = scored_posts(store.posts.read(), store.scores.read(), store.runs.read())
-    moods = sentiment_bars(scored, as_of, market.bar_seconds)
+    """Rebuild the sentiment bars and the panel from stored bars, posts and scores; return it.
+
+    Loaded history that the store cannot rebuild stays, be it whole rows or one side of a row.
+    Only with `replace` is it discarded.
+    """
+    setup.claim_panel(store, market)
+    sentiment.build_bars(store, as_of, bar_seconds=market.bar_seconds)
+    _write_whole(store, as_of, model, market, replace)
+    setup.register_views(store)
+    return store.panel.read()
+
 
-    def write_panel() -> DataFrame:
-        bars = of_market(store.bars.read(), market)
-        signals = overall_bars(moods, model)
-        return store.panel.rebuild(panel.build_panel(bars, signals, as_of, market.bar_seconds))
+def update(
+    store: Store,
+    landing: DataFolder,
+    assets: Sequence[Asset],
+    scorer: scoring.Scorer,
+    run_id: str,
+    as_of: int,
+    market: Market = STUDY_MARKET,
+) -> DataFrame:
+    """Take in landed candles and posts, score the unscored, and return the up-to-date panel.
 
-    written, _ = together(store.spark, write_panel, lambda: store.sentiment_bars.rebuild(moods))
+    Each derived table recomputes only what the rows written since its last update can affect, and
+    records how far it got. So a restart completes a stopped update, and a repeat changes nothing.
+    """
+
+    def update_sentiment() -> None:
+        posts.load_everything(store, landing, assets)
+        scoring.score_posts(store, scorer, run_id, as_of, backlog_only=True)
+        sentiment.catch_up(store, as_of, market.bar_seconds)
+
+    setup.claim_panel(store, market)
+    pages = receive(store, landing, CANDLE_PAGES)
+    together(store.spark, partial(prices.upsert_pages, store, pages, as_of), update_sentiment)
+    catch_up(store, as_of, scorer.model_name, market)
     setup.register_views(store)
-    return written
+    return store.panel.read()
+
+
+def catch_up(
+    store: Store, as_of: int, model: str = SCORING_MODEL, market: Market = STUDY_MARKET
+) -> None:
+    """Carry new and corrected bars and sentiment bars to every panel column that they reach."""
+    sources = _sources(store, model)
+    known = {table: store.panel.progress(name) for name, table in sources.items()}
+    if not any(table.has_writes_after(number) for table, number in known.items()):
+        return
+    progress = _progress(store, model, market)
+    bars, moods = (table.keys_written_after(number) for table, number in known.items())
+    if bars is None or moods is None:
+        _write_whole(store, as_of, model, market)
+        return
+
+    def merge(rows: DataFrame, fill: Sequence[str] = (), done: Progress | None = None) -> None:
+        stamped = rows.withColumn("updated_at", epoch(as_of))
+        store.panel.upsert(stamped, fill, stamp="updated_at", progress=done)
+
+    changed, moods = of_market(bars, market), overall_bars(moods, model)
+    nearby, returns, signals = together(
+        store.spark,
+        lambda: bars_near_changes(store.bars, changed, LOOKBACK_ROWS, market),
+        lambda: _returns_through(store, changed, market),
+        lambda: having_keys(store.sentiment_bars.read_beside(moods), moods, moods.columns),
+    )
+    flags = {"has_price": F.lit(True), "sentiment_quality": F.lit("missing")}
+    merge(reached_prices(nearby).withColumns(flags), fill=["sentiment_quality"])
+    merge(returns)
+    merge(panel.sentiment_side(signals), done=progress)
 
 
 def build_from_landing(
@@ -69,13 +135,17 @@ def merge_sentiment(
 
     With `since`, only bars opening from then on are merged, and older posts are not read.
     """
+    claim = setup.claim_panel(store, market)
     reach = max(VELOCITIES.values()) * market.bar_seconds
     recent = store.posts.read(since=None if since is None else since - reach)
-    scored = scored_posts(recent, store.scores.read(), store.runs.read(), model)
+    scores = store.scores.read()
+    if since is not None:
+        scores = having_keys(scores, recent, BY_POST)
+    scored = scored_posts(recent, scores, store.runs.read(), model)
     fresh = panel.sentiment_side(overall_signals(scored, market.bar_seconds))
     if since is not None:
         fresh = fresh.filter(F.col("ts_open") >= since)
-    store.panel.upsert(fresh.withColumn("updated_at", epoch(as_of)))
+    store.panel.upsert(fresh.withColumn("updated_at", epoch(as_of)), progress=claim)
 
 
 def fill_returns(
@@ -85,8 +155,45 @@ def fill_returns(
 
     With `since`, only rows from that time on are looked at.
     """
+    setup.claim_panel(store, market)
     rows, bars = store.panel.read(since=since), of_market(store.bars.read(since=since), market)
     filled = checkpoint(panel.filled_returns(rows, bars, market.bar_seconds))
     stamped = filled.withColumn("updated_at", epoch(as_of))
     store.panel.upsert(stamped.drop("filled"))
     return stamped
+
+
+def _sources(store: Store, model: str) -> dict[str, Table]:
+    return {"all columns of bars": store.bars, f"sentiment bars of {model}": store.sentiment_bars}
+
+
+def _progress(store: Store, model: str, market: Market) -> Progress:
+    versions = {name: table.version().number for name, table in _sources(store, model).items()}
+    return {**setup.claim_panel(store, market), **versions}
+
+
+def _write_whole(
+    store: Store, as_of: int, model: str, market: Market, replace: bool = False
+) -> None:
+    progress = _progress(store, model, market)
+    bars = of_market(store.bars.read(), market)
+    signals = overall_bars(store.sentiment_bars.read(), model)
+    built = panel.build_panel(bars, signals, as_of, market.bar_seconds)
+    if replace:
+        store.panel.rebuild(built, progress)
+    else:
+        store.panel.merge(built, panel.over_history, progress)
+
+
+def _returns_through(store: Store, changed: DataFrame, market: Market) -> DataFrame:
+    """The forward returns of the bars from which one starts or ends at a changed bar."""
+
+    def shifted(keys: DataFrame, way: int) -> DataFrame:
+        steps = (F.col("ts_open") + way * n * market.bar_seconds for n in (0, *RETURNS.values()))
+        return keys.select("asset", F.explode(F.array(*steps)).alias("ts_open")).distinct()
+
+    starts = checkpoint(shifted(changed, -1))
+    needed = shifted(starts, 1)
+    nearby = store.bars.read_spans(needed, "ts_open", "ts_open", market.interval)
+    bars = having_keys(of_market(nearby, market), needed, PANEL_KEY)
+    return forward_returns(bars, market.bar_seconds).join(starts, list(PANEL_KEY), "left_semi")

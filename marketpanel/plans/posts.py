@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.times import epoch
 from marketpanel.operators import reddit, tweets
 from marketpanel.operators.joins import join_lookup
+from marketpanel.operators.keyed import last_per_key
 from marketpanel.operators.posts import (
     ARCHIVE_TWEETS,
     COMMENTS,
@@ -22,12 +24,68 @@ from marketpanel.operators.posts import (
 )
 from marketpanel.plans.intake import among, quarantine_posts, receive
 from marketpanel.session import together
-from marketpanel.settings import ARCHIVE_DAYS, DAY, HOUR, MIN_LIKES, RECENT_HOURS, Asset
+from marketpanel.settings import (
+    ARCHIVE_DAYS,
+    DAY,
+    GENERAL_COMMUNITIES,
+    HOUR,
+    MIN_LIKES,
+    RECENT_HOURS,
+    Asset,
+)
 from marketpanel.sources.folder import DataFolder
 from marketpanel.sources.schemas import POSTS
 from marketpanel.sources.store import Store
 
 
+@dataclass(frozen=True)
+class TweetSearch:
+    """Which tweets a run loads: from the 'archive' or the 'live' search, by default as suits it.
+
+    The archive gives the UTC days from that of `since` up to before that of `until`, and the live
+    search the last `hours`.
+    """
+
+    source: str | None = None
+    since: int | None = None
+    until: int | None = None
+    min_likes: int = MIN_LIKES
+    hours: int = RECENT_HOURS
+
+
+@dataclass(frozen=True)
+class Feeds:
+    """How far down to read community feeds and keyword searches. A limit of None drops nothing.
+
+    The general communities are those named here, or by default all that no asset lists.
+    """
+
+    asset_limit: int | None = None
+    general_limit: int | None = None
+    archive_limit: int | None = None
+    live_limit: int | None = None
+    general: Sequence[str] | None = None
+
+    def depth(self, assets: Sequence[Asset]) -> Column:
+        """The limit of a submission's community; 0 if that is not read at all."""
+        listed = F.col("subreddit").isin([name for asset in assets for name in asset.subreddits])
+        general = ~listed if self.general is None else F.col("subreddit").isin(list(self.general))
+        return F.when(general, self.general_limit).when(listed, self.asset_limit).otherwise(0)
+
+    def heads(
+        self, submissions: DataFrame, assets: Sequence[Asset], as_of: int, feed: str
+    ) -> DataFrame:
+        """The `id` of each submission within its community's limit, where there is one."""
+        deepest = max(self.asset_limit or 0, self.general_limit or 0)
+        ranked = reddit.feeds(submissions, as_of, [feed], deepest)
+        return ranked.filter(F.col("feed_rank") <= self.depth(assets)).select("id")
+
+
+# What one request to each service returns, and a run that makes just those requests.
+ONE_REQUEST = Feeds(reddit.FEED_LIMIT, 200, tweets.BACKFILL_TWEETS, tweets.LIVE_RESULTS)
+HEADS_ONLY = replace(ONE_REQUEST, general=GENERAL_COMMUNITIES)
+
+
 def load_submissions(
     store: Store,
     landing: DataFolder,
@@ -46,6 +104,17 @@ def load_submissions(
     return _load_source(store, SUBMISSIONS, landed, chosen, as_of, assets)
 
 
+def load_feeds(
+    store: Store, landing: DataFolder, assets: Sequence[Asset], as_of: int, feed: str, feeds: Feeds
+) -> DataFrame:
+    """Store submissions as they were last seen, as far down each community's `feed` as allowed."""
+    landed = receive(store, landing, SUBMISSIONS.shape)
+    heads = feeds.heads(landed, assets, as_of, feed).withColumn("is_head", F.lit(True))
+    marked = _last_seen(landed).join(heads, "id", "left")
+    chosen = marked.filter(F.col("is_head") | feeds.depth(assets).isNull())
+    return _load_source(store, SUBMISSIONS, landed, chosen, as_of, assets)
+
+
 def load_comments(
     store: Store,
     landing: DataFolder,
@@ -70,18 +139,26 @@ def load_archive_tweets(
     min_likes: int = MIN_LIKES,
     symbols: Sequence[str] | None = None,
     search_for: Sequence[Asset] | None = None,
-    limit: int = tweets.BACKFILL_TWEETS,
+    limit: int | None = tweets.BACKFILL_TWEETS,
+    as_last_seen: bool = False,
+    since: int | None = None,
+    until: int | None = None,
 ) -> DataFrame:
-    """Store the English, original and liked tweets of the last whole UTC days.
+    """Store the English, original and liked tweets of some whole UTC days, as first or last seen.
+
+    The days end before that of `until`, by default today, and start with that of `since`, by
+    default `lookback_days` earlier.
 
     Tweets are filed under the asset that they were collected for. With `search_for`, they are
     matched by keyword instead, and only each of those assets' newest `limit` matches count.
     """
     landed = among(receive(store, landing, ARCHIVE_TWEETS.shape), "query_asset", symbols)
-    since = as_of - lookback_days * DAY
-    chosen = landed.filter(tweets.in_archive_search(since, as_of) & tweets.liked(min_likes))
+    until = as_of if until is None else until
+    since = until - lookback_days * DAY if since is None else since
+    seen = _last_seen(landed) if as_last_seen else landed
+    chosen = seen.filter(tweets.in_archive_search(since, until) & tweets.liked(min_likes))
     if search_for is not None:
-        found = tweets.search_archive(landed, search_for, since, as_of, limit, min_likes)
+        found = tweets.search_archive(landed, search_for, since, until, limit, min_likes)
         chosen = tweets.found_payloads(chosen, found, search_for)
     return _load_source(store, ARCHIVE_TWEETS, landed, chosen, as_of)
 
@@ -93,15 +170,16 @@ def load_live_tweets(
     hours: int = RECENT_HOURS,
     symbols: Sequence[str] | None = None,
     search_for: Sequence[Asset] | None = None,
-    limit: int = tweets.LIVE_RESULTS,
+    limit: int | None = tweets.LIVE_RESULTS,
+    as_last_seen: bool = False,
 ) -> DataFrame:
     """Store the English, original tweets of the last hours, however short or unnoticed.
 
-    `search_for` and `limit` work as for the archive.
+    `search_for`, `limit` and `as_last_seen` work as for the archive.
     """
     landed = among(receive(store, landing, LIVE_TWEETS.shape), "query_asset", symbols)
     since = as_of - hours * HOUR
-    chosen = landed.filter(tweets.in_live_search(since))
+    chosen = (_last_seen(landed) if as_last_seen else landed).filter(tweets.in_live_search(since))
     if search_for is not None:
         found = tweets.search_live(landed, search_for, since, limit)
         chosen = tweets.found_payloads(chosen, found, search_for)
@@ -114,6 +192,10 @@ def load_everything(store: Store, landing: DataFolder, assets: Sequence[Asset])
     return _store(store, first_sightings(landed, assets), landed)
 
 
+def _last_seen(payloads: DataFrame) -> DataFrame:
+    return last_per_key(payloads.filter(F.col("id").isNotNull()), ["id"], ["seq"])
+
+
 def _load_source(
     store: Store,
     source: PostSource,

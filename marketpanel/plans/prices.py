@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from marketpanel.functions.times import epoch
 from marketpanel.operators import candles, prices
 from marketpanel.operators.bars import of_market
-from marketpanel.operators.keyed import overwrite_columns
-from marketpanel.plans.changes import bars_from_first_change
+from marketpanel.operators.keyed import last_per_key
+from marketpanel.plans.changes import bars_near_changes, series_ends
 from marketpanel.plans.intake import among, quarantine_candles, receive
+from marketpanel.plans.setup import claim_panel
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import BACKFILL_DAYS, DAY, NEW_SERIES_DAYS, STUDY_MARKET, Market
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import ACCEPTED_CANDLES, BAR_KEY, CANDLE_PAGES
+from marketpanel.sources.schemas import ACCEPTED_CANDLES, BAR_KEY, CANDLE_PAGES, PANEL_KEY
 from marketpanel.sources.store import Store
 from marketpanel.sources.versions import Progress
 
+log = logging.getLogger(__name__)
+
 
 def split_candles(store: Store, landing: DataFolder) -> None:
     """Write every landed candle, once, to either the accepted or the rejected candles."""
@@ -33,20 +36,22 @@ def split_candles(store: Store, landing: DataFolder) -> None:
     )
 
 
-def upsert_pages(store: Store, pages: DataFrame, as_of: int, since: int | None = None) -> None:
-    """Let candles add or replace bars, optionally only from `since` on.
+def upsert_pages(store: Store, pages: DataFrame, as_of: int, since: int | None = None) -> DataFrame:
+    """Let candles add or replace bars, optionally only from `since` on, and return those bars.
 
-    A bar remembers which page it came from, so replaying an older page never undoes a correction.
+    A bar remembers which candle it came from. Only a later one replaces it, so replaying pages
+    changes nothing, whenever that happens.
     """
     accepted = candles.accepted_candles(pages)
     if since is not None:
         accepted = accepted.filter(F.col("ts_open") >= since)
     bars = candles.to_bars(accepted, as_of)
-    together(
+    loaded, _ = together(
         store.spark,
         lambda: store.bars.upsert(bars, newest_by=candles.ARRIVAL_ORDER),
         lambda: quarantine_candles(store, pages),
     )
+    return loaded
 
 
 def backfill_bars(
@@ -56,10 +61,10 @@ def backfill_bars(
     symbols: Sequence[str] | None = None,
     market: Market = STUDY_MARKET,
     lookback_days: int = BACKFILL_DAYS,
-) -> None:
-    """Load the market's recent history into the bar table, replacing stored bars."""
+) -> DataFrame:
+    """Load the market's recent history into the bar table, replacing stored bars, and return it."""
     pages = _market_pages(store, landing, market, symbols)
-    upsert_pages(store, pages, as_of, since=as_of - lookback_days * DAY)
+    return upsert_pages(store, pages, as_of, since=as_of - lookback_days * DAY)
 
 
 def resume_bars(
@@ -68,22 +73,22 @@ def resume_bars(
     as_of: int,
     symbols: Sequence[str] | None = None,
     market: Market = STUDY_MARKET,
-) -> None:
-    """Append the bars after each series' last stored one.
+) -> DataFrame:
+    """Append and return the bars after each series' last stored one.
 
-    Stored bars never change. A series with no history starts 30 days back.
+    Stored bars are neither read nor changed. A series with no history starts 30 days back.
     """
     pages = _market_pages(store, landing, market, symbols)
 
-    def append_bars() -> None:
+    def append_bars() -> DataFrame:
         following = candles.after_stored_bars(
             candles.accepted_candles(pages),
-            of_market(store.bars.read(), market),
+            series_ends(store.bars).withColumnRenamed("last_ts", "ts_open"),
             new_series_since=as_of - NEW_SERIES_DAYS * DAY,
         )
-        store.bars.append(candles.to_bars(following, as_of))
+        return store.bars.append(candles.to_bars(following, as_of))
 
-    together(store.spark, append_bars, lambda: quarantine_candles(store, pages))
+    return together(store.spark, append_bars, lambda: quarantine_candles(store, pages))[0]
 
 
 def backfill(
@@ -93,10 +98,11 @@ def backfill(
     lookback_days: int = BACKFILL_DAYS,
     symbols: Sequence[str] | None = None,
     market: Market = STUDY_MARKET,
-) -> None:
-    """Backfill the bar table and sync the panel."""
-    backfill_bars(store, landing, as_of, symbols, market, lookback_days)
-    sync_panel(store, as_of, symbols, market)
+) -> int:
+    """Backfill the bar table, sync the panel, and return the number of bars loaded."""
+    claim_panel(store, market)
+    loaded = backfill_bars(store, landing, as_of, symbols, market, lookback_days)
+    return _sync_and_count(store, loaded, as_of, symbols, market)
 
 
 def resume(
@@ -105,10 +111,11 @@ def resume(
     as_of: int,
     symbols: Sequence[str] | None = None,
     market: Market = STUDY_MARKET,
-) -> None:
-    """Resume every series of the bar table and sync the panel."""
-    resume_bars(store, landing, as_of, symbols, market)
-    sync_panel(store, as_of, symbols, market)
+) -> int:
+    """Resume every series, sync the panel, and return the number of bars loaded."""
+    claim_panel(store, market)
+    loaded = resume_bars(store, landing, as_of, symbols, market)
+    return _sync_and_count(store, loaded, as_of, symbols, market)
 
 
 def sync_panel(
@@ -120,10 +127,11 @@ def sync_panel(
     history, and later ones only the rows that bars written since then can affect. A job that
     stopped between the two tables is therefore completed by the next one.
     """
+    claim = claim_panel(store, market)
     scope = "all" if symbols is None else sorted(symbols)
     producer = f"bars of {market.exchange} {market.interval} for {scope}"
     synced, current = store.panel.progress(producer), store.bars.version().number
-    if synced == current:
+    if not store.bars.has_writes_after(synced):
         return
 
     def chosen(bars: DataFrame) -> DataFrame:
@@ -133,9 +141,13 @@ def sync_panel(
     if changed is None:
         rows = prices.price_panel(chosen(store.bars.read()))
     else:
-        recent = bars_from_first_change(store.bars, chosen(changed), prices.LOOKBACK_ROWS, chosen)
-        rows = prices.price_panel_near_changes(recent)
-    _merge_prices(store, rows, as_of, {producer: current})
+        nearby = bars_near_changes(store.bars, chosen(changed), prices.LOOKBACK_ROWS, market)
+        rows = prices.reached_prices(nearby).select(*PANEL_KEY, *prices.SYNCED_COLUMNS)
+    together(
+        store.spark,
+        lambda: _merge_prices(store, rows, as_of, {**claim, producer: current}),
+        lambda: series_ends(store.bars),
+    )
 
 
 def apply_corrections(
@@ -146,33 +158,41 @@ def apply_corrections(
     market: Market = STUDY_MARKET,
 ) -> DataFrame:
     """Apply all landed candles, and update and return just the panel rows that they change."""
+    claim = claim_panel(store, market)
     pages = among(receive(store, landing, CANDLE_PAGES), "asset", symbols)
     landed = checkpoint(candles.to_bars(candles.accepted_candles(pages), as_of))
     arrived = of_market(landed, market)
-    in_market = partial(of_market, market=market)
-    recent = bars_from_first_change(store.bars, arrived, prices.LOOKBACK_ROWS, in_market)
-    old = recent.select(*arrived.columns)
-    new = overwrite_columns(old, arrived, BAR_KEY, old.columns, newest_by=candles.ARRIVAL_ORDER)
-    changes = checkpoint(prices.changed_prices(old, checkpoint(new)))
+    nearby = bars_near_changes(store.bars, arrived, prices.LOOKBACK_ROWS, market)
+    old = checkpoint(nearby.select(*arrived.columns))
+    new = last_per_key(old.unionByName(arrived), BAR_KEY, candles.ARRIVAL_ORDER)
+    changes = checkpoint(prices.changed_prices(old, new))
 
     # The panel goes first: until the bars follow, a rerun finds the same differences.
     together(
         store.spark,
-        lambda: _merge_prices(store, changes.drop("change_kind"), as_of),
+        lambda: _merge_prices(store, changes.drop("change_kind"), as_of, claim),
         lambda: quarantine_candles(store, pages),
     )
     store.bars.upsert(landed, newest_by=candles.ARRIVAL_ORDER)
     return changes
 
 
+def _sync_and_count(
+    store: Store, loaded: DataFrame, as_of: int, symbols: Sequence[str] | None, market: Market
+) -> int:
+    count, _ = together(
+        store.spark, loaded.count, lambda: sync_panel(store, as_of, symbols, market)
+    )
+    log.info("loaded %d bars", count)
+    return count
+
+
 def _market_pages(
     store: Store, landing: DataFolder, market: Market, symbols: Sequence[str] | None
 ) -> DataFrame:
     return among(of_market(receive(store, landing, CANDLE_PAGES), market), "asset", symbols)
 
 
-def _merge_prices(
-    store: Store, rows: DataFrame, as_of: int, progress: Progress | None = None
-) -> None:
+def _merge_prices(store: Store, rows: DataFrame, as_of: int, progress: Progress) -> None:
     flags = {"has_price": F.lit(True), "has_sentiment": F.lit(False), "updated_at": epoch(as_of)}
     store.panel.upsert(rows.withColumns(flags), fill=["has_sentiment"], progress=progress)

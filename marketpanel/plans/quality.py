@@ -7,7 +7,6 @@ on record with the time it was last seen.
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +14,12 @@ from pyspark.sql import functions as F
 from marketpanel.functions.times import epoch
 from marketpanel.operators import quality
 from marketpanel.operators.bars import of_market
-from marketpanel.plans.changes import bars_from_first_change
+from marketpanel.operators.joins import having_keys
+from marketpanel.operators.keyed import stack
+from marketpanel.plans.changes import bars_near_changes
+from marketpanel.session import checkpoint, together
 from marketpanel.settings import OUTLIER_DEVIATIONS, STUDY_MARKET, Market
+from marketpanel.sources.schemas import PANEL_KEY
 from marketpanel.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -25,26 +28,44 @@ log = logging.getLogger(__name__)
 def check_bars(
     store: Store, as_of: int, market: Market = STUDY_MARKET, since: int | None = None
 ) -> int:
-    """Log the five checks and return this run's number of findings.
+    """`log_bar_findings`, returning this run's number of findings."""
+    return report_sizes(store, log_bar_findings(store, as_of, market, since))[0]
 
-    They cover all stored bars, or with `since` those that open from then on.
+
+def log_bar_findings(
+    store: Store, as_of: int, market: Market = STUDY_MARKET, since: int | None = None
+) -> DataFrame:
+    """Log and return the findings of the five checks.
+
+    They cover all stored bars. With `since`, they are those that involve a bar which opened or
+    was stored from then on, however old the bar that it is compared with.
     """
-    bars = store.bars.read(since=since)
+    bars = store.bars.read()
     if since is None:
-        return _log_findings(store, quality.check_bars(bars, market), as_of)
-    in_market = partial(of_market, market=market)
-    with_previous = bars_from_first_change(store.bars, in_market(bars), 1, in_market)
-    return _log_findings(store, quality.check_bars(bars, market, with_previous), as_of)
+        return log_findings(store, quality.check_bars(bars, market), as_of)
+    is_recent = (F.col("ts_open") >= since) | (F.col("ingested_at") >= since)
+    recent = checkpoint(bars.filter(is_recent).select(*store.bars.shape.key))
+    same_time = having_keys(store.bars.read_beside(recent), recent, PANEL_KEY)
+    series = bars_near_changes(store.bars, of_market(recent, market), 1, market)
+    findings = stack([quality.point_checks(same_time), quality.gaps(series, "reached")])
+    return log_findings(store, findings, as_of)
 
 
 def check_outliers(store: Store, as_of: int, deviations: float = OUTLIER_DEVIATIONS) -> int:
     """Log the panel's outlying returns and sentiment and return how many there are."""
     findings = quality.outliers(store.panel.read(), deviations)
     detail = F.format_string("z=%.2f", "z_score")
-    return _log_findings(store, findings.withColumn("detail", detail), as_of)
+    logged = log_findings(store, findings.withColumn("detail", detail), as_of)
+    return report_sizes(store, logged)[0]
+
+
+def log_findings(store: Store, findings: DataFrame, as_of: int) -> DataFrame:
+    """Add findings to the log as of a time, and return them."""
+    return store.quality_log.upsert(findings.withColumn("logged_at", epoch(as_of)))
 
 
-def _log_findings(store: Store, findings: DataFrame, as_of: int) -> int:
-    found = store.quality_log.upsert(findings.withColumn("logged_at", epoch(as_of))).count()
-    log.info("logged %d data-quality findings", found)
-    return found
+def report_sizes(store: Store, findings: DataFrame) -> tuple[int, int]:
+    """The number of one run's findings and the size of the whole log."""
+    found, logged = together(store.spark, findings.count, store.quality_log.read().count)
+    log.info("logged %d data-quality findings; the log holds %d", found, logged)
+    return found, logged

@@ -15,6 +15,7 @@ from marketpanel.models.inference import ModelLoader
 from marketpanel.models.pretrained import OnnxClassifier
 from marketpanel.models.word_list import WordListModel
 from marketpanel.operators import scores
+from marketpanel.operators.joins import having_keys
 from marketpanel.operators.scoring import VALENCE_ALPHA, lexicon_scores, model_scores, scorable
 from marketpanel.session import checkpoint
 from marketpanel.settings import MIN_TEXT_CHARS, SCORING_MODEL
@@ -84,7 +85,7 @@ def score_posts(
     def written() -> DataFrame:
         return store.scores.read().filter(F.col("run_id") == run_id)
 
-    done = written().select(*BY_POST)
+    resumes, done = not store.scores.is_blank(), written().select(*BY_POST)
     if backlog_only:
         earlier = scores.attempts(store.scores.read(), store.runs.read(), scorer.model_name)
         done = done.union(earlier.filter(F.col("compound").isNotNull()).select(*BY_POST))
@@ -92,7 +93,12 @@ def score_posts(
     share_of = F.pmod(F.xxhash64(*BY_POST), F.lit(commits)) if commits > 1 else F.lit(0)
     for share in range(commits):
         in_share = share_of == share
-        pending = texts.filter(in_share).join(done.filter(in_share), list(BY_POST), "left_anti")
+        pending = texts.filter(in_share)
+        if resumes:
+            # The keys tell what is left to do, so that only those texts can be shuffled.
+            keys = store.posts.read().filter(in_share).select(*BY_POST)
+            left = keys.join(done.filter(in_share), list(BY_POST), "left_anti")
+            pending = having_keys(pending, left, BY_POST)
         stamps = {"run_id": F.lit(run_id), "scored_at": epoch(as_of)}
         store.scores.append(scorer.score(pending).withColumns(stamps))
 
@@ -101,7 +107,8 @@ def score_posts(
             F.lit(run_id).alias("run_id"),
             epoch(as_of).alias("completed_at"),
             *scores.outcome_counts(),
-        )
+        ),
+        stamp="completed_at",
     )
     return written()
 

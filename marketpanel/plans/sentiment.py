@@ -7,25 +7,45 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.times import epoch
 from marketpanel.operators import sentiment
-from marketpanel.operators.joins import join_lookup
-from marketpanel.operators.keyed import stack
-from marketpanel.operators.scores import attempts, scored_posts
+from marketpanel.operators.joins import having_keys, join_lookup
+from marketpanel.operators.scores import scored_posts
 from marketpanel.session import checkpoint
 from marketpanel.settings import BAR_SECONDS, SCORING_MODEL
-from marketpanel.sources.schemas import BY_POST, PANEL_KEY
+from marketpanel.sources.schemas import BY_POST, PANEL_KEY, VELOCITIES
 from marketpanel.sources.store import Store
+from marketpanel.sources.versions import Progress
 
 
 def build_bars(
     store: Store, as_of: int, known_at: int | None = None, bar_seconds: int = BAR_SECONDS
 ) -> DataFrame:
     """Rebuild the table for all models; with `known_at`, from what had arrived by that time."""
-    posts, scores = store.posts.read(), store.scores.read()
+    progress, posts, scores = _source_versions(store), store.posts.read(), store.scores.read()
     if known_at is not None:
+        progress = None
         posts = posts.filter(F.col("ingested_at") <= known_at)
         scores = scores.filter(F.col("scored_at") <= known_at)
-    scored = scored_posts(posts, scores, store.runs.read())
-    return store.sentiment_bars.rebuild(sentiment.sentiment_bars(scored, as_of, bar_seconds))
+    bars = sentiment.sentiment_bars(
+        scored_posts(posts, scores, store.runs.read()), as_of, bar_seconds
+    )
+    return store.sentiment_bars.rebuild(bars, progress)
+
+
+def catch_up(store: Store, as_of: int, bar_seconds: int = BAR_SECONDS) -> None:
+    """Repair the bars of the posts and scores written since the table last caught up.
+
+    If it never has, it is rebuilt. If nothing was written, nothing is read.
+    """
+    sources = {t: store.sentiment_bars.progress(t.shape.name) for t in (store.posts, store.scores)}
+    if not any(table.has_writes_after(known) for table, known in sources.items()):
+        return
+    progress = _source_versions(store)
+    posts, scores = (table.rows_written_after(known) for table, known in sources.items())
+    if posts is None or scores is None:
+        build_bars(store, as_of, bar_seconds=bar_seconds)
+    else:
+        fresh = checkpoint(_recomputed(store, posts, scores, bar_seconds))
+        _repair(store, fresh, as_of, bar_seconds, progress)
 
 
 def refresh_bars(
@@ -35,26 +55,17 @@ def refresh_bars(
     model: str = SCORING_MODEL,
     bar_seconds: int = BAR_SECONDS,
 ) -> DataFrame:
-    """Recompute the model's bars that hold a post stored or scored after `built_at`.
+    """Recompute every model's bars that hold a post stored or scored after `built_at`.
 
     The bars that measure their velocity from those are updated too, so the table ends up as a full
-    rebuild would leave it. Returns the old and new count and mean of each recomputed bar.
+    rebuild would leave it. Returns the old and new count and mean of `model`'s recomputed bars.
     """
-    runs = store.runs.read()
-    posts = sentiment.in_bars(store.posts.read(), bar_seconds)
-    stored = store.sentiment_bars.read().filter(F.col("model_name") == model)
-
-    late = posts.filter(F.col("ingested_at") > built_at)
-    new_scores = attempts(store.scores.read(since=built_at + 1), runs, model)
-    suspects = stack([late, posts.join(new_scores, list(BY_POST), "left_semi")])
-    members = join_lookup(posts, suspects.select(*PANEL_KEY).distinct(), PANEL_KEY, "left_semi")
-    scored = scored_posts(members, store.scores.read(), runs, model)
-    recomputed = sentiment.levels_with_median(scored, bar_seconds)
+    stored = store.sentiment_bars.read()
+    late = store.posts.read().filter(F.col("ingested_at") > built_at)
+    recomputed = _recomputed(store, late, store.scores.read(since=built_at + 1), bar_seconds)
     # A late post without a score, or a failed attempt, leaves its bar as it was.
     fresh = checkpoint(recomputed.filter(F.col("changed_at") > built_at))
-
-    repaired = sentiment.repaired_bars(stored, fresh, bar_seconds)
-    store.sentiment_bars.upsert(repaired.withColumn("computed_at", epoch(as_of)))
+    _repair(store, fresh, as_of, bar_seconds)
 
     before = sentiment.overall_bars(stored, model).selectExpr(
         *PANEL_KEY, "post_count AS old_post_count", "sentiment_mean AS old_sentiment_mean"
@@ -65,3 +76,30 @@ def refresh_bars(
         .fillna({"old_post_count": 0})
         .select(*PANEL_KEY, "old_post_count", "post_count", "old_sentiment_mean", "sentiment_mean")
     )
+
+
+def _source_versions(store: Store) -> Progress:
+    return {table.shape.name: table.version().number for table in (store.posts, store.scores)}
+
+
+def _recomputed(store: Store, posts: DataFrame, scores: DataFrame, bar_seconds: int) -> DataFrame:
+    """The levels of the bars that new posts and scores touch. Only their posts are shuffled."""
+    placed = ("asset", "post_ts")
+    rescored = having_keys(store.posts.read(), scores, BY_POST)
+    suspects = sentiment.in_bars(posts.select(*placed).union(rescored.select(*placed)), bar_seconds)
+    touched = checkpoint(suspects.select(*PANEL_KEY).distinct())
+    nearby = store.posts.read_spans(touched, "ts_open", f"ts_open + {bar_seconds - 1}")
+    members = join_lookup(sentiment.in_bars(nearby, bar_seconds), touched, PANEL_KEY, "left_semi")
+    members = checkpoint(members.select(*BY_POST, *placed, *sentiment.ENGAGEMENT, "ingested_at"))
+    their_scores = having_keys(store.scores.read(), members, BY_POST)
+    scored = scored_posts(members, their_scores, store.runs.read())
+    return sentiment.levels_with_median(scored, bar_seconds)
+
+
+def _repair(
+    store: Store, fresh: DataFrame, as_of: int, bar_seconds: int, progress: Progress | None = None
+) -> None:
+    reach = max(VELOCITIES.values()) * bar_seconds
+    stored = store.sentiment_bars.read_spans(fresh, f"ts_open - {reach}", f"ts_open + {reach}")
+    repaired = sentiment.repaired_bars(stored, fresh, bar_seconds)
+    store.sentiment_bars.upsert(repaired.withColumn("computed_at", epoch(as_of)), progress=progress)

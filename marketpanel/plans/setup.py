@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.bars import latest_per_asset
 from marketpanel.operators.coverage import panel_coverage
-from marketpanel.operators.keyed import conform, first_per_key, is_complete, stack
+from marketpanel.operators.joins import join_lookup
+from marketpanel.operators.keyed import conform_input, first_per_key, is_storable, stack
 from marketpanel.operators.panel import clean_rows
 from marketpanel.session import together
+from marketpanel.settings import STUDY_MARKET, Market
 from marketpanel.sources.schemas import BARS, PANEL, REJECTED_ROWS, STORE_TABLES, TableShape
-from marketpanel.sources.store import Store
+from marketpanel.sources.store import Store, Table
+from marketpanel.sources.versions import Progress
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +28,8 @@ VIEWS = {
     "v_coverage_summary": (PANEL, panel_coverage),
 }
 
+_MARKET = "market "
+
 
 def create_tables(store: Store) -> None:
     """Create the tables that do not exist yet."""
@@ -33,40 +38,73 @@ def create_tables(store: Store) -> None:
 
 
 def register_views(store: Store) -> None:
-    """Make the tables as they are now, and the views over them, available to `spark.sql`."""
-    tables = {shape: store.table(shape).read() for shape in STORE_TABLES}
-    for shape, rows in tables.items():
-        rows.createOrReplaceTempView(shape.name)
-    for name, (shape, view) in VIEWS.items():
-        view(tables[shape]).createOrReplaceTempView(name)
+    """Make the tables and views available to `spark.sql`.
+
+    From now on they follow every write of this session. To see those of another application, call
+    this again. The names belong to the store that was registered last.
+    """
+    store.watch(_show)
+    for shape in STORE_TABLES:
+        _show(store.table(shape))
+
+
+def claim_panel(store: Store, market: Market) -> Progress:
+    """Refuse any market but the panel's own, and give the record of it to keep with a write.
+
+    The panel's key names no exchange or interval, so a second market would overwrite the first.
+    Rows that came without a record count as the study's market.
+    """
+
+    def label(of: Market) -> str:
+        return f"{_MARKET}{of.exchange} {of.interval}"
+
+    unrecorded = label(market if store.panel.is_blank() else STUDY_MARKET)
+    held = next((n for n in store.panel.version().progress if n.startswith(_MARKET)), unrecorded)
+    if held != label(market):
+        raise ValueError(f"the panel holds the {held}; use another store for the {label(market)}")
+    return {held: 0}
 
 
-def initialize(store: Store, history: Mapping[TableShape, DataFrame] | None = None) -> None:
+def initialize(
+    store: Store,
+    history: Mapping[TableShape, DataFrame] | None = None,
+    market: Market = STUDY_MARKET,
+) -> None:
     """Create the store and load any history. Doing so again keeps all rows and adds none."""
     create_tables(store)
-    loads = (partial(load_history, store, shape, rows) for shape, rows in (history or {}).items())
+    loads = (partial(load_history, store, *export, market) for export in (history or {}).items())
     together(store.spark, *loads)
     register_views(store)
 
 
-def load_history(store: Store, shape: TableShape, history: DataFrame) -> None:
+def load_history(
+    store: Store, shape: TableShape, history: DataFrame, market: Market = STUDY_MARKET
+) -> None:
     """Add exported rows to a table, under its declared columns, types and defaults.
 
-    A row goes to quarantine if a required column is null or another row already has its key.
+    A row goes to quarantine if a value does not convert, a required column is null or another row
+    already has its key. A panel is recorded as that of `market`.
     """
-    table = store.table(shape)
+    table, claim = store.table(shape), claim_panel(store, market) if shape is PANEL else None
     # `interval` is a keyword in Spark SQL, so the store calls that column `bar_interval`.
-    renamed = history.withColumnRenamed("interval", "bar_interval")
-    offered = conform(renamed, shape).select(*shape.columns)
-    added = table.insert_new(_one_row_per_key(offered.filter(is_complete(shape)), shape.key))
-    if added.count() == offered.count():
+    offered = conform_input(history.withColumnRenamed("interval", "bar_interval"), shape)
+    storable = offered.filter(is_storable(shape)).drop("malformed")
+    added = table.insert_new(_one_row_per_key(storable, shape.key), claim)
+    if len(set(together(store.spark, added.count, offered.count))) == 1:
         return
 
-    reason = F.when(is_complete(shape), "repeated_key").otherwise("missing_required")
-    refused = offered.exceptAll(table.read()).select(
+    # Rows are compared by a hash of key and content, so that no text is shuffled.
+    payload = F.to_json(F.struct(*shape.columns))
+    whole = F.coalesce("malformed", payload)
+    hashed = offered.withColumn("row_hash", F.md5(whole))
+    surplus = hashed.select("row_hash").exceptAll(table.read().select(F.md5(payload)))
+    reason = F.when(F.col("malformed").isNotNull(), "malformed").otherwise(
+        F.when(is_storable(shape), "repeated_key").otherwise("missing_required")
+    )
+    refused = join_lookup(hashed, surplus.distinct(), ["row_hash"], "left_semi").select(
         F.lit(shape.name).alias("source_table"),
         reason.alias("reject_reason"),
-        F.to_json(F.struct(*shape.columns)).alias("payload"),
+        whole.alias("payload"),
     )
     rejected = store.table(REJECTED_ROWS).insert_new(refused.distinct()).count()
     if rejected:
@@ -89,6 +127,16 @@ def describe(store: Store) -> DataFrame:
     )
 
 
+def _show(table: Table) -> None:
+    """Point a table's name, and the views over it, at its current version."""
+    if table.shape in STORE_TABLES:
+        rows = table.read()
+        rows.createOrReplaceTempView(table.shape.name)
+        for name, (shape, view) in VIEWS.items():
+            if shape is table.shape:
+                view(rows).createOrReplaceTempView(name)
+
+
 def _one_row_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Only the keys are shuffled to look for repeats, so a clean export is simply copied."""
     if rows.groupBy(*key).count().filter(F.col("count") > 1).isEmpty():

@@ -3,7 +3,7 @@ payloads AS (
            id AS native_id, id AS post_id, 'reddit' AS platform, NULL::VARCHAR AS query_asset,
            subreddit AS source, trunc(created_utc)::BIGINT AS post_ts,
            regexp_replace(concat(title, ' ', selftext),
-                          '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g') AS body,
+                          '^[\pZ\t-\r\x1c-\x1f\x{85}]+|[\pZ\t-\r\x1c-\x1f\x{85}]+$', '', 'g') AS body,
            4000 AS cut, author, score AS upvotes, num_comments AS comments, 0::BIGINT AS shares,
            true AS is_original, true AS wanted
     FROM reddit_submissions

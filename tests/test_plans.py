@@ -61,6 +61,15 @@ def test_forward_returns_prune_push_down_and_shuffle_once(spark, sample_dir):
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    ("operator", "scans"),
+    [(prices.price_panel, 1), (prices.all_price_columns, 1), (quality.check_bars, 2)],
+)
+def test_each_scan_of_the_bars_feeds_one_shuffle(spark, sample_dir, operator, scans):
+    plan = plan_of(operator(Snapshot(spark, sample_dir).study_bars()))
+    assert plan.count(") Scan parquet") == plan.count(") Exchange") == scans
+
+
 def test_sentiment_bars_never_read_the_texts(spark, sample_dir):
     assert "text_body" not in plan_of(sentiment.levels(Snapshot(spark, sample_dir).scored_posts()))
 

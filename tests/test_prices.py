@@ -1,15 +1,16 @@
+import random
 from math import log
-from pathlib import Path
 
 import pytest
 
 from marketpanel.operators import bars, candles, prices, quality
+from marketpanel.plans import panel
 from marketpanel.plans import prices as jobs
 from marketpanel.plans.quality import check_bars
 from marketpanel.queries.snapshot import scratch_store
 from marketpanel.settings import DAY, Market
 from marketpanel.sources.schemas import BARS, CANDLE_PAGES, PANEL, PANEL_KEY, REJECTED_CANDLES
-from tests.helpers import Stopped, assert_same_rows, values
+from tests.helpers import Stopped, assert_same_rows, spoil, values
 from tests.rows import NOW, START, at, bar, candle, page, panel_row
 
 
@@ -51,6 +52,15 @@ def test_an_older_page_never_undoes_a_correction(store, rows_of):
     assert values(store.bars.read(), "close") == [(3.0,)]
 
 
+def test_a_later_replay_leaves_an_unfinished_bar_unfinished(store, rows_of):
+    pages = rows_of(CANDLE_PAGES, page(1, candle(at(0), 1.0), candle(at(1), 2.0)))
+    jobs.upsert_pages(store, pages, as_of=at(1.5))
+    before = values(store.bars.read(notes=True))
+    assert jobs.upsert_pages(store, pages, as_of=at(9)).count() == 2
+    assert values(store.bars.read(notes=True)) == before
+    assert values(prices.forward_returns(store.bars.read()), "ret_1bar") == [(None,), (None,)]
+
+
 def test_backfill_takes_its_lookback_assets_and_market(store, landing):
     edge = NOW - 2 * DAY
     landed = [candle(edge - 1), candle(edge)]
@@ -59,7 +69,7 @@ def test_backfill_takes_its_lookback_assets_and_market(store, landing):
         CANDLE_PAGES,
         [page(1, *landed, **hourly), page(2, *landed, asset="ETH", **hourly), page(3, *landed)],
     )
-    jobs.backfill(store, landing, NOW, 2, ["BTC"], Market("binance", "1h"))
+    assert jobs.backfill(store, landing, NOW, 2, ["BTC"], Market("binance", "1h")) == 1
     assert values(store.bars.read(), "asset", "ts_close") == [("BTC", edge + 3599)]
     assert values(store.panel.read(), "asset", "ts_open") == [("BTC", edge)]
 
@@ -69,8 +79,7 @@ def test_resuming_skips_the_last_stored_bar_and_gives_new_series_30_days(store,
     edge = NOW - 30 * DAY
     known = page(1, candle(at(0)), candle(at(1)), candle(at(2)))
     landing.deliver(CANDLE_PAGES, [known, page(2, candle(edge - 1), candle(edge), asset="NEW")])
-    for _ in range(2):
-        jobs.resume(store, landing, NOW)
+    assert [jobs.resume(store, landing, NOW) for _ in range(2)] == [2, 0]
     assert values(store.bars.read(), "asset", "ts_open", "close") == [
         ("BTC", at(1), 1.0),
         ("BTC", at(2), 2.0),
@@ -93,21 +102,85 @@ def test_a_sync_of_recent_bars_does_not_open_old_partitions(store, rows_of):
     old = store.bars.append(rows_of(BARS, bar(START - 900 * DAY)))
     store.bars.append(rows_of(BARS, *(bar(at(n)) for n in range(8))))
     jobs.sync_panel(store, as_of=1)
-    for path in old.inputFiles():
-        # Made-up damage, which any read of the old partition would stumble on.
-        Path(path.removeprefix("file:")).write_text("not parquet")
+    spoil(old)
     store.bars.append(rows_of(BARS, bar(at(8), 4.0)))
     jobs.sync_panel(store, as_of=2)
     synced = store.panel.read().filter("updated_at = 2")
     assert_same_rows(synced.select("ts_open", "price_momentum_6"), [(at(8), log(2))])
 
 
+def test_resuming_and_a_new_asset_open_no_old_partition(store, landing, rows_of):
+    old = store.bars.append(rows_of(BARS, bar(START - 900 * DAY)))
+    store.bars.append(rows_of(BARS, *(bar(at(n)) for n in range(8))))
+    jobs.sync_panel(store, as_of=1)
+    spoil(old)
+    landing.deliver(CANDLE_PAGES, [page(1, candle(at(8))), page(2, candle(at(8)), asset="NEW")])
+    assert jobs.resume(store, landing, NOW) == 2
+    assert store.panel.read().filter(f"updated_at = {NOW}").count() == 2
+
+
+def test_a_late_bar_opens_only_the_partitions_around_it(store, rows_of):
+    late = START - 300 * DAY
+    between = store.bars.append(rows_of(BARS, bar(START - 100 * DAY)))
+    store.bars.append(rows_of(BARS, *(bar(t + n) for t in (late, START) for n in range(-7, 8) if n)))
+    jobs.sync_panel(store, as_of=1)
+    spoil(between)
+    store.bars.append(rows_of(BARS, bar(late, 4.0), bar(START, 4.0)))
+    jobs.sync_panel(store, as_of=2)
+    reached = values(store.panel.read().filter("updated_at = 2"), "ts_open")
+    assert reached == [(time + n,) for time in (late, START) for n in range(7)]
+
+
+def test_scattered_changes_across_long_gaps_sync_like_a_rebuild(store, rows_of):
+    chance = random.Random(1)
+    days = [day + step for day in (0, 12, 40, 300) for step in range(5)]
+    slots = [(asset, START - day * DAY) for asset in "ABC" for day in days]
+    for size in (30, 4, 8):
+        changes = (bar(t, chance.random(), asset=a) for a, t in chance.sample(slots, size))
+        store.bars.upsert(rows_of(BARS, *changes))
+        jobs.sync_panel(store, NOW)
+    assert_panel_reflects_bars(store)
+
+
+def test_the_panel_refuses_a_second_market(store, landing, rows_of):
+    hourly = Market("binance", "1h")
+    store.bars.append(rows_of(BARS, bar(START, 1.0), bar(START, 2.0, bar_interval="1h")))
+    jobs.sync_panel(store, NOW, market=hourly)
+    for job in (jobs.sync_panel, panel.rebuild, panel.merge_sentiment, panel.fill_returns):
+        with pytest.raises(ValueError, match="holds the market binance 1h"):
+            job(store, NOW)
+    with pytest.raises(ValueError, match="holds the market"):
+        jobs.backfill(store, landing, NOW, market=Market("kraken", "1h"))
+    assert values(store.panel.read(), "close") == [(2.0,)]
+
+
+def test_checking_since_a_time_finds_what_involves_a_new_or_late_bar(store, rows_of):
+    since, long_ago, old = at(10), START - 400 * DAY, {"ingested_at": at(9)}
+    bars = [
+        bar(long_ago, 1.0, volume=0.0, **old),
+        bar(at(0), 1.0, bar_interval="1h", **old),
+        bar(at(0), 1.0, ingested_at=since),
+        bar(at(1), 9.0, **old),
+        bar(at(9), 1.0, **old),
+        bar(since, 1.0, volume=0.0, **old),
+    ]
+    store.bars.append(rows_of(BARS, *bars))
+    assert check_bars(store, NOW, since=since) == 4
+    assert values(store.quality_log.read(), "ts_open", "check_name") == [
+        (at(0), "duplicate_bar"),
+        (at(0), "time_gap"),
+        (at(1), "price_gap"),
+        (since, "zero_volume"),
+    ]
+
+
 def test_checking_since_a_time_finds_what_a_full_check_finds_there(spark, odd_dir):
     store, snapshot = scratch_store(spark, odd_dir, BARS)
     since = NOW - 200 * DAY
     expected = quality.check_bars(snapshot.bars()).filter(f"ts_open >= {since}")
-    assert check_bars(store, NOW, since=since) == expected.count()
-    assert_same_rows(store.quality_log.read(notes=True).select(*expected.columns), expected)
+    assert check_bars(store, NOW, since=since) == store.quality_log.read().count()
+    logged = store.quality_log.read(notes=True, since=since)
+    assert_same_rows(logged.select(*expected.columns), expected)
     assert check_bars(store, NOW, since=NOW + 99 * DAY) == 0
 
 

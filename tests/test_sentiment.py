@@ -80,15 +80,43 @@ def test_decay_survives_years_of_silence(scored):
 
 def test_a_refresh_equals_a_rebuild_and_leaves_other_bars_alone(spark, odd_dir):
     store, _ = scratch_store(spark, odd_dir, *SCORE_TABLES)
-    built_at, of_model = NOW - 4 * DAY, "model_name = 'finbert'"
+    built_at = NOW - 4 * DAY
     jobs.build_bars(store, built_at, known_at=built_at)
     jobs.refresh_bars(store, built_at, NOW)
-    refreshed = store.sentiment_bars.read().filter(of_model)
+    refreshed = store.sentiment_bars.read()
     assert set(values(refreshed, "computed_at")) == {(built_at,), (NOW,)}
-    rebuilt = jobs.build_bars(store, NOW).filter(of_model)
+    rebuilt = jobs.build_bars(store, NOW)
     assert_same_rows(refreshed.drop("computed_at"), rebuilt.drop("computed_at"))
 
 
+def test_one_late_post_changes_its_bar_and_the_velocities_measured_from_it(store, rows_of):
+    store.runs.append(rows_of(SCORING_RUNS, run()))
+    store.posts.append(rows_of(POSTS, *(post(n, at(n)) for n in range(24))))
+    store.scores.append(rows_of(POST_SCORES, *(score(n, n * n / 1024) for n in range(24))))
+    jobs.catch_up(store, as_of=1)
+    store.posts.append(rows_of(POSTS, post("late", at(12))))
+    store.scores.append(rows_of(POST_SCORES, score("late", -1.0)))
+    jobs.catch_up(store, as_of=2)
+    repaired = store.sentiment_bars.read()
+    changed = repaired.filter("computed_at = 2 AND platform = 'all'")
+    assert values(changed, "ts_open") == [(at(n),) for n in (12, 13, 14, 15, 18)]
+    assert_same_rows(repaired.drop("computed_at"), jobs.build_bars(store, 3).drop("computed_at"))
+
+
+def test_loaded_history_survives_a_rebuild_unless_it_is_replaced(store, rows_of):
+    history = [panel_row(at(n), close=7.0, sentiment_mean=0.5) for n in (-999, 0)]
+    store.panel.append(rows_of(PANEL, *history))
+    store.bars.append(rows_of(BARS, bar(at(0)), bar(at(1))))
+    columns = ("ts_open", "close", "sentiment_mean", "sentiment_quality", "updated_at")
+    for as_of in (NOW, NOW + 1):
+        assert values(panel_jobs.rebuild(store, as_of), *columns) == [
+            (at(-999), 7.0, 0.5, "high", 1),
+            (at(0), 2.0, 0.5, "high", NOW),
+            (at(1), 2.0, None, "missing", NOW),
+        ]
+    assert values(panel_jobs.rebuild(store, NOW, replace=True), "sentiment_mean") == [(None,)] * 2
+
+
 def test_merging_since_a_time_gives_those_rows_of_a_full_merge(spark, odd_dir):
     panels, since = [], at(20.5)
     for start in (None, since):

@@ -93,5 +93,4 @@ def test_tokens_and_tags(spark):
 
 def test_white_space_is_complete():
     spaces = {chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()}
-    # Python also counts four separator controls that Unicode does not.
-    assert set(text.WHITE_SPACE) == spaces - set("\x1c\x1d\x1e\x1f")
+    assert set(text.WHITE_SPACE) == spaces
