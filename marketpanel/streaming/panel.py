@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,9 @@ from marketpanel.functions.numeric import sentiment_quality
 from marketpanel.functions.text import long_enough
 from marketpanel.operators.bars import of_market
 from marketpanel.operators.candles import ARRIVAL_ORDER, accepted_candles
+from marketpanel.operators.joins import having_keys
 from marketpanel.operators.keyed import stack
-from marketpanel.operators.posts import LIVE_TWEETS, first_arrivals
+from marketpanel.operators.posts import LIVE_TWEETS, first_arrivals, sightings
 from marketpanel.operators.scoring import lexicon_scores
 from marketpanel.operators.sentiment import in_bars
 from marketpanel.operators.tweets import english_originals
@@ -19,10 +22,10 @@ from marketpanel.plans.intake import quarantine_candles, quarantine_posts
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import STUDY_MARKET, Market
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import BY_POST, CANDLE_PAGES, PANEL_KEY, TWEETS_API
+from marketpanel.sources.schemas import BY_POST, CANDLE_PAGES, PANEL_KEY, TWEETS_API, Shape
 from marketpanel.sources.store import Store
 from marketpanel.streaming.runner import UNTIL_CAUGHT_UP, Batch, Pace, follow
-from marketpanel.streaming.state import earlier_than_stored, stored_rows
+from marketpanel.streaming.state import FirstArrivals
 from marketpanel.streaming.tables import COUNTED_TWEETS, LIVE_PANEL
 
 
@@ -39,18 +42,24 @@ def follow_panel(
     other is taken back out of its bar.
     """
     panel, counted = store.table(LIVE_PANEL), store.table(COUNTED_TWEETS)
+    arrivals = FirstArrivals(counted, ["seq"], "panel", pace)
 
     def update(batch: Batch, pages: DataFrame) -> None:
+        if batch.is_in(counted):
+            return
         tweets = _scored_tweets(batch.rows[TWEETS_API], lexicon, market.bar_seconds)
-        added, withdrawn = earlier_than_stored(counted, tweets, ["seq"], "asset", "compound")
-        added = checkpoint(added)
+        added, withdrawn = arrivals.contest(batch, tweets, "asset", "compound")
         # The panel goes first: until the tweets follow, a repeated batch finds the same changes.
         if not batch.is_in(panel):
             closes = accepted_candles(pages).select(*PANEL_KEY, "close", *ARRIVAL_ORDER)
-            changes = _combined([closes, _votes(added, 1), _votes(withdrawn, -1)])
-            earlier = stored_rows(panel, changes)
-            panel.append(_panel_rows(_combined([earlier, changes])), earlier, batch.progress)
-        counted.append(added, replacing=withdrawn)
+            changes = checkpoint(_combined([closes, _votes(added, 1), _votes(withdrawn, -1)]))
+            earlier = having_keys(panel.read_beside(changes), changes, PANEL_KEY)
+            panel.append(_panel_rows(_combined([earlier, changes])), changes, batch.progress)
+        arrivals.store(batch, added, withdrawn)
+
+    def memory(rows: Mapping[Shape, DataFrame]) -> DataFrame:
+        tweets = sightings({LIVE_TWEETS: _usable(rows[TWEETS_API])})
+        return arrivals.memory(in_bars(tweets, market.bar_seconds))
 
     def apply(batch: Batch) -> None:
         pages = of_market(batch.rows[CANDLE_PAGES], market)
@@ -61,12 +70,15 @@ def follow_panel(
             lambda: quarantine_posts(store, {LIVE_TWEETS: batch.rows[TWEETS_API]}),
         )
 
-    return follow(store, landing, "panel", [CANDLE_PAGES, TWEETS_API], apply, pace)
+    return follow(store, landing, "panel", [CANDLE_PAGES, TWEETS_API], apply, pace, memory)
+
+
+def _usable(payloads: DataFrame) -> DataFrame:
+    return payloads.filter(english_originals() & long_enough("tweet_text"))
 
 
 def _scored_tweets(payloads: DataFrame, lexicon: DataFrame, bar_seconds: int) -> DataFrame:
-    usable = payloads.filter(english_originals() & long_enough("tweet_text"))
-    posts = in_bars(first_arrivals(LIVE_TWEETS, usable), bar_seconds)
+    posts = in_bars(first_arrivals(LIVE_TWEETS, _usable(payloads)), bar_seconds)
     texts = posts.select(*BY_POST, *PANEL_KEY, "seq", "text_body")
     return lexicon_scores(texts, lexicon).select(*COUNTED_TWEETS.columns)
 

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketpanel.operators.audience import VOLUME_TOTALS, sliding_volume
-from marketpanel.operators.posts import POST_SOURCES, SIGHTING_ORDER, PostSource, first_sightings
+from marketpanel.operators.posts import (
+    POST_SOURCES,
+    SIGHTING_ORDER,
+    PostSource,
+    first_sightings,
+    sightings,
+)
 from marketpanel.plans.intake import quarantine_posts
 from marketpanel.session import together
 from marketpanel.settings import Asset
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import POSTS
+from marketpanel.sources.schemas import POSTS, Shape
 from marketpanel.sources.store import Store
 from marketpanel.streaming.runner import UNTIL_CAUGHT_UP, Batch, Pace, follow
-from marketpanel.streaming.state import add_totals, earlier_than_stored
+from marketpanel.streaming.state import FirstArrivals, add_totals
 from marketpanel.streaming.tables import POST_VOLUME
 
 
@@ -33,20 +39,28 @@ def follow_posts(
     A sighting that lands out of order replaces a later one that this stream stored. Posts that
     other jobs stored never change. The list of `sources` must stay the same across restarts.
     """
+    arrivals = FirstArrivals(store.posts, SIGHTING_ORDER, "posts", pace)
 
-    def store_posts(posts: DataFrame) -> None:
-        winners, displaced = earlier_than_stored(store.posts, posts, SIGHTING_ORDER)
-        store.posts.append(winners, replacing=displaced)
+    def by_source(rows: Mapping[Shape, DataFrame]) -> dict[PostSource, DataFrame]:
+        return {source: rows[source.shape] for source in sources}
+
+    def store_posts(batch: Batch) -> None:
+        if not batch.is_in(store.posts):
+            posts = first_sightings(by_source(batch.rows), assets)
+            arrivals.store(batch, *arrivals.contest(batch, posts))
 
     def apply(batch: Batch) -> None:
-        payloads = {source: batch.rows[source.shape] for source in sources}
         together(
             store.spark,
-            lambda: store_posts(first_sightings(payloads, assets)),
-            lambda: quarantine_posts(store, payloads),
+            lambda: store_posts(batch),
+            lambda: quarantine_posts(store, by_source(batch.rows)),
         )
 
-    return follow(store, landing, "posts", [source.shape for source in sources], apply, pace)
+    def memory(rows: Mapping[Shape, DataFrame]) -> DataFrame:
+        return arrivals.memory(sightings(by_source(rows)))
+
+    shapes = [source.shape for source in sources]
+    return follow(store, landing, "posts", shapes, apply, pace, memory)
 
 
 def follow_volume(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,14 @@ from marketpanel.operators import candles, quality
 from marketpanel.operators.bars import of_market
 from marketpanel.operators.keyed import last_per_key
 from marketpanel.plans import prices
-from marketpanel.plans.changes import bars_from_first_change
+from marketpanel.plans.changes import bars_near_changes
+from marketpanel.plans.setup import claim_panel
 from marketpanel.session import checkpoint
 from marketpanel.settings import STUDY_MARKET, Market
-from marketpanel.sources.folder import DataFolder, readable
-from marketpanel.sources.schemas import BAR_KEY, BARS, CANDLE_PAGES, PANEL_KEY, SERIES_KEY
+from marketpanel.sources.folder import DataFolder
+from marketpanel.sources.schemas import BAR_KEY, BARS, CANDLE_PAGES, PANEL_KEY, SERIES_KEY, Shape
 from marketpanel.sources.store import Store
-from marketpanel.streaming.runner import UNTIL_CAUGHT_UP, Batch, Pace, follow, start
+from marketpanel.streaming.runner import UNTIL_CAUGHT_UP, Batch, Pace, follow
 from marketpanel.streaming.tables import GAP_ALERTS, PRICE_BOARD, WATCHED_CLOSES
 
 
@@ -32,6 +33,7 @@ def follow_candles(
     market: Market = STUDY_MARKET,
 ) -> StreamingQuery:
     """Keep the bar table and the panel's prices current, taking corrections and late bars."""
+    claim_panel(store, market)
 
     def apply(batch: Batch) -> None:
         as_of = int(clock())
@@ -46,13 +48,17 @@ def follow_board(store: Store, landing: DataFolder, pace: Pace = UNTIL_CAUGHT_UP
 
     Spark's state holds one row per series, and a batch emits only the series that it touched.
     """
-    pages = readable(landing.stream(CANDLE_PAGES, pace.files_per_batch))
-    newest = last_per_key(
-        candles.accepted_candles(pages), SERIES_KEY, ["ts_open", *candles.ARRIVAL_ORDER]
-    )
-    finished = F.col("fetched_at") >= F.col("ts_open") + interval_seconds()
-    board = newest.withColumn("finished", finished).select(*PRICE_BOARD.columns)
-    return start(store, "board", board, lambda rows, _: store.table(PRICE_BOARD).upsert(rows), pace)
+
+    def newest(rows: Mapping[Shape, DataFrame]) -> DataFrame:
+        accepted = candles.accepted_candles(rows[CANDLE_PAGES])
+        return last_per_key(accepted, SERIES_KEY, ["ts_open", *candles.ARRIVAL_ORDER])
+
+    def apply(batch: Batch) -> None:
+        finished = F.col("fetched_at") >= F.col("ts_open") + interval_seconds()
+        board = batch.recalled.withColumn("finished", finished).select(*PRICE_BOARD.columns)
+        store.table(PRICE_BOARD).upsert(board)
+
+    return follow(store, landing, "board", [CANDLE_PAGES], apply, pace, newest)
 
 
 def follow_gaps(
@@ -62,8 +68,8 @@ def follow_gaps(
     closes, alerts = store.table(WATCHED_CLOSES), store.table(GAP_ALERTS)
     watched = BARS.only(*BAR_KEY, "close")
 
-    def found_in(bars: DataFrame) -> DataFrame:
-        return quality.gaps(bars).select(*GAP_ALERTS.columns)
+    def found_in(bars: DataFrame, where: str = "true") -> DataFrame:
+        return quality.gaps(bars, where).select(*GAP_ALERTS.columns)
 
     def apply(batch: Batch) -> None:
         first_bars = closes.is_blank()
@@ -71,10 +77,10 @@ def follow_gaps(
         if first_bars:
             alerts.rebuild(found_in(arrived))
             return
-        recent = bars_from_first_change(closes, arrived, rows_back=1)
-        rechecked = recent.filter(~F.col("context"))
-        found = checkpoint(found_in(recent))
-        standing = checkpoint(alerts.read().join(rechecked, list(PANEL_KEY), "left_semi"))
+        nearby = bars_near_changes(closes, arrived, rows=1)
+        rechecked, found = nearby.filter("reached"), checkpoint(found_in(nearby, "reached"))
+        beside = alerts.read_beside(rechecked)
+        standing = checkpoint(beside.join(rechecked, list(PANEL_KEY), "left_semi"))
         alerts.append(found.subtract(standing), replacing=standing.subtract(found))
 
     return follow(store, landing, "gaps", [watched], apply, pace)

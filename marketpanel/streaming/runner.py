@@ -1,36 +1,48 @@
 """Running landed files through a job, one micro-batch at a time.
 
 No stream here has a watermark, since that would drop late rows. What they must remember for all
-time is kept in the store's tables, where it does not weigh on executors. Spark hands a batch over
-again after a stop, so each job either gives the same tables when repeated or records the batch
-number in the same atomic write as its rows.
+time is kept in the store's tables and in RocksDB, off the executors' heaps. Spark hands a batch
+over again after a stop, so each job either gives the same tables when repeated or records the
+batch number in the same atomic write as its rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketpanel.operators.keyed import stack
 from marketpanel.plans.intake import screen
-from marketpanel.sources.folder import DataFolder
+from marketpanel.sources.folder import DataFolder, readable
 from marketpanel.sources.schemas import Shape
 from marketpanel.sources.store import Store, Table
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input.
 
-    Without an `interval` such as "1 minute" it works through what has landed and then stops.
+    Without an `interval` such as "1 minute" it works through what has landed and then stops. A
+    batch takes at most `files_per_batch` files of each source, or else about `bytes_per_batch`.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    bytes_per_batch: int = 4 * 1024**3
 
 
 UNTIL_CAUGHT_UP = Pace()
@@ -38,11 +50,12 @@ UNTIL_CAUGHT_UP = Pace()
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of each shape that arrived together."""
+    """The rows of each shape that arrived together, and what the state `recalled` of them."""
 
     stream: str
     number: int
     rows: Mapping[Shape, DataFrame]
+    recalled: DataFrame | None = None
 
     @property
     def progress(self) -> dict[str, int]:
@@ -57,6 +70,11 @@ class Batch:
         return included == self.number
 
 
+def checkpoint_folder(store: Store, name: str) -> str:
+    """A stream's checkpoint lies in the store, beside the tables that it must match."""
+    return f"{store.root}/_streams/{name}"
+
+
 def follow(
     store: Store,
     landing: DataFolder,
@@ -64,41 +82,48 @@ def follow(
     shapes: Sequence[Shape],
     apply: Callable[[Batch], object],
     pace: Pace,
+    memory: Callable[[Mapping[Shape, DataFrame]], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start one query over the files of several shapes, so that its tables have a single writer."""
-    arrivals = stack(
-        landing.stream(shape, pace.files_per_batch).select(F.struct("*").alias(shape.name))
-        for shape in shapes
-    )
+    """Start one query over the files of several shapes, so that its tables have a single writer.
+
+    `memory` makes a streaming aggregate of the payloads. Its updated rows come with each batch.
+    """
+    streams = {s: landing.stream(s, pace.files_per_batch, pace.bytes_per_batch) for s in shapes}
+    parts = {shape.name: rows for shape, rows in streams.items()}
+    if memory:
+        parts["recalled"] = memory({shape: readable(rows) for shape, rows in streams.items()})
+    arrivals = stack(rows.select(F.struct("*").alias(part)) for part, rows in parts.items())
 
     def split_and_apply(rows: DataFrame, number: int) -> None:
-        def of(shape: Shape) -> DataFrame:
-            return rows.filter(F.col(shape.name).isNotNull()).select(f"{shape.name}.*")
+        def of(part: str) -> DataFrame:
+            return rows.filter(F.col(part).isNotNull()).select(f"{part}.*")
 
-        # Uncached, every look at one shape would read the files of all the others too.
-        if len(shapes) > 1:
-            rows.persist()
         try:
-            apply(Batch(name, number, {shape: screen(store, shape, of(shape)) for shape in shapes}))
+            # Uncached, every look at one part would compute all the others too. And state is
+            # saved only if the batch is read to its end.
+            if len(parts) > 1:
+                rows.persist().count()
+            payloads = {shape: screen(store, shape, of(shape.name)) for shape in shapes}
+            apply(Batch(name, number, payloads, of("recalled") if memory else None))
         finally:
             rows.unpersist()
 
-    return start(store, name, arrivals, split_and_apply, pace)
-
-
-def start(
-    store: Store,
-    name: str,
-    updates: DataFrame,
-    write: Callable[[DataFrame, int], object],
-    pace: Pace,
-) -> StreamingQuery:
-    """Start a query whose checkpoint lies in the store, beside the tables that it must match."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = arrivals.writeStream.outputMode("update").foreachBatch(split_and_apply)
+    writer = writer.option("checkpointLocation", checkpoint_folder(store, name))
+    with _state_on_disk(store.spark):
+        return writer.trigger(**trigger).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let a starting query copy these settings, unless the session has its own."""
+    with _starting:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,12 +14,15 @@ from marketpanel.operators.scores import attempts, scored_posts
 from marketpanel.operators.sentiment import in_bars, per_platform_and_all
 from marketpanel.settings import SCORING_MODEL
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import BY_POST, POST_SCORES, POSTS
+from marketpanel.sources.schemas import BY_POST, POST_SCORES, POSTS, Shape
 from marketpanel.sources.store import Store
 from marketpanel.streaming.runner import UNTIL_CAUGHT_UP, Batch, Pace, follow
-from marketpanel.streaming.state import add_totals, stored_rows
+from marketpanel.streaming.state import Seeds, add_totals, remembered
 from marketpanel.streaming.tables import CURRENT_SCORES, LIVE_SENTIMENT
 
+# What the state keeps of a post's score rows. A post has one of those per run at most.
+_ATTEMPT = ("run_id", "compound", "scored_at")
+
 
 def follow_sentiment(
     store: Store, landing: DataFolder, pace: Pace = UNTIL_CAUGHT_UP, model: str = SCORING_MODEL
@@ -35,15 +40,24 @@ def follow_sentiment(
         bulls=F.count_if(polarity(score) > 0),
         bears=F.count_if(polarity(score) < 0),
     )
+    live = store.table(LIVE_SENTIMENT)
+    seeds = Seeds(store.scores, [*BY_POST, *_ATTEMPT], "sentiment", live, pace)
+
+    def memory(rows: Mapping[Shape, DataFrame]) -> DataFrame:
+        known = F.collect_set(F.when(F.col("run_id").isNotNull(), F.struct(*_ATTEMPT)))
+        posts = in_bars(rows[placed]).select(*BY_POST)
+        return remembered(posts, BY_POST, known.alias("scores"), seeds=seeds.stream())
 
     def apply(batch: Batch) -> None:
         posts = in_bars(batch.rows[placed])
-        scores = having_keys(store.scores.read(), posts, BY_POST)
+        scores = batch.recalled.select(*BY_POST, F.inline("scores"))
+        if (unseen := seeds.unseen()) is not None:
+            scores = scores.unionByName(having_keys(unseen, posts, BY_POST))
         scored = per_platform_and_all(scored_posts(posts, scores, store.runs.read(), model))
         bars = scored.groupBy(*LIVE_SENTIMENT.key).agg(*of_posts)
-        add_totals(store.table(LIVE_SENTIMENT), batch, bars, _merged_bar())
+        add_totals(live, batch, bars, _merged_bar(), seeds.progress(batch))
 
-    return follow(store, landing, "sentiment", [placed], apply, pace)
+    return follow(store, landing, "sentiment", [placed], apply, pace, memory)
 
 
 def follow_scores(
@@ -56,20 +70,19 @@ def follow_scores(
     """
     table = store.table(CURRENT_SCORES)
 
+    def memory(rows: Mapping[Shape, DataFrame]) -> DataFrame:
+        so_far = F.collect_list(F.struct(*_ATTEMPT)).alias("scores")
+        return remembered(rows[POST_SCORES], BY_POST, so_far)
+
     def apply(batch: Batch) -> None:
-        if batch.is_in(table):
-            return
-        arrived = attempts(batch.rows[POST_SCORES], store.runs.read()).withColumns(
-            {
-                "attempts": F.lit(1),
-                "failures": F.col("compound").isNull().cast("bigint"),
-                "last_attempt_at": F.col("scored_at"),
-            }
-        )
-        earlier = stored_rows(table, arrived)
-        table.append(_standing(earlier.unionByName(arrived)), earlier, batch.progress)
+        if not batch.is_in(table):
+            scores = batch.recalled.select(*BY_POST, "known", F.inline("scores"))
+            runs = store.runs.read()
+            earlier = attempts(scores.filter("known"), runs)
+            places = earlier.withColumnRenamed("scored_at", "last_attempt_at")
+            table.append(_standing(attempts(scores, runs)), places, batch.progress)
 
-    return follow(store, landing, "scores", [POST_SCORES], apply, pace)
+    return follow(store, landing, "scores", [POST_SCORES], apply, pace, memory)
 
 
 def _standing(scores: DataFrame) -> DataFrame:
@@ -78,9 +91,9 @@ def _standing(scores: DataFrame) -> DataFrame:
         scores.groupBy(*CURRENT_SCORES.key)
         .agg(
             F.max(success).alias("best"),
-            F.sum("attempts").alias("attempts"),
-            F.sum("failures").alias("failures"),
-            F.max("last_attempt_at").alias("last_attempt_at"),
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("compound").isNull()).alias("failures"),
+            F.max("scored_at").alias("last_attempt_at"),
         )
         .select("*", "best.*")
     )

@@ -1,47 +1,159 @@
-"""Using a table of the store as a stream's memory."""
+"""What streams remember: totals in the store's tables, and facts per key in Spark's state.
+
+State lets a batch learn what it needs about its own keys without scanning a table that grows.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.operators.joins import having_keys
+from marketpanel.operators.keyed import stack
 from marketpanel.session import checkpoint
+from marketpanel.sources.schemas import ddl
 from marketpanel.sources.store import Table
-from marketpanel.streaming.runner import Batch
+from marketpanel.sources.versions import Progress
+from marketpanel.streaming.runner import Batch, Pace, checkpoint_folder
 
 
-def add_totals(table: Table, batch: Batch, totals: DataFrame, merged: Sequence[Column]) -> None:
+def add_totals(
+    table: Table,
+    batch: Batch,
+    totals: DataFrame,
+    merged: Sequence[Column],
+    progress: Progress | None = None,
+) -> None:
     """Fold a batch's totals into a table exactly once. `merged` aggregates the rows of a key."""
+    key = list(table.shape.key)
 
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return stored.unionByName(arrived).groupBy(*table.shape.key).agg(*merged)
+        return stored.join(arrived, key, "left_semi").unionByName(arrived).groupBy(key).agg(*merged)
 
     if not batch.is_in(table):
-        table.merge(totals, combine, batch.progress)
+        table.merge(totals, combine, progress or batch.progress)
+
 
+def remembered(
+    mentions: DataFrame, key: Sequence[str], *facts: Column, seeds: DataFrame | None = None
+) -> DataFrame:
+    """A stream with the aggregates `facts` over all time for each key that a batch mentions.
 
-def stored_rows(table: Table, arrived: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """The table's rows under the keys that arrived. A small batch does not shuffle the table."""
-    stored = table.read(notes=True).select(*columns)
-    return stored if table.is_blank() else checkpoint(having_keys(stored, arrived, table.shape.key))
+    `known` tells whether an earlier batch or one of the `seeds` has had the key.
+    """
+    rows = mentions.withColumn("_batch", F.unix_micros(F.current_timestamp()))
+    if seeds is not None:
+        rows = stack([rows, seeds.withColumn("_batch", F.lit(0))])
+    batches = [F.min("_batch").alias("_first"), F.max("_batch").alias("_last")]
+    state = rows.groupBy(*key).agg(*facts, *batches).filter("_last > 0")
+    return state.withColumn("known", F.col("_first") < F.col("_last")).drop("_first", "_last")
 
 
-def earlier_than_stored(
-    table: Table, candidates: DataFrame, order: Sequence[str], *carry: str
-) -> tuple[DataFrame, DataFrame]:
-    """The candidates that are new or precede their stored row, and the rows that they displace.
+class Seeds:
+    """Hands some columns of a table's rows to a stream's state, each row once.
 
-    Displaced rows come with their key, time, `order` and `carry` columns. A stored row without a
-    `seq` did not come from a stream and is never displaced.
+    The stream's writes to its `ledger` record up to which version of the table the state knows all
+    rows. What other jobs write later is `unseen` until a further seed has carried it over.
     """
-    key = list(table.shape.key)
-    if not table.is_blank():
-        candidates = checkpoint(candidates)
-    rivals = stored_rows(table, candidates, [*key, table.shape.time_column, *order, *carry])
-    ranks = rivals.select(*key, F.struct(*order).alias("rival"))
-    precedes = F.col("rival.seq").isNotNull() & (F.struct(*order) < F.col("rival"))
-    winners = candidates.join(ranks, key, "left").filter(F.col("rival").isNull() | precedes)
-    return winners.drop("rival"), rivals.join(winners, key, "left_semi")
+
+    def __init__(
+        self, table: Table, columns: Sequence[str], stream: str, ledger: Table, pace: Pace
+    ) -> None:
+        self._table, self._columns, self._ledger, self._pace = table, columns, ledger, pace
+        self._folder = f"{table.store.root}/_seeds/{stream}"
+        self._marker = f"{stream} knows {table.shape.name}"
+        self._sown = self._reaped = ledger.progress(self._marker)
+        self._sow()
+        # A restart may first repeat a batch that was planned before this seed.
+        if not table.store.files.exists(checkpoint_folder(table.store, stream)):
+            self._reaped = self._sown
+
+    def stream(self) -> DataFrame:
+        schema = ddl({name: self._table.shape.file_columns[name] for name in self._columns})
+        return self._table.store.spark.readStream.schema(schema).parquet(f"{self._folder}/*")
+
+    def unseen(self) -> DataFrame | None:
+        """The rows that the current batch's state may lack, if any. Call it once in each batch."""
+        rows = self._written_after(max(self._reaped, self._ledger.progress(self._marker)))
+        # A stream that only catches up has listed its files already and would miss a new seed.
+        if self._pace.interval:
+            self._sow()
+        self._reaped = self._sown
+        return rows
+
+    def progress(self, batch: Batch) -> Progress:
+        """To be passed to the write that includes the batch in the ledger."""
+        known = self._known()
+        if self._ledger is self._table and not self._table.has_writes_after(known):
+            known = self._table.version().number + 1
+        return {**batch.progress, self._marker: known}
+
+    def _known(self) -> int:
+        return max(self._sown, self._ledger.progress(self._marker))
+
+    def _sow(self) -> None:
+        current = self._table.version().number
+        if (rows := self._written_after(self._known())) is not None:
+            rows.write.parquet(f"{self._folder}/{uuid.uuid4().hex}")
+        self._sown = current
+
+    def _written_after(self, version: int) -> DataFrame | None:
+        if not self._table.has_writes_after(version):
+            return None
+        rows = self._table.rows_written_after(version)
+        return (self._table.read(notes=True) if rows is None else rows).select(*self._columns)
+
+
+class FirstArrivals:
+    """Keeps in a table, for each key, the row that comes first in `order`, however late it lands.
+
+    A stored row without a `seq` did not come from a stream and is never displaced. The table is
+    read only where a key's first row is not new, and then only in the partitions of that key.
+    """
+
+    def __init__(self, table: Table, order: Sequence[str], stream: str, pace: Pace) -> None:
+        self._table, self._order = table, order
+        self._key, self._time = list(table.shape.key), table.shape.time_column
+        self._columns = [*self._key, self._time, *order]
+        self._seeds = Seeds(table, self._columns, stream, table, pace)
+
+    def memory(self, sightings: DataFrame) -> DataFrame:
+        """Per key, the least `order` so far and the span of time in which its row can lie."""
+        streamed = {name: F.when(F.col("seq").isNotNull(), F.col(name)) for name in self._order}
+        return remembered(
+            sightings.select(*self._columns),
+            self._key,
+            F.min(F.struct(*self._order)).alias("least"),
+            F.min(self._time).alias("first"),
+            F.max(self._time).alias("last"),
+            seeds=self._seeds.stream().withColumns(streamed),
+        )
+
+    def contest(
+        self, batch: Batch, candidates: DataFrame, *carry: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """The candidates that are new or precede their stored row, and the rows they displace.
+
+        Displaced rows come with their key, time, `order` and `carry` columns.
+        """
+        key, rank = self._key, F.struct(*self._order)
+        leading = checkpoint(candidates.join(batch.recalled, key).filter(rank == F.col("least")))
+        doubtful = leading.filter("known").select(*key, "first", "last")
+        if (unseen := self._seeds.unseen()) is not None:
+            clashes = having_keys(unseen, leading, key).select(*key, self._time, self._time)
+            doubtful = checkpoint(doubtful.union(clashes))
+        leading = leading.select(*candidates.columns)
+        nearby = self._table.read_spans(doubtful).select(*self._columns, *carry)
+        if doubtful.isEmpty():
+            return leading, nearby
+        rivals = checkpoint(having_keys(nearby, doubtful, key))
+        precedes = F.col("rival.seq").isNotNull() & (rank < F.col("rival"))
+        paired = leading.join(rivals.select(*key, rank.alias("rival")), key, "left")
+        winners = paired.filter(F.col("rival").isNull() | precedes).drop("rival")
+        return winners, rivals.join(winners, key, "left_semi")
+
+    def store(self, batch: Batch, winners: DataFrame, displaced: DataFrame) -> None:
+        self._table.append(winners, displaced, self._seeds.progress(batch))

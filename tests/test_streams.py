@@ -5,6 +5,7 @@ import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,11 +16,12 @@ from marketpanel import Store
 from marketpanel.operators.posts import LIVE_TWEETS
 from marketpanel.operators.prices import SYNCED_COLUMNS
 from marketpanel.queries.snapshot import scratch_store
+from marketpanel.settings import DAY
 from marketpanel.sources import schemas
 from marketpanel.streaming import panel, posts, prices, sentiment, tables
 from marketpanel.streaming.runner import Pace
-from tests.helpers import Landing, assert_matches_definition, side_by_side, values
-from tests.rows import NOW, at, bar, post, tweet
+from tests.helpers import Landing, assert_matches_definition, side_by_side, spoil, values
+from tests.rows import NOW, at, bar, candle, page, post, run, score, tweet
 
 POST_PAYLOADS = (
     schemas.REDDIT_SUBMISSIONS,
@@ -105,7 +107,7 @@ def stream_with_stops(query: str, odd_dir: str, landing: Landing, stop_before_wr
             landing.deliver(shape, parts[part])
 
     def catch_up():
-        restarted = Store(spark, store.root)
+        restarted = Store(spark, store.root, store.partition_seconds // DAY)
         case.start(restarted, landing, *case.setting(snapshot)).awaitTermination()
 
     for part, table in enumerate([case.written[-1], case.written[0]]):
@@ -180,3 +182,100 @@ def test_json_lines_stream_with_bad_lines_set_aside(store, landing):
     posts.follow_posts(store, landing, [], sources=[LIVE_TWEETS]).awaitTermination()
     assert values(store.posts.read(), "post_id", "post_ts") == [("1", NOW)]
     assert values(store.table(schemas.REJECTED_ROWS).read(), "payload") == [("{oops",)]
+
+
+def test_the_board_sets_bad_lines_aside(store, landing):
+    folder = Path(landing.root, "candle_pages.jsonl")
+    folder.mkdir(parents=True)
+    # The second line is made-up damage.
+    (folder / "poll").write_text(json.dumps(page(1, candle(at(0)))) + "\n{oops")
+    prices.follow_board(store, landing).awaitTermination()
+    assert values(store.table(tables.PRICE_BOARD).read(), "ts_open") == [(at(0),)]
+    assert values(store.table(schemas.REJECTED_ROWS).read(), "payload") == [("{oops",)]
+
+
+def written_without_reading(table, catch_up, *spoiled):
+    """What a further batch writes to a table after the given rows became unreadable."""
+    version = table.version().number
+    for rows in spoiled:
+        spoil(rows)
+    catch_up()
+    return table.rows_written_after(version)
+
+
+def test_a_batch_of_new_and_repeated_posts_reads_no_stored_post(store, landing, rows_of):
+    def catch_up(*tweets):
+        landing.deliver(schemas.TWEETS_API, tweets)
+        posts.follow_posts(store, landing, [], sources=[LIVE_TWEETS]).awaitTermination()
+
+    store.posts.append(rows_of(schemas.POSTS, post(1, NOW, platform="twitter")))
+    catch_up(tweet(2))
+    second = partial(catch_up, tweet(3, id=1), tweet(4, id=2), tweet(5))
+    added = written_without_reading(store.posts, second, store.posts.read())
+    assert values(added, "post_id") == [("5",)]
+
+
+def test_a_batch_of_first_scores_reads_no_stored_score(store, landing, rows_of):
+    def catch_up(*scores):
+        landing.deliver(schemas.POST_SCORES, scores)
+        sentiment.follow_scores(store, landing).awaitTermination()
+
+    store.runs.append(rows_of(schemas.SCORING_RUNS, run()))
+    catch_up(score("a", 0.5))
+    table = store.table(tables.CURRENT_SCORES)
+    added = written_without_reading(table, partial(catch_up, score("b", 0.25)), table.read())
+    assert values(added, "post_id", "compound") == [("b", 0.25)]
+
+
+def test_a_batch_of_posts_finds_its_scores_without_reading_their_table(store, landing, rows_of):
+    def catch_up(*arriving):
+        landing.deliver(schemas.POSTS, arriving)
+        sentiment.follow_sentiment(store, landing).awaitTermination()
+
+    store.runs.append(rows_of(schemas.SCORING_RUNS, run()))
+    seeded = store.scores.append(rows_of(schemas.POST_SCORES, score("a", 0.5), score("b", 0.25)))
+    catch_up(post("a"))
+    store.scores.append(rows_of(schemas.POST_SCORES, score("c", 0.75)))
+    table, second = store.table(tables.LIVE_SENTIMENT), [post("b", NOW), post("c", NOW)]
+    added = written_without_reading(table, partial(catch_up, *second), seeded, table.read())
+    assert values(added, "post_count", "sentiment_mean") == [(2, 0.5)] * 2
+
+
+def test_a_batch_of_the_live_panel_reads_no_other_day(store, landing, rows_of):
+    def catch_up(seq, time):
+        landing.deliver(schemas.CANDLE_PAGES, [page(seq, candle(time))])
+        landing.deliver(schemas.TWEETS_API, [tweet(seq, time), tweet(seq + 10, at(0), id=1)])
+        panel.follow_panel(store, landing, rows_of(schemas.LEXICON)).awaitTermination()
+
+    catch_up(1, at(0))
+    live, counted = store.table(tables.LIVE_PANEL), store.table(tables.COUNTED_TWEETS)
+    second = partial(catch_up, 2, at(12))
+    added = written_without_reading(live, second, live.read(), counted.read())
+    assert values(added, "ts_open", "close", "post_count") == [(at(12), 2.0, 1)]
+
+
+def test_a_batch_of_bars_reads_no_old_alert(store, landing):
+    def catch_up(*bars):
+        landing.deliver(schemas.BARS, bars)
+        prices.follow_gaps(store, landing).awaitTermination()
+
+    catch_up(bar(at(-999)), bar(at(0)))
+    alerts = store.table(tables.GAP_ALERTS)
+    added = written_without_reading(alerts, partial(catch_up, bar(at(12))), alerts.read())
+    assert values(added, "check_name", "previous_ts") == [("time_gap", at(0))]
+
+
+def test_posts_that_another_job_stores_meanwhile_are_not_added_again(store, landing, rows_of):
+    landing.deliver(schemas.TWEETS_API, [tweet(1)])
+    pace = Pace(interval="100 milliseconds")
+    query = posts.follow_posts(store, landing, [], pace, [LIVE_TWEETS])
+    try:
+        query.processAllAvailable()
+        store.posts.append(rows_of(schemas.POSTS, *(post(n, platform="twitter") for n in (2, 3))))
+        for number in (2, 3):
+            landing.deliver(schemas.TWEETS_API, [tweet(number)])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = values(store.posts.read(), "post_id", "post_ts")
+    assert stored == [("1", NOW), ("2", at(0)), ("3", at(0))]
