@@ -8,6 +8,7 @@ import logging
 import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 from functools import partial
 from pkgutil import resolve_name
 
@@ -20,24 +21,39 @@ from marketpanel.plans import prices as price_jobs
 from marketpanel.plans import sentiment as sentiment_jobs
 from marketpanel.queries.catalog import QUERIES
 from marketpanel.session import build_session
-from marketpanel.settings import BACKFILL_DAYS, SCORING_MODEL, STUDY_MARKET, Market
+from marketpanel.settings import (
+    ARCHIVE_DAYS,
+    BACKFILL_DAYS,
+    MIN_LIKES,
+    PARTITION_DAYS,
+    RECENT_HOURS,
+    SCORING_MODEL,
+    STUDY_MARKET,
+    Market,
+)
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import LEXICON, QUARANTINE_TABLES, STORE_TABLES
+from marketpanel.sources.schemas import (
+    BARS,
+    LEXICON,
+    QUARANTINE_TABLES,
+    STORE_TABLES,
+    series_ends_of,
+)
 from marketpanel.sources.store import Store
 from marketpanel.streaming.panel import follow_panel
 from marketpanel.streaming.posts import follow_posts, follow_volume
 from marketpanel.streaming.prices import follow_board, follow_candles, follow_gaps
 from marketpanel.streaming.runner import Pace
 from marketpanel.streaming.sentiment import follow_scores, follow_sentiment
-from marketpanel.streaming.tables import STREAM_TABLES
+from marketpanel.streaming.tables import STREAM_TABLES, WATCHED_CLOSES
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 STREAMS = ("candles", "board", "gaps", "posts", "volume", "sentiment", "scores", "panel")
 
 
-class SourcesFailed(RuntimeError):
-    """An ingestion run finished, but without some of its sources."""
+class NothingScored(RuntimeError):
+    """A scoring run failed on every post, which points at the model rather than the posts."""
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -47,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("marketpanel").setLevel(logging.INFO)
     try:
         result = options.command(SparkSession.getActiveSession() or build_session(), options)
-    except SourcesFailed as failure:
+    except (ingest.SourcesFailed, NothingScored) as failure:
         logging.getLogger(__name__).error("%s", failure)
         return 1
     if result is not None:
@@ -61,7 +77,7 @@ def _init(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.history:
         exports = DataFolder(spark, options.history)
         history = {t: spark.read.parquet(exports.path(t)) for t in STORE_TABLES if exports.holds(t)}
-    setup.initialize(store, history)
+    setup.initialize(store, history, _market(options))
     return setup.describe(store)
 
 
@@ -74,23 +90,29 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
         options.as_of,
         options.assets,
         options.skip,
-        options.heads_only,
+        options.feeds,
         _market(options),
         options.check_since,
+        posts.TweetSearch(
+            options.tweets, options.since_day, options.until_day, options.min_likes, options.hours
+        ),
     )
     _present(report.coverage.orderBy("asset"), options)
-    if report.failures:
-        raise SourcesFailed(f"these sources did not load: {', '.join(sorted(report.failures))}")
+    report.complete()
 
 
 def _prices(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Load landed candles and update the panel's prices."""
     job = (_store(spark, options), DataFolder(spark, options.landing), options.as_of)
+    scope = {"symbols": options.assets, "market": _market(options)}
+    if options.mode == "corrections":
+        return price_jobs.apply_corrections(*job, **scope)
     if options.mode == "backfill":
-        return price_jobs.backfill(*job, options.lookback_days, options.assets, _market(options))
-    if options.mode == "incremental":
-        return price_jobs.resume(*job, options.assets, _market(options))
-    return price_jobs.apply_corrections(*job, options.assets, _market(options))
+        load = price_jobs.backfill_bars if options.bars_only else price_jobs.backfill
+        load(*job, lookback_days=options.lookback_days, **scope)
+    else:
+        (price_jobs.resume_bars if options.bars_only else price_jobs.resume)(*job, **scope)
+    return None
 
 
 def _posts(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -103,9 +125,11 @@ def _posts(spark: SparkSession, options: Namespace) -> DataFrame:
     elif options.source == "comments":
         added = posts.load_comments(store, landing, assets, as_of, options.hot_threads_only)
     elif options.source == "archive":
-        added = posts.load_archive_tweets(store, landing, as_of, symbols=options.assets)
+        days = {"since": options.since_day, "until": options.until_day}
+        choice = (options.lookback_days, options.min_likes, options.assets)
+        added = posts.load_archive_tweets(store, landing, as_of, *choice, **days)
     elif options.source == "live":
-        added = posts.load_live_tweets(store, landing, as_of, symbols=options.assets)
+        added = posts.load_live_tweets(store, landing, as_of, options.hours, options.assets)
     else:
         added = posts.load_everything(store, landing, assets)
     return added.groupBy("asset", "platform").count().orderBy("asset", "platform")
@@ -113,19 +137,19 @@ def _posts(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score the stored posts and record the run."""
-    store = _store(spark, options)
-    if options.onnx:
-        scorer = scoring.pretrained_scorer(options.onnx, options.model or SCORING_MODEL)
-    elif options.loader:
-        scorer = scoring.model_scorer(options.model or options.loader, resolve_name(options.loader))
-    else:
-        lexicon = DataFolder(spark, options.lexicon).read(LEXICON)
-        scorer = scoring.lexicon_scorer(lexicon, options.model or "lexicon")
+    store, scorer = _store(spark, options), _scorer(spark, options)
     scoring.score_posts(
         store, scorer, options.run_id, options.as_of, options.backlog_only, options.commits
     )
-    runs = store.runs.read()
-    return runs.filter(runs.run_id == options.run_id)
+    return _sound_run(store, options.run_id)
+
+
+def _update(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take in landed candles and posts, score the new posts, and update all derived tables."""
+    store, landing = _store(spark, options), DataFolder(spark, options.landing)
+    run = (_scorer(spark, options), options.run_id, options.as_of)
+    panel.update(store, landing, ingest.listed_assets(landing), *run, _market(options))
+    return _sound_run(store, options.run_id)
 
 
 def _sentiment(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -142,7 +166,7 @@ def _panel(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the research panel, or update its prices, sentiment or returns."""
     store, as_of, market = _store(spark, options), options.as_of, _market(options)
     if options.part == "all":
-        panel.rebuild(store, as_of, options.model, market)
+        panel.rebuild(store, as_of, options.model, market, options.replace)
     elif options.part == "prices":
         price_jobs.sync_panel(store, as_of, market=market)
     elif options.part == "sentiment":
@@ -200,7 +224,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Merge small appends, and print the folders that the tables no longer use."""
     store = _store(spark, options)
-    for table in map(store.table, (*STORE_TABLES, *QUARANTINE_TABLES, *STREAM_TABLES)):
+    ends = map(series_ends_of, (BARS, WATCHED_CLOSES))
+    for table in map(store.table, (*STORE_TABLES, *QUARANTINE_TABLES, *STREAM_TABLES, *ends)):
         table.compact()
         for folder in table.unused_folders():
             print(folder)
@@ -228,6 +253,28 @@ def _market(options: Namespace) -> Market:
     return Market(options.exchange, options.interval)
 
 
+def _scorer(spark: SparkSession, options: Namespace) -> scoring.Scorer:
+    if options.onnx:
+        return scoring.pretrained_scorer(options.onnx, options.model or SCORING_MODEL)
+    if options.loader:
+        return scoring.model_scorer(options.model or options.loader, resolve_name(options.loader))
+    lexicon = DataFolder(spark, options.lexicon).read(LEXICON)
+    return scoring.lexicon_scorer(lexicon, options.model or "lexicon")
+
+
+def _sound_run(store: Store, run_id: str) -> DataFrame:
+    """A run's row in the run log, unless the run failed on every post."""
+    runs = store.runs.read()
+    logged = runs.filter(runs.run_id == run_id)
+    if (run := logged.first()).errors and not run.posts_scored:
+        raise NothingScored(f"run {run_id!r} failed on all its {run.errors} posts")
+    return logged
+
+
+def _utc_day(text: str) -> int:
+    return int(datetime.strptime(text, "%Y-%m-%d").replace(tzinfo=timezone.utc).timestamp())
+
+
 def _present(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -246,7 +293,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--landing", required=True, help="folder of landed payloads")
         if store:
             sub.add_argument("--store", required=True, help="root folder of the store")
-            sub.add_argument("--partition-days", type=int, default=30, help="span in new tables")
+            sub.add_argument(
+                "--partition-days", type=int, default=PARTITION_DAYS, help="span in new tables"
+            )
             sub.add_argument("--exchange", default=STUDY_MARKET.exchange)
             sub.add_argument("--interval", default=STUDY_MARKET.interval)
         sub.add_argument("--as-of", type=int, default=int(time.time()), help="the run's time")
@@ -254,6 +303,19 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")
         return sub.add_argument
 
+    def tweet_options(option: Callable) -> None:
+        option("--since-day", type=_utc_day, help="archive: the first UTC day, as YYYY-MM-DD")
+        option("--until-day", type=_utc_day, help="archive: the day after the last")
+        option("--min-likes", type=int, default=MIN_LIKES, help="archive: the fewest likes")
+        option("--hours", type=int, default=RECENT_HOURS, help="live: how far back")
+
+    def scorer_options(option: Callable) -> None:
+        option("--run-id", required=True, help="give the same id again to resume a run")
+        option("--lexicon", default=".", help="folder with sentiment_lexicon.parquet")
+        option("--onnx", help="folder with an exported language model, used instead of the lexicon")
+        option("--loader", help="module:function that returns a text model, used likewise")
+        option("--model", help="model name for the run log")
+
     option = add(_init)
     option("--history", help="folder with a <table>.parquet for each table to load")
 
@@ -261,13 +323,18 @@ def _parser() -> argparse.ArgumentParser:
     option("--mode", choices=ingest.MODES, default="backfill")
     option("--assets", nargs="+", help="only these symbols, highest priority first")
     option("--skip", nargs="+", choices=ingest.SOURCES, default=[])
-    option("--heads-only", action="store_true", help="only the head of each feed and search")
-    option("--check-since", type=int, help="check only the bars from this time on")
+    through = partial(option, dest="feeds", action="store_const")
+    through("--by-search", const=posts.Feeds(), help="posts as last seen, tweets by keyword")
+    through("--heads-only", const=posts.HEADS_ONLY, help="only the head of each feed and search")
+    option("--check-since", type=int, help="check only the bars that are new since this time")
+    option("--tweets", choices=ingest.TWEET_SOURCES, help="by default as suits the mode")
+    tweet_options(option)
 
     option = add(_prices, landing=True)
     option("--mode", choices=[*ingest.MODES, "corrections"], default="backfill")
     option("--assets", nargs="+", help="only these symbols")
     option("--lookback-days", type=int, default=BACKFILL_DAYS)
+    option("--bars-only", action="store_true", help="leave the panel, as for a second market")
 
     option = add(_posts, landing=True)
     option("source", choices=["submissions", "comments", "archive", "live", "all"])
@@ -276,24 +343,23 @@ def _parser() -> argparse.ArgumentParser:
     option("--limit", type=int, default=reddit.FEED_LIMIT, help="submissions: size of that head")
     option("--communities", nargs="+", help="submissions: only these communities")
     option("--hot-threads-only", action="store_true", help="comments: only the top of hot threads")
+    option("--lookback-days", type=int, default=ARCHIVE_DAYS, help="archive: how many days")
+    tweet_options(option)
 
-    option = add(_score)
-    option("--run-id", required=True, help="give the same id again to resume a run")
-    option("--lexicon", default=".", help="folder with sentiment_lexicon.parquet")
-    option("--onnx", help="folder with an exported language model, used instead of the lexicon")
-    option("--loader", help="module:function that returns a text model, used likewise")
-    option("--model", help="model name for the run log")
+    scorer_options(add(_update, landing=True))
+    scorer_options(option := add(_score))
     option("--backlog-only", action="store_true", help="skip posts that the model has scored")
     option("--commits", type=int, default=1, help="store the scores in this many steps")
 
     option = add(_sentiment)
     option("--built-at", type=int, help="repair only: when the stored bars were built")
-    option("--model", default=SCORING_MODEL, help="repair only: whose bars")
+    option("--model", default=SCORING_MODEL, help="repair only: whose changes to show")
 
     option = add(_panel)
     option("part", choices=["all", "prices", "sentiment", "returns"])
     option("--model", default=SCORING_MODEL)
     option("--since", type=int, help="sentiment and returns: only bars from this time on")
+    option("--replace", action="store_true", help="all: discard history that cannot be rebuilt")
 
     add(_check)
     add(_train)("kind", choices=["text", "direction"])

@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what each query returns, for checking the Spark results against.
 
 The statements expect each table of a data folder as a view of the same name. A line `{{name}}`
-stands for the common table expressions in `sql/shared/name.sql`.
+stands for the common table expressions in `sql/shared/name.sql`. The statements in `sql/partial`
+cover only some columns of a result.
 """
 
 from __future__ import annotations

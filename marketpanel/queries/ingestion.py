@@ -3,20 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from marketpanel.operators import assets, coverage, keyed, quality
-from marketpanel.plans import setup
-from marketpanel.plans.ingest import ingest
+from pyspark.sql import functions as F
+
+from marketpanel.functions.times import epoch
+from marketpanel.operators import assets, coverage, keyed, quality, tweets
+from marketpanel.plans import panel, prices, setup
+from marketpanel.plans.ingest import MODE_FEEDS, ingest
+from marketpanel.plans.intake import receive
+from marketpanel.plans.posts import ONE_REQUEST, Feeds, TweetSearch
 from marketpanel.queries.snapshot import AS_OF, Snapshot, scratch_store
+from marketpanel.session import scratch_folder
+from marketpanel.settings import ARCHIVE_DAYS, DAY, HOUR
+from marketpanel.sources.folder import LandedBy
 from marketpanel.sources.schemas import (
     ASSET_UNIVERSE,
     BARS,
+    CANDLE_PAGES,
     PANEL,
     POST_SCORES,
     POSTS,
+    REDDIT_SUBMISSIONS,
     SCORING_RUNS,
+    TWEETS_ARCHIVE,
 )
 
+_VIEWS_PER_ASSET = """
+    SELECT asset, last_ts, last_close, coalesce(clean_rows, 0) AS clean_rows,
+           summary.* EXCEPT (asset)
+    FROM (SELECT asset, ts_open AS last_ts, close AS last_close FROM v_latest_ohlcv)
+    FULL JOIN (SELECT asset, count(*) AS clean_rows FROM v_clean_panel GROUP BY asset) USING (asset)
+    FULL JOIN v_coverage_summary AS summary USING (asset)
+"""
+
 
 def store_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a store, load the exported history into it, and describe its tables and views."""
@@ -29,20 +47,77 @@ def store_init(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_backfill(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """Run the first load into an empty store, and summarize the store per asset."""
     store, snapshot = scratch_store(spark, data_dir)
-    return ingest(store, snapshot, "backfill", as_of).coverage
+    return ingest(store, snapshot, "backfill", as_of).complete().coverage
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """Run the periodic update over stored bars, posts and panel, and summarize them per asset."""
     store, snapshot = scratch_store(spark, data_dir, BARS, POSTS, PANEL)
-    return ingest(store, snapshot, "incremental", as_of).coverage
+    return ingest(store, snapshot, "incremental", as_of).complete().coverage
+
+
+def ingest_schedule(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Replay three successive loads on one store, and report what each loaded and logged."""
+    runs = [
+        (as_of - 2 * DAY, "backfill", TweetSearch("archive", as_of - 182 * DAY, as_of - 16 * DAY)),
+        (as_of - 4 * HOUR, "incremental", TweetSearch("archive", as_of - 21 * DAY, as_of)),
+        (as_of, "backfill", TweetSearch("live")),
+    ]
+    (store, snapshot), reports = scratch_store(spark, data_dir), []
+    for time, mode, search in runs:
+        report = ingest(store, LandedBy(snapshot, time), mode, time, search=search).complete()
+        tagged = store.posts.read().select("asset").dropna().distinct()
+        per_asset = report.activity.join(tagged, "asset", "full").fillna(0)
+        reports.append(per_asset.select(epoch(time).alias("run_time"), "*"))
+    return keyed.stack(reports)
+
+
+def ingest_heads(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Load through whole feeds and searches, and show how much one request to each would reach."""
+    store, snapshot = scratch_store(spark, data_dir)
+    stored = ingest(store, snapshot, "backfill", as_of, feeds=Feeds()).complete().coverage
+    tracked, since = snapshot.assets(), as_of - ARCHIVE_DAYS * DAY
+    submissions, archive = snapshot.read(REDDIT_SUBMISSIONS), snapshot.read(TWEETS_ARCHIVE)
+    heads = coverage.head_coverage(
+        store.posts.read(),
+        ONE_REQUEST.heads(submissions, tracked, as_of, MODE_FEEDS["backfill"]),
+        tweets.search_archive(archive, tracked, since, as_of, ONE_REQUEST.archive_limit),
+    )
+    counts = ("bars", "panel_rows", "dq_issues", "reddit_posts", "twitter_posts")
+    shares = ("reddit_heads", "twitter_heads", "upvotes", "head_upvotes")
+    return stored.join(heads, "asset", "left").select("asset", *counts, *shares).fillna(0)
+
+
+def store_live_views(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Read the three SQL views after loading history, then candles, then sentiment."""
+    # View names belong to a session, so the caller's are left as they are.
+    session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.set(partitions, spark.conf.get(partitions))
+    (store, snapshot), seen = scratch_store(session, data_dir), scratch_folder(spark, "views")
+
+    def look(stage: int) -> None:
+        rows = session.sql(_VIEWS_PER_ASSET).select(F.lit(stage).cast("long").alias("stage"), "*")
+        rows.write.mode("append").parquet(seen)
+
+    setup.initialize(store)
+    for table in (BARS, PANEL):
+        setup.load_history(store, table, session.read.parquet(snapshot.export_of(table)))
+    look(1)
+    prices.upsert_pages(store, receive(store, snapshot, CANDLE_PAGES), as_of)
+    prices.sync_panel(store, as_of)
+    look(2)
+    for table in (POSTS, POST_SCORES, SCORING_RUNS):
+        store.table(table).adopt(snapshot.export_of(table))
+    panel.merge_sentiment(store, as_of)
+    look(3)
+    return spark.read.parquet(seen)
 
 
 def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported posts under the store's columns and types, marked `valid` if storable."""
     exported = spark.read.parquet(Snapshot(spark, data_dir).path(POSTS))
-    valid = keyed.is_complete(POSTS).alias("valid")
-    return keyed.conform(exported, POSTS).select(*POSTS.columns, valid)
+    valid = keyed.is_storable(POSTS).alias("valid")
+    return keyed.conform_input(exported, POSTS).select(*POSTS.columns, valid)
 
 
 def asset_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from marketpanel.operators.panel import clean_rows
 from marketpanel.plans import panel as jobs
 from marketpanel.plans import prices, scoring
 from marketpanel.queries.snapshot import AS_OF, Snapshot, scratch_store
+from marketpanel.settings import DAY
 from marketpanel.sources.schemas import BARS, LEXICON, PANEL, POST_SCORES, POSTS, SCORING_RUNS
 
 
@@ -26,6 +27,17 @@ def landing_to_panel(
     return jobs.build_from_landing(store, snapshot, snapshot.assets(), scorer, run_id, as_of)
 
 
+def research_update(
+    spark: SparkSession, data_dir: str, as_of: int = AS_OF, days_between: int = 3
+) -> DataFrame:
+    """Build a scored store, bring it up to date with all that has landed, and return its panel."""
+    store, snapshot = scratch_store(spark, data_dir, BARS, POSTS)
+    scorer, built_at = scoring.lexicon_scorer(snapshot.read(LEXICON)), as_of - days_between * DAY
+    scoring.score_posts(store, scorer, "lexicon-1", built_at)
+    jobs.rebuild(store, built_at, scorer.model_name)
+    return jobs.update(store, snapshot, snapshot.assets(), scorer, "lexicon-2", as_of)
+
+
 def panel_sentiment_merge(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """Merge fresh sentiment into the stored panel, and return the panel."""
     store, _ = scratch_store(spark, data_dir, PANEL, POSTS, POST_SCORES, SCORING_RUNS)

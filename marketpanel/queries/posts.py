@@ -191,5 +191,6 @@ def post_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _normalized(snapshot: Snapshot, source: posts.PostSource) -> DataFrame:
-    first = posts.first_arrivals(source, snapshot.read(source.shape), snapshot.assets())
+    assets = () if "asset" in source.fields else snapshot.assets()
+    first = posts.first_arrivals(source, snapshot.read(source.shape), assets)
     return first.select(*POSTS.columns)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from marketpanel.settings import DAY
 from marketpanel.sources.schemas import BARS, CANDLE_PAGES, PANEL, QUALITY_LOG
 from marketpanel.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 
 def dq_suite(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """Run the five checks over all stored bars, and return the log of their findings."""
@@ -30,11 +26,26 @@ def dq_log_upsert(
     spark: SparkSession, data_dir: str, as_of: int = AS_OF, days_between: int = 3
 ) -> DataFrame:
     """Check the bars before and after the landed candles are applied, and return the one log."""
+    return _logged(_checked_twice(spark, data_dir, as_of, days_between), "detail")
+
+
+def dq_log_report(
+    spark: SparkSession, data_dir: str, as_of: int = AS_OF, days_between: int = 3
+) -> DataFrame:
+    """The size of that log, and per check how many of its issues still stand or were mended."""
+    store = _checked_twice(spark, data_dir, as_of, days_between)
+    return quality.log_report(store.quality_log.read(), as_of)
+
+
+def dq_recent(
+    spark: SparkSession, data_dir: str, as_of: int = AS_OF, whole_days: int = 5
+) -> DataFrame:
+    """Complete the log of an earlier day by checking only the bars that are new since."""
     store, snapshot = scratch_store(spark, data_dir, BARS)
-    jobs.check_bars(store, as_of - days_between * DAY)
-    prices.upsert_pages(store, receive(store, snapshot, CANDLE_PAGES), as_of)
-    jobs.check_bars(store, as_of)
-    log.info("the quality log holds %d issues", store.quality_log.read().count())
+    since = as_of - as_of % DAY - whole_days * DAY
+    known_then = snapshot.bars().filter((F.col("ts_open") < since) & (F.col("ingested_at") < since))
+    jobs.report_sizes(store, jobs.log_findings(store, quality.check_bars(known_then), since))
+    jobs.check_bars(store, as_of, since=since)
     return _logged(store, "detail")
 
 
@@ -72,9 +83,26 @@ def dq_time_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.filter(F.col("check_name") == "time_gap")
 
 
-def dq_issue_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of issues that the five checks find."""
-    return coverage.issue_count(quality.check_bars(Snapshot(spark, data_dir).bars()))
+def dq_issue_count(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """The size of the quality log, mended issues included; without one, that of a first check."""
+    snapshot = Snapshot(spark, data_dir)
+    if snapshot.holds(QUALITY_LOG) or Store(spark, data_dir).quality_log.exists():
+        return coverage.issue_count(snapshot.read(QUALITY_LOG))
+    return coverage.issue_count(dq_suite(spark, data_dir, as_of))
+
+
+def panel_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study bar's failed checks, and whether its features or returns rest on a bad bar."""
+    bars = Snapshot(spark, data_dir).bars()
+    return quality.panel_flags(bars, quality.check_bars(bars))
+
+
+def _checked_twice(spark: SparkSession, data_dir: str, as_of: int, days_between: int) -> Store:
+    store, snapshot = scratch_store(spark, data_dir, BARS)
+    jobs.log_bar_findings(store, as_of - days_between * DAY)
+    prices.upsert_pages(store, receive(store, snapshot, CANDLE_PAGES), as_of)
+    jobs.check_bars(store, as_of)
+    return store
 
 
 def _logged(store: Store, evidence: str) -> DataFrame:

@@ -8,8 +8,9 @@ from marketpanel.operators.assets import tracked_assets
 from marketpanel.operators.bars import of_market
 from marketpanel.operators.scores import scored_posts
 from marketpanel.session import scratch_folder
-from marketpanel.settings import Asset
+from marketpanel.settings import PARTITION_DAYS, Asset
 from marketpanel.sources import schemas
+from marketpanel.sources.files import Files
 from marketpanel.sources.folder import DataFolder
 from marketpanel.sources.schemas import Shape, TableShape
 from marketpanel.sources.store import Store
@@ -17,6 +18,10 @@ from marketpanel.sources.store import Store
 # The time at which a query runs unless it is given another: 2024-07-01 10:00 UTC.
 AS_OF = 1_719_828_000
 
+# From this size on, a year of data fills daily partitions with files worth opening.
+_DAILY_BYTES = 4 * 1024**3
+_LONGEST_PARTITION_DAYS = 30
+
 
 class Snapshot(DataFolder):
     """A data folder that holds exported tables as well as landed payloads.
@@ -58,8 +63,14 @@ class Snapshot(DataFolder):
 def scratch_store(
     spark: SparkSession, data_dir: str, *tables: TableShape
 ) -> tuple[Store, Snapshot]:
-    """A new store whose given tables start as the snapshot's exports, and the snapshot."""
-    store, snapshot = Store(spark, scratch_folder(spark, "store")), Snapshot(spark, data_dir)
+    """A new store whose given tables start as the snapshot's exports, and the snapshot.
+
+    Its partitions span a day, or as many more as a small snapshot needs to avoid tiny files.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    days = _DAILY_BYTES // (Files(spark, snapshot.root).size(snapshot.root) + 1)
+    days = min(max(days, PARTITION_DAYS), _LONGEST_PARTITION_DAYS)
+    store = Store(spark, scratch_folder(spark, "store"), days)
     for table in tables:
         store.table(table).adopt(snapshot.export_of(table))
     return store, snapshot

@@ -5,20 +5,27 @@ import pytest
 
 from marketpanel.cli import STREAMS, main
 from marketpanel.queries.catalog import QUERIES
+from marketpanel.settings import DAY
+from marketpanel.sources.schemas import POSTS, TWEETS_ARCHIVE
 from tests.helpers import values
-from tests.rows import NOW
+from tests.rows import NOW, post, tweet
 
 
 def undecided():
     return lambda texts: [(0.0, 0.0, 1.0)] * len(texts)
 
 
+def broken():
+    return lambda texts: 1 / 0
+
+
 @pytest.fixture
 def run(spark, store, capsys):
     """Runs a command line against the test's store and returns what it printed."""
 
     def command(*arguments, status=0):
-        assert main([*arguments, "--store", store.root, "--as-of", str(NOW)]) == status
+        common = ["--store", store.root, "--as-of", str(NOW), "--partition-days", "30"]
+        assert main([*arguments, *common]) == status
         return capsys.readouterr().out
 
     return command
@@ -31,6 +38,7 @@ def test_a_study_from_landed_files_to_statistics(spark, store, run, odd_dir, tmp
     assert "added" in run("prices", "--mode", "corrections", "--landing", odd_dir)
     assert "first" in run("score", "--run-id", "first", "--lexicon", odd_dir)
     assert "bars_complete" in run("panel", "all", "--model", "lexicon")
+    assert "next" in run("update", "--run-id", "next", "--landing", odd_dir, "--lexicon", odd_dir)
     assert "zero_volume" in run("check")
     assert "issues" in run("report")
     assert "too_short" in run("report", "--rejects")
@@ -57,6 +65,19 @@ def test_a_failed_source_shows_in_the_exit_status(run, tmp_path):
     run("ingest", "--landing", str(tmp_path / "absent"), status=1)
 
 
+def test_a_model_that_scores_nothing_shows_in_the_exit_status(store, run, rows_of):
+    store.posts.append(rows_of(POSTS, post(1), post(2)))
+    run("score", "--run-id", "lost", "--loader", f"{__name__}:broken", status=1)
+    assert values(store.runs.read(), "posts_scored", "errors") == [(0, 2)]
+
+
+def test_tweets_load_by_dates(store, run, landing):
+    landing.deliver(TWEETS_ARCHIVE, [tweet(day, NOW - day * DAY) for day in (60, 61, 62)])
+    days = ("--since-day", "2024-05-01", "--until-day", "2024-05-02")
+    run("posts", "archive", "--landing", landing.root, *days)
+    assert values(store.posts.read(), "post_id") == [("61",)]
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_every_stream_starts_and_catches_up(run, empty_dir, job):
     run("stream", job, "--landing", empty_dir)

@@ -4,12 +4,28 @@ from pathlib import Path
 import pytest
 
 from marketpanel import Store
-from marketpanel.plans import intake, panel, scoring, setup
-from marketpanel.plans.ingest import ingest
-from marketpanel.settings import DAY, DEFAULT_ASSETS
+from marketpanel.operators import assets
+from marketpanel.plans import intake, panel, scoring, sentiment, setup
+from marketpanel.plans.ingest import SourcesFailed, ingest
+from marketpanel.plans.posts import HEADS_ONLY, Feeds, TweetSearch
+from marketpanel.queries.catalog import QUERIES
+from marketpanel.settings import DAY, DEFAULT_ASSETS, HOUR
 from marketpanel.sources import schemas
-from tests.helpers import Stopped, values
-from tests.rows import NOW, START, TEXT, at, bar, candle, comment, page, submission, tweet
+from tests.helpers import Stopped, assert_matches_definition, values
+from tests.rows import (
+    NOW,
+    START,
+    TEXT,
+    at,
+    bar,
+    candle,
+    comment,
+    page,
+    panel_row,
+    post,
+    submission,
+    tweet,
+)
 
 PAYLOADS = {
     schemas.CANDLE_PAGES: [
@@ -52,6 +68,35 @@ def test_a_new_store_has_seven_tables_and_three_views(spark, store):
     assert described == [(name, len(spark.table(name).columns)) for name, _ in described]
 
 
+def test_sql_shows_every_write_without_registering_again(spark, store, rows_of):
+    setup.initialize(store)
+    assert spark.table("v_coverage_summary").count() == 0
+    store.bars.upsert(rows_of(schemas.BARS, bar(START, high=37_500.0)))
+    assert values(spark.sql("SELECT high FROM ohlcv_raw WHERE asset = 'BTC'")) == [(37_500.0,)]
+    assert values(spark.table("v_latest_ohlcv"), "ts_open") == [(START,)]
+    rows = rows_of(schemas.PANEL, panel_row(START), panel_row(START, asset="ETH"))
+    Store(spark, store.root).panel.append(rows)
+    Store(spark, f"{store.root}-other").panel.append(rows.limit(1))
+    assert values(spark.table("v_coverage_summary"), "asset") == [("BTC",), ("ETH",)]
+
+
+def test_a_value_that_does_not_convert_costs_only_its_row(spark, store, tmp_path):
+    # Made-up damage: words where numbers belong.
+    rows = [("a", "5", "1"), ("b", "oops", "1"), ("c", "5", "many"), ("d", "5", None)]
+    history = spark.createDataFrame(rows, "post_id string, post_ts string, upvotes string")
+    history = history.selectExpr("*", "'reddit' platform", "'text' text_body", "1 ingested_at")
+    setup.initialize(store, {schemas.POSTS: history})
+    assert values(store.posts.read(), "post_id", "post_ts") == [("a", 5), ("d", 5)]
+    rejected = values(store.table(schemas.REJECTED_ROWS).read(), "payload", "reject_reason")
+    assert [(tuple(json.loads(row).values())[:3], why) for row, why in rejected] == [
+        (rows[1], "malformed"),
+        (rows[2], "malformed"),
+    ]
+    history.write.parquet(f"{tmp_path}/social_posts_raw.parquet")
+    marked = QUERIES["conform_table"](spark, str(tmp_path)).filter("NOT valid")
+    assert values(marked, "post_id") == [("b",), ("c",)]
+
+
 def test_history_gets_defaults_and_bad_rows_go_to_quarantine(spark, store, rows_of):
     history = spark.createDataFrame(
         [("a", "reddit", 1, "one", 1, None)] * 2
@@ -94,17 +139,63 @@ def test_a_failing_source_is_reported_and_the_others_load(store, landed):
     Path(landed.path(schemas.REDDIT_SUBMISSIONS), "broken.parquet").write_text("not parquet")
     report = ingest(store, landed, "backfill", NOW)
     assert list(report.failures) == ["reddit"]
-    assert report.findings == 1
+    assert (report.bars_loaded, report.findings, report.log_rows) == (3, 1, 1)
     assert counts(report) == [("BTC", 2, 2, 0, 1, 1), ("ETH", 1, 1, 0, 1, 0)]
 
 
+@pytest.mark.parametrize("query", ["ingest_backfill", "ingest_incremental"])
+def test_a_query_never_passes_off_a_partial_load_as_whole(spark, landing, query):
+    for shape in {*PAYLOADS, schemas.BARS, schemas.POSTS, schemas.PRIOR_PANEL}:
+        if shape is not schemas.REDDIT_SUBMISSIONS:
+            landing.deliver(shape, PAYLOADS.get(shape, []))
+    with pytest.raises(SourcesFailed, match="did not load: reddit$"):
+        QUERIES[query](spark, landing.root)
+    assert spark.table("ohlcv_raw").count() == 3
+
+
+def test_an_over_long_asset_list_stops_the_run_before_any_source(store, landed, monkeypatch):
+    listed = [{"asset": name, "priority": n, "subreddits": []} for n, name in enumerate("AB")]
+    landed.deliver(schemas.ASSET_UNIVERSE, listed)
+    monkeypatch.setattr(assets, "MAX_TRACKED_ASSETS", 1)
+    with pytest.raises(ValueError, match="more than 1 assets"):
+        ingest(store, landed, "backfill", NOW)
+    assert not store.bars.exists()
+    assert QUERIES["tweets_api_normalize"](store.spark, landed.root).count() == 1
+
+
+def test_a_backfill_works_from_the_live_search_alone(store, landing):
+    landing.deliver(schemas.TWEETS_API, [tweet(1), tweet(2, NOW - 5 * HOUR), tweet(3, NOW - DAY)])
+    only = {"skip": ["prices", "reddit"], "search": TweetSearch(hours=5)}
+    report = ingest(store, landing, "backfill", NOW, **only).complete()
+    assert values(report.activity, "asset", "twitter_added") == [("BTC", 2)]
+
+
+def test_tweets_load_for_a_chosen_range_of_days(store, landing):
+    first = NOW - NOW % DAY - 100 * DAY
+    times = [first - 1, first, first + 2 * DAY - 1, first + 2 * DAY]
+    landed = [tweet(n, time, like_count=5) for n, time in enumerate(times)]
+    landing.deliver(schemas.TWEETS_ARCHIVE, [*landed, tweet(9, first, like_count=4)])
+    search = TweetSearch("archive", first, first + 2 * DAY, min_likes=5)
+    ingest(store, landing, "incremental", NOW, skip=["prices", "reddit"], search=search).complete()
+    assert values(store.posts.read(), "post_id", "ingested_at") == [("1", NOW), ("2", NOW)]
+
+
+def test_a_feed_limit_cuts_only_its_own_kind_of_community(store, landing):
+    places = ["Bitcoin", "Bitcoin", "elsewhere", "elsewhere"]
+    landed = [submission(n, subreddit=name, score=n) for n, name in enumerate(places)]
+    landing.deliver(schemas.REDDIT_SUBMISSIONS, [*landed, submission(7, id="s0", score=50)])
+    only = {"skip": ["prices", "twitter"], "feeds": Feeds(asset_limit=1)}
+    ingest(store, landing, "backfill", NOW, **only).complete()
+    assert values(store.posts.read(), "post_id", "upvotes") == [("s0", 50), ("s2", 2), ("s3", 3)]
+
+
 def test_an_asset_list_limits_the_run_and_decides_the_tags(store, landed):
     assert counts(ingest(store, landed, "backfill", NOW, ["ETH"])) == [("ETH", 1, 1, 1, 1, 0)]
 
 
 def test_sources_can_be_skipped_and_limited_to_feeds_and_searches(store, landed):
     landed.deliver(schemas.TWEETS_API, [tweet(5, tweet_text="$sol or #eth")])
-    report = ingest(store, landed, "incremental", NOW, skip=["prices"], heads_only=True)
+    report = ingest(store, landed, "incremental", NOW, skip=["prices"], feeds=HEADS_ONLY)
     assert counts(report) == [("BTC", 0, 0, 1, 0, 0), ("ETH", 0, 0, 0, 1, 0)]
 
 
@@ -149,3 +240,37 @@ def test_landing_to_panel_resumes_after_a_stop(store, landed, rows_of, stop_befo
         ("BTC", 2),
         ("ETH", 1),
     ]
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_an_update_gives_the_panel_of_all_bars_and_posts(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    updated = QUERIES["research_update"](spark, data_dir)
+    assert assert_matches_definition(updated.drop("updated_at"), "partial/updated_panel", data_dir)
+    assert set(values(updated, "updated_at")) == {(NOW - 3 * DAY,), (NOW,)}
+
+
+def test_an_update_survives_stops_and_a_later_repeat_changes_nothing(
+    store, landed, rows_of, stop_before_write
+):
+    scorer = scoring.lexicon_scorer(rows_of(schemas.LEXICON, {"token": "long", "valence": 1.0}))
+    store.bars.append(rows_of(schemas.BARS, *(bar(at(n)) for n in (-30, -3, 0, 2))))
+    store.posts.append(rows_of(schemas.POSTS, post("old", NOW - DAY)))
+    scoring.score_posts(store, scorer, "first", 1)
+    panel.rebuild(store, 1, "lexicon")
+
+    def update(as_of):
+        return panel.update(store, landed, DEFAULT_ASSETS, scorer, "second", as_of)
+
+    for table in (store.sentiment_bars, store.panel):
+        stop_before_write(table)
+        with pytest.raises(Stopped):
+            update(NOW)
+    updated, moods, before = update(NOW), store.sentiment_bars.read(), contents(store)
+    update(NOW + DAY)
+    assert contents(store) == before
+    assert values(updated.filter("updated_at = 1"), "ts_open") == [(at(-30),)]
+    rebuilt = panel.rebuild(store, NOW, "lexicon", replace=True)
+    assert values(updated.drop("updated_at")) == values(rebuilt.drop("updated_at"))
+    rebuilt = sentiment.build_bars(store, NOW)
+    assert values(moods.drop("computed_at")) == values(rebuilt.drop("computed_at"))
