@@ -178,7 +178,8 @@ def _grow_trees(points: DataFrame) -> DataFrame:
         return sized.append_column("radii", lists_of(tree.radius, nodes))
 
     added = "place long, sizes array<long>, radii array<double>"
-    return points.groupBy("cell").applyInArrow(grow, f"{points.schema.toNullable().toDDL()},{added}")
+    schema = f"{points.schema.toNullable().toDDL()}, {added}"
+    return points.groupBy("cell").applyInArrow(grow, schema)
 
 
 def _traverse(trees: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:

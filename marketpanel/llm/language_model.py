@@ -86,7 +86,9 @@ class LanguageModel:
     distinct_tokens: int
 
 
-def train(docs: DataFrame, training: Training = Training(), text_col: str = "text") -> LanguageModel:
+def train(
+    docs: DataFrame, training: Training = Training(), text_col: str = "text"
+) -> LanguageModel:
     """Fit on all rows, repeated ones each time. A null text is empty; no rows give a flat model."""
     spark, texts = docs.sparkSession, docs.select(whole_text(text_col).alias("text"))
     counted = texts.mapInArrow(_count_words, "word long, class short, count long")
@@ -228,8 +230,8 @@ def _expect(sequences: DataFrame, hmm: Hmm, segment_tokens: int) -> Hmm:
         seen = np.flatnonzero(total.any(axis=0))
         yield pa.record_batch([seen, *total.astype(np.float32)[:, seen]], ["column", *names])
 
-    partial = sequences.mapInArrow(count, ", ".join(["column long", *(f"{n} float" for n in names)]))
-    column, *sums = partial.groupBy("column").sum(*names).toArrow()
+    schema = ", ".join(["column long", *(f"{name} float" for name in names)])
+    column, *sums = sequences.mapInArrow(count, schema).groupBy("column").sum(*names).toArrow()
     shared.destroy()
     total = np.zeros(shape)
     total[:, column.to_numpy()] = [state.to_numpy() for state in sums]

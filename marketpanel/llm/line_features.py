@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from marketpanel.llm.arrays import mix, owners, run_offsets, segment_sums
+from marketpanel.llm.arrays import mix, owners, segment_sums
 from marketpanel.llm.texts import Fingerprints, Words, distinct
 
 # Kinds of ASCII characters. Each gives a line two features: its share of characters and of words.

@@ -82,7 +82,7 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The index of the WARC archives written from `pages`, as read back from their bytes."""
     pages = on_all_cores(read_table(spark, folder, "pages"))
     archives = warc_writer.write_archives(pages, scratch_folder(spark, "warc"))
-    return warc_reader.page_index(warc_reader.read_records(archives)).drop("path", "offset")
+    return warc_reader.page_index(warc_reader.read_records(archives)).drop("url", "path", "offset")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

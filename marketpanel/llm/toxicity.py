@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.llm.arrays import offsets_of, owners, run_offsets, segment_sums, take_segments
+from marketpanel.llm.arrays import offsets_of, owners, segment_sums, take_segments
 from marketpanel.llm.frames import whole_text
 from marketpanel.llm.labels import bounded_sample, distinct_examples
 from marketpanel.llm.optimize import minimize, sigmoid

@@ -15,8 +15,8 @@ ODD_TEXTS = [
     "one",
     "Two Words",
     " padded  with\t\tspace \n",
-    "no break   em\x1cseparator \x85 nul\x00byte",
-    "İstanbul ΣΑΣ Straße é 日本語 😀😀 it's we'LL 12,345.6",
+    "no\u00a0break \u2003 em\x1cseparator \x85 nul\x00byte",
+    "İstanbul ΣΑΣ Straße e\u0301 日本語 😀😀 it's we'LL 12,345.6",
     "line\n\nline\nline\r\nline\n \n \n",
     "#*$%&|<> <|endoftext|>x <|ENDOFTEXT|> <|startoftext|>",
     "echo " * 90,

@@ -15,7 +15,7 @@ from marketpanel.llm.arrays import offsets_of
 from marketpanel.llm.merges import MergeTable
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
-TRICKY = [*"ab'stlLİıſŸµé9.!, \t\n\r\x0b\x1c\x85\xa0 　́Σ語", "<|endoftext|>", "'re"]
+TRICKY = [*"ab'stlLİıſŸµé9.!, \t\n\r\x0b\x1c\x85\xa0\u2003\u3000\u0301Σ語", "<|endoftext|>", "'re"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

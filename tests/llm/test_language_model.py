@@ -44,7 +44,8 @@ def test_counts_are_exact_and_one_state_is_the_unigram_model(spark, broadcast_wo
     training = Training(states=1, iterations=1, common_words=5, prior_tokens=1e15)
     model = language_model.train(documents(spark, enumerate(learned)), training)
     docs = with_clashes(documents(spark, [(None, text) for text in texts]), "row", "own", "score")
-    scored = language_model.score(docs.withColumn("word", docs.text), model, "text", broadcast_words)
+    docs = docs.withColumn("word", docs.text)
+    scored = language_model.score(docs, model, "text", broadcast_words)
 
     counts = Counter(token for text in learned for token in [*words_of(ascii_lower(text)), None])
     total = counts.total() + 0.5 * (len(counts) + 1)

@@ -35,7 +35,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(kept["quality_classifier"]) == set(kept["quality_rules"])
     assert set(kept["near_dedup"]) == clean | {502, 504}
     assert set(kept["substring_dedup"]) == set(kept["packing"]) == clean | {502}
-    assert kept["substring_dedup"][502][1:] == (f"{own}\n", None, "web", len(own) + 1, *["mine"] * 4)
+    shortened = (502, f"{own}\n", None, "web", len(own) + 1, *["mine"] * 4)
+    assert kept["substring_dedup"][502] == shortened
     assert all(kept["substring_dedup"][doc_id].text == texts[doc_id] for doc_id in clean)
     by_classifier = corpus_pipeline.filter_by_classifier(spark, source, str(tmp_path)).collect()
     assert {row.doc_id for row in by_classifier} == set(kept["quality_rules"])

@@ -8,12 +8,11 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from marketpanel.llm import bpe, queries
+from marketpanel.llm import bpe, definitions, queries
 from marketpanel.session import together
-from tests.llm.corpus import words_of
+from tests.helpers import database, values
 from tests.llm.test_packing import sequences_of
 from tests.llm.test_quality_rules import counts_by_hand
-from tests.llm.test_substring_dedup import removed_by_hand
 
 QUERIES = [
     queries.embedding_groups,
@@ -42,6 +41,24 @@ def texts(sample_dir):
     return pd.read_parquet(f"{sample_dir}/documents.parquet").set_index("doc_id").text.sort_index()
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.embedding_groups, definitions.EMBEDDING_GROUPS),
+        (queries.repeated_passages, definitions.REPEATED_PASSAGES),
+        (queries.archive_round_trip, definitions.ARCHIVE_INDEX),
+        (queries.near_duplicate_groups, definitions.NEAR_DUPLICATE_GROUPS),
+    ],
+    ids=["embeddings", "passages", "archives", "documents"],
+)
+def test_query_matches_its_sql(spark, sample_dir, query, statement):
+    expected = database(sample_dir).sql(statement).to_arrow_table()
+    actual = query(spark, sample_dir).toArrow()
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert values(actual) == values(expected)
+
+
 def test_tokens_and_their_packing(spark, sample_dir, texts):
     library = Tokenizer.from_file(bpe.tokenizer_file(queries.TOKENIZER))
     coded, pieces = [], []
@@ -57,14 +74,6 @@ def test_tokens_and_their_packing(spark, sample_dir, texts):
     assert len(sequences_of(placed, 2048)) < sum(row.length for row in placed) / 2048 + 2
 
 
-def test_repeated_passages(spark, sample_dir, texts):
-    expected = []
-    for (doc_id, text), gone in zip(texts.items(), removed_by_hand(texts, 20)):
-        words = np.array(words_of(text), object)
-        expected.append((doc_id, len(words), len(gone), sha256(" ".join(np.delete(words, gone)))))
-    assert sorted(queries.repeated_passages(spark, sample_dir).collect()) == expected
-
-
 def test_rule_counts(spark, sample_dir, texts):
     rows = sorted(queries.rule_verdicts(spark, sample_dir).collect())
     assert [list(row[1:7]) for row in rows] == list(map(counts_by_hand, texts))
