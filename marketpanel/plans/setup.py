@@ -41,7 +41,8 @@ def register_views(store: Store) -> None:
     """Make the tables and views available to `spark.sql`.
 
     From now on they follow every write of this session. To see those of another application, call
-    this again. The names belong to the store that was registered last.
+    this again. The names belong to the store that was registered last. Each table also appears as
+    `<name>_dated`, with a `partition_date` by which filters skip files.
     """
     store.watch(_show)
     for shape in STORE_TABLES:
@@ -130,7 +131,9 @@ def describe(store: Store) -> DataFrame:
 def _show(table: Table) -> None:
     """Point a table's name, and the views over it, at its current version."""
     if table.shape in STORE_TABLES:
-        rows = table.read()
+        dated = table.read_dated()
+        dated.createOrReplaceTempView(f"{table.shape.name}_dated")
+        rows = dated.drop("partition_date")
         rows.createOrReplaceTempView(table.shape.name)
         for name, (shape, view) in VIEWS.items():
             if shape is table.shape:

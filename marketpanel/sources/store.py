@@ -106,6 +106,20 @@ class Table:
             rows = rows.filter(F.col(self.shape.time_column) >= since)
         return rows if notes or not self.shape.notes else rows.drop(*self.shape.notes)
 
+    def read_dated(self) -> DataFrame:
+        """The current rows with `partition_date`, the first UTC day of their partition.
+
+        A filter on that column skips the files of other partitions without opening them.
+        """
+        version = self.version()
+        sources = [self._adopted(version, None).withColumn(_PART, self._partition(version))]
+        if version.folders:
+            number = F.regexp_extract("_metadata.file_path", rf"/{_PART}=(\d+)/[^/]+$", 1)
+            sources.append(self._open(version.folders).withColumn(_PART, number.cast("bigint")))
+        day = f"{_PART} div {version.lanes} * {version.partition_seconds // DAY}"
+        date = F.expr(f"date_from_unix_date(int({day}))").alias("partition_date")
+        return stack(sources).select(*self.shape.columns, date)
+
     def read_spans(
         self, spans: DataFrame, first: str = "first", last: str = "last", lane: str | None = None
     ) -> DataFrame:

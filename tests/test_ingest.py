@@ -11,7 +11,7 @@ from marketpanel.plans.posts import HEADS_ONLY, Feeds, TweetSearch
 from marketpanel.queries.catalog import QUERIES
 from marketpanel.settings import DAY, DEFAULT_ASSETS, HOUR
 from marketpanel.sources import schemas
-from tests.helpers import Stopped, assert_matches_definition, values
+from tests.helpers import Stopped, assert_matches_definition, spoil, values
 from tests.rows import (
     NOW,
     START,
@@ -80,6 +80,15 @@ def test_sql_shows_every_write_without_registering_again(spark, store, rows_of):
     assert values(spark.table("v_coverage_summary"), "asset") == [("BTC",), ("ETH",)]
 
 
+def test_a_date_filter_in_sql_opens_no_other_day(spark, store, rows_of):
+    old = store.bars.append(rows_of(schemas.BARS, bar(START - 1)))
+    store.bars.append(rows_of(schemas.BARS, bar(NOW)))
+    setup.register_views(store)
+    spoil(old)
+    today = spark.sql("SELECT ts_open FROM ohlcv_raw_dated WHERE partition_date >= '2024-07-01'")
+    assert values(today) == [(NOW,)]
+
+
 def test_a_value_that_does_not_convert_costs_only_its_row(spark, store, tmp_path):
     # Made-up damage: words where numbers belong.
     rows = [("a", "5", "1"), ("b", "oops", "1"), ("c", "5", "many"), ("d", "5", None)]

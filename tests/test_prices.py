@@ -122,7 +122,8 @@ def test_resuming_and_a_new_asset_open_no_old_partition(store, landing, rows_of)
 def test_a_late_bar_opens_only_the_partitions_around_it(store, rows_of):
     late = START - 300 * DAY
     between = store.bars.append(rows_of(BARS, bar(START - 100 * DAY)))
-    store.bars.append(rows_of(BARS, *(bar(t + n) for t in (late, START) for n in range(-7, 8) if n)))
+    around = [bar(time + n) for time in (late, START) for n in range(-7, 8) if n]
+    store.bars.append(rows_of(BARS, *around))
     jobs.sync_panel(store, as_of=1)
     spoil(between)
     store.bars.append(rows_of(BARS, bar(late, 4.0), bar(START, 4.0)))
