@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from marketpanel.llm.frames import hash_bucket, whole_text
 from marketpanel.operators.joins import join_lookup
 
+# The labels that a classifier is given at most. So many can be broadcast, whatever the corpus.
+CLASSIFIER_LABELS = 2_000_000
+
 _DRAWS = 2**40
 
 
@@ -23,10 +26,12 @@ def labelled_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     stratum_col: str | None = None,
+    max_labels: int | None = None,
 ) -> DataFrame:
     """The `text`, `label` and `stratum` of the documents that are labelled 0 or 1.
 
     Repeated labels count once. An id that is null, or has both labels or neither, is left out.
+    With `max_labels`, about that many ids are drawn if there are more.
     """
     label = F.col(label_col).try_cast("int")
     valid = labels.select(F.col(id_col).alias("id"), label.alias("label")).filter("label IN (0, 1)")
@@ -34,6 +39,9 @@ def labelled_texts(
     stratum = F.col(stratum_col) if stratum_col else F.lit(None)
     texts = docs.select(id_col, whole_text(text_col), stratum.cast("string"))
     agreed = votes.filter("label = highest").drop("highest")
+    if max_labels is not None:
+        share = max_labels / max(valid.count(), 1)
+        agreed = agreed.filter(hash_bucket(_DRAWS, "id") < share * _DRAWS)
     return join_lookup(texts.toDF("id", "text", "stratum"), agreed, ["id"]).drop("id")
 
 

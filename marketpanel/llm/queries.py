@@ -19,7 +19,7 @@ from marketpanel.llm import (
     warc_writer,
 )
 from marketpanel.llm.embedding_dedup import embedding_duplicates
-from marketpanel.llm.labels import fold, labelled_texts
+from marketpanel.llm.labels import CLASSIFIER_LABELS, fold, labelled_texts
 from marketpanel.llm.minhash import Similarity
 from marketpanel.llm.near_dedup import near_duplicates
 from marketpanel.llm.substring_dedup import remove_repeats
@@ -66,7 +66,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the labels of a third of them."""
     docs, held_out = _texts(spark, folder), _held_out(folds=3, remainder=1)
     labels = read_table(spark, folder, "labels").filter(~held_out)
-    model = toxicity.train(labelled_texts(docs, labels, "toxic"))
+    model = toxicity.train(training_examples(docs, labels, "toxic"))
     return _predictions(model.score(docs), held_out, MIN_TOXICITY)
 
 
@@ -74,7 +74,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, by a model that never saw the labels of a fifth of them."""
     docs, held_out = _texts(spark, folder), _held_out(folds=5, remainder=0)
     labels = read_table(spark, folder, "labels").filter(~held_out)
-    model = quality_classifier.train(labelled_texts(docs, labels, "quality"))
+    model = quality_classifier.train(training_examples(docs, labels, "quality"))
     return _predictions(model.score(docs), held_out, MIN_QUALITY)
 
 
@@ -109,6 +109,10 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def training_examples(docs: DataFrame, labels: DataFrame, label_col: str) -> DataFrame:
+    return labelled_texts(docs, labels, label_col, max_labels=CLASSIFIER_LABELS)
+
+
 def judged_by_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents under rules calibrated, language by language, on those that are labelled."""
     examples = labelled_texts(docs, labels, "quality", stratum_col="lang")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.llm import quality_classifier
 from marketpanel.llm.chain_crf import Chains, Marginals
-from marketpanel.llm.labels import bounded_sample, distinct_examples
+from marketpanel.llm.labels import bounded_sample, distinct_examples, labelled_texts
 from tests.llm.corpus import ODD_TEXTS, documents, junk, prose, with_clashes
 
 EXAMPLES = "text string, label int"
@@ -82,3 +82,9 @@ def test_a_sample_keeps_its_budget_and_all_of_a_rare_label(spark):
     sample = bounded_sample(distinct_examples(rows), F.lit(1), 2000).collect()
     assert sum(row.label for row in sample) == 100 and len(sample) < 1200
     assert sum(row.weight for row in sample) == pytest.approx(20_000, rel=0.1)
+
+
+def test_labels_beyond_their_bound_are_drawn_by_id(spark):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text", "1 AS quality")
+    drawn = [labelled_texts(rows, rows, "quality", max_labels=n).count() for n in (1000, 5000)]
+    assert drawn == [pytest.approx(1000, rel=0.1), 5000]
