@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.llm import quality_classifier
-from marketpanel.llm.labels import labelled_texts
 from marketpanel.llm.near_dedup import drop_near_duplicates
-from marketpanel.llm.queries import MIN_QUALITY, judged_by_rules, packing_plan, read_table
+from marketpanel.llm.queries import (
+    MIN_QUALITY,
+    judged_by_rules,
+    packing_plan,
+    read_table,
+    training_examples,
+)
 from marketpanel.llm.substring_dedup import remove_repeats
 from marketpanel.operators.spreading import on_all_cores
 from marketpanel.session import checkpoint_as_table
@@ -35,7 +40,7 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     to learn from. Without labels it keeps every text with a word. Repeated rows are each judged.
     """
     source = on_all_cores(read_table(spark, sf_dir, "documents"))
-    examples = labelled_texts(source, read_table(spark, sf_dir, "labels"), "quality")
+    examples = training_examples(source, read_table(spark, sf_dir, "labels"), "quality")
     scored = quality_classifier.train(examples).score(_boxed(docs))
     return _unboxed(scored.filter(F.col("score") >= MIN_QUALITY))
 
