@@ -71,7 +71,7 @@ class Training:
 
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     fairness: float = 1.0
-    ridge: float = 1.0
+    ridge: float = 0.3
     trust: float = 1.2
     max_features: int = 50_000
     sample_entries: int = 1_000_000
@@ -235,14 +235,14 @@ class _Presence:
 def _log_lifts(present: _Presence, label: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """What each feature tells by itself.
 
-    The features of a toxic text share one vote. Those that collect under half a vote in all are
-    discounted, like the harmless rare words of a toxic text with many near copies.
+    The features of a toxic text share one vote. Those that collect under half a vote, or one in
+    500, are discounted, like the harmless rare words of a toxic text with many near copies.
     """
     toxic, clean = weight * label, weight * (1 - label)
     lift = present.column_sums(toxic) / (present.column_sums(clean) + 1)
     lift *= (clean.sum() + 1) / (toxic.sum() + 1)
     votes = present.column_sums(toxic / np.maximum(np.diff(present.offsets), 1))
-    return np.log(np.maximum(lift, 1)) * np.minimum(2 * votes, 1)
+    return np.log(np.maximum(lift, 1)) * np.minimum(votes / max(0.5, toxic.sum() / 500), 1)
 
 
 def _fit(features: np.ndarray, sample: pa.Table, swaps: pa.Table, how: Training) -> ToxicityModel:
