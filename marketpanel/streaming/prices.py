@@ -58,7 +58,7 @@ def follow_board(store: Store, landing: DataFolder, pace: Pace = UNTIL_CAUGHT_UP
         board = batch.recalled.withColumn("finished", finished).select(*PRICE_BOARD.columns)
         store.table(PRICE_BOARD).upsert(board)
 
-    return follow(store, landing, "board", [CANDLE_PAGES], apply, pace, newest)
+    return follow(store, landing, "board", [CANDLE_PAGES], apply, pace, newest, with_payloads=False)
 
 
 def follow_gaps(

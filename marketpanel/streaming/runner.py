@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketpanel.operators.keyed import stack
 from marketpanel.plans.intake import screen
-from marketpanel.sources.folder import DataFolder, readable
+from marketpanel.sources.folder import UNREADABLE, DataFolder, readable
 from marketpanel.sources.schemas import Shape
 from marketpanel.sources.store import Store, Table
 
@@ -83,13 +83,19 @@ def follow(
     apply: Callable[[Batch], object],
     pace: Pace,
     memory: Callable[[Mapping[Shape, DataFrame]], DataFrame] | None = None,
+    with_payloads: bool = True,
 ) -> StreamingQuery:
     """Start one query over the files of several shapes, so that its tables have a single writer.
 
     `memory` makes a streaming aggregate of the payloads. Its updated rows come with each batch.
+    A job that needs nothing else can do without the payloads themselves.
     """
     streams = {s: landing.stream(s, pace.files_per_batch, pace.bytes_per_batch) for s in shapes}
-    parts = {shape.name: rows for shape, rows in streams.items()}
+    parts = {
+        shape.name: rows if with_payloads else rows.dropna(subset=[UNREADABLE])
+        for shape, rows in streams.items()
+        if with_payloads or UNREADABLE in rows.columns
+    }
     if memory:
         parts["recalled"] = memory({shape: readable(rows) for shape, rows in streams.items()})
     arrivals = stack(rows.select(F.struct("*").alias(part)) for part, rows in parts.items())
@@ -101,9 +107,9 @@ def follow(
         try:
             # Uncached, every look at one part would compute all the others too. And state is
             # saved only if the batch is read to its end.
-            if len(parts) > 1:
+            if memory or len(parts) > 1:
                 rows.persist().count()
-            payloads = {shape: screen(store, shape, of(shape.name)) for shape in shapes}
+            payloads = {s: screen(store, s, of(s.name)) for s in shapes if s.name in parts}
             apply(Batch(name, number, payloads, of("recalled") if memory else None))
         finally:
             rows.unpersist()

@@ -82,7 +82,7 @@ def follow_scores(
             places = earlier.withColumnRenamed("scored_at", "last_attempt_at")
             table.append(_standing(attempts(scores, runs)), places, batch.progress)
 
-    return follow(store, landing, "scores", [POST_SCORES], apply, pace, memory)
+    return follow(store, landing, "scores", [POST_SCORES], apply, pace, memory, with_payloads=False)
 
 
 def _standing(scores: DataFrame) -> DataFrame:

@@ -89,14 +89,21 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_bars_alone(spark, odd_dir):
     assert_same_rows(refreshed.drop("computed_at"), rebuilt.drop("computed_at"))
 
 
-def test_one_late_post_changes_its_bar_and_the_velocities_measured_from_it(store, rows_of):
+def test_one_late_post_costs_its_bar_and_the_velocities_from_it(store, rows_of, monkeypatch):
+    def counting(posts, their_scores, runs):
+        reduced.extend(values(their_scores, "post_id"))
+        return scores.scored_posts(posts, their_scores, runs)
+
+    reduced = []
     store.runs.append(rows_of(SCORING_RUNS, run()))
     store.posts.append(rows_of(POSTS, *(post(n, at(n)) for n in range(24))))
     store.scores.append(rows_of(POST_SCORES, *(score(n, n * n / 1024) for n in range(24))))
     jobs.catch_up(store, as_of=1)
     store.posts.append(rows_of(POSTS, post("late", at(12))))
     store.scores.append(rows_of(POST_SCORES, score("late", -1.0)))
+    monkeypatch.setattr(jobs, "scored_posts", counting)
     jobs.catch_up(store, as_of=2)
+    assert reduced == [("12",), ("late",)]
     repaired = store.sentiment_bars.read()
     changed = repaired.filter("computed_at = 2 AND platform = 'all'")
     assert values(changed, "ts_open") == [(at(n),) for n in (12, 13, 14, 15, 18)]
