@@ -31,6 +31,8 @@ BLOCK_SHINGLES = 1_000_000
 
 # A document counts as at least this many shingles, which also bounds a block's rows.
 _LEAST_LOAD = 1000
+# The first pass only has to chain a family together, which much smaller blocks do as well.
+_FIRST_PASS_SPLIT, _FEWEST_SEATS = 20, 12
 _TILE = ["pivot", "low", "high"]
 
 
@@ -63,7 +65,7 @@ def near_duplicates(
     copies = join_lookup(linkable.select("set_key", "id"), originals, ["set_key"])
 
     members = checkpoint_as_table(_groups(sets))
-    seats = checkpoint_as_table(_seats(members, sets, block_shingles))
+    seats = checkpoint_as_table(_seats(members, sets, block_shingles / _FIRST_PASS_SPLIT))
     candidates = having_keys(texts, seats, ["id"]).distinct()
     candidates = checkpoint_as_table(with_fields(candidates, sketched).drop("set_key"))
     early = connected_components(_confirm(_first_tiles(seats), candidates, similarity))
@@ -117,12 +119,14 @@ def _groups(sets: DataFrame) -> DataFrame:
     return named.union(join_lookup(keys, crowded, ["key"]).select("pivot", "id")).distinct()
 
 
-def _seats(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
+def _seats(members: DataFrame, sets: DataFrame, block_shingles: float) -> DataFrame:
     """Each document's `load`, and its `block` of the `blocks` in the group of its least pivot."""
     loads = sets.groupBy("id").agg(F.sum(F.greatest("n_shingles", F.lit(_LEAST_LOAD))))
     homes = members.groupBy("id").agg(F.min("pivot")).join(loads, "id").toDF("id", "home", "load")
     homes = checkpoint_as_table(homes)
-    blocks = homes.groupBy("home").agg(F.ceil(F.sum("load") / block_shingles).alias("blocks"))
+    # Blocks of very few documents would often be empty, and break the chain.
+    needed = F.ceil(F.least(F.sum("load") / block_shingles, F.count("*") / _FEWEST_SEATS))
+    blocks = homes.groupBy("home").agg(needed.alias("blocks"))
     seated = join_lookup(homes, blocks.filter("blocks > 1"), ["home"], "left").fillna({"blocks": 1})
     return seated.withColumn("block", hash_bucket(F.col("blocks"), "id"))
 
