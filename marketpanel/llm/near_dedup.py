@@ -14,6 +14,7 @@ Pairs are never rows. They are compared inside tiles of two bounded blocks, in t
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ from marketpanel.session import checkpoint_as_table
 
 BLOCK_SHINGLES = 1_000_000
 
+_KEYS_PER_TASK = 1_000_000
 # A document counts as at least this many shingles, which also bounds a block's rows.
 _LEAST_LOAD = 1000
 # The first pass only has to chain a family together, which much smaller blocks do as well.
@@ -64,7 +66,7 @@ def near_duplicates(
     originals = sets.filter("copies > 1").select("set_key", F.col("id").alias("root"))
     copies = join_lookup(linkable.select("set_key", "id"), originals, ["set_key"])
 
-    members = checkpoint_as_table(_groups(sets))
+    members = checkpoint_as_table(_groups(sets, similarity.chunks()))
     seats = checkpoint_as_table(_seats(members, sets, block_shingles / _FIRST_PASS_SPLIT))
     candidates = having_keys(texts, seats, ["id"]).distinct()
     candidates = checkpoint_as_table(with_fields(candidates, sketched).drop("set_key"))
@@ -108,9 +110,11 @@ def index_keys(signatures: DataFrame) -> DataFrame:
     return chunks.select("id", F.explode(F.array(*keys)).alias("key"))
 
 
-def _groups(sets: DataFrame) -> DataFrame:
+def _groups(sets: DataFrame, chunks: int) -> DataFrame:
     """Each `id` that shares a key, with the `pivot` of that key: its smallest id."""
-    keys = index_keys(sets)
+    # Tasks are sized by the keys that they will make, which far outweigh the signatures.
+    tasks = math.ceil(sets.count() * chunks * CHUNK_SYMBOLS / _KEYS_PER_TASK)
+    keys = index_keys(sets.select("id", "chunks").repartition(max(tasks, 1), "id"))
     ends = [F.min("id").alias("pivot"), F.max("id").alias("last"), F.count("*").alias("size")]
     shared = checkpoint_as_table(keys.groupBy("key").agg(*ends).filter("pivot < last"))
     # Most shared keys have two documents, which their aggregate already names.
