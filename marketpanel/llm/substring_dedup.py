@@ -63,6 +63,8 @@ def remove_repeats(
     by their hashes; rows with equal id and text are one document and each gets its result. Other
     columns pass through, and those named like a result are replaced. No rows give no rows.
     """
+    if window < 2:
+        raise ValueError("a window has at least two words")
     texts = _identified(docs, id_col, text_col)
     found = texts.drop("others").mapInArrow(_by_slice(_slice_stretches, window), _STRETCHES)
     marks = checkpoint_as_table(_judge_stretches(found))
