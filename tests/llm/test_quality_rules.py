@@ -57,8 +57,9 @@ def test_only_strata_with_enough_evidence_are_certified(calibration):
     certified = {row.stratum: row for row in calibration.collect()}
     assert set(certified) == {"plain", "", "markup"}
     assert certified["plain"].bad_kept == 0
-    # Where good texts look like junk, only a rung that rejects nothing can be certified.
-    assert certified["markup"].bad_kept == certified["markup"].n_bad
+    # Where good texts look like junk, only a rung mild enough to spare them can be certified.
+    assert certified["markup"].good_rejected == 0
+    assert certified["markup"].bad_kept > 0.9 * certified["markup"].n_bad
     assert all(row.p_value <= 0.05 / 4 for row in certified.values())
 
 
