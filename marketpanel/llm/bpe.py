@@ -36,8 +36,6 @@ from marketpanel.llm.texts import (
 ID_BYTES = 4
 
 _ID = "<u4"
-# Each distinct word of a slice is encoded once, so larger slices are cheaper per byte.
-_SLICE_BYTES = 8 * 1024 * 1024
 # The split of tokenizers that drop white space: contractions, letters, one digit, other signs.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Letters that are composed, and have one lower-case letter, in every version of Unicode.
@@ -61,7 +59,7 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame
     Every row gives one row, whatever its other columns hold, and a column named like a result is
     replaced. A null or empty text has no ids. Nothing is truncated or padded.
     """
-    encoded = sliced_function(Codec(tokenizer).encode, "binary", _SLICE_BYTES)
+    encoded = sliced_function(Codec(tokenizer).encode, "binary")
     return docs.withColumn("ids", encoded(whole_text(text_col)))
 
 
@@ -78,7 +76,7 @@ def round_trip(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataF
         ids = codec.encode(texts)
         return struct_of(ids=ids, decoded=codec.decode(ids))
 
-    both = sliced_function(there_and_back, "ids binary, decoded string", _SLICE_BYTES // 2)
+    both = sliced_function(there_and_back, "ids binary, decoded string")
     return with_fields(docs, both(whole_text(text_col)))
 
 

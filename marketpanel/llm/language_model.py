@@ -26,6 +26,7 @@ from marketpanel.llm.hmm import Hmm, expected_counts, log10_likelihoods
 from marketpanel.llm.texts import (
     Words,
     binaries,
+    bound_batches,
     bytes_of,
     hashes,
     lists_of,
@@ -91,6 +92,7 @@ def train(
 ) -> LanguageModel:
     """Fit on all rows, repeated ones each time. A null text is empty; no rows give a flat model."""
     spark, texts = docs.sparkSession, docs.select(whole_text(text_col).alias("text"))
+    bound_batches(spark)
     counted = texts.mapInArrow(_count_words, "word long, class short, count long")
     summed = counted.groupBy("word", "class").agg(F.sum("count").alias("count"))
     vocabulary = checkpoint_as_table(summed)

@@ -29,6 +29,7 @@ from marketpanel.llm.texts import (
     Fingerprints,
     Words,
     binaries,
+    bound_batches,
     distinct,
     elements_of,
     lists_of,
@@ -65,6 +66,7 @@ def remove_repeats(
     """
     if window < 2:
         raise ValueError("a window has at least two words")
+    bound_batches(docs.sparkSession)
     texts = _identified(docs, id_col, text_col)
     found = texts.drop("others").mapInArrow(_by_slice(_slice_stretches, window), _STRETCHES)
     marks = checkpoint_as_table(_judge_stretches(found))

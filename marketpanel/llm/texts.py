@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.llm.arrays import mix, offsets_of, run_offsets
@@ -16,9 +16,20 @@ from marketpanel.llm.arrays import mix, offsets_of, run_offsets
 SPACE = r"\x20\x09-\x0D"
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has its own bound.
+
+    Both processes buffer a batch several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+
+
 def slices(rows: Rows, texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
     """Consecutive rows with about `slice_bytes` of text at a time. No text is ever cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
@@ -36,6 +47,7 @@ def sliced_function(
         for batch in batches:
             yield from map(kernel, slices(batch, batch, slice_bytes))
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)
 
 

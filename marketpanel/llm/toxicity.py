@@ -26,6 +26,7 @@ from marketpanel.llm.labels import bounded_sample, distinct_examples
 from marketpanel.llm.optimize import minimize, sigmoid
 from marketpanel.llm.texts import (
     Words,
+    bound_batches,
     distinct,
     elements_of,
     hashes,
@@ -107,6 +108,7 @@ def train(examples: DataFrame, training: Training = Training()) -> ToxicityModel
 
     Copies count once, and other labels are ignored. Without examples, every score is 0.5.
     """
+    bound_batches(examples.sparkSession)
     examples = checkpoint_as_table(distinct_examples(examples))
     features = _choose_features(examples, training)
 

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.llm.texts import slices
+from marketpanel.llm.texts import bound_batches, slices
 from marketpanel.llm.warc_format import RECORD_END, gzip_member, locate
 from marketpanel.operators.joins import join_lookup
 from marketpanel.session import checkpoint_as_table
@@ -46,6 +46,7 @@ def write_archives(
     """
     if Files(pages.sparkSession, folder).names(folder):
         raise FileExistsError(f"{folder} is not empty")
+    bound_batches(pages.sparkSession)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = _with_originals(pages, revisit_min_bytes).select(_record(date))
 
