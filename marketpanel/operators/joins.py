@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from marketpanel.session import checkpoint
 
@@ -15,8 +15,7 @@ ROWS_PER_TASK = 2_000_000
 # Only the busiest keys are salted. Any other key holds less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 100_000
 
-_FIELD_BYTES = 8
-_ELEMENT_BYTES = 48
+_SLOT_BYTES = 8
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -60,12 +59,23 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """The rows, computed once, and about how many bytes they take in memory."""
-    fields = rows.schema.fields
-    sizes = [f"{_FIELD_BYTES * (len(fields) + 1)}L"]
-    for field in fields:
-        if isinstance(field.dataType, StringType):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"{_ELEMENT_BYTES}L * coalesce(array_size(`{field.name}`), 0)")
     computed = checkpoint(rows)
-    return computed, computed.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    boxed = computed.select(F.struct("*").alias("row"))
+    return computed, boxed.agg(F.sum(_bytes(F.col("row"), rows.schema))).first()[0] or 0
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """A slot for the value, and whatever it holds at any depth."""
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        held = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        held = sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        held = F.aggregate(value, slot, lambda total, each: total + _bytes(each, kind.elementType))
+    elif isinstance(kind, MapType):
+        held = _bytes(F.map_keys(value), ArrayType(kind.keyType))
+        held += _bytes(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        return slot
+    return slot + F.coalesce(held, F.lit(0))

@@ -75,6 +75,18 @@ def test_a_small_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(joined)
 
 
+@pytest.mark.parametrize(
+    "holder",
+    ["wide", "binary(wide)", "array(wide)", "map(1, wide)", "named_struct('a.b', array(wide))"],
+)
+def test_wide_values_count_towards_the_broadcast_limit_at_any_depth(spark, monkeypatch, holder):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 4000)
+    for width, fits in [(10, True), (1000, False)]:
+        texts = spark.range(6).selectExpr("id", f"IF(id > 0, repeat('x', {width}), NULL) AS wide")
+        joined = joins.join_lookup(spark.range(100), texts.selectExpr("id", holder), ["id"])
+        assert ("SortMergeJoin" not in plan_of(joined)) == fits
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_large_lookup_spreads_the_hot_key(spark, how):
     rows = spark.range(400, numPartitions=40).selectExpr("IF(id < 200, 0, nullif(id % 7, 6)) key")
