@@ -7,6 +7,9 @@
 3. Where stretches share an anchor but differ, as at the ends of repeats, their windows are
    compared one by one.
 
+An anchor that very many documents share is split into parts. Step 2 settles each part, and step 3
+decides between the parts' earliest stretches, so splitting never changes the result.
+
 Text counts as equal when two 64-bit hashes of it agree.
 """
 
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketpanel.llm.arrays import covered, mix, owners, ranges, run_offsets, segment_sums
-from marketpanel.llm.frames import unused_name
+from marketpanel.llm.frames import hash_bucket, unused_name
 from marketpanel.llm.recompression import stretches
 from marketpanel.llm.texts import (
     Fingerprints,
@@ -36,9 +39,11 @@ from marketpanel.llm.texts import (
     slices,
     struct_of,
 )
+from marketpanel.operators.joins import join_lookup
 from marketpanel.session import checkpoint_as_table
 
 WINDOW = 20
+DOCUMENTS_PER_ANCHOR = 250_000
 
 # A document is its id and, where ids repeat, a hash of its text. Documents are ordered by both.
 _DOCUMENT = ["id", "twin"]
@@ -48,16 +53,24 @@ _WINDOWS = f"{_PLACE}, high long, low long"
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 # What a slice of the corpus alone can tell about a stretch.
 _FIRST, _DISPUTED, _REPEAT = range(3)
+# How often the probe expects to meet an anchor that just fills a part. It overlooks one that would
+# fill four parts less than once in 10^18 times.
+_SIGHTINGS = 25
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    window: int = WINDOW,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    documents_per_anchor: int = DOCUMENTS_PER_ANCHOR,
 ) -> DataFrame:
     """Cut from each text the words of every `window` that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller integer id, or further left in the same one.
     Windows are judged on the input. Adds `n_words` (before cutting), `n_removed`, and `removed`,
-    the ranges of word numbers that went. White space around a cut stays.
+    the ranges of word numbers that went. White space around a cut stays. A passage in more than
+    about `documents_per_anchor` documents is spread over several tasks.
 
     A null or empty text has no words and is returned as it is, like any text shorter than the
     window; long texts are read whole. Null ids come last. Different texts with one id are ordered
@@ -68,8 +81,10 @@ def remove_repeats(
         raise ValueError("a window has at least two words")
     bound_batches(docs.sparkSession)
     texts = _identified(docs, id_col, text_col)
-    found = texts.drop("others").mapInArrow(_by_slice(_slice_stretches, window), _STRETCHES)
-    marks = checkpoint_as_table(_judge_stretches(found))
+    bare = texts.drop("others")
+    found = bare.mapInArrow(_by_slice(_slice_stretches, window), _STRETCHES)
+    crowded = _crowded_anchors(bare, window, documents_per_anchor)
+    marks = checkpoint_as_table(_judge_stretches(_split_anchors(found, crowded)))
 
     # Both joins take the same columns of the texts, so that they share one shuffle of them.
     disputed = texts.join(marks.filter("size(disputed) > 0"), _DOCUMENT)
@@ -95,11 +110,27 @@ def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(columns).toDF(*_DOCUMENT, "text", "others")
 
 
-def _judge_stretches(found: DataFrame) -> DataFrame:
-    """Each document's `repeated` and `disputed` stretches.
+def _crowded_anchors(texts: DataFrame, window: int, documents_per_anchor: int) -> DataFrame:
+    """Each `anchor` that needs several `parts`, as a probe of the documents estimates them."""
+    one_in = max(documents_per_anchor // _SIGHTINGS, 1)
+    probe = texts.filter(hash_bucket(one_in, *_DOCUMENT) == 0)
+    seen = probe.mapInArrow(_by_slice(_slice_anchors, window), f"{_PLACE}, anchor long")
+    parts = F.ceil(F.count_distinct(*_DOCUMENT) * one_in / documents_per_anchor).alias("parts")
+    return seen.groupBy("anchor").agg(parts).filter("parts > 1")
 
-    A slice sends an anchor once, so the most common one has a row for each 2 MB of text.
-    """
+
+def _split_anchors(found: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each part of a crowded anchor its own, whose earliest stretch is then in dispute."""
+    split, part = F.col("parts").isNotNull(), hash_bucket(F.col("parts"), "anchor", *_DOCUMENT)
+    changes = {
+        "anchor": F.when(split, F.xxhash64("anchor", part)).otherwise(F.col("anchor")),
+        "state": F.greatest("state", F.when(split, _DISPUTED).cast("byte")),
+    }
+    return join_lookup(found, crowded, ["anchor"], "left").withColumns(changes).drop("parts")
+
+
+def _judge_stretches(found: DataFrame) -> DataFrame:
+    """Each document's `repeated` and `disputed` stretches."""
     in_order = Window.partitionBy("anchor").orderBy(*_DOCUMENT, "start")
     group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     copies_first = (F.rank().over(in_order) > 1) & (F.col("name") == F.first("name").over(group))
@@ -134,6 +165,13 @@ def _places(docs: pa.RecordBatch, words: Words, starts: np.ndarray) -> dict[str,
     return keys | {"start": pa.array(starts - words.offsets[doc], pa.int32())}
 
 
+def _slice_anchors(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    words = Words(docs["text"])
+    found = stretches(words.hashes(), words.offsets, window)
+    anchors = {"anchor": found.anchor.view(np.int64)}
+    return pa.record_batch(_places(docs, words, found.start) | anchors)
+
+
 def _slice_stretches(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The stretches of a slice, each compared with the slice's earliest of the same anchor."""
     ids, twins = (docs[name].to_numpy() for name in _DOCUMENT)

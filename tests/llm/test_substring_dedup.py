@@ -5,9 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from marketpanel.llm import substring_dedup
 from marketpanel.llm.arrays import mix, offsets_of, ranges
 from marketpanel.llm.recompression import stretches
-from marketpanel.llm.substring_dedup import remove_repeats
+from marketpanel.llm.substring_dedup import DOCUMENTS_PER_ANCHOR, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, random_words, with_clashes, words_of
 
 
@@ -58,14 +59,24 @@ def test_far_fewer_stretches_than_windows_are_shuffled():
     assert len(stretches(words, np.array([0, len(words)]), 20).start) < len(words) / 6
 
 
-@pytest.mark.parametrize(("window", "partitions"), [(20, 1), (20, 8), (50, 3)])
-def test_exactly_the_later_windows_go(spark, window, partitions):
+@pytest.mark.parametrize(
+    ("window", "partitions", "per_anchor"),
+    [
+        (20, 1, DOCUMENTS_PER_ANCHOR),
+        (20, 8, DOCUMENTS_PER_ANCHOR),
+        (50, 3, DOCUMENTS_PER_ANCHOR),
+        (20, 8, 1),
+        (20, 4, 3),
+    ],
+)
+def test_exactly_the_later_windows_go(spark, window, partitions, per_anchor):
     rng = random.Random(partitions)
     long = " ".join(random_words(rng, 30_000))
     texts = [*borrowing_texts(rng, 300), *ODD_TEXTS * 2, long, long.replace(" ka ", "\n")]
     rng.shuffle(texts)
     rows = rng.sample(list(enumerate(texts, start=-5)), len(texts))
-    cut = remove_repeats(documents(spark, rows, partitions), window).collect()
+    docs = documents(spark, rows, partitions)
+    cut = remove_repeats(docs, window, documents_per_anchor=per_anchor).collect()
     for row, text, gone in zip(sorted(cut), texts, removed_by_hand(texts, window), strict=True):
         assert [word for start, end in row.removed for word in range(start, end)] == gone
         assert (row.n_words, row.n_removed) == (len(words_of(text)), len(gone))
@@ -73,6 +84,26 @@ def test_exactly_the_later_windows_go(spark, window, partitions):
         assert gone or row.text == text
 
 
+def test_a_passage_in_every_document_is_spread_and_kept_once(spark, monkeypatch):
+    rng, judge, largest = random.Random(0), substring_dedup._judge_stretches, []
+
+    def watched(found):
+        largest.append(found.groupBy("anchor").count().groupBy().max("count").first()[0])
+        return judge(found)
+
+    monkeypatch.setattr(substring_dedup, "_judge_stretches", watched)
+    passage = " ".join(random_words(rng, 40))
+    docs = documents(spark, [(i, f"before{i} {passage} after{i}") for i in range(600)])
+    # One document to a batch, so that no task can settle copies among its own rows.
+    spark.conf.set(setting := "spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        cut = sorted(remove_repeats(docs, documents_per_anchor=100).collect())
+    finally:
+        spark.conf.unset(setting)
+    assert [row.n_removed for row in cut] == [0] + [40] * 599
+    assert 50 < largest[0] < 200
+
+
 def test_repeated_and_null_ids_and_clashing_columns(spark):
     rows = [(1, "a b c"), (None, "x\na b c\ny"), (1, "a b c"), (2, "p q r s"), (2, "o p q r")]
     docs = with_clashes(documents(spark, rows), "id", "twin", "result", "others", "n_words", "a.b")
