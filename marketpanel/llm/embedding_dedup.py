@@ -120,14 +120,8 @@ def _split(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 
         return F.array_min(F.transform("options", ranked))
 
-    # The centres are too wide for the size estimate of a broadcast, so the join is salted.
-    salts = points.groupBy("cell").agg(F.ceil(F.count("*") / CELL_POINTS).alias("salts"))
-    salts = checkpoint_as_table(salts)
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    offered = options.toDF("cell", "options").join(salts, "cell").withColumn("salt", every_salt)
-    salt = hash_bucket(F.col("salts"), "key")
-    salted = join_lookup(points, salts, ["cell"]).withColumn("salt", salt)
-    moved = with_fields(salted.join(offered, ["cell", "salt"]), let(_unit("vector"), nearest))
+    offered = join_lookup(points, options.toDF("cell", "options"), ["cell"])
+    moved = with_fields(offered, let(_unit("vector"), nearest))
     moved = checkpoint_as_table(moved.select(*_POINT, "apart"))
     sizes = moved.groupBy("cell").agg(F.count("*").alias("count"), F.max("apart").alias("radius"))
     return moved, checkpoint_as_table(sizes.join(centres.toDF("parent", "cell", "centre"), "cell"))
