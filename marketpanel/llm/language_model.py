@@ -35,6 +35,7 @@ from marketpanel.llm.texts import (
     struct_of,
     values_of,
 )
+from marketpanel.operators.joins import join_lookup
 from marketpanel.session import checkpoint_as_table, together
 
 # Every count is raised by this much, and each class has room for one unknown word.
@@ -127,7 +128,7 @@ def score(
 
     Also adds `n_tokens`, `n_known` (seen in training), `train_tokens`, and `base_score` under
     the smoothed counts alone. The counts of at most `broadcast_words` frequent words are
-    broadcast. All other words, which are too rare to be hot keys, are joined.
+    broadcast. All other words are joined, and salted where these texts use them very often.
 
     Every row gives one row, whatever its other columns hold, and equal texts get equal scores up
     to rounding. A null or empty text is just its end. Columns named like a result are replaced.
@@ -145,7 +146,7 @@ def score(
 
     # Until they are found here, rare words have been scored as unknown.
     rare = scored.select(row, F.inline(F.col(own)["rare"]))
-    found = rare.join(model.vocabulary.filter(F.col("count") < least), "word")
+    found = join_lookup(rare, model.vocabulary.filter(F.col("count") < least), ["word"])
     gain = F.sum(F.col("times") * F.log10(1 + F.col("count") / SMOOTHING)).alias("gain")
     gains = found.groupBy(row).agg(F.struct(F.sum("times").alias("known"), gain).alias(rest))
     known, gain = (F.coalesce(F.col(rest)[name], F.lit(0)) for name in ("known", "gain"))
