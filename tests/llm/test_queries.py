@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from marketpanel.llm import bpe, definitions, queries
+from marketpanel.operators import joins
 from marketpanel.session import together
 from tests.helpers import database, values
 from tests.llm.test_packing import sequences_of
@@ -114,6 +116,22 @@ def test_the_language_model_beats_word_counts_on_held_out_documents(spark, sampl
     assert unseen.score > unseen.base_score + 0.2 * unseen.n_tokens
 
 
+def test_results_are_the_same_when_no_lookup_fits_a_broadcast(spark, samples, monkeypatch):
+    folder = str(samples / "sf0.001")
+
+    def result(query):
+        rows = query(spark, folder).drop("sequence_id", "offset")
+        return rows.orderBy(rows.columns[:2]).toPandas()
+
+    runs = [partial(result, query) for query in QUERIES]
+    usual = together(spark, *runs)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
+    for expected, salted in zip(usual, together(spark, *runs)):
+        assert len(expected)
+        pd.testing.assert_frame_equal(salted, expected, atol=1e-6)
+
+
 def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
     for name in ("documents", "labels", "embeddings", "pages"):
         nothing = queries.read_table(spark, sample_dir, name).limit(0)
