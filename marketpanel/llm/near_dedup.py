@@ -91,8 +91,11 @@ def drop_near_duplicates(
     verdicts = near_duplicates(docs, similarity, id_col, text_col).select(id_col, "kept")
     by_id = verdicts.toDF(key, "kept").groupBy(key)
     outcome = F.when(~F.bool_and("kept"), "goes").when(F.count("*") > 1, "repeats")
-    unusual = by_id.agg(outcome.alias(fate)).dropna()
+    unusual = checkpoint_as_table(by_id.agg(outcome.alias(fate)).dropna(subset=fate))
     joined = join_lookup(docs.withColumn(key, F.col(id_col).cast("long")), unusual, [key], "left")
+    # Only repeated ids are worth a second pass over the texts.
+    if unusual.filter(F.col(fate) == "repeats").isEmpty():
+        return joined.filter(F.col(fate).isNull()).drop(key, fate)
     single = F.col(fate).isNull() & F.col(key).isNotNull()
     repeated = joined.filter((F.col(fate) == "repeats") | F.col(key).isNull())
     return joined.filter(single).union(repeated.dropDuplicates([key, text_col])).drop(key, fate)

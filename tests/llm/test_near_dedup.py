@@ -7,6 +7,7 @@ import pytest
 
 from marketpanel.llm.minhash import CHUNK_SYMBOLS, Similarity, sketch
 from marketpanel.llm.near_dedup import drop_near_duplicates, index_keys, near_duplicates
+from tests.helpers import plan_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -88,3 +89,11 @@ def test_repeated_and_null_ids_and_clashing_columns(spark):
     assert kept.columns == docs.columns
     expected = [(*row, *["mine"] * 5) for row in [(None, "a"), (1, "a"), (4, None), (5, None)]]
     assert sorted(kept.collect(), key=lambda row: row.doc_id or 0) == expected
+
+
+@pytest.mark.parametrize("without_id", [1, 2])
+def test_texts_are_passed_over_twice_only_if_an_id_repeats(spark, without_id):
+    rows = [(1, "a"), (2, "A"), (3, "b"), *[(None, "a")] * without_id]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert ("Union" in plan_of(kept)) == (without_id > 1)
+    assert sorted(kept.collect(), key=lambda row: row.doc_id or 0) == [rows[3], rows[0], rows[2]]
