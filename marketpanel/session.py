@@ -8,8 +8,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -32,6 +33,8 @@ _SESSION_DEFAULTS = {
 }
 
 _folder_lock = threading.Lock()
+# The tables that the running `in_stages` has written and not yet removed, oldest first.
+_own_tables: ContextVar[list[str]] = ContextVar("own_tables")
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -79,9 +82,30 @@ def checkpoint_as_table(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "pass")
     rows.write.parquet(path)
+    _own_tables.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Pass `rows` through the stages, each result written as a table and read by the next stage.
+
+    Once a result is whole, the tables that this call wrote before it are removed, so the shared
+    folder holds two results at most. A stage must thus keep no working table for later use.
+    The input and other jobs' tables are never touched, and a stage that fails removes nothing.
+    """
+    spark, written = rows.sparkSession, []
+    outer = _own_tables.set(written)
+    try:
+        for stage in stages:
+            rows = checkpoint_as_table(stage(rows))
+            while len(written) > 1:
+                spent = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(written.pop(0))
+                spent.getFileSystem(spark._jsc.hadoopConfiguration()).delete(spent, True)
+    finally:
+        _own_tables.reset(outer)
+    return rows
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
@@ -89,5 +113,5 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,8 +1,20 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
 import pytest
 
-from marketpanel.session import CHECKPOINT_SETTING, scratch_folder, together
+from marketpanel.session import (
+    CHECKPOINT_SETTING,
+    checkpoint_as_table,
+    in_stages,
+    scratch_folder,
+    together,
+)
+
+
+def folder_of(table) -> Path:
+    return Path(unquote(urlparse(table.inputFiles()[0]).path)).parent
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
@@ -21,3 +33,34 @@ def test_all_steps_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_stages_remove_only_their_own_spent_tables(spark):
+    source, folders = checkpoint_as_table(spark.range(3)), []
+
+    def doubled(rows):
+        (working,) = together(spark, lambda: checkpoint_as_table(rows.selectExpr("2 * id AS id")))
+        folders.extend(map(folder_of, (rows, working)))
+        return working
+
+    result = in_stages(source, [doubled, doubled])
+    assert sorted(row.id for row in result.collect()) == [0, 4, 8]
+    assert [folder.exists() for folder in folders] == [True, False, False, False]
+
+
+def test_a_failed_stage_leaves_the_result_before_it(spark):
+    given = []
+
+    def failing(rows):
+        given.append(rows)
+        raise ValueError
+
+    with pytest.raises(ValueError):
+        in_stages(spark.range(3), [lambda rows: rows.filter("id > 0"), failing])
+    in_stages(spark.range(1), [checkpoint_as_table])
+    assert given[0].count() == 2
+
+
+def test_stages_side_by_side_keep_each_others_tables(spark):
+    runs = (lambda n=n: in_stages(spark.range(n), [checkpoint_as_table] * 2) for n in (2, 5))
+    assert [result.count() for result in together(spark, *runs)] == [2, 5]
