@@ -6,6 +6,8 @@ columns they came with, extra ones included. An empty table stays empty through
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from marketpanel.llm.queries import (
 )
 from marketpanel.llm.substring_dedup import remove_repeats
 from marketpanel.operators.spreading import on_all_cores
-from marketpanel.session import checkpoint_as_table
+from marketpanel.session import in_stages
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,11 +81,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpoint_as_table(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`, writing each result as Parquet in the shared folder.
+
+    A stage's working tables and its predecessor's result are removed once its own is written.
+    """
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return in_stages(read_table(spark, sf_dir, "documents"), stages)
 
 
 def _boxed(docs: DataFrame, *also: str) -> DataFrame:
