@@ -16,6 +16,8 @@ ROWS_PER_TASK = 2_000_000
 HOT_KEYS = 100_000
 
 _SLOT_BYTES = 8
+# A hash table takes up to this much per row for its slots and headers. Its pages grow by doubling.
+_ENTRY_BYTES, _PAGE_GROWTH = 112, 2
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -36,10 +38,14 @@ def join_lookup(
     lookup, size = _measured(lookup)
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(key), how)
-    return _salted_join(rows, lookup, list(key), how)
+    return join_salted(rows, lookup, key, how)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_lookup` for a lookup that grows with the rows. The rows are read twice."""
+    key = list(key)
     crowded = rows.groupBy(*key).count().filter(F.col("count") > ROWS_PER_TASK)
     busiest = crowded.orderBy(F.desc("count")).limit(HOT_KEYS)
     needed = F.ceil(F.col("count") / ROWS_PER_TASK).alias("_tasks")
@@ -58,10 +64,11 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows, computed once, and about how many bytes they take in memory."""
+    """The rows, computed once, and the most bytes that they take as a hash table."""
     computed = checkpoint(rows)
     boxed = computed.select(F.struct("*").alias("row"))
-    return computed, boxed.agg(F.sum(_bytes(F.col("row"), rows.schema))).first()[0] or 0
+    entry = _PAGE_GROWTH * _bytes(F.col("row"), rows.schema) + _ENTRY_BYTES
+    return computed, boxed.agg(F.sum(entry)).first()[0] or 0
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.text import long_enough, tokens
 from marketpanel.models.inference import ModelLoader, batch_scorer
+from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.spreading import on_all_cores
 from marketpanel.sources.schemas import BY_POST, POST_KEY, SCORES, ddl, typed
 
@@ -33,7 +34,7 @@ def lexicon_scores(texts: DataFrame, lexicon: DataFrame, alpha: float = VALENCE_
     valence, size = F.coalesce("valence", F.lit(0.0)), F.max("size")
     total = F.sum(valence)
     return (
-        words.join(lexicon, "token", "left")
+        join_lookup(words, lexicon, ["token"], "left")
         # Of the tokens without a valence only the first is kept, so that no text goes missing.
         .filter((valence != 0) | (F.coalesce("place", F.lit(0)) == 0))
         .groupBy(*identity)
