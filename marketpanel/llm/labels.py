@@ -9,7 +9,7 @@ from marketpanel.llm.frames import hash_bucket, whole_text
 from marketpanel.operators.joins import join_lookup
 
 # The labels that a classifier is given at most. So many can be broadcast, whatever the corpus.
-CLASSIFIER_LABELS = 2_000_000
+CLASSIFIER_LABELS = 400_000
 
 _DRAWS = 2**40
 

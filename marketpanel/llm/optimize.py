@@ -13,17 +13,28 @@ _MEMORY = 10
 _SMALLEST_STEP = 1e-10
 
 
+class NotConverged(RuntimeError):
+    """A fit was still improving when it had used up its steps."""
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def minimize(objective: Objective, start: np.ndarray, epochs: int) -> np.ndarray:
-    """Descend by L-BFGS for `epochs` steps, or until no step lowers the value any more.
+def minimize(
+    objective: Objective, start: np.ndarray, tolerance: float = 1e-4, max_steps: int = 5000
+) -> np.ndarray:
+    """Descend by L-BFGS until ten steps lower the value by less than `tolerance` of it.
 
-    `objective` gives the value and the gradient at a point.
+    `objective` gives the value and the gradient at a point. Raises `NotConverged` rather than
+    return a point short of that.
     """
     point, (value, gradient), history = start, objective(start), deque(maxlen=_MEMORY)
-    for _ in range(epochs):
+    values = deque([np.inf] * _MEMORY)
+    for _ in range(max_steps):
+        values.append(value)
+        if values.popleft() - value <= tolerance * max(abs(value), 1):
+            return point
         direction, step = _direction(gradient, history), 1.0
         while step > _SMALLEST_STEP:
             next_value, next_gradient = objective(point + step * direction)
@@ -31,14 +42,14 @@ def minimize(objective: Objective, start: np.ndarray, epochs: int) -> np.ndarray
                 break
             step /= 4
         else:
-            break
+            return point
         moved, change = step * direction, next_gradient - gradient
         if moved @ change > 0:
             history.append((moved, change))
         else:
             history.clear()
         point, value, gradient = point + moved, next_value, next_gradient
-    return point
+    raise NotConverged(f"the loss was still falling after {max_steps} steps, at {value:.6g}")
 
 
 def _direction(gradient: np.ndarray, history: deque) -> np.ndarray:

@@ -33,11 +33,12 @@ _LABEL_NOISE = 1e-3
 @dataclass(frozen=True)
 class Training:
     """The field is fitted in the application's own process, on a sample of whole documents with
-    about `sample_lines` lines in all. `ridge` weighs the squared parameters."""
+    about `sample_lines` lines in all. `ridge` weighs the squared parameters. The fit goes on until
+    the loss is steady within `tolerance`, and raises if it never is."""
 
     sample_lines: int = 60_000
     ridge: float = 0.5
-    epochs: int = 50
+    tolerance: float = 1e-4
 
 
 @dataclass(frozen=True)
@@ -118,6 +119,6 @@ def _fit(sample: pa.Table, training: Training) -> QualityModel:
         loss = training.ridge * point @ point - weight @ np.log(likelihood)
         return loss, gradient + 2 * training.ridge * point
 
-    *weights, bias, coupling = minimize(objective, np.zeros(3 * FEATURES + 2), training.epochs)
+    *weights, bias, coupling = minimize(objective, np.zeros(3 * FEATURES + 2), training.tolerance)
     weights, coupling = weights / spread, _MAX_COUPLING * np.tanh(coupling / _MAX_COUPLING)
     return QualityModel(weights, bias - weights @ mean, coupling)

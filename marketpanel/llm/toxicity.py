@@ -76,7 +76,7 @@ class Training:
     trust: float = 1.2
     max_features: int = 50_000
     sample_entries: int = 1_000_000
-    epochs: int = 150
+    tolerance: float = 1e-5
 
 
 @dataclass(frozen=True)
@@ -272,5 +272,5 @@ def _fit(features: np.ndarray, sample: pa.Table, swaps: pa.Table, how: Training)
         return loss, pace * np.append(2 * roots * slopes, errors.sum() + 2 * how.ridge * bias)
 
     start = np.append(np.sqrt(prior + 0.01 * (usage > 0)), 0) / pace
-    fitted = minimize(objective, start, how.epochs) * pace
+    fitted = minimize(objective, start, how.tolerance) * pace
     return ToxicityModel(features, fitted[:-1] ** 2, fitted[-1])
