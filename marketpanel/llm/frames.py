@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,27 @@ def whole_text(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z in lower case, and every other character as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it. `combine` is associative and must skip a null.
+
+    The reach doubles in every pass (Hillis and Steele, 1986), so long arrays stay affordable.
+    """
+
+    def widen(so_far: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(so_far, lambda value, at: combine(value, F.get(so_far, at - reach)))
+
+    def passes(array: Column) -> Column:
+        return F.sequence(F.lit(0), F.length(F.bin(F.array_size(array))) - 1)
+
+    return let(values, lambda array: F.aggregate(passes(array), array, widen))
+
+
 def hash_bucket(buckets: Column | int, *columns: Column | str) -> Column:
     """A number below `buckets` that is the same whenever a task runs again."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets))
