@@ -12,6 +12,7 @@ from marketpanel.llm import (
     bpe,
     language_model,
     packing,
+    pii,
     quality_classifier,
     quality_rules,
     toxicity,
@@ -109,6 +110,27 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base spans."""
+    docs = _texts(spark, folder)
+    base = F.filter("spans", lambda span: span.base)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
+
+    annotated = pii.train(docs).annotate(docs)
+    return annotated.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def training_examples(docs: DataFrame, labels: DataFrame, label_col: str) -> DataFrame:
     return labelled_texts(docs, labels, label_col, max_labels=CLASSIFIER_LABELS)
 
