@@ -14,16 +14,33 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpanel.operators import coverage, reddit
+from marketpanel.operators import reddit
 from marketpanel.operators.assets import choose_assets
-from marketpanel.plans import ingest, intake, learning, panel, posts, quality, scoring, setup
+from marketpanel.plans import (
+    arrivals,
+    coverage,
+    ingest,
+    intake,
+    learning,
+    lookup,
+    panel,
+    posts,
+    price_retry,
+    quality,
+    scoring,
+    setup,
+)
 from marketpanel.plans import prices as price_jobs
 from marketpanel.plans import sentiment as sentiment_jobs
+from marketpanel.plans.compare import compare_stores
+from marketpanel.plans.key_index import KeyIndex
+from marketpanel.plans.scoring_queue import queues_of
 from marketpanel.queries.catalog import QUERIES
 from marketpanel.session import build_session
 from marketpanel.settings import (
     ARCHIVE_DAYS,
     BACKFILL_DAYS,
+    FOLDER_ROWS,
     MIN_LIKES,
     PARTITION_DAYS,
     RECENT_HOURS,
@@ -33,23 +50,26 @@ from marketpanel.settings import (
 )
 from marketpanel.sources.folder import DataFolder
 from marketpanel.sources.schemas import (
-    BARS,
+    CONSUMED_FILES,
+    FAILED_ASSETS,
+    FILED_SCORES,
     LEXICON,
     QUARANTINE_TABLES,
+    SENTIMENT_VINTAGES,
     STORE_TABLES,
-    series_ends_of,
 )
 from marketpanel.sources.store import Store
 from marketpanel.streaming.panel import follow_panel
 from marketpanel.streaming.posts import follow_posts, follow_volume
 from marketpanel.streaming.prices import follow_board, follow_candles, follow_gaps
 from marketpanel.streaming.runner import Pace
-from marketpanel.streaming.sentiment import follow_scores, follow_sentiment
+from marketpanel.streaming.scored_bars import follow_scored_bars, follow_sentiment
+from marketpanel.streaming.sentiment import follow_scores
 from marketpanel.streaming.tables import STREAM_TABLES, WATCHED_CLOSES
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
-STREAMS = ("candles", "board", "gaps", "posts", "volume", "sentiment", "scores", "panel")
+STREAMS = ("candles", "board", "gaps", "posts", "volume", "sentiment", "bars", "scores", "panel")
 
 
 class NothingScored(RuntimeError):
@@ -77,7 +97,7 @@ def _init(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.history:
         exports = DataFolder(spark, options.history)
         history = {t: spark.read.parquet(exports.path(t)) for t in STORE_TABLES if exports.holds(t)}
-    setup.initialize(store, history, _market(options))
+    setup.initialize(store, history, _market(options), options.name)
     return setup.describe(store)
 
 
@@ -96,17 +116,27 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
         posts.TweetSearch(
             options.tweets, options.since_day, options.until_day, options.min_likes, options.hours
         ),
+        options.check_new,
     )
     _present(report.coverage.orderBy("asset"), options)
     report.complete()
 
 
+def _load(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take in all payloads of the newly landed files, check the new bars and report coverage."""
+    job = (_store(spark, options), DataFolder(spark, options.landing), options.as_of)
+    return arrivals.load_new_files(*job, _market(options)).orderBy("section", "asset", "platform")
+
+
 def _prices(spark: SparkSession, options: Namespace) -> DataFrame | None:
     """Load landed candles and update the panel's prices."""
     job = (_store(spark, options), DataFolder(spark, options.landing), options.as_of)
     scope = {"symbols": options.assets, "market": _market(options)}
     if options.mode == "corrections":
         return price_jobs.apply_corrections(*job, **scope)
+    if options.mode in ("strict", "retry"):
+        load = price_retry.load_assets if options.mode == "strict" else price_retry.retry_failed
+        return load(*job, market=scope["market"], lookback_days=options.lookback_days)
     if options.mode == "backfill":
         load = price_jobs.backfill_bars if options.bars_only else price_jobs.backfill
         load(*job, lookback_days=options.lookback_days, **scope)
@@ -153,8 +183,12 @@ def _update(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _sentiment(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Rebuild the sentiment bars, or repair those that changed since a given time."""
+    """Rebuild or repair the sentiment bars, or write and read their past versions."""
     store, bar_seconds = _store(spark, options), _market(options).bar_seconds
+    if options.vintages:
+        return sentiment_jobs.build_vintages(store, options.model, bar_seconds)
+    if options.known_at is not None:
+        return sentiment_jobs.bars_known_at(store, options.known_at, options.model)
     if options.built_at is None:
         return sentiment_jobs.build_bars(store, options.as_of, bar_seconds=bar_seconds)
     return sentiment_jobs.refresh_bars(
@@ -173,7 +207,7 @@ def _panel(spark: SparkSession, options: Namespace) -> DataFrame:
         panel.merge_sentiment(store, as_of, options.model, market, options.since)
     else:
         panel.fill_returns(store, as_of, market, options.since)
-    return coverage.panel_coverage(store.panel.read()).orderBy("asset")
+    return coverage.panel_coverage(store).orderBy("asset")
 
 
 def _check(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -191,13 +225,29 @@ def _train(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Report the store's coverage, or the size of its quarantine."""
+    """Report the store's coverage, latest bars, failed assets, or the size of its quarantine."""
     store = _store(spark, options)
     if options.rejects:
         return intake.reject_counts(store).orderBy("source_table", "reject_reason")
-    tables = (table.read() for table in (store.bars, store.posts, store.quality_log))
-    report = coverage.coverage_report(*tables, _market(options))
-    return report.orderBy("section", "asset", "platform")
+    if options.latest:
+        return coverage.latest_bars(store).orderBy("asset")
+    if options.failed:
+        return price_retry.failed_assets(store, _market(options)).orderBy("asset")
+    return coverage.report(store, _market(options)).orderBy("section", "asset", "platform")
+
+
+def _lookup(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Read stored rows by post key, or by ranges of time per asset or platform."""
+    store, requests = _store(spark, options), spark.read.parquet(options.requests)
+    if options.by == "key":
+        return lookup.posts_by_key(store, requests)
+    return lookup.rows_in_ranges(getattr(store, options.table), requests, options.by)
+
+
+def _compare(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Reconcile the tables and views of two stores, changing neither."""
+    found = compare_stores(_store(spark, options), Store(spark, options.other))
+    return found.orderBy("object_name", "asset")
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -211,6 +261,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         "posts": follow_posts,
         "volume": follow_volume,
         "sentiment": partial(follow_sentiment, model=options.model),
+        "bars": partial(follow_scored_bars, bar_seconds=market.bar_seconds),
         "scores": follow_scores,
         "panel": partial(follow_panel, market=market),
     }[options.job]
@@ -218,14 +269,23 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         start = partial(start, assets=ingest.listed_assets(landing))
     elif options.job == "panel":
         start = partial(start, lexicon=landing.read(LEXICON))
-    start(store, landing, pace=Pace(options.every, options.files_per_batch)).awaitTermination()
+    elif options.job == "bars" and options.stored_only:
+        landing = None
+    pace = Pace(options.every, options.files_per_batch, options.bytes_per_batch)
+    start(store, landing, pace=pace).awaitTermination()
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Merge small appends, and print the folders that the tables no longer use."""
     store = _store(spark, options)
-    ends = map(series_ends_of, (BARS, WATCHED_CLOSES))
-    for table in map(store.table, (*STORE_TABLES, *QUARANTINE_TABLES, *STREAM_TABLES, *ends)):
+    indexes = [KeyIndex(table) for table in (store.posts, store.scores)]
+    for index in indexes:
+        index.merge_runs()
+    totals = (coverage.totals_for(shape).shape for shape in (*coverage.TOTALS, WATCHED_CLOSES))
+    derived = (FILED_SCORES, SENTIMENT_VINTAGES, CONSUMED_FILES, FAILED_ASSETS, *totals)
+    tables = list(map(store.table, (*STORE_TABLES, *QUARANTINE_TABLES, *STREAM_TABLES, *derived)))
+    tables += [index.entries for index in indexes] + [queue.table for queue in queues_of(store)]
+    for table in tables:
         table.compact()
         for folder in table.unused_folders():
             print(folder)
@@ -246,7 +306,7 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _store(spark: SparkSession, options: Namespace) -> Store:
-    return Store(spark, options.store, options.partition_days)
+    return Store(spark, options.store, options.partition_days, options.folder_rows)
 
 
 def _market(options: Namespace) -> Market:
@@ -296,6 +356,9 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(
                 "--partition-days", type=int, default=PARTITION_DAYS, help="span in new tables"
             )
+            sub.add_argument(
+                "--folder-rows", type=int, default=FOLDER_ROWS, help="of small partitions together"
+            )
             sub.add_argument("--exchange", default=STUDY_MARKET.exchange)
             sub.add_argument("--interval", default=STUDY_MARKET.interval)
         sub.add_argument("--as-of", type=int, default=int(time.time()), help="the run's time")
@@ -318,6 +381,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add(_init)
     option("--history", help="folder with a <table>.parquet for each table to load")
+    option("--name", help="what the store's names in SQL start with, so that several can be open")
 
     option = add(_ingest, landing=True)
     option("--mode", choices=ingest.MODES, default="backfill")
@@ -327,11 +391,19 @@ def _parser() -> argparse.ArgumentParser:
     through("--by-search", const=posts.Feeds(), help="posts as last seen, tweets by keyword")
     through("--heads-only", const=posts.HEADS_ONLY, help="only the head of each feed and search")
     option("--check-since", type=int, help="check only the bars that are new since this time")
+    option("--check-new", action="store_true", help="check only what was written since last time")
     option("--tweets", choices=ingest.TWEET_SOURCES, help="by default as suits the mode")
     tweet_options(option)
 
+    add(_load, landing=True)
+
     option = add(_prices, landing=True)
-    option("--mode", choices=[*ingest.MODES, "corrections"], default="backfill")
+    option(
+        "--mode",
+        choices=[*ingest.MODES, "corrections", "strict", "retry"],
+        default="backfill",
+        help="strict backfills all assets, failing those with a bad candle; retry loads those",
+    )
     option("--assets", nargs="+", help="only these symbols")
     option("--lookback-days", type=int, default=BACKFILL_DAYS)
     option("--bars-only", action="store_true", help="leave the panel, as for a second market")
@@ -353,7 +425,9 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add(_sentiment)
     option("--built-at", type=int, help="repair only: when the stored bars were built")
-    option("--model", default=SCORING_MODEL, help="repair only: whose changes to show")
+    option("--model", default=SCORING_MODEL, help="whose changes or versions to show")
+    option("--vintages", action="store_true", help="write every version that the bars have had")
+    option("--known-at", type=int, help="read those versions as they stood at this time")
 
     option = add(_panel)
     option("part", choices=["all", "prices", "sentiment", "returns"])
@@ -363,13 +437,24 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_check)
     add(_train)("kind", choices=["text", "direction"])
-    add(_report)("--rejects", action="store_true")
+    add(_compare)("other", help="root folder of the second store")
+
+    option = add(_report)
+    for subject in ("--rejects", "--latest", "--failed"):
+        option(subject, action="store_true")
+
+    option = add(_lookup)
+    option("requests", help="Parquet with platform and post_id, or with --by, first and last")
+    option("--by", choices=["key", "asset", "platform"], default="key")
+    option("--table", choices=["bars", "panel", "posts"], default="posts", help="for ranges")
 
     option = add(_stream, landing=True)
     option("job", choices=STREAMS)
     option("--model", default=SCORING_MODEL, help="sentiment: whose scores")
     option("--every", help='time between batches, such as "1 minute"')
+    option("--stored-only", action="store_true", help="bars: follow just the store's own tables")
     option("--files-per-batch", type=int)
+    option("--bytes-per-batch", type=int, default=Pace.bytes_per_batch)
 
     add(_compact)
     add(_sql)("statement")

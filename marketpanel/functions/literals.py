@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +12,11 @@ from pyspark.sql import functions as F
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested list or dict as one typed literal, which Catalyst folds before any row is read."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
+def one_of(number: Column, numbers: Collection[int]) -> Column:
+    """Whether a number is among some that lie close together, as a single lookup."""
+    least, members = min(numbers), set(numbers)
+    flags = bytes(each in members for each in range(least, max(numbers) + 1))
+    flag = F.substring(F.lit(flags), (number - least + 1).cast("int"), 1)
+    return (number >= least) & (flag == F.lit(b"\1"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ WHITE_SPACE = (
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _SEPARATOR = r"[^\p{L}\p{N}_]"
 _WORD_END = f"(?!{_WORD_CHARACTER})"
+_RANGE_LETTERS = 5
+# These three letters match s and i when case is ignored, but do not lower-case to them.
+_ODD_CASES = ("ſıİ", "sii")
 
 
 def long_enough(text: Column | str, min_chars: int = MIN_TEXT_CHARS) -> Column:
@@ -45,7 +49,7 @@ def mentioned_assets(text: Column | str, assets: Sequence[Asset]) -> Column:
     A symbol is mentioned, in any case, as a whole word or right after $ or #. Whatever follows a
     signed symbol is ignored, so '#garden' mentions GAR.
     """
-    places = {asset.symbol.lower(): place for place, asset in enumerate(assets)}
+    places = {_folded(asset.symbol): place for place, asset in enumerate(assets)}
     meanings: dict[str, list[int]] = {}
     for symbol, place in places.items():
         meanings[f" {symbol}"] = [place]
@@ -67,7 +71,7 @@ def matched_assets(
     owners = defaultdict(list)
     for place, asset in enumerate(assets):
         for keyword in asset.keywords[:max_keywords]:
-            owners[keyword.lower()].append(place)
+            owners[_folded(keyword)].append(place)
     # The longest keyword at a position is captured. It stands for the shorter ones it begins with.
     meanings = {
         keyword: [
@@ -82,12 +86,71 @@ def matched_assets(
     return _assets_meant(hits, meanings, assets)
 
 
+def possible_symbols(text: Column | str, longest: int) -> Column:
+    """All symbols of capitals and digits, up to a length, that the text would mention.
+
+    These are its short words, and every start of what follows a $ or #. Joining them to a table of
+    symbols finds the mentions of any number of assets.
+    """
+    run = f"[a-z0-9]{{1,{longest}}}+"
+    words = _scan(text, f"{_SEPARATOR}({run}){_WORD_END}")
+
+    def starts(signed: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(signed)), lambda n: F.left(signed, n))
+
+    found = F.concat(words, F.flatten(F.transform(_scan(text, f"[$#]({run})"), starts)))
+    # The dotted I and the kelvin sign match i and k when case is ignored, but are capitals already.
+    spelled = F.translate(F.upper(F.array_join(found, " ")), "\u0130\u212a", "IK")
+    return F.array_distinct(F.split(spelled, " "))
+
+
 def _starts(phrase: str) -> list[str]:
     return [phrase[:end] for end in range(1, len(phrase) + 1)]
 
 
 def _longest_of(phrases: Collection[str]) -> str:
-    return "(?:" + "|".join(map(re.escape, sorted(phrases, key=len, reverse=True))) + ")"
+    """A pattern shaped like a trie, so that a match costs its length and not the whole list."""
+    rests = defaultdict(list)
+    for phrase in filter(None, phrases):
+        rests[phrase[0]].append(phrase[1:])
+    branches = {first: re.escape(first) + _longest_of(rests[first]) for first in sorted(rests)}
+    if not branches:
+        return "" if phrases else "(?!)"
+    return f"(?:{_either(branches)}|)" if "" in phrases else _either(branches)
+
+
+def _either(branches: dict[str, str]) -> str:
+    """Alternatives are tried one by one, so many are first narrowed down by a range of letters."""
+    options, letters = list(branches.values()), [c for c in branches if "a" <= c <= "z"]
+    if len(letters) > 2 * _RANGE_LETTERS:
+        options = [branch for first, branch in branches.items() if first not in letters]
+        for start in range(0, len(letters), _RANGE_LETTERS):
+            some = letters[start : start + _RANGE_LETTERS]
+            options.append(f"(?=[{some[0]}-{some[-1]}])(?:{'|'.join(map(branches.get, some))})")
+    return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
+
+
+def _dictionary(meanings: dict[str, list[int]]) -> Callable[[Column], Column]:
+    """A lookup, in constant time, of a phrase's numbers as a list with a comma after each.
+
+    Spark searches a map entry by entry, so phrases are hashed into many short strings instead.
+    """
+    buckets = [""] * (len(meanings) // 8 + 1)
+    for phrase, places in meanings.items():
+        listed = "".join(f"{place}," for place in places)
+        buckets[zlib.crc32(phrase.encode()) % len(buckets)] += f"\0{phrase}\1{listed}"
+    table = constant(buckets, "array<string>")
+
+    def look_up(phrase: Column) -> Column:
+        bucket = table[(F.crc32(phrase) % len(buckets)).cast("int")]
+        rest = F.split_part(bucket, F.concat(F.lit("\0"), phrase, F.lit("\1")), F.lit(2))
+        return F.substring_index(rest, "\0", 1)
+
+    return look_up
+
+
+def _folded(phrase: str) -> str:
+    return phrase.translate(str.maketrans(*_ODD_CASES)).lower()
 
 
 def _scan(text: Column | str, pattern: str) -> Column:
@@ -98,13 +161,8 @@ def _scan(text: Column | str, pattern: str) -> Column:
 def _assets_meant(
     phrases: Column, meanings: dict[str, list[int]], assets: Sequence[Asset]
 ) -> Column:
-    places_of = constant(meanings, "map<string,array<int>>")
     symbols = constant([asset.symbol for asset in assets], "array<string>")
-
-    def meaning(hit: Column) -> Column:
-        # These three letters match s and i when case is ignored, but do not lower-case to them.
-        spellings = (F.lower(hit), F.lower(F.translate(hit, "ſıİ", "sii")))
-        return F.coalesce(*(F.try_element_at(places_of, key) for key in spellings), F.array())
-
-    places = F.sort_array(F.array_distinct(F.flatten(F.transform(phrases, meaning))))
+    folded = F.transform(phrases, lambda hit: F.lower(F.translate(hit, *_ODD_CASES)))
+    listed = F.split(F.array_join(F.transform(folded, _dictionary(meanings)), ""), ",")
+    places = F.sort_array(F.array_distinct(F.array_remove(listed, "").cast("array<int>")))
     return F.coalesce(F.transform(places, lambda place: symbols[place]), F.array())

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.times import utc_date
-from marketpanel.operators.bars import in_market, of_market
+from marketpanel.operators.bars import of_market
 from marketpanel.operators.keyed import stack
 from marketpanel.settings import STUDY_MARKET, Market
 
@@ -53,55 +52,35 @@ def coverage_report(
 
 def panel_coverage(panel: DataFrame) -> DataFrame:
     """Per asset, how many panel rows have prices, sentiment or both."""
-    # In decimals an exact half stays exact, so it always goes away from zero.
-    mean_posts = F.try_divide(F.sum("post_count").cast("decimal(20,0)"), F.count("post_count"))
     return panel.groupBy("asset").agg(
         F.count("*").alias("total_bars"),
         F.count_if("has_price").alias("bars_with_price"),
         F.count_if("has_sentiment").alias("bars_with_sentiment"),
         F.count_if(F.col("has_price") & F.col("has_sentiment")).alias("bars_complete"),
-        F.round(mean_posts, 1).cast("double").alias("avg_posts_per_bar"),
+        mean_posts(F.sum("post_count"), F.count("post_count")),
         F.min("ts_open").alias("earliest_bar"),
         F.max("ts_open").alias("latest_bar"),
     )
 
 
-def asset_summary(
-    bars: DataFrame,
-    panel: DataFrame,
-    posts: DataFrame,
-    quality_log: DataFrame,
-    market: Market = STUDY_MARKET,
-) -> DataFrame:
-    """One row for each asset in any of the four tables, with what each table holds of it."""
-    market_time = F.when(in_market(market), F.col("ts_open"))
-    per_table = [
-        bars.groupBy("asset").agg(
-            F.count(market_time).alias("bars"),
-            F.min(market_time).alias("earliest_bar"),
-            F.max(market_time).alias("latest_bar"),
-            F.max_by("close", market_time).alias("last_close"),
-        ),
-        panel.groupBy("asset").agg(F.count("*").alias("panel_rows")),
-        posts.filter(F.col("asset").isNotNull())
-        .groupBy("asset")
-        .agg(
-            F.count_if(F.col("platform") == "reddit").alias("reddit_posts"),
-            F.count_if(F.col("platform") == "twitter").alias("twitter_posts"),
-            F.sum("upvotes").alias("upvotes"),
-        ),
-        quality_log.groupBy("asset").agg(F.count("*").alias("dq_issues")),
-    ]
-    counts = ["bars", "panel_rows", "reddit_posts", "twitter_posts", "upvotes", "dq_issues"]
-    summary = reduce(lambda left, right: left.join(right, "asset", "full"), per_table)
-    return summary.fillna(0, counts)
+def mean_posts(posts: Column, bars: Column) -> Column:
+    """Posts per bar to one decimal. In decimals an exact half stays exact and goes away from 0."""
+    mean = F.try_divide(posts.cast("decimal(20,0)"), bars)
+    return F.round(mean, 1).cast("double").alias("avg_posts_per_bar")
 
 
 def counts_per_asset(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each asset in any of the tables, its rows in each, in a column of the table's name."""
-    named = stack(rows.select("asset", F.lit(name).alias("table")) for name, rows in tables.items())
-    counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
-    return named.filter(F.col("asset").isNotNull()).groupBy("asset").agg(*counts)
+    """For each asset in any of the tables, its rows in each, in a column of the table's name.
+
+    A row with a `row_count` stands for so many.
+    """
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        count = F.col("row_count") if "row_count" in rows.columns else F.lit(1)
+        return rows.select("asset", count.alias(name))
+
+    named = stack(counted(*table) for table in tables.items()).dropna(subset="asset").fillna(0)
+    return named.groupBy("asset").agg(*(F.sum(name).alias(name) for name in tables))
 
 
 def head_coverage(posts: DataFrame, feed_heads: DataFrame, search_heads: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.functions.text import mentioned_assets, tags
+from marketpanel.functions.text import mentioned_assets, possible_symbols, tags
 from marketpanel.functions.times import bar_start
+from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.spreading import on_all_cores
 from marketpanel.session import checkpoint
 from marketpanel.settings import BAR_SECONDS, Asset
-from marketpanel.sources.schemas import POST_KEY
+from marketpanel.sources.schemas import BY_POST, PANEL_KEY, POST_KEY
 
 
 def tag_assets(rows: DataFrame, text: str, assets: Sequence[Asset]) -> DataFrame:
@@ -67,6 +68,43 @@ def comentions(posts: DataFrame, assets: Sequence[Asset]) -> DataFrame:
     )
 
 
+def credited_posts(posts: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Each post, without its text, once for every `asset` of a table that it `mentioned`.
+
+    The mentions are those of `tag_assets`, but found by a dictionary join. So the table may have
+    any size and is never collected. Only symbols made of capitals and digits count.
+    """
+    plain = symbols.select(F.col("asset").alias("mentioned")).distinct()
+    plain = checkpoint(plain.filter(F.col("mentioned").rlike(r"\A[A-Z0-9]+\z")))
+    longest = plain.agg(F.max(F.length("mentioned"))).first()[0] or 1
+    words = F.explode(possible_symbols("text_body", longest))
+    offered = on_all_cores(posts, *POST_KEY).withColumn("mentioned", words).drop("text_body")
+    return join_lookup(offered, plain, ["mentioned"])
+
+
+def mention_bars(
+    posts: DataFrame, scores: DataFrame, symbols: DataFrame, bar_seconds: int = BAR_SECONDS
+) -> DataFrame:
+    """Per symbol and bar: the posts that mention it, their mean score and share of all mentions.
+
+    `scores` has a post's current `compound`. `filed_elsewhere` counts the posts that their single
+    stored tag hides from this asset.
+    """
+    credited = credited_posts(posts.select(*BY_POST, "asset", "post_ts", "text_body"), symbols)
+    scored = credited.join(scores.select(*BY_POST, "compound"), list(BY_POST), "left")
+    bars = scored.groupBy("mentioned", bar_start("post_ts", bar_seconds).alias("ts_open")).agg(
+        F.count("*").alias("posts"),
+        F.count_if(~F.col("asset").eqNullSafe(F.col("mentioned"))).alias("filed_elsewhere"),
+        F.count("compound").alias("scored_posts"),
+        F.avg("compound").alias("sentiment_mean"),
+    )
+    bars = checkpoint(bars.withColumnRenamed("mentioned", "asset"))
+    attention = bars.groupBy("ts_open").agg(F.sum("posts").alias("mentions"))
+    share = (F.col("posts") / F.col("mentions")).alias("attention_share")
+    measures = [name for name in bars.columns if name not in PANEL_KEY]
+    return join_lookup(bars, attention, ["ts_open"]).select(*PANEL_KEY, *measures, share)
+
+
 def frequent_tags(posts: DataFrame, assets: Sequence[Asset], min_share: float = 0.005) -> DataFrame:
     """The cashtags and hashtags with at least `min_share` of all uses, a post counting once.
 

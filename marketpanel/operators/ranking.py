@@ -112,20 +112,28 @@ def average_ranks(rows: DataFrame, group: Sequence[str], values: Sequence[str])
 
 
 def aggregate_with_medians(
-    rows: DataFrame, group: Sequence[str], medians: Mapping[str, str], *aggregates: Column
+    rows: DataFrame,
+    group: Sequence[str],
+    medians: Mapping[str, str],
+    *aggregates: Column,
+    times: str | None = None,
 ) -> DataFrame:
-    """Group rows into `aggregates` and exact `medians`, which map new names to columns."""
+    """Group rows into `aggregates` and exact `medians`, which map new names to columns.
+
+    For the medians, a row stands for as many equal values as its column `times` says.
+    """
+    rows = rows.withColumn("_times", F.col(times) if times else F.lit(1))
 
     def in_memory(small: DataFrame) -> DataFrame:
-        middles = (F.median(column).alias(name) for name, column in medians.items())
+        middles = (F.percentile(c, 0.5, F.col("_times")).alias(name) for name, c in medians.items())
         return small.groupBy(*group).agg(*aggregates, *middles)
 
     def across_tasks(large: DataFrame) -> DataFrame:
         values = [F.col(column).cast("double").alias(name) for name, column in medians.items()]
-        cells = large.unpivot(list(group), values, "_name", "_value").dropna()
+        cells = large.unpivot([*group, "_times"], values, "_name", "_value").dropna()
         last, first = F.col("running"), F.col("running") - F.col("count") + 1
         middles = (
-            _tie_counts(cells, [*group, "_name"], "_value")
+            _tie_counts(cells, [*group, "_name"], "_value", "_times")
             .filter((2 * last >= F.col("total")) & (2 * first <= F.col("total") + 2))
             .groupBy(*group)
             .pivot("_name", list(medians))
@@ -150,6 +158,6 @@ def _by_group_size(
     return if_small(small_rows).unionByName(if_large(large_rows))
 
 
-def _tie_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    ties = rows.groupBy(*group, value).count()
+def _tie_counts(rows: DataFrame, group: Sequence[str], value: str, times: str = "1") -> DataFrame:
+    ties = rows.groupBy(*group, value).agg(F.sum(F.expr(times)).alias("count"))
     return running_totals(ties, group, [value], F.col("count"))

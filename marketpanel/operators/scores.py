@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.moments import correlation, pair_moments
@@ -15,22 +15,38 @@ from marketpanel.sources.schemas import BY_POST, POST_KEY
 RUN_DETAILS = ("model_name", "model_version", "started_at", "completed_at")
 
 
-def attempts(scores: DataFrame, runs: DataFrame, model: str | None = None) -> DataFrame:
-    """The score rows of registered runs, failed or not, with their model; optionally of one."""
+def with_models(scores: DataFrame, runs: DataFrame, model: str | None = None) -> DataFrame:
+    """The rows of registered runs with their `model_name`; optionally those of one model."""
     models = runs.select("run_id", "model_name")
     if model is not None:
         models = models.filter(F.col("model_name") == model)
-    return scores.select(*POST_KEY, "run_id", "compound", "scored_at").join(models, "run_id")
+    return scores.join(models, "run_id")
 
 
-def current_scores(scores: DataFrame, runs: DataFrame, model: str | None = None) -> DataFrame:
-    """Each post's latest successful score per model; of two in one second, the greater run_id."""
-    succeeded = attempts(scores, runs, model).filter(F.col("compound").isNotNull())
+def attempts(scores: DataFrame, runs: DataFrame, model: str | None = None) -> DataFrame:
+    """The score rows of registered runs, failed or not, with their model; optionally of one."""
+    return with_models(scores.select(*POST_KEY, "run_id", "compound", "scored_at"), runs, model)
+
+
+def numbered_attempts(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """The score rows of registered runs, with the number of each `attempt` of a model at a post."""
+    in_order = Window.partitionBy(*BY_POST, "model_name").orderBy("scored_at", "run_id")
+    number = F.row_number().over(in_order).cast("bigint")
+    return with_models(scores, runs).withColumn("attempt", number)
+
+
+def latest_per_model(succeeded: DataFrame) -> DataFrame:
+    """Each post's latest score per model; of two in one second, that of the greater run_id."""
     # A post has one row per run at most, and the joins to posts reuse this partitioning.
     by_post = succeeded.repartition(*BY_POST)
     return last_per_key(by_post, [*BY_POST, "model_name"], ["scored_at", "run_id"])
 
 
+def current_scores(scores: DataFrame, runs: DataFrame, model: str | None = None) -> DataFrame:
+    """Each post's latest successful score per model."""
+    return latest_per_model(attempts(scores, runs, model).filter(F.col("compound").isNotNull()))
+
+
 def scored_posts(
     posts: DataFrame, scores: DataFrame, runs: DataFrame, model: str | None = None
 ) -> DataFrame:

@@ -19,7 +19,13 @@ from marketpanel.operators.ranking import aggregate_with_medians
 from marketpanel.operators.series import STRETCH, at_offset, over_time, stretch_of
 from marketpanel.session import checkpoint
 from marketpanel.settings import BAR_SECONDS, DAY, RELIABLE_POSTS
-from marketpanel.sources.schemas import PANEL_KEY, SENTIMENT_BARS, SENTIMENT_CHANGES, VELOCITIES
+from marketpanel.sources.schemas import (
+    BY_POST,
+    PANEL_KEY,
+    SENTIMENT_BARS,
+    SENTIMENT_CHANGES,
+    VELOCITIES,
+)
 
 ALL_PLATFORMS = "all"
 ENGAGEMENT = ("upvotes", "comments", "shares")
@@ -131,6 +137,37 @@ def overall_bars(bars: DataFrame, model: str) -> DataFrame:
     return bars.filter((F.col("model_name") == model) & (F.col("platform") == ALL_PLATFORMS))
 
 
+def vintages(scores: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:
+    """Every version of the all-platform bars, from all of one model's scores with their posts.
+
+    A score is known once it is made and its post is stored. It changes its bar by what it adds to
+    the post's previous score, so versions are running sums of changes, one row per second at most.
+    """
+    previous = F.lag("compound").over(Window.partitionBy(*BY_POST).orderBy("scored_at", "run_id"))
+    changes = in_bars(scores, bar_seconds).select(
+        *PANEL_KEY,
+        F.greatest("scored_at", "ingested_at").alias("known_from"),
+        previous.isNull().cast("int").alias("posts"),
+        (F.col("compound") - F.coalesce(previous, F.lit(0.0))).alias("score"),
+    )
+    sums = (F.sum(name).alias(name) for name in ("posts", "score"))
+    in_order = Window.partitionBy(*PANEL_KEY).orderBy("known_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    posts = F.sum("posts").over(so_far)
+    return (
+        changes.groupBy(*PANEL_KEY, "known_from")
+        .agg(*sums)
+        .select(
+            *PANEL_KEY,
+            "known_from",
+            F.lead("known_from").over(in_order).alias("known_until"),
+            F.row_number().over(in_order).cast("bigint").alias("version"),
+            posts.alias("post_count"),
+            (F.sum("score").over(so_far) / posts).alias("sentiment_mean"),
+        )
+    )
+
+
 def decayed(scored: DataFrame, half_life: int = DAY, bar_seconds: int = BAR_SECONDS) -> DataFrame:
     """Per bar, the count and mean score of all the asset's posts so far, older ones weighing less.
 

@@ -7,32 +7,16 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.bars import of_market
 from marketpanel.operators.joins import join_lookup
+from marketpanel.plans.coverage import totals_of
 from marketpanel.session import checkpoint
 from marketpanel.settings import DAY, Market
-from marketpanel.sources.schemas import PANEL_KEY, series_ends_of
+from marketpanel.sources.schemas import PANEL_KEY
 from marketpanel.sources.store import Table
 
 # How far from a change its neighbouring bars are looked for at first.
 _USUAL_REACH = 7 * DAY
 
 
-def series_ends(table: Table) -> DataFrame:
-    """The `first_ts` and `last_ts` of each series in a table of bars.
-
-    They are kept in a small table, which catches up from the bars written since it was last used.
-    """
-    ends = table.store.table(series_ends_of(table.shape))
-    known, current = ends.progress(table.shape.name), table.version().number
-    if table.has_writes_after(known):
-        written = table.rows_written_after(known)
-        bars = table.read() if written is None else written
-        spans = bars.selectExpr(*ends.shape.key, "ts_open AS first_ts", "ts_open AS last_ts")
-        spans = spans if written is None else spans.union(ends.read())
-        widest = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
-        ends.rebuild(spans.groupBy(*ends.shape.key).agg(*widest), {table.shape.name: current})
-    return ends.read()
-
-
 def bars_near_changes(
     table: Table, changed: DataFrame, rows: int, market: Market | None = None
 ) -> DataFrame:
@@ -52,7 +36,7 @@ def bars_near_changes(
 
     episodes = checkpoint(_episodes(changed))
     bars = around(episodes)
-    widened = checkpoint(_widened(episodes, bars, in_market(series_ends(table)), rows))
+    widened = checkpoint(_widened(episodes, bars, in_market(totals_of(table)), rows))
     if not widened.isEmpty():
         bars = bars.union(around(widened))
 

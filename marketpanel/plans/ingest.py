@@ -8,13 +8,23 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketpanel.operators.assets import choose_assets, tracked_assets
-from marketpanel.operators.coverage import asset_summary, counts_per_asset
-from marketpanel.plans import posts, prices, quality, setup
+from marketpanel.operators.coverage import counts_per_asset
+from marketpanel.plans import coverage, posts, prices, quality, setup
+from marketpanel.plans.ledger import NewFiles, consuming
 from marketpanel.plans.posts import Feeds, TweetSearch
 from marketpanel.session import together
-from marketpanel.settings import ARCHIVE_DAYS, DEFAULT_ASSETS, STUDY_MARKET, Asset, Market
+from marketpanel.settings import (
+    ARCHIVE_DAYS,
+    DAY,
+    DEFAULT_ASSETS,
+    HOUR,
+    STUDY_MARKET,
+    Asset,
+    Market,
+)
 from marketpanel.sources.folder import DataFolder
 from marketpanel.sources.schemas import ASSET_UNIVERSE, TWEETS_API, TWEETS_ARCHIVE
 from marketpanel.sources.store import Store
@@ -76,6 +86,7 @@ def ingest(
     market: Market = STUDY_MARKET,
     check_since: int | None = None,
     search: TweetSearch = TweetSearch(),
+    check_new: bool = False,
 ) -> IngestReport:
     """Load what has landed, check the bars and summarize the store.
 
@@ -83,7 +94,11 @@ def ingest(
     price series and adds the last hours of live tweets. Where only the other source of tweets has
     landed, that one is used, and `search` can choose both source and range. With `feeds`, posts
     come through community feeds and keyword search. `symbols` limits the run to those assets, and
-    `skip` names sources to leave out. The checks cover all bars, or those new since `check_since`.
+    `skip` names sources to leave out. The checks cover all bars, those new since `check_since`, or
+    with `check_new` those written since the last check.
+
+    An incremental run opens only the files that earlier runs have not consumed, except that feeds
+    and searches rank all posts that ever landed. The summary comes from maintained totals.
 
     Sources load side by side, and one that fails does not stop the others. Every write is atomic
     and keyed, so running again after a stop loses and repeats nothing.
@@ -111,60 +126,89 @@ def ingest(
             return nothing
 
     def check_bars() -> tuple[DataFrame, int, int]:
-        found = quality.log_bar_findings(store, as_of, market, check_since)
-        return found, *quality.report_sizes(store, found)
+        if check_new:
+            found = quality.log_new_findings(store, as_of, market)
+        else:
+            found = quality.log_bar_findings(store, as_of, market, check_since)
+        logged = coverage.totals_of(store.quality_log).agg(F.sum("row_count"))
+        findings, (log_rows,) = together(store.spark, found.count, logged.first)
+        log.info("logged %d data-quality findings; the log holds %d", findings, log_rows or 0)
+        return found, findings, log_rows or 0
 
     def update_prices() -> tuple[DataFrame, int, DataFrame, int, int]:
-        load_bars = prices.backfill_bars if mode == "backfill" else prices.resume_bars
-        loaded = attempt("prices", load_bars, landing, as_of, symbols, market)
-        sync = partial(attempt, "prices", prices.sync_panel, as_of, symbols, market)
-        count, checked, _ = together(store.spark, loaded.count, check_bars, sync)
+        later = [partial(attempt, "prices", prices.sync_panel, as_of, symbols, market)]
+        if mode == "backfill":
+            files, consume = prices.backfilled_files(store, landing, as_of, symbols, market)
+            loaded = attempt("prices", prices.backfill_bars, files, as_of, symbols, market)
+            later += [] if loaded is nothing else [consume]
+        else:
+            loaded = attempt("prices", prices.resume_bars, landing, as_of, symbols, market)
+        count, checked, *_ = together(store.spark, loaded.count, check_bars, *later)
         log.info("loaded %d bars", count)
         return loaded, count, *checked
 
     (loaded, bars_loaded, found, findings, log_rows), reddit, twitter = together(
         store.spark,
         update_prices,
-        lambda: attempt("reddit", _reddit_job(mode, feeds), landing, assets, as_of),
-        lambda: attempt(
-            "twitter", _twitter_job(landing, mode, assets, symbols, feeds, search), landing, as_of
-        ),
+        lambda: attempt("reddit", _load_reddit, landing, mode, as_of, assets, feeds),
+        lambda: attempt("twitter", _load_tweets, landing, mode, as_of, assets, symbols, feeds, search),
     )
-    setup.register_views(store)
-    bars, panel, stored_posts, logged = (
-        table.read() for table in (store.bars, store.panel, store.posts, store.quality_log)
+    summary, _ = together(
+        store.spark,
+        lambda: coverage.asset_summary(store, market),
+        lambda: setup.register_views(store),
     )
+    bars, logged = map(coverage.totals_of, (store.bars, store.quality_log))
     done = {"bars_loaded": loaded, "reddit_added": reddit, "twitter_added": twitter}
     activity = counts_per_asset({**done, "findings": found, "bars": bars, "log_rows": logged})
-    coverage = asset_summary(bars, panel, stored_posts, logged, market)
-    return IngestReport(coverage, activity, bars_loaded, findings, log_rows, failures)
+    return IngestReport(summary, activity, bars_loaded, findings, log_rows, failures)
 
 
-def _reddit_job(mode: str, feeds: Feeds | None) -> Callable[..., DataFrame]:
-    if feeds is None:
-        return posts.load_submissions
-    return partial(posts.load_feeds, feed=MODE_FEEDS[mode], feeds=feeds)
+def _load_reddit(
+    store: Store,
+    landing: DataFolder,
+    mode: str,
+    as_of: int,
+    assets: Sequence[Asset],
+    feeds: Feeds | None,
+) -> DataFrame:
+    if feeds is not None:
+        return posts.load_feeds(store, landing, assets, as_of, MODE_FEEDS[mode], feeds)
+    with consuming(store, landing, "submissions", again=mode == "backfill") as files:
+        return posts.load_submissions(store, files, assets, as_of)
 
 
-def _twitter_job(
+def _load_tweets(
+    store: Store,
     landing: DataFolder,
     mode: str,
+    as_of: int,
     assets: Sequence[Asset],
     symbols: Sequence[str] | None,
     feeds: Feeds | None,
     search: TweetSearch,
-) -> Callable[..., DataFrame]:
+) -> DataFrame:
     preferred = MODE_TWEET_SOURCES[mode]
     landed = (name for name in preferred if landing.holds(TWEET_SOURCES[name]))
     live = (search.source or next(landed, preferred[0])) == "live"
     if live:
-        load = partial(posts.load_live_tweets, hours=search.hours)
+        job, since = "live tweets", as_of - search.hours * HOUR
+        load = partial(posts.load_live_tweets, as_of=as_of, hours=search.hours)
     else:
-        days = {"lookback_days": MODE_ARCHIVE_DAYS[mode], "since": search.since}
-        load = partial(
-            posts.load_archive_tweets, min_likes=search.min_likes, until=search.until, **days
-        )
-    if feeds is None:
-        return partial(load, symbols=symbols)
-    limit = feeds.live_limit if live else feeds.archive_limit
-    return partial(load, search_for=assets, limit=limit, as_last_seen=True)
+        until = as_of if search.until is None else search.until
+        since = until - MODE_ARCHIVE_DAYS[mode] * DAY if search.since is None else search.since
+        job, days = f"archived tweets with {search.min_likes} likes", {"since": since, "until": until}
+        load = partial(posts.load_archive_tweets, as_of=as_of, min_likes=search.min_likes, **days)
+    if feeds is not None:
+        limit = feeds.live_limit if live else feeds.archive_limit
+        return load(store, landing, search_for=assets, limit=limit, as_last_seen=True)
+
+    scope = "all" if symbols is None else sorted(symbols)
+    files = NewFiles(store, landing, f"{job} for {scope}", since, again=mode == "backfill")
+    added, too_new = load(store, files, symbols=symbols), None
+    if not live:
+        # The archive is taken by whole days, so a later run wants the files with newer tweets.
+        tweets = files.deliveries(TWEETS_ARCHIVE, traced=True)
+        too_new = tweets.filter(F.unix_seconds("created_at") >= until - until % DAY)
+    files.consume(still_needed=too_new)
+    return added

@@ -30,12 +30,14 @@ def screen(store: Store, shape: Shape, deliveries: DataFrame) -> DataFrame:
 
 def quarantine_candles(store: Store, pages: DataFrame) -> DataFrame:
     """Keep the invalid candles of these pages, and return those not kept before."""
-    return store.table(REJECTED_CANDLES).insert_new(rejected_candles(pages), same_time=True)
+    table = store.table(REJECTED_CANDLES)
+    return table.insert_new(rejected_candles(pages), rivals=table.read_beside)
 
 
 def quarantine_posts(store: Store, payloads: Mapping[PostSource, DataFrame]) -> DataFrame:
     """Keep the payloads that cannot become posts, and return those not kept before."""
-    return store.table(REJECTED_POSTS).insert_new(rejected_payloads(payloads), same_time=True)
+    table = store.table(REJECTED_POSTS)
+    return table.insert_new(rejected_payloads(payloads), rivals=table.read_beside)
 
 
 def reject_counts(store: Store) -> DataFrame:

@@ -12,12 +12,14 @@ from marketpanel.functions.times import epoch
 from marketpanel.operators import panel
 from marketpanel.operators.bars import of_market
 from marketpanel.operators.joins import having_keys
+from marketpanel.operators.posts import POST_SOURCES
 from marketpanel.operators.prices import LOOKBACK_ROWS, forward_returns, reached_prices
 from marketpanel.operators.scores import scored_posts
 from marketpanel.operators.sentiment import overall_bars, overall_signals
 from marketpanel.plans import posts, prices, scoring, sentiment, setup
 from marketpanel.plans.changes import bars_near_changes
 from marketpanel.plans.intake import receive
+from marketpanel.plans.ledger import EVERYTHING, NewFiles, consuming
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import SCORING_MODEL, STUDY_MARKET, Asset, Market
 from marketpanel.sources.folder import DataFolder
@@ -54,20 +56,25 @@ def update(
     as_of: int,
     market: Market = STUDY_MARKET,
 ) -> DataFrame:
-    """Take in landed candles and posts, score the unscored, and return the up-to-date panel.
+    """Take in newly landed candles and posts, score the unscored, and return the up-to-date panel.
 
     Each derived table recomputes only what the rows written since its last update can affect, and
     records how far it got. So a restart completes a stopped update, and a repeat changes nothing.
     """
 
-    def update_sentiment() -> None:
-        posts.load_everything(store, landing, assets)
-        scoring.score_posts(store, scorer, run_id, as_of, backlog_only=True)
+    def update_prices(files: NewFiles) -> None:
+        if files.has_news(CANDLE_PAGES):
+            prices.upsert_pages(store, receive(store, files, CANDLE_PAGES), as_of)
+
+    def update_sentiment(files: NewFiles) -> None:
+        if sources := [source for source in POST_SOURCES if files.has_news(source.shape)]:
+            posts.load_everything(store, files, assets, sources)
+        scoring.work_off(store, scorer, run_id, as_of)
         sentiment.catch_up(store, as_of, market.bar_seconds)
 
     setup.claim_panel(store, market)
-    pages = receive(store, landing, CANDLE_PAGES)
-    together(store.spark, partial(prices.upsert_pages, store, pages, as_of), update_sentiment)
+    with consuming(store, landing, EVERYTHING) as files:
+        together(store.spark, partial(update_prices, files), partial(update_sentiment, files))
     catch_up(store, as_of, scorer.model_name, market)
     setup.register_views(store)
     return store.panel.read()

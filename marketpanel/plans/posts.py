@@ -23,7 +23,8 @@ from marketpanel.operators.posts import (
     first_sightings,
 )
 from marketpanel.plans.intake import among, quarantine_posts, receive
-from marketpanel.session import together
+from marketpanel.plans.post_table import insert_posts
+from marketpanel.session import checkpoint, together
 from marketpanel.settings import (
     ARCHIVE_DAYS,
     DAY,
@@ -34,7 +35,6 @@ from marketpanel.settings import (
     Asset,
 )
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import POSTS
 from marketpanel.sources.store import Store
 
 
@@ -186,9 +186,14 @@ def load_live_tweets(
     return _load_source(store, LIVE_TWEETS, landed, chosen, as_of)
 
 
-def load_everything(store: Store, landing: DataFolder, assets: Sequence[Asset]) -> DataFrame:
-    """Store every valid payload of all four sources, each post as and when it was first fetched."""
-    landed = {source: receive(store, landing, source.shape) for source in POST_SOURCES}
+def load_everything(
+    store: Store,
+    landing: DataFolder,
+    assets: Sequence[Asset],
+    sources: Sequence[PostSource] = POST_SOURCES,
+) -> DataFrame:
+    """Store every valid payload of the sources, each post as and when it was first fetched."""
+    landed = {source: receive(store, landing, source.shape) for source in sources}
     return _store(store, first_sightings(landed, assets), landed)
 
 
@@ -211,7 +216,7 @@ def _load_source(
 def _store(store: Store, posts: DataFrame, landed: Mapping[PostSource, DataFrame]) -> DataFrame:
     added, _ = together(
         store.spark,
-        lambda: store.posts.insert_new(posts.select(*POSTS.columns)),
+        lambda: insert_posts(store, posts if store.posts.is_blank() else checkpoint(posts)),
         lambda: quarantine_posts(store, landed),
     )
-    return added.select(*POSTS.columns)
+    return added

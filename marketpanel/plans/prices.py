@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,23 @@ from pyspark.sql import functions as F
 from marketpanel.functions.times import epoch
 from marketpanel.operators import candles, prices
 from marketpanel.operators.bars import of_market
+from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import last_per_key
-from marketpanel.plans.changes import bars_near_changes, series_ends
+from marketpanel.plans.changes import bars_near_changes
+from marketpanel.plans.coverage import totals_of
 from marketpanel.plans.intake import among, quarantine_candles, receive
+from marketpanel.plans.ledger import NewFiles, consuming
 from marketpanel.plans.setup import claim_panel
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import BACKFILL_DAYS, DAY, NEW_SERIES_DAYS, STUDY_MARKET, Market
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import ACCEPTED_CANDLES, BAR_KEY, CANDLE_PAGES, PANEL_KEY
+from marketpanel.sources.schemas import (
+    ACCEPTED_CANDLES,
+    BAR_KEY,
+    CANDLE_PAGES,
+    PANEL_KEY,
+    SERIES_KEY,
+)
 from marketpanel.sources.store import Store
 from marketpanel.sources.versions import Progress
 
@@ -76,19 +85,37 @@ def resume_bars(
 ) -> DataFrame:
     """Append and return the bars after each series' last stored one.
 
-    Stored bars are neither read nor changed. A series with no history starts 30 days back.
+    Stored bars are neither read nor changed. A series with no history starts 30 days back. Files
+    that an earlier run has consumed hold no such bar, so they are not opened again.
     """
-    pages = _market_pages(store, landing, market, symbols)
+    since = as_of - NEW_SERIES_DAYS * DAY
 
     def append_bars() -> DataFrame:
-        following = candles.after_stored_bars(
-            candles.accepted_candles(pages),
-            series_ends(store.bars).withColumnRenamed("last_ts", "ts_open"),
-            new_series_since=as_of - NEW_SERIES_DAYS * DAY,
-        )
+        ends = totals_of(store.bars).withColumnRenamed("last_ts", "ts_open")
+        following = candles.after_stored_bars(candles.accepted_candles(pages), ends, since)
         return store.bars.append(candles.to_bars(following, as_of))
 
-    return together(store.spark, append_bars, lambda: quarantine_candles(store, pages))[0]
+    with consuming(store, landing, _job(market, symbols), since) as files:
+        pages = _market_pages(store, files, market, symbols)
+        return together(store.spark, append_bars, lambda: quarantine_candles(store, pages))[0]
+
+
+def backfilled_files(
+    store: Store, landing: DataFolder, as_of: int, symbols: Sequence[str] | None, market: Market
+) -> tuple[NewFiles, Callable[[], None]]:
+    """All files for a backfill, and a step after which resuming no longer opens them.
+
+    A series that ends before the lookback can still resume from older candles, so its files stay.
+    """
+    since = as_of - BACKFILL_DAYS * DAY
+    files = NewFiles(store, landing, _job(market, symbols), since, again=True)
+
+    def consume() -> None:
+        dormant = of_market(totals_of(store.bars), market).filter(F.col("last_ts") < since)
+        pages = files.deliveries(CANDLE_PAGES, traced=True)
+        files.consume(still_needed=pages.join(dormant, list(SERIES_KEY), "left_semi"))
+
+    return files, consume
 
 
 def backfill(
@@ -128,8 +155,7 @@ def sync_panel(
     stopped between the two tables is therefore completed by the next one.
     """
     claim = claim_panel(store, market)
-    scope = "all" if symbols is None else sorted(symbols)
-    producer = f"bars of {market.exchange} {market.interval} for {scope}"
+    producer = _job(market, symbols)
     synced, current = store.panel.progress(producer), store.bars.version().number
     if not store.bars.has_writes_after(synced):
         return
@@ -146,10 +172,16 @@ def sync_panel(
     together(
         store.spark,
         lambda: _merge_prices(store, rows, as_of, {**claim, producer: current}),
-        lambda: series_ends(store.bars),
+        lambda: totals_of(store.bars),
     )
 
 
+def sync_assets(store: Store, assets: DataFrame, as_of: int, market: Market = STUDY_MARKET) -> None:
+    """Merge the whole history of each distinct `asset` of a table into the panel."""
+    bars = join_lookup(of_market(store.bars.read(), market), assets, ["asset"], "left_semi")
+    _merge_prices(store, prices.price_panel(bars), as_of, claim_panel(store, market))
+
+
 def apply_corrections(
     store: Store,
     landing: DataFolder,
@@ -187,6 +219,11 @@ def _sync_and_count(
     return count
 
 
+def _job(market: Market, symbols: Sequence[str] | None) -> str:
+    scope = "all" if symbols is None else sorted(symbols)
+    return f"bars of {market.exchange} {market.interval} for {scope}"
+
+
 def _market_pages(
     store: Store, landing: DataFolder, market: Market, symbols: Sequence[str] | None
 ) -> DataFrame:

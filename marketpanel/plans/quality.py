@@ -17,10 +17,13 @@ from marketpanel.operators.bars import of_market
 from marketpanel.operators.joins import having_keys
 from marketpanel.operators.keyed import stack
 from marketpanel.plans.changes import bars_near_changes
+from marketpanel.plans.coverage import totals_of
+from marketpanel.plans.following import Stamps, news
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import OUTLIER_DEVIATIONS, STUDY_MARKET, Market
 from marketpanel.sources.schemas import PANEL_KEY
 from marketpanel.sources.store import Store
+from marketpanel.sources.versions import Progress
 
 log = logging.getLogger(__name__)
 
@@ -38,17 +41,37 @@ def log_bar_findings(
     """Log and return the findings of the five checks.
 
     They cover all stored bars. With `since`, they are those that involve a bar which opened or
-    was stored from then on, however old the bar that it is compared with.
+    was stored from then on, however old the bar that it is compared with. If the last check saw no
+    such stamp, late bars are looked for only among those written after it.
     """
-    bars = store.bars.read()
+    stamps = Stamps(store.bars, store.quality_log, "ingested_at")
     if since is None:
-        return log_findings(store, quality.check_bars(bars, market), as_of)
-    is_recent = (F.col("ts_open") >= since) | (F.col("ingested_at") >= since)
-    recent = checkpoint(bars.filter(is_recent).select(*store.bars.shape.key))
-    same_time = having_keys(store.bars.read_beside(recent), recent, PANEL_KEY)
-    series = bars_near_changes(store.bars, of_market(recent, market), 1, market)
-    findings = stack([quality.point_checks(same_time), quality.gaps(series, "reached")])
-    return log_findings(store, findings, as_of)
+        checked = {_checked(market): store.bars.version().number}
+        findings = quality.check_bars(store.bars.read(), market)
+    else:
+        recent = stack([store.bars.read(since=since), stamps.since(since)])
+        checked, findings = {}, _findings_around(store, recent, market)
+    # The next check needs to know where each series ends, and must not scan history for that.
+    return together(
+        store.spark,
+        lambda: log_findings(store, findings, as_of, {**checked, **stamps.progress()}),
+        lambda: totals_of(store.bars),
+    )[0]
+
+
+def log_new_findings(store: Store, as_of: int, market: Market = STUDY_MARKET) -> DataFrame:
+    """Log and return the findings that involve a bar written since the last complete check.
+
+    Only the partitions around those bars are opened, and the log again covers every stored bar.
+    """
+    written = news(store.bars, store.quality_log, _checked(market))
+    if written.whole:
+        return log_bar_findings(store, as_of, market)
+    if written.rows is None:
+        return store.quality_log.read(notes=True).limit(0)
+    stamps = Stamps(store.bars, store.quality_log, "ingested_at").progress()
+    findings = _findings_around(store, written.rows, market)
+    return log_findings(store, findings, as_of, {**written.progress, **stamps})
 
 
 def check_outliers(store: Store, as_of: int, deviations: float = OUTLIER_DEVIATIONS) -> int:
@@ -59,9 +82,12 @@ def check_outliers(store: Store, as_of: int, deviations: float = OUTLIER_DEVIATI
     return report_sizes(store, logged)[0]
 
 
-def log_findings(store: Store, findings: DataFrame, as_of: int) -> DataFrame:
+def log_findings(
+    store: Store, findings: DataFrame, as_of: int, progress: Progress | None = None
+) -> DataFrame:
     """Add findings to the log as of a time, and return them."""
-    return store.quality_log.upsert(findings.withColumn("logged_at", epoch(as_of)))
+    stamped = findings.withColumn("logged_at", epoch(as_of))
+    return store.quality_log.upsert(stamped, progress=progress)
 
 
 def report_sizes(store: Store, findings: DataFrame) -> tuple[int, int]:
@@ -69,3 +95,17 @@ def report_sizes(store: Store, findings: DataFrame) -> tuple[int, int]:
     found, logged = together(store.spark, findings.count, store.quality_log.read().count)
     log.info("logged %d data-quality findings; the log holds %d", found, logged)
     return found, logged
+
+
+def _checked(market: Market) -> str:
+    return f"all checks for {market.exchange} {market.interval}"
+
+
+def _findings_around(store: Store, bars: DataFrame, market: Market) -> DataFrame:
+    keys = checkpoint(bars.select(*store.bars.shape.key).distinct())
+    same_time, series = together(
+        store.spark,
+        lambda: having_keys(store.bars.read_beside(keys), keys, PANEL_KEY),
+        lambda: bars_near_changes(store.bars, of_market(keys, market), 1, market),
+    )
+    return stack([quality.point_checks(same_time), quality.gaps(series, "reached")])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -17,11 +18,16 @@ from marketpanel.models.word_list import WordListModel
 from marketpanel.operators import scores
 from marketpanel.operators.joins import having_keys
 from marketpanel.operators.scoring import VALENCE_ALPHA, lexicon_scores, model_scores, scorable
-from marketpanel.session import checkpoint
+from marketpanel.operators.spreading import on_all_cores
+from marketpanel.plans.scoring_queue import ScoringQueue
+from marketpanel.session import checkpoint, scratch_folder, together
 from marketpanel.settings import MIN_TEXT_CHARS, SCORING_MODEL
+from marketpanel.sources.files import Files
 from marketpanel.sources.schemas import BY_POST
 from marketpanel.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Scorer:
@@ -33,6 +39,14 @@ class Scorer:
     params: Mapping[str, object] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class QueueRun:
+    """The score rows of a run, and how many posts are still pending for its model."""
+
+    scores: DataFrame
+    pending: int
+
+
 def lexicon_scorer(lexicon: DataFrame, model_name: str = "lexicon") -> Scorer:
     """Scores from a table of tokens and valences."""
     score = partial(lexicon_scores, lexicon=lexicon)
@@ -74,43 +88,37 @@ def score_posts(
 ) -> DataFrame:
     """Score every post that this run has not written yet, and return all the run's scores.
 
-    With `backlog_only`, posts that an earlier run of the model scored are left out. A slow model
-    should use several `commits`: the posts are then scored in that many shares, each stored as it
-    finishes, so a restart repeats one share at most.
+    With `backlog_only`, the run takes just the model's queue; see `work_off`. A slow model should
+    use several `commits`: the posts are then dealt into that many shares in one scan, and each is
+    stored as it finishes, so a restart repeats one share at most.
     """
-    if commits < 1:
-        raise ValueError("commits must be at least 1")
-    _open_run(store, scorer, run_id, as_of)
-
-    def written() -> DataFrame:
-        return store.scores.read().filter(F.col("run_id") == run_id)
-
-    resumes, done = not store.scores.is_blank(), written().select(*BY_POST)
     if backlog_only:
-        earlier = scores.attempts(store.scores.read(), store.runs.read(), scorer.model_name)
-        done = done.union(earlier.filter(F.col("compound").isNotNull()).select(*BY_POST))
+        return work_off(store, scorer, run_id, as_of, commits).scores
+    _open_run(store, scorer, run_id, as_of, commits)
     texts = scorable(store.posts.read())
-    share_of = F.pmod(F.xxhash64(*BY_POST), F.lit(commits)) if commits > 1 else F.lit(0)
-    for share in range(commits):
-        in_share = share_of == share
-        pending = texts.filter(in_share)
-        if resumes:
-            # The keys tell what is left to do, so that only those texts can be shuffled.
-            keys = store.posts.read().filter(in_share).select(*BY_POST)
-            left = keys.join(done.filter(in_share), list(BY_POST), "left_anti")
-            pending = having_keys(pending, left, BY_POST)
-        stamps = {"run_id": F.lit(run_id), "scored_at": epoch(as_of)}
-        store.scores.append(scorer.score(pending).withColumns(stamps))
-
-    store.runs.upsert(
-        written().agg(
-            F.lit(run_id).alias("run_id"),
-            epoch(as_of).alias("completed_at"),
-            *scores.outcome_counts(),
-        ),
-        stamp="completed_at",
-    )
-    return written()
+    if not store.scores.is_blank():
+        # The keys tell what is left to do, so that only those texts can be shuffled.
+        left = store.posts.read().join(_scores_of(store, run_id), list(BY_POST), "left_anti")
+        texts = having_keys(texts, left, BY_POST)
+    _score(store, scorer, texts, run_id, as_of, commits)
+    _close_run(store, _scores_of(store, run_id), run_id, as_of)
+    return _scores_of(store, run_id)
+
+
+def work_off(store: Store, scorer: Scorer, run_id: str, as_of: int, commits: int = 1) -> QueueRun:
+    """Try once each post that is pending for the model. Those that it fails on stay pending.
+
+    A model's first such run catches up on all stored posts. Later ones read only its queue.
+    """
+    started_at = _open_run(store, scorer, run_id, as_of, commits)
+    queue = ScoringQueue(store, scorer.model_name)
+    queue.sync()
+    _score(store, scorer, scorable(queue.pending(run_id)), run_id, as_of, commits)
+    written = _scores_of(store, run_id, since=min(started_at, as_of))
+    together(store.spark, queue.sync, lambda: _close_run(store, written, run_id, as_of))
+    pending = queue.pending().count()
+    log.info("after run %s, %d posts are pending for %s", run_id, pending, scorer.model_name)
+    return QueueRun(written, pending)
 
 
 def audit_runs(store: Store) -> DataFrame:
@@ -120,8 +128,36 @@ def audit_runs(store: Store) -> DataFrame:
     return audit
 
 
-def _open_run(store: Store, scorer: Scorer, run_id: str, as_of: int) -> None:
-    """Register the run as unfinished, unless it is being resumed."""
+def _scores_of(store: Store, run_id: str, since: int | None = None) -> DataFrame:
+    return store.scores.read(since=since).filter(F.col("run_id") == run_id)
+
+
+def _score(
+    store: Store, scorer: Scorer, texts: DataFrame, run_id: str, as_of: int, commits: int
+) -> None:
+    stamps = {"run_id": F.lit(run_id), "scored_at": epoch(as_of)}
+    for share in [texts] if commits == 1 else _in_shares(texts, commits):
+        store.scores.append(scorer.score(share).withColumns(stamps))
+
+
+def _in_shares(texts: DataFrame, shares: int) -> list[DataFrame]:
+    spark, folder = texts.sparkSession, scratch_folder(texts.sparkSession, "shares")
+    dealt = texts.withColumn("share", F.pmod(F.xxhash64(*BY_POST), F.lit(shares)))
+    dealt.write.partitionBy("share").parquet(folder)
+    names = [name for name in Files(spark, folder).names(folder) if name.startswith("share=")]
+    parts = (spark.read.schema(texts.schema).parquet(f"{folder}/{name}") for name in names)
+    return [on_all_cores(part, *BY_POST) for part in parts]
+
+
+def _close_run(store: Store, written: DataFrame, run_id: str, as_of: int) -> None:
+    labels = [F.lit(run_id).alias("run_id"), epoch(as_of).alias("completed_at")]
+    store.runs.upsert(written.agg(*labels, *scores.outcome_counts()), stamp="completed_at")
+
+
+def _open_run(store: Store, scorer: Scorer, run_id: str, as_of: int, commits: int) -> int:
+    """Register the run as unfinished, unless it is being resumed, and return when it started."""
+    if commits < 1:
+        raise ValueError("commits must be at least 1")
     known = store.runs.read().filter(F.col("run_id") == run_id).first()
     if known is None:
         params = json.dumps({"min_chars": MIN_TEXT_CHARS, **scorer.params}, sort_keys=True)
@@ -133,5 +169,7 @@ def _open_run(store: Store, scorer: Scorer, run_id: str, as_of: int) -> None:
             F.lit(params).alias("params_json"),
         )
         store.runs.append(run)
-    elif known.model_name != scorer.model_name:
+        return as_of
+    if known.model_name != scorer.model_name:
         raise ValueError(f"run {run_id!r} belongs to the model {known.model_name!r}")
+    return known.started_at

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.times import epoch
 from marketpanel.operators import sentiment
-from marketpanel.operators.joins import having_keys, join_lookup
-from marketpanel.operators.scores import scored_posts
-from marketpanel.session import checkpoint
+from marketpanel.operators.joins import join_lookup
+from marketpanel.operators.scores import latest_per_model, with_models
+from marketpanel.plans.filed_scores import filed_scores
+from marketpanel.plans.following import Stamps
+from marketpanel.session import checkpoint, together
 from marketpanel.settings import BAR_SECONDS, SCORING_MODEL
-from marketpanel.sources.schemas import BY_POST, PANEL_KEY, VELOCITIES
-from marketpanel.sources.store import Store
+from marketpanel.sources.schemas import (
+    FILED_SCORES,
+    PANEL_KEY,
+    SENTIMENT_BARS,
+    SENTIMENT_VINTAGES,
+    VELOCITIES,
+)
+from marketpanel.sources.store import Store, Table
 from marketpanel.sources.versions import Progress
 
 
@@ -20,32 +28,35 @@ def build_bars(
     store: Store, as_of: int, known_at: int | None = None, bar_seconds: int = BAR_SECONDS
 ) -> DataFrame:
     """Rebuild the table for all models; with `known_at`, from what had arrived by that time."""
-    progress, posts, scores = _source_versions(store), store.posts.read(), store.scores.read()
+    filed = filed_scores(store)
+    progress, rows = {FILED_SCORES.name: filed.version().number}, filed.read()
     if known_at is not None:
-        progress = None
-        posts = posts.filter(F.col("ingested_at") <= known_at)
-        scores = scores.filter(F.col("scored_at") <= known_at)
-    bars = sentiment.sentiment_bars(
-        scored_posts(posts, scores, store.runs.read()), as_of, bar_seconds
+        progress, rows = {}, rows.filter(F.greatest("ingested_at", "scored_at") <= known_at)
+    bars, stamps = together(
+        store.spark,
+        lambda: sentiment.sentiment_bars(_current(store, rows), as_of, bar_seconds),
+        _stamps(filed).progress,
     )
-    return store.sentiment_bars.rebuild(bars, progress)
+    return store.sentiment_bars.rebuild(bars, {**progress, **stamps})
 
 
 def catch_up(store: Store, as_of: int, bar_seconds: int = BAR_SECONDS) -> None:
     """Repair the bars of the posts and scores written since the table last caught up.
 
-    If it never has, it is rebuilt. If nothing was written, nothing is read.
+    Only the days of those posts are opened. If the table has never caught up, it is rebuilt.
     """
-    sources = {t: store.sentiment_bars.progress(t.shape.name) for t in (store.posts, store.scores)}
-    if not any(table.has_writes_after(known) for table, known in sources.items()):
+    filed = filed_scores(store)
+    change = filed.difference(store.sentiment_bars.progress(FILED_SCORES.name))
+    if change is None:
         return
-    progress = _source_versions(store)
-    posts, scores = (table.rows_written_after(known) for table, known in sources.items())
-    if posts is None or scores is None:
+    if change.whole:
         build_bars(store, as_of, bar_seconds=bar_seconds)
-    else:
-        fresh = checkpoint(_recomputed(store, posts, scores, bar_seconds))
-        _repair(store, fresh, as_of, bar_seconds, progress)
+        return
+    moved = change.gained
+    if change.lost is not None:
+        moved = moved.union(change.lost).groupBy(moved.columns).count().filter("count = 1")
+    progress = {FILED_SCORES.name: change.number, **_stamps(filed).progress()}
+    repair(store, _recomputed(filed, moved, bar_seconds), as_of, bar_seconds, progress)
 
 
 def refresh_bars(
@@ -60,46 +71,67 @@ def refresh_bars(
     The bars that measure their velocity from those are updated too, so the table ends up as a full
     rebuild would leave it. Returns the old and new count and mean of `model`'s recomputed bars.
     """
-    stored = store.sentiment_bars.read()
-    late = store.posts.read().filter(F.col("ingested_at") > built_at)
-    recomputed = _recomputed(store, late, store.scores.read(since=built_at + 1), bar_seconds)
-    # A late post without a score, or a failed attempt, leaves its bar as it was.
-    fresh = checkpoint(recomputed.filter(F.col("changed_at") > built_at))
-    _repair(store, fresh, as_of, bar_seconds)
-
-    before = sentiment.overall_bars(stored, model).selectExpr(
-        *PANEL_KEY, "post_count AS old_post_count", "sentiment_mean AS old_sentiment_mean"
-    )
+    filed = filed_scores(store)
+    stamps = _stamps(filed)
+    recomputed = _recomputed(filed, stamps.since(built_at + 1), bar_seconds)
+    fresh = recomputed.filter(F.col("changed_at") > built_at)
+    before = sentiment.overall_bars(store.sentiment_bars.read_beside(fresh), model)
+    repair(store, fresh, as_of, bar_seconds, stamps.progress())
+
+    old = ("post_count AS old_post_count", "sentiment_mean AS old_sentiment_mean")
     return (
         sentiment.overall_bars(fresh, model)
-        .join(before, list(PANEL_KEY), "left")
+        .join(before.selectExpr(*PANEL_KEY, *old), list(PANEL_KEY), "left")
         .fillna({"old_post_count": 0})
         .select(*PANEL_KEY, "old_post_count", "post_count", "old_sentiment_mean", "sentiment_mean")
     )
 
 
-def _source_versions(store: Store) -> Progress:
-    return {table.shape.name: table.version().number for table in (store.posts, store.scores)}
-
-
-def _recomputed(store: Store, posts: DataFrame, scores: DataFrame, bar_seconds: int) -> DataFrame:
-    """The levels of the bars that new posts and scores touch. Only their posts are shuffled."""
-    placed = ("asset", "post_ts")
-    rescored = having_keys(store.posts.read(), scores, BY_POST)
-    suspects = sentiment.in_bars(posts.select(*placed).union(rescored.select(*placed)), bar_seconds)
-    touched = checkpoint(suspects.select(*PANEL_KEY).distinct())
-    nearby = store.posts.read_spans(touched, "ts_open", f"ts_open + {bar_seconds - 1}")
-    members = join_lookup(sentiment.in_bars(nearby, bar_seconds), touched, PANEL_KEY, "left_semi")
-    members = checkpoint(members.select(*BY_POST, *placed, *sentiment.ENGAGEMENT, "ingested_at"))
-    their_scores = having_keys(store.scores.read(), members, BY_POST)
-    scored = scored_posts(members, their_scores, store.runs.read())
-    return sentiment.levels_with_median(scored, bar_seconds)
-
-
-def _repair(
+def repair(
     store: Store, fresh: DataFrame, as_of: int, bar_seconds: int, progress: Progress | None = None
 ) -> None:
+    """Store fresh levels and the velocities that they alter. A null count removes its bar."""
     reach = max(VELOCITIES.values()) * bar_seconds
     stored = store.sentiment_bars.read_spans(fresh, f"ts_open - {reach}", f"ts_open + {reach}")
-    repaired = sentiment.repaired_bars(stored, fresh, bar_seconds)
-    store.sentiment_bars.upsert(repaired.withColumn("computed_at", epoch(as_of)), progress=progress)
+    repaired = checkpoint(sentiment.repaired_bars(stored, fresh, bar_seconds))
+    filled = repaired.filter(F.col("post_count").isNotNull())
+    store.sentiment_bars.append(filled.withColumn("computed_at", epoch(as_of)), repaired, progress)
+
+
+def build_vintages(
+    store: Store, model: str = SCORING_MODEL, bar_seconds: int = BAR_SECONDS
+) -> DataFrame:
+    """Store and return every version that a model's all-platform bars have gone through."""
+    table = store.table(SENTIMENT_VINTAGES)
+    scores = with_models(filed_scores(store).read(), store.runs.read(), model)
+    versions = sentiment.vintages(scores, bar_seconds).withColumn("model_name", F.lit(model))
+    earlier = table.read().filter(F.col("model_name") == model)
+    return table.append(versions, replacing=earlier).drop("model_name")
+
+
+def bars_known_at(store: Store, time: int, model: str = SCORING_MODEL) -> DataFrame:
+    """The version of each bar that was current at a time, for studies that must not look ahead."""
+    current = (F.col("known_from") <= time) & ~(F.col("known_until") <= time).eqNullSafe(True)
+    versions = store.table(SENTIMENT_VINTAGES).read()
+    return versions.filter(current & (F.col("model_name") == model)).drop("model_name")
+
+
+def _stamps(filed: Table) -> Stamps:
+    return Stamps(filed, filed.store.sentiment_bars, "ingested_at", "scored_at")
+
+
+def _current(store: Store, filed: DataFrame) -> DataFrame:
+    tagged = filed.filter(F.col("asset").isNotNull())
+    return latest_per_model(with_models(tagged, store.runs.read()))
+
+
+def _recomputed(filed: Table, moved: DataFrame, bar_seconds: int) -> DataFrame:
+    """The levels of the bars that these scores entered or left; null where no post remains."""
+    store, key = filed.store, list(SENTIMENT_BARS.key)
+    placed = sentiment.in_bars(with_models(moved, store.runs.read()), bar_seconds)
+    touched = checkpoint(sentiment.per_platform_and_all(placed).select(key).distinct())
+    days = filed.read_spans(touched, "ts_open", f"ts_open + {bar_seconds - 1}")
+    bars = touched.select(*PANEL_KEY).distinct()
+    members = join_lookup(sentiment.in_bars(days, bar_seconds), bars, PANEL_KEY, "left_semi")
+    levels = sentiment.levels_with_median(_current(store, members), bar_seconds)
+    return checkpoint(touched.join(levels, key, "left"))

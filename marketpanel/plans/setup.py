@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -14,9 +15,10 @@ from marketpanel.operators.coverage import panel_coverage
 from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import conform_input, first_per_key, is_storable, stack
 from marketpanel.operators.panel import clean_rows
+from marketpanel.plans.post_table import insert_posts
 from marketpanel.session import together
 from marketpanel.settings import STUDY_MARKET, Market
-from marketpanel.sources.schemas import BARS, PANEL, REJECTED_ROWS, STORE_TABLES, TableShape
+from marketpanel.sources.schemas import BARS, PANEL, POSTS, REJECTED_ROWS, STORE_TABLES, TableShape
 from marketpanel.sources.store import Store, Table
 from marketpanel.sources.versions import Progress
 
@@ -29,6 +31,7 @@ VIEWS = {
 }
 
 _MARKET = "market "
+_NAME_FILE = "_name"
 
 
 def create_tables(store: Store) -> None:
@@ -37,16 +40,48 @@ def create_tables(store: Store) -> None:
         store.table(shape).create()
 
 
-def register_views(store: Store) -> None:
-    """Make the tables and views available to `spark.sql`.
+def name_store(store: Store, name: str) -> None:
+    """Give a store, for good, the name that its tables and views start with in SQL."""
+    if not re.fullmatch("[a-z][a-z0-9_]*", name):
+        raise ValueError(f"{name!r} is not made of lower-case letters, digits and underscores")
+    if (given := _name_of(store)) is None:
+        store.files.publish_text(f"{store.root}/{_NAME_FILE}", name)
+    elif given != name:
+        raise ValueError(f"the store is already named {given!r}")
+
+
+def register_views(store: Store, name: str | None = None) -> None:
+    """Make the tables and views available to `spark.sql`, as `<name>_<object>`.
+
+    The name is by default the store's own, and no other store can take it. Stores without one
+    share the plain names of the objects, which show the one that was registered last.
 
     From now on they follow every write of this session. To see those of another application, call
-    this again. The names belong to the store that was registered last. Each table also appears as
-    `<name>_dated`, with a `partition_date` by which filters skip files.
+    this again. Each table also appears as `<table>_dated`, with a `partition_date` to filter by.
     """
-    store.watch(_show)
+    prefix = _prefix(store, name)
+    watcher = (store.root, partial(_show, prefix=prefix))
+    if prefix and (holder := store.watchers.setdefault(prefix, watcher)[0]) != store.root:
+        raise ValueError(f"the names {prefix}* already show the store at {holder}")
+    store.watchers[prefix] = watcher
     for shape in STORE_TABLES:
-        _show(store.table(shape))
+        _show(store.table(shape), prefix)
+
+
+def close_views(store: Store, name: str | None = None) -> None:
+    """Take back the names of `register_views`, if they show this store."""
+    prefix = _prefix(store, name)
+    if store.watchers.get(prefix, [None])[0] == store.root:
+        del store.watchers[prefix]
+        tables = [shape.name + suffix for shape in STORE_TABLES for suffix in ("", "_dated")]
+        for each in (*tables, *VIEWS):
+            store.spark.catalog.dropTempView(prefix + each)
+
+
+def objects_of(store: Store) -> dict[str, DataFrame]:
+    """The current rows of every table and view, by name."""
+    tables = {shape.name: store.table(shape).read() for shape in STORE_TABLES}
+    return tables | {name: view(tables[shape.name]) for name, (shape, view) in VIEWS.items()}
 
 
 def claim_panel(store: Store, market: Market) -> Progress:
@@ -70,8 +105,11 @@ def initialize(
     store: Store,
     history: Mapping[TableShape, DataFrame] | None = None,
     market: Market = STUDY_MARKET,
+    name: str | None = None,
 ) -> None:
     """Create the store and load any history. Doing so again keeps all rows and adds none."""
+    if name is not None:
+        name_store(store, name)
     create_tables(store)
     loads = (partial(load_history, store, *export, market) for export in (history or {}).items())
     together(store.spark, *loads)
@@ -90,7 +128,8 @@ def load_history(
     # `interval` is a keyword in Spark SQL, so the store calls that column `bar_interval`.
     offered = conform_input(history.withColumnRenamed("interval", "bar_interval"), shape)
     storable = offered.filter(is_storable(shape)).drop("malformed")
-    added = table.insert_new(_one_row_per_key(storable, shape.key), claim)
+    rows = _one_row_per_key(storable, shape.key)
+    added = insert_posts(store, rows) if shape is POSTS else table.insert_new(rows, claim)
     if len(set(together(store.spark, added.count, offered.count))) == 1:
         return
 
@@ -114,30 +153,37 @@ def load_history(
 
 def describe(store: Store) -> DataFrame:
     """The kind, width and row count of every table and view."""
-    tables = {shape: store.table(shape).read() for shape in STORE_TABLES}
-    objects = [(shape.name, "table", rows) for shape, rows in tables.items()]
-    objects += [(name, "view", view(tables[shape])) for name, (shape, view) in VIEWS.items()]
     return stack(
         rows.selectExpr(
             f"'{name}' AS object_name",
-            f"'{kind}' AS object_kind",
+            f"'{'view' if name in VIEWS else 'table'}' AS object_kind",
             f"{len(rows.columns)}L AS column_count",
             "count(*) AS row_count",
         )
-        for name, kind, rows in objects
+        for name, rows in objects_of(store).items()
     )
 
 
-def _show(table: Table) -> None:
+def _name_of(store: Store) -> str | None:
+    path = f"{store.root}/{_NAME_FILE}"
+    return store.files.read_text(path) if store.files.exists(path) else None
+
+
+def _prefix(store: Store, name: str | None) -> str:
+    name = name or _name_of(store)
+    return f"{name.lower()}_" if name else ""
+
+
+def _show(table: Table, prefix: str) -> None:
     """Point a table's name, and the views over it, at its current version."""
     if table.shape in STORE_TABLES:
         dated = table.read_dated()
-        dated.createOrReplaceTempView(f"{table.shape.name}_dated")
+        dated.createOrReplaceTempView(f"{prefix}{table.shape.name}_dated")
         rows = dated.drop("partition_date")
-        rows.createOrReplaceTempView(table.shape.name)
+        rows.createOrReplaceTempView(prefix + table.shape.name)
         for name, (shape, view) in VIEWS.items():
             if shape is table.shape:
-                view(rows).createOrReplaceTempView(name)
+                view(rows).createOrReplaceTempView(prefix + name)
 
 
 def _one_row_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.functions.times import epoch
+from marketpanel.functions.times import bar_start, epoch
 from marketpanel.operators import assets, coverage, keyed, quality, tweets
-from marketpanel.plans import panel, prices, setup
+from marketpanel.operators.bars import of_market
+from marketpanel.operators.posts import POST_SOURCES
+from marketpanel.plans import lookup, panel, prices, setup
+from marketpanel.plans.arrivals import load_new_files
+from marketpanel.plans.compare import compare
 from marketpanel.plans.ingest import MODE_FEEDS, ingest
 from marketpanel.plans.intake import receive
-from marketpanel.plans.posts import ONE_REQUEST, Feeds, TweetSearch
+from marketpanel.plans.posts import ONE_REQUEST, Feeds, TweetSearch, load_live_tweets
+from marketpanel.queries.replay import Replay
 from marketpanel.queries.snapshot import AS_OF, Snapshot, scratch_store
-from marketpanel.session import scratch_folder
+from marketpanel.session import checkpoint, scratch_folder, together
 from marketpanel.settings import ARCHIVE_DAYS, DAY, HOUR
 from marketpanel.sources.folder import LandedBy
 from marketpanel.sources.schemas import (
@@ -24,8 +32,10 @@ from marketpanel.sources.schemas import (
     POSTS,
     REDDIT_SUBMISSIONS,
     SCORING_RUNS,
+    TWEETS_API,
     TWEETS_ARCHIVE,
 )
+from marketpanel.sources.store import Store, Table
 
 _VIEWS_PER_ASSET = """
     SELECT asset, last_ts, last_close, coalesce(clean_rows, 0) AS clean_rows,
@@ -72,6 +82,25 @@ def ingest_schedule(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> D
     return keyed.stack(reports)
 
 
+def ingest_new_files(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Update a store four times from just the newly landed files, and report after each run.
+
+    Payloads fetched over a day ago land first, then those of the last four hours, then the ones in
+    between, late. The last run finds nothing new.
+    """
+    store, snapshot = scratch_store(spark, data_dir, BARS, POSTS)
+    shapes = [CANDLE_PAGES, *(source.shape for source in POST_SOURCES)]
+    old, fresh = F.col("fetched_at") < as_of - DAY, F.col("fetched_at") >= as_of - 4 * HOUR
+    deliveries = [dict.fromkeys(shapes, rows) for rows in (old, fresh, ~old & ~fresh)]
+    deliveries[0][ASSET_UNIVERSE] = F.lit(True)
+    landing, reports = Replay(snapshot), []
+    for run, delivery in enumerate([*deliveries, {}], start=1):
+        landing.land(delivery)
+        report = load_new_files(store, landing, as_of)
+        reports.append(report.select(F.lit(run).cast("bigint").alias("run"), "*"))
+    return keyed.stack(reports)
+
+
 def ingest_heads(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """Load through whole feeds and searches, and show how much one request to each would reach."""
     store, snapshot = scratch_store(spark, data_dir)
@@ -113,6 +142,65 @@ def store_live_views(spark: SparkSession, data_dir: str, as_of: int = AS_OF) ->
     return spark.read.parquet(seen)
 
 
+def store_compare(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Reconcile, through SQL, a store that only resumes its series with one that takes all candles."""
+    (a, snapshot), (b, _) = scratch_store(spark, data_dir), scratch_store(spark, data_dir)
+    history = {table: spark.read.parquet(snapshot.export_of(table)) for table in (BARS, PANEL)}
+    names = {a: f"a_{uuid.uuid4().hex}", b: f"b_{uuid.uuid4().hex}"}
+
+    def update(store: Store) -> None:
+        setup.initialize(store, history, name=names[store])
+        if store is a:
+            prices.resume_bars(store, snapshot, as_of)
+        else:
+            prices.upsert_pages(store, receive(store, snapshot, CANDLE_PAGES), as_of)
+        prices.sync_panel(store, as_of)
+
+    def through_sql(store: Store, name: str) -> DataFrame:
+        return spark.table(f"{names[store]}_{name}")
+
+    try:
+        together(spark, partial(update, a), partial(update, b))
+        return compare(partial(through_sql, a), partial(through_sql, b))
+    finally:
+        for store in names:
+            setup.close_views(store)
+
+
+def store_lookup(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Add the live tweets to a store, then look each up, and the days that have faulty prices."""
+    store, snapshot = scratch_store(spark, data_dir)
+    history = {t: spark.read.parquet(snapshot.export_of(t)) for t in (BARS, POSTS, PANEL)}
+    together(spark, *(partial(setup.load_history, store, *export) for export in history.items()))
+    load_live_tweets(store, snapshot, as_of)
+
+    bars = store.bars.read()
+    jumps = quality.gaps(of_market(bars)).filter(F.col("check_name") == "price_gap")
+    faults = keyed.stack([quality.invalid_prices(bars), jumps])
+    days = faults.select("asset", bar_start("ts_open", DAY).alias("first")).distinct()
+    days = checkpoint(days.withColumn("last", F.col("first") + DAY - 1))
+    platforms = days.withColumn("platform", F.explode(F.lit(["reddit", "twitter"])))
+
+    def by_range(kind: str, table: Table, asked: DataFrame, by: str) -> DataFrame:
+        return _answers(kind, asked, lookup.rows_in_ranges(table, asked, by), by, table)
+
+    def by_key() -> DataFrame:
+        ids = snapshot.read(TWEETS_API).dropna(subset="id")
+        keys = ids.selectExpr("'twitter' AS platform", "string(id) AS post_id", "0L AS first")
+        found = lookup.posts_by_key(store, keys).withColumn("first", epoch(0))
+        return _answers("post", keys, found, "post_id", store.posts)
+
+    answers = together(
+        spark,
+        by_key,
+        partial(by_range, "bars", store.bars, days, "asset"),
+        partial(by_range, "panel", store.panel, days, "asset"),
+        partial(by_range, "asset_posts", store.posts, days, "asset"),
+        partial(by_range, "platform_posts", store.posts, platforms, "platform"),
+    )
+    return keyed.stack(answers)
+
+
 def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported posts under the store's columns and types, marked `valid` if storable."""
     exported = spark.read.parquet(Snapshot(spark, data_dir).path(POSTS))
@@ -146,3 +234,17 @@ def coverage_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset, how much of the panel has prices, sentiment or both."""
     return coverage.panel_coverage(Snapshot(spark, data_dir).panel())
+
+
+def _answers(kind: str, asked: DataFrame, found: DataFrame, by: str, table: Table) -> DataFrame:
+    """For each distinct request, the number, times and upvotes or volume of the rows found."""
+    time, measure = table.shape.time_column, "upvotes" if table.shape is POSTS else "volume"
+    summed = found.groupBy(by, "first").agg(
+        F.count("*").alias("found"),
+        F.min(time).alias("first_ts"),
+        F.max(time).alias("last_ts"),
+        F.sum(measure).cast("double").alias("total"),
+    )
+    answered = asked.select(by, "first").distinct().join(summed, [by, "first"], "left")
+    named = answered.withColumnsRenamed({by: "subject", "first": "day_start"})
+    return named.fillna(0, ["found", "total"]).select(F.lit(kind).alias("kind"), "*")

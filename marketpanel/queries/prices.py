@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators import bars, candles, prices
 from marketpanel.operators.keyed import stack
+from marketpanel.plans import price_retry
 from marketpanel.plans import prices as jobs
 from marketpanel.plans.intake import receive
 from marketpanel.queries.snapshot import AS_OF, Snapshot, scratch_store
@@ -76,6 +77,13 @@ def price_incremental(spark: SparkSession, data_dir: str, as_of: int = AS_OF) ->
     return store.bars.read()
 
 
+def price_asset_retry(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Backfill so that a bad candle fails only its asset, retry those assets, and report both."""
+    store, snapshot = scratch_store(spark, data_dir, BARS)
+    runs = enumerate([price_retry.load_assets, price_retry.retry_failed], start=1)
+    return stack(load(store, snapshot, as_of).selectExpr(f"{n}L AS run", "*") for n, load in runs)
+
+
 def panel_price_sync(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """Merge stored bars and their features into the stored panel, and return the panel."""
     store, _ = scratch_store(spark, data_dir, BARS, PANEL)

@@ -41,10 +41,12 @@ def dq_recent(
     spark: SparkSession, data_dir: str, as_of: int = AS_OF, whole_days: int = 5
 ) -> DataFrame:
     """Complete the log of an earlier day by checking only the bars that are new since."""
-    store, snapshot = scratch_store(spark, data_dir, BARS)
+    store, snapshot = scratch_store(spark, data_dir)
     since = as_of - as_of % DAY - whole_days * DAY
-    known_then = snapshot.bars().filter((F.col("ts_open") < since) & (F.col("ingested_at") < since))
-    jobs.report_sizes(store, jobs.log_findings(store, quality.check_bars(known_then), since))
+    is_old = (F.col("ts_open") < since) & (F.col("ingested_at") < since)
+    store.bars.append(snapshot.bars().filter(is_old))
+    jobs.check_bars(store, since)
+    store.bars.append(snapshot.bars().filter(~is_old))
     jobs.check_bars(store, as_of, since=since)
     return _logged(store, "detail")
 

@@ -8,6 +8,7 @@ from marketpanel.operators import reactions
 from marketpanel.plans import learning
 from marketpanel.queries.snapshot import Snapshot, scratch_store
 from marketpanel.research import (
+    backtest,
     cross_section,
     describe,
     forecasting,
@@ -61,6 +62,11 @@ def signal_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_section.quintile_returns(Snapshot(spark, data_dir).panel())
 
 
+def signal_backtest(spark: SparkSession, data_dir: str, cost: float = backtest.COST) -> DataFrame:
+    """Each signal traded long and short through the whole panel, with costs and drawdown."""
+    return backtest.backtest(Snapshot(spark, data_dir).panel(), cost=cost)
+
+
 def signal_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset, whether sentiment leads or follows returns, up to 48 hours either way."""
     return timing.lead_lag(Snapshot(spark, data_dir).panel())

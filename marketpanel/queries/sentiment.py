@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketpanel.operators import scores, sentiment
+from marketpanel.operators import mentions, scores, sentiment
 from marketpanel.plans import learning, scoring
 from marketpanel.plans import sentiment as jobs
+from marketpanel.plans.post_table import insert_posts
 from marketpanel.queries.snapshot import AS_OF, Snapshot, scratch_store
 from marketpanel.research import language
 from marketpanel.settings import DAY, SCORING_MODEL
 from marketpanel.sources.schemas import (
+    ASSET_UNIVERSE,
     LEXICON,
     POLARITY,
+    POST_KEY,
     POST_SCORES,
     POSTS,
+    SCORES,
     SCORING_RUNS,
     SENTIMENT_BARS,
     SENTIMENT_CHANGES,
@@ -49,6 +54,25 @@ def scoring_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.backlog(*map(Snapshot(spark, data_dir).read, SCORE_TABLES))
 
 
+def scoring_queue(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Store the posts in three loads, let two models work off their queues, and list every attempt.
+
+    The word list runs after each load. The softmax model joins at the second.
+    """
+    store, snapshot = scratch_store(spark, data_dir)
+    lexicon = snapshot.read(LEXICON)
+    words, model = scoring.lexicon_scorer(lexicon), scoring.word_list_scorer(lexicon)
+    later = ((F.col("ingested_at") > as_of - days * DAY).cast("int") for days in (4, 3))
+    posts = snapshot.posts().withColumn("load", 1 + sum(later))
+    for load in (1, 2, 3):
+        insert_posts(store, posts.filter(F.col("load") == load))
+        scoring.work_off(store, words, f"lexicon-{load}", as_of)
+        if load > 1:
+            scoring.work_off(store, model, f"model-{load}", as_of)
+    attempts = scores.numbered_attempts(store.scores.read(), store.runs.read())
+    return attempts.select(*POST_KEY, "run_id", "attempt", *SCORES)
+
+
 def scoring_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's counts to the run log, and return them with the unknown runs and posts."""
     store, _ = scratch_store(spark, data_dir, *SCORE_TABLES)
@@ -97,6 +121,20 @@ def sentiment_bars_refresh(
     return jobs.refresh_bars(store, built_at, as_of)
 
 
+def sentiment_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every version of each sentiment bar, as its posts and scores became known."""
+    store, _ = scratch_store(spark, data_dir, *SCORE_TABLES)
+    return jobs.build_vintages(store)
+
+
+def mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment and share of attention per bar, with a post credited to all assets that it names."""
+    snapshot = Snapshot(spark, data_dir)
+    symbols = snapshot.read(ASSET_UNIVERSE).select("asset").union(snapshot.bars().select("asset"))
+    posts, *scored = map(snapshot.read, SCORE_TABLES)
+    return mentions.mention_bars(posts, scores.current_scores(*scored, SCORING_MODEL), symbols)
+
+
 def sentiment_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's sentiment smoothed over its whole past with a half-life of a day."""
     return sentiment.decayed(Snapshot(spark, data_dir).scored_posts(SCORING_MODEL))

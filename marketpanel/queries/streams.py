@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.prices import SYNCED_COLUMNS
 from marketpanel.plans.prices import sync_panel
+from marketpanel.queries.replay import Replay
 from marketpanel.queries.snapshot import AS_OF, scratch_store
 from marketpanel.sources.schemas import BARS, LEXICON, PANEL_KEY, POST_SCORES, POSTS, SCORING_RUNS
-from marketpanel.streaming import panel, posts, prices, sentiment
+from marketpanel.streaming import panel, posts, prices, scored_bars, sentiment
 
 
 def stream_bars_upsert(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
@@ -53,8 +54,28 @@ def stream_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sentiment_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream posts against the stored scores, and return the final sentiment bars."""
     store, snapshot = scratch_store(spark, data_dir, POST_SCORES, SCORING_RUNS)
-    sentiment.follow_sentiment(store, snapshot).awaitTermination()
-    return store.table(sentiment.LIVE_SENTIMENT).read()
+    scored_bars.follow_sentiment(store, snapshot).awaitTermination()
+    return store.table(scored_bars.LIVE_SENTIMENT).read().drop("sentiment_median")
+
+
+def stream_scored_bars(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Stream posts and scores in three deliveries, with restarts, and return the sentiment bars.
+
+    Posts and score rows are each split in two by hash. So some scores wait for their posts, some
+    follow them, and some replace a score that a written bar already holds.
+    """
+    store, snapshot = scratch_store(spark, data_dir, SCORING_RUNS)
+    early_post, early_score = (F.hash(*shape.key) % 2 == 0 for shape in (POSTS, POST_SCORES))
+    deliveries = [
+        {POSTS: early_post, POST_SCORES: early_score},
+        {POSTS: ~early_post},
+        {POST_SCORES: ~early_score},
+    ]
+    landing = Replay(snapshot)
+    for delivery in deliveries:
+        landing.land(delivery)
+        scored_bars.follow_scored_bars(store, landing, clock=lambda: as_of).awaitTermination()
+    return store.sentiment_bars.read()
 
 
 def stream_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,8 @@ BAR_SECONDS = STUDY_MARKET.bar_seconds
 QUOTE_CURRENCY = "USDT"
 
 PARTITION_DAYS = 1
+# Neighbouring partitions share a folder as long as they have no more rows than this together.
+FOLDER_ROWS = 10_000
 
 BACKFILL_DAYS = 365
 NEW_SERIES_DAYS = 30

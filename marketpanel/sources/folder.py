@@ -9,10 +9,15 @@ from marketpanel.sources.files import Files
 from marketpanel.sources.schemas import Shape, ddl
 
 UNREADABLE = "unreadable_line"
+# Where a traced row comes from. A filter on these columns skips files without opening them.
+ORIGIN = {
+    "file": "_metadata.file_path",
+    "modified": "unix_micros(_metadata.file_modification_time)",
+}
 
 _FORMATS = ("parquet", "jsonl")
 # By default a file stream silently skips files that are a week older than the newest one.
-_ANY_AGE = "36500d"
+ANY_AGE = "36500d"
 
 
 class DataFolder:
@@ -40,12 +45,19 @@ class DataFolder:
         """The well-formed rows of a shape."""
         return readable(self.deliveries(shape))
 
-    def deliveries(self, shape: Shape) -> DataFrame:
+    def deliveries(self, shape: Shape, traced: bool = False) -> DataFrame:
         """Everything delivered. JSON Lines add a column with each line that is not a payload."""
-        path = self.path(shape)
+        path, origin = self.path(shape), _origin() if traced else []
         if path.endswith(".jsonl"):
-            return _parse_lines(self.spark.read.text(path), shape)
-        return self.spark.read.schema(ddl(shape.columns)).parquet(path).select(*shape.columns)
+            return _parse_lines(self.spark.read.text(path).select("value", *origin), shape)
+        reader = self.spark.read.schema(ddl(shape.columns))
+        return reader.parquet(path).select(*shape.columns, *origin)
+
+    def files(self, shape: Shape) -> DataFrame:
+        """The origin of each file, and an `edition` that changes with it. None is opened."""
+        listed = self.spark.read.format("binaryFile").load(self.path(shape))
+        edition = F.concat_ws(" bytes at ", "length", "modified")
+        return listed.select("length", *_origin()).select(*ORIGIN, edition.alias("edition"))
 
     def stream(
         self, shape: Shape, files_per_batch: int | None = None, bytes_per_batch: int | None = None
@@ -57,7 +69,7 @@ class DataFolder:
         entry = self.path(shape).rpartition("/")[2]
         # A stream needs a folder or a pattern; a pattern of one name fits a single file too.
         pattern = f"{self.root}/{{{entry}}}"
-        reader = self.spark.readStream.option("maxFileAge", _ANY_AGE)
+        reader = self.spark.readStream.option("maxFileAge", ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         elif bytes_per_batch:
@@ -78,8 +90,12 @@ class LandedBy(DataFolder):
         super().__init__(folder.spark, folder.root)
         self.time = time
 
-    def deliveries(self, shape: Shape) -> DataFrame:
-        rows = super().deliveries(shape)
+    def files(self, shape: Shape) -> DataFrame:
+        edition = F.concat("edition", F.lit(f" as of {self.time}"))
+        return super().files(shape).withColumn("edition", edition)
+
+    def deliveries(self, shape: Shape, traced: bool = False) -> DataFrame:
+        rows = super().deliveries(shape, traced)
         if "fetched_at" not in shape.columns:
             return rows
         return rows.filter(F.col("fetched_at").isNull() | (F.col("fetched_at") <= self.time))
@@ -92,13 +108,18 @@ def readable(deliveries: DataFrame) -> DataFrame:
     return deliveries.filter(F.col(UNREADABLE).isNull()).drop(UNREADABLE)
 
 
+def _origin() -> list[Column]:
+    return [F.expr(sql).alias(name) for name, sql in ORIGIN.items()]
+
+
 def _parse_lines(lines: DataFrame, shape: Shape) -> DataFrame:
     schema = ddl({**shape.columns, UNREADABLE: "string"})
     options = {"columnNameOfCorruptRecord": UNREADABLE, "timeZone": "UTC"}
     broken = " OR ".join([f"{UNREADABLE} IS NOT NULL", *(f"`{c}` IS NULL" for c in shape.required)])
+    unreadable, others = F.when(F.expr(broken), F.col("value")), lines.drop("value").columns
     # Behind a generator each line is parsed once, not once more for every filter on its fields.
     return (
         lines.filter(F.trim("value") != "")
-        .select("value", F.inline(F.array(F.from_json("value", schema, options))))
-        .select(*shape.columns, F.when(F.expr(broken), F.col("value")).alias(UNREADABLE))
+        .select("*", F.inline(F.array(F.from_json("value", schema, options))))
+        .select(*shape.columns, unreadable.alias(UNREADABLE), *others)
     )

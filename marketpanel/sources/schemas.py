@@ -33,6 +33,7 @@ class TableShape(Shape):
     `defaults` are SQL literals for columns that incoming rows lack. `notes` are columns that jobs
     keep in the files for their own use, such as the arrival number of a bar; plain reads hide them.
     Each of the `lanes`, which are values of the key's `lane_column`, has partitions of its own.
+    `write_options` go to Spark's Parquet writer.
     """
 
     key: tuple[str, ...]
@@ -41,6 +42,7 @@ class TableShape(Shape):
     notes: Mapping[str, str] = field(default_factory=dict)
     lane_column: str | None = None
     lanes: tuple[str, ...] = ()
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def file_columns(self) -> dict[str, str]:
@@ -50,7 +52,8 @@ class TableShape(Shape):
     def file_order(self) -> tuple[str, ...]:
         """How files are sorted, so that a filter on an asset or a key can skip most of each."""
         by_asset = self.time_column is not None and "asset" in self.columns
-        return ("asset", self.time_column) if by_asset else self.key
+        leading = ("asset", self.time_column) if by_asset else ()
+        return tuple(dict.fromkeys((*leading, *self.key)))
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -63,13 +66,6 @@ def typed(data_type: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, data_type)
 
 
-def series_ends_of(bars: TableShape) -> TableShape:
-    """The small table with the first and last ts_open of each series in a table of bars."""
-    series = tuple(name for name in bars.key if name != "ts_open")
-    columns = {**typed("string", *series), **typed("bigint", "first_ts", "last_ts")}
-    return TableShape(f"{bars.name}_ends", columns, series, series)
-
-
 SERIES_KEY = ("asset", "exchange", "bar_interval")
 BAR_KEY = (*SERIES_KEY, "ts_open")
 POST_KEY = ("platform", "post_id")
@@ -302,6 +298,48 @@ ACCEPTED_CANDLES = TableShape(
     time_column="fetched_at",
 )
 
+# Every successful score beside its post. A score whose post is unknown has no asset.
+FILED_SCORES = TableShape(
+    name="scores_by_post_time",
+    columns={
+        **typed("string", *BY_POST, "run_id", "asset"),
+        "compound": "double",
+        **typed("bigint", "scored_at", "post_ts", "upvotes", "comments", "shares", "ingested_at"),
+    },
+    required=(*POST_KEY, "run_id", "compound", "scored_at", "post_ts"),
+    key=POST_SCORES.key,
+    time_column="post_ts",
+)
+
+# Each version of a sentiment bar, current from `known_from` until just before `known_until`.
+SENTIMENT_VINTAGES = TableShape(
+    name="sentiment_vintages",
+    columns={
+        **typed("string", "asset", "model_name"),
+        **typed("bigint", "ts_open", "known_from", "known_until", "version", "post_count"),
+        "sentiment_mean": "double",
+    },
+    required=(*PANEL_KEY, "model_name", "known_from"),
+    key=(*PANEL_KEY, "model_name", "known_from"),
+    time_column="ts_open",
+)
+
+# The landed files that each job has taken in, from the time `since` on.
+CONSUMED_FILES = TableShape(
+    name="consumed_files",
+    columns={**typed("string", "job", "file", "edition"), "since": "bigint"},
+    required=("job", "file", "edition", "since"),
+    key=("job", "file", "edition", "since"),
+)
+
+# The price series whose last load was refused.
+FAILED_ASSETS = TableShape(
+    name="failed_assets",
+    columns={**typed("string", *SERIES_KEY, "reason"), **typed("bigint", "bad_candles", "failed_at")},
+    required=(*SERIES_KEY, "reason"),
+    key=SERIES_KEY,
+)
+
 # Quarantine: input that could not be stored, kept whole beside the reason.
 
 REJECTED_CANDLES = TableShape(

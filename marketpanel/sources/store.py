@@ -10,17 +10,22 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from itertools import chain
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpanel.functions.literals import one_of
+from marketpanel.operators.clustering import clustered, plan_clusters
 from marketpanel.operators.keyed import changed_rows, conform, stack
-from marketpanel.settings import DAY, PARTITION_DAYS
+from marketpanel.session import checkpoint
+from marketpanel.settings import DAY, FOLDER_ROWS, PARTITION_DAYS
 from marketpanel.sources import schemas
 from marketpanel.sources.files import Files
 from marketpanel.sources.schemas import TableShape
@@ -35,34 +40,45 @@ from marketpanel.sources.versions import (
 )
 
 _PART = "part"
-# A task writes a file for each partition that it has rows of. Below this span those would be many
-# and tiny, which makes it worth shuffling the rows by partition first.
-_FINE_PARTITION_SECONDS = 14 * DAY
 _SMALL_FOLDER_BYTES = 256 * 1024 * 1024
 _SMALL_FOLDERS = 8
 
-_watchers: WeakKeyDictionary[SparkSession, tuple[str, Callable[[Table], None]]] = (
-    WeakKeyDictionary()
-)
+Watchers = dict[str, tuple[str, Callable[["Table"], None]]]
+_watchers: WeakKeyDictionary[SparkSession, Watchers] = WeakKeyDictionary()
+
+
+class Difference(NamedTuple):
+    """The rows that a table `gained` and `lost` up to a version. If `whole`, it gained all."""
+
+    number: int
+    gained: DataFrame
+    lost: DataFrame | None
+    whole: bool
 
 
 class Store:
     """The tables under one root folder.
 
-    `partition_days` is the span of a partition in tables created through this object; existing
-    tables keep theirs. It bounds what a correction rewrites. A small store may raise it to get
-    fewer files.
+    `partition_days` is the span of a partition in new tables; existing tables keep theirs. Small
+    partitions share folders of `folder_rows`. The larger of the two bounds what a correction costs.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, partition_days: int = PARTITION_DAYS
+        self,
+        spark: SparkSession,
+        root: str,
+        partition_days: int = PARTITION_DAYS,
+        folder_rows: int = FOLDER_ROWS,
     ) -> None:
         if partition_days < 1:
             raise ValueError("partition_days must be at least 1")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.partition_seconds = partition_days * DAY
+        self.folder_rows = folder_rows
         self.files = Files(spark, self.root)
+        # Under any label, a root and who hears of each write that this session makes there.
+        self.watchers = _watchers.setdefault(spark, {})
         self._tables: dict[str, Table] = {}
 
         self.bars = self.table(schemas.BARS)
@@ -76,10 +92,6 @@ class Store:
     def table(self, shape: TableShape) -> Table:
         return self._tables.setdefault(shape.name, Table(self, shape))
 
-    def watch(self, on_write: Callable[[Table], None]) -> None:
-        """Hear of each write that this session makes under this root. It replaces any watcher."""
-        _watchers[self.spark] = (self.root, on_write)
-
 
 class Table:
     """One table of a store. A table that was never written reads as empty.
@@ -109,13 +121,16 @@ class Table:
     def read_dated(self) -> DataFrame:
         """The current rows with `partition_date`, the first UTC day of their partition.
 
-        A filter on that column skips the files of other partitions without opening them.
+        A filter on that column skips other partitions' own folders without opening their files.
         """
         version = self.version()
-        sources = [self._adopted(version, None).withColumn(_PART, self._partition(version))]
-        if version.folders:
+        users = Counter(chain.from_iterable(version.folders.values()))
+        own, shared = ([p for p, n in users.items() if (n > 1) == many] for many in (False, True))
+        mixed = self._adopted(version, None).union(self._parquet(*self._absolute(shared)))
+        sources = [mixed.withColumn(_PART, self._partition(version))]
+        if own:
             number = F.regexp_extract("_metadata.file_path", rf"/{_PART}=(\d+)/[^/]+$", 1)
-            sources.append(self._open(version.folders).withColumn(_PART, number.cast("bigint")))
+            sources.append(self._open({0: own}).withColumn(_PART, number.cast("bigint")))
         day = f"{_PART} div {version.lanes} * {version.partition_seconds // DAY}"
         date = F.expr(f"date_from_unix_date(int({day}))").alias("partition_date")
         return stack(sources).select(*self.shape.columns, date)
@@ -173,6 +188,20 @@ class Table:
         rows = self.rows_written_after(number)
         return None if rows is None else rows.select(*self.shape.key).distinct()
 
+    def difference(self, number: int) -> Difference | None:
+        """How the rows have changed since a version, by whole folders; None if they have not."""
+        new = self.version()
+        old = self._log.read(number) if number >= 0 else new.emptied()
+        if (old.folders, old.adopted, old.rewritten) == (new.folders, new.adopted, new.rewritten):
+            return None
+        before, after = (set(self._absolute(paths_in(each.folders))) for each in (old, new))
+        gone, rewritten = sorted(before - after), set(new.rewritten) - set(old.rewritten)
+        if self._changes_after(number) is None or not all(map(self.store.files.exists, gone)):
+            return Difference(new.number, self._scan(new), None, True)
+        lost = self._parquet(*gone).union(self._adopted(old, rewritten))
+        gained = self._parquet(*sorted(after - before))
+        return Difference(new.number, gained, lost if gone or rewritten else None, False)
+
     def create(self) -> None:
         """Publish the empty table unless it exists."""
         with self._writing() as version:
@@ -210,15 +239,18 @@ class Table:
         return self._appended(written)
 
     def insert_new(
-        self, rows: DataFrame, progress: Progress | None = None, same_time: bool = False
+        self,
+        rows: DataFrame,
+        progress: Progress | None = None,
+        rivals: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Add the rows whose key is not stored yet. Stored rows never change.
 
-        If a key always comes with the `same_time`, only the rows' own partitions are searched.
+        `rivals` narrows the search: given the rows, it returns at least their stored keys.
         """
         key = list(self.shape.key)
         with self._writing() as version:
-            stored = self.read_beside(rows) if same_time else self._scan(version)
+            stored = rivals(rows) if rivals else self._scan(version)
             # An anti join alone would shuffle every stored key, however few rows are offered.
             known = stored.join(rows, key, "left_semi")
             written = self._write(rows.join(known, key, "left_anti"), version)
@@ -248,22 +280,22 @@ class Table:
     ) -> DataFrame:
         """Store `combine(stored rows, new rows)`, which gives the rows to add or to replace.
 
-        The new rows are written first, which computes them once and shows which partitions they
-        touch. Where nothing is stored yet, those files become the partition as they are.
+        The new rows are computed once, and only what `combine` leaves of them reaches the table.
         """
         if self.shape.time_column not in (None, *self.shape.key):
             raise ValueError(f"the key of {self.shape.name} does not fix a row's partition")
         with self._writing() as version:
-            offered = self._write(rows, version)
-            overlap, combined = self._occupied(version, set(offered)), {}
-            if overlap:
-                changes = self._open({part: offered[part] for part in overlap})
-                combined = self._write(combine(self._scan(version, overlap), changes), version)
-            written = {p: paths for p, paths in offered.items() if p not in overlap} | combined
-            replacing = self._open(combined) if combined else None
-            self._swap(version, written, replacing, set(combined), progress)
+            if self.is_blank():
+                written = self._write(rows, version)
+                offered, parts = self._open(written), set()
+            else:
+                offered = checkpoint(conform(rows, self.shape))
+                stored = self._scan(version, self._partitions_of(offered, version))
+                written = self._write(combine(stored, offered), version)
+                parts = set(written)
+            self._swap(version, written, self._open(written), parts, progress)
         self._tidy(written)
-        return self._open(offered)
+        return offered
 
     def compact(self, max_small_folders: int = _SMALL_FOLDERS) -> int:
         """Merge the small folders of partitions that have many, and return how many partitions."""
@@ -276,7 +308,7 @@ class Table:
             small = {part: list(filter(is_small, paths)) for part, paths in crowded}
             scattered = {p: paths for p, paths in small.items() if len(paths) > max_small_folders}
             if scattered:
-                merged = self._write(self._open(scattered), version, rebalance=True)
+                merged = self._write(self._open(scattered), version)
                 self._publish(version, version.followed_by({}, merged, paths_in(scattered)))
         return len(scattered)
 
@@ -331,14 +363,6 @@ class Table:
     def _partitions_of(self, rows: DataFrame, version: Version) -> set[int]:
         return {part for (part,) in rows.select(self._partition(version)).distinct().collect()}
 
-    def _occupied(self, version: Version, parts: set[int]) -> set[int]:
-        """Those of the partitions that hold rows."""
-        occupied = parts & version.folders.keys()
-        unknown = parts - occupied
-        if unknown and version.adopted is not None:
-            occupied |= self._partitions_of(self._scan(version, unknown), version)
-        return occupied
-
     def _swap(
         self,
         version: Version,
@@ -349,6 +373,7 @@ class Table:
     ) -> None:
         """Publish the written folders, without the rows of `parts` that have a replaced key."""
         added = dict(written)
+        parts = parts if version.adopted else parts & version.folders.keys()
         folders, adopted = self._holders(version, replacing, parts) if parts else ([], set())
         if folders or adopted:
             held = [self._parquet(*self._absolute(folders)), self._adopted(version, adopted)]
@@ -367,7 +392,7 @@ class Table:
             located.append(self._open(own).withColumn("_folder", folder))
         holding = stack(located).join(rows, list(self.shape.key), "left_semi")
         found = holding.select("_folder", self._partition(version)).distinct().collect()
-        return [path for path, _ in found if path], {part for path, part in found if not path}
+        return sorted({p for p, _ in found if p}), {part for path, part in found if not path}
 
     def _absolute(self, paths: Iterable[str]) -> list[str]:
         return [f"{self.path}/{path}" for path in paths]
@@ -402,16 +427,22 @@ class Table:
         return adopted
 
     def _is_in(self, version: Version, parts: Collection[int]) -> Column:
-        return self._partition(version).isin(list(parts))
+        return one_of(self._partition(version), parts)
 
-    def _write(self, rows: DataFrame, version: Version, rebalance: bool = False) -> Folders:
+    def _write(self, rows: DataFrame, version: Version) -> Folders:
         folder = f"data/{uuid.uuid4().hex}"
-        placed = conform(rows, self.shape).withColumn(_PART, self._partition(version))
-        if rebalance or version.partition_seconds < _FINE_PARTITION_SECONDS:
-            placed = placed.hint("rebalance", _PART)
-        ordered = placed.sortWithinPartitions(_PART, *self.shape.file_order)
-        ordered.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
-        return self._partitions_in(folder)
+        placed = conform(rows, self.shape).withColumn(_PART, self._partition(version)).persist()
+        try:
+            sizes = dict(placed.groupBy(_PART).count().collect())
+            clusters = plan_clusters(sizes, self.store.folder_rows, version.lanes)
+            if count := sum(sizes.values()):
+                writer = clustered(placed, _PART, clusters, self.shape.file_order, count).write
+                writer = writer.options(**self.shape.write_options).partitionBy(_PART)
+                writer.parquet(f"{self.path}/{folder}")
+        finally:
+            placed.unpersist()
+        own = self._partitions_in(folder)
+        return own | {part: own[first] for part, first in clusters.items() if first in own}
 
     def _partitions_in(self, folder: str) -> Folders:
         return {
@@ -421,11 +452,11 @@ class Table:
         }
 
     def _publish(self, current: Version, following: Version) -> None:
-        if (following.folders, following.progress) != (current.folders, current.progress):
+        if following != replace(current, number=following.number, changes=following.changes):
             self._commit(following)
 
     def _commit(self, version: Version) -> None:
         self._log.publish(version)
-        root, on_write = _watchers.get(self.store.spark, (None, None))
-        if root == self.store.root:
-            on_write(self)
+        for root, on_write in list(self.store.watchers.values()):
+            if root == self.store.root:
+                on_write(self)

@@ -42,7 +42,8 @@ def follow_panel(
     other is taken back out of its bar.
     """
     panel, counted = store.table(LIVE_PANEL), store.table(COUNTED_TWEETS)
-    arrivals = FirstArrivals(counted, ["seq"], "panel", pace)
+    half = pace.share(1, of=2)
+    arrivals = FirstArrivals(counted, ["seq"], "panel", half)
 
     def update(batch: Batch, pages: DataFrame) -> None:
         if batch.is_in(counted):
@@ -70,7 +71,7 @@ def follow_panel(
             lambda: quarantine_posts(store, {LIVE_TWEETS: batch.rows[TWEETS_API]}),
         )
 
-    return follow(store, landing, "panel", [CANDLE_PAGES, TWEETS_API], apply, pace, memory)
+    return follow(store, landing, "panel", [CANDLE_PAGES, TWEETS_API], apply, half, memory)
 
 
 def _usable(payloads: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from marketpanel.operators.posts import (
     sightings,
 )
 from marketpanel.plans.intake import quarantine_posts
+from marketpanel.plans.post_table import announce_posts
 from marketpanel.session import together
 from marketpanel.settings import Asset
 from marketpanel.sources.folder import DataFolder
@@ -38,8 +39,12 @@ def follow_posts(
 
     A sighting that lands out of order replaces a later one that this stream stored. Posts that
     other jobs stored never change. The list of `sources` must stay the same across restarts.
+
+    Stored keys enter the state over as many batches as the pace requires, taking half of each.
+    Until they all have, new posts are checked against the key index.
     """
-    arrivals = FirstArrivals(store.posts, SIGHTING_ORDER, "posts", pace)
+    half = pace.share(1, of=2)
+    arrivals = FirstArrivals(store.posts, SIGHTING_ORDER, "posts", half)
 
     def by_source(rows: Mapping[Shape, DataFrame]) -> dict[PostSource, DataFrame]:
         return {source: rows[source.shape] for source in sources}
@@ -48,6 +53,7 @@ def follow_posts(
         if not batch.is_in(store.posts):
             posts = first_sightings(by_source(batch.rows), assets)
             arrivals.store(batch, *arrivals.contest(batch, posts))
+        announce_posts(store)
 
     def apply(batch: Batch) -> None:
         together(
@@ -60,7 +66,7 @@ def follow_posts(
         return arrivals.memory(sightings(by_source(rows)))
 
     shapes = [source.shape for source in sources]
-    return follow(store, landing, "posts", shapes, apply, pace, memory)
+    return follow(store, landing, "posts", shapes, apply, half, memory)
 
 
 def follow_volume(

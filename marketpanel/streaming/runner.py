@@ -11,7 +11,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +37,18 @@ class Pace:
     """How a stream takes its input.
 
     Without an `interval` such as "1 minute" it works through what has landed and then stops. A
-    batch takes at most `files_per_batch` files of each source, or else about `bytes_per_batch`.
+    batch takes at most `files_per_batch` files of each source, or else `bytes_per_batch` of all
+    its sources together. A single file that exceeds its source's share is taken alone.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
     bytes_per_batch: int = 4 * 1024**3
 
+    def share(self, sources: int, of: int) -> Pace:
+        """The pace of some of a stream's sources."""
+        return replace(self, bytes_per_batch=max(self.bytes_per_batch * sources // of, 1))
+
 
 UNTIL_CAUGHT_UP = Pace()
 
@@ -77,7 +82,7 @@ def checkpoint_folder(store: Store, name: str) -> str:
 
 def follow(
     store: Store,
-    landing: DataFolder,
+    landing: DataFolder | None,
     name: str,
     shapes: Sequence[Shape],
     apply: Callable[[Batch], object],
@@ -90,7 +95,8 @@ def follow(
     `memory` makes a streaming aggregate of the payloads. Its updated rows come with each batch.
     A job that needs nothing else can do without the payloads themselves.
     """
-    streams = {s: landing.stream(s, pace.files_per_batch, pace.bytes_per_batch) for s in shapes}
+    each = pace.share(1, max(len(shapes), 1))
+    streams = {s: landing.stream(s, each.files_per_batch, each.bytes_per_batch) for s in shapes}
     parts = {
         shape.name: rows if with_payloads else rows.dropna(subset=[UNREADABLE])
         for shape, rows in streams.items()

@@ -1,65 +1,25 @@
-"""Streams of scores and of the sentiment bars built from them."""
+"""The stream of scores, and each post's current one."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketpanel.functions.numeric import polarity
-from marketpanel.operators.joins import having_keys
-from marketpanel.operators.scores import attempts, scored_posts
-from marketpanel.operators.sentiment import in_bars, per_platform_and_all
-from marketpanel.settings import SCORING_MODEL
+from marketpanel.operators.scores import attempts
 from marketpanel.sources.folder import DataFolder
-from marketpanel.sources.schemas import BY_POST, POST_SCORES, POSTS, Shape
+from marketpanel.sources.schemas import BY_POST, POST_SCORES, Shape
 from marketpanel.sources.store import Store
 from marketpanel.streaming.runner import UNTIL_CAUGHT_UP, Batch, Pace, follow
-from marketpanel.streaming.state import Seeds, add_totals, remembered
-from marketpanel.streaming.tables import CURRENT_SCORES, LIVE_SENTIMENT
+from marketpanel.streaming.state import remembered
+from marketpanel.streaming.tables import CURRENT_SCORES
 
 # What the state keeps of a post's score rows. A post has one of those per run at most.
 _ATTEMPT = ("run_id", "compound", "scored_at")
 
 
-def follow_sentiment(
-    store: Store, landing: DataFolder, pace: Pace = UNTIL_CAUGHT_UP, model: str = SCORING_MODEL
-) -> StreamingQuery:
-    """Add arriving posts, with their stored scores, to their sentiment bars, however old those are.
-
-    A bar keeps its sum of squared deviations, so a late post is folded in without rereading others.
-    """
-    placed = POSTS.only(*BY_POST, "asset", "post_ts")
-    score = F.col("compound")
-    of_posts = _bar_columns(
-        posts=F.count("*"),
-        mean=F.avg(score),
-        scatter=F.var_pop(score) * F.count("*"),
-        bulls=F.count_if(polarity(score) > 0),
-        bears=F.count_if(polarity(score) < 0),
-    )
-    live = store.table(LIVE_SENTIMENT)
-    seeds = Seeds(store.scores, [*BY_POST, *_ATTEMPT], "sentiment", live, pace)
-
-    def memory(rows: Mapping[Shape, DataFrame]) -> DataFrame:
-        known = F.collect_set(F.when(F.col("run_id").isNotNull(), F.struct(*_ATTEMPT)))
-        posts = in_bars(rows[placed]).select(*BY_POST)
-        return remembered(posts, BY_POST, known.alias("scores"), seeds=seeds.stream())
-
-    def apply(batch: Batch) -> None:
-        posts = in_bars(batch.rows[placed])
-        scores = batch.recalled.select(*BY_POST, F.inline("scores"))
-        if (unseen := seeds.unseen()) is not None:
-            scores = scores.unionByName(having_keys(unseen, posts, BY_POST))
-        scored = per_platform_and_all(scored_posts(posts, scores, store.runs.read(), model))
-        bars = scored.groupBy(*LIVE_SENTIMENT.key).agg(*of_posts)
-        add_totals(live, batch, bars, _merged_bar(), seeds.progress(batch))
-
-    return follow(store, landing, "sentiment", [placed], apply, pace, memory)
-
-
 def follow_scores(
     store: Store, landing: DataFolder, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
@@ -97,32 +57,3 @@ def _standing(scores: DataFrame) -> DataFrame:
         )
         .select("*", "best.*")
     )
-
-
-def _bar_columns(
-    posts: Column, mean: Column, scatter: Column, bulls: Column, bears: Column
-) -> list[Column]:
-    return [
-        posts.alias("post_count"),
-        mean.alias("sentiment_mean"),
-        F.sqrt(F.try_divide(scatter, posts - 1)).alias("sentiment_std"),
-        (bulls / posts).alias("bull_ratio"),
-        (bears / posts).alias("bear_ratio"),
-        scatter.alias("scatter"),
-        bulls.alias("bulls"),
-        bears.alias("bears"),
-    ]
-
-
-def _merged_bar() -> list[Column]:
-    """A stored and an arriving part of a bar combined, after Chan, Golub and LeVeque (1983)."""
-    count, mean = F.col("post_count"), F.col("sentiment_mean")
-    posts = F.sum(count)
-    between = F.pow(F.max(mean) - F.min(mean), 2) * F.min(count) * F.max(count) / posts
-    return _bar_columns(
-        posts=posts,
-        mean=F.when(F.count("*") == 1, F.max(mean)).otherwise(F.sum(count * mean) / posts),
-        scatter=F.sum("scatter") + between,
-        bulls=F.sum("bulls"),
-        bears=F.sum("bears"),
-    )

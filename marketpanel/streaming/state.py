@@ -5,7 +5,6 @@ State lets a batch learn what it needs about its own keys without scanning a tab
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,20 +12,14 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.joins import having_keys
 from marketpanel.operators.keyed import stack
+from marketpanel.plans.key_index import KeyIndex
 from marketpanel.session import checkpoint
-from marketpanel.sources.schemas import ddl
 from marketpanel.sources.store import Table
-from marketpanel.sources.versions import Progress
-from marketpanel.streaming.runner import Batch, Pace, checkpoint_folder
+from marketpanel.streaming.feeds import Seeds, is_receipt
+from marketpanel.streaming.runner import Batch, Pace
 
 
-def add_totals(
-    table: Table,
-    batch: Batch,
-    totals: DataFrame,
-    merged: Sequence[Column],
-    progress: Progress | None = None,
-) -> None:
+def add_totals(table: Table, batch: Batch, totals: DataFrame, merged: Sequence[Column]) -> None:
     """Fold a batch's totals into a table exactly once. `merged` aggregates the rows of a key."""
     key = list(table.shape.key)
 
@@ -34,7 +27,7 @@ def add_totals(
         return stored.join(arrived, key, "left_semi").unionByName(arrived).groupBy(key).agg(*merged)
 
     if not batch.is_in(table):
-        table.merge(totals, combine, progress or batch.progress)
+        table.merge(totals, combine, batch.progress)
 
 
 def remembered(
@@ -44,69 +37,15 @@ def remembered(
 
     `known` tells whether an earlier batch or one of the `seeds` has had the key.
     """
-    rows = mentions.withColumn("_batch", F.unix_micros(F.current_timestamp()))
+    now = F.unix_micros(F.current_timestamp())
+    rows = mentions.withColumn("_batch", now)
     if seeds is not None:
-        rows = stack([rows, seeds.withColumn("_batch", F.lit(0))])
+        rows = stack([rows, seeds.withColumn("_batch", F.when(is_receipt(key), now).otherwise(0))])
     batches = [F.min("_batch").alias("_first"), F.max("_batch").alias("_last")]
     state = rows.groupBy(*key).agg(*facts, *batches).filter("_last > 0")
     return state.withColumn("known", F.col("_first") < F.col("_last")).drop("_first", "_last")
 
 
-class Seeds:
-    """Hands some columns of a table's rows to a stream's state, each row once.
-
-    The stream's writes to its `ledger` record up to which version of the table the state knows all
-    rows. What other jobs write later is `unseen` until a further seed has carried it over.
-    """
-
-    def __init__(
-        self, table: Table, columns: Sequence[str], stream: str, ledger: Table, pace: Pace
-    ) -> None:
-        self._table, self._columns, self._ledger, self._pace = table, columns, ledger, pace
-        self._folder = f"{table.store.root}/_seeds/{stream}"
-        self._marker = f"{stream} knows {table.shape.name}"
-        self._sown = self._reaped = ledger.progress(self._marker)
-        self._sow()
-        # A restart may first repeat a batch that was planned before this seed.
-        if not table.store.files.exists(checkpoint_folder(table.store, stream)):
-            self._reaped = self._sown
-
-    def stream(self) -> DataFrame:
-        schema = ddl({name: self._table.shape.file_columns[name] for name in self._columns})
-        return self._table.store.spark.readStream.schema(schema).parquet(f"{self._folder}/*")
-
-    def unseen(self) -> DataFrame | None:
-        """The rows that the current batch's state may lack, if any. Call it once in each batch."""
-        rows = self._written_after(max(self._reaped, self._ledger.progress(self._marker)))
-        # A stream that only catches up has listed its files already and would miss a new seed.
-        if self._pace.interval:
-            self._sow()
-        self._reaped = self._sown
-        return rows
-
-    def progress(self, batch: Batch) -> Progress:
-        """To be passed to the write that includes the batch in the ledger."""
-        known = self._known()
-        if self._ledger is self._table and not self._table.has_writes_after(known):
-            known = self._table.version().number + 1
-        return {**batch.progress, self._marker: known}
-
-    def _known(self) -> int:
-        return max(self._sown, self._ledger.progress(self._marker))
-
-    def _sow(self) -> None:
-        current = self._table.version().number
-        if (rows := self._written_after(self._known())) is not None:
-            rows.write.parquet(f"{self._folder}/{uuid.uuid4().hex}")
-        self._sown = current
-
-    def _written_after(self, version: int) -> DataFrame | None:
-        if not self._table.has_writes_after(version):
-            return None
-        rows = self._table.rows_written_after(version)
-        return (self._table.read(notes=True) if rows is None else rows).select(*self._columns)
-
-
 class FirstArrivals:
     """Keeps in a table, for each key, the row that comes first in `order`, however late it lands.
 
@@ -118,7 +57,7 @@ class FirstArrivals:
         self._table, self._order = table, order
         self._key, self._time = list(table.shape.key), table.shape.time_column
         self._columns = [*self._key, self._time, *order]
-        self._seeds = Seeds(table, self._columns, stream, table, pace)
+        self._seeds = Seeds(table, self._columns, stream, pace)
 
     def memory(self, sightings: DataFrame) -> DataFrame:
         """Per key, the least `order` so far and the span of time in which its row can lie."""
@@ -142,7 +81,9 @@ class FirstArrivals:
         key, rank = self._key, F.struct(*self._order)
         leading = checkpoint(candidates.join(batch.recalled, key).filter(rank == F.col("least")))
         doubtful = leading.filter("known").select(*key, "first", "last")
-        if (unseen := self._seeds.unseen()) is not None:
+        if (unseen := self._seeds.unseen(batch)) is not None and not leading.isEmpty():
+            if self._seeds.is_loading_history():
+                unseen = KeyIndex(self._table).near(leading)
             clashes = having_keys(unseen, leading, key).select(*key, self._time, self._time)
             doubtful = checkpoint(doubtful.union(clashes))
         leading = leading.select(*candidates.columns)

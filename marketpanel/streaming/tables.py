@@ -2,6 +2,7 @@
 
 from marketpanel.operators.audience import VOLUME_TOTALS
 from marketpanel.operators.candles import ARRIVAL_ORDER
+from marketpanel.operators.tallies import TALLY_KEY, TALLY_SUMS
 from marketpanel.sources.schemas import (
     BY_POST,
     OHLCV,
@@ -62,12 +63,12 @@ LIVE_SENTIMENT = TableShape(
         "ts_open": "bigint",
         "platform": "string",
         "post_count": "bigint",
-        **typed("double", "sentiment_mean", "sentiment_std", "bull_ratio", "bear_ratio"),
+        **typed("double", "sentiment_mean", "sentiment_median", "sentiment_std"),
+        **typed("double", "bull_ratio", "bear_ratio"),
     },
     required=(*PANEL_KEY, "platform"),
     key=(*PANEL_KEY, "platform"),
     time_column="ts_open",
-    notes={"scatter": "double", **typed("bigint", "bulls", "bears")},
 )
 
 CURRENT_SCORES = TableShape(
@@ -111,7 +112,22 @@ COUNTED_TWEETS = TableShape(
     time_column="ts_open",
 )
 
+
+def tallies_of(stream: str) -> TableShape:
+    """A stream's count and weight of posts for each score in each sentiment bar."""
+    bar = {"asset": "string", "ts_open": "bigint", **typed("string", "platform", "model_name")}
+    columns = {**bar, "compound": "double", **TALLY_SUMS}
+    return TableShape(f"{stream}_tallies", columns, TALLY_KEY, TALLY_KEY, "ts_open")
+
+
+def runs_of(stream: str) -> TableShape:
+    """The scoring runs that a stream counts, with the time of the batch that first knew each."""
+    columns = {**typed("string", "run_id", "model_name"), "known": "bigint"}
+    return TableShape(f"{stream}_runs", columns, ("run_id",), ("run_id",))
+
+
 STREAM_TABLES = (
+    *(of(stream) for stream in ("scored_bars", "live_sentiment") for of in (tallies_of, runs_of)),
     PRICE_BOARD,
     WATCHED_CLOSES,
     GAP_ALERTS,

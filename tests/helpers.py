@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketpanel import DataFolder
+from marketpanel import DataFolder, Store
 from marketpanel.queries.definitions import definition
 from marketpanel.sources.schemas import Shape, ddl
 
@@ -61,6 +61,28 @@ def spoil(rows: DataFrame) -> None:
         Path(unquote(urlparse(path).path)).write_text("not parquet")
 
 
+def bytes_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many bytes a job reads from files, checkpoints included."""
+
+    def so_far() -> int:
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    # Vectored reads bypass the counters.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    try:
+        before = so_far()
+        job()
+        return so_far() - before
+    finally:
+        spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+
+
+def versions_in(store: Store) -> list[Path]:
+    """Every version that any table of a store has published."""
+    return sorted(Path(store.root).rglob("_versions/*.json"))
+
+
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect(config={"threads": 2})

@@ -90,9 +90,9 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_bars_alone(spark, odd_dir):
 
 
 def test_one_late_post_costs_its_bar_and_the_velocities_from_it(store, rows_of, monkeypatch):
-    def counting(posts, their_scores, runs):
+    def counting(their_scores):
         reduced.extend(values(their_scores, "post_id"))
-        return scores.scored_posts(posts, their_scores, runs)
+        return scores.latest_per_model(their_scores)
 
     reduced = []
     store.runs.append(rows_of(SCORING_RUNS, run()))
@@ -101,7 +101,7 @@ def test_one_late_post_costs_its_bar_and_the_velocities_from_it(store, rows_of,
     jobs.catch_up(store, as_of=1)
     store.posts.append(rows_of(POSTS, post("late", at(12))))
     store.scores.append(rows_of(POST_SCORES, score("late", -1.0)))
-    monkeypatch.setattr(jobs, "scored_posts", counting)
+    monkeypatch.setattr(jobs, "latest_per_model", counting)
     jobs.catch_up(store, as_of=2)
     assert reduced == [("12",), ("late",)]
     repaired = store.sentiment_bars.read()

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketpanel import Store
-from marketpanel.settings import DAY
+from marketpanel.operators import clustering
+from marketpanel.settings import DAY, FOLDER_ROWS
 from marketpanel.sources.schemas import BARS, PANEL, POSTS
 from marketpanel.sources.versions import ConcurrentWriteError
 from tests.helpers import Stopped, values
@@ -47,7 +48,8 @@ def test_an_upsert_costs_what_it_changes(store, rows_of):
         store.bars.upsert(rows_of(BARS, *bars))
         return before - set(store.bars.read().inputFiles())
 
-    others = [bar(START + DAY), bar(START, bar_interval="1h"), bar(START, bar_interval="odd")]
+    busy_day = [bar(START + DAY, asset=str(number)) for number in range(FOLDER_ROWS)]
+    others = [*busy_day, bar(START, bar_interval="1h"), bar(START, bar_interval="odd")]
     store.bars.upsert(rows_of(BARS, bar(START), bar(START, asset="ETH"), *others))
     assert files_dropped_by(bar(START + 1), bar(START, asset="NEW")) == set()
     version = store.bars.version()
@@ -185,3 +187,31 @@ def test_a_table_keeps_the_partition_span_that_it_was_created_with(store, rows_o
 def test_upsert_needs_a_key_that_fixes_the_partition(store, rows_of):
     with pytest.raises(ValueError, match="partition"):
         store.posts.upsert(rows_of(POSTS, post("a")))
+
+
+def test_neighbours_share_a_folder_within_its_size_lane_and_span():
+    sizes = {0: 4, 2: 6, 4: 1, 6: 99, 8: 1, 68: 1, 130: 1, 1: 1, 3: 1}
+    folders = {0: 0, 2: 0, 4: 4, 6: 6, 8: 8, 68: 8, 130: 130, 1: 1, 3: 1}
+    assert clustering.plan_clusters(sizes, folder_rows=10, lanes=2) == folders
+
+
+def test_shared_folders_read_correct_and_compact_like_daily_ones(store, rows_of):
+    days = [START + day * DAY for day in range(300)]
+    store.bars.append(rows_of(BARS, *map(bar, days)))
+    assert len(store.bars.read().inputFiles()) == 1
+    store.bars.upsert(rows_of(BARS, bar(days[5], 9.0), bar(days[7] + 1, 9.0)))
+    assert store.bars.compact(max_small_folders=1) == 1
+    expected = {**dict.fromkeys(days, 2.0), days[5]: 9.0, days[7] + 1: 9.0}
+    assert closes(store.bars) == sorted(expected.items())
+    assert values(store.bars.read(since=days[-1]), "ts_open") == [(days[-1],)]
+    dated = store.bars.read_dated().selectExpr("ts_open", "unix_date(partition_date)")
+    assert values(dated) == [(time, time // DAY) for time in sorted(expected)]
+
+
+def test_a_large_day_is_cut_into_sorted_ranges_even_within_one_asset(store, rows_of, monkeypatch):
+    monkeypatch.setattr(clustering, "FILE_ROWS", 1000)
+    written = store.posts.append(rows_of(POSTS, *(post(f"{n:04d}") for n in range(4000))))
+    files = written.groupBy("_metadata.file_name").agg(F.min("post_id"), F.max("post_id"))
+    ranges = sorted((int(first), int(last)) for _, first, last in files.collect())
+    assert len(ranges) == 4 and all(500 < last - first < 1500 for first, last in ranges)
+    assert [first for first, _ in ranges[1:]] == [last + 1 for _, last in ranges[:-1]]

@@ -18,7 +18,7 @@ from marketpanel.operators.prices import SYNCED_COLUMNS
 from marketpanel.queries.snapshot import scratch_store
 from marketpanel.settings import DAY
 from marketpanel.sources import schemas
-from marketpanel.streaming import panel, posts, prices, sentiment, tables
+from marketpanel.streaming import panel, posts, prices, scored_bars, sentiment, tables
 from marketpanel.streaming.runner import Pace
 from tests.helpers import Landing, assert_matches_definition, side_by_side, spoil, values
 from tests.rows import NOW, at, bar, candle, page, post, run, score, tweet
@@ -64,10 +64,17 @@ CASES = {
     ),
     "stream_post_volume": Case(posts.follow_volume, (schemas.POSTS,), (tables.POST_VOLUME,)),
     "stream_sentiment_bars": Case(
-        sentiment.follow_sentiment,
+        scored_bars.follow_sentiment,
         (schemas.POSTS,),
         (tables.LIVE_SENTIMENT,),
         stored=(schemas.POST_SCORES, schemas.SCORING_RUNS),
+        view=lambda table: table.read().drop("sentiment_median"),
+    ),
+    "stream_scored_bars": Case(
+        partial(scored_bars.follow_scored_bars, clock=lambda: NOW),
+        (schemas.POSTS, schemas.POST_SCORES),
+        (tables.tallies_of("scored_bars"), schemas.SENTIMENT_BARS),
+        stored=(schemas.SCORING_RUNS,),
     ),
     "stream_current_scores": Case(
         sentiment.follow_scores,
@@ -230,7 +237,7 @@ def test_a_batch_of_first_scores_reads_no_stored_score(store, landing, rows_of):
 def test_a_batch_of_posts_finds_its_scores_without_reading_their_table(store, landing, rows_of):
     def catch_up(*arriving):
         landing.deliver(schemas.POSTS, arriving)
-        sentiment.follow_sentiment(store, landing).awaitTermination()
+        scored_bars.follow_sentiment(store, landing).awaitTermination()
 
     store.runs.append(rows_of(schemas.SCORING_RUNS, run()))
     seeded = store.scores.append(rows_of(schemas.POST_SCORES, score("a", 0.5), score("b", 0.25)))
