@@ -2,18 +2,20 @@
 
 Points are kept in tree order: every node is a range of them, and its centre is the first. The
 nodes that start at one point are nested, outermost first, and the innermost is a leaf.
+
+The root is a ball of radius 2, and each level covers its parent by balls of at most half that
+level's radius. Every ball is a node, even if it holds a single point.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 
-from marketpanel.llm.arrays import run_offsets, unite
+from marketpanel.llm.arrays import covered, offsets_of, ranges, run_offsets, unite
 
-LEAF_POINTS = 64
+LEAF_POINTS = 32
 # Bounds are trusted only by this margin. Pairs closer to the threshold get their own cosine.
 SLACK = 1e-6
 
@@ -36,18 +38,18 @@ def build(points: np.ndarray) -> tuple[np.ndarray, CoverTree]:
     """The order of the points in their tree, and the tree."""
     order, nodes = [], []
 
-    def add(members: np.ndarray, scale: float, leaf: bool) -> None:
-        radius = _distances(points[members], points[members[0]]).max()
+    def add(members: np.ndarray, scale: float) -> None:
+        radius = _distances(points[members[1:]], points[members[0]]).max(initial=0)
         nodes.append((len(order), len(members), radius))
-        if leaf or len(members) <= LEAF_POINTS or radius <= SLACK:
+        if len(members) <= LEAF_POINTS or radius <= SLACK:
             order.extend(members)
             return
         while radius <= scale / 2:
             scale /= 2
-        for child, loose in _children(points[members], scale / 2):
-            add(members[child], scale / 2, loose)
+        for child in _children(points[members], scale / 2):
+            add(members[child], scale / 2)
 
-    add(np.arange(len(points)), 2.0, False)
+    add(np.arange(len(points)), 2.0)
     return np.array(order), CoverTree(points[order], *map(np.array, zip(*nodes)))
 
 
@@ -59,7 +61,12 @@ class CoverTree:
     ) -> None:
         self.points, self.start, self.size, self.radius = points, start, size, radius
         self.is_leaf = np.append(start[1:] != start[:-1], True)
-        self.next_sibling = np.searchsorted(start, start + size)
+        self.parent, enclosing, ends = np.full(len(start), -1), [], (start + size).tolist()
+        for node, first in enumerate(start.tolist()):
+            while enclosing and ends[enclosing[-1]] <= first:
+                enclosing.pop()
+            self.parent[node] = enclosing[-1] if enclosing else -1
+            enclosing.append(node)
 
     def centre(self, node: int) -> np.ndarray:
         return self.points[self.start[node]]
@@ -67,11 +74,24 @@ class CoverTree:
     def members(self, node: int) -> np.ndarray:
         return np.arange(self.start[node], self.start[node] + self.size[node])
 
-    def children(self, node: int) -> Iterator[int]:
-        child = node + 1
-        while child < self.next_sibling[node]:
-            yield child
-            child = self.next_sibling[child]
+
+class _Balls:
+    """A tree's nodes, followed by its points as balls of radius 0 under their leaves."""
+
+    def __init__(self, tree: CoverTree, shift: int) -> None:
+        count, leaves = len(tree.points), np.flatnonzero(tree.is_leaf)
+        start = np.append(tree.start, np.arange(count))
+        self.centre, self.start = tree.points[start], start + shift
+        self.size = np.append(tree.size, np.ones(count, np.int64))
+        self.radius = np.append(tree.radius, np.zeros(count))
+        self.is_inner = np.append(~tree.is_leaf, np.zeros(count, bool))
+        parent = np.append(tree.parent, np.repeat(leaves, tree.size[leaves]))
+        self._by_parent = np.argsort(parent, kind="stable")
+        self._first = np.searchsorted(parent[self._by_parent], np.arange(len(parent) + 1))
+
+    def children(self, nodes: np.ndarray) -> np.ndarray:
+        first = self._first[nodes]
+        return self._by_parent[ranges(first, self._first[nodes + 1] - first)]
 
 
 class DualTraversal:
@@ -79,71 +99,98 @@ class DualTraversal:
 
     Points are numbered through the first tree and then the second, if it is another. `links` sums
     the `weights` of each point's partners, and `roots` gives each point's connected set.
+
+    Both trees descend level by level. Each node of the second meets the nodes of the first that
+    its ancestors left undecided, and one matrix product bounds all pairs of their children.
+    `cosines_computed` includes those between centres.
     """
 
     def __init__(self, a: CoverTree, b: CoverTree, weights: np.ndarray, min_cosine: float) -> None:
-        self.a, self.b, self.shift = a, b, 0 if a is b else len(a.points)
+        self.a = _Balls(a, 0)
+        self.b = self.a if a is b else _Balls(b, len(a.points))
         self.weights, self.min_cosine, self.reach = weights, min_cosine, chord(min_cosine)
         self.links, self.roots = np.zeros(len(weights), np.int64), np.arange(len(weights))
-        self.cosines_computed = 0
-        pending = [(0, 0)]
+        self.cosines_computed, self._wholly_linked = 0, []
+        root = np.zeros(1, np.int64)
+        pending = self._visit(root, root)
         while pending:
-            pending += self._visit(*pending.pop())
-
-    def _visit(self, i: int, j: int) -> list[tuple[int, int]]:
-        """Settle a pair of nodes, or give the pairs that it divides into."""
-        a, b = self.a, self.b
-        apart, spread = np.linalg.norm(a.centre(i) - b.centre(j)), a.radius[i] + b.radius[j]
-        same = a is b and i == j
-        if apart - spread > self.reach + SLACK:
-            return []
-        if apart + spread < self.reach - SLACK:
-            self._link_all(a.members(i), b.members(j) + self.shift, same)
-        elif a.is_leaf[i] and b.is_leaf[j]:
-            self._compare(self._within_reach(a, i, b, j), self._within_reach(b, j, a, i), same)
-        elif same:
-            return [(x, y) for x in a.children(i) for y in a.children(i) if x <= y]
-        elif b.is_leaf[j] or not a.is_leaf[i] and a.radius[i] >= b.radius[j]:
-            return [(child, j) for child in a.children(i)]
-        else:
-            return [(i, child) for child in b.children(j)]
-        return []
-
-    def _within_reach(self, tree: CoverTree, leaf: int, other: CoverTree, node: int) -> np.ndarray:
-        members = tree.members(leaf)
-        apart = _distances(tree.points[members], other.centre(node))
-        return members[apart - other.radius[node] <= self.reach + SLACK]
-
-    def _link_all(self, left: np.ndarray, right: np.ndarray, same: bool) -> None:
-        self.links[left] += self.weights[right].sum()
-        self.links[right] += -self.weights[left] if same else self.weights[left].sum()
-        both = np.concatenate([left, right])
-        unite(self.roots, both, np.full(len(both), left[0]))
-
-    def _compare(self, left: np.ndarray, right: np.ndarray, same: bool) -> None:
-        columns, right = self.b.points[right].T, right + self.shift
-        for first in range(0, len(left), _BLOCK_ROWS):
-            rows = left[first : first + _BLOCK_ROWS]
-            linked = self.a.points[rows] @ columns >= self.min_cosine
-            self.cosines_computed += linked.size
-            x, y = np.divmod(np.flatnonzero(linked), max(len(right), 1))
-            x, y = rows[x], right[y]
-            if same:
-                x, y = x[x < y], y[x < y]
+            rivals, node = pending.pop()
+            children = self.b.children(np.array([node]))
+            pending += self._visit(self._down_to(rivals, self.b.radius[node] / 2), children)
+        if self._wholly_linked:
+            self._link_all(*map(np.concatenate, zip(*self._wholly_linked)))
+
+    def _down_to(self, nodes: np.ndarray, radius: float) -> np.ndarray:
+        while (wide := self.a.is_inner[nodes] & (self.a.radius[nodes] > radius)).any():
+            nodes = np.append(nodes[~wide], self.a.children(nodes[wide]))
+        return nodes
+
+    def _visit(self, rivals: np.ndarray, nodes: np.ndarray) -> list[tuple[np.ndarray, int]]:
+        """Settle what the radii allow, and give each node with the rivals that it must still meet."""
+        single, pending = self.b.size[nodes] == 1, []
+        for points in _blocks(nodes[single]):
+            self._meet_points(rivals, points)
+        for balls in _blocks(nodes[~single]):
+            pending += self._meet_balls(rivals, balls)
+        return pending
+
+    def _meet_balls(self, rivals: np.ndarray, balls: np.ndarray) -> list[tuple[np.ndarray, int]]:
+        a, b, own = self.a, self.b, balls[:, None]
+        apart = np.sqrt(np.maximum(2 - 2 * self._cosines(rivals, balls).T, 0))
+        spread = a.radius[rivals] + b.radius[own]
+        # Within one tree, a pair is found from the side of its later point.
+        near = (apart - spread <= self.reach + SLACK) & (a.start[rivals] < b.start[own] + b.size[own])
+        separate = a.start[rivals] + a.size[rivals] <= b.start[own]
+        whole = (apart + spread < self.reach - SLACK) & (separate | (rivals == own))
+        rows, columns = np.nonzero(whole)
+        self._wholly_linked.append((rivals[columns], balls[rows]))
+        return [(rivals[row], ball) for ball, row in zip(balls, near & ~whole) if row.any()]
+
+    def _meet_points(self, rivals: np.ndarray, points: np.ndarray) -> None:
+        a, numbers = self.a, self.b.start[points]
+        while len(rivals := rivals[a.start[rivals] < numbers.max()]):
+            cosines, single = self._cosines(rivals, points), a.size[rivals] == 1
+            nearest = np.sqrt(np.maximum(2 - 2 * cosines.max(axis=1), 0))
+            near = nearest - a.radius[rivals] <= self.reach + SLACK
+            rows, columns = np.nonzero(cosines[near & single] >= self.min_cosine)
+            x, y = a.start[rivals[near & single]][rows], numbers[columns]
+            x, y = x[x < y], y[x < y]
             np.add.at(self.links, x, self.weights[y])
             np.add.at(self.links, y, self.weights[x])
             unite(self.roots, x, y)
+            rivals = a.children(rivals[near & ~single])
+
+    def _cosines(self, rivals: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        self.cosines_computed += len(rivals) * len(nodes)
+        return self.a.centre[rivals] @ self.b.centre[nodes].T
+
+    def _link_all(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Link all points of each left node with those of its right one, which may be itself."""
+        count, before = len(self.weights), offsets_of(self.weights)
+        starts = np.stack([self.a.start[left], self.b.start[right]])
+        ends = starts + [self.a.size[left], self.b.size[right]]
+        same, steps = starts[0] == starts[1], np.zeros(count + 1, np.int64)
+        partners = (before[ends] - before[starts])[::-1] * [~same, np.ones_like(same)]
+        np.add.at(steps, starts, partners)
+        np.subtract.at(steps, ends, partners)
+        self.links += steps[:-1].cumsum()
+        self.links -= self.weights * covered(count, starts[0, same], ends[0, same])
+        followers = np.flatnonzero(covered(count, starts.ravel() + 1, ends.ravel()))
+        unite(self.roots, np.append(followers - 1, starts[0]), np.append(followers, starts[1]))
+
+
+def _blocks(nodes: np.ndarray) -> list[np.ndarray]:
+    return [nodes[first : first + _BLOCK_ROWS] for first in range(0, len(nodes), _BLOCK_ROWS)]
 
 
 def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (points @ centre), 0))
 
 
-def _children(points: np.ndarray, scale: float) -> list[tuple[np.ndarray, bool]]:
+def _children(points: np.ndarray, scale: float) -> list[np.ndarray]:
     """Cover the points by balls of radius `scale` around centres further apart than that.
 
-    The first point is the first centre, so levels are nested. Balls too small to be worth a
-    visit of their own are gathered into one loose leaf, which is marked.
+    The first point is the first centre, so levels are nested.
     """
     centre_of, least_cosine = np.full(len(points), -1), 1 - scale**2 / 2
     while len(free := np.flatnonzero(centre_of < 0)):
@@ -152,7 +199,5 @@ def _children(points: np.ndarray, scale: float) -> list[tuple[np.ndarray, bool]]
             if centre_of[centre] < 0:
                 reached = np.append(free[near], centre)
                 centre_of[reached[centre_of[reached] < 0]] = centre
-    centre_of[np.bincount(centre_of)[centre_of] < LEAF_POINTS] = -1
     order = np.argsort(centre_of, kind="stable")
-    balls = sorted(np.split(order, run_offsets(centre_of[order])[1:-1]), key=lambda ball: ball[0])
-    return [(ball, centre_of[ball[0]] < 0) for ball in balls]
+    return np.split(order, run_offsets(centre_of[order])[1:-1])

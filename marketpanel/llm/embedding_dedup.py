@@ -1,8 +1,11 @@
 """Near-duplicate embeddings: every pair above a cosine, by dual traversal of cover trees.
 
-Spark holds the top of the tree. It divides each group of vectors into nested balls until each
-fits a task, and at every level drops the pairs of balls whose covering radii keep them apart.
-Each such cell gets a cover tree, and each surviving pair of cells is one dual traversal, which
+Spark holds the top of the tree. Around a few centres drawn from a crowded cell it forms balls of
+half that cell's radius. What they leave uncovered stays on its level, bundled by nearest centre for
+the next draw, until every cell fits a task. There the levels continue down to single vectors.
+
+At every step, pairs of cells whose covering radii keep them apart are dropped. Each pair that is
+left is one dual traversal, over just the vectors that lie within reach of the other cell. It
 returns a count and a link per vector rather than its pairs.
 
 The result is exact. Its cost follows the data: little where vectors cluster, and up to all pairs
@@ -20,15 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.llm import cover_tree
-from marketpanel.llm.arrays import owners
 from marketpanel.llm.components import connected_components
-from marketpanel.llm.cover_tree import SLACK, CoverTree, DualTraversal, chord
+from marketpanel.llm.cover_tree import SLACK, DualTraversal, chord
 from marketpanel.llm.frames import hash_bucket, let, with_fields
-from marketpanel.llm.texts import elements_of, lists_of
+from marketpanel.llm.texts import elements_of
 from marketpanel.operators.joins import join_lookup
 from marketpanel.session import checkpoint_as_table
 
-CELL_POINTS = 4096
+CELL_POINTS = 8192
 
 _MAX_BRANCHES = 16
 _POINT = ["cell", "key", "id", "weight", "vector"]
@@ -57,7 +59,7 @@ def embedding_duplicates(
     equal = rows.filter("key IS NOT NULL").groupBy("cell", "key", "vector")
     points = checkpoint_as_table(equal.agg(F.min("id").alias("id"), F.count("*").alias("weight")))
     placed, pairs = _divide(points.select(_POINT), chord(min_cosine), cell_points)
-    found = checkpoint_as_table(_traverse(_grow_trees(placed), pairs, min_cosine))
+    found = checkpoint_as_table(_traverse(placed, pairs, min_cosine))
 
     copies = points.filter("weight > 1").select("key", "id", F.col("weight") - 1)
     counts = found.select("key", "node", "links").union(copies).groupBy("key", "node")
@@ -90,22 +92,25 @@ def _keyed(vectors: DataFrame, group_col: str | None, id_col: str, vector_col: s
 
 def _divide(points: DataFrame, reach: float, cell_points: int) -> tuple[DataFrame, DataFrame]:
     """The points in cells of bounded size, and the cells `a` and `b` that may hold a link."""
-    cells = checkpoint_as_table(points.groupBy("cell").count())
+    cells = checkpoint_as_table(points.groupBy("cell").count()).withColumn("radius", F.lit(2.0))
     whole = _ball(F.lit(None).cast("array<double>"), F.lit(2.0))
     pairs, settled = cells.select(whole.alias("a"), whole.alias("b")), []
     while not (crowded := cells.filter(F.col("count") > cell_points)).isEmpty():
         branches = F.least(F.ceil(1.5 * F.col("count") / cell_points), F.lit(_MAX_BRANCHES))
-        split = crowded.select("cell", branches.alias("branches"))
+        split = crowded.select("cell", branches.alias("branches"), "radius")
         marked = join_lookup(points.select(_POINT), split, ["cell"], "left")
         settled.append(marked.filter("branches IS NULL"))
-        points, cells = _split(marked.filter("branches IS NOT NULL"))
+        points, cells = _split(marked.filter("branches IS NOT NULL"), cell_points)
         pairs = checkpoint_as_table(_descend(pairs, cells, reach))
     placed = reduce(DataFrame.union, (part.select(_POINT) for part in [*settled, points]))
-    return placed, pairs.select("a.cell", "b.cell").toDF("a", "b")
+    return placed, pairs
+
 
+def _split(points: DataFrame, cell_points: int) -> tuple[DataFrame, DataFrame]:
+    """Move each point into the halved ball or the bundle of its nearest centre, and measure those.
 
-def _split(points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Move each point to the nearest of a few centres drawn from its cell, and measure those."""
+    A ball too small for a task of its own travels in the bundle, whose tree will hold it as a node.
+    """
     child = F.concat_ws("/", hash_bucket(F.col("branches"), "cell", "key"), "cell").alias("child")
     drawn = points.groupBy("cell", child).agg(F.min_by("vector", F.xxhash64("key", "cell")))
     drawn = drawn.toDF("cell", "child", "vector")
@@ -122,9 +127,16 @@ def _split(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     offered = join_lookup(points, options.toDF("cell", "options"), ["cell"])
     moved = with_fields(offered, let(_unit("vector"), nearest))
-    moved = checkpoint_as_table(moved.select(*_POINT, "apart"))
-    sizes = moved.groupBy("cell").agg(F.count("*").alias("count"), F.max("apart").alias("radius"))
-    return moved, checkpoint_as_table(sizes.join(centres.toDF("parent", "cell", "centre"), "cell"))
+    inside = (F.col("apart") <= F.col("radius") / 2).alias("inside")
+    moved = checkpoint_as_table(moved.select(*_POINT, "apart", inside))
+    worthwhile = (F.count_if("inside") > cell_points / _MAX_BRANCHES).alias("worthwhile")
+    moved = join_lookup(moved, moved.groupBy("cell").agg(worthwhile), ["cell"])
+    part = F.when(F.col("inside") & F.col("worthwhile"), "ball ").otherwise("bundle ")
+    moved = moved.withColumns({"child": F.col("cell"), "cell": F.concat(part, "cell")})
+    measures = [F.count("*").alias("count"), F.max("apart").alias("radius")]
+    sizes = moved.groupBy("child", "cell").agg(*measures)
+    cells = sizes.join(centres.withColumnRenamed("cell", "parent"), "child").drop("child")
+    return moved, checkpoint_as_table(cells)
 
 
 def _descend(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
@@ -159,45 +171,37 @@ def _distance(a: Column, b: Column) -> Column:
     return _length(F.zip_with(a, b, lambda x, y: x - y))
 
 
-def _grow_trees(points: DataFrame) -> DataFrame:
-    """Add each point's `place` in its cell's tree, and the `sizes` and `radii` of its nodes."""
+def _traverse(points: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
+    """For each pair of cells, each linked point's `key`, number of `links`, and link to a root."""
 
-    def grow(cell: pa.Table) -> pa.Table:
+    def traverse(cells: tuple, rows: pa.Table) -> pa.Table:
         # A fixed order gives a cell the same tree whenever its task runs.
-        cell = cell.sort_by("key")
-        order, tree = cover_tree.build(_unit_rows(cell))
-        nodes = np.searchsorted(tree.start, np.arange(len(order) + 1))
-        ordered = cell.take(order).append_column("place", pa.array(np.arange(len(order))))
-        sized = ordered.append_column("sizes", lists_of(tree.size, nodes))
-        return sized.append_column("radii", lists_of(tree.radius, nodes))
-
-    added = "place long, sizes array<long>, radii array<double>"
-    schema = f"{points.schema.toNullable().toDDL()}, {added}"
-    return points.groupBy("cell").applyInArrow(grow, schema)
-
-
-def _traverse(trees: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
-    """For each pair of cells, each linked point's `key`, number of `links`, and link to a root."""
+        sides = [rows.filter(pc.equal(rows["cell"], c)).sort_by("key") for c in dict.fromkeys(cells)]
+        links = roots = np.zeros(len(rows), np.int64)
+        if all(map(len, sides)):
+            orders, trees = zip(*(cover_tree.build(_unit_rows(side)) for side in sides))
+            rows = pa.concat_tables(side.take(order) for side, order in zip(sides, orders))
+            found = DualTraversal(trees[0], trees[-1], rows["weight"].to_numpy(), min_cosine)
+            links, roots = found.links, found.roots
+        columns = [rows["key"], links, rows["id"], rows["id"].take(roots)]
+        return pa.table(columns, ["key", "links", "node", "root"]).filter(links > 0)
+
+    paired = _within_reach(points, pairs, chord(min_cosine)).groupBy("a", "b")
+    return paired.applyInArrow(traverse, "key string, links long, node long, root long")
 
-    def traverse(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("cell", "ascending"), ("place", "ascending")])
-        cells = pc.unique(rows["cell"])
-        both = [_tree_of(rows.filter(pc.equal(rows["cell"], cell))) for cell in cells]
-        found = DualTraversal(both[0], both[-1], rows["weight"].to_numpy(), min_cosine)
-        columns = [rows["key"], found.links, rows["id"], rows["id"].take(found.roots)]
-        return pa.table(columns, ["key", "links", "node", "root"]).filter(found.links > 0)
 
-    needed = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("cell"))
-    paired = trees.join(needed, "cell").groupBy("a", "b")
-    return paired.applyInArrow(traverse, "key string, links long, node long, root long")
+def _within_reach(points: DataFrame, pairs: DataFrame, reach: float) -> DataFrame:
+    """Each point once for every pair of its cell in which its own bound reaches the other cell."""
+    sides = (F.struct(f"{own}.cell", F.col(other).alias("other")) for own, other in ("ab", "ba"))
+    names = (F.col(f"{side}.cell").alias(side) for side in "ab")
+    needed = pairs.select(*names, F.inline(F.array_distinct(F.array(*sides))))
+    limit = F.col("other.radius") + reach + SLACK
+    # Beyond a right angle, a bound excludes too few points to pay for their distances.
+    unbounded = (F.col("a") == F.col("b")) | (limit >= chord(0))
+    reaches = unbounded | (_distance(_unit("vector"), F.col("other.centre")) <= limit)
+    return points.join(needed, "cell").filter(reaches).drop("other")
 
 
 def _unit_rows(cell: pa.Table) -> np.ndarray:
     values, _ = elements_of(cell["vector"].combine_chunks())
     return cover_tree.unit_vectors(values.to_numpy().reshape(len(cell), -1))
-
-
-def _tree_of(cell: pa.Table) -> CoverTree:
-    sizes, nodes = elements_of(cell["sizes"].combine_chunks())
-    radii, _ = elements_of(cell["radii"].combine_chunks())
-    return CoverTree(_unit_rows(cell), owners(nodes), sizes.to_numpy(), radii.to_numpy())

@@ -41,6 +41,25 @@ def test_nodes_cover_their_points_and_bounds_settle_most_pairs():
     assert DualTraversal(tree, tree, np.ones(4000, int), 0.99).cosines_computed < 4000**2 / 10
 
 
+@pytest.mark.parametrize("dimensions", [3, 64])
+def test_radii_halve_at_every_level_and_leaves_are_small(dimensions):
+    _, tree = cover_tree.build(unit_vectors(clustered(np.random.default_rng(3), 3000, dimensions)))
+    level_radius = 2 ** np.ceil(np.log2(tree.radius[tree.parent[1:]]))
+    assert (tree.radius[1:] <= level_radius / 2 + 1e-7).all()
+    distinct = tree.radius > cover_tree.SLACK
+    assert tree.size[tree.is_leaf & distinct].max() <= cover_tree.LEAF_POINTS
+
+
+@pytest.mark.parametrize(("clusters", "size"), [(80, 50), (400, 10)])
+def test_small_clusters_are_settled_by_their_radii(clusters, size):
+    rng = np.random.default_rng(4)
+    points = np.repeat(rng.normal(size=(clusters, 64)), size, axis=0)
+    _, tree = cover_tree.build(unit_vectors(rng.permutation(rng.normal(points, 0.05))))
+    found = DualTraversal(tree, tree, np.ones(4000, int), 0.93)
+    assert (found.links == size - 1).all() and len(set(found.roots)) == clusters
+    assert found.cosines_computed < 0.05 * 4000 * 3999 / 2
+
+
 @pytest.mark.parametrize("cell_points", [150, 4096])
 def test_links_and_components_equal_those_of_all_pairs(spark, cell_points):
     rng = np.random.default_rng(2)
