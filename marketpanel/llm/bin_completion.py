@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
@@ -12,19 +13,22 @@ import numpy as np
 Bin = tuple[int, ...]
 
 
-def pack_sizes(sizes: np.ndarray, capacity: int, max_steps: int) -> list[Bin]:
+def pack_sizes(sizes: np.ndarray, capacity: int, max_steps: int | None) -> list[Bin]:
     """Put sizes from 1 to `capacity` into bins.
 
     Best fit decreasing gives the first incumbent. The result is optimal unless the search uses up
-    its `max_steps`; it then returns the best complete packing so far.
+    its `max_steps`; it then returns the best complete packing so far. None sets no limit.
     """
     incumbent = best_fit_decreasing(sizes, capacity)
     counts = np.bincount(sizes, minlength=capacity + 1)
     fewest = lower_bound(counts, capacity)
     # Spending the small sizes first suits some mixes of sizes, and saving them suits others.
     for even_first in (True, False):
-        search = _Search(counts.copy(), capacity, max_steps // 2, even_first)
+        steps = math.inf if max_steps is None else max_steps // 2
+        search = _Search(counts.copy(), capacity, steps, even_first)
         incumbent = search.improve(incumbent, fewest)
+        if search.steps > 0:
+            break
     return incumbent
 
 
@@ -56,7 +60,7 @@ def lower_bound(counts: np.ndarray, capacity: int) -> int:
 class _Search:
     """Depth-first search in which each level closes the bin of the largest size left."""
 
-    def __init__(self, counts: np.ndarray, capacity: int, steps: int, even_first: bool) -> None:
+    def __init__(self, counts: np.ndarray, capacity: int, steps: float, even_first: bool) -> None:
         self.counts, self.capacity = counts, capacity
         self.steps, self.even_first = steps, even_first
         self.total = int(counts @ np.arange(capacity + 1))

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 import math
+from functools import reduce
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from marketpanel.llm.arrays import offsets_of, owners
-from marketpanel.llm.bin_completion import pack_sizes
+from marketpanel.llm.bin_completion import lower_bound, pack_sizes
 from marketpanel.llm.bpe import ID_BYTES, token_count
 from marketpanel.llm.frames import hash_bucket, unused_name
 from marketpanel.session import checkpoint_as_table
 
+log = logging.getLogger(__name__)
+
 PIECES_PER_SEARCH = 40_000
 STEPS_PER_SEARCH = 200_000
 
@@ -44,35 +47,62 @@ def pack(
     capacity: int,
     length_col: str = "length",
     pieces_per_search: int = PIECES_PER_SEARCH,
-    steps_per_search: int = STEPS_PER_SEARCH,
+    steps_per_search: int | None = STEPS_PER_SEARCH,
 ) -> DataFrame:
     """Give every row a `sequence_id` and a gapless `offset` in a sequence of `capacity` tokens.
 
     Rows are dealt at random into shares of about `pieces_per_search`, which all have the mix of
     lengths of the whole. Each share is packed by bin completion, never worse than by best fit
-    decreasing. `steps_per_search` bounds the effort, not the rows: every row is always placed.
-    A share is held in memory with all its columns, so lower its size if they are wide.
+    decreasing. The shares' partly filled sequences are then packed together, as long as that saves
+    any. A share is held in memory with all its columns, so lower its size if they are wide.
+
+    `gap`, the same in every row, is the number of sequences above a lower bound for all rows, so 0
+    proves the packing optimal. `steps_per_search` bounds the effort, not the rows. With None each
+    search runs until it has proved its share optimal, which can take exponential time.
 
     Repeated rows are each placed, and equal lengths are interchangeable. A length that is null
     or outside 1 to `capacity` fits nowhere and gets null for both results. Other columns pass
     through, and those named like a result are replaced. No rows give no rows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    number, share = unused_name(pieces, "number"), unused_name(pieces, "share")
+    pieces = pieces.drop("sequence_id", "offset", "gap")
+    number, share, full = (unused_name(pieces, name) for name in ("number", "share", "full"))
     numbered = checkpoint_as_table(pieces.withColumn(number, F.monotonically_increasing_id()))
-    shares = max(math.ceil(numbered.count() / pieces_per_search), 1)
+    length = F.col(length_col).cast("long")
+    sizes = dict(numbered.groupBy(F.when(length.between(1, capacity), length)).count().collect())
+    fewest = lower_bound(np.array([sizes.get(size, 0) for size in range(capacity + 1)]), capacity)
 
     def place(rows: pa.Table) -> pa.Table:
         lengths = rows[length_col].cast(pa.int64()).fill_null(0).to_numpy()
-        sequence, offset = _place(lengths, rows[number].to_numpy(), capacity, steps_per_search)
-        rows = rows.drop_columns([number, share])
-        return rows.append_column("sequence_id", sequence).append_column("offset", offset)
-
-    results = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    schema = StructType(numbered.drop(number).schema.fields + results)
-    dealt = numbered.withColumn(share, hash_bucket(shares, number))
-    # The rows are few bytes for much work, so the tasks must not be merged by size.
-    return dealt.repartition(shares, share).groupBy(share).applyInArrow(place, schema)
+        found = _place(lengths, rows[number].to_numpy(), capacity, steps_per_search)
+        rows = rows.drop_columns(share)
+        if 0 < len(rows["sequence_id"].drop_null().unique()) <= len(found[0].unique()):
+            return rows
+        return pa.table([*rows.columns[: -len(found)], *found], rows.column_names)
+
+    def in_shares(rows: DataFrame, count: int, by: str) -> DataFrame:
+        shares = max(math.ceil(count / pieces_per_search), 1)
+        dealt = rows.withColumn(share, hash_bucket(shares, by, F.lit(count)))
+        # The rows are few bytes for much work, so the tasks must not be merged by size.
+        groups = dealt.repartition(shares, share).groupBy(share)
+        return checkpoint_as_table(groups.applyInArrow(place, rows.schema))
+
+    nowhere = F.lit(None).cast("long")
+    unplaced = numbered.withColumns({"sequence_id": nowhere, "offset": nowhere, full: F.lit(False)})
+    placed, settled = in_shares(unplaced, sum(sizes.values()), number), []
+    opens, sequences, closed = F.col("offset") == 0, math.inf, 0
+    while True:
+        tallies = map(F.count_if, (opens, opens & F.col(full), ~F.col(full)))
+        used, filled, loose = placed.agg(*tallies).first()
+        before, sequences = sequences, closed + used
+        if sequences in (fewest, before):
+            break
+        settled.append(placed.filter(F.col(full)))
+        closed += filled
+        placed = in_shares(placed.filter(~F.col(full)), loose, "sequence_id")
+    if sequences > fewest:
+        log.warning("packed into %d sequences, against a lower bound of %d", sequences, fewest)
+    result = reduce(DataFrame.union, settled, placed).drop(number, full)
+    return result.withColumn("gap", F.lit(sequences - fewest).cast("long"))
 
 
 def assemble(placed: DataFrame) -> DataFrame:
@@ -84,9 +114,9 @@ def assemble(placed: DataFrame) -> DataFrame:
 
 
 def _place(
-    lengths: np.ndarray, numbers: np.ndarray, capacity: int, steps: int
-) -> tuple[pa.Array, pa.Array]:
-    """Each row's sequence, named by the number of its first row, and its offset there."""
+    lengths: np.ndarray, numbers: np.ndarray, capacity: int, steps: int | None
+) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Each row's sequence, named by its first row's number, its offset, and if no room is left."""
     misfit = (lengths < 1) | (lengths > capacity)
     bins = pack_sizes(lengths[~misfit], capacity, steps)
     slots = np.fromiter(chain.from_iterable(bins), np.int64)
@@ -97,4 +127,6 @@ def _place(
     row[np.argsort(slots, kind="stable")] = by_length[~misfit[by_length]]
     sequence, offset, before = np.zeros_like(lengths), np.zeros_like(lengths), offsets_of(slots)
     sequence[row], offset[row] = numbers[row[first_slot]], before[:-1] - before[first_slot]
-    return pa.array(sequence, mask=misfit), pa.array(offset, mask=misfit)
+    full = misfit.copy()
+    full[row] = (np.diff(before[bounds]) == capacity)[owners(bounds)]
+    return pa.array(sequence, mask=misfit), pa.array(offset, mask=misfit), pa.array(full)

@@ -38,7 +38,7 @@ def sequences_of(rows, capacity):
 @given(st.lists(st.integers(1, 30), max_size=11) | st.lists(st.integers(6, 15), max_size=12))
 def test_small_instances_are_packed_optimally(sizes):
     array = np.array(sizes, np.int64)
-    bins = pack_sizes(array, 30, 10**6)
+    bins = pack_sizes(array, 30, None)
     assert sorted(chain(*bins)) == sorted(sizes) and all(sum(each) <= 30 for each in bins)
     assert lower_bound(np.bincount(array, minlength=31), 30) <= len(bins) == fewest_bins(sizes, 30)
 
@@ -74,7 +74,16 @@ def test_shares_lose_little_and_spread_repeated_rows(spark):
     pieces = spark.createDataFrame([(None, n) for n in lengths], "doc_id long, length long")
     rows = packing.pack(pieces, 256, pieces_per_search=1000).collect()
     assert sorted(row.length for row in rows) == sorted(lengths)
-    assert len(sequences_of(rows, 256)) <= sum(lengths) / 256 + 6
+    assert len(sequences_of(rows, 256)) - rows[0].gap == -(-sum(lengths) // 256)
+    assert rows[0].gap <= 1
+
+
+def test_a_search_that_is_cut_short_reports_its_gap_and_an_unbounded_one_closes_it(spark):
+    lengths = np.repeat([51, 27, 26, 23], [60, 60, 60, 120]).tolist()
+    pieces = spark.createDataFrame(zip(lengths), "length long")
+    for steps, gap in ((0, 20), (None, 0)):
+        rows = packing.pack(pieces, 100, steps_per_search=steps).collect()
+        assert len(sequences_of(rows, 100)) == 90 + gap and {row.gap for row in rows} == {gap}
 
 
 def test_lengths_that_fit_nowhere_and_empty_tables(spark):
