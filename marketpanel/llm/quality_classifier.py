@@ -54,7 +54,7 @@ class QualityModel:
 
         Only the text is read, and all of it. Every row gives one row, and equal texts get equal
         scores. A null or empty text has no lines and scores 0. Columns named like a result are
-        replaced.
+        replaced. No rows give no rows.
         """
 
         def kernel(texts: pa.Array) -> pa.Array:

@@ -64,7 +64,8 @@ _MIN_LIFT, _MIN_EVIDENCE = 3, 7
 class Training:
     """How the classifier is fitted.
 
-    Features are chosen on all examples. Weights are fitted in the application's own process, on
+    Every term that tells in the examples is a feature, and more than `max_features` raise an error.
+    Weights are fitted in the application's own process, until steady within `tolerance`, on
     a sample of about `sample_entries`: one for each example and one for each feature in it.
     `fairness` weighs the counterfactual penalty. `ridge` pulls each weight towards `trust` times
     the feature's own log lift, so an insult counts even if it never was a text's only one.
@@ -74,7 +75,7 @@ class Training:
     fairness: float = 1.0
     ridge: float = 0.3
     trust: float = 1.2
-    max_features: int = 50_000
+    max_features: int = 1_000_000
     sample_entries: int = 1_000_000
     tolerance: float = 1e-5
 
@@ -91,7 +92,7 @@ class ToxicityModel:
         """Add `score`, the probability that the whole text is toxic. Nothing else is read.
 
         Every row gives one row, and equal texts get equal scores. A null or empty text gets the
-        lowest score that the model gives. A column named `score` is replaced.
+        lowest score that the model gives. A column named `score` is replaced. No rows give no rows.
         """
 
         def kernel(texts: pa.Array) -> pa.Array:
@@ -106,7 +107,8 @@ class ToxicityModel:
 def train(examples: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit on rows of `text` and `label` (1 is toxic).
 
-    Copies count once, and other labels are ignored. Without examples, every score is 0.5.
+    Copies count once, and other labels are ignored. Without examples, every score is 0.5. With only
+    one label no term tells anything, and scores lean towards that label.
     """
     bound_batches(examples.sparkSession)
     examples = checkpoint_as_table(distinct_examples(examples))
@@ -201,7 +203,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _choose_features(examples: DataFrame, training: Training) -> np.ndarray:
-    """The terms that tell most for toxicity, and all identity terms."""
+    """All terms that tell for toxicity, and all identity terms."""
     texts = dict(examples.groupBy("label").count().collect())
     counts = examples.mapInArrow(_count_terms, "feature long, clean long, toxic long")
     counts = counts.groupBy("feature").sum("clean", "toxic").toDF("feature", "clean", "toxic")
@@ -214,10 +216,11 @@ def _choose_features(examples: DataFrame, training: Training) -> np.ndarray:
     )
     likelier = toxic / n_toxic >= _MIN_LIFT * (clean + 1) / n_clean
     telling = counts.filter(likelier & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy(-evidence, "feature").limit(training.max_features)
+    chosen = telling.limit(training.max_features + 1).toArrow()["feature"].to_numpy()
+    if len(chosen) > training.max_features:
+        raise ValueError(f"over {training.max_features} terms tell for toxicity; raise max_features")
     named = " ".join(term for kind in training.identity_terms for term in kind)
-    chosen = best.toArrow()["feature"].to_numpy().view(np.uint64)
-    return np.union1d(chosen, _terms(pa.array([named]))[2])
+    return np.union1d(chosen.view(np.uint64), _terms(pa.array([named]))[2])
 
 
 class _Presence:

@@ -1,8 +1,13 @@
 """The abusive and the neutral sentences here are made up for the tests."""
 
 import random
+import re
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from marketpanel.llm import toxicity
 from marketpanel.llm.toxicity import Training
@@ -70,3 +75,46 @@ def test_without_examples_every_score_is_a_half(spark):
     model = toxicity.train(spark.createDataFrame([], EXAMPLES))
     assert scores(spark, model, ["he", None]) == [0.5, 0.5]
     assert scores(spark, model, []) == []
+
+
+def features_by_hand(text):
+    """The hash of each distinct term, and of a stem for up to three terms that extend it."""
+    terms = set(re.findall(r"[^\W_]+", text.lower()))
+    stems = Counter(term[:5] for term in terms if len(term) > 5)
+    once = [xxh3_64_intdigest(term.encode()) for term in terms]
+    flipped = {2**64 - 1 - xxh3_64_intdigest(s.encode()): min(n, 3) for s, n in stems.items()}
+    return Counter(once) + Counter(flipped)
+
+
+def test_scores_equal_a_plain_sum_over_terms_and_stems(spark, model):
+    rng, weight = random.Random(3), dict(zip(model.features.tolist(), model.weights))
+    texts = [f"{prose(rng)} {' '.join(rng.choices([*INSULTS, *GROUPS], k=n % 3))}" for n in range(30)]
+    texts.append("Nitwit nitwit, nitwits/nitwitted-nitwitty")
+    found = [features_by_hand(text).items() for text in texts]
+    logits = [model.bias + sum(weight.get(key, 0) * n for key, n in each) for each in found]
+    assert scores(spark, model, texts) == pytest.approx(1 / (1 + np.exp(-np.array(logits))))
+
+
+def test_the_fit_minimizes_the_penalized_loss_as_written_out():
+    rows = [([0], 1)] * 5 + [([0, 2], 1)] * 3 + [([2], 1), ([1], 0), ([0], 0)] + [([], 0)] * 9
+    present, labels = zip(*rows)
+    sample = pa.table({"present": present, "label": labels, "weight": [1.0] * 20, "ticket": range(20)})
+    swaps = pa.table({"lost": [[0]], "gained": [[1]], "weight": [0.5]})
+    how = Training(fairness=2.0, trust=0.0, tolerance=1e-12)
+    fitted = toxicity._fit(np.arange(3), sample, swaps, how)
+
+    def loss(bias, *weights):
+        logits = [(bias + sum(weights[at] for at in terms), label) for terms, label in rows]
+        misfit = sum(np.log1p(np.exp(-logit if label else logit)) for logit, label in logits)
+        return misfit + (weights[1] - weights[0]) ** 2 + 0.3 * np.square([bias, *weights]).sum()
+
+    best = np.append(fitted.bias, fitted.weights)
+    assert all(loss(*best) < loss(*best + step) for step in np.vstack([np.eye(4), -np.eye(4)]) / 100)
+
+
+def test_one_label_alone_and_too_many_terms(spark, examples):
+    for label in (0, 1):
+        leaning = toxicity.train(examples.filter(f"label = {label}"))
+        assert {round(score) for score in scores(spark, leaning, ["dolt", None])} == {label}
+    with pytest.raises(ValueError, match="max_features"):
+        toxicity.train(examples, Training(max_features=2))
