@@ -74,13 +74,14 @@ def calibrate(examples: DataFrame, guarantee: Guarantee = Guarantee()) -> DataFr
 def apply_rules(
     docs: DataFrame, calibration: DataFrame, stratum_col: str, text_col: str = "text"
 ) -> DataFrame:
-    """Add the columns of `text_counts`, `base_failed`, `failed_rules` and `kept`.
+    """Add the columns of `text_counts`, `base_failed`, `failed_rules`, `certified` and `kept`.
 
     A document is kept unless it fails the base rule or a signal exceeds its stratum's cutoff; a
-    signal equal to the cutoff passes. Without certified cutoffs only the base rule applies.
+    signal equal to the cutoff passes. Unless its stratum is `certified`, only the base rule applies.
 
     Every row gives one row, judged on its whole text. A null or empty text has no words and fails
-    the base rule. Other columns pass through, and those named like a result are replaced.
+    the base rule. Other columns pass through, and those named like a result are replaced. No rows
+    give no rows.
     """
     stratum, cutoffs = unused_name(docs, "stratum"), unused_name(docs, "cutoffs")
     lookup = calibration.select("stratum", "cutoffs").toDF(stratum, cutoffs)
@@ -92,7 +93,8 @@ def apply_rules(
         {"base_failed": base_failed(), "failed_rules": F.coalesce(failed, F.array())}
     )
     kept = ~F.col("base_failed") & (F.size("failed_rules") == 0)
-    return judged.withColumn("kept", kept).drop(stratum, cutoffs)
+    verdicts = {"certified": F.col(cutoffs).isNotNull(), "kept": kept}
+    return judged.withColumns(verdicts).drop(stratum, cutoffs)
 
 
 def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:

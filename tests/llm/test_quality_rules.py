@@ -1,13 +1,14 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from math import comb
+from math import comb, log
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketpanel.llm.labels import labelled_texts
-from marketpanel.llm.quality_rules import Guarantee, apply_rules, binomial_cdf, calibrate
+from marketpanel.llm.quality_rules import STEPS, Guarantee, apply_rules, binomial_cdf, calibrate
+from marketpanel.llm.text_signals import _LONGEST_WORD, _USUAL_WORD
 from tests.llm.corpus import ODD_TEXTS, documents, junk, prose, with_clashes, words_of
 
 EXAMPLES = "text string, stratum string, label int"
@@ -95,3 +96,24 @@ def test_unusable_labels_are_left_out(spark):
     labels = spark.createDataFrame(votes, "doc_id long, quality int")
     found = labelled_texts(with_clashes(docs, "label", "id"), labels, "quality")
     assert sorted(found.select("text", "label").collect()) == [("", 0), ("a", 1)]
+
+
+def test_verdicts_equal_the_cutoffs_applied_to_the_counts(spark, calibration):
+    rng, cutoffs = random.Random(6), {row.stratum: row.cutoffs for row in calibration.collect()}
+    rows = [row for name in ("plain", "markup", "rare") for row in population(rng, name, 20, 20)]
+    judged = apply_rules(spark.createDataFrame(rows, EXAMPLES), calibration, "stratum").collect()
+    for row in judged:
+        length = row.word_chars / row.n_words
+        signals = [
+            row.n_symbols / row.n_words,
+            row.n_capitals / row.word_chars,
+            row.n_exclamations / row.n_words,
+            row.n_repeat_words / row.n_words,
+            1 - log(row.n_distinct_words) / log(row.n_words),
+            (length - _USUAL_WORD) / (_LONGEST_WORD - _USUAL_WORD),
+            (_USUAL_WORD - length) / (_USUAL_WORD - 1),
+        ]
+        limits = zip(signals, cutoffs.get(row.stratum, []))
+        passes = all(min(signal, 1) * STEPS <= cutoff for signal, cutoff in limits)
+        assert (row.certified, row.kept) == (row.stratum != "rare", passes and not row.base_failed)
+    assert {row.kept for row in judged} == {True, False}
