@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from marketpanel.llm.arrays import offsets_of, ranges
+from marketpanel.llm.arrays import offsets_of, ranges, run_offsets, take_segments
+
+_TOKENS_AT_ONCE = 256 * 1024
 
 
 class Hmm(NamedTuple):
@@ -35,34 +38,104 @@ def log10_likelihoods(model: Hmm, symbols: np.ndarray, offsets: np.ndarray) -> n
     return np.add.reduceat(in_order, offsets[:-1])
 
 
-def expected_counts(model: Hmm, symbols: np.ndarray, offsets: np.ndarray, segment: int) -> Hmm:
-    """The Baum-Welch counts of non-empty sequences, each read in segments of bounded length."""
-    pieces = -(-np.diff(offsets) // segment)
-    cuts = np.repeat(offsets[:-1], pieces) + segment * ranges(np.zeros_like(pieces), pieces)
-    _, index, steps = _by_step(np.append(cuts, offsets[-1]))
-    start, transition, emission = (part.astype(np.float32) for part in model)
-    stepped, spans = symbols[index].astype(np.int64), list(pairwise(steps.tolist()))
-
-    forward, evidence, predicted = [], [], start[:, None]
-    for first, last in spans:
-        emitted = emission.take(stepped[first:last], axis=1)
-        joint = predicted[:, : last - first] * emitted
-        scale = 1 / joint.sum(axis=0)
-        forward.append(joint * scale)
-        evidence.append(emitted * scale)
-        predicted = transition.T @ forward[-1]
-
-    moves, posterior = np.zeros(transition.shape), np.empty((len(start), len(index)), np.float32)
-    ahead = np.empty((len(start), 0), np.float32)
-    for first, last in reversed(spans):
-        here, emitted, going_on = forward.pop(), evidence.pop(), ahead.shape[1]
-        moves += here[:, :going_on] @ ahead.T
-        backward = transition @ ahead
-        here[:, :going_on] *= backward
-        emitted[:, :going_on] *= backward
-        posterior[:, first:last], ahead = here, emitted
-    emissions = np.stack([np.bincount(stepped, state, emission.shape[1]) for state in posterior])
-    return Hmm(posterior[:, : len(cuts)].sum(axis=1, dtype=float), moves * transition, emissions)
+def expected_counts(
+    model: Hmm, symbols: np.ndarray, offsets: np.ndarray, segment: int
+) -> tuple[Hmm, float]:
+    """The Baum-Welch counts of whole non-empty sequences, and their natural log likelihood.
+
+    A first sweep each way keeps only the forward and backward vectors at the borders of segments.
+    Given those, segments are independent, so memory is bounded and their length changes nothing.
+    """
+    model = Hmm(*(part.astype(np.float32) for part in model))
+    states, pieces = len(model.start), -(-np.diff(offsets) // segment)
+    number = ranges(np.zeros_like(pieces), pieces)
+    cuts = np.append(np.repeat(offsets[:-1], pieces) + segment * number, offsets[-1])
+    later = np.flatnonzero(number > 0)
+    entering = np.tile(model.start[:, None], len(number))
+    leaving = np.ones_like(entering)
+    if len(later):
+        long, bounds = take_segments(symbols, offsets, np.flatnonzero(pieces > 1))
+        borders = np.repeat(bounds[:-1], pieces[pieces > 1] - 1) + segment * number[later]
+        entering[:, later] = _predictions(model, long, bounds, borders)
+        mirrored = Hmm(np.ones(states, np.float32), model.transition.T, model.emission)
+        mirror = (long[::-1], len(long) - bounds[::-1], len(long) - borders)
+        leaving[:, later - 1] = _predictions(mirrored, *mirror)
+
+    moves, emissions = np.zeros(model.transition.shape), np.zeros(model.emission.shape)
+    last_forward, first_ahead, likelihood = np.empty_like(entering), np.empty_like(entering), 0.0
+    for first, last in pairwise(run_offsets(cuts[:-1] // _TOKENS_AT_ONCE).tolist()):
+        part, own = (slice(None), slice(first, last)), symbols[cuts[first] : cuts[last]]
+        inside = _Segments(model, own, cuts[first : last + 1] - cuts[first])
+        likelihood += inside.forward(entering[part], last_forward[part])
+        inside.backward(leaving[part], first_ahead[part], moves, emissions)
+    moves += last_forward[:, later - 1] @ first_ahead[:, later].T
+    starts = (entering * first_ahead)[:, number == 0].sum(axis=1, dtype=float)
+    return Hmm(starts, moves * model.transition, emissions), likelihood
+
+
+class _Segments:
+    """Forward-backward inside some segments, whose vectors at both ends are given."""
+
+    def __init__(self, model: Hmm, symbols: np.ndarray, offsets: np.ndarray) -> None:
+        self.model, (self.order, index, steps) = model, _by_step(offsets)
+        self.symbols, self.spans = symbols[index].astype(np.int64), list(pairwise(steps.tolist()))
+        self.saved: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def forward(self, entering: np.ndarray, last_forward: np.ndarray) -> float:
+        predicted, latest = entering[:, self.order], np.empty_like(entering)
+        scales = np.empty(len(self.symbols), np.float32)
+        for (first, last), (_, following) in pairwise([*self.spans, (0, len(self.symbols))]):
+            emitted = self.model.emission.take(self.symbols[first:last], axis=1)
+            here = predicted[:, : last - first] * emitted
+            scales[first:last] = scale = 1 / here.sum(axis=0)
+            here *= scale
+            emitted *= scale
+            self.saved.append((here, emitted))
+            latest[:, following - last : last - first] = here[:, following - last :]
+            predicted = self.model.transition.T @ here
+        last_forward[:, self.order] = latest
+        return -np.log(scales).sum(dtype=float)
+
+    def backward(
+        self, leaving: np.ndarray, first_ahead: np.ndarray, moves: np.ndarray, emissions: np.ndarray
+    ) -> None:
+        """Add to `moves`, which still lack the transition's own probability, and to `emissions`."""
+        leaving, ahead = leaving[:, self.order], leaving[:, :0]
+        posterior = np.empty((len(leaving), len(self.symbols)), np.float32)
+        for first, last in reversed(self.spans):
+            (here, emitted), going_on = self.saved.pop(), ahead.shape[1]
+            moves += here[:, :going_on] @ ahead.T
+            backward = self.model.transition @ ahead
+            if going_on < last - first:
+                ending = leaving[:, going_on : last - first]
+                backward = np.hstack([backward, ending / (ending * here[:, going_on:]).sum(axis=0)])
+            np.multiply(here, backward, out=posterior[:, first:last])
+            ahead = np.multiply(emitted, backward, out=emitted)
+        first_ahead[:, self.order] = ahead
+        for total, state in zip(emissions, posterior):
+            total += np.bincount(self.symbols, state, len(total))
+
+
+def _predictions(
+    model: Hmm, symbols: np.ndarray, offsets: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """The weights of the states at some places, given only the symbols before each."""
+    order, index, steps = _by_step(offsets)
+    sequence = np.searchsorted(offsets, places, "right") - 1
+    column, wanted = np.argsort(order)[sequence], defaultdict(list)
+    for place, step in enumerate((places - offsets[sequence]).tolist()):
+        wanted[step].append(place)
+    stepped, moving = symbols[index], np.ascontiguousarray(model.transition.T)
+    predicted = np.tile(model.start[:, None], len(order))
+    found = np.empty((len(predicted), len(places)), np.float32)
+    for step, (first, last) in enumerate(pairwise(steps.tolist())):
+        if step in wanted:
+            found[:, wanted[step]] = predicted[:, column[wanted[step]]]
+        joint = model.emission.take(stepped[first:last], axis=1)
+        joint *= predicted[:, : last - first]
+        joint /= joint.sum(axis=0)
+        predicted = moving @ joint
+    return found
 
 
 def _by_step(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

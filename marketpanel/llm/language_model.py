@@ -10,6 +10,7 @@ Words are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,6 +39,8 @@ from marketpanel.llm.texts import (
 from marketpanel.operators.joins import join_lookup
 from marketpanel.session import checkpoint_as_table, together
 
+log = logging.getLogger(__name__)
+
 # Every count is raised by this much, and each class has room for one unknown word.
 SMOOTHING = 0.5
 # Symbols are the classes of endings, then the end of a text, then the common words.
@@ -45,7 +48,7 @@ CLASSES = END = 4096
 BROADCAST_WORDS = 1_000_000
 
 _SYMBOL, _ENDING_BYTES = "<u2", 3
-_TEXT_SLICE_BYTES, _SYMBOL_SLICE_BYTES = 4 * 1024 * 1024, 512 * 1024
+_TEXT_SLICE_BYTES, _SYMBOL_SLICE_BYTES = 4 * 1024 * 1024, 6 * 1024 * 1024
 _PARTLY_SCORED = (
     "n_tokens long, n_known long, log_counts double, score double, "
     "rare array<struct<word: long, times: long>>"
@@ -56,13 +59,15 @@ _PARTLY_SCORED = (
 class Training:
     """The size of the model and of its training, which always reads every token.
 
-    Up to `common_words` words seen `min_count` times get their own symbols. To bound memory,
-    Baum-Welch takes a text in segments of `segment_tokens`; scoring never cuts one. Each state's
-    emissions start from `prior_tokens` tokens of the corpus at large, which curbs overfitting.
+    Up to `common_words` words seen `min_count` times get their own symbols. Baum-Welch counts
+    whole texts; `segment_tokens` only sets how often it saves its vectors. It stops once a pass
+    gains less than `tolerance` in log10 per token, or else warns after `iterations` passes. Each
+    state's emissions start from `prior_tokens` tokens of the corpus, which curbs overfitting.
     """
 
     states: int = 16
     iterations: int = 6
+    tolerance: float = 1e-3
     common_words: int = 16_384
     min_count: int = 10
     segment_tokens: int = 256
@@ -77,7 +82,8 @@ class Training:
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model. `vocabulary` has the `count` of every `word`, and `mass` is each symbol's
-    smoothed count. `texts`, `tokens` and `distinct_tokens` describe the training corpus."""
+    smoothed count. `texts`, `tokens` and `distinct_tokens` describe the training corpus.
+    `likelihoods` has the log10 likelihood per symbol that each pass started from."""
 
     hmm: Hmm
     common: np.ndarray
@@ -86,6 +92,8 @@ class LanguageModel:
     texts: int
     tokens: int
     distinct_tokens: int
+    likelihoods: list[float]
+    converged: bool
 
 
 def train(
@@ -113,9 +121,10 @@ def train(
         return binaries(*tokens.sequences(tokens.symbols(common)))
 
     symbols = sliced_function(to_symbols, "binary", _TEXT_SLICE_BYTES)("text").alias("symbols")
-    hmm = _baum_welch(checkpoint_as_table(texts.select(symbols)), mass / mass.sum(), training)
+    sequences = checkpoint_as_table(texts.select(symbols))
+    hmm, *course = _baum_welch(sequences, mass / mass.sum(), training)
     sizes = (n_texts, int(class_tokens.sum()) + n_texts, int(class_words.sum()) + (n_texts > 0))
-    return LanguageModel(hmm, common, mass, vocabulary.select("word", "count"), *sizes)
+    return LanguageModel(hmm, common, mass, vocabulary.select("word", "count"), *sizes, *course)
 
 
 def score(
@@ -132,6 +141,7 @@ def score(
 
     Every row gives one row, whatever its other columns hold, and equal texts get equal scores up
     to rounding. A null or empty text is just its end. Columns named like a result are replaced.
+    No rows give no rows.
     """
     least = _least_broadcast_count(model.vocabulary, broadcast_words)
     frequent = model.vocabulary.filter(F.col("count") >= least).toArrow().sort_by("word")
@@ -203,33 +213,43 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["word", "class", "count"])
 
 
-def _baum_welch(sequences: DataFrame, unigram: np.ndarray, training: Training) -> Hmm:
+def _baum_welch(
+    sequences: DataFrame, unigram: np.ndarray, training: Training
+) -> tuple[Hmm, list[float], bool]:
     """Start from states that differ at random and tend to last, so they soon pick up topics."""
     states, rng = training.states, np.random.default_rng(training.seed)
     moves = rng.lognormal(size=(states, states)) / states + 10 * np.eye(states)
     counts = Hmm(np.ones(states), moves, unigram * rng.lognormal(size=(states, len(unigram))))
-    for _ in range(training.iterations):
-        start, moves, emitted = _expect(sequences, _normalized(counts), training.segment_tokens)
+    likelihoods, converged = [], False
+    while not converged and len(likelihoods) < training.iterations:
+        expected, likelihood = _expect(sequences, _normalized(counts), training.segment_tokens)
+        start, moves, emitted = expected
         counts = Hmm(start + 0.1, moves + 0.1, emitted + training.prior_tokens * unigram)
-    return _normalized(counts)
+        likelihoods.append(float(likelihood / math.log(10) / max(emitted.sum(), 1)))
+        # The gains first grow, while the states come apart.
+        gains = np.diff(likelihoods[1:]).tolist()
+        converged = len(gains) > 1 and gains[-1] <= min(gains[-2], training.tolerance)
+    if not converged:
+        log.warning("the language model has not converged; log10 per symbol: %s", likelihoods)
+    return _normalized(counts), likelihoods, converged
 
 
 def _normalized(counts: Hmm) -> Hmm:
     return Hmm(*(part / part.sum(axis=-1, keepdims=True) for part in counts))
 
 
-def _expect(sequences: DataFrame, hmm: Hmm, segment_tokens: int) -> Hmm:
-    """Sum the expected counts within each partition, and then across them, column by column."""
+def _expect(sequences: DataFrame, hmm: Hmm, segment_tokens: int) -> tuple[Hmm, float]:
+    """Sum the counts and likelihood in each partition, and then across them, column by column."""
     states = len(hmm.start)
-    shape, names = (states, 1 + states + hmm.emission.shape[1]), [f"s{i}" for i in range(states)]
+    shape, names = (states, 2 + states + hmm.emission.shape[1]), [f"s{i}" for i in range(states)]
     shared = sequences.sparkSession.sparkContext.broadcast(tuple(hmm))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, model = np.zeros(shape), Hmm(*shared.value)
         for batch in batches:
             for part in slices(batch["symbols"], batch["symbols"], _SYMBOL_SLICE_BYTES):
-                counts = expected_counts(model, *values_of(part, _SYMBOL), segment_tokens)
-                total += np.column_stack(counts)
+                counts, fit = expected_counts(model, *values_of(part, _SYMBOL), segment_tokens)
+                total += np.column_stack([*counts, np.full(states, fit)])
         seen = np.flatnonzero(total.any(axis=0))
         yield pa.record_batch([seen, *total.astype(np.float32)[:, seen]], ["column", *names])
 
@@ -238,7 +258,7 @@ def _expect(sequences: DataFrame, hmm: Hmm, segment_tokens: int) -> Hmm:
     shared.destroy()
     total = np.zeros(shape)
     total[:, column.to_numpy()] = [state.to_numpy() for state in sums]
-    return Hmm(total[:, 0], total[:, 1 : 1 + states], total[:, 1 + states :])
+    return Hmm(total[:, 0], total[:, 1 : 1 + states], total[:, 1 + states : -1]), total[0, -1]
 
 
 def _least_broadcast_count(vocabulary: DataFrame, most_words: int) -> int:

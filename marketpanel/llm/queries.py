@@ -99,7 +99,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a language model of four fifths of them."""
     docs = _texts(spark, folder).withColumn("held_out", _held_out(folds=5, remainder=1))
-    return language_model.score(docs, language_model.train(docs.filter("NOT held_out")))
+    model = language_model.train(docs.filter("NOT held_out"))
+    return language_model.score(docs, model).withColumn("converged", F.lit(model.converged))
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +108,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = on_all_cores(read_table(spark, folder, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judged_by_rules(docs, read_table(spark, folder, "labels"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules", "certified")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,5 +160,6 @@ def _held_out(folds: int, remainder: int) -> Column:
 
 
 def _predictions(scored: DataFrame, held_out: Column, cutoff: float) -> DataFrame:
+    """A score exactly at the cutoff is predicted as 1."""
     predicted = (F.col("score") >= cutoff).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

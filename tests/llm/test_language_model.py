@@ -4,11 +4,13 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from marketpanel.llm import language_model
+from marketpanel.llm import hmm, language_model
 from marketpanel.llm.hmm import Hmm, expected_counts, log10_likelihoods
-from marketpanel.llm.language_model import CLASSES, Training
+from marketpanel.llm.language_model import CLASSES, END, Training
+from marketpanel.llm.texts import hashes
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, with_clashes, words_of
 
 
@@ -31,9 +33,45 @@ def test_likelihoods_and_counts_equal_sums_over_all_paths():
                     part[cell] += chance / totals[-1]
     flat = np.concatenate(sequences), np.array([0, 1, 6, 8, 13])
     assert log10_likelihoods(model, *flat) == pytest.approx(np.log10(totals))
-    for found, expected in zip(expected_counts(model, *flat, 5), counts):
-        assert found == pytest.approx(expected, rel=1e-4)
-    assert expected_counts(model, *flat, 2).emission.sum(axis=0) == pytest.approx([4, 3, 3, 3])
+    for segment in (1, 2, 3, 5):
+        found, likelihood = expected_counts(model, *flat, segment)
+        assert likelihood == pytest.approx(np.log(totals).sum(), rel=1e-5)
+        for part, expected in zip(found, counts):
+            assert part == pytest.approx(expected, rel=1e-4)
+
+
+def test_counts_of_long_sequences_are_the_same_for_every_segment_length(monkeypatch):
+    rng = np.random.default_rng(2)
+    lasting = 0.9 * np.eye(4) + 0.1 * rng.dirichlet([1] * 4, 4)
+    model = Hmm(rng.dirichlet([1] * 4), lasting, rng.dirichlet([5] * 9, 4))
+    flat = rng.integers(0, 9, 3000), np.array([0, 1, 700, 764, 2999, 3000])
+    whole, _ = expected_counts(model, *flat, 3000)
+    monkeypatch.setattr(hmm, "_TOKENS_AT_ONCE", 500)
+    for segment in (7, 64):
+        for part, expected in zip(expected_counts(model, *flat, segment)[0], whole):
+            assert part == pytest.approx(expected, rel=1e-4)
+
+
+def test_training_ignores_partitions_and_scores_equal_the_plain_recursion(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(rng.choice(["abc", "cde"]), k=40)) for _ in range(40)]
+    settings = {"states": 3, "iterations": 2, "min_count": 1, "prior_tokens": 1.0}
+    whole, cut = (
+        language_model.train(
+            documents(spark, enumerate(texts), parts), Training(segment_tokens=segment, **settings)
+        )
+        for parts, segment in ((1, 256), (5, 3))
+    )
+    assert not cut.converged and cut.likelihoods == pytest.approx(sorted(whole.likelihoods))
+    for part, expected in zip(cut.hmm, whole.hmm):
+        assert part == pytest.approx(expected, rel=1e-4)
+
+    words, weights = texts[0].split(), cut.hmm.start
+    places = np.searchsorted(cut.common, hashes(pa.array(words, pa.binary())).view(np.int64))
+    for symbol in [*(END + 1 + places), END]:
+        weights = (weights * cut.hmm.emission[:, symbol]) @ cut.hmm.transition
+    scored = language_model.score(documents(spark, [(0, texts[0])]), cut).first()
+    assert scored.score == pytest.approx(np.log10(weights.sum()))
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 60])
