@@ -18,7 +18,9 @@ _PLAIN_MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 _GZIP_BITS = 31
 _VERSION = re.compile(rb"WARC/1\.\d\r\n")
 _FOLDING = re.compile(r"\r\n[ \t]+")
-_FIRST_READ = 4096
+_FIELD = re.compile(rb"[ \t]|[^\0- :]+:")
+_LENGTH = re.compile(rb"content-length:[ \t]*([0-9]{1,18})[ \t]*", re.IGNORECASE)
+_FIRST_READ, _USUAL_LINE = 4096, 128
 
 
 class Record(NamedTuple):
@@ -34,7 +36,10 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, colon, rest = path.partition(":/")
     if not colon or scheme == "file":
         return fs.LocalFileSystem(), f"/{rest.lstrip('/')}" if colon else path
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{quote(rest, '/:@')}")
+    try:
+        return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:/{quote(rest, '/:@')}")
+    except pa.ArrowInvalid as failure:
+        raise ValueError(f"archives are opened with PyArrow, which cannot reach {path}") from failure
 
 
 def gzip_member(record: bytes, level: int) -> bytes:
@@ -56,6 +61,8 @@ class ByteRange:
         self.file, self.size, self.start, self.end = file, file.size(), start, end
         self.compressed = compressed
         self.buffer = file.read_at(min(end + _FIRST_READ, self.size) - start, start)
+        # For each header line seen: where the block after it starts, and its length if one follows.
+        self._rest: dict[int, tuple[int | None, int | None]] = {}
 
     def magic_offsets(self) -> Iterator[int]:
         """Every offset that looks like the start of a record, be it inside a payload."""
@@ -67,23 +74,58 @@ class ByteRange:
         """The record at `offset`, or None unless a whole, well-formed one starts there."""
         return self._member_at(offset) if self.compressed else self._plain_at(offset)
 
+    def successor_at(self, offset: int) -> int | None:
+        """Where that record ends. In a plain archive, its block is not read."""
+        if self.compressed:
+            return (record := self._member_at(offset)) and record.successor
+        return (block := self._plain_block(offset)) and block[1] + len(RECORD_END)
+
     def _read(self, offset: int, length: int) -> bytes:
         length, at = min(length, self.size - offset), offset - self.start
         if at + length <= len(self.buffer):
             return self.buffer[at : at + length]
         return self.file.read_at(length, offset)
 
-    def _plain_at(self, offset: int) -> Record | None:
-        head = self._read(offset, _FIRST_READ)
-        while _VERSION.match(head) and RECORD_END not in head and offset + len(head) < self.size:
-            head = self._read(offset, 4 * len(head))
-        if not (parsed := _parse_head(head)):
+    def _line(self, offset: int) -> bytes | None:
+        length = _USUAL_LINE
+        while (end := (data := self._read(offset, length)).find(b"\r\n")) < 0:
+            if len(data) < length:
+                return None
+            length *= 4
+        return data[:end]
+
+    def _block_after(self, offset: int) -> tuple[int | None, int | None]:
+        """The start and length of the block behind the header lines from `offset` on.
+
+        The first malformed line ends the search, and no line is read twice, however many false
+        starts inside a payload share it.
+        """
+        lines = []
+        while offset not in self._rest and (line := self._line(offset)) and _FIELD.match(line):
+            lines.append((offset, _LENGTH.fullmatch(line)))
+            offset += len(line) + 2
+        start, length = self._rest.get(offset) or (offset + 2 if line == b"" else None, None)
+        for offset, declared in reversed(lines):
+            if length is None and declared:
+                length = int(declared[1])
+            self._rest[offset] = start, length
+        return start, length
+
+    def _plain_block(self, offset: int) -> tuple[int, int] | None:
+        if not (version := _VERSION.match(self._read(offset, _USUAL_LINE))):
             return None
-        headers, start, end = parsed
-        successor = offset + end + len(RECORD_END)
-        if successor > self.size or self._read(offset + end, len(RECORD_END)) != RECORD_END:
+        start, length = self._block_after(offset + version.end())
+        if start is None or length is None or start + length > self.size:
             return None
-        return Record(headers, self._read(offset + start, end - start), successor)
+        is_closed = self._read(start + length, len(RECORD_END)) == RECORD_END
+        return (start, start + length) if is_closed else None
+
+    def _plain_at(self, offset: int) -> Record | None:
+        if not (block := self._plain_block(offset)):
+            return None
+        start, end = block
+        parsed = _parse_head(self._read(offset, start - offset))
+        return parsed and Record(parsed[0], self._read(start, end - start), end + len(RECORD_END))
 
     def _member_at(self, offset: int) -> Record | None:
         unpacker, parts, at = zlib.decompressobj(_GZIP_BITS), [], offset
@@ -94,6 +136,8 @@ class ByteRange:
                 parts.append(unpacker.decompress(chunk))
             except zlib.error:
                 return None
+            if not _VERSION.match(parts[0]):
+                return None
         content = b"".join(parts)
         if not unpacker.eof or not (parsed := _parse_head(content)):
             return None

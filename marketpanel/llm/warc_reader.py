@@ -98,9 +98,9 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for path, start, end in _rows(batches):
         with open_range(path, start, end) as part:
-            parsed = ((offset, part.record_at(offset)) for offset in part.magic_offsets())
+            parsed = ((offset, part.successor_at(offset)) for offset in part.magic_offsets())
             links = {0: 0} if start == 0 else {}
-            links |= {offset: record.successor for offset, record in parsed if record}
+            links |= {offset: successor for offset, successor in parsed if successor}
         offsets, successors = np.array(list(links.items()), np.int64).reshape(-1, 2).T
         ahead = np.searchsorted(offsets, successors).clip(max=len(offsets) - 1)
         last = np.where(offsets[ahead] == successors, ahead, np.arange(len(offsets)))

@@ -43,7 +43,10 @@ def write_archives(
     Null html is an empty payload, a null url is about:blank, and a null id sorts last and is left
     out of the header. Repeated rows give equal records. Payloads of any length are written whole.
     Other columns are ignored, and no rows give no archives.
+
+    Tasks write with PyArrow and its credentials. A folder that it cannot reach is refused at once.
     """
+    locate(folder)
     if Files(pages.sparkSession, folder).names(folder):
         raise FileExistsError(f"{folder} is not empty")
     bound_batches(pages.sparkSession)

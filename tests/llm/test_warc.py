@@ -1,12 +1,14 @@
 import gzip
 import hashlib
 import random
+import time
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
+from marketpanel.llm.warc_format import open_range
 from marketpanel.llm.warc_reader import list_archives, page_index, read_records
 from marketpanel.llm.warc_writer import write_archives
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
@@ -90,3 +92,24 @@ def test_a_task_that_fails_halfway_leaves_no_extra_records(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     archives = write_archives(spark.createDataFrame([], PAGES), str(tmp_path))
     assert archives.count() == page_index(read_records(archives)).count() == 0
+
+
+@pytest.mark.parametrize("suffix", ["warc", "warc.gz"])
+def test_a_megabyte_of_false_starts_is_scanned_in_seconds(tmp_path, suffix):
+    # Payloads made up to look like the starts of records.
+    starts = [b"WARC/1.0\r\n", b"A: WARC/1.0\r\n", b"WARC/1.0\r\nContent-Length: 359996\r\n\r\n"]
+    blocks = [start * (10**6 // len(start)) for start in [*starts, b"\x1f\x8b\x08\x08name"]]
+    pack = (lambda data: gzip.compress(data, 0)) if suffix.endswith("gz") else bytes
+    path = tmp_path / f"hostile.{suffix}"
+    size, began = path.write_bytes(b"".join(pack(record(b)) for b in blocks)), time.process_time()
+    with open_range(str(path), 0, size) as part:
+        successors, offset = {at: part.successor_at(at) for at in part.magic_offsets()}, 0
+        for block in blocks:
+            assert part.record_at(offset).block == block
+            offset = successors[offset]
+    assert offset == size and time.process_time() - began < 10
+
+
+def test_a_folder_that_tasks_could_not_open_is_refused_at_once(spark):
+    with pytest.raises(ValueError, match="cannot reach"):
+        write_archives(spark.createDataFrame([], PAGES), "wasbs://box@account/archives")
