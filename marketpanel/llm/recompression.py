@@ -59,7 +59,8 @@ def stretches(word_hashes: np.ndarray, offsets: np.ndarray, window: int) -> Stre
     """Divide all windows of the texts by their anchor, which is equal for equal windows.
 
     A window's anchor is its interior top-level symbol with the smallest name, the leftmost on a
-    tie. A window without one, as inside a long run, is its own anchor.
+    tie. A window without one, as inside a long run, is its own anchor. Names come from another
+    hash, so they expose different windows whose anchors happen to collide.
     """
     starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - window + 1, 0))
     symbols = recompress(word_hashes, rounds_for(window))
@@ -71,8 +72,8 @@ def stretches(word_hashes: np.ndarray, offsets: np.ndarray, window: int) -> Stre
 
     bounds, prints = run_offsets(chosen), Fingerprints(word_hashes)
     start, count, chosen = starts[bounds[:-1]], np.diff(bounds), chosen[bounds[:-1]]
-    name = prints.of(start, start + count + window - 1)
-    anchor, inner = name.copy(), chosen[chosen >= 0]
+    name = Fingerprints(word_hashes, seed=1).of(start, start + count + window - 1)
+    anchor, inner = prints.of(start, start + window), chosen[chosen >= 0]
     anchor[chosen >= 0] = symbols.names[inner] ^ prints.of(symbols.start[inner], symbols.end[inner])
     return Stretches(start, count, anchor, name)
 

@@ -5,10 +5,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marketpanel.llm import substring_dedup
+from marketpanel.llm import recompression, substring_dedup
 from marketpanel.llm.arrays import mix, offsets_of, ranges
 from marketpanel.llm.recompression import stretches
 from marketpanel.llm.substring_dedup import DOCUMENTS_PER_ANCHOR, remove_repeats
+from marketpanel.llm.texts import Fingerprints
 from tests.llm.corpus import ODD_TEXTS, documents, random_words, with_clashes, words_of
 
 
@@ -113,3 +114,15 @@ def test_repeated_and_null_ids_and_clashing_columns(spark):
     assert [(row.doc_id, row.n_removed) for row in found][:4] == [(1, 0), (1, 0), (2, 0), (2, 3)]
     assert found[-1][:7] == (None, "x\n\ny", "mine", "mine", "mine", "mine", 5)
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_windows_whose_anchors_collide_are_not_taken_for_repeats(spark, monkeypatch):
+    class Colliding(Fingerprints):
+        def __init__(self, word_hashes, seed=0):
+            super().__init__(word_hashes * np.uint64(seed), seed)
+
+    monkeypatch.setattr(recompression, "Fingerprints", Colliding)
+    monkeypatch.setattr(substring_dedup, "Fingerprints", Colliding)
+    runs = [f"{word} " * 20 for word in ("ka", "lo", "mi", "ka")]
+    cut = sorted(remove_repeats(documents(spark, enumerate(runs), 2)).collect())
+    assert [row.n_removed for row in cut] == [0, 0, 0, 20]
