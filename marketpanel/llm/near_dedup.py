@@ -10,6 +10,9 @@ Pairs are never rows. They are compared inside tiles of two bounded blocks, in t
    connects even a huge family of copies.
 2. Groups that still span several components compare all pairs that could join two of them.
    Signatures go first, and texts follow only for the documents that have a candidate.
+
+Pages made from one template crowd the same keys without being near copies. So before the second
+pass, crowded groups shed the documents that have too many shingles of their own for any link.
 """
 
 from __future__ import annotations
@@ -23,8 +26,16 @@ from pyspark.sql import functions as F
 
 from marketpanel.llm.components import LINKS, connected_components, star_links
 from marketpanel.llm.frames import hash_bucket, unused_name, whole_text, with_fields
-from marketpanel.llm.minhash import BOTH_SIDES, CHUNK_SYMBOLS, SKETCH, Similarity, Tile, sketch
-from marketpanel.llm.texts import sliced_function
+from marketpanel.llm.minhash import (
+    BOTH_SIDES,
+    CHUNK_SYMBOLS,
+    SKETCH,
+    Similarity,
+    Tile,
+    shingle_sets,
+    sketch,
+)
+from marketpanel.llm.texts import lists_of, sliced_function
 from marketpanel.operators.joins import having_keys, join_lookup
 from marketpanel.session import checkpoint_as_table
 
@@ -71,7 +82,9 @@ def near_duplicates(
     candidates = having_keys(texts, seats, ["id"]).distinct()
     candidates = checkpoint_as_table(with_fields(candidates, sketched).drop("set_key"))
     early = connected_components(_confirm(_first_tiles(seats), candidates, similarity))
-    tiles = _remaining_tiles(members, _with_component(seats, early), block_shingles)
+    seats = _with_component(seats, early)
+    members = _thinned(members, seats, candidates, similarity, block_shingles / _FIRST_PASS_SPLIT)
+    tiles = _remaining_tiles(members, seats, block_shingles)
     late = _confirm(_narrow(tiles, candidates, similarity), candidates, similarity)
 
     components = connected_components(early.union(late).union(copies.select("id", "root")))
@@ -148,6 +161,39 @@ def _first_tiles(seats: DataFrame) -> DataFrame:
     return placed.select(columns).toDF(*_TILE, "side", "id", "component")
 
 
+def _thinned(
+    members: DataFrame, seats: DataFrame, candidates: DataFrame, similarity: Similarity, load: float
+) -> DataFrame:
+    """The members without those that provably link with no one in their group.
+
+    The crowd is all members of crowded groups. A link within it needs `percent` of a text's
+    shingles to occur in another of its texts.
+    """
+    parts = members.join(seats.select("id", "component"), "id").groupBy("pivot")
+    crowded = parts.agg(F.count_distinct("component").alias("parts"))
+    crowded = checkpoint_as_table(crowded.filter(F.col("parts") > load / _LEAST_LOAD))
+    if crowded.isEmpty():
+        return members
+    crowding = join_lookup(members, crowded, ["pivot"]).select("id").distinct()
+    crowd = having_keys(candidates, crowding, ["id"])
+
+    def listed(texts: pa.Array) -> pa.Array:
+        shingles, offsets = shingle_sets(texts, similarity.shingle_words)
+        return lists_of(shingles.view("int64"), offsets)
+
+    shingle = F.explode(sliced_function(listed, "array<long>")("text")).alias("shingle")
+    owners = crowd.select("id", shingle).groupBy("shingle").agg(F.min("id"), F.max("id"))
+    own = owners.toDF("shingle", "id", "last").filter("id = last").groupBy("id").count()
+    # The texts of a repeated id can share no more than all their shingles that are not its own.
+    sizes = crowd.groupBy("id").agg(F.sum("n_shingles"), F.min("n_shingles"))
+    sized = sizes.toDF("id", "total", "fewest").join(own, "id", "left").fillna(0)
+    alone = F.expr(f"100 * (total - count) < {similarity.percent} * fewest").alias("alone")
+    judged = checkpoint_as_table(members.join(sized.select("id", alone), "id", "left"))
+    mixed = judged.filter("alone IS NULL").groupBy("pivot").agg(F.count("*").alias("outsiders"))
+    judged = join_lookup(judged, mixed, ["pivot"], "left")
+    return judged.filter("outsiders > 0 OR NOT alone").select("pivot", "id")
+
+
 def _remaining_tiles(members: DataFrame, seats: DataFrame, block_shingles: int) -> DataFrame:
     """In each unsettled group, every block outside its largest component with every block."""
     seat = F.struct("home", "block").alias("seat")

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from marketpanel.llm import near_dedup
 from marketpanel.llm.minhash import CHUNK_SYMBOLS, Similarity, sketch
 from marketpanel.llm.near_dedup import drop_near_duplicates, index_keys, near_duplicates
 from tests.helpers import plan_of
@@ -97,3 +98,20 @@ def test_texts_are_passed_over_twice_only_if_an_id_repeats(spark, without_id):
     kept = drop_near_duplicates(documents(spark, rows))
     assert ("Union" in plan_of(kept)) == (without_id > 1)
     assert sorted(kept.collect(), key=lambda row: row.doc_id or 0) == [rows[3], rows[0], rows[2]]
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    narrow, compared = near_dedup._narrow, []
+
+    def watched(tiles, *rest):
+        sizes = tiles.groupBy("pivot", "low", "high").count().collect()
+        compared.append(sum(row["count"] ** 2 / 2 for row in sizes))
+        return narrow(tiles, *rest)
+
+    monkeypatch.setattr(near_dedup, "_narrow", watched)
+    template = " ".join(f"t{number}" for number in range(84))
+    texts = [f"{template} {' '.join(f'{page}-{n}' for n in range(18))}" for page in range(3000)]
+    texts += [f"{text} more" for text in texts[:30]]
+    found = near_duplicates(documents(spark, enumerate(texts)), Similarity(3, 85)).collect()
+    assert [row.component_id for row in sorted(found)] == [*range(3000), *range(30)]
+    assert compared[0] < 0.01 * 3000**2 / 2
