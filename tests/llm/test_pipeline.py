@@ -1,6 +1,10 @@
 import random
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from marketpanel.llm import bpe
+from marketpanel.llm.queries import TOKENIZER
 from marketpanel.session import checkpoint_as_table
 from tests.llm.corpus import ODD_TEXTS, junk, prose, with_clashes, words_of
 
@@ -59,3 +63,13 @@ def test_each_stage_takes_odd_rows_without_labels(spark, tmp_path):
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_very_long_text_passes_through_every_stage_whole(spark, tmp_path):
+    rng = random.Random(2)
+    long, short = prose(rng, 15_000), prose(rng)
+    write_tables(spark, tmp_path, enumerate([long, f"{long} More.", short, None]), [])
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length")
+    tokenizer = Tokenizer.from_file(bpe.tokenizer_file(TOKENIZER))
+    tokens = [len(tokenizer.encode(text, add_special_tokens=False)) + 1 for text in (long, short)]
+    assert sorted(pieces.collect()) == [(0, tokens[0]), (2, tokens[1])]
