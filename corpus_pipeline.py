@@ -29,7 +29,7 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop what the quality rules reject, null and empty texts among it.
 
     The rules are calibrated per language on `labels`. Repeated rows and null ids are judged like
-    any others.
+    any others, and a text of any length on all its words.
     """
     judged = judged_by_rules(_boxed(docs, "lang"), read_table(spark, sf_dir, "labels"))
     return _unboxed(judged.filter("kept"))
@@ -39,7 +39,8 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop what the quality classifier scores below MIN_QUALITY, null and empty texts among it.
 
     It learns from the labelled documents of the source table, since the rules leave few bad ones
-    to learn from. Without labels it keeps every text with a word. Repeated rows are each judged.
+    to learn from. Without labels it keeps every text with a word. Repeated rows are each judged,
+    and a text of any length on all its lines.
     """
     source = on_all_cores(read_table(spark, sf_dir, "documents"))
     examples = training_examples(source, read_table(spark, sf_dir, "labels"), "quality")
@@ -51,6 +52,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Of documents linked by 80% of their five-word shingles, keep the smallest id.
 
     Rows with equal id and text leave one. Null ids and texts without words link with nothing.
+    Texts of any length are compared on all their shingles.
     """
     return drop_near_duplicates(on_all_cores(docs))
 
@@ -59,7 +61,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut every 20-word window that occurs earlier, and bring `n_chars` up to date.
 
     A document that loses all its words goes. One that loses none, be it null or empty, stays as
-    it is. Null ids count as latest, and repeated rows are cut alike.
+    it is. Null ids count as latest, and repeated rows are cut alike. Long texts are searched whole.
     """
     cut = remove_repeats(_boxed(docs)).filter("n_removed = 0 OR n_removed < n_words")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -67,7 +69,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences. A null or empty text is just its end token."""
+    """Place every row's tokens in sequences. A null or empty text is just its end token.
+
+    A text longer than a sequence is cut into pieces, and all of them are placed.
+    """
     return packing_plan(on_all_cores(docs))
 
 
