@@ -126,7 +126,7 @@ class DualTraversal:
         return nodes
 
     def _visit(self, rivals: np.ndarray, nodes: np.ndarray) -> list[tuple[np.ndarray, int]]:
-        """Settle what the radii allow, and give each node with the rivals that it must still meet."""
+        """Settle what the radii allow, and give each node with the rivals it must still meet."""
         single, pending = self.b.size[nodes] == 1, []
         for points in _blocks(nodes[single]):
             self._meet_points(rivals, points)
@@ -139,7 +139,8 @@ class DualTraversal:
         apart = np.sqrt(np.maximum(2 - 2 * self._cosines(rivals, balls).T, 0))
         spread = a.radius[rivals] + b.radius[own]
         # Within one tree, a pair is found from the side of its later point.
-        near = (apart - spread <= self.reach + SLACK) & (a.start[rivals] < b.start[own] + b.size[own])
+        near = a.start[rivals] < b.start[own] + b.size[own]
+        near &= apart - spread <= self.reach + SLACK
         separate = a.start[rivals] + a.size[rivals] <= b.start[own]
         whole = (apart + spread < self.reach - SLACK) & (separate | (rivals == own))
         rows, columns = np.nonzero(whole)

@@ -176,7 +176,8 @@ def _traverse(points: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFra
 
     def traverse(cells: tuple, rows: pa.Table) -> pa.Table:
         # A fixed order gives a cell the same tree whenever its task runs.
-        sides = [rows.filter(pc.equal(rows["cell"], c)).sort_by("key") for c in dict.fromkeys(cells)]
+        rows = rows.sort_by("key")
+        sides = [rows.filter(pc.equal(rows["cell"], cell)) for cell in dict.fromkeys(cells)]
         links = roots = np.zeros(len(rows), np.int64)
         if all(map(len, sides)):
             orders, trees = zip(*(cover_tree.build(_unit_rows(side)) for side in sides))

@@ -77,7 +77,7 @@ def apply_rules(
     """Add the columns of `text_counts`, `base_failed`, `failed_rules`, `certified` and `kept`.
 
     A document is kept unless it fails the base rule or a signal exceeds its stratum's cutoff; a
-    signal equal to the cutoff passes. Unless its stratum is `certified`, only the base rule applies.
+    signal equal to the cutoff passes. If no cutoffs are `certified`, only the base rule applies.
 
     Every row gives one row, judged on its whole text. A null or empty text has no words and fails
     the base rule. Other columns pass through, and those named like a result are replaced. No rows

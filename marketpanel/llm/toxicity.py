@@ -218,7 +218,7 @@ def _choose_features(examples: DataFrame, training: Training) -> np.ndarray:
     telling = counts.filter(likelier & (evidence >= _MIN_EVIDENCE))
     chosen = telling.limit(training.max_features + 1).toArrow()["feature"].to_numpy()
     if len(chosen) > training.max_features:
-        raise ValueError(f"over {training.max_features} terms tell for toxicity; raise max_features")
+        raise ValueError(f"over {training.max_features} terms are telling; raise max_features")
     named = " ".join(term for kind in training.identity_terms for term in kind)
     return np.union1d(chosen.view(np.uint64), _terms(pa.array([named]))[2])
 

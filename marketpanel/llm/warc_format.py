@@ -39,7 +39,7 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     try:
         return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:/{quote(rest, '/:@')}")
     except pa.ArrowInvalid as failure:
-        raise ValueError(f"archives are opened with PyArrow, which cannot reach {path}") from failure
+        raise ValueError(f"PyArrow opens the archives, and cannot reach {path}") from failure
 
 
 def gzip_member(record: bytes, level: int) -> bytes:

@@ -86,7 +86,8 @@ def harmless(rng):
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
-    phrases = ["".join(personal(rng)[::2]) for _ in range(400)] + [harmless(rng) for _ in range(800)]
+    phrases = ["".join(personal(rng)[::2]) for _ in range(400)]
+    phrases += [harmless(rng) for _ in range(800)]
     phrases += [f"Absender: {listed_name(rng)}" for _ in range(60)]
     phrases += [f"Absender: {unlisted_name(rng).split()[0]} Weber" for _ in range(60)]
     texts = [f"{prose(rng, 1)} so {phrase}, {prose(rng, 1).lower()}" for phrase in phrases]
@@ -99,8 +100,8 @@ def spans_of(spark, model, texts):
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark, model):
     rng = random.Random(2)
-    parts = [*"0129 -.+@()_aé😀\n", "255.", "256", "0007.", "1.2.3.4", "a@b.c", "+49 30 ", "4111" * 2]
-    parts += ["4111 1111 1111 1111", "378282246310005", "+1 (555) 010-9999"]
+    parts = [*"0129 -.+@()_aé😀\n", "255.", "256", "0007.", "1.2.3.4", "a@b.c", "+49 30 "]
+    parts += ["4111" * 2, "4111 1111 1111 1111", "378282246310005", "+1 (555) 010-9999"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(3000)]
     expected = list(map(base_by_hand, texts))
     assert min(Counter(span[0] for spans in expected for span in spans).values()) > 300
@@ -149,15 +150,16 @@ def test_accuracies_equal_plain_expectation_maximisation_and_the_truth(spark):
 
 
 def test_odd_rows_and_hostile_long_texts(spark, model):
-    hostile = ["a" * 10**6 + "@", "1" * 10**6, "1-" * 300_000, "x@y" + ".z" * 300_000, "Ab " * 50_000]
-    texts = [*ODD_TEXTS, *hostile, "é 1.2.3.4 " * 50_000, "a@b.c", "a@b.c"]
+    hostile = ["a" * 10**6 + "@", "1" * 10**6, "1-" * 300_000, "x@y" + ".z" * 300_000]
+    texts = [*ODD_TEXTS, *hostile, "Ab " * 50_000, "é 1.2.3.4 " * 50_000, "a@b.c", "a@b.c"]
     docs = with_clashes(documents(spark, [(None, text) for text in texts]), "spans", "fields")
     annotated = model.annotate(docs)
     assert not re.search("Python|Arrow|Exchange", plan_of(annotated, "simple").split("Scan")[0])
     *rest, many, first, second = annotated.collect()
     assert [len(row.spans) for row in rest] == [0] * (len(ODD_TEXTS) + 3) + [1, 0]
     assert [span.start for span in many.spans] == list(range(2, 500_000, 10))
-    assert first == second and first.fields == "mine" and first.spans[0][:4] == ("email", 0, 5, True)
+    assert first == second and first.fields == "mine"
+    assert first.spans[0][:4] == ("email", 0, 5, True)
 
 
 def test_redaction_masks_every_span_and_nothing_else(spark, model):

@@ -2,12 +2,15 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marketpanel.llm import quality_classifier
 from marketpanel.llm.chain_crf import Chains, Marginals
 from marketpanel.llm.labels import bounded_sample, distinct_examples, labelled_texts
+from marketpanel.llm.line_features import line_features
+from marketpanel.llm.optimize import NotConverged, minimize
 from tests.llm.corpus import ODD_TEXTS, documents, junk, prose, with_clashes
 
 EXAMPLES = "text string, label int"
@@ -88,3 +91,24 @@ def test_labels_beyond_their_bound_are_drawn_by_id(spark):
     rows = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text", "1 AS quality")
     drawn = [labelled_texts(rows, rows, "quality", max_labels=n).count() for n in (1000, 5000)]
     assert drawn == [pytest.approx(1000, rel=0.1), 5000]
+
+
+def test_a_score_equals_the_sum_over_all_labellings_of_its_lines(spark, model):
+    rng = random.Random(7)
+    lines = [prose(rng, 1), junk(rng, 1), prose(rng, 1), "ka lo", junk(rng, 1)]
+    own, lengths, _ = line_features(pa.array(["\n".join(lines)]))
+    around = [own[[at, max(at - 1, 0), min(at + 1, 4)]].ravel() for at in range(5)]
+    labels = np.array(list(product([0, 1], repeat=5)))
+    agreeing = (labels[:, 1:] == labels[:, :-1]).sum(axis=1)
+    mass = np.exp(labels @ (around @ model.weights + model.bias) + model.coupling * agreeing)
+    scored = model.score(documents(spark, [(1, "\n".join(lines))])).first()
+    assert scored.score == pytest.approx(np.average(labels @ lengths / lengths.sum(), weights=mass))
+
+
+def test_a_fit_that_runs_out_of_steps_says_so():
+    def bowl(point):
+        return (point**4).sum(), 4 * point**3
+
+    with pytest.raises(NotConverged):
+        minimize(bowl, np.arange(1.0, 9.0), max_steps=3)
+    assert np.abs(minimize(bowl, np.arange(1.0, 9.0))).max() < 0.1

@@ -14,6 +14,7 @@ from marketpanel.operators import joins
 from marketpanel.session import together
 from tests.helpers import database, values
 from tests.llm.test_packing import sequences_of
+from tests.llm.test_pii import BASE, base_by_hand
 from tests.llm.test_quality_rules import counts_by_hand
 
 QUERIES = [
@@ -81,6 +82,24 @@ def test_rule_counts(spark, sample_dir, texts):
     assert [list(row[1:7]) for row in rows] == list(map(counts_by_hand, texts))
 
 
+def test_personal_data(spark, sample_dir, texts):
+    rows = sorted(queries.personal_data(spark, sample_dir).collect())
+    for row, text in zip(rows, texts, strict=True):
+        base = base_by_hand(text)
+        listed = [":".join(map(str, span)) for span in base]
+        counts = [sum(span[0] == kind for span in base) for kind in BASE]
+        assert row[1:6] == (*counts, sha256(",".join(listed)))
+        assert set(listed) <= set(row.spans.split(","))
+        assert ("secret" in row.spans) >= ('token = "' in text)
+        assert bool(row.spans) <= any(map(str.isdigit, text))
+
+
+def test_a_score_exactly_at_the_cutoff_is_predicted(spark):
+    scored = spark.createDataFrame([(1, 0.7), (2, 0.6999999)], "doc_id long, score double")
+    predicted = queries._predictions(scored, scored.doc_id > 0, queries.MIN_TOXICITY)
+    assert values(predicted, "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
 def test_rules_keep_good_documents_and_reject_junk(spark, large_sample_dir):
     judged = with_labels(queries.rule_verdicts(spark, large_sample_dir), large_sample_dir)
     kept = judged[~judged.base_failed].groupby("quality").kept.mean()

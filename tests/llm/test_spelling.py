@@ -53,8 +53,9 @@ def test_a_dense_vocabulary_equals_all_pairs(spark, spelled_out):
 
 
 def test_chains_ties_and_doubled_letters(spark):
-    counts = {"Letter": 625, "better": 625, "setter": 125, "settler": 25, "setler": 5, "settlerr": 5}
-    texts = [f"{word}, " * times for word, times in {**counts, "letters": 4, "otter": 9}.items()]
+    counts = {"Letter": 625, "better": 625, "setter": 125, "settler": 25, "setler": 5}
+    counts |= {"settlerr": 5, "letters": 4, "otter": 9}
+    texts = [f"{word}, " * times for word, times in counts.items()]
     assert grouped(spark, texts) == [
         ("better", None, "better", 625, 2, None),
         ("letter", None, "letter", 625, 2, None),

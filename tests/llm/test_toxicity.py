@@ -88,7 +88,7 @@ def features_by_hand(text):
 
 def test_scores_equal_a_plain_sum_over_terms_and_stems(spark, model):
     rng, weight = random.Random(3), dict(zip(model.features.tolist(), model.weights))
-    texts = [f"{prose(rng)} {' '.join(rng.choices([*INSULTS, *GROUPS], k=n % 3))}" for n in range(30)]
+    texts = [" ".join([prose(rng), *rng.choices([*INSULTS, *GROUPS], k=n % 3)]) for n in range(30)]
     texts.append("Nitwit nitwit, nitwits/nitwitted-nitwitty")
     found = [features_by_hand(text).items() for text in texts]
     logits = [model.bias + sum(weight.get(key, 0) * n for key, n in each) for each in found]
@@ -98,10 +98,10 @@ def test_scores_equal_a_plain_sum_over_terms_and_stems(spark, model):
 def test_the_fit_minimizes_the_penalized_loss_as_written_out():
     rows = [([0], 1)] * 5 + [([0, 2], 1)] * 3 + [([2], 1), ([1], 0), ([0], 0)] + [([], 0)] * 9
     present, labels = zip(*rows)
-    sample = pa.table({"present": present, "label": labels, "weight": [1.0] * 20, "ticket": range(20)})
+    columns = {"present": present, "label": labels, "weight": [1.0] * 20, "ticket": range(20)}
     swaps = pa.table({"lost": [[0]], "gained": [[1]], "weight": [0.5]})
     how = Training(fairness=2.0, trust=0.0, tolerance=1e-12)
-    fitted = toxicity._fit(np.arange(3), sample, swaps, how)
+    fitted = toxicity._fit(np.arange(3), pa.table(columns), swaps, how)
 
     def loss(bias, *weights):
         logits = [(bias + sum(weights[at] for at in terms), label) for terms, label in rows]
@@ -109,7 +109,8 @@ def test_the_fit_minimizes_the_penalized_loss_as_written_out():
         return misfit + (weights[1] - weights[0]) ** 2 + 0.3 * np.square([bias, *weights]).sum()
 
     best = np.append(fitted.bias, fitted.weights)
-    assert all(loss(*best) < loss(*best + step) for step in np.vstack([np.eye(4), -np.eye(4)]) / 100)
+    steps = np.vstack([np.eye(4), -np.eye(4)]) / 100
+    assert all(loss(*best) < loss(*best + step) for step in steps)
 
 
 def test_one_label_alone_and_too_many_terms(spark, examples):
