@@ -136,7 +136,7 @@ def _prices(spark: SparkSession, options: Namespace) -> DataFrame | None:
         return price_jobs.apply_corrections(*job, **scope)
     if options.mode in ("strict", "retry"):
         load = price_retry.load_assets if options.mode == "strict" else price_retry.retry_failed
-        return load(*job, market=scope["market"], lookback_days=options.lookback_days)
+        return load(*job, lookback_days=options.lookback_days, **scope)
     if options.mode == "backfill":
         load = price_jobs.backfill_bars if options.bars_only else price_jobs.backfill
         load(*job, lookback_days=options.lookback_days, **scope)

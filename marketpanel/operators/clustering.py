@@ -37,10 +37,11 @@ def clustered(
     rows: DataFrame, part: str, clusters: Mapping[int, int], order: Sequence[str], count: int
 ) -> DataFrame:
     """The `count` rows with `part` replaced by its folder, sorted, in tasks of about one file."""
-    least = min(clusters)
-    folders = [clusters.get(number) for number in range(least, max(clusters) + 1)]
-    folder = F.get(constant(folders, "array<bigint>"), (F.col(part) - least).cast("int"))
-    placed = rows.withColumn(part, F.coalesce(folder, part))
+    placed = rows
+    if guests := [number for number, first in clusters.items() if number != first]:
+        folders = [clusters.get(number) for number in range(min(guests), max(guests) + 1)]
+        folder = F.get(constant(folders, "array<bigint>"), (F.col(part) - min(guests)).cast("int"))
+        placed = rows.withColumn(part, F.coalesce(folder, part))
     tasks = min(len(set(clusters.values())), rows.sparkSession.sparkContext.defaultParallelism)
     if count > FILE_ROWS:
         placed = placed.repartitionByRange(max(math.ceil(count / FILE_ROWS), tasks), part, *order)

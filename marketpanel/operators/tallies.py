@@ -23,7 +23,7 @@ TALLY_SUMS = {"posts": "bigint", "votes": "decimal(38,0)", "reach": "decimal(38,
 
 
 def tally(posts: DataFrame, sign: Column) -> DataFrame:
-    """Add up scored posts in their bars, each with a `sign` of 1 or -1. What cancels is left out."""
+    """Add up scored posts in their bars, each with a `sign` of 1 or -1. Zeros are left out."""
     upvotes, comments, shares = (F.greatest(name, F.lit(0.0)) for name in ENGAGEMENT)
     reach = 1 + F.log1p(upvotes + comments + shares)
     weights = {"posts": F.lit(1), "votes": 1 + upvotes, "reach": reach}

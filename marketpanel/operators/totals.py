@@ -19,7 +19,7 @@ _LOST, _KEPT, _GAINED = -1, 0, 1
 class Totals:
     """Per `group` of a table: `row_count`, `first_ts`, `last_ts` and the `sums` of SQL expressions.
 
-    With `keeps_latest`, `latest` is the whole newest row. Rows with a null in the group are left out.
+    With `keeps_latest`, `latest` is the whole newest row. Groups with a null are left out.
     """
 
     source: TableShape
@@ -64,7 +64,8 @@ class Totals:
         stays = role != _LOST
 
         def shrinks(outwards: Column) -> Column:
-            gone, held, added = (F.max(F.when(role == r, outwards)) for r in (_LOST, _KEPT, _GAINED))
+            roles = (_LOST, _KEPT, _GAINED)
+            gone, held, added = (F.max(F.when(role == each, outwards)) for each in roles)
             return F.coalesce((gone >= held) & (added.isNull() | (added < gone)), F.lit(False))
 
         sign = F.when(stays, 1).otherwise(-1)

@@ -30,8 +30,8 @@ def load_new_files(
     Their candles add or correct bars of any age and market, and their posts are stored if their
     keys are new. The panel's prices and the quality log follow, near the changed bars only.
 
-    The report has the market's bars per asset and the posts per asset and platform. `offered` counts
-    the distinct ones in this run's files, and `added` those that it was the first to store.
+    The report has the market's bars per asset and the posts per asset and platform. `offered`
+    counts the distinct ones in this run's files, and `added` those that it was the first to store.
     A run without new files changes no row, and one that follows a stop completes that run's work.
     """
     setup.claim_panel(store, market)

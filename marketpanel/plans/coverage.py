@@ -17,7 +17,7 @@ from marketpanel.operators.coverage import mean_posts
 from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import stack
 from marketpanel.operators.totals import Totals
-from marketpanel.plans.following import exclusively
+from marketpanel.plans.following import difference, exclusively
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import STUDY_MARKET, Market
 from marketpanel.sources.schemas import BARS, PANEL, POSTS, QUALITY_LOG, SERIES_KEY, TableShape
@@ -45,17 +45,17 @@ def totals_for(shape: TableShape) -> Totals:
 
 def totals_of(table: Table) -> DataFrame:
     """A table's totals, brought up to date. Only their first use reads the whole table."""
-    totals, name = totals_for(table.shape), table.shape.name
+    totals = totals_for(table.shape)
     kept = table.store.table(totals.shape)
     with exclusively(kept):
-        if change := table.difference(kept.progress(name)):
+        if change := difference(table, kept):
             if change.whole:
                 rows = totals.of(change.gained)
             else:
                 rows = totals.updated(kept.read(), change.gained, change.lost)
             if change.lost is not None:
                 rows = _with_recounts(checkpoint(rows), table, totals)
-            kept.rebuild(rows, {name: change.number})
+            kept.rebuild(rows, change.progress)
         return kept.read()
 
 

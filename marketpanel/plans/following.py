@@ -7,14 +7,14 @@ the writes of any job, and one that stops between the two tables is completed by
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.sources.store import Table
-from marketpanel.sources.versions import Progress
+from marketpanel.sources.versions import Progress, paths_in
 
 _turns: WeakKeyDictionary[Table, threading.Lock] = WeakKeyDictionary()
 
@@ -40,6 +40,40 @@ def news(source: Table, follower: Table, name: str | None = None) -> News:
     return News(source.read(notes=True) if rows is None else rows, rows is None, progress)
 
 
+@dataclass(frozen=True)
+class Difference:
+    """The rows that a source `gained` and `lost`. If they are not known, it gained the `whole`."""
+
+    gained: DataFrame
+    lost: DataFrame | None
+    whole: bool
+    progress: Progress
+
+
+def difference(source: Table, follower: Table) -> Difference | None:
+    """How the source has changed since the follower looked, or None if it has not.
+
+    Unlike `news`, this shows removals. It goes by whole folders, so a row that was only rewritten
+    beside a changed one is both lost and gained.
+    """
+    known, new = follower.progress(source.shape.name), source.version()
+    old = source.version(known) if known >= 0 else new.emptied()
+    if (old.folders, old.adopted, old.rewritten) == (new.folders, new.adopted, new.rewritten):
+        return None
+    before, after = (set(paths_in(version.folders)) for version in (old, new))
+    gone, rewritten = before - after, set(new.rewritten) - set(old.rewritten)
+    progress = {source.shape.name: new.number}
+    readable = all(source.store.files.exists(f"{source.path}/{path}") for path in gone)
+    if not readable or source.rows_written_after(known) is None:
+        return Difference(source.scan(new), None, True, progress)
+
+    def rows_in(paths: set[str]) -> DataFrame:
+        return source.scan(replace(new, folders={0: sorted(paths)}, adopted=None))
+
+    lost = rows_in(gone).union(source.scan(replace(old, folders={}), rewritten))
+    return Difference(rows_in(after - before), lost if gone or rewritten else None, False, progress)
+
+
 def exclusively(follower: Table) -> threading.Lock:
     """Held from looking at the news to writing them, where jobs run side by side."""
     return _turns.setdefault(follower, threading.Lock())

@@ -151,7 +151,9 @@ def ingest(
         store.spark,
         update_prices,
         lambda: attempt("reddit", _load_reddit, landing, mode, as_of, assets, feeds),
-        lambda: attempt("twitter", _load_tweets, landing, mode, as_of, assets, symbols, feeds, search),
+        lambda: attempt(
+            "twitter", _load_tweets, landing, mode, as_of, assets, symbols, feeds, search
+        ),
     )
     summary, _ = together(
         store.spark,
@@ -197,7 +199,8 @@ def _load_tweets(
     else:
         until = as_of if search.until is None else search.until
         since = until - MODE_ARCHIVE_DAYS[mode] * DAY if search.since is None else search.since
-        job, days = f"archived tweets with {search.min_likes} likes", {"since": since, "until": until}
+        job = f"archived tweets with {search.min_likes} likes"
+        days = {"since": since, "until": until}
         load = partial(posts.load_archive_tweets, as_of=as_of, min_likes=search.min_likes, **days)
     if feeds is not None:
         limit = feeds.live_limit if live else feeds.archive_limit

@@ -51,7 +51,7 @@ class KeyIndex:
                 write(unindexed.rows.select(self._columns), progress=unindexed.progress)
 
     def merge_runs(self) -> None:
-        """Sort all runs into one. Small ones merge by themselves, but each large one costs reads."""
+        """Sort all runs into one. Small ones merge by themselves, but large ones add reads."""
         with exclusively(self.entries):
             version = self.entries.version()
             if any(len(runs) > 1 for runs in version.folders.values()):

@@ -24,12 +24,13 @@ def rows_in_ranges(table: Table, ranges: DataFrame, by: str = "asset") -> DataFr
     """The whole rows for any number of ranges: a value of `by`, and the `first` and `last` second.
 
     A row comes once for each distinct range that holds it, with that range's `first` and `last`.
-    Only the ranges' partitions are opened. Rows meet their ranges by value and day, in an equi-join.
+    Only the ranges' partitions are opened. Rows are joined to ranges by value and day.
     """
     asked = ranges.select(by, "first", "last").filter(F.col("first") <= F.col("last"))
     asked = checkpoint(asked.distinct())
     daily = asked.withColumn("_day", F.explode(F.sequence(_day("first"), _day("last"))))
-    wanted = daily.groupBy(by, "_day").agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
+    spans = F.collect_list(F.struct("first", "last")).alias("_spans")
+    wanted = daily.groupBy(by, "_day").agg(spans)
     time = table.shape.time_column
     rows = table.read_spans(asked).filter(covering_filter(asked, by))
     met = join_lookup(rows.withColumn("_day", _day(time)), wanted, [by, "_day"])

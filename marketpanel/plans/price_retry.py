@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from marketpanel.operators.candles import rejected_candles
 from marketpanel.operators.joins import join_lookup
 from marketpanel.plans import prices
 from marketpanel.plans.coverage import totals_of
-from marketpanel.plans.intake import quarantine_candles, receive
+from marketpanel.plans.intake import among, quarantine_candles, receive
 from marketpanel.plans.setup import claim_panel
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import BACKFILL_DAYS, DAY, STUDY_MARKET, Market
@@ -26,6 +28,7 @@ def load_assets(
     as_of: int,
     strict: bool = True,
     only_failed: bool = False,
+    symbols: Sequence[str] | None = None,
     market: Market = STUDY_MARKET,
     lookback_days: int = BACKFILL_DAYS,
 ) -> DataFrame:
@@ -36,7 +39,7 @@ def load_assets(
     The record is written last, so a run that stops is simply repeated.
     """
     claim_panel(store, market)
-    pages = of_market(receive(store, landing, CANDLE_PAGES), market)
+    pages = among(of_market(receive(store, landing, CANDLE_PAGES), market), "asset", symbols)
     if only_failed:
         pages = join_lookup(pages, failed_assets(store, market).select("asset"), ["asset"])
     attempted = checkpoint(_verdicts(pages, strict))
@@ -58,11 +61,12 @@ def retry_failed(
     store: Store,
     landing: DataFolder,
     as_of: int,
+    symbols: Sequence[str] | None = None,
     market: Market = STUDY_MARKET,
     lookback_days: int = BACKFILL_DAYS,
 ) -> DataFrame:
     """Load the recorded assets, this time only setting their bad candles aside."""
-    return load_assets(store, landing, as_of, False, True, market, lookback_days)
+    return load_assets(store, landing, as_of, False, True, symbols, market, lookback_days)
 
 
 def failed_assets(store: Store, market: Market = STUDY_MARKET) -> DataFrame:
@@ -83,11 +87,12 @@ def _verdicts(pages: DataFrame, strict: bool) -> DataFrame:
 
 
 def _report(store: Store, attempted: DataFrame, loaded: DataFrame, market: Market) -> DataFrame:
-    bars, panel = together(store.spark, lambda: totals_of(store.bars), lambda: totals_of(store.panel))
+    bars, panel = totals_of(store.bars), totals_of(store.panel)
     counts = ["bad_candles", "bars_loaded", "bars", "panel_rows"]
     held = of_market(bars, market).selectExpr("asset", "row_count bars", "latest.close last_close")
+    brought = loaded.groupBy("asset").agg(F.count("*").alias("bars_loaded"))
     return (
-        attempted.join(loaded.groupBy("asset").count().toDF("asset", "bars_loaded"), "asset", "left")
+        attempted.join(brought, "asset", "left")
         .join(held, "asset", "left")
         .join(panel.selectExpr("asset", "row_count AS panel_rows"), "asset", "left")
         .fillna(0, counts)

@@ -10,7 +10,7 @@ from marketpanel.operators import sentiment
 from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.scores import latest_per_model, with_models
 from marketpanel.plans.filed_scores import filed_scores
-from marketpanel.plans.following import Stamps
+from marketpanel.plans.following import Stamps, difference
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import BAR_SECONDS, SCORING_MODEL
 from marketpanel.sources.schemas import (
@@ -46,7 +46,7 @@ def catch_up(store: Store, as_of: int, bar_seconds: int = BAR_SECONDS) -> None:
     Only the days of those posts are opened. If the table has never caught up, it is rebuilt.
     """
     filed = filed_scores(store)
-    change = filed.difference(store.sentiment_bars.progress(FILED_SCORES.name))
+    change = difference(filed, store.sentiment_bars)
     if change is None:
         return
     if change.whole:
@@ -55,7 +55,7 @@ def catch_up(store: Store, as_of: int, bar_seconds: int = BAR_SECONDS) -> None:
     moved = change.gained
     if change.lost is not None:
         moved = moved.union(change.lost).groupBy(moved.columns).count().filter("count = 1")
-    progress = {FILED_SCORES.name: change.number, **_stamps(filed).progress()}
+    progress = {**change.progress, **_stamps(filed).progress()}
     repair(store, _recomputed(filed, moved, bar_seconds), as_of, bar_seconds, progress)
 
 

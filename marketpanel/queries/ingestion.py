@@ -143,7 +143,7 @@ def store_live_views(spark: SparkSession, data_dir: str, as_of: int = AS_OF) ->
 
 
 def store_compare(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
-    """Reconcile, through SQL, a store that only resumes its series with one that takes all candles."""
+    """Reconcile, through SQL, a store that resumes its series with one that takes all candles."""
     (a, snapshot), (b, _) = scratch_store(spark, data_dir), scratch_store(spark, data_dir)
     history = {table: spark.read.parquet(snapshot.export_of(table)) for table in (BARS, PANEL)}
     names = {a: f"a_{uuid.uuid4().hex}", b: f"b_{uuid.uuid4().hex}"}

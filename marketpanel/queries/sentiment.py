@@ -122,13 +122,13 @@ def sentiment_bars_refresh(
 
 
 def sentiment_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return every version of each sentiment bar, as its posts and scores became known."""
+    """Write and return every version of each sentiment bar, as posts and scores became known."""
     store, _ = scratch_store(spark, data_dir, *SCORE_TABLES)
     return jobs.build_vintages(store)
 
 
 def mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentiment and share of attention per bar, with a post credited to all assets that it names."""
+    """Sentiment and share of attention per bar, with a post credited to all assets it names."""
     snapshot = Snapshot(spark, data_dir)
     symbols = snapshot.read(ASSET_UNIVERSE).select("asset").union(snapshot.bars().select("asset"))
     posts, *scored = map(snapshot.read, SCORE_TABLES)

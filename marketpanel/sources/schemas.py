@@ -335,7 +335,10 @@ CONSUMED_FILES = TableShape(
 # The price series whose last load was refused.
 FAILED_ASSETS = TableShape(
     name="failed_assets",
-    columns={**typed("string", *SERIES_KEY, "reason"), **typed("bigint", "bad_candles", "failed_at")},
+    columns={
+        **typed("string", *SERIES_KEY, "reason"),
+        **typed("bigint", "bad_candles", "failed_at"),
+    },
     required=(*SERIES_KEY, "reason"),
     key=SERIES_KEY,
 )

@@ -15,7 +15,6 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from itertools import chain
-from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,15 +46,6 @@ Watchers = dict[str, tuple[str, Callable[["Table"], None]]]
 _watchers: WeakKeyDictionary[SparkSession, Watchers] = WeakKeyDictionary()
 
 
-class Difference(NamedTuple):
-    """The rows that a table `gained` and `lost` up to a version. If `whole`, it gained all."""
-
-    number: int
-    gained: DataFrame
-    lost: DataFrame | None
-    whole: bool
-
-
 class Store:
     """The tables under one root folder.
 
@@ -110,11 +100,11 @@ class Table:
         """The current rows; with `since`, only those from that time on, skipping older folders."""
         version = self.version()
         if since is None:
-            rows = self._scan(version)
+            rows = self.scan(version)
         else:
             first = version.period_of(since) * version.lanes
             recent = {part: paths for part, paths in version.folders.items() if part >= first}
-            rows = self._scan(replace(version, folders=recent))
+            rows = self.scan(replace(version, folders=recent))
             rows = rows.filter(F.col(self.shape.time_column) >= since)
         return rows if notes or not self.shape.notes else rows.drop(*self.shape.notes)
 
@@ -151,16 +141,24 @@ class Table:
         if lane in self.shape.lanes:
             lanes = [(self.shape.lanes.index(lane) + 1) % version.lanes]
         wanted = set(chain.from_iterable(range(start, end + 1) for start, end in periods.collect()))
-        return self._scan(version, {period * version.lanes + n for period in wanted for n in lanes})
+        return self.scan(version, {period * version.lanes + n for period in wanted for n in lanes})
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """All rows, with notes, of the periods in which the given rows fall."""
         return self.read_spans(rows, self.shape.time_column, self.shape.time_column)
 
-    def version(self) -> Version:
-        """The current version; number -1 if the table does not exist."""
-        lanes = len(self.shape.lanes) + 1
-        return self._log.latest() or Version(-1, self.store.partition_seconds, lanes=lanes)
+    def scan(self, version: Version, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of a version: all of them, or those of the given partitions."""
+        folders = version.folders if parts is None else version.folders_of(parts)
+        if version.adopted is None:
+            return self._open(folders)
+        adopted = self._adopted(version, parts)
+        return adopted.unionByName(self._open(folders)) if folders else adopted
+
+    def version(self, number: int | None = None) -> Version:
+        """A version, by default the current one, whose number is -1 if there is no table."""
+        found = self._log.latest() if number is None else self._log.read(number)
+        return found or Version(-1, self.store.partition_seconds, lanes=len(self.shape.lanes) + 1)
 
     def exists(self) -> bool:
         return self.version().number >= 0
@@ -188,20 +186,6 @@ class Table:
         rows = self.rows_written_after(number)
         return None if rows is None else rows.select(*self.shape.key).distinct()
 
-    def difference(self, number: int) -> Difference | None:
-        """How the rows have changed since a version, by whole folders; None if they have not."""
-        new = self.version()
-        old = self._log.read(number) if number >= 0 else new.emptied()
-        if (old.folders, old.adopted, old.rewritten) == (new.folders, new.adopted, new.rewritten):
-            return None
-        before, after = (set(self._absolute(paths_in(each.folders))) for each in (old, new))
-        gone, rewritten = sorted(before - after), set(new.rewritten) - set(old.rewritten)
-        if self._changes_after(number) is None or not all(map(self.store.files.exists, gone)):
-            return Difference(new.number, self._scan(new), None, True)
-        lost = self._parquet(*gone).union(self._adopted(old, rewritten))
-        gained = self._parquet(*sorted(after - before))
-        return Difference(new.number, gained, lost if gone or rewritten else None, False)
-
     def create(self) -> None:
         """Publish the empty table unless it exists."""
         with self._writing() as version:
@@ -250,7 +234,7 @@ class Table:
         """
         key = list(self.shape.key)
         with self._writing() as version:
-            stored = rivals(rows) if rivals else self._scan(version)
+            stored = rivals(rows) if rivals else self.scan(version)
             # An anti join alone would shuffle every stored key, however few rows are offered.
             known = stored.join(rows, key, "left_semi")
             written = self._write(rows.join(known, key, "left_anti"), version)
@@ -290,7 +274,7 @@ class Table:
                 offered, parts = self._open(written), set()
             else:
                 offered = checkpoint(conform(rows, self.shape))
-                stored = self._scan(version, self._partitions_of(offered, version))
+                stored = self.scan(version, self._partitions_of(offered, version))
                 written = self._write(combine(stored, offered), version)
                 parts = set(written)
             self._swap(version, written, self._open(written), parts, progress)
@@ -405,14 +389,6 @@ class Table:
     def _open(self, folders: Folders) -> DataFrame:
         return self._parquet(*self._absolute(paths_in(folders)))
 
-    def _scan(self, version: Version, parts: Collection[int] | None = None) -> DataFrame:
-        """The rows of a version: all of them, or those of the given partitions."""
-        folders = version.folders if parts is None else version.folders_of(parts)
-        if version.adopted is None:
-            return self._open(folders)
-        adopted = self._adopted(version, parts)
-        return adopted.unionByName(self._open(folders)) if folders else adopted
-
     def _adopted(self, version: Version, parts: Collection[int] | None) -> DataFrame:
         """The adopted rows that still count: all of them, or those of the given partitions."""
         if version.adopted is None or parts is not None and not parts:

@@ -6,9 +6,9 @@ import pytest
 from marketpanel.cli import STREAMS, main
 from marketpanel.queries.catalog import QUERIES
 from marketpanel.settings import DAY
-from marketpanel.sources.schemas import POSTS, TWEETS_ARCHIVE
+from marketpanel.sources.schemas import CANDLE_PAGES, POSTS, TWEETS_ARCHIVE
 from tests.helpers import values
-from tests.rows import NOW, post, tweet
+from tests.rows import NOW, TEXT, candle, page, post, tweet
 
 
 def undecided():
@@ -61,6 +61,19 @@ def test_history_loads_and_each_side_of_the_panel_updates_alone(store, run, odd_
     assert "undecided" in run("score", "--run-id", "own", "--loader", f"{__name__}:undecided")
 
 
+def test_new_files_retries_lookups_and_comparison(store, run, landing):
+    landing.deliver(TWEETS_ARCHIVE, [tweet(7)])
+    assert "twitter" in run("load", "--landing", landing.root)
+    landing.deliver(POSTS, [post(7, platform="twitter")])
+    assert TEXT in run("lookup", landing.path(POSTS))
+    landing.deliver(CANDLE_PAGES, [page(1, candle(NOW), None)])
+    assert "failed" in run("prices", "--mode", "strict", "--landing", landing.root)
+    assert "incomplete" in run("report", "--failed")
+    assert "loaded" in run("prices", "--mode", "retry", "--landing", landing.root)
+    assert "binance" in run("report", "--latest")
+    assert "v_latest_ohlcv" in run("compare", f"{store.root}-other")
+
+
 def test_a_failed_source_shows_in_the_exit_status(run, tmp_path):
     run("ingest", "--landing", str(tmp_path / "absent"), status=1)
 

@@ -16,6 +16,8 @@ from tests.helpers import Stopped, bytes_read, spoil, values, versions_in
 from tests.rows import NOW, START, bar, post
 
 OLD = START - 500 * DAY
+# The least that a read from the middle of a file costs.
+READ_BUFFER = 64 * 1024
 
 
 @pytest.fixture
@@ -37,13 +39,14 @@ def cost_of_100_posts(store, rows_of):
     return cost
 
 
-def test_an_insert_reads_about_as_much_from_a_store_ten_times_larger(cost_of_100_posts):
+def test_a_store_ten_times_larger_adds_a_few_read_buffers_to_an_insert(cost_of_100_posts):
     rising = "string(1700000000000 + 7919 * id)"
-    assert 0 < cost_of_100_posts(700_000, rising) < 1.5 * cost_of_100_posts(70_000, rising)
+    small, large = (cost_of_100_posts(size, rising) for size in (70_000, 700_000))
+    assert 0 < large < small + 3 * READ_BUFFER
 
 
 def test_scattered_ids_cost_at_most_a_read_buffer_per_key_and_column(cost_of_100_posts):
-    assert 0 < cost_of_100_posts(1_000_000, "md5(string(id))") < 100 * 2 * 64 * 1024
+    assert 0 < cost_of_100_posts(1_000_000, "md5(string(id))") < 100 * 2 * READ_BUFFER
 
 
 def test_a_lagging_index_still_finds_every_key(store, rows_of, stop_before_write):

@@ -127,12 +127,13 @@ def test_a_run_for_some_assets_consumes_nothing_for_the_others(store, landing):
 
 def test_totals_equal_a_recount_after_every_kind_of_write(store, landing, rows_of):
     def assert_equal_to_recount():
-        counted = recount.coverage_report(*(t.read() for t in tables[:2]), store.quality_log.read())
+        all_bars, rows = store.bars.read(), panel.read()
+        counted = recount.coverage_report(all_bars, store.posts.read(), store.quality_log.read())
         assert values(coverage.report(store).drop("last_close")) == values(counted)
-        assert values(coverage.latest_bars(store)) == values(bars.latest_per_asset(tables[0].read()))
-        assert values(coverage.panel_coverage(store)) == values(recount.panel_coverage(panel.read()))
+        assert values(coverage.latest_bars(store)) == values(bars.latest_per_asset(all_bars))
+        assert values(coverage.panel_coverage(store)) == values(recount.panel_coverage(rows))
 
-    *_, panel = tables = (store.bars, store.posts, store.panel)
+    panel = store.panel
     landing.deliver(BARS, [bar(OLD), bar(at(0)), bar(at(1)), bar(at(1), asset="ETH")])
     store.bars.adopt(landing.path(BARS))
     store.posts.append(rows_of(POSTS, post("a", OLD), post("b"), post("c", asset="ETH")))

@@ -62,8 +62,8 @@ def test_named_stores_keep_their_own_views_also_in_a_later_session(spark, store,
 def test_stores_differ_by_content_and_not_by_stamps_or_rounding(store, rows_of):
     other = Store(store.spark, f"{store.root}-other")
     store.bars.append(rows_of(BARS, bar(at(0)), bar(at(1), 1e9), bar(at(2)), bar(at(3))))
-    changed = [bar(at(1), 1e9 + 0.5, ingested_at=1), bar(at(2), trade_count=0), bar(at(3), high=4.0)]
-    other.bars.append(rows_of(BARS, *changed, bar(at(0), asset="ETH")))
+    changed = [bar(at(1), 1e9 + 0.5, ingested_at=1), bar(at(2), trade_count=0)]
+    other.bars.append(rows_of(BARS, *changed, bar(at(3), high=4.0), bar(at(0), asset="ETH")))
     before = versions_in(store), versions_in(other)
     assert values(compare_stores(store, other)) == [
         ("ohlcv_raw", "BTC", 1, 0, 1, 2, ["high", "trade_count"]),
@@ -77,9 +77,9 @@ def test_stores_differ_by_content_and_not_by_stamps_or_rounding(store, rows_of):
 def test_a_backtest_pays_for_opening_flipping_and_closing(rows_of):
     signals = {0: {"A": 3, "B": 2, "C": 1}, 1: {"A": 1, "C": 3}, 5: {"A": 1, "B": 1, "C": 2}}
     rows = [
-        panel_row(at(n), asset=a, sentiment_mean=float(value), ret_1bar=log(2) if a == "A" else None)
+        panel_row(at(n), asset=a, sentiment_mean=float(x), ret_1bar=log(2) if a == "A" else None)
         for n, of_assets in signals.items()
-        for a, value in of_assets.items()
+        for a, x in of_assets.items()
     ]
     traded = backtest(rows_of(PANEL, *rows), ["sentiment_mean"], cost=0.1).drop("signal")
     assert_same_rows(

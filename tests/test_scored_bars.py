@@ -52,7 +52,8 @@ def test_a_rescoring_is_retracted_and_unaffected_bars_stay(store, landing):
         (at(1), 1, 0.5, 0.25, 1),
         (at(9), 1, 0.0, None, 1),
     ]
-    later = [score("a", -0.75, run_id="run-2"), score("b", -0.25), score("far", None, run_id="run-2")]
+    later = [score("a", -0.75, run_id="run-2"), score("b", -0.25)]
+    later.append(score("far", None, run_id="run-2"))
     stale = score("next", -1.0, run_id="run-2", scored_at=NOW - 1)
     assert bars_after(2, [post("c"), *posts], [*later, *scores, stale]) == [
         (at(0), 3, -0.25, None, 2),
@@ -101,7 +102,7 @@ def test_a_post_that_is_replaced_leaves_its_old_bar(store, rows_of, monkeypatch,
 def test_one_late_score_opens_only_its_day(store, rows_of, stop_before_write):
     spoiled = [
         store.posts.append(rows_of(POSTS, post("old", OLD))),
-        store.scores.append(rows_of(POST_SCORES, score("old", 0.5), score("a", 0.5), score("b", 1.0))),
+        store.scores.append(rows_of(POST_SCORES, *map(score, ("old", "a", "b"), (0.5, 0.5, 1.0)))),
     ]
     store.posts.append(rows_of(POSTS, post("a"), post("b")))
     sentiment.build_bars(store, 1)
@@ -138,7 +139,8 @@ def test_no_batch_exceeds_its_bytes_while_stored_keys_enter_the_state(store, lan
 
     def catch_up(first, ids):
         landing.deliver(TWEETS_API, [tweet(seq, id=int(n)) for seq, n in enumerate(ids, first)])
-        follow_posts(store, landing, [], Pace(bytes_per_batch=limit), [LIVE_TWEETS]).awaitTermination()
+        pace = Pace(bytes_per_batch=limit)
+        follow_posts(store, landing, [], pace, [LIVE_TWEETS]).awaitTermination()
 
     limit, history = 160_000, list(map(stored, range(1, 8001)))
     old = store.posts.append(rows_of(POSTS, *history))

@@ -22,6 +22,7 @@ from marketpanel.sources.schemas import (
     QUALITY_LOG,
     REDDIT_SUBMISSIONS,
     SCORING_RUNS,
+    TWEETS_API,
     TWEETS_ARCHIVE,
 )
 from tests.helpers import Landing, assert_same_rows, side_by_side
@@ -419,7 +420,60 @@ RESEARCH = {
     ),
 }
 
-EXAMPLES = PRICES_AND_QUALITY | POSTS_AND_SCORES | RESEARCH
+ONLY_BTC = [{"asset": "BTC", "priority": 1, "subreddits": ["Bitcoin"]}]
+
+WHOLE_RUNS = {
+    # The incremental run skips the late bar that would close a gap; the last backfill takes it.
+    "ingest_schedule": Example(
+        {
+            ASSET_UNIVERSE: ONLY_BTC,
+            CANDLE_PAGES: [
+                page(1, candle(at(0)), candle(at(3)), fetched_at=NOW - 2 * DAY),
+                page(2, candle(at(1)), candle(at(4)), fetched_at=NOW - 2 * DAY + 1),
+            ],
+            REDDIT_SUBMISSIONS: [submission(1, selftext="btc", fetched_at=NOW - 4 * HOUR)],
+            TWEETS_ARCHIVE: [tweet(days, NOW - days * DAY, fetched_at=0) for days in (17, 16, 0)],
+            TWEETS_API: [tweet(1, id=17), tweet(2, fetched_at=0), tweet(3)],
+        },
+        [
+            (NOW - 2 * DAY, "BTC", 2, 0, 1, 1, 2, 1),
+            (NOW - 4 * HOUR, "BTC", 1, 1, 1, 1, 3, 1),
+            (NOW, "BTC", 4, 0, 2, 0, 4, 1),
+        ],
+    ),
+    # The lowest of 101 submissions misses a listed community's head, but not a general one's.
+    "ingest_heads": Example(
+        {
+            ASSET_UNIVERSE: ONLY_BTC,
+            CANDLE_PAGES: [page(1, candle(at(0)), candle(at(3)))],
+            REDDIT_SUBMISSIONS: [
+                submission(first + n, selftext="btc", score=2 if n else 1, subreddit=community)
+                for first, community in ((0, "Bitcoin"), (200, "bitcoin"))
+                for n in range(101)
+            ],
+            TWEETS_ARCHIVE: [
+                tweet(seq, NOW - DAY, id=1, raw_content=f"{TEXT} btc", like_count=likes)
+                for seq, likes in ((1, 1), (2, 1000))
+            ],
+        },
+        [("BTC", 2, 2, 1, 202, 1, 201, 1, 1402, 1401)],
+    ),
+    "store_live_views": Example(
+        {
+            BARS: [bar(at(0), 1.0)],
+            PRIOR_PANEL: [panel_row(at(-1), post_count=2, has_price=False)],
+            CANDLE_PAGES: [page(1, candle(at(1), 3.0))],
+            **scored((5, 0.5, {})),
+        },
+        [
+            (1, "BTC", at(0), 1.0, 0, 1, 0, 1, 0, 2.0, at(-1), at(-1)),
+            (2, "BTC", at(1), 3.0, 0, 3, 2, 1, 0, 2.0, at(-1), at(1)),
+            (3, "BTC", at(1), 3.0, 1, 3, 2, 2, 1, 3.5, at(-1), at(1)),
+        ],
+    ),
+}
+
+EXAMPLES = PRICES_AND_QUALITY | POSTS_AND_SCORES | RESEARCH | WHOLE_RUNS
 
 
 @pytest.fixture(scope="module")
