@@ -1,4 +1,7 @@
-"""A hidden Markov model over integer symbols, advancing many sequences one step at a time."""
+"""A hidden Markov model over integer symbols, advancing many sequences one step at a time.
+
+Arrays have a row per token and a column per state, so that every step works on contiguous memory.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ import numpy as np
 
 from marketpanel.llm.arrays import offsets_of, ranges, run_offsets, take_segments
 
-_TOKENS_AT_ONCE = 256 * 1024
+_TOKENS_AT_ONCE = 512 * 1024
 
 
 class Hmm(NamedTuple):
@@ -26,16 +29,8 @@ def log10_likelihoods(model: Hmm, symbols: np.ndarray, offsets: np.ndarray) -> n
 
     State probabilities are scaled to sum 1 at every step, so no length can underflow.
     """
-    order, index, steps = _by_step(offsets)
-    stepped, scales = symbols[index], np.empty(len(index))
-    predicted = np.tile(model.start[:, None], len(order))
-    for first, last in pairwise(steps.tolist()):
-        joint = predicted[:, : last - first] * model.emission.take(stepped[first:last], axis=1)
-        scales[first:last] = scale = joint.sum(axis=0)
-        predicted = model.transition.T @ (joint / scale)
-    in_order = np.empty(len(index))
-    in_order[index] = np.log10(scales)
-    return np.add.reduceat(in_order, offsets[:-1])
+    _, scales = _sweep(model, symbols, offsets, offsets[:0])
+    return np.add.reduceat(np.log10(scales), offsets[:-1])
 
 
 def expected_counts(
@@ -46,96 +41,109 @@ def expected_counts(
     A first sweep each way keeps only the forward and backward vectors at the borders of segments.
     Given those, segments are independent, so memory is bounded and their length changes nothing.
     """
-    model = Hmm(*(part.astype(np.float32) for part in model))
+    model = Hmm(*(part.astype(np.float32, order="F") for part in model))
     states, pieces = len(model.start), -(-np.diff(offsets) // segment)
     number = ranges(np.zeros_like(pieces), pieces)
     cuts = np.append(np.repeat(offsets[:-1], pieces) + segment * number, offsets[-1])
     later = np.flatnonzero(number > 0)
-    entering = np.tile(model.start[:, None], len(number))
+    entering = np.tile(model.start, (len(number), 1))
     leaving = np.ones_like(entering)
     if len(later):
         long, bounds = take_segments(symbols, offsets, np.flatnonzero(pieces > 1))
         borders = np.repeat(bounds[:-1], pieces[pieces > 1] - 1) + segment * number[later]
-        entering[:, later] = _predictions(model, long, bounds, borders)
+        entering[later], _ = _sweep(model, long, bounds, borders)
         mirrored = Hmm(np.ones(states, np.float32), model.transition.T, model.emission)
         mirror = (long[::-1], len(long) - bounds[::-1], len(long) - borders)
-        leaving[:, later - 1] = _predictions(mirrored, *mirror)
-
-    moves, emissions = np.zeros(model.transition.shape), np.zeros(model.emission.shape)
-    last_forward, first_ahead, likelihood = np.empty_like(entering), np.empty_like(entering), 0.0
-    for first, last in pairwise(run_offsets(cuts[:-1] // _TOKENS_AT_ONCE).tolist()):
-        part, own = (slice(None), slice(first, last)), symbols[cuts[first] : cuts[last]]
-        inside = _Segments(model, own, cuts[first : last + 1] - cuts[first])
-        likelihood += inside.forward(entering[part], last_forward[part])
-        inside.backward(leaving[part], first_ahead[part], moves, emissions)
-    moves += last_forward[:, later - 1] @ first_ahead[:, later].T
-    starts = (entering * first_ahead)[:, number == 0].sum(axis=1, dtype=float)
-    return Hmm(starts, moves * model.transition, emissions), likelihood
-
-
-class _Segments:
-    """Forward-backward inside some segments, whose vectors at both ends are given."""
-
-    def __init__(self, model: Hmm, symbols: np.ndarray, offsets: np.ndarray) -> None:
-        self.model, (self.order, index, steps) = model, _by_step(offsets)
-        self.symbols, self.spans = symbols[index].astype(np.int64), list(pairwise(steps.tolist()))
-        self.saved: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def forward(self, entering: np.ndarray, last_forward: np.ndarray) -> float:
-        predicted, latest = entering[:, self.order], np.empty_like(entering)
-        scales = np.empty(len(self.symbols), np.float32)
-        for (first, last), (_, following) in pairwise([*self.spans, (0, len(self.symbols))]):
-            emitted = self.model.emission.take(self.symbols[first:last], axis=1)
-            here = predicted[:, : last - first] * emitted
-            scales[first:last] = scale = 1 / here.sum(axis=0)
-            here *= scale
-            emitted *= scale
-            self.saved.append((here, emitted))
-            latest[:, following - last : last - first] = here[:, following - last :]
-            predicted = self.model.transition.T @ here
-        last_forward[:, self.order] = latest
-        return -np.log(scales).sum(dtype=float)
-
-    def backward(
-        self, leaving: np.ndarray, first_ahead: np.ndarray, moves: np.ndarray, emissions: np.ndarray
-    ) -> None:
-        """Add to `moves`, which still lack the transition's own probability, and to `emissions`."""
-        leaving, ahead = leaving[:, self.order], leaving[:, :0]
-        posterior = np.empty((len(leaving), len(self.symbols)), np.float32)
-        for first, last in reversed(self.spans):
-            (here, emitted), going_on = self.saved.pop(), ahead.shape[1]
-            moves += here[:, :going_on] @ ahead.T
-            backward = self.model.transition @ ahead
-            if going_on < last - first:
-                ending = leaving[:, going_on : last - first]
-                backward = np.hstack([backward, ending / (ending * here[:, going_on:]).sum(axis=0)])
-            np.multiply(here, backward, out=posterior[:, first:last])
-            ahead = np.multiply(emitted, backward, out=emitted)
-        first_ahead[:, self.order] = ahead
-        for total, state in zip(emissions, posterior):
-            total += np.bincount(self.symbols, state, len(total))
-
-
-def _predictions(
+        leaving[later - 1], _ = _sweep(mirrored, *mirror)
+
+    counts = _Counts(model, min(len(symbols), _TOKENS_AT_ONCE + segment))
+    last_forward, first_gain = np.empty_like(entering), np.empty_like(entering)
+    # Segments of like length go together, which takes the fewest steps.
+    by_length = np.argsort(-np.diff(cuts), kind="stable")
+    lots = run_offsets(offsets_of(np.diff(cuts)[by_length])[:-1] // _TOKENS_AT_ONCE)
+    for lot in np.split(by_length, lots[1:-1]):
+        ends = counts.add(*take_segments(symbols, cuts, lot), entering[lot], leaving[lot])
+        first_gain[lot], last_forward[lot] = ends
+    moves = counts.moves + last_forward[later - 1].T @ first_gain[later]
+    starts = (entering * first_gain)[number == 0].sum(axis=0, dtype=float)
+    return Hmm(starts, moves * model.transition, counts.emissions.T), counts.likelihood
+
+
+class _Counts:
+    """Sums over segments whose vectors at both ends are given.
+
+    A token's gain is how much likelier all evidence makes a state than the tokens before it did.
+    `moves` still lack the transition's own probability.
+    """
+
+    def __init__(self, model: Hmm, most_tokens: int) -> None:
+        self.model, self.likelihood = model, 0.0
+        self.moves = np.zeros(model.transition.shape)
+        self.emissions = np.zeros(model.emission.T.shape)
+        self._buffers = np.empty((2, most_tokens, len(model.start)), np.float32)
+
+    def add(
+        self, symbols: np.ndarray, offsets: np.ndarray, entering: np.ndarray, leaving: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Count segments of falling length. Gives their first gains and last forward vectors."""
+        _, index, steps = _by_step(offsets)
+        symbols, (predicted, belief) = symbols[index], self._buffers[:, : len(index)]
+        transition, adding = self.model.transition, np.ones_like(self.model.transition)
+        spans = list(pairwise(steps.tolist()))
+
+        self.model.emission.T.take(symbols, axis=0, out=belief, mode="clip")
+        predicted[: len(entering)], scales, here = entering, np.empty(len(index), np.float32), None
+        for first, last in spans:
+            before, here, prior = here, belief[first:last], predicted[first:last]
+            if first:
+                np.dot(before[: last - first], transition, prior)
+            here *= prior
+            here /= (scale := here.dot(adding))
+            scales[first:last] = scale[:, 0]
+        self.likelihood += np.log(scales).sum(dtype=float)
+
+        ends = steps[np.diff(offsets) - 1] + np.arange(len(entering))
+        last_forward = belief[ends]
+        belief[ends] = last_forward * leaving / ((last_forward * leaving) @ adding)
+        gain, moves = entering[:0], np.empty((len(spans), *transition.shape), np.float32)
+        for (first, last), moved in zip(reversed(spans), moves):
+            going_on = belief[first : first + len(gain)]
+            np.dot(going_on.T, gain, moved)
+            going_on *= gain.dot(transition.T)
+            gain = belief[first:last] / predicted[first:last]
+        self.moves += moves.sum(axis=0, dtype=float)
+        self._add_emissions(symbols, belief, spare=predicted)
+        return gain, last_forward
+
+    def _add_emissions(self, symbols: np.ndarray, belief: np.ndarray, spare: np.ndarray) -> None:
+        order = np.argsort(symbols, kind="stable")
+        firsts = run_offsets(symbols[order])[:-1]
+        belief.take(order, axis=0, out=spare, mode="clip")
+        self.emissions[symbols[order[firsts]]] += np.add.reduceat(spare, firsts)
+
+
+def _sweep(
     model: Hmm, symbols: np.ndarray, offsets: np.ndarray, places: np.ndarray
-) -> np.ndarray:
-    """The weights of the states at some places, given only the symbols before each."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of the states at some places given what precedes, and every symbol's scale."""
     order, index, steps = _by_step(offsets)
     sequence = np.searchsorted(offsets, places, "right") - 1
-    column, wanted = np.argsort(order)[sequence], defaultdict(list)
+    row, wanted = np.argsort(order)[sequence], defaultdict(list)
     for place, step in enumerate((places - offsets[sequence]).tolist()):
         wanted[step].append(place)
-    stepped, moving = symbols[index], np.ascontiguousarray(model.transition.T)
-    predicted = np.tile(model.start[:, None], len(order))
-    found = np.empty((len(predicted), len(places)), np.float32)
+    stepped, emitting = symbols[index].astype(np.intp), np.ascontiguousarray(model.emission.T)
+    predicted, adding = np.tile(model.start, (len(order), 1)), np.ones_like(model.transition)
+    found, scales = np.empty((len(places), len(adding))), np.empty(len(index), adding.dtype)
     for step, (first, last) in enumerate(pairwise(steps.tolist())):
         if step in wanted:
-            found[:, wanted[step]] = predicted[:, column[wanted[step]]]
-        joint = model.emission.take(stepped[first:last], axis=1)
-        joint *= predicted[:, : last - first]
-        joint /= joint.sum(axis=0)
-        predicted = moving @ joint
-    return found
+            found[wanted[step]] = predicted[row[wanted[step]]]
+        joint = emitting.take(stepped[first:last], axis=0)
+        joint *= predicted[: last - first]
+        joint /= (scale := joint.dot(adding))
+        scales[first:last], predicted = scale[:, 0], joint.dot(model.transition)
+    in_order = np.empty_like(scales)
+    in_order[index] = scales
+    return found, in_order
 
 
 def _by_step(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -70,7 +70,7 @@ class Training:
     tolerance: float = 1e-3
     common_words: int = 16_384
     min_count: int = 10
-    segment_tokens: int = 256
+    segment_tokens: int = 32_768
     prior_tokens: float = 1000.0
     seed: int = 0
 
