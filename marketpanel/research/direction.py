@@ -52,11 +52,15 @@ def fit_direction(training: DataFrame, features: Sequence[str] = FEATURES) -> Pi
         SQLTransformer(statement=f"SELECT *, {scores} FROM __THIS__"),
         VectorAssembler(inputCols=[f"z_{name}" for name in features], outputCol="features"),
         LogisticRegression(
-            family="binomial", elasticNetParam=1.0, regParam=rows**-0.5, maxIter=30, tol=1e-4
+            family="binomial", elasticNetParam=1.0, regParam=rows**-0.5, maxIter=1000, tol=1e-4
         ),
     ]
     labelled = training.withColumn("label", F.col("went_up").cast("double"))
-    return Pipeline(stages=stages).fit(labelled)
+    model = Pipeline(stages=stages).fit(labelled)
+    regression = model.stages[-1]
+    if regression.summary.totalIterations >= regression.getMaxIter():
+        raise RuntimeError("the direction model has not converged")
+    return model
 
 
 def predict_direction(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
