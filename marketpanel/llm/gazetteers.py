@@ -39,7 +39,7 @@ MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail outlook proton protonmail ya
 ROLE_MAILBOXES = "abuse admin contact help info no-reply noreply postmaster sales support".split()
 
 # The leading digits of the large card networks.
-CARD_PREFIXES = "30 34 35 36 37 38 4 51 52 53 54 55 6011 62 65".split()
+CARD_PREFIXES = "22 23 24 25 26 27 30 34 35 36 37 38 4 51 52 53 54 55 6011 62 64 65".split()
 
 # Calling codes of populous countries, and North America's toll-free area codes.
 CALLING_CODES = "1 7 20 27 31 33 34 39 41 43 44 48 49 52 55 61 62 81 82 86 90 91 92 234".split()

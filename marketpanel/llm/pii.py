@@ -102,7 +102,7 @@ def train(docs: DataFrame, training: Training = Training(), text_col: str = "tex
     described = spans.select("found.form", "found.votes", _traits(found).alias("traits"))
     examples = checkpoint_as_table(described.groupBy("form", "votes", "traits").count())
 
-    trusts = [[labeler.trust for labeler in LABELERS.values()]] * len(FORMS)
+    trusts = [[form.trusts.get(name, by.trust) for name, by in LABELERS.items()] for form in FORMS]
     labels = label_model.fit(examples, LabelModel(trusts))
 
     form, votes = F.col("form"), F.col("votes")
@@ -147,14 +147,17 @@ def _vote_features(form: Column, votes: Column) -> Column:
 
 
 def _traits(found: Column) -> Column:
-    """The features that owe nothing to the labelers: the form, shape, length and nearby words."""
+    """The features that owe nothing to the labelers: the form, shape, length and nearby words.
+
+    Leading digits are left out. They would repeat the gazetteer, and so outweigh a failed checksum.
+    """
     shape = F.left(found.value, F.lit(24))
     for run, symbol in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), ("[0-9]+", "9")):
         shape = F.regexp_replace(shape, run, symbol)
     traits = [
         shape,
         F.length(F.bin(F.length(found.value))),
-        F.lower(F.regexp_extract(found.value, r"\p{L}{1,24}|[0-9]{1,2}", 0)),
+        F.lower(F.regexp_extract(found.value, r"\p{L}{1,24}", 0)),
         F.lower(F.regexp_extract(found.before, r"(\p{L}++)\P{L}*+\z", 1)),
         F.lower(F.regexp_extract(found.after, r"\p{L}+", 0)),
     ]

@@ -7,8 +7,8 @@ they start only where a run of their characters does, so any text is searched in
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ class Form:
     `pattern` finds candidates in the texts that contain `needs`. `check` tests a checksum or range.
     A match that passes it in a `base` form is always reported. The regular expressions `layout`,
     `listed` and `public` recognize the usual spelling, a known part, and a harmless value.
+    `trusts` replaces the assumed accuracy of labelers that are unusually good on this form.
     """
 
     kind: str
@@ -38,6 +39,7 @@ class Form:
     layout: str | None = None
     listed: str | None = None
     public: str | None = None
+    trusts: Mapping[str, float] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,12 @@ def _has_octets(value: Column) -> Column:
     return F.forall(parts, lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
 
 
+def _is_ipv6(value: Column) -> Column:
+    """A global unicast address: eight groups, or fewer and a single '::' in place of the rest."""
+    groups = r"\w++(?::\w++)*+"
+    return value.rlike(rf"^(?={_GLOBAL_UNICAST})(?:(?:\w++:){{7}}\w++|(?:{groups})?::{groups})$")
+
+
 def _is_card(value: Column) -> Column:
     return F.length(_digits(value)).between(14, 19) & F.call_function("luhn_check", _digits(value))
 
@@ -89,6 +97,7 @@ def _is_ssn(value: Column) -> Column:
 
 _DIGIT, _MAILBOX, _LABEL = "[0-9]", "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]++"
 _AT, _DOT = r" ?[\[(](?i:at)[\])] ?", r"(?:\.| ?[\[(](?i:dot)[\])] ?)"
+_GLOBAL_UNICAST = r"[23]\p{XDigit}{3}:"
 _CAPITALIZED = r"\p{Lu}\p{Ll}{1,24}+"
 _GIVEN, _FAMILY = _any_of(lists.GIVEN_NAMES), _any_of(lists.FAMILY_NAMES)
 _TITLE, _NOT_NAME = _any_of(lists.TITLES), _any_of(lists.NOT_NAMES)
@@ -97,10 +106,16 @@ _EMAIL = {
     "listed": rf"[@\]) ]{_any_of(lists.MAIL_PROVIDERS)}\b",
     "public": rf"^{_any_of(lists.ROLE_MAILBOXES)}[@\[( ]",
 }
+# Real numbers never fail a checksum and few others pass it, which a test of ranges cannot claim.
+_CHECKSUM = {"check": 0.97}
+_CARD_GROUPS = r"[0-9]{4}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"
 _CARD = {
     "check": _is_card,
-    "layout": r"^[0-9]{4}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})$",
+    # Any number can be written without separators, so only groups speak for a card.
+    "layout": f"^(?=.{{4}}[ -]){_CARD_GROUPS}$",
     "listed": f"^{_any_of(lists.CARD_PREFIXES)}",
+    "public": f"^(?!{_any_of(lists.CARD_PREFIXES)})",
+    "trusts": _CHECKSUM,
 }
 
 # Of spans that start together, the one whose form is listed first comes first.
@@ -150,6 +165,7 @@ FORMS = (
         needs=_DIGIT,
         check=_is_iban,
         listed=f"^{_any_of(lists.IBAN_COUNTRIES)}",
+        trusts=_CHECKSUM,
     ),
     Form(
         "secret",
@@ -171,6 +187,21 @@ FORMS = (
         listed=f"^{_GIVEN} | {_FAMILY}$",
         public=f" {_NOT_NAME}$",
     ),
+    # A card beside other digits, such as its expiry date, which the base form takes for one number.
+    Form(
+        "card",
+        rf"(?<![0-9])(?:(?={_CARD_GROUPS}[ -][0-9])|(?<=[0-9][ -]))"
+        r"(?:[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
+        needs=_DIGIT,
+        **_CARD,
+    ),
+    Form(
+        "ip",
+        r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}+",
+        needs=r":\p{XDigit}{0,4}+:",
+        check=_is_ipv6,
+        public=f"^(?!{_GLOBAL_UNICAST})",
+    ),
 )
 
 # Words that announce each kind.

@@ -127,6 +127,37 @@ def test_the_classifier_learns_a_cue_that_no_labeler_knows(spark, model):
     assert [span[:3] for span in cued] == [("name", 10, 24)] and bare == []
 
 
+def sixteen_digits(rng, start, valid):
+    while luhn(digits := start + "".join(rng.choices("0123456789", k=16 - len(start)))) != valid:
+        pass
+    return digits
+
+
+def test_cards_are_told_from_long_numbers_even_beside_other_digits(spark):
+    rng = random.Random(4)
+    cards = [sixteen_digits(rng, "4", True) for _ in range(201)]
+    others = [sixteen_digits(rng, "", False) for _ in range(400)]
+    texts = [f"{prose(rng, 1)} {digits} {prose(rng, 1)}" for digits in cards[1:] + others]
+    trained = pii.train(documents(spark, enumerate(texts[:400])))
+    hidden = {
+        f"{others[0]} {cards[0]}": [("card", 17, 33)],
+        f"{cards[0]} {others[0]}": [("card", 0, 16)],
+        "so 4111 1111 1111 1111 12/29": [("card", 3, 22)],
+        "so 1998 1999 2000 2001 2002": [],
+    }
+    found = spans_of(spark, trained, [*hidden, *texts[400:]])
+    assert [[span[:3] for span in spans] for spans in found[:4]] == list(hidden.values())
+    assert not any(found[4:])
+
+
+def test_public_ipv6_addresses_are_found_and_look_alikes_are_not(spark, model):
+    addresses = ["2001:db8:0:1:2:3:4:5", "2001:DB8::8a2e:7334"]
+    others = ["12:30:45", "fe80::1", "::1", "00:1a:2b:3c:4d:5e", "std::add", "2001:db8::1::2"]
+    found = spans_of(spark, model, [f"so {value}, and" for value in addresses + others])
+    expected = [[("ip", 3, 3 + len(value))] for value in addresses] + [[]] * len(others)
+    assert [[span[:3] for span in spans] for spans in found] == expected
+
+
 def test_accuracies_equal_plain_expectation_maximisation_and_the_truth(spark):
     rng, truth = np.random.default_rng(1), [0.95, 0.8, 0.6, 0.75]
     label = rng.choice([1, -1], (30_000, 1), p=[0.2, 0.8])
