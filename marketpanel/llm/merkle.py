@@ -111,7 +111,7 @@ def verify(docs: DataFrame, manifest: DataFrame, layout: Layout = Layout()) -> D
     A row's digest is folded with the proof of the leaf that equals it, or else of the first leaf
     with its id. It is verified if that gives the root. A row whose id the manifest lacks, or an
     altered one with a null id, has null digests and is not verified. Repeated rows get the same
-    proof. No rows give no rows, and a missing row is not noticed; compare roots for that.
+    proof. No rows give no rows, and only `audit` notices rows that went or were copied.
     """
     claims = checkpoint_as_table(docs.select(*_leaf_columns(layout, "claimed")))
     leaves = manifest.select("label", F.posexplode("leaves").alias("slot", "own"))
@@ -133,6 +133,22 @@ def verify(docs: DataFrame, manifest: DataFrame, layout: Layout = Layout()) -> D
     return checked.drop("claimed").withColumnRenamed("id", layout.id_col)
 
 
+def audit(docs: DataFrame, manifest: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """The ids under which rows differ from a manifest. None are left if they would give its root.
+
+    `missing` counts an id's leaves without a row, and `surplus` its rows without a leaf. Its
+    `change` is 'altered' if it has both, else 'removed' or 'added'. Every copy of a repeated row
+    needs a leaf of its own, and all null ids count as one id. Either table may be empty.
+    """
+    leaves = manifest.select(F.inline("leaves")).withColumn("balance", F.lit(-1))
+    rows = docs.select(*_leaf_columns(layout, "digest"), F.lit(1).alias("balance"))
+    balances = leaves.union(rows).groupBy("id", "digest").agg(F.sum("balance").alias("balance"))
+    missing, surplus = (F.sum(F.greatest(sign * F.col("balance"), F.lit(0))) for sign in (-1, 1))
+    change = F.when(surplus == 0, "removed").when(missing == 0, "added").otherwise("altered")
+    by_id = balances.filter("balance != 0").groupBy(F.col("id").alias(layout.id_col))
+    return by_id.agg(change.alias("change"), missing.alias("missing"), surplus.alias("surplus"))
+
+
 def fold(leaf: Column, proof: Column) -> Column:
     """The root that a leaf's digest leads to through a proof."""
     return F.aggregate(

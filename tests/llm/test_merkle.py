@@ -114,6 +114,30 @@ def test_a_saved_manifest_exposes_every_kind_of_change(spark, tmp_path):
     }
 
 
+def test_an_audit_finds_rows_that_went_came_changed_or_were_copied(spark):
+    def row(doc_id, text="t", source="a"):
+        return doc_id, source, None, None, text
+
+    def table(*rows):
+        return with_clashes(spark.createDataFrame(rows, DOCS), "id", "digest", "balance")
+
+    released = table(row(1), row(2), row(3, None), row(4), row(4), row(5), row(6), row(None))
+    later = table(row(1), row(3, ""), row(4), row(5), row(5), row(6, source=None), row(7))
+    manifest = merkle.build_manifest(released)
+    assert merkle.audit(released, manifest).collect() == []
+    assert {found[0]: found[1:] for found in merkle.audit(later, manifest).collect()} == {
+        2: ("removed", 1, 0),
+        3: ("altered", 1, 1),
+        4: ("removed", 1, 0),
+        5: ("added", 0, 1),
+        6: ("altered", 1, 1),
+        7: ("added", 0, 1),
+        None: ("removed", 1, 0),
+    }
+    assert sum(found.missing for found in merkle.audit(table(), manifest).collect()) == 8
+    assert sum(found.surplus for found in merkle.audit(later, manifest.limit(0)).collect()) == 7
+
+
 def test_no_rows_give_no_manifest_and_verify_nothing(spark):
     nothing = spark.createDataFrame([], DOCS)
     manifest = merkle.build_manifest(nothing)
