@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.llm.frames import ascii_lower
+from marketpanel.llm.frames import ascii_lower, let
 from marketpanel.llm.permuterm import SPELLED_OUT, TERMINATOR, neighbours
-from marketpanel.operators.joins import join_salted
+from marketpanel.operators.joins import join_lookup, join_salted
 from marketpanel.session import checkpoint_as_table
 
 # The letters of ASCII and the upper quarter of Latin-1.
@@ -67,6 +69,50 @@ def group_variants(
     )
 
 
+def normalize(
+    docs: DataFrame, groups: DataFrame, text_col: str = "text", pattern: str = WORD
+) -> DataFrame:
+    """Rewrite each whole text with every variant in `groups` as its root, and add `n_respelled`.
+
+    A word keeps its initial capital, or its capitals throughout, as far as A to Z go. All else in
+    the text stays as it is, and so does a null or empty text. Every row gives one row, repeated or
+    not. Other columns pass through, and one named `n_respelled` is replaced. No rows give no rows.
+    """
+    text = F.col("row")[text_col].cast("string")
+    parts = F.regexp_extract_all(text, F.lit(f"{pattern}|(?s:.)"), 0)
+    boxed = docs.select(F.struct("*").alias("row")).withColumn("digest", F.unhex(F.sha2(text, 256)))
+
+    places = boxed.select("digest", F.posexplode(parts).alias("place", "part"))
+    words = places.filter(F.col("part").rlike(pattern)).withColumn("word", ascii_lower("part"))
+    found = join_lookup(words, groups.filter("word != root").select("word", "root"), ["word"])
+    # Copies of a text make the same edits, so a set is no larger than one text needs.
+    edit = F.struct("place", _cased_like(F.col("part"), F.col("root")).alias("root"))
+    edits = found.groupBy("digest").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
+
+    count = F.coalesce(F.array_size("edits"), F.lit(0)).cast("long")
+    respelled = F.when(count > 0, let(parts, _edited)).otherwise(text)
+    row = F.col("row").withField(text_col, respelled).withField("n_respelled", count)
+    return join_lookup(boxed, edits, ["digest"], "left").select(row.alias("row")).select("row.*")
+
+
+def _cased_like(word: Column, root: Column) -> Column:
+    capitals = F.translate(root, ascii_lowercase, ascii_uppercase)
+    initial = F.overlay(root, F.left(capitals, F.lit(1)), 1)
+    throughout = word.rlike("[A-Z]") & ~word.rlike("[a-z]")
+    return F.when(throughout, capitals).when(word.rlike("^[A-Z]"), initial).otherwise(root)
+
+
+def _edited(parts: Column) -> Column:
+    """The parts of a text joined again, with each of the ordered `edits` in its place."""
+
+    def up_to(edit: Column, at: Column) -> Column:
+        done = F.coalesce(F.get("edits", at - 1)["place"] + 1, F.lit(0))
+        return F.concat_ws("", F.slice(parts, done + 1, edit.place - done), edit.root)
+
+    rest = F.slice(parts, F.element_at("edits", -1)["place"] + 2, F.size(parts))
+    return F.concat_ws("", F.transform("edits", up_to), rest)
+
+
 def _roots(formed: DataFrame) -> DataFrame:
     """The `root` of each `id` that has a form, by pointer jumping.
 

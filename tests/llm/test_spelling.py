@@ -78,3 +78,24 @@ def test_no_words_give_no_rows(spark):
     assert grouped(spark, []) == grouped(spark, [None, ""]) == []
     with pytest.raises(ValueError):
         grouped(spark, [], ratio=1)
+
+
+def test_texts_are_rewritten_with_roots_and_otherwise_left_alone(spark):
+    roots = {"markt": "market", "mrkt": "market", "market": "market", "élte": "élite"}
+    texts = {
+        "Markt, MRKT\n😀 mArkt_9 market markts": ("Market, MARKET\n😀 market_9 market markts", 3),
+        " élte Élte\t": (" élite Élte\t", 1),
+        "mrkt": ("market", 1),
+        "a markt " * 100_000: ("a market " * 100_000, 100_000),
+        **{text: (text, 0) for text in ODD_TEXTS},
+    }
+    clashes = ("row", "word", "root", "digest", "edits", "_salt", "n_respelled")
+    docs = with_clashes(documents(spark, list(enumerate(texts)) * 2), *clashes)
+    groups = spark.createDataFrame(list(roots.items()), "word string, root string")
+    rewritten = spelling.normalize(docs, groups)
+    assert rewritten.columns == docs.columns
+    rows = sorted(rewritten.collect())
+    assert [(row.text, row.n_respelled) for row in rows[::2]] == list(texts.values())
+    assert rows[::2] == rows[1::2] and {row[2:-1] for row in rows} == {("mine",) * 6}
+    assert spelling.normalize(docs.limit(0), groups).collect() == []
+    assert spelling.normalize(docs, groups.limit(0)).filter("n_respelled > 0").isEmpty()
