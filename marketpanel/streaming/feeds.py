@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketpanel.operators.joins import join_lookup
 from marketpanel.sources.folder import ANY_AGE
 from marketpanel.sources.schemas import ddl
 from marketpanel.sources.store import Table
@@ -54,6 +55,10 @@ class Feed:
             self._copied = current
         self._covered = max(self._covered, current)
 
+    def repeat(self, rows: DataFrame) -> None:
+        """Send rows through the stream once more."""
+        self._copy(rows.select(self._columns), max(self._copied, 0))
+
     def _copy(self, rows: DataFrame, version: int) -> None:
         per_file = max(self._pace.bytes_per_batch // _ROW_BYTES, 1)
         folder = f"{self._folder}/{version}-{uuid.uuid4().hex}"
@@ -111,12 +116,33 @@ class Seeds(Feed):
         super()._copy(rows.sparkSession.range(1, numPartitions=1).select(receipt), version)
 
 
+class WaitingRoom:
+    """Keeps rows that came before the row of `awaited` that they refer to, then feeds them again.
+
+    A row leaves only after it was fed, so a stop may repeat it but never loses it.
+    """
+
+    def __init__(self, waiting: Table, awaited: Table, feed: Feed) -> None:
+        self._waiting, self._awaited, self._feed = waiting, awaited, feed
+        self._compared: tuple[int, int] | None = None
+
+    def copy_news(self) -> None:
+        versions = self._waiting.version().number, self._awaited.version().number
+        if versions != self._compared and not self._waiting.is_blank():
+            key = list(self._awaited.shape.key)
+            ready = join_lookup(self._waiting.read(), self._awaited.read().select(key), key)
+            if not ready.isEmpty():
+                self._feed.repeat(ready)
+                self._waiting.append(ready.limit(0), replacing=ready)
+        self._compared = versions
+
+
 def is_receipt(key: Sequence[str]) -> Column:
     """Whether a row with this key is a receipt, which the state must pass on to its batch."""
     return F.col(key[0]).startswith(_RECEIPT)
 
 
-def keep_feeding(query: StreamingQuery, feeds: Sequence[Feed]) -> None:
+def keep_feeding(query: StreamingQuery, feeds: Sequence[Feed | WaitingRoom]) -> None:
     """While a stream runs, pass on what other jobs write, even if no file lands meanwhile."""
 
     def poll() -> None:

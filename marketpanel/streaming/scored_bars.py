@@ -25,10 +25,10 @@ from marketpanel.settings import BAR_SECONDS, SCORING_MODEL
 from marketpanel.sources.folder import DataFolder
 from marketpanel.sources.schemas import BY_POST, POST_SCORES, POSTS, Shape, TableShape
 from marketpanel.sources.store import Store
-from marketpanel.streaming.feeds import Feed, keep_feeding
+from marketpanel.streaming.feeds import Feed, WaitingRoom, keep_feeding
 from marketpanel.streaming.runner import UNTIL_CAUGHT_UP, Batch, Pace, follow
 from marketpanel.streaming.state import add_totals
-from marketpanel.streaming.tables import LIVE_SENTIMENT, runs_of, tallies_of
+from marketpanel.streaming.tables import LIVE_SENTIMENT, runs_of, tallies_of, waiting_scores_of
 
 # What the state keeps of a post and of a score. Of a post's versions, the least one counts.
 _FACTS = {
@@ -48,7 +48,8 @@ def follow_scored_bars(
 
     It follows the store's posts and scores, and those of a `landing` folder if one is given, which
     must then be given at every restart. A late post or score also corrects the velocities of later
-    bars. Order, batch boundaries, repeats and restarts do not change the result.
+    bars, and a score that comes before its run is registered counts from then on. Order, batch
+    boundaries, repeats and restarts do not change the result.
     """
 
     def publish(levels: DataFrame) -> None:
@@ -115,6 +116,7 @@ class _ScoredBars:
         self._bar_seconds, self._publish = bar_seconds, publish
         self._tallies = store.table(tallies_of(name))
         self._runs = store.table(runs_of(name))
+        self._waiting = store.table(waiting_scores_of(name))
 
     def start(
         self,
@@ -130,8 +132,9 @@ class _ScoredBars:
             s: Feed(store.table(s), narrow[s].columns, f"{self._name}_{s.name}", share)
             for s in stored
         }
-        for feed in feeds.values():
-            feed.copy_news()
+        sources = [*feeds.values(), WaitingRoom(self._waiting, store.runs, feeds[POST_SCORES])]
+        for source in sources:
+            source.copy_news()
 
         def memory(rows: Mapping[Shape, DataFrame]) -> DataFrame:
             sides = {shape: [rows[narrow[shape]]] if shape in landed else [] for shape in _FACTS}
@@ -142,7 +145,7 @@ class _ScoredBars:
         shapes, rest = [narrow[shape] for shape in landed], pace.share(len(landed), inputs)
         query = follow(store, landing, self._name, shapes, self._apply, rest, memory, False)
         if pace.interval:
-            keep_feeding(query, list(feeds.values()))
+            keep_feeding(query, sources)
         return query
 
     def _apply(self, batch: Batch) -> None:
@@ -153,7 +156,10 @@ class _ScoredBars:
             return
         if not batch.is_in(self._tallies):
             self._admit_runs(now)
-        signed = in_bars(signed_scores(matched, self._runs.read()), self._bar_seconds)
+            self._hold_back(matched)
+        runs = self._runs.read()
+        runs = runs if self._model is None else runs.filter(F.col("model_name") == self._model)
+        signed = in_bars(signed_scores(matched, runs), self._bar_seconds)
         changes = checkpoint(tallies.tally(signed, F.col("sign")))
         add_totals(self._tallies, batch, changes, tallies.merged())
         if not changes.isEmpty():
@@ -163,6 +169,12 @@ class _ScoredBars:
     def _admit_runs(self, now: int) -> None:
         registered = news(self._store.runs, self._runs)
         if (runs := registered.rows) is not None:
-            runs = runs if self._model is None else runs.filter(F.col("model_name") == self._model)
             named = runs.select("run_id", "model_name", F.lit(now).alias("known")).distinct()
             self._runs.insert_new(named, registered.progress)
+
+    def _hold_back(self, matched: DataFrame) -> None:
+        """Note the scores of unknown runs, since the state only yields keys that arrive again."""
+        scores = matched.select(*BY_POST, F.inline("scores")).drop("arrived")
+        early = scores.join(self._runs.read(), "run_id", "left_anti")
+        if not early.isEmpty():
+            self._waiting.insert_new(last_per_key(early, self._waiting.shape.key, ["scored_at"]))

@@ -126,8 +126,19 @@ def runs_of(stream: str) -> TableShape:
     return TableShape(f"{stream}_runs", columns, ("run_id",), ("run_id",))
 
 
+def waiting_scores_of(stream: str) -> TableShape:
+    """The scores that a stream could not count, because their run was not registered yet."""
+    key = (*BY_POST, "run_id")
+    columns = {**typed("string", *key), "scored_at": "bigint", "compound": "double"}
+    return TableShape(f"{stream}_waiting_scores", columns, key, key)
+
+
 STREAM_TABLES = (
-    *(of(stream) for stream in ("scored_bars", "live_sentiment") for of in (tallies_of, runs_of)),
+    *(
+        of(stream)
+        for stream in ("scored_bars", "live_sentiment")
+        for of in (tallies_of, runs_of, waiting_scores_of)
+    ),
     PRICE_BOARD,
     WATCHED_CLOSES,
     GAP_ALERTS,

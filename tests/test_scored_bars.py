@@ -18,7 +18,7 @@ from marketpanel.sources.schemas import POST_SCORES, POSTS, SCORING_RUNS, TWEETS
 from marketpanel.streaming.posts import follow_posts
 from marketpanel.streaming.runner import Pace
 from marketpanel.streaming.scored_bars import follow_scored_bars, follow_sentiment
-from marketpanel.streaming.tables import LIVE_SENTIMENT
+from marketpanel.streaming.tables import LIVE_SENTIMENT, waiting_scores_of
 from tests.helpers import Stopped, assert_same_rows, spoil, values
 from tests.rows import NOW, START, at, post, run, score, tweet
 
@@ -62,6 +62,23 @@ def test_a_rescoring_is_retracted_and_unaffected_bars_stay(store, landing):
     ]
 
 
+def test_scores_count_once_their_run_is_registered(store, rows_of):
+    def medians_and_waiting():
+        follow_scored_bars(store).awaitTermination()
+        overall = store.sentiment_bars.read().filter("platform = 'all'")
+        waiting = store.table(waiting_scores_of("scored_bars")).read()
+        return values(overall, "post_count", "sentiment_median"), waiting.count()
+
+    early = [score(name, -0.5, run_id="late", scored_at=NOW + 9) for name in "ab"]
+    early.append(score("b", 1.0, run_id="never"))
+    store.posts.append(rows_of(POSTS, post("a"), post("b")))
+    store.scores.append(rows_of(POST_SCORES, score("a", 0.25), *early))
+    assert medians_and_waiting() == ([(1, 0.25)], 3)
+    store.runs.append(rows_of(SCORING_RUNS, run("late")))
+    assert medians_and_waiting() == ([(2, -0.5)], 1)
+    assert_equal_to_batch(store)
+
+
 def test_the_live_bars_take_scores_that_are_stored_after_their_posts(store, landing, rows_of):
     landing.deliver(POSTS, [post("a"), post("b"), post("c")])
     follow_sentiment(store, landing).awaitTermination()
