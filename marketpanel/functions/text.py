@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,9 +22,15 @@ WHITE_SPACE = (
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 _SEPARATOR = r"[^\p{L}\p{N}_]"
 _WORD_END = f"(?!{_WORD_CHARACTER})"
-_RANGE_LETTERS = 5
-# These three letters match s and i when case is ignored, but do not lower-case to them.
-_ODD_CASES = ("ſıİ", "sii")
+_PLAIN_CHARACTER = "[a-z0-9_]"
+_PLAIN_WORD = re.compile(f"[$#]?({_PLAIN_CHARACTER}+)")
+_RANGE_LETTERS, _BUCKET_ENTRIES = 5, 4
+# Letters that equal another when case is ignored, but do not lower-case to it.
+_DOTTED_I = ("İ", "i")
+_OTHER_FORMS = {"ſ": "s", "ı": "i", "ς": "σ"}
+
+# For each folded phrase, the places of assets in their list.
+Places = dict[str, list[int]]
 
 
 def long_enough(text: Column | str, min_chars: int = MIN_TEXT_CHARS) -> Column:
@@ -49,41 +55,21 @@ def mentioned_assets(text: Column | str, assets: Sequence[Asset]) -> Column:
     A symbol is mentioned, in any case, as a whole word or right after $ or #. Whatever follows a
     signed symbol is ignored, so '#garden' mentions GAR.
     """
-    places = {_folded(asset.symbol): place for place, asset in enumerate(assets)}
-    meanings: dict[str, list[int]] = {}
-    for symbol, place in places.items():
-        meanings[f" {symbol}"] = [place]
-        meanings[f"${symbol}"] = [places[start] for start in _starts(symbol) if start in places]
-
-    def phrase(hit: Column) -> Column:
-        sign = F.when(hit.startswith("$") | hit.startswith("#"), "$").otherwise(" ")
-        return F.overlay(hit, sign, 1)
-
-    symbol = _longest_of(places)
-    hits = _scan(text, f"({_SEPARATOR}(?:(?<=[$#]){symbol}|{symbol}{_WORD_END}))")
-    return _assets_meant(F.transform(hits, phrase), meanings, assets)
+    owners = _owners([asset.symbol] for asset in assets)
+    alone, meanings = _standing_alone(owners)
+    for symbol in owners:
+        meanings[f"${symbol}"] = meanings[f"#{symbol}"] = _owning(_starts(symbol), owners)
+    # The separator before a mention is skipped, unless it is a sign.
+    pattern = f"(?={_SEPARATOR})[^$#]?+([$#]{_longest_of(owners)}|{alone})"
+    return _assets_meant(_scan(text, pattern), meanings, assets)
 
 
 def matched_assets(
     text: Column | str, assets: Sequence[Asset], max_keywords: int | None = None
 ) -> Column:
     """The symbols, in the order of `assets`, with a keyword that stands alone in the text."""
-    owners = defaultdict(list)
-    for place, asset in enumerate(assets):
-        for keyword in asset.keywords[:max_keywords]:
-            owners[_folded(keyword)].append(place)
-    # The longest keyword at a position is captured. It stands for the shorter ones it begins with.
-    meanings = {
-        keyword: [
-            place
-            for start in _starts(keyword)
-            if not re.match(r"\w", keyword[len(start) :])
-            for place in owners.get(start, [])
-        ]
-        for keyword in owners
-    }
-    hits = _scan(text, f"{_SEPARATOR}(?=({_longest_of(owners)}){_WORD_END})")
-    return _assets_meant(hits, meanings, assets)
+    alone, meanings = _standing_alone(_owners(asset.keywords[:max_keywords] for asset in assets))
+    return _assets_meant(_scan(text, f"{_SEPARATOR}(?=({alone}))"), meanings, assets)
 
 
 def possible_symbols(text: Column | str, longest: int) -> Column:
@@ -99,9 +85,40 @@ def possible_symbols(text: Column | str, longest: int) -> Column:
         return F.transform(F.sequence(F.lit(1), F.length(signed)), lambda n: F.left(signed, n))
 
     found = F.concat(words, F.flatten(F.transform(_scan(text, f"[$#]({run})"), starts)))
-    # The dotted I and the kelvin sign match i and k when case is ignored, but are capitals already.
-    spelled = F.translate(F.upper(F.array_join(found, " ")), "\u0130\u212a", "IK")
-    return F.array_distinct(F.split(spelled, " "))
+    return F.array_distinct(F.split(F.upper(F.array_join(found, " ")), " "))
+
+
+def _owners(phrases_of_assets: Iterable[Iterable[str]]) -> Places:
+    owners = defaultdict(list)
+    for place, phrases in enumerate(phrases_of_assets):
+        for phrase in phrases:
+            owners[_folded(phrase)].append(place)
+    return dict(owners)
+
+
+def _owning(phrases: Iterable[str], owners: Places) -> list[int]:
+    return [place for phrase in phrases for place in owners.get(phrase, [])]
+
+
+def _standing_alone(owners: Places) -> tuple[str, Places]:
+    """A pattern for what may be a listed phrase up to the end of a word, and what its hits mean.
+
+    Every plain word of a fitting length is a hit, so finding those costs the same for any list.
+    Only phrases with spaces, punctuation or other scripts are spelled out. The longest one at a
+    position is taken, and stands for the shorter ones that it begins with.
+    """
+    meanings, phrases, lengths = dict(owners), [], set()
+    for phrase in owners:
+        if word := _PLAIN_WORD.fullmatch(phrase):
+            lengths.add(len(word[1]))
+        else:
+            whole = (head for head in _starts(phrase) if not re.match(r"\w", phrase[len(head) :]))
+            meanings[phrase] = _owning(whole, owners)
+            phrases.append(phrase)
+    options = [_longest_of(phrases)] if phrases or not lengths else []
+    if lengths:
+        options.append(f"[$#]?+{_PLAIN_CHARACTER}{{{min(lengths)},{max(lengths)}}}+")
+    return f"(?:{'|'.join(options)}){_WORD_END}", meanings
 
 
 def _starts(phrase: str) -> list[str]:
@@ -130,39 +147,35 @@ def _either(branches: dict[str, str]) -> str:
     return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
 
 
-def _dictionary(meanings: dict[str, list[int]]) -> Callable[[Column], Column]:
-    """A lookup, in constant time, of a phrase's numbers as a list with a comma after each.
+def _dictionary(meanings: Places) -> Callable[[Column], Column]:
+    """A lookup, in constant time, of the places that a phrase stands for; none if it is unlisted.
 
-    Spark searches a map entry by entry, so phrases are hashed into many short strings instead.
+    Spark searches a map entry by entry, so the phrases are hashed into many small maps.
     """
-    buckets = [""] * (len(meanings) // 8 + 1)
+    buckets: list[Places] = [{} for _ in range(len(meanings) // _BUCKET_ENTRIES + 1)]
     for phrase, places in meanings.items():
-        listed = "".join(f"{place}," for place in places)
-        buckets[zlib.crc32(phrase.encode()) % len(buckets)] += f"\0{phrase}\1{listed}"
-    table = constant(buckets, "array<string>")
+        buckets[zlib.crc32(phrase.encode()) % len(buckets)][phrase] = places
+    table = constant(buckets, "array<map<string, array<int>>>")
 
     def look_up(phrase: Column) -> Column:
-        bucket = table[(F.crc32(phrase) % len(buckets)).cast("int")]
-        rest = F.split_part(bucket, F.concat(F.lit("\0"), phrase, F.lit("\1")), F.lit(2))
-        return F.substring_index(rest, "\0", 1)
+        return F.coalesce(table[(F.crc32(phrase) % len(buckets)).cast("int")][phrase], F.array())
 
     return look_up
 
 
 def _folded(phrase: str) -> str:
-    return phrase.translate(str.maketrans(*_ODD_CASES)).lower()
+    return phrase.replace(*_DOTTED_I).lower().translate(str.maketrans(_OTHER_FORMS))
 
 
 def _scan(text: Column | str, pattern: str) -> Column:
-    """One pass over the text for all assets. A space in front gives the first word a separator."""
-    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f"(?iu){pattern}"), 1)
+    """One pass over the `_folded` text. A space in front gives the first word a separator."""
+    folded = F.lower(F.replace(text, *map(F.lit, _DOTTED_I)))
+    for form, letter in _OTHER_FORMS.items():
+        folded = F.replace(folded, F.lit(form), F.lit(letter))
+    return F.regexp_extract_all(F.concat(F.lit(" "), folded), F.lit(pattern), 1)
 
 
-def _assets_meant(
-    phrases: Column, meanings: dict[str, list[int]], assets: Sequence[Asset]
-) -> Column:
+def _assets_meant(hits: Column, meanings: Places, assets: Sequence[Asset]) -> Column:
     symbols = constant([asset.symbol for asset in assets], "array<string>")
-    folded = F.transform(phrases, lambda hit: F.lower(F.translate(hit, *_ODD_CASES)))
-    listed = F.split(F.array_join(F.transform(folded, _dictionary(meanings)), ""), ",")
-    places = F.sort_array(F.array_distinct(F.array_remove(listed, "").cast("array<int>")))
+    places = F.sort_array(F.array_distinct(F.flatten(F.transform(hits, _dictionary(meanings)))))
     return F.coalesce(F.transform(places, lambda place: symbols[place]), F.array())

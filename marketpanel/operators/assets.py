@@ -11,7 +11,7 @@ from marketpanel.functions.literals import constant
 from marketpanel.settings import QUOTE_CURRENCY, Asset
 from marketpanel.sources.schemas import ASSET_UNIVERSE, ddl
 
-# The list is a hand-kept setting that becomes one regular expression, not a growing table.
+# The list is a hand-kept setting that becomes a constant of each plan, not a growing table.
 MAX_TRACKED_ASSETS = 20_000
 
 

@@ -1,3 +1,4 @@
+import random
 import re
 import sys
 
@@ -15,6 +16,10 @@ def evaluate(spark, expression, texts):
     return [value for (value,) in rows.select(expression).collect()]
 
 
+def alone(phrase):
+    return rf"(?<!\w){re.escape(phrase)}(?!\w)"
+
+
 def test_mentions_follow_the_asset_list_not_the_text(spark):
     cases = {
         "$ETH will flip btc": ["BTC", "ETH"],
@@ -45,9 +50,6 @@ def test_one_scan_equals_one_search_per_asset(spark, texts):
         Asset("C", ("c",)),
     ]
 
-    def alone(phrase):
-        return rf"(?<!\w){re.escape(phrase)}(?!\w)"
-
     def searched(pattern_of):
         return [[a.symbol for a in assets if re.search(pattern_of(a), t, re.I)] for t in texts]
 
@@ -83,6 +85,44 @@ def test_case_is_ignored_beyond_ascii(spark):
     assert found == [["A"], ["B"], ["B"]]
 
 
+def test_every_form_of_a_letter_matches_the_others(spark):
+    assets = [Asset("KISS", ("ΟΔΟΣ",))]
+    spellings = ["KİSS", "$kıſs", "\u212aiss", "İkiss", "kissİ"]
+    found = evaluate(spark, text.mentioned_assets("body", assets), spellings)
+    assert found == [["KISS"]] * 3 + [[]] * 2
+    offered = evaluate(spark, text.possible_symbols("body", 4), spellings)
+    assert ["KISS" in symbols for symbols in offered] == [True] * 3 + [False] * 2
+    endings = ["οδος", "οδοσ", "ΟΔΟΣ.Α", "ΟΔΟΣΑ"]
+    assert evaluate(spark, text.matched_assets("body", assets), endings) == [["KISS"]] * 3 + [[]]
+
+
+def test_a_long_list_of_overlapping_names_equals_one_search_per_asset(spark):
+    rng = random.Random(0)
+
+    def word():
+        return "".join(rng.choices("abcdefghjlmn", k=rng.randint(1, 3)))
+
+    def phrase():
+        return rng.choice(["", "", "$", "#"]) + rng.choice([word(), word(), f"{word()} {word()}"])
+
+    symbols = dict.fromkeys(word().upper() for _ in range(250))
+    assets = [Asset(symbol, (phrase(), phrase())) for symbol in symbols]
+    pieces = [keyword for asset in assets for keyword in asset.keywords] + list(symbols)
+    gaps = [" ", " ", " ", "", "_", "$", "#", ".", "é", "𝐀", "🚀"]
+    texts = ["".join(rng.choice(pieces) + rng.choice(gaps) for _ in range(6)) for _ in range(400)]
+
+    def searched(pattern_of):
+        patterns = {asset.symbol: re.compile(pattern_of(asset), re.I) for asset in assets}
+        return [[name for name, each in patterns.items() if each.search(body)] for body in texts]
+
+    assert evaluate(spark, text.mentioned_assets("body", assets), texts) == searched(
+        lambda asset: f"[$#]{asset.symbol}|{alone(asset.symbol)}"
+    )
+    assert evaluate(spark, text.matched_assets("body", assets), texts) == searched(
+        lambda asset: "|".join(map(alone, asset.keywords))
+    )
+
+
 def test_tokens_and_tags(spark):
     body = "Élite_42 $BTC,$btc #a_1 #1a 市場"
     assert evaluate(spark, text.tokens("body"), [body]) == [
