@@ -1,28 +1,34 @@
 """Coverage and latest bars from maintained totals, so that a report never rereads history.
 
 Each table has a small table of totals beside it, which catches up from the files that the table
-gained and lost. The reports equal those that `operators.coverage` counts from all rows.
+gained and lost. The reports equal those that `operators.coverage` counts from all rows. Readers
+that must not write, such as the SQL views, apply those files to the totals in their own plan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.times import utc_date
+from marketpanel.operators import coverage as counting
 from marketpanel.operators.bars import in_market, latest_per_asset, of_market
-from marketpanel.operators.coverage import mean_posts
 from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import stack
 from marketpanel.operators.totals import Totals
-from marketpanel.plans.following import difference, exclusively
+from marketpanel.plans.following import difference, difference_after, exclusively
 from marketpanel.session import checkpoint, together
 from marketpanel.settings import STUDY_MARKET, Market
 from marketpanel.sources.schemas import BARS, PANEL, POSTS, QUALITY_LOG, SERIES_KEY, TableShape
 from marketpanel.sources.store import Store, Table
 
+# A reader looks at every write that the totals lack. Beyond so many, it counts the table instead.
+MAX_LAG = 64
+
 _PANEL_SUMS = {
     "bars_with_price": "int(has_price)",
     "bars_with_sentiment": "int(has_sentiment)",
@@ -59,6 +65,48 @@ def totals_of(table: Table) -> DataFrame:
         return kept.read()
 
 
+def standing_totals(table: Table) -> DataFrame | None:
+    """A plan for the table's current totals, or None if the kept ones are of no use.
+
+    Nothing is run or written. The plan opens the kept totals and the files that came or went since.
+    """
+    totals = totals_for(table.shape)
+    kept = table.store.table(totals.shape)
+    version = kept.version()
+    known = version.progress.get(table.shape.name, -1)
+    if known < 0 or table.version().number - known > MAX_LAG:
+        return None
+    change = difference_after(table, known)
+    if change is None:
+        return kept.scan(version)
+    if change.whole:
+        return None
+    updated = totals.updated(kept.scan(version), change.gained, change.lost)
+    if change.lost is None:
+        return updated.drop("stale")
+    # Adaptive execution drops this recount, scan included, once it finds no stale group.
+    recounted = totals.of(table.read()).join(updated.filter("stale"), list(totals.group), "semi")
+    return updated.filter("NOT stale").drop("stale").unionByName(recounted)
+
+
+@dataclass(frozen=True)
+class Summary:
+    """A report on one table, as it is `counted` from the rows and as it follows `from_totals`."""
+
+    shape: TableShape
+    counted: Callable[[DataFrame], DataFrame]
+    from_totals: Callable[[DataFrame], DataFrame]
+
+    def of(self, store: Store) -> DataFrame:
+        """The report as the store stands, without writing to it."""
+        table = store.table(self.shape)
+        totals = standing_totals(table)
+        return self.counted(table.read()) if totals is None else self.from_totals(totals)
+
+    def reads(self, table: Table) -> bool:
+        return table.shape.name in (self.shape.name, totals_for(self.shape).shape.name)
+
+
 def report(store: Store, market: Market = STUDY_MARKET) -> DataFrame:
     """Bars, posts and issues as sections of one report, with each asset's last close."""
     bars, posts, issues = _totals(store.bars, store.posts, store.quality_log)
@@ -73,29 +121,19 @@ def report(store: Store, market: Market = STUDY_MARKET) -> DataFrame:
         "asset",
         "platform",
         "row_count",
-        utc_date("first_ts").alias("earliest"),
-        utc_date("last_ts").alias("latest"),
+        *_date_span(),
         F.col("latest.close").alias("last_close"),
     )
 
 
 def latest_bars(store: Store) -> DataFrame:
     """Each asset's newest bar, across exchanges and intervals."""
-    return latest_per_asset(totals_of(store.bars).select("latest.*"))
+    return _latest_bars(totals_of(store.bars))
 
 
 def panel_coverage(store: Store) -> DataFrame:
     """Per asset, how many panel rows have prices, sentiment or both."""
-    return totals_of(store.panel).select(
-        "asset",
-        F.col("row_count").alias("total_bars"),
-        "bars_with_price",
-        "bars_with_sentiment",
-        "bars_complete",
-        mean_posts(F.col("posts"), F.col("counted_bars")),
-        F.col("first_ts").alias("earliest_bar"),
-        F.col("last_ts").alias("latest_bar"),
-    )
+    return _panel_coverage(totals_of(store.panel))
 
 
 def asset_summary(store: Store, market: Market = STUDY_MARKET) -> DataFrame:
@@ -133,3 +171,38 @@ def _with_recounts(updated: DataFrame, table: Table, totals: Totals) -> DataFram
         return updated
     recounted = totals.of(join_lookup(table.read(), stale, totals.group, "left_semi"))
     return stack([updated.filter("NOT stale"), recounted])
+
+
+def _date_span() -> list[Column]:
+    return [utc_date("first_ts").alias("earliest"), utc_date("last_ts").alias("latest")]
+
+
+def _latest_bars(totals: DataFrame) -> DataFrame:
+    return latest_per_asset(totals.select("latest.*"))
+
+
+def _bar_coverage(totals: DataFrame) -> DataFrame:
+    return of_market(totals).select("asset", F.col("row_count").alias("bars"), *_date_span())
+
+
+def _post_coverage(totals: DataFrame) -> DataFrame:
+    return totals.select("asset", "platform", F.col("row_count").alias("posts"), *_date_span())
+
+
+def _panel_coverage(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        "asset",
+        F.col("row_count").alias("total_bars"),
+        "bars_with_price",
+        "bars_with_sentiment",
+        "bars_complete",
+        counting.mean_posts(F.col("posts"), F.col("counted_bars")),
+        F.col("first_ts").alias("earliest_bar"),
+        F.col("last_ts").alias("latest_bar"),
+    )
+
+
+LATEST_BARS = Summary(BARS, latest_per_asset, _latest_bars)
+BAR_COVERAGE = Summary(BARS, counting.bar_coverage, _bar_coverage)
+POST_COVERAGE = Summary(POSTS, counting.post_coverage, _post_coverage)
+PANEL_COVERAGE = Summary(PANEL, counting.panel_coverage, _panel_coverage)

@@ -56,7 +56,12 @@ def difference(source: Table, follower: Table) -> Difference | None:
     Unlike `news`, this shows removals. It goes by whole folders, so a row that was only rewritten
     beside a changed one is both lost and gained.
     """
-    known, new = follower.progress(source.shape.name), source.version()
+    return difference_after(source, follower.progress(source.shape.name))
+
+
+def difference_after(source: Table, known: int) -> Difference | None:
+    """`difference` from a numbered version of the source; -1 is the time before the first."""
+    new = source.version()
     old = source.version(known) if known >= 0 else new.emptied()
     if (old.folders, old.adopted, old.rewritten) == (new.folders, new.adopted, new.rewritten):
         return None

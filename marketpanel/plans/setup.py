@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+import threading
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -15,6 +16,7 @@ from marketpanel.operators.coverage import panel_coverage
 from marketpanel.operators.joins import join_lookup
 from marketpanel.operators.keyed import conform_input, first_per_key, is_storable, stack
 from marketpanel.operators.panel import clean_rows
+from marketpanel.plans.coverage import LATEST_BARS, PANEL_COVERAGE
 from marketpanel.plans.post_table import insert_posts
 from marketpanel.session import together
 from marketpanel.settings import STUDY_MARKET, Market
@@ -29,9 +31,13 @@ VIEWS = {
     "v_clean_panel": (PANEL, clean_rows),
     "v_coverage_summary": (PANEL, panel_coverage),
 }
+# In SQL these views come from maintained totals, wherever the store keeps them.
+_SUMMARIES = {"v_latest_ohlcv": LATEST_BARS, "v_coverage_summary": PANEL_COVERAGE}
 
 _MARKET = "market "
 _NAME_FILE = "_name"
+# A table and its totals may be written side by side. The later look at them must be shown last.
+_showing = threading.Lock()
 
 
 def create_tables(store: Store) -> None:
@@ -176,13 +182,17 @@ def _prefix(store: Store, name: str | None) -> str:
 
 def _show(table: Table, prefix: str) -> None:
     """Point a table's name, and the views over it, at its current version."""
+    for name, summary in _SUMMARIES.items():
+        if summary.reads(table):
+            with _showing:
+                summary.of(table.store).createOrReplaceTempView(prefix + name)
     if table.shape in STORE_TABLES:
         dated = table.read_dated()
         dated.createOrReplaceTempView(f"{prefix}{table.shape.name}_dated")
         rows = dated.drop("partition_date")
         rows.createOrReplaceTempView(prefix + table.shape.name)
         for name, (shape, view) in VIEWS.items():
-            if shape is table.shape:
+            if shape is table.shape and name not in _SUMMARIES:
                 view(rows).createOrReplaceTempView(prefix + name)
 
 

@@ -15,6 +15,7 @@ from marketpanel.operators.posts import POST_SOURCES
 from marketpanel.plans import lookup, panel, prices, setup
 from marketpanel.plans.arrivals import load_new_files
 from marketpanel.plans.compare import compare
+from marketpanel.plans.coverage import BAR_COVERAGE, PANEL_COVERAGE, POST_COVERAGE
 from marketpanel.plans.ingest import MODE_FEEDS, ingest
 from marketpanel.plans.intake import receive
 from marketpanel.plans.posts import ONE_REQUEST, Feeds, TweetSearch, load_live_tweets
@@ -223,17 +224,17 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and date span of each asset's study bars."""
-    return coverage.bar_coverage(Snapshot(spark, data_dir).bars())
+    return Snapshot(spark, data_dir).summary(BAR_COVERAGE)
 
 
 def coverage_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and date span of each asset's posts per platform."""
-    return coverage.post_coverage(Snapshot(spark, data_dir).posts())
+    return Snapshot(spark, data_dir).summary(POST_COVERAGE)
 
 
 def coverage_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset, how much of the panel has prices, sentiment or both."""
-    return coverage.panel_coverage(Snapshot(spark, data_dir).panel())
+    return Snapshot(spark, data_dir).summary(PANEL_COVERAGE)
 
 
 def _answers(kind: str, asked: DataFrame, found: DataFrame, by: str, table: Table) -> DataFrame:

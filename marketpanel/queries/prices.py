@@ -9,6 +9,7 @@ from marketpanel.operators import bars, candles, prices
 from marketpanel.operators.keyed import stack
 from marketpanel.plans import price_retry
 from marketpanel.plans import prices as jobs
+from marketpanel.plans.coverage import LATEST_BARS
 from marketpanel.plans.intake import receive
 from marketpanel.queries.snapshot import AS_OF, Snapshot, scratch_store
 from marketpanel.settings import BACKFILL_DAYS, DAY, NEW_SERIES_DAYS
@@ -115,7 +116,7 @@ def bars_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's newest stored bar, across exchanges and intervals."""
-    return bars.latest_per_asset(Snapshot(spark, data_dir).bars())
+    return Snapshot(spark, data_dir).summary(LATEST_BARS)
 
 
 def bars_resample(spark: SparkSession, data_dir: str) -> DataFrame:

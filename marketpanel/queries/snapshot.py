@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketpanel.operators.assets import tracked_assets
 from marketpanel.operators.bars import of_market
 from marketpanel.operators.scores import scored_posts
+from marketpanel.plans.coverage import Summary
 from marketpanel.session import scratch_folder
 from marketpanel.settings import Asset
 from marketpanel.sources import schemas
@@ -51,8 +52,15 @@ class Snapshot(DataFolder):
         scores, runs = self.read(schemas.POST_SCORES), self.read(schemas.SCORING_RUNS)
         return scored_posts(self.posts(), scores, runs, model)
 
+    def summary(self, summary: Summary) -> DataFrame:
+        """An export is counted. A store answers from its maintained totals."""
+        export, store = _exported(summary.shape), Store(self.spark, self.root)
+        if not self.holds(export) and store.table(summary.shape).exists():
+            return summary.of(store)
+        return summary.counted(self.read(export))
+
     def export_of(self, table: TableShape) -> str:
-        return self.path(schemas.PRIOR_PANEL if table is schemas.PANEL else table)
+        return self.path(_exported(table))
 
 
 def scratch_store(
@@ -63,3 +71,7 @@ def scratch_store(
     for table in tables:
         store.table(table).adopt(snapshot.export_of(table))
     return store, snapshot
+
+
+def _exported(table: TableShape) -> Shape:
+    return schemas.PRIOR_PANEL if table is schemas.PANEL else table
