@@ -58,7 +58,7 @@ class SpanModel:
     ) -> DataFrame:
         """Add `spans`: the `kind`, `start`, `end`, `base` and `score` of each whole text's finds.
 
-        Places are code points from 0, the end excluded. Spans are ordered by start, then by form.
+        Places are code points from 0, the end excluded. Spans are ordered by start, then by kind.
         Base spans, the e-mail addresses and the valid IPv4 addresses, card numbers and
         international phone numbers, always stay and may overlap. Another candidate is added if it
         scores `min_score` or more, unless an earlier span covers it.

@@ -118,7 +118,7 @@ _CARD = {
     "trusts": _CHECKSUM,
 }
 
-# Of spans that start together, the one whose form is listed first comes first.
+# Spans that start together come in this order, so the forms of one kind must stay side by side.
 FORMS = (
     Form(
         "email",
@@ -127,6 +127,12 @@ FORMS = (
         base=True,
         **_EMAIL,
     ),
+    Form(
+        "email",
+        rf"(?<!{_MAILBOX}){_MAILBOX}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++",
+        needs=r"[\[(][Aa][Tt][\])]",
+        **_EMAIL,
+    ),
     Form(
         "ip",
         r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
@@ -135,7 +141,22 @@ FORMS = (
         check=_has_octets,
         public=f"^{_any_of(lists.LOCAL_NETWORKS)}",
     ),
+    Form(
+        "ip",
+        r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}+",
+        needs=r":\p{XDigit}{0,4}+:",
+        check=_is_ipv6,
+        public=f"^(?!{_GLOBAL_UNICAST})",
+    ),
     Form("card", "[0-9](?:[ -]?[0-9]){12,}+", needs=_DIGIT, base=True, **_CARD),
+    # A card beside other digits, such as its expiry date, which the base form takes for one number.
+    Form(
+        "card",
+        rf"(?<![0-9])(?:(?={_CARD_GROUPS}[ -][0-9])|(?<=[0-9][ -]))"
+        r"(?:[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
+        needs=_DIGIT,
+        **_CARD,
+    ),
     Form(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
@@ -145,12 +166,6 @@ FORMS = (
         layout=r"^\+[0-9]{1,3}(?:[ .-]\(?[0-9]{2,5}\)?){2,5}$",
         listed=rf"^\+{_any_of(lists.CALLING_CODES)}[ (.-].{{6,18}}$",
     ),
-    Form(
-        "email",
-        rf"(?<!{_MAILBOX}){_MAILBOX}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++",
-        needs=r"[\[(][Aa][Tt][\])]",
-        **_EMAIL,
-    ),
     Form(
         "phone",
         r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|\b0[0-9]{2,4}[ /][0-9]{6,8}",
@@ -187,21 +202,6 @@ FORMS = (
         listed=f"^{_GIVEN} | {_FAMILY}$",
         public=f" {_NOT_NAME}$",
     ),
-    # A card beside other digits, such as its expiry date, which the base form takes for one number.
-    Form(
-        "card",
-        rf"(?<![0-9])(?:(?={_CARD_GROUPS}[ -][0-9])|(?<=[0-9][ -]))"
-        r"(?:[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
-        needs=_DIGIT,
-        **_CARD,
-    ),
-    Form(
-        "ip",
-        r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}+",
-        needs=r":\p{XDigit}{0,4}+:",
-        check=_is_ipv6,
-        public=f"^(?!{_GLOBAL_UNICAST})",
-    ),
 )
 
 # Words that announce each kind.

@@ -127,6 +127,11 @@ def test_the_classifier_learns_a_cue_that_no_labeler_knows(spark, model):
     assert [span[:3] for span in cued] == [("name", 10, 24)] and bare == []
 
 
+def test_added_and_base_spans_that_start_together_are_ordered_by_kind(spark, model):
+    (spans,) = spans_of(spark, model, ["write to 8.8.8.8 [at] example [dot] org"])
+    assert [span[:4] for span in spans] == [("email", 9, 39, False), ("ip", 9, 16, True)]
+
+
 def sixteen_digits(rng, start, valid):
     while luhn(digits := start + "".join(rng.choices("0123456789", k=16 - len(start)))) != valid:
         pass
