@@ -14,17 +14,55 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_TASK = 2_000_000
 # Only the busiest keys are salted. Any other key holds less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 100_000
+# Up to so many keys are broadcast as they are. More go into a Bloom filter of 64-bit words.
+FEW_KEYS, FILTER_WORDS = 20_000, 1_000_000
 
+_KEYS_PER_WORD = 6
 _SLOT_BYTES = 8
 # A hash table takes up to this much per row for its slots and headers. Its pages grow by doubling.
 _ENTRY_BYTES, _PAGE_GROWTH = 112, 2
 
 
+class KeySet:
+    """The keys of `wanted` rows, to search a table for without shuffling its other rows.
+
+    `wanted` is read more than once, so it should be cheap to compute. Its key columns must have
+    the types of those searched. `count` is about its number of rows, if that is known.
+    """
+
+    def __init__(self, wanted: DataFrame, key: Sequence[str], count: int | None = None) -> None:
+        self._key, self._keys, self._filter = list(key), wanted.select(*key), None
+        count = wanted.count() if count is None else count
+        if count > FEW_KEYS:
+            self._filter = _bloom_filter(self._keys, count)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """All rows of the wanted keys, and maybe of some other keys. None is shuffled."""
+        if self._filter is None:
+            return rows.join(F.broadcast(self._keys), self._key, "left_semi").select(rows.columns)
+        return rows.join(*self._filter, "left_semi")
+
+    def having(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows with a wanted key."""
+        if self._filter is None:
+            return self.near(rows)
+        return self.near(rows).join(self._keys, self._key, "left_semi").select(rows.columns)
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """Exactly the other rows."""
+        if self._filter is None:
+            return rows.join(F.broadcast(self._keys), self._key, "left_anti").select(rows.columns)
+        doubtful = self.near(rows).join(self._keys, self._key, "left_anti")
+        return rows.join(*self._filter, "left_anti").unionByName(doubtful)
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose unique key occurs in `wanted`. With few keys, `rows` are not shuffled."""
     keys, size = _measured(wanted.select(*key))
-    strategy = "broadcast" if size <= BROADCAST_BYTES else "merge"
-    return rows.join(keys.hint(strategy), list(key), "left_semi")
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(keys), list(key), "left_semi")
+    near = rows.join(*_bloom_filter(keys, keys.count()), "left_semi")
+    return near.join(keys.hint("merge"), list(key), "left_semi")
 
 
 def join_lookup(
@@ -63,6 +101,21 @@ def join_salted(
     return spread.join(copied.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
+def _bloom_filter(keys: DataFrame, count: int) -> tuple[DataFrame, Column]:
+    """A table of bounded size and a condition, on which each key joins it and few others do.
+
+    A key sets three bits of one word. Beyond some millions of keys, more and more others pass.
+    """
+    code, words = F.xxhash64(*keys.columns), min(count // _KEYS_PER_WORD + 1, FILTER_WORDS)
+    word, mask = F.shiftrightunsigned(code, 18) % words, F.lit(0).cast("long")
+    for shift in (0, 6, 12):
+        bit = F.shiftright(code, shift).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    table = checkpoint(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    unset = F.bitwise_not("_bits").bitwiseAND(mask)
+    return F.broadcast(table), (F.col("_word") == word) & (unset == 0)
+
+
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """The rows, computed once, and the most bytes that they take as a hash table."""
     computed = checkpoint(rows)

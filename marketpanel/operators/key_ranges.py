@@ -27,15 +27,20 @@ def covering_filter(wanted: DataFrame, column: str) -> Column:
     else:
         terms = [
             f"`{column}` >= {_literal(low)} AND `{column}` <= {_literal(high)}"
-            for low, high in _ranges(values)
+            for low, high in _ranges(values, [bytes(value) for (value,) in few])
         ]
     return F.expr(" OR ".join(terms) or "false")
 
 
-def _ranges(values: DataFrame) -> list[tuple[bytes, bytes]]:
-    cut = values.withColumn("length", F.explode(F.lit(list(_PREFIX_LENGTHS))))
-    groups = cut.groupBy("length", F.substring("value", 1, F.col("length")))
-    ends = groups.agg(F.min("value"), F.max("value")).orderBy("length")
+def _ranges(values: DataFrame, seen: list[bytes]) -> list[tuple[bytes, bytes]]:
+    # A length that makes too many groups of the values already `seen` does so of all of them.
+    lengths = [n for n in _PREFIX_LENGTHS if len({value[:n] for value in seen}) <= RANGES]
+    finest = values.groupBy(F.substring("value", 1, max(lengths)).alias("prefix")).agg(
+        F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    cut = finest.withColumn("length", F.explode(F.lit(lengths)))
+    groups = cut.groupBy("length", F.substring("prefix", 1, F.col("length")))
+    ends = groups.agg(F.min("low"), F.max("high")).orderBy("length")
     # Longer prefixes make more groups, so these rows include every length with few enough.
     by_length = defaultdict(list)
     for length, _, low, high in ends.limit(len(_PREFIX_LENGTHS) * RANGES + 1).collect():

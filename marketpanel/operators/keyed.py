@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from marketpanel.sources.schemas import Shape, TableShape
 
 
-def conform(rows: DataFrame, shape: TableShape) -> DataFrame:
-    """Give rows a table's columns and types. Defaults fill absent columns, never nulls."""
-    return rows.selectExpr(*_typed_columns(rows, shape, "CAST"))
+def conform(rows: DataFrame, shape: TableShape, carry: Sequence[str] = ()) -> DataFrame:
+    """Give rows a table's columns and types. Defaults fill absent columns, never nulls.
+
+    Of any other columns, only those in `carry` stay.
+    """
+    return rows.selectExpr(*_typed_columns(rows, shape, "CAST"), *carry)
 
 
 def conform_input(rows: DataFrame, shape: TableShape) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import sentiment_quality
 from marketpanel.functions.times import epoch
-from marketpanel.operators.keyed import changed_rows
+from marketpanel.operators.keyed import changed_rows, stack
 from marketpanel.operators.prices import all_price_columns, forward_returns
 from marketpanel.settings import BAR_SECONDS
 from marketpanel.sources.schemas import PANEL, PANEL_KEY, PRICE_FEATURES, PRICES, RETURNS, SIGNALS
 
+HAS_RETURNS = "has_returns"
+
 
 def is_clean() -> Column:
     """Whether a panel row is fit for analysis: price, sentiment and enough posts."""
@@ -59,6 +61,34 @@ def over_history(stored: DataFrame, built: DataFrame) -> DataFrame:
     return changed_rows(stored, built, PANEL_KEY, columns, stamp="updated_at")
 
 
+def patches(prices: DataFrame, returns: DataFrame, signals: DataFrame) -> DataFrame:
+    """One row per key with fresh prices, forward returns or sentiment, and a flag for each."""
+    sides = {
+        "has_price": prices,
+        HAS_RETURNS: returns,
+        "has_sentiment": signals.select(*PANEL_KEY, "post_count", *SIGNALS),
+    }
+    flagged = stack(rows.withColumn(flag, F.lit(True)) for flag, rows in sides.items())
+    values = (F.max(name).alias(name) for name in flagged.columns if name not in PANEL_KEY)
+    rated = F.when(F.col("has_sentiment"), sentiment_quality(F.col("post_count")))
+    rows = flagged.groupBy(*PANEL_KEY).agg(*values).fillna(False, list(sides))
+    return rows.withColumn("sentiment_quality", rated.when(F.col("has_price"), "missing"))
+
+
+def patched(stored: DataFrame, patches: DataFrame) -> DataFrame:
+    """The rows that `patches` add or alter. The columns that a patch lacks stay as stored."""
+    unrated = "new.has_price AND old.sentiment_quality IS NULL"
+    columns = {
+        **dict.fromkeys((*PRICES, *PRICE_FEATURES, "has_price"), "new.has_price"),
+        **dict.fromkeys(RETURNS, f"new.{HAS_RETURNS}"),
+        **dict.fromkeys(("post_count", *SIGNALS, "has_sentiment"), "new.has_sentiment"),
+        "close": f"new.has_price OR new.{HAS_RETURNS}",
+        "sentiment_quality": f"new.has_sentiment OR {unrated}",
+        "updated_at": "true",
+    }
+    return changed_rows(stored, patches, PANEL_KEY, columns, stamp="updated_at")
+
+
 def filled_returns(panel: DataFrame, bars: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:
     """The panel rows with a missing return that the bars now supply. Stored returns stay."""
     waiting = panel.select(*PANEL_KEY, *RETURNS).filter(

@@ -16,6 +16,7 @@ WINDOW_ROWS = 1_000_000
 MEDIAN_ROWS = 50_000
 
 _TOP_SLICES = 1024
+_SIZE_BUCKETS = 32_768
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -125,8 +126,9 @@ def aggregate_with_medians(
     rows = rows.withColumn("_times", F.col(times) if times else F.lit(1))
 
     def in_memory(small: DataFrame) -> DataFrame:
-        middles = (F.percentile(c, 0.5, F.col("_times")).alias(name) for name, c in medians.items())
-        return small.groupBy(*group).agg(*aggregates, *middles)
+        lists = (_sorted_values(c, bool(times)).alias(name) for name, c in medians.items())
+        middles = {name: _median(F.col(name), bool(times)) for name in medians}
+        return small.groupBy(*group).agg(*aggregates, *lists).withColumns(middles)
 
     def across_tasks(large: DataFrame) -> DataFrame:
         values = [F.col(column).cast("double").alias(name) for name, column in medians.items()]
@@ -142,9 +144,44 @@ def aggregate_with_medians(
         summary = large.groupBy(*group).agg(F.count("*").alias("_rows"), *aggregates).drop("_rows")
         return summary.join(middles, list(group), "left")
 
+    # No group is larger than its hash bucket, and buckets are counted without shuffling any key.
+    buckets = rows.groupBy(F.pmod(F.xxhash64(F.struct(*group)), F.lit(_SIZE_BUCKETS))).count()
+    if buckets.filter(F.col("count") > MEDIAN_ROWS).isEmpty():
+        return in_memory(rows)
     return _by_group_size(rows, group, MEDIAN_ROWS, in_memory, across_tasks)
 
 
+def _sorted_values(column: str, weighted: bool) -> Column:
+    """For small groups, a list is far cheaper than the hash map that `percentile` keeps of each."""
+    value = F.col(column).cast("double")
+    if weighted:
+        value = F.when(value.isNotNull(), F.struct(value.alias("value"), "_times"))
+    return F.sort_array(F.collect_list(value))
+
+
+def _median(values: Column, weighted: bool) -> Column:
+    """The median of `_sorted_values`, or null if there are none."""
+
+    def midway(low: Column, high: Column) -> Column:
+        return F.when(low == high, low).otherwise(0.5 * low + 0.5 * high)
+
+    if not weighted:
+        return midway(*(F.get(values, F.shiftright(F.size(values) - n, 1)) for n in (1, 0)))
+
+    def state(lead: Column, low: Column, high: Column) -> Column:
+        return F.struct(lead.alias("lead"), low.alias("low"), high.alias("high"))
+
+    def advance(at: Column, each: Column) -> Column:
+        # `lead` is by how many the values still to come outnumber those passed.
+        low = F.when(at["lead"] > 0, each["value"]).otherwise(at["low"])
+        high = F.when(at["lead"] >= 0, each["value"]).otherwise(at["high"])
+        return state(at["lead"] - 2 * each["_times"], low, high)
+
+    total = F.aggregate(values, F.lit(0).cast("long"), lambda n, each: n + each["_times"])
+    start = state(total, *[F.lit(None).cast("double")] * 2)
+    return F.aggregate(values, start, advance, lambda at: midway(at["low"], at["high"]))
+
+
 def _by_group_size(
     rows: DataFrame, group: Sequence[str], limit: int, if_small: Step, if_large: Step
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.times import epoch
 from marketpanel.operators import panel
 from marketpanel.operators.bars import of_market
-from marketpanel.operators.joins import having_keys
+from marketpanel.operators.joins import KeySet, having_keys
 from marketpanel.operators.posts import POST_SOURCES
 from marketpanel.operators.prices import LOOKBACK_ROWS, forward_returns, reached_prices
 from marketpanel.operators.scores import scored_posts
@@ -94,21 +94,16 @@ def catch_up(
         _write_whole(store, as_of, model, market)
         return
 
-    def merge(rows: DataFrame, fill: Sequence[str] = (), done: Progress | None = None) -> None:
-        stamped = rows.withColumn("updated_at", epoch(as_of))
-        store.panel.upsert(stamped, fill, stamp="updated_at", progress=done)
-
-    changed, moods = of_market(bars, market), overall_bars(moods, model)
+    changed, moods = checkpoint(of_market(bars, market)), overall_bars(moods, model)
     nearby, returns, signals = together(
         store.spark,
         lambda: bars_near_changes(store.bars, changed, LOOKBACK_ROWS, market),
         lambda: _returns_through(store, changed, market),
         lambda: having_keys(store.sentiment_bars.read_beside(moods), moods, moods.columns),
     )
-    flags = {"has_price": F.lit(True), "sentiment_quality": F.lit("missing")}
-    merge(reached_prices(nearby).withColumns(flags), fill=["sentiment_quality"])
-    merge(returns)
-    merge(panel.sentiment_side(signals), done=progress)
+    patches = panel.patches(reached_prices(nearby), returns, signals)
+    stamped = patches.withColumn("updated_at", epoch(as_of))
+    store.panel.merge(stamped, panel.patched, progress, carry=[panel.HAS_RETURNS])
 
 
 def build_from_landing(
@@ -194,13 +189,17 @@ def _write_whole(
 
 def _returns_through(store: Store, changed: DataFrame, market: Market) -> DataFrame:
     """The forward returns of the bars from which one starts or ends at a changed bar."""
-
-    def shifted(keys: DataFrame, way: int) -> DataFrame:
-        steps = (F.col("ts_open") + way * n * market.bar_seconds for n in (0, *RETURNS.values()))
-        return keys.select("asset", F.explode(F.array(*steps)).alias("ts_open")).distinct()
-
-    starts = checkpoint(shifted(changed, -1))
-    needed = shifted(starts, 1)
-    nearby = store.bars.read_spans(needed, "ts_open", "ts_open", market.interval)
-    bars = having_keys(of_market(nearby, market), needed, PANEL_KEY)
+    offsets = [n * market.bar_seconds for n in (0, *RETURNS.values())]
+    time, reach = F.col("ts_open"), max(offsets)
+    earlier = F.explode(F.array(*(time - offset for offset in offsets)))
+    starts = changed.select("asset", earlier.alias("ts_open")).distinct()
+
+    # Both ends of such a return lie in the block of time of the changed bar, or in one beside it.
+    block = F.floor(time / reach)
+    beside = F.explode(F.array(block - 1, block, block + 1))
+    blocks = checkpoint(changed.select("asset", beside.alias("block")).distinct())
+    nearby = store.bars.read_spans(
+        changed, f"ts_open - {reach}", f"ts_open + {reach}", market.interval
+    )
+    bars = KeySet(blocks, blocks.columns).near(of_market(nearby, market).withColumn("block", block))
     return forward_returns(bars, market.bar_seconds).join(starts, list(PANEL_KEY), "left_semi")

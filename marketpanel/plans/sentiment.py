@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.times import epoch
 from marketpanel.operators import sentiment
-from marketpanel.operators.joins import join_lookup
+from marketpanel.operators.joins import KeySet
 from marketpanel.operators.scores import latest_per_model, with_models
 from marketpanel.plans.filed_scores import filed_scores
 from marketpanel.plans.following import Stamps, difference
@@ -131,7 +131,6 @@ def _recomputed(filed: Table, moved: DataFrame, bar_seconds: int) -> DataFrame:
     placed = sentiment.in_bars(with_models(moved, store.runs.read()), bar_seconds)
     touched = checkpoint(sentiment.per_platform_and_all(placed).select(key).distinct())
     days = filed.read_spans(touched, "ts_open", f"ts_open + {bar_seconds - 1}")
-    bars = touched.select(*PANEL_KEY).distinct()
-    members = join_lookup(sentiment.in_bars(days, bar_seconds), bars, PANEL_KEY, "left_semi")
+    members = KeySet(touched, PANEL_KEY).near(sentiment.in_bars(days, bar_seconds))
     levels = sentiment.levels_with_median(_current(store, members), bar_seconds)
     return checkpoint(touched.join(levels, key, "left"))

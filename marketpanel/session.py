@@ -8,8 +8,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -32,6 +34,10 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_listing_lock = threading.Lock()
+_listings: Counter[SparkSession] = Counter()
 _folder_lock = threading.Lock()
 # The tables that the running `in_stages` has written and not yet removed, oldest first.
 _own_tables: ContextVar[list[str]] = ContextVar("own_tables")
@@ -106,6 +112,27 @@ def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]
     return rows
 
 
+@contextmanager
+def listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """Inside, many folders are listed in a task per core, not in a task per folder.
+
+    A session's own setting holds. Otherwise the last thread to leave takes this one back.
+    """
+    with _listing_lock:
+        if ours := spark in _listings or spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+            _listings[spark] += 1
+    try:
+        yield
+    finally:
+        if ours:
+            with _listing_lock:
+                _listings[spark] -= 1
+                if not _listings[spark]:
+                    del _listings[spark]
+                    spark.conf.unset(_LISTING_TASKS)
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

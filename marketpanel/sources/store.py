@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.literals import one_of
 from marketpanel.operators.clustering import clustered, plan_clusters
 from marketpanel.operators.keyed import changed_rows, conform, stack
-from marketpanel.session import checkpoint
+from marketpanel.session import checkpoint, listing_per_core
 from marketpanel.settings import DAY, FOLDER_ROWS, PARTITION_DAYS
 from marketpanel.sources import schemas
 from marketpanel.sources.files import Files
@@ -261,10 +261,12 @@ class Table:
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Progress | None = None,
+        carry: Sequence[str] = (),
     ) -> DataFrame:
         """Store `combine(stored rows, new rows)`, which gives the rows to add or to replace.
 
         The new rows are computed once, and only what `combine` leaves of them reaches the table.
+        They bring their `carry` columns along, which are not stored.
         """
         if self.shape.time_column not in (None, *self.shape.key):
             raise ValueError(f"the key of {self.shape.name} does not fix a row's partition")
@@ -273,7 +275,7 @@ class Table:
                 written = self._write(rows, version)
                 offered, parts = self._open(written), set()
             else:
-                offered = checkpoint(conform(rows, self.shape))
+                offered = checkpoint(conform(rows, self.shape, carry))
                 stored = self.scan(version, self._partitions_of(offered, version))
                 written = self._write(combine(stored, offered), version)
                 parts = set(written)
@@ -382,7 +384,9 @@ class Table:
         return [f"{self.path}/{path}" for path in paths]
 
     def _parquet(self, *paths: str) -> DataFrame:
-        rows = self.store.spark.read.schema(schemas.ddl(self.shape.file_columns)).parquet(*paths)
+        reader = self.store.spark.read.schema(schemas.ddl(self.shape.file_columns))
+        with listing_per_core(self.store.spark):
+            rows = reader.parquet(*paths)
         # With a limit of 0 the optimizer drops the joins and unions that involve an empty table.
         return rows if paths else rows.limit(0)
 

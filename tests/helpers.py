@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
+from dataclasses import dataclass
 from io import StringIO
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -78,6 +80,37 @@ def bytes_read(spark: SparkSession, job: Callable[[], object]) -> int:
         spark.conf.unset("parquet.hadoop.vectored.io.enabled")
 
 
+@dataclass(frozen=True)
+class Work:
+    tasks: int
+    shuffled_rows: int
+    shuffled_bytes: int
+
+
+def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
+    """What Spark does for a job if, as on large tables, it broadcasts nothing by itself."""
+    context, tag, broadcasts = spark.sparkContext, uuid.uuid4().hex, "autoBroadcastJoinThreshold"
+    spark.conf.set(f"spark.sql.{broadcasts}", "-1")
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+        spark.conf.unset(f"spark.sql.{broadcasts}")
+    jvm_context, tracker = context._jsc.sc(), context.statusTracker()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for each in jobs for number in each.stageIds}
+    # Spark forgets skipped stages first.
+    known = filter(tracker.getStageInfo, numbers)
+    stages = [jvm_context.statusStore().lastStageAttempt(number) for number in known]
+    return Work(
+        sum(stage.numCompleteTasks() for stage in stages),
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
+    )
+
+
 def versions_in(store: Store) -> list[Path]:
     """Every version that any table of a store has published."""
     return sorted(Path(store.root).rglob("_versions/*.json"))
