@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -90,17 +91,18 @@ def with_changes(
     bars: DataFrame, bar_seconds: int = BAR_SECONDS, within: Sequence[str] = SENTIMENT_SERIES
 ) -> DataFrame:
     """Add the velocities and acceleration of sentiment_mean. Empty bars are never bridged."""
+    changes = partial(_changes, bar_seconds=bar_seconds)
+    return over_time(bars, within, changes, back=max(VELOCITIES.values()) * bar_seconds)
 
-    def changes(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        def mean_before(bars_back: int) -> Column:
-            return at_offset("sentiment_mean", window, -bars_back * bar_seconds)
 
-        mean = F.col("sentiment_mean")
-        velocities = {name: mean - mean_before(back) for name, back in VELOCITIES.items()}
-        acceleration = velocities["sentiment_velocity_1"] - (mean_before(1) - mean_before(2))
-        return rows.withColumns({**velocities, "sentiment_accel_1": acceleration})
+def _changes(rows: DataFrame, window: WindowSpec, bar_seconds: int) -> DataFrame:
+    def mean_before(bars_back: int) -> Column:
+        return at_offset("sentiment_mean", window, -bars_back * bar_seconds)
 
-    return over_time(bars, within, changes, back=max(VELOCITIES.values()) * bar_seconds)
+    mean = F.col("sentiment_mean")
+    velocities = {name: mean - mean_before(back) for name, back in VELOCITIES.items()}
+    acceleration = velocities["sentiment_velocity_1"] - (mean_before(1) - mean_before(2))
+    return rows.withColumns({**velocities, "sentiment_accel_1": acceleration})
 
 
 def sentiment_bars(scored: DataFrame, as_of: int, bar_seconds: int = BAR_SECONDS) -> DataFrame:
@@ -111,19 +113,20 @@ def sentiment_bars(scored: DataFrame, as_of: int, bar_seconds: int = BAR_SECONDS
 
 def repaired_bars(stored: DataFrame, fresh: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:
     """Fresh levels with their changes, and the stored bars whose changes they alter."""
-    key, reach = list(SENTIMENT_BARS.key), max(VELOCITIES.values())
-    nearby = (
-        fresh.select(*key, F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("_step"))
-        .withColumn("ts_open", F.col("ts_open") + F.col("_step") * bar_seconds)
-        .groupBy(*key)
-        .agg(F.max("_step").alias("_latest"), F.bool_or(F.col("_step") == 0).alias("_fresh"))
-    )
-    changes = F.array(*SENTIMENT_CHANGES)
-    neighbours = stored.join(nearby.filter("NOT _fresh"), key).withColumn("_stored", changes)
-    recomputed = with_changes(stack([fresh, neighbours]), bar_seconds)
-    # A bar that only precedes fresh ones lends its mean, but lacks its own predecessors here.
-    altered = (F.col("_latest") > 0) & ~changes.eqNullSafe(F.col("_stored"))
-    return recomputed.filter(F.col("_stored").isNull() | altered).select(*stored.columns)
+    reach, changes = max(VELOCITIES.values()) * bar_seconds, F.array(*SENTIMENT_CHANGES)
+    time, is_fresh = F.col("ts_open"), F.col("_fresh").isNotNull()
+
+    def repaired(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        so_far = window.rangeBetween(Window.unboundedPreceding, 0)
+        since_fresh = time - F.max(F.when(is_fresh, time)).over(so_far)
+        marked = rows.withColumns({"_since_fresh": since_fresh, "_stored": changes})
+        current = marked.filter(is_fresh | ~F.col("_since_fresh").eqNullSafe(0))
+        # Other stored bars lend their means, but may lack their own predecessors here.
+        altered = (F.col("_since_fresh") <= reach) & ~changes.eqNullSafe(F.col("_stored"))
+        return _changes(current, window, bar_seconds).filter(is_fresh | altered)
+
+    both = stack([stored, fresh.withColumn("_fresh", F.lit(True))])
+    return over_time(both, SENTIMENT_SERIES, repaired, back=reach).select(*stored.columns)
 
 
 def overall_signals(scored: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.numeric import polarity
-from marketpanel.operators.joins import join_lookup
+from marketpanel.operators.joins import KeySet
 from marketpanel.operators.ranking import aggregate_with_medians
 from marketpanel.operators.sentiment import ENGAGEMENT, per_platform_and_all
-from marketpanel.session import checkpoint
 from marketpanel.sources.schemas import SENTIMENT_BARS
 
 BAR = list(SENTIMENT_BARS.key)
@@ -42,15 +41,15 @@ def changed_levels(tallies: DataFrame, changes: DataFrame) -> DataFrame:
 
     A bar that no post is left in has null for every measure.
     """
-    # Deviations are taken from a score of the bar itself, so that their squares lose no precision.
-    origin = F.max_by("compound", F.signum("posts") * 2 + F.col("compound")).alias("origin")
-    touched = per_platform_and_all(changes).groupBy(BAR).agg(origin)
-    filled = per_platform_and_all(tallies.filter(F.col("posts") > 0))
-    members = checkpoint(join_lookup(filled, touched, BAR))
+    touched = per_platform_and_all(changes).select(BAR).distinct()
+    on_any_platform = KeySet(changes, [name for name in BAR if name != "platform"])
+    members = per_platform_and_all(on_any_platform.near(tallies.filter(F.col("posts") > 0)))
 
     score, posts, votes = F.col("compound"), F.col("posts"), F.col("votes").cast("double")
-    count, shift = F.sum(posts), score - F.col("origin")
-    scatter = F.sum(posts * shift * shift) - F.pow(F.sum(posts * shift), 2) / count
+    count = F.sum(posts)
+    mean = F.sum(posts * score) / count
+    # Covariances work on deviations, so unlike sums of squares they keep close scores apart.
+    scatter = F.count("*") * (F.covar_pop(posts * score, score) - mean * F.covar_pop(posts, score))
     bull, bear = (F.sum(posts * (polarity(score) == side).cast("int")) / count for side in (1, -1))
     levels = aggregate_with_medians(
         members,
@@ -58,7 +57,7 @@ def changed_levels(tallies: DataFrame, changes: DataFrame) -> DataFrame:
         {"sentiment_median": "compound"},
         count.alias("post_count"),
         F.sum("reach").cast("double").alias("weighted_post_count"),
-        (F.sum(posts * score) / count).alias("sentiment_mean"),
+        mean.alias("sentiment_mean"),
         F.sqrt(F.try_divide(F.greatest(scatter, F.lit(0.0)), count - 1)).alias("sentiment_std"),
         (F.sum(votes * score) / F.sum(votes)).alias("sentiment_weighted"),
         bull.alias("bull_ratio"),
@@ -66,4 +65,4 @@ def changed_levels(tallies: DataFrame, changes: DataFrame) -> DataFrame:
         (4 * bull * bear).alias("controversy_score"),
         times="posts",
     )
-    return touched.select(BAR).join(levels, BAR, "left")
+    return touched.join(levels, BAR, "left")

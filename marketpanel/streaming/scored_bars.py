@@ -93,11 +93,17 @@ def signed_scores(state: DataFrame, runs: DataFrame) -> DataFrame:
     last_two = F.slice(F.sort_array(arrivals, asc=False), 1, 2)
     moments = state.select("*", F.posexplode(last_two).alias("age", "moment"))
     post = F.array_min(F.filter("posts", lambda each: each.arrived <= F.col("moment")))
-    scores = moments.select(*BY_POST, "age", "moment", post.alias("post"), F.inline("scores"))
+    rivals = (F.size("scores") > 1).alias("has_rivals")
+    scores = moments.select(
+        *BY_POST, "age", "moment", rivals, post.alias("post"), F.inline("scores")
+    )
     counted = scores.join(runs, "run_id").filter(
         "post.asset IS NOT NULL AND arrived <= moment AND known <= moment"
     )
-    current = last_per_key(counted, [*BY_POST, "age", "model_name"], ["scored_at", "run_id"])
+    # A post's only score is its current one, and needs no shuffle to tell.
+    contested, alone = counted.filter("has_rivals"), counted.filter("NOT has_rivals")
+    winners = last_per_key(contested, [*BY_POST, "age", "model_name"], ["scored_at", "run_id"])
+    current = alone.unionByName(winners)
     return current.selectExpr("platform", "model_name", "compound", "post.*", "1 - 2 * age AS sign")
 
 
