@@ -6,10 +6,12 @@ a folder, a partition with enough rows has its own, and a large one is cut into
 
 from __future__ import annotations
 
+import heapq
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.literals import constant
@@ -34,17 +36,42 @@ def plan_clusters(sizes: Mapping[int, int], folder_rows: int, lanes: int = 1) ->
 
 
 def clustered(
-    rows: DataFrame, part: str, clusters: Mapping[int, int], order: Sequence[str], count: int
+    rows: DataFrame,
+    part: str,
+    clusters: Mapping[int, int],
+    order: Sequence[str],
+    sizes: Mapping[int, int],
 ) -> DataFrame:
-    """The `count` rows with `part` replaced by its folder, sorted, in tasks of about one file."""
-    placed = rows
-    if guests := [number for number, first in clusters.items() if number != first]:
-        folders = [clusters.get(number) for number in range(min(guests), max(guests) + 1)]
-        folder = F.get(constant(folders, "array<bigint>"), (F.col(part) - min(guests)).cast("int"))
-        placed = rows.withColumn(part, F.coalesce(folder, part))
-    tasks = min(len(set(clusters.values())), rows.sparkSession.sparkContext.defaultParallelism)
-    if count > FILE_ROWS:
-        placed = placed.repartitionByRange(max(math.ceil(count / FILE_ROWS), tasks), part, *order)
+    """The rows with `part` replaced by its folder, sorted, in tasks of about one file.
+
+    `sizes` has the number of rows in each partition.
+    """
+    placed, folders = rows, Counter()
+    if guests := {number: first for number, first in clusters.items() if number != first}:
+        placed = rows.withColumn(part, F.coalesce(_looked_up(part, guests), part))
+    for number, first in clusters.items():
+        folders[first] += sizes[number]
+    count, cores = folders.total(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(count / FILE_ROWS), min(len(folders), cores))
+    if tasks == 1:
+        placed = placed.coalesce(1)
+    elif count > FILE_ROWS and max(folders.values()) > count / tasks:
+        placed = placed.repartitionByRange(tasks, part, *order)
     else:
-        placed = placed.repartition(tasks, part) if tasks > 1 else placed.coalesce(1)
+        # Where no folder has to be cut, the rows need not be read once more to sample ranges.
+        placed = placed.repartitionById(tasks, _looked_up(part, _dealt(folders, tasks)).cast("int"))
     return placed.sortWithinPartitions(part, *order)
+
+
+def _dealt(folders: Counter[int], tasks: int) -> dict[int, int]:
+    """Each folder's task: from the largest on, that which has the fewest rows so far."""
+    loads, dealt = [(0, task) for task in range(tasks)], {}
+    for folder, size in folders.most_common():
+        load, dealt[folder] = loads[0]
+        heapq.heapreplace(loads, (load + size, dealt[folder]))
+    return dealt
+
+
+def _looked_up(part: str, table: Mapping[int, int]) -> Column:
+    values = [table.get(number) for number in range(min(table), max(table) + 1)]
+    return F.get(constant(values, "array<bigint>"), (F.col(part) - min(table)).cast("int"))

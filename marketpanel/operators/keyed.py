@@ -117,8 +117,7 @@ def changed_rows(
         new, old = (", ".join(f"{side}.`{name}`" for name in newest_by) for side in ("new", "old"))
         alters += f" AND struct({new}) > struct({old})"
 
-    # An outer join alone would shuffle every stored row, however few the changes are.
-    rivals = stored.join(changes, list(key), "left_semi").withColumn("_stored", F.lit(True))
+    rivals = stored.withColumn("_stored", F.lit(True))
     paired = changes.alias("new").join(rivals.alias("old"), list(key), "left")
     values = (f"{value} AS `{name}`" for name, value in merged.items())
     return paired.filter(f"_stored IS NULL OR {alters}").selectExpr(*key, *values)

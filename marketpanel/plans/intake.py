@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.candles import rejected_candles
 from marketpanel.operators.posts import PostSource, rejected_payloads
+from marketpanel.session import checkpoint
 from marketpanel.sources.folder import UNREADABLE, DataFolder, readable
 from marketpanel.sources.schemas import REJECTED_CANDLES, REJECTED_POSTS, REJECTED_ROWS, Shape
-from marketpanel.sources.store import Store
+from marketpanel.sources.store import Store, Table
 
 
 def receive(store: Store, landing: DataFolder, shape: Shape) -> DataFrame:
@@ -30,14 +31,12 @@ def screen(store: Store, shape: Shape, deliveries: DataFrame) -> DataFrame:
 
 def quarantine_candles(store: Store, pages: DataFrame) -> DataFrame:
     """Keep the invalid candles of these pages, and return those not kept before."""
-    table = store.table(REJECTED_CANDLES)
-    return table.insert_new(rejected_candles(pages), rivals=table.read_beside)
+    return _set_aside(store.table(REJECTED_CANDLES), rejected_candles(pages))
 
 
 def quarantine_posts(store: Store, payloads: Mapping[PostSource, DataFrame]) -> DataFrame:
     """Keep the payloads that cannot become posts, and return those not kept before."""
-    table = store.table(REJECTED_POSTS)
-    return table.insert_new(rejected_payloads(payloads), rivals=table.read_beside)
+    return _set_aside(store.table(REJECTED_POSTS), rejected_payloads(payloads))
 
 
 def reject_counts(store: Store) -> DataFrame:
@@ -52,3 +51,9 @@ def reject_counts(store: Store) -> DataFrame:
 def among(rows: DataFrame, column: str, names: Sequence[str] | None) -> DataFrame:
     """The rows with one of the `names` in a column; all rows if no list is given."""
     return rows if names is None else rows.filter(F.col(column).isin(list(names)))
+
+
+def _set_aside(table: Table, rejects: DataFrame) -> DataFrame:
+    """Looking for earlier copies reads the rejects several times, so they are found just once."""
+    found = rejects if table.is_blank() else checkpoint(rejects)
+    return table.insert_new(found, rivals=table.read_beside)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.literals import one_of
 from marketpanel.operators.clustering import clustered, plan_clusters
+from marketpanel.operators.joins import KeySet
 from marketpanel.operators.keyed import changed_rows, conform, stack
 from marketpanel.session import checkpoint, listing_per_core
 from marketpanel.settings import DAY, FOLDER_ROWS, PARTITION_DAYS
@@ -218,8 +219,8 @@ class Table:
         with self._writing() as version:
             written = self._write(rows, version)
             takes_out = replacing is not None and not self.is_blank()
-            parts = self._partitions_of(replacing, version) if takes_out else set()
-            self._swap(version, written, replacing, parts, progress)
+            sizes = self._sizes(replacing, version) if takes_out else Counter()
+            self._swap(version, written, replacing, sizes, progress)
         return self._appended(written)
 
     def insert_new(
@@ -266,20 +267,23 @@ class Table:
         """Store `combine(stored rows, new rows)`, which gives the rows to add or to replace.
 
         The new rows are computed once, and only what `combine` leaves of them reaches the table.
-        They bring their `carry` columns along, which are not stored.
+        They bring their `carry` columns along, which are not stored. Of the stored rows, `combine`
+        gets all with the key of a new one, and maybe others.
         """
         if self.shape.time_column not in (None, *self.shape.key):
             raise ValueError(f"the key of {self.shape.name} does not fix a row's partition")
         with self._writing() as version:
             if self.is_blank():
-                written = self._write(rows, version)
-                offered, parts = self._open(written), set()
+                written, sizes = self._write_counting(rows, version)
+                offered = replacing = self._open(written)
             else:
                 offered = checkpoint(conform(rows, self.shape, carry))
-                stored = self.scan(version, self._partitions_of(offered, version))
-                written = self._write(combine(stored, offered), version)
-                parts = set(written)
-            self._swap(version, written, self._open(written), parts, progress)
+                reached = self._sizes(offered, version)
+                stored = self.scan(version, reached.keys())
+                stored = KeySet(offered, self.shape.key, reached.total()).near(stored)
+                written, sizes = self._write_counting(combine(stored, offered), version)
+                replacing = self._open(written)
+            self._swap(version, written, replacing, sizes, progress)
         self._tidy(written)
         return offered
 
@@ -346,39 +350,50 @@ class Table:
         lane = F.find_in_set(self.shape.lane_column, F.lit(",".join(self.shape.lanes)))
         return period * version.lanes + F.coalesce(lane, F.lit(0)) % version.lanes
 
-    def _partitions_of(self, rows: DataFrame, version: Version) -> set[int]:
-        return {part for (part,) in rows.select(self._partition(version)).distinct().collect()}
+    def _sizes(self, rows: DataFrame, version: Version) -> Counter[int]:
+        """How many of the rows fall in each partition."""
+        return Counter(dict(rows.groupBy(self._partition(version).alias(_PART)).count().collect()))
 
     def _swap(
         self,
         version: Version,
         written: Folders,
         replacing: DataFrame | None,
-        parts: set[int],
+        sizes: Counter[int],
         progress: Progress | None,
     ) -> None:
-        """Publish the written folders, without the rows of `parts` that have a replaced key."""
-        added = dict(written)
-        parts = parts if version.adopted else parts & version.folders.keys()
-        folders, adopted = self._holders(version, replacing, parts) if parts else ([], set())
+        """Publish the written folders, without the stored rows that have a replaced key.
+
+        `sizes` are those of `replacing`, and only their partitions are searched.
+        """
+        added, folders, adopted = dict(written), [], set()
+        if parts := set(sizes) if version.adopted else sizes.keys() & version.folders.keys():
+            keys = KeySet(conform(replacing, self.shape), self.shape.key, sizes.total())
+            folders, adopted, replaced = self._holders(version, keys, parts)
         if folders or adopted:
-            held = [self._parquet(*self._absolute(folders)), self._adopted(version, adopted)]
-            kept = stack(held).join(replacing, list(self.shape.key), "left_anti")
-            for part, paths in self._write(kept, version).items():
+            held = stack([self._parquet(*self._absolute(folders)), self._adopted(version, adopted)])
+            left = self._sizes(held, version) - replaced
+            for part, paths in self._write_sized(keys.lacking(held), left, version).items():
                 added[part] = paths + added.get(part, [])
         self._publish(version, version.followed_by(written, added, folders, adopted, progress))
 
     def _holders(
-        self, version: Version, rows: DataFrame, parts: set[int]
-    ) -> tuple[list[str], set[int]]:
-        """The folders, and the partitions of adopted data, that hold keys of these rows."""
-        folder = F.regexp_extract("_metadata.file_path", rf"(data/\w+/{_PART}=\d+)/[^/]+$", 1)
-        located = [self._adopted(version, parts).withColumn("_folder", F.lit(None).cast("string"))]
+        self, version: Version, keys: KeySet, parts: set[int]
+    ) -> tuple[list[str], set[int], Counter[int]]:
+        """The folders and the adopted partitions that hold these keys, and such rows' `_sizes`."""
+        located = [self._adopted(version, parts).withColumn("_file", F.lit(None).cast("string"))]
         if own := version.folders_of(parts):
-            located.append(self._open(own).withColumn("_folder", folder))
-        holding = stack(located).join(rows, list(self.shape.key), "left_semi")
-        found = holding.select("_folder", self._partition(version)).distinct().collect()
-        return sorted({p for p, _ in found if p}), {part for path, part in found if not path}
+            located.append(self._open(own).withColumn("_file", F.col("_metadata.file_path")))
+        files = keys.having(stack(located)).groupBy("_file", self._partition(version).alias(_PART))
+        folder = F.regexp_extract("_file", rf"(data/\w+/{_PART}=\d+)/[^/]+$", 1)
+        folders, adopted, sizes = set(), set(), Counter()
+        for path, part, count in files.count().select(folder, _PART, "count").collect():
+            sizes[part] += count
+            if path:
+                folders.add(path)
+            else:
+                adopted.add(part)
+        return sorted(folders), adopted, sizes
 
     def _absolute(self, paths: Iterable[str]) -> list[str]:
         return [f"{self.path}/{path}" for path in paths]
@@ -410,17 +425,27 @@ class Table:
         return one_of(self._partition(version), parts)
 
     def _write(self, rows: DataFrame, version: Version) -> Folders:
-        folder = f"data/{uuid.uuid4().hex}"
-        placed = conform(rows, self.shape).withColumn(_PART, self._partition(version)).persist()
+        return self._write_counting(rows, version)[0]
+
+    def _write_counting(self, rows: DataFrame, version: Version) -> tuple[Folders, Counter[int]]:
+        """Compute rows once, to count and to write them. Returns their folders and `_sizes`."""
+        cached = conform(rows, self.shape).persist()
         try:
-            sizes = dict(placed.groupBy(_PART).count().collect())
-            clusters = plan_clusters(sizes, self.store.folder_rows, version.lanes)
-            if count := sum(sizes.values()):
-                writer = clustered(placed, _PART, clusters, self.shape.file_order, count).write
-                writer = writer.options(**self.shape.write_options).partitionBy(_PART)
-                writer.parquet(f"{self.path}/{folder}")
+            sizes = self._sizes(cached, version)
+            return self._write_sized(cached, sizes, version), sizes
         finally:
-            placed.unpersist()
+            cached.unpersist()
+
+    def _write_sized(self, rows: DataFrame, sizes: Counter[int], version: Version) -> Folders:
+        """Write rows that have the table's columns, and whose `_sizes` are known."""
+        if not sizes:
+            return {}
+        folder = f"data/{uuid.uuid4().hex}"
+        clusters = plan_clusters(sizes, self.store.folder_rows, version.lanes)
+        placed = rows.withColumn(_PART, self._partition(version))
+        writer = clustered(placed, _PART, clusters, self.shape.file_order, sizes).write
+        writer = writer.options(**self.shape.write_options).partitionBy(_PART)
+        writer.parquet(f"{self.path}/{folder}")
         own = self._partitions_in(folder)
         return own | {part: own[first] for part, first in clusters.items() if first in own}
 
