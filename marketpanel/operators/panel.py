@@ -75,7 +75,7 @@ def patches(prices: DataFrame, returns: DataFrame, signals: DataFrame) -> DataFr
     return rows.withColumn("sentiment_quality", rated.when(F.col("has_price"), "missing"))
 
 
-def patched(stored: DataFrame, patches: DataFrame) -> DataFrame:
+def patched(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows that `patches` add or alter. The columns that a patch lacks stay as stored."""
     unrated = "new.has_price AND old.sentiment_quality IS NULL"
     columns = {
@@ -86,7 +86,7 @@ def patched(stored: DataFrame, patches: DataFrame) -> DataFrame:
         "sentiment_quality": f"new.has_sentiment OR {unrated}",
         "updated_at": "true",
     }
-    return changed_rows(stored, patches, PANEL_KEY, columns, stamp="updated_at")
+    return changed_rows(stored, changes, PANEL_KEY, columns, stamp="updated_at")
 
 
 def filled_returns(panel: DataFrame, bars: DataFrame, bar_seconds: int = BAR_SECONDS) -> DataFrame:

@@ -7,10 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.operators.joins import KeySet
+from marketpanel.operators.keyed import stack
+from marketpanel.session import checkpoint
+
 # When a row was written says nothing about its content.
 STAMPS = ("ingested_at", "updated_at", "logged_at", "computed_at")
 TOLERANCE = 1e-9
 
+_COUNTS = ("only_a", "only_b", "equal_rows", "differing_rows")
+_UNMATCHED = ("int(b IS NULL) AS only_a", "int(a IS NULL) AS only_b")
+
 
 def paired_rows(
     a: DataFrame, b: DataFrame, key: Sequence[str], tolerance: float = TOLERANCE
@@ -37,14 +44,47 @@ def paired_rows(
 def differences(
     a: DataFrame, b: DataFrame, key: Sequence[str], by: str = "asset", tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """Per value of `by`: the unmatched, equal and differing rows, and the columns that differ."""
-    pairs = paired_rows(a, b, key, tolerance)
-    names = sorted(pairs.schema["a"].dataType.fieldNames())
+    """Per value of `by`: the unmatched, equal and differing rows, and the columns that differ.
+
+    `by` is a column of the key. Rows are first matched as keys with a 64-bit fingerprint of their
+    values, and only those whose fingerprints differ are shuffled whole and compared by column.
+    """
+    names = sorted(name for name in a.columns if name not in (*key, *STAMPS))
+    parts = []
+    # Equal values of unequal types hash apart, and one row per result row is not worth two passes.
+    if list(key) != [by] and a.select(*key, *names).dtypes == b.select(*key, *names).dtypes:
+        screened = checkpoint(_screened(a, b, key, names, by))
+        doubtful = KeySet(screened.filter("doubtful IS NOT NULL").select("doubtful.*"), key)
+        # Every match counts as equal, until it is found to differ.
+        parts.append(screened.drop("doubtful"))
+        pairs = paired_rows(doubtful.near(a), doubtful.near(b), key, tolerance)
+        counts = ["-int(array_size(changed) > 0) AS equal_rows"]
+    else:
+        pairs = paired_rows(a, b, key, tolerance)
+        counts = [*_UNMATCHED, "int(array_size(changed) = 0) AS equal_rows"]
+    differing = "int(array_size(changed) > 0) AS differing_rows"
+    parts.append(pairs.selectExpr(f"`{by}`", "changed", *counts, differing))
+
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS)
     anywhere = (F.when(F.bool_or(F.array_contains("changed", name)), name) for name in names)
-    return pairs.groupBy(by).agg(
-        F.count_if(F.col("b").isNull()).alias("only_a"),
-        F.count_if(F.col("a").isNull()).alias("only_b"),
-        F.count_if(F.array_size("changed") == 0).alias("equal_rows"),
-        F.count_if(F.array_size("changed") > 0).alias("differing_rows"),
-        F.array_compact(F.array(*anywhere)).alias("changed_columns"),
+    changed = F.array_compact(F.array(*anywhere)).alias("changed_columns")
+    return stack(parts).groupBy(by).agg(*sums, changed)
+
+
+def _screened(
+    a: DataFrame, b: DataFrame, key: Sequence[str], names: Sequence[str], by: str
+) -> DataFrame:
+    """The unmatched and matched rows per `by`, and apart for each key whose match is `doubtful`."""
+    # A hash passes over nulls, so it must be told where they are.
+    fingerprint = F.xxhash64(*names, *(F.col(name).isNull() for name in names))
+    left, right = (rows.select(*key, fingerprint.alias(n)) for n, rows in zip("ab", (a, b)))
+    doubtful = F.when(F.col("a") != F.col("b"), F.struct(*key)).alias("doubtful")
+    return (
+        left.join(right, list(key), "full")
+        .groupBy(by, doubtful)
+        .agg(
+            F.count_if(F.col("b").isNull()).alias("only_a"),
+            F.count_if(F.col("a").isNull()).alias("only_b"),
+            F.count_if(F.col("a").isNotNull() & F.col("b").isNotNull()).alias("equal_rows"),
+        )
     )

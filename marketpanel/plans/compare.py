@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from marketpanel.operators.keyed import stack
 from marketpanel.operators.reconcile import differences
 from marketpanel.plans.setup import objects_of
+from marketpanel.session import together
 from marketpanel.sources.schemas import BAR_KEY, PANEL_KEY
 from marketpanel.sources.store import Store
 
@@ -34,7 +36,8 @@ def compare(
     a: Callable[[str], DataFrame], b: Callable[[str], DataFrame], compared: Keys = COMPARED
 ) -> DataFrame:
     """The same for any two ways to get an object's rows by its name, such as through SQL."""
+    sides = [(a(name), b(name), key) for name, key in compared.items()]
+    found = together(sides[0][0].sparkSession, *(partial(differences, *each) for each in sides))
     return stack(
-        differences(a(name), b(name), key).select(F.lit(name).alias("object_name"), "*")
-        for name, key in compared.items()
+        rows.select(F.lit(name).alias("object_name"), "*") for name, rows in zip(compared, found)
     )
